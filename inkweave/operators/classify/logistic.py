@@ -9,33 +9,31 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, Normalizer, SQLTransformer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 HASHED_FEATURES = 2**16
 
 
 def fit(
-    examples: DataFrame,
-    features: Sequence[Transformer],
-    regularisation: float,
-    max_iterations: int,
-    standardise: bool = True,
+    examples: DataFrame, features: Sequence[Transformer], folder: str, **settings: float | bool
 ) -> PipelineModel:
-    """Fit on the column `features` that the given stages make. No examples give even odds."""
+    """Fit on the column `features` that the given stages make, and save the model to a new folder.
+
+    `settings` go to Spark's `LogisticRegression`. Without examples the model gives even odds. The
+    model is returned as loaded from `folder`: a freshly fitted one still holds its training summary
+    and with it the session, which cannot be sent to tasks once it has observed metrics.
+    """
     if examples.isEmpty():
-        return PipelineModel([SQLTransformer(statement="SELECT *, 0.5D AS probability FROM __THIS__")])
-    regression = LogisticRegression(
-        family="binomial",
-        regParam=regularisation,
-        maxIter=max_iterations,
-        standardization=standardise,
-        probabilityCol="class_probabilities",
-        rawPredictionCol="",
-        predictionCol="",
-    )
-    # Declaring both classes keeps the model binary when the examples happen to hold only one.
-    two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
-    return Pipeline(stages=[*features, regression]).fit(examples.withMetadata("label", two_classes))
+        stages = [SQLTransformer(statement="SELECT *, 0.5D AS probability FROM __THIS__")]
+    else:
+        regression = LogisticRegression(
+            family="binomial",
+            probabilityCol="class_probabilities",
+            predictionCol="likelier_class",
+            **settings,
+        )
+        stages = [*features, regression]
+    Pipeline(stages=stages).fit(examples).save(folder)
+    return PipelineModel.load(folder)
 
 
 def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
@@ -43,13 +41,13 @@ def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
     scored = model.transform(rows)
     if "probability" not in scored.columns:
         scored = scored.withColumn("probability", vector_to_array("class_probabilities")[1])
-    return scored.select(*rows.columns, "probability", F.expr("int(probability >= 0.5) prediction"))
+    return scored.selectExpr(*rows.columns, "probability", "int(probability >= 0.5) AS prediction")
 
 
-def fit_on_terms(examples: DataFrame) -> PipelineModel:
+def fit_on_terms(examples: DataFrame, folder: str) -> PipelineModel:
     """A text classifier over the set of each example's `terms`, hashed to a fixed width."""
     features = [
         HashingTF(inputCol="terms", outputCol="present", numFeatures=HASHED_FEATURES, binary=True),
         Normalizer(inputCol="present", outputCol="features"),
     ]
-    return fit(examples, features, regularisation=1e-4, max_iterations=30, standardise=False)
+    return fit(examples, features, folder, regParam=1e-4, maxIter=30, standardization=False)

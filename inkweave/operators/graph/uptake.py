@@ -78,7 +78,7 @@ def link_examples(
     )
 
 
-def fit_link_model(examples: DataFrame) -> PipelineModel:
-    """A logistic regression that gives `link_examples` their chance of being added."""
+def fit_link_model(examples: DataFrame, folder: str) -> PipelineModel:
+    """A logistic regression, saved to `folder`, for the chance that `link_examples` are added."""
     features = VectorAssembler(inputCols=list(LINK_FEATURES), outputCol="features")
-    return logistic.fit(examples, [features], regularisation=1e-4, max_iterations=12)
+    return logistic.fit(examples, [features], folder, regParam=1e-4, maxIter=12)

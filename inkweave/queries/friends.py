@@ -115,8 +115,9 @@ def learn_friend_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """For the 30% of users not trained on, the chance that each recommendation is taken up."""
     lists, events = _lists(spark, data_dir), load_table(spark, data_dir, "friend_events")
     recommended = recommend.recommend_all(links.list_entries(lists))
-    examples, training = stage(uptake.link_examples(recommended, lists, events)), is_training("user_id")
-    model = uptake.fit_link_model(examples.where(training))
+    examples = stage(uptake.link_examples(recommended, lists, events))
+    training = is_training("user_id")
+    model = uptake.fit_link_model(examples.where(training), new_folder(spark, "link-model"))
     return logistic.predict(model, examples.where(f"NOT {training}")).selectExpr(
         "user_id", "candidate_id", "mutual", "label = 1 AS added", "probability"
     )

@@ -218,8 +218,7 @@ def self_trained_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 def learn_spam_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out spam probabilities from a stored logistic regression, a rival to Naive Bayes."""
     train, test = _prepared(spark, data_dir).split()
-    model = logistic.fit_on_terms(train)
-    model.save(new_folder(spark, "logistic-filter"))
+    model = logistic.fit_on_terms(train, new_folder(spark, "logistic-filter"))
     return logistic.predict(model, test).drop("terms")
 
 
