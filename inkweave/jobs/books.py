@@ -21,7 +21,7 @@ def rank_names(
 ) -> DataFrame:
     """Rank all names in books, a table of lines or plain text files, by their mentions."""
     with temporary_stages(spark):
-        sentences = text.split_sentences(inputs.read_books(spark, books))
+        sentences = text.split_passages(inputs.read_books(spark, books))
         counts = names.count_mentions(sentences, inputs.read_stop_words(spark, stop_words))
         ranking = entities.rank_entities(entities.library_totals(counts))
         return TableStore(spark, output).commit({"ranking": ranking}).read("ranking")
@@ -42,7 +42,7 @@ def rank_names_by_model(
     """Rank the names that a model finds: a stored chunker, or else NLTK's English models."""
     keys = ["book_id", "sent_no"]
     with temporary_stages(spark):
-        sentences = text.split_sentences(inputs.read_books(spark, books))
+        sentences = text.split_passages(inputs.read_books(spark, books))
         tokenised = sentences.selectExpr(*keys, f"{tokens_of('sentence')} AS tokens")
         if chunker is None:
             marked = annotation.annotate(tokenised, english_model)

@@ -2,7 +2,7 @@
 
 No book is ever gathered in one place. Lines are assembled in blocks of consecutive line numbers,
 each block is cut on its own, and only the pieces at block edges are shuffled again to be joined.
-The largest thing one row holds is a block, a sentence or a paragraph.
+A row holds more than two blocks only where a whole sentence or paragraph is asked for.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from inkweave.functions.literals import text_literal
 from inkweave.functions.text import (
     StopWords,
     is_term,
@@ -19,7 +20,7 @@ from inkweave.functions.text import (
     single_spaced,
     tokens_of,
 )
-from inkweave.plans.ranking import total_before
+from inkweave.plans.ranking import totals_before
 from inkweave.plans.staging import stage
 
 BLOCK_LINES = 512
@@ -44,39 +45,66 @@ def split_words(lines: DataFrame) -> DataFrame:
     )
 
 
-def split_sentences(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
-    """`(book_id, sent_no, sentence)`, numbered from 0 within the book. Sentences cross lines."""
+def running_text(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
+    """`(book_id, block, text)`, single-spaced. A book is its non-empty blocks joined by spaces."""
+    text = single_spaced("array_join(lines.line, ' ')")
+    return _blocks(lines, block_lines).selectExpr("book_id", "block", f"{text} AS text")
+
+
+def _cut_text(lines: DataFrame, block_lines: int, fallback_gap: str | None) -> DataFrame:
+    """Cut at sentence ends, and in a block without any at the first match of `fallback_gap`."""
     # With a space appended, a block's last piece is empty exactly if the block ends a sentence,
     # and every unfinished piece keeps the space that joins it to its continuation.
-    joined = single_spaced("array_join(lines.line, ' ')")
-    text = f"ltrim(concat({joined}, ' '))"
+    sentences = sentences_of("ltrim(concat(text, ' '))")
+    pieces = "sentences"
+    if fallback_gap:
+        halves = f"split(sentences[0], {text_literal(fallback_gap)}, 2)"
+        pieces = f"if(size(sentences) > 1, sentences, {halves})"
     cut = stage(
-        _blocks(lines, block_lines)
-        .selectExpr("book_id", "block", f"{sentences_of(text)} AS pieces")
+        running_text(lines, block_lines)
+        .selectExpr("book_id", "block", f"{sentences} AS sentences")
+        .selectExpr("book_id", "block", "size(sentences) - 1 AS n_ends", f"{pieces} AS pieces")
         .selectExpr(
             "book_id",
             "block",
-            "size(pieces) - 1 AS n_ends",
+            "n_ends",
+            "size(pieces) - 1 AS n_cuts",
             "pieces[0] AS head",
             "slice(pieces, 2, greatest(size(pieces) - 2, 0)) AS body",
             "if(size(pieces) > 1, element_at(pieces, -1), '') AS tail",
         )
     )
-    blocks = total_before(cut, "book_id", "block", "n_ends", "first_no")
+    blocks = totals_before(cut, "book_id", "block", first_no="n_ends", first_cut="n_cuts")
     inside = blocks.selectExpr("book_id", "first_no", "posexplode(body) AS (i, sentence)")
     across = (
         blocks.selectExpr(
             "book_id",
             "block",
-            "stack(2, first_no, head, first_no + n_ends, tail) AS (sent_no, piece)",
+            """stack(2, first_no, first_cut, head, first_no + n_ends, first_cut + n_cuts, tail)
+                AS (sent_no, cut_no, piece)""",
         )
         .where("piece != ''")
-        .groupBy("book_id", "sent_no")
+        .groupBy("book_id", "sent_no", "cut_no")
         .agg(F.expr("rtrim(array_join(sort_array(collect_list(struct(block, piece))).piece, ''))"))
+        .drop("cut_no")
     )
     return inside.selectExpr("book_id", "first_no + i + 1 AS sent_no", "sentence").union(across)
 
 
+def split_sentences(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
+    """`(book_id, sent_no, sentence)`, numbered from 0 within the book. Sentences cross lines."""
+    return _cut_text(lines, block_lines, fallback_gap=None)
+
+
+def split_passages(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
+    """Like `split_sentences`, but a sentence that spans whole blocks comes as several rows.
+
+    So even a huge book without punctuation stays distributed. The extra cuts are never followed by
+    a capital, which leaves every name whole and makes none of them open a row.
+    """
+    return _cut_text(lines, block_lines, fallback_gap=r" (?=\P{Lu})")
+
+
 def split_whole_books(books: DataFrame) -> DataFrame:
     """Like `split_sentences`, for books that arrive as one row `(book_id, body)` each."""
     text = single_spaced(f"if(startswith(body, '{BYTE_ORDER_MARK}'), substr(body, 2), body)")
@@ -122,7 +150,7 @@ def assemble_paragraphs(lines: DataFrame, block_lines: int = BLOCK_LINES) -> Dat
     )
     # Pieces with the same number of blank lines before them form one paragraph.
     paragraphs = (
-        total_before(cut, "book_id", "block", "n_blanks", "blanks_before")
+        totals_before(cut, "book_id", "block", blanks_before="n_blanks")
         .selectExpr("book_id", "blanks_before", "posexplode(pieces) AS (i, piece)")
         .where("size(piece) > 0")
         .groupBy("book_id", F.expr("blanks_before + i"))
@@ -143,7 +171,7 @@ def assemble_paragraphs(lines: DataFrame, block_lines: int = BLOCK_LINES) -> Dat
         )
     )
     return (
-        total_before(by_first_block, "book_id", "block", "n_started", "first_no")
+        totals_before(by_first_block, "book_id", "block", first_no="n_started")
         .selectExpr("book_id", "first_no", "posexplode(started) AS (i, p)")
         .selectExpr(
             "book_id",

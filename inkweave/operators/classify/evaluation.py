@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from dataclasses import replace
 from itertools import product
 
 from pyspark.sql import DataFrame
@@ -30,6 +31,18 @@ def accuracy_report(model: NaiveBayes, predictions: DataFrame) -> DataFrame:
     )
 
 
+def compare_denominators(model: NaiveBayes, test: DataFrame) -> DataFrame:
+    """`(denominator, n_test, n_correct, accuracy)` on `test` for both kinds of likelihood."""
+
+    def report(denominator: str) -> DataFrame:
+        variant = replace(model, denominator=denominator)
+        return accuracy_report(variant, variant.predict(test)).selectExpr(
+            f"'{denominator}' AS denominator", "n_test", "n_correct", "accuracy"
+        )
+
+    return report("documents").union(report("tokens"))
+
+
 def class_report(predictions: DataFrame) -> DataFrame:
     """`(label, n_true, n_predicted, n_correct, precision, recall)` for both labels."""
     rows = ", ".join(

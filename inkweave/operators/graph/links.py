@@ -96,14 +96,17 @@ def degree_changes(links: DataFrame, amount: str = "1L") -> DataFrame:
     )
 
 
+def sum_degrees(changes: DataFrame) -> DataFrame:
+    """`degree_changes` summed to one row per user."""
+    return changes.groupBy("user_id").agg(
+        F.expr("sum(n_friends) AS n_friends"), F.expr("sum(n_listed_by) AS n_listed_by")
+    )
+
+
 def degrees(friend_lists: DataFrame) -> DataFrame:
     """`(user_id, n_friends, n_listed_by)` for all users and link targets."""
-    return (
-        degree_changes(directed_links(friend_lists))
-        .union(friend_lists.selectExpr("user_id", "0L", "0L"))
-        .groupBy("user_id")
-        .agg(F.expr("sum(n_friends) AS n_friends"), F.expr("sum(n_listed_by) AS n_listed_by"))
-    )
+    users = friend_lists.selectExpr("user_id", "0L", "0L")
+    return sum_degrees(degree_changes(directed_links(friend_lists)).union(users))
 
 
 def degree_distribution(friend_lists: DataFrame) -> DataFrame:

@@ -6,16 +6,41 @@ A candidate for a user is someone a friend lists, other than the user and the us
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from inkweave.operators.graph.links import degree_changes, sum_degrees
 from inkweave.plans.joins import lookup
 from inkweave.plans.parallelism import spread, tasks_for
-from inkweave.plans.ranking import by_score, top_k
+from inkweave.plans.ranking import Order, by_score, number_rows, top_k
 from inkweave.plans.staging import stage, stage_with_totals
 
 PAGE_SIZE = 512
-PATHS_PER_TASK = 2_000_000
+PATHS_PER_TASK = 1_000_000
+MAX_DIRECT_HUB_PATHS = 20_000_000
+MAX_HUBS_PER_CIRCLE = 16
+# A tallied path is sorted, stored and joined, which costs about as much as this many direct ones.
+TALLY_COST = 8
+ASKER = ("user_id", "n_pages", "circle")
+
+
+class Measure(NamedTuple):
+    """SQL that aggregates a candidate's paths, and SQL that combines that with a circle's `tally`.
+
+    Rows without a `via_id` only nominate a candidate; they are no paths.
+    """
+
+    of_paths: str
+    with_tally: str
+
+
+PLAIN_MEASURES = {"mutual": Measure("count(via_id)", "mutual + coalesce(tally.mutual, 0)")}
+WEIGHTED_MEASURES = PLAIN_MEASURES | {
+    "score": Measure("sum(1 / ln(1 + via_degree))", "nvl(score, 0) + nvl(tally.score, 0)"),
+    "via": Measure("min(nvl2(via_id, struct(via_degree, via_id), NULL))", "least(via, tally.via)"),
+}
 
 
 def two_hop_paths(links: DataFrame, users: DataFrame) -> DataFrame:
@@ -45,40 +70,36 @@ def recommend_for(links: DataFrame, users: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
-def count_two_hop_paths(edges: DataFrame) -> DataFrame:
+def count_two_hop_paths(edges: DataFrame, excluded: str = "0") -> DataFrame:
     """`(user_id, n_paths)`: how many `two_hop_paths` each user has, without listing them.
 
-    `edges` are distinct `(user_id, friend_id, is_returned)`.
+    `edges` are distinct `(user_id, friend_id, is_returned)`. The SQL `excluded` may give, for each
+    edge, a number of paths to leave out.
     """
     onward = edges.groupBy(F.expr("user_id AS friend_id")).agg(F.expr("count(*) AS n_onward"))
     return (
         lookup(edges, onward, "friend_id", "left")
         .groupBy("user_id")
-        .agg(F.expr("coalesce(sum(n_onward), 0) - count_if(is_returned) AS n_paths"))
+        .agg(F.expr(f"sum(coalesce(n_onward, 0) - int(is_returned) - {excluded}) AS n_paths"))
     )
 
 
-def _paged_lists(links: DataFrame, page_size: int) -> DataFrame:
-    """`(user_id, n_pages, friends, hubs, circle)`, one row per page of a user's list.
-
-    A hub is a user whose list needs several pages. For any other user, `hubs` are the hubs among
-    their friends and `circle` identifies that set, if it is not empty.
-    """
-    hubs = stage(
-        links.groupBy("user_id")
-        .agg(F.expr(f"ceil(count(*) / {page_size}) AS n_pages"))
+def _hubs(links: DataFrame, page_size: int) -> DataFrame:
+    """`(user_id, n_friends, n_listed_by, n_pages)` for lists of several pages. Repeats count."""
+    return (
+        sum_degrees(degree_changes(links))
+        .withColumn("n_pages", F.expr(f"ceil(n_friends / {page_size})"))
         .where("n_pages > 1")
     )
-    listed_hubs = hubs.selectExpr("user_id AS friend_id", "true AS is_hub")
+
+
+def _paged_lists(links: DataFrame, hubs: DataFrame) -> DataFrame:
+    """`(user_id, n_pages, friends)`, one row per page of each user's distinct friends."""
     return (
-        lookup(lookup(links, hubs, "user_id", "left"), listed_hubs, "friend_id", "left")
+        lookup(links, hubs.select("user_id", "n_pages"), "user_id", "left")
         .fillna(1, ["n_pages"])
         .groupBy("user_id", "n_pages", F.expr("pmod(xxhash64(friend_id), n_pages) AS page"))
-        .agg(
-            F.expr("collect_set(friend_id) AS friends"),
-            F.expr("sort_array(collect_set(if(is_hub AND n_pages = 1, friend_id, NULL))) AS hubs"),
-        )
-        .withColumn("circle", F.expr("if(size(hubs) > 0, unhex(md5(to_json(hubs))), NULL)"))
+        .agg(F.expr("collect_set(friend_id) AS friends"))
         .drop("page")
     )
 
@@ -91,15 +112,100 @@ def _offers(pages: DataFrame) -> DataFrame:
     )
 
 
-def _evidence(prefix: str, weighted: bool) -> list:
-    """Aggregates over the paths to one candidate; rows without a `via_degree` are not paths."""
-    aggregates = [f"count(via_id) AS {prefix}_mutual"]
-    if weighted:
-        aggregates += [
-            f"sum(1 / ln(1 + via_degree)) AS {prefix}_score",
-            f"min(if(via_id IS NULL, NULL, struct(via_degree, via_id))) AS {prefix}_via",
-        ]
-    return [F.expr(aggregate) for aggregate in aggregates]
+def _circles(links: DataFrame, hubs: DataFrame) -> DataFrame:
+    """`(user_id, circle, hubs)`: the set of hubs whose tally it pays each user most to share.
+
+    The sets on offer are the user's longest hub list, the two longest, and so on. A longer set
+    spares the user more paths, but fewer users share the cost of its tally.
+    """
+    followed = lookup(links, hubs.selectExpr("user_id AS friend_id", "n_friends"), "friend_id")
+    longest_first = [F.desc("n_friends"), "friend_id"]
+    so_far = "OVER (PARTITION BY user_id ORDER BY rank)"
+    options = (
+        top_k(followed.distinct(), ["user_id"], longest_first, MAX_HUBS_PER_CIRCLE)
+        .selectExpr(
+            "user_id", f"collect_list(friend_id) {so_far} AS hubs", f"sum(n_friends) {so_far} spared"
+        )
+        .withColumn("circle", F.expr("unhex(md5(to_json(hubs)))"))
+    )
+    options = stage(options)
+    return (
+        lookup(options, options.groupBy("circle").agg(F.expr("count(*) AS n_users")), "circle")
+        .where(f"n_users > {TALLY_COST}")
+        .groupBy("user_id")
+        .agg(F.expr(f"max(struct(spared * (1 - {TALLY_COST} / n_users), circle, hubs)) AS best"))
+        .select("user_id", "best.circle", "best.hubs")
+    )
+
+
+def _aggregates(measures: dict[str, Measure]) -> list[Column]:
+    return [F.expr(f"{measure.of_paths} AS {name}") for name, measure in measures.items()]
+
+
+def _tallies(circles: DataFrame, offers: DataFrame, measures: dict[str, Measure]) -> DataFrame:
+    """`(circle, candidate_id, *measures, place)`: everyone a circle's hubs list, best first."""
+    hubs = circles.select("circle", "hubs").distinct().selectExpr("circle", "explode(hubs) via_id")
+    pages, size = stage_with_totals(
+        lookup(offers, hubs, "via_id"), n_paths="coalesce(sum(size(candidates)), 0)"
+    )
+    tallies = (
+        pages.repartition(tasks_for(pages.sparkSession, size["n_paths"], PATHS_PER_TASK))
+        .selectExpr("*", "explode(candidates) AS candidate_id")
+        .groupBy("circle", "candidate_id")
+        .agg(*_aggregates(measures))
+    )
+    return number_rows(tallies, _best_first(measures), "place", group=["circle"])
+
+
+def _heads(askers: DataFrame, tallies: DataFrame, k: int, page_size: int) -> DataFrame:
+    """Parcels with as much of the top of the tally as can hold a member's best `k` candidates."""
+    tally_pages = tallies.groupBy("circle", F.expr(f"place DIV {page_size} AS page")).agg(
+        F.expr("sort_array(collect_list(struct(place, candidate_id))).candidate_id AS ranked")
+    )
+    # The user and each of the user's friends may take up one place.
+    wanted = (
+        askers.where("circle IS NOT NULL")
+        .groupBy(*ASKER)
+        .agg(F.expr(f"{k} + 1 + sum(size(friends)) AS n_places"))
+        .selectExpr("*", f"explode(sequence(0, (n_places - 1) DIV {page_size})) AS page")
+    )
+    head = f"slice(ranked, 1, int(least({page_size}, n_places - page * {page_size})))"
+    return lookup(wanted, tally_pages, ["circle", "page"]).selectExpr(
+        *ASKER, "NULL", "NULL", "false", head
+    )
+
+
+def _parcels(askers: DataFrame, offers: DataFrame, expanded: str) -> DataFrame:
+    """`(*ASKER, via_id, via_degree, known, candidates)`: the lists of the friends in the array
+    `expanded`, and the user's own list, marked as `known`."""
+    hops = askers.selectExpr(*ASKER, f"explode({expanded}) AS via_id")
+    return (
+        lookup(hops, offers, "via_id")
+        .selectExpr(*ASKER, "via_id", "via_degree", "false AS known", "candidates")
+        .union(askers.selectExpr(*ASKER, "NULL", "NULL", "true", "friends"))
+    )
+
+
+def _open_parcels(parcels: DataFrame, measures: dict[str, Measure], n_paths: int) -> DataFrame:
+    """`(user_id, circle, candidate_id, *measures)` for everyone in the parcels who is eligible.
+
+    Whole pages travel to the task that counts for the user, so single paths are not shuffled. Only
+    a hub's candidates are too many for one task; they travel singly, to one slice per page.
+    """
+    split = "if(n_pages = 1, array(candidates), transform(candidates, id -> array(id)))"
+    return (
+        parcels.selectExpr(*ASKER, "via_id", "via_degree", "known", f"explode({split}) AS parcel")
+        .withColumn("slice", F.expr("pmod(xxhash64(parcel[0]), n_pages)"))
+        .repartition(tasks_for(parcels.sparkSession, n_paths, PATHS_PER_TASK), "user_id", "slice")
+        .selectExpr("*", "explode_outer(parcel) AS candidate_id")
+        .groupBy("user_id", "slice", "circle", "candidate_id")
+        .agg(F.expr("bool_or(known) AS known"), *_aggregates(measures))
+        .where("NOT known AND candidate_id != user_id")
+    )
+
+
+def _best_first(measures: dict[str, Measure]) -> Order:
+    return [by_score("score") if "score" in measures else F.desc("mutual"), "candidate_id"]
 
 
 def recommend_all(
@@ -114,64 +220,38 @@ def recommend_all(
     If `weighted`, a mutual friend with `d` friends counts `1 / ln(1 + d)`. The rows are then ranked
     by that `score`, and `via_id` names the mutual friend with the shortest list.
 
-    Expanding a hub's list for each of its followers would be quadratic. Instead, users who follow
-    the same hubs form a circle, and the hubs' lists are tallied once per circle. Candidates that a
-    user reaches through ordinary friends look their hub tally up. The remaining candidates rank the
-    same for the whole circle, so only the head of that ranking can matter: `k` places, plus one for
-    the user and one for each friend who must be skipped. No list is shortened.
+    Expanding a hub's list for each of its followers is quadratic. Where that adds up, users who
+    follow the same hubs form a circle, and those lists are tallied once for the circle. Candidates
+    that a user also reaches through other friends look their tally up. All others rank the same
+    for the whole circle, so only the top of the tally can matter. No list is shortened.
     """
-    pages, totals = stage_with_totals(
-        _paged_lists(links, page_size), n_paths="coalesce(sum(size(friends) * size(friends)), 0)"
+    measures = WEIGHTED_MEASURES if weighted else PLAIN_MEASURES
+    hubs, through_hubs = stage_with_totals(
+        _hubs(links, page_size), n_paths="coalesce(sum(double(n_friends) * n_listed_by), 0)"
     )
-    offers = _offers(pages)
-    circles = pages.select("circle", "hubs").where("circle IS NOT NULL").distinct()
-    tallies = stage(
-        lookup(circles.selectExpr("circle", "explode(hubs) AS via_id"), offers, "via_id")
-        .selectExpr("*", "explode(candidates) AS candidate_id")
-        .groupBy("circle", "candidate_id")
-        .agg(*_evidence("hub", weighted))
+    pages, through_pages = stage_with_totals(
+        _paged_lists(links, hubs), n_paths="coalesce(sum(pow(size(friends), 2)), 0)"
     )
-    hub_order = by_score("hub_score") if weighted else F.desc("hub_mutual")
-    heads = (
-        top_k(tallies, ["circle"], [hub_order, "candidate_id"], k + 1 + page_size)
-        .groupBy("circle")
-        .agg(F.expr("sort_array(collect_list(struct(rank, candidate_id))).candidate_id AS head"))
-    )
-
-    askers = spread(pages, "user_id", "friends")
+    offers, askers = _offers(pages), spread(pages, "user_id", "friends")
     if users is not None:
         askers = askers.join(users, "user_id", "semi")
-    asker = ("user_id", "n_pages", "circle")
-    through_friends = lookup(
-        askers.selectExpr(*asker, "explode(array_except(friends, hubs)) AS via_id"), offers, "via_id"
-    ).selectExpr(*asker, "via_id", "via_degree", "candidates", "false AS known")
-    through_hubs = lookup(askers, heads, "circle").selectExpr(
-        *asker, "NULL", "NULL", f"slice(head, 1, {k} + 1 + size(friends))", "false"
-    )
-    already_known = askers.selectExpr(*asker, "NULL", "NULL", "friends", "true")
-
-    # Whole pages travel to the task that counts them. A hub's own candidates are too many for one
-    # task, so they travel singly, to as many slices as the hub has pages.
-    parcels = "if(n_pages = 1, array(candidates), transform(candidates, id -> array(id)))"
-    n_tasks = tasks_for(links.sparkSession, totals["n_paths"], PATHS_PER_TASK)
-    candidates = (
-        through_friends.union(through_hubs)
-        .union(already_known)
-        .selectExpr(*asker, "via_id", "via_degree", "known", f"explode({parcels}) AS parcel")
-        .withColumn("slice", F.expr("pmod(xxhash64(parcel[0]), n_pages)"))
-        .repartition(n_tasks, "user_id", "slice")
-        .selectExpr("*", "explode_outer(parcel) AS candidate_id")
-        .groupBy("user_id", "slice", "circle", "candidate_id")
-        .agg(F.expr("bool_or(known) AS known"), *_evidence("own", weighted))
-        .where("NOT known AND candidate_id != user_id")
-    )
 
-    measures = {"mutual": "own_mutual + coalesce(hub_mutual, 0)"}
-    if weighted:
-        measures["score"] = "coalesce(own_score, 0) + coalesce(hub_score, 0)"
-        measures["via_id"] = "least(own_via, hub_via).via_id"
-    scored = lookup(candidates, tallies, ["circle", "candidate_id"], "left").selectExpr(
-        "user_id", "candidate_id", *(f"{value} AS {name}" for name, value in measures.items())
-    )
-    order = [by_score("score") if weighted else F.desc("mutual"), "candidate_id"]
-    return top_k(scored, ["user_id"], order, k).select("user_id", "rank", "candidate_id", *measures)
+    if through_hubs["n_paths"] <= MAX_DIRECT_HUB_PATHS:
+        parcels = _parcels(askers.withColumn("circle", F.lit(0)), offers, "friends")
+        scored = _open_parcels(parcels, measures, through_pages["n_paths"])
+    else:
+        circles = stage(_circles(links, hubs))
+        tallies = _tallies(circles, offers, measures)
+        askers = lookup(askers, circles, "user_id", "left")
+        parcels = _parcels(askers, offers, "coalesce(array_except(friends, hubs), friends)")
+        parcels = parcels.union(_heads(askers, tallies, k, page_size))
+        scored = lookup(
+            _open_parcels(parcels, measures, through_pages["n_paths"]),
+            tallies.selectExpr("circle", "candidate_id", f"struct({', '.join(measures)}) AS tally"),
+            ["circle", "candidate_id"],
+            "left",
+        ).withColumns({name: F.expr(measure.with_tally) for name, measure in measures.items()})
+
+    best = top_k(scored, ["user_id"], _best_first(measures), k)
+    details = ("score", "via.via_id") if weighted else ()
+    return best.select("user_id", "rank", "candidate_id", "mutual", *details)

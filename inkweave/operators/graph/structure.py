@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import permutations
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -58,36 +60,63 @@ def mutual_friends(friend_lists: DataFrame, max_list_in_row: int = MAX_LIST_IN_R
     )
 
 
-def triangle_clustering(friend_lists: DataFrame) -> DataFrame:
-    """`(user_id, degree, triangles, clustering)` for all members, with links taken both ways.
-
-    Each edge points to its end of higher degree. A triangle is then found exactly once, and no
-    member points to more than the square root of twice the edges, however many list them.
-    """
-    pairs = stage(neighbour_pairs(friend_lists).select("user_a", "user_b"))
-    degrees = stage(
+def _neighbour_counts(pairs: DataFrame) -> DataFrame:
+    return stage(
         pairs.selectExpr("stack(2, user_a, user_b) AS user_id")
         .groupBy("user_id")
         .agg(F.expr("count(*) AS degree"))
     )
+
+
+def _triangles(pairs: DataFrame, degrees: DataFrame) -> DataFrame:
+    """`(low, middle, high)`, once for each three members who are all neighbours.
+
+    Each edge points to its end of higher degree. No member then points to more than the square
+    root of twice the edges, however many list them.
+    """
     for side in "ab":
         pairs = lookup(pairs, degrees.toDF(f"user_{side}", f"degree_{side}"), f"user_{side}")
-    upward = pairs.groupBy(F.expr("if(degree_a <= degree_b, user_a, user_b) AS low")).agg(
-        F.expr("collect_list(if(degree_a <= degree_b, user_b, user_a)) AS above_low")
-    )
-    corners = (
-        lookup(
-            upward.selectExpr("*", "explode(above_low) AS middle"),
-            upward.toDF("middle", "above_middle"),
-            "middle",
+    upward = stage(
+        pairs.groupBy(F.expr("if(degree_a <= degree_b, user_a, user_b) AS low")).agg(
+            F.expr("collect_list(if(degree_a <= degree_b, user_b, user_a)) AS above_low")
         )
-        .selectExpr("low", "middle", "explode(array_intersect(above_low, above_middle)) AS high")
-        .selectExpr("stack(3, low, middle, high) AS user_id", "0L AS degree", "1L AS triangles")
     )
+    return lookup(
+        upward.selectExpr("*", "explode(above_low) AS middle"),
+        upward.toDF("middle", "above_middle"),
+        "middle",
+    ).selectExpr("low", "middle", "explode(array_intersect(above_low, above_middle)) AS high")
+
+
+def triangle_clustering(friend_lists: DataFrame) -> DataFrame:
+    """`(user_id, degree, triangles, clustering)` for all members, with links taken both ways."""
+    pairs = stage(neighbour_pairs(friend_lists).select("user_a", "user_b"))
+    degrees = _neighbour_counts(pairs)
     return (
-        corners.union(degrees.selectExpr("user_id", "degree", "0L"))
+        _triangles(pairs, degrees)
+        .selectExpr("stack(3, low, middle, high) AS user_id", "0L AS degree", "1L AS triangles")
+        .union(degrees.selectExpr("user_id", "degree", "0L"))
         .union(friend_lists.selectExpr("user_id", "0L", "0L"))
         .groupBy("user_id")
         .agg(F.expr("sum(degree) AS degree"), F.expr("sum(triangles) AS triangles"))
         .selectExpr("*", "if(degree < 2, 0, 2 * triangles / degree / (degree - 1)) AS clustering")
     )
+
+
+def tie_strengths(pairs: DataFrame) -> DataFrame:
+    """`(user_id, friend_id, is_returned, mutual)` for each link within staged `neighbour_pairs`.
+
+    `mutual` counts the user's other friends who list that friend. Each such path closes a triangle,
+    so only triangles are examined, in all six directions.
+    """
+    links = links_of_pairs(pairs)
+    orders = ", ".join(map(", ".join, permutations(["low", "middle", "high"])))
+    paths = (
+        _triangles(pairs, _neighbour_counts(pairs))
+        .selectExpr(f"stack(6, {orders}) AS (user_id, via_id, friend_id)")
+        .join(links.withColumnRenamed("friend_id", "via_id"), ["user_id", "via_id"], "semi")
+        .join(links.withColumnRenamed("user_id", "via_id"), ["via_id", "friend_id"], "semi")
+        .groupBy("user_id", "friend_id")
+        .agg(F.expr("count(*) AS mutual"))
+    )
+    return links.join(paths, ["user_id", "friend_id"], "left").fillna(0, ["mutual"])

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from inkweave.functions.text import StopWords, search_terms_of
 from inkweave.operators.search.index import term_occurrences
-from inkweave.plans.joins import lookup
+from inkweave.plans.joins import lookup, sized
+from inkweave.plans.staging import stage_with_totals
 
 MAX_WILDCARD_LENGTH = 32
 
@@ -36,22 +37,26 @@ def unmatched_searches(log: DataFrame, terms: DataFrame, stop_words: StopWords)
     )
 
 
-def _edit_keys(word: str) -> str:
-    """Hashes of which two words share at least one if they are a single edit apart.
+def _with_edit_keys(words: DataFrame, word: str) -> DataFrame:
+    """Repeat each row with hashes `edit_key`; two words a single edit apart share at least one.
 
-    Short words put a wildcard in place of each character and in each gap. Long words, for which
+    Short words put a wildcard in each gap and in place of each character. Long words, for which
     that would be quadratic, use their halves instead: one edit leaves one half intact.
     """
     size = f"length({word})"
-    wildcards = f"""flatten(transform(sequence(0, {size}), i -> array(
-        xxhash64(concat(left({word}, i), '*', substr({word}, i + 1))),
-        xxhash64(concat(left({word}, i), '*', substr({word}, i + 2))))))"""
-    halves = f"""flatten(transform(array({size} DIV 2, ({size} - 1) DIV 2), half -> array(
-        xxhash64(concat(left({word}, int(half)), '>')),
-        xxhash64(concat('<', right({word}, int(half)))))))"""
-    return f"""array_union(
-        if({size} <= {MAX_WILDCARD_LENGTH}, {wildcards}, array()),
-        if({size} >= {MAX_WILDCARD_LENGTH}, {halves}, array()))"""
+    by_wildcard = (
+        words.where(f"{size} <= {MAX_WILDCARD_LENGTH}")
+        .selectExpr("*", f"explode(sequence(0, {size})) AS i")
+        .selectExpr("*", f"stack(2, substr({word}, i + 1), substr({word}, i + 2)) AS rest")
+        .selectExpr(*words.columns, f"xxhash64(left({word}, i) || '*' || rest) AS edit_key")
+    )
+    by_half = (
+        words.where(f"{size} >= {MAX_WILDCARD_LENGTH}")
+        .selectExpr("*", f"stack(2, int({size} / 2), int(({size} - 1) / 2)) AS n")
+        .selectExpr("*", f"stack(2, left({word}, n) || '>', '<' || right({word}, n)) AS half")
+        .selectExpr(*words.columns, "xxhash64(half)")
+    )
+    return by_wildcard.union(by_half)
 
 
 def suggest_spellings(log: DataFrame, terms: DataFrame, stop_words: StopWords) -> DataFrame:
@@ -61,18 +66,18 @@ def suggest_spellings(log: DataFrame, terms: DataFrame, stop_words: StopWords) -
     replacement away, or null if there is none.
     """
     searches = log.selectExpr("search_id", "query_text AS text").distinct()
-    unknown = (
+    unknown, size = stage_with_totals(
         searches.selectExpr(f"explode(array_distinct({search_terms_of('text', stop_words)})) term")
         .groupBy("term")
         .agg(F.expr("count(*) AS n_searches"))
-        .join(terms, "term", "anti")
-        .selectExpr("*", f"explode({_edit_keys('term')}) AS edit_key")
+        .join(terms, "term", "anti"),
+        n_keys="coalesce(sum(2 * length(term) + 6), 0)",
     )
-    known = terms.selectExpr("term AS near", "df", f"explode({_edit_keys('term')}) AS edit_key")
-    candidate = "if(levenshtein(term, near, 1) = 1, struct(-df AS rarity, near), NULL)"
-    return (
-        lookup(unknown, known, "edit_key", "left")
-        .groupBy("term", "n_searches")
-        .agg(F.expr(f"min({candidate}) AS best"))
-        .selectExpr("term", "n_searches", "best.near AS suggestion", "-best.rarity AS df")
+    best = (
+        _with_edit_keys(terms.selectExpr("term AS near", "df"), "near")
+        .join(sized(_with_edit_keys(unknown.select("term"), "term"), size["n_keys"]), "edit_key")
+        .where("levenshtein(term, near, 1) = 1")
+        .groupBy("term")
+        .agg(F.expr("min_by(near, struct(-df, near)) AS suggestion"), F.expr("max(df) AS df"))
     )
+    return unknown.join(best, "term", "left")

@@ -185,6 +185,6 @@ def nearest_neighbours(index: SearchIndex, k: int = 10, quality: float = 0.95) -
     depth = k + 2
     (neighbours, reached), possible = together(spark, lambda: search(depth), exact_sum)
     while reached < quality * possible and depth < index.n_docs:
-        depth *= 3
+        depth *= 2
         neighbours, reached = search(depth)
     return neighbours

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SHARD_ROWS = 2048
+MAX_BROADCAST_ROWS = 500_000
 
 
 def _as_list(keys: str | Sequence[str]) -> list[str]:
@@ -33,6 +34,14 @@ def lookup(
     )
 
 
+def sized(rows: DataFrame, n_rows: int) -> DataFrame:
+    """Mark a join side of `n_rows` narrow rows for broadcast if few, and for a shuffle if not.
+
+    For exploded rows, which Spark would size by the table they came from.
+    """
+    return rows.hint("broadcast" if n_rows <= MAX_BROADCAST_ROWS else "merge")
+
+
 def sharded_join(
     probes: DataFrame, members: DataFrame, keys: str | Sequence[str], size: str, member: str
 ) -> DataFrame:

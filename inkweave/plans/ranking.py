@@ -65,24 +65,25 @@ def number_rows(
     )
 
 
-def total_before(frame: DataFrame, key: str, position: str, value: str, name: str) -> DataFrame:
-    """Add `name`: the sum of `value` over the rows of the same `key` at lower integer positions.
+def totals_before(frame: DataFrame, key: str, position: str, **totals: str) -> DataFrame:
+    """Add, for each `name=column`, the column's sum over the same `key` at lower positions.
 
-    Positions must be unique within a key. Rows are windowed in sections of `SECTION_SIZE`
-    positions; only one total per section is windowed by key. `frame` is read twice.
+    Positions are integers, unique within a key. Rows are windowed in sections of `SECTION_SIZE`
+    positions; only one row of totals per section is windowed by key. `frame` is read twice.
     """
+
+    def sum_before(column: str, partition: str, order: str) -> str:
+        return f"sum({column}) OVER (PARTITION BY {partition} ORDER BY {order}) - {column}"
+
     rows = frame.withColumn("_section", F.expr(f"{position} DIV {SECTION_SIZE}"))
     carried = (
         rows.groupBy(key, "_section")
-        .agg(F.expr(f"sum({value}) AS _total"))
-        .selectExpr(
-            key,
-            "_section",
-            f"sum(_total) OVER (PARTITION BY {key} ORDER BY _section) - _total AS _carried",
-        )
-        .where("_carried != 0")
+        .agg(*(F.expr(f"sum({column}) AS {name}") for name, column in totals.items()))
+        .selectExpr(key, "_section", *(f"{sum_before(n, key, '_section')} AS {n}" for n in totals))
+        .where(" OR ".join(f"{name} != 0" for name in totals))
     )
-    in_section = f"sum({value}) OVER (PARTITION BY {key}, _section ORDER BY {position}) - {value}"
-    return lookup(rows, carried, [key, "_section"], "left").selectExpr(
-        *frame.columns, f"coalesce(_carried, 0) + {in_section} AS {name}"
+    running = (
+        f"coalesce({name}, 0) + {sum_before(column, f'{key}, _section', position)} AS {name}"
+        for name, column in totals.items()
     )
+    return lookup(rows, carried, [key, "_section"], "left").selectExpr(*frame.columns, *running)

@@ -17,8 +17,12 @@ from inkweave.sources.store import TableStore
 from inkweave.sources.tables import load_stop_words, load_table, table_path
 
 
+def _passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return text.split_passages(load_table(spark, data_dir, "book_lines"))
+
+
 def _mention_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return names.count_mentions(sentence_table(spark, data_dir), load_stop_words(spark, data_dir))
+    return names.count_mentions(_passages(spark, data_dir), load_stop_words(spark, data_dir))
 
 
 def _tag_held_out(sentences: DataFrame, tags: str) -> DataFrame:
@@ -54,6 +58,11 @@ def split_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return text.split_words(load_table(spark, data_dir, "book_lines"))
 
 
+def assemble_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each book as running text, in consecutive blocks so that no row has to hold all of it."""
+    return text.running_text(load_table(spark, data_dir, "book_lines")).where("text != ''")
+
+
 def assemble_paragraphs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hard-wrapped book lines reassembled into numbered paragraphs."""
     return text.assemble_paragraphs(load_table(spark, data_dir, "book_lines"))
@@ -81,7 +90,7 @@ def chunk_entities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def entity_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every mention of a name, with its book and sentence."""
-    return names.find_mentions(sentence_table(spark, data_dir), load_stop_words(spark, data_dir))
+    return names.find_mentions(_passages(spark, data_dir), load_stop_words(spark, data_dir))
 
 
 def entity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,6 +98,11 @@ def entity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return entities.library_totals(_mention_counts(spark, data_dir))
 
 
+def rank_entities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All names with their rank, as a frame that is sorted from the most mentioned."""
+    return entities.rank_entities(entity_counts(spark, data_dir)).orderBy("rank")
+
+
 def entity_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each book's index of names: how often each is mentioned, and where first and last."""
     return entities.entity_index(entity_mentions(spark, data_dir))

@@ -63,6 +63,12 @@ SPLIT_WORDS = """
     FROM (SELECT DISTINCT *, list_filter(string_split(line, ' '), lambda w: w != '') AS words
           FROM book_lines)"""
 
+ASSEMBLE_TEXT = r"""
+    SELECT book_id, line_no // 512 AS block,
+           array_to_string(
+               regexp_extract_all(string_agg(line, ' ' ORDER BY line_no), '[^ \t\r\n]+'), ' ') AS text
+    FROM (SELECT DISTINCT * FROM book_lines) GROUP BY ALL HAVING text != ''"""
+
 ASSEMBLE_PARAGRAPHS = r"""
     WITH lines AS (
         SELECT DISTINCT book_id, line_no, regexp_extract_all(line, '[^ \t\r\n]+') AS words
@@ -101,6 +107,8 @@ ENTITY_FREQUENCY = f"""{_NAMES}
     SELECT entity, count(*) AS n, row_number() OVER (ORDER BY count(*) DESC, entity) AS rank
     FROM mentions GROUP BY entity"""
 
+RANK_ENTITIES = f"{ENTITY_FREQUENCY} ORDER BY rank"
+
 ENTITY_INDEX = f"""{_NAMES}
     SELECT book_id, entity, count(*) AS n, min(sent_no) AS first_sent_no,
            max(sent_no) AS last_sent_no,

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from inkweave.functions.sampling import is_training
 from inkweave.jobs import friends as jobs
@@ -69,11 +70,28 @@ def sample_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def two_hop_paths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many friend-of-friend paths start at each user, which is what recommending to them costs."""
+    """How many friend-of-friend paths start at each user."""
     pairs = stage(links.neighbour_pairs(_lists(spark, data_dir)))
     return recommend.count_two_hop_paths(links.links_of_pairs(pairs))
 
 
+def mutual_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The strength of every friendship: how many of the user's other friends list that friend."""
+    return structure.tie_strengths(stage(links.neighbour_pairs(_lists(spark, data_dir))))
+
+
+def exclude_friends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each user's friend-of-friend paths end at someone who is not a friend yet."""
+    return recommend.count_two_hop_paths(stage(mutual_counts(spark, data_dir)), excluded="mutual")
+
+
+def top_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every user's ten recommended ids as one list, best first."""
+    best = recommend.recommend_all(links.list_entries(_lists(spark, data_dir)))
+    in_order = "sort_array(collect_list(struct(rank, candidate_id))).candidate_id"
+    return best.groupBy("user_id").agg(F.expr(f"{in_order} AS candidate_ids"))
+
+
 def recommend_friends(spark: SparkSession, data_dir: str) -> DataFrame:
     """For ten sampled users, the ten people with whom they have most mutual friends."""
     output = new_folder(spark, "recommendations")

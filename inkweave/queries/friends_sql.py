@@ -102,6 +102,22 @@ TWO_HOP_PATHS = f"""{LINKS}
     FROM links a LEFT JOIN links b ON a.friend_id = b.user_id AND a.user_id != b.friend_id
     GROUP BY ALL"""
 
+MUTUAL_COUNTS = f"""{LINKS}
+    SELECT user_id, friend_id, is_returned, count(via_id) AS mutual
+    FROM ({ADJACENCY_TO_EDGES})
+    LEFT JOIN (SELECT a.user_id, a.friend_id AS via_id, b.friend_id
+               FROM links a JOIN links b ON a.friend_id = b.user_id) USING (user_id, friend_id)
+    GROUP BY ALL"""
+
+EXCLUDE_FRIENDS = f"""{LINKS}
+    SELECT user_id, coalesce(sum(mutual), 0)::BIGINT AS n_paths
+    FROM (SELECT DISTINCT user_id FROM links) LEFT JOIN {_candidates("links")} USING (user_id)
+    GROUP BY user_id"""
+
+TOP_CANDIDATES = f"""{LINKS}
+    SELECT user_id, list(candidate_id ORDER BY rank) AS candidate_ids
+    FROM {_recommendations("links")} GROUP BY user_id"""
+
 RECOMMEND_FRIENDS_ALL = f"{LINKS} SELECT * FROM {_recommendations('links')}"
 
 RECOMMEND_FRIENDS = f"{RECOMMEND_FRIENDS_ALL} SEMI JOIN sampled USING (user_id)"

@@ -190,6 +190,13 @@ def predict_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return _held_out_predictions(spark, data_dir).select("message_id", "label", "prediction")
 
 
+def accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out accuracy with each of the two likelihood denominators, from one set of counts."""
+    prepared = _prepared(spark, data_dir)
+    train, test = prepared.split()
+    return evaluation.compare_denominators(NaiveBayes.fit(train, prepared.categories), test)
+
+
 def classifier_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Confusion counts, precision and recall of each class on held-out messages."""
     return evaluation.class_report(_held_out_predictions(spark, data_dir))

@@ -123,6 +123,15 @@ PRIOR_FALLBACK = f"{SCORE_MATRIX} ANTI JOIN evidence USING (id)"
 
 PREDICT_LABELS = f"{_HELD_OUT} SELECT id AS message_id, label, prediction FROM predictions"
 
+ACCURACY = " UNION ALL ".join(
+    f"""({MESSAGES}{_naive_bayes(_TRAIN, _TEST, total=total)}
+    SELECT '{denominator}' AS denominator, count(*) AS n_test,
+           count(*) FILTER (prediction = label) AS n_correct,
+           n_correct / nullif(n_test, 0) AS accuracy
+    FROM predictions)"""
+    for denominator, total in (("documents", "n_docs"), ("tokens", "n_tokens"))
+)
+
 CLASSIFIER_REPORT = f"""{_HELD_OUT}
     SELECT wanted AS label, count(*) FILTER (p.label = wanted) AS n_true,
            count(*) FILTER (prediction = wanted) AS n_predicted,

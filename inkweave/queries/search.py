@@ -31,6 +31,10 @@ def _plots(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.plot_documents(load_table(spark, data_dir, "plot_summaries"))
 
 
+def _titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalog.descriptions(load_table(spark, data_dir, "movie_metadata"), "title")
+
+
 def _standing_queries(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "search_queries").toDF("query_id", "text")
 
@@ -158,8 +162,8 @@ def document_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def movie_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten heaviest terms of each plot, beside the movie's title."""
-    titles = catalog.descriptions(load_table(spark, data_dir, "movie_metadata"), "title")
-    described = indexing.keywords(_index(spark, data_dir)).join(titles, "doc_id", "left")
+    keywords = indexing.keywords(_index(spark, data_dir))
+    described = keywords.join(_titles(spark, data_dir), "doc_id", "left")
     return _of_movies(described.select("doc_id", "rank", "title", "term", "weight"))
 
 
@@ -190,6 +194,14 @@ def cosine_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _of_movies(ranking.cosine_scores(index, _standing_batch(index, data_dir)))
 
 
+def attach_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hits of the standing queries as a reader sees them: query text, rank and title."""
+    queries = _standing_queries(spark, data_dir)
+    hits = ranking.best_hits(_index(spark, data_dir), queries)
+    report = ranking.search_report(queries, hits, _titles(spark, data_dir)).where("rank > 0")
+    return report.selectExpr("query_id", "text AS query_text", "rank", "title")
+
+
 def top_single_term(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best movies for every possible single-term query."""
     best = ranking.best_per_term(_index(spark, data_dir).weights())

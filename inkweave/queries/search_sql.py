@@ -93,6 +93,8 @@ SEARCH = f"""{STANDING_HITS}
            movie_id, title, score
     FROM queries LEFT JOIN hits USING (query_id) LEFT JOIN {DESCRIPTIONS} USING (movie_id)"""
 
+ATTACH_TITLES = f"SELECT query_id, query_text, rank, title FROM ({SEARCH}) WHERE rank > 0"
+
 BUILD_SEARCH_INDEX = f"{INDEX} SELECT term, movie_id, tf, weight, unit FROM postings"
 
 REFRESH_SEARCH_INDEX = f"{EDITED_INDEX} SELECT term, movie_id, tf, weight FROM postings"

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from inkweave.operators.graph import stored
-from inkweave.operators.graph.links import degree_changes
+from inkweave.operators.graph.links import degree_changes, sum_degrees
 from inkweave.operators.graph.stored import LINK_KEY
 from inkweave.plans.changes import rows_with_keys, updated_counts
 from inkweave.plans.joins import lookup
@@ -25,12 +25,7 @@ FOLLOW_UP_SCHEMA = (
 def create_friend_counts(store: TableStore, friend_lists: DataFrame) -> None:
     """Store the links and the table `counts` from which `track_friend_counts` starts."""
     links = store.draft("links", stored.initial_links(friend_lists))
-    counts = (
-        degree_changes(links.rows)
-        .groupBy("user_id")
-        .agg(F.expr("sum(n_friends) AS n_friends"), F.expr("sum(n_listed_by) AS n_listed_by"))
-    )
-    store.commit({"links": links, "counts": counts})
+    store.commit({"links": links, "counts": sum_degrees(degree_changes(links.rows))})
 
 
 def track_friend_counts(

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from inkweave.plans.filesystem import Location
 from inkweave.plans.staging import stage, temporary_stages
 from inkweave.sources.store import Changes, TableStore
 
@@ -19,18 +21,25 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_starting = threading.Lock()
+
 
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in the `STATE_SETTINGS` that the session leaves unset; a stream copies them at start."""
-    unset = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, STATE_SETTINGS[key])
-    try:
-        yield
-    finally:
+    """Fill in the state settings that the session leaves unset; a stream copies them at start."""
+    defaults = dict(STATE_SETTINGS)
+    if spark.sparkContext.master.startswith("local"):
+        # Each shuffle partition gets a state store, and Spark's default 200 swamp one machine.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    with _starting:
+        unset = [key for key in defaults if spark.conf.get(key, None) is None]
         for key in unset:
-            spark.conf.unset(key)
+            spark.conf.set(key, defaults[key])
+        try:
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)
 
 
 def start_stream(
@@ -55,12 +64,15 @@ def start_stream(
         with temporary_stages(store.spark):
             store.commit(changes_for(stage(batch, reader=store.spark)), batch_id=batch_id)
 
+    checkpoint = f"{store.folder}/_stream"
+    if "batch_id" in store.properties and not Location(store.spark, checkpoint).matches():
+        raise RuntimeError(f"{checkpoint} is gone, so the stream cannot tell where to resume")
     trigger = {"processingTime": every} if every else {"availableNow": True}
     with _state_defaults(stream.sparkSession):
         return (
             stream.writeStream.outputMode(output_mode)
             .foreachBatch(apply)
-            .option("checkpointLocation", f"{store.folder}/_stream")
+            .option("checkpointLocation", checkpoint)
             .trigger(**trigger)
             .start()
         )

@@ -12,6 +12,7 @@ from inkweave.plans import joins
 from inkweave.queries import books as queries
 from inkweave.queries import books_sql
 from inkweave.sources.tables import load_table
+from tests.awkward import STOP_WORDS
 from tests.comparison import assert_matches_sql, rows_of
 
 STORY = """Yesterday  Anna Petrova met Boris in New
@@ -41,6 +42,16 @@ def test_block_edges_leave_no_trace(spark, data_dirs, block_lines, as_on_a_clust
     assert_matches_sql(text.split_sentences(lines, block_lines), books_sql.SENTENCE_TABLE, data_dir)
     paragraphs = text.assemble_paragraphs(lines, block_lines)
     assert_matches_sql(paragraphs, books_sql.ASSEMBLE_PARAGRAPHS, data_dir)
+    mentions = names.find_mentions(text.split_passages(lines, block_lines), STOP_WORDS)
+    assert_matches_sql(mentions, books_sql.ENTITY_MENTIONS, data_dir)
+
+
+def test_a_book_without_punctuation_is_not_gathered_in_one_row(spark):
+    lines = spark.range(5000).selectExpr("1 AS book_id", "id AS line_no", "'York and New' AS line")
+    passages = text.split_passages(lines, block_lines=10)
+    assert passages.selectExpr("max(length(sentence))").first()[0] < 20 * len("York and New ")
+    counts = names.count_mentions(passages, [])
+    assert rows_of(counts) == [(1, "New", 1), (1, "New York", 4999), (1, "York", 1)]
 
 
 def test_very_long_runs_and_tokens_are_matched_whole(table):

@@ -42,9 +42,14 @@ def test_a_rerun_from_text_replaces_the_recommendations(spark, tmp_path):
     ]
 
 
-@pytest.mark.parametrize(("data", "page_size"), [("awkward", 3), ("sf0.01", 14)])
+@pytest.mark.parametrize(("data", "page_size", "tally_cost"), [("awkward", 3, 1), ("sf0.01", 14, 8)])
 @pytest.mark.parametrize("weighted", [False, True])
-def test_hubs_do_not_change_recommendations(spark, data_dir, page_size, weighted, as_on_a_cluster):
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_circles_do_not_change_recommendations(
+    spark, data_dir, page_size, tally_cost, weighted, monkeypatch
+):
+    monkeypatch.setattr(recommend, "MAX_DIRECT_HUB_PATHS", 0)
+    monkeypatch.setattr(recommend, "TALLY_COST", tally_cost)
     links = list_entries(load_table(spark, data_dir, "friend_lists"))
     sql = friends_sql.RECOMMEND_FRIENDS_WEIGHTED if weighted else friends_sql.RECOMMEND_FRIENDS_ALL
     best = recommend.recommend_all(links, weighted=weighted, page_size=page_size)

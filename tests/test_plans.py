@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from inkweave.plans import joins
 from inkweave.plans.parallelism import spread, together
-from inkweave.plans.ranking import number_rows, top_k, total_before
+from inkweave.plans.ranking import number_rows, top_k, totals_before
 from inkweave.plans.staging import Relay, shared_folder, stage, stage_with_totals, temporary_stages
 from tests.comparison import rows_of
 
@@ -103,4 +103,4 @@ def test_numbering_runs_on_across_tasks(spark, as_on_a_cluster):
 def test_running_totals_carry_across_sections(spark, as_on_a_cluster):
     rows = spark.range(400).selectExpr("id % 2 AS k", "id * 3 - 200 AS position", "id % 5 AS v")
     expected = rows.selectExpr("*", "sum(v) OVER (PARTITION BY k ORDER BY position) - v")
-    assert rows_of(total_before(rows, "k", "position", "v", "before")) == rows_of(expected)
+    assert rows_of(totals_before(rows, "k", "position", before="v")) == rows_of(expected)

@@ -90,6 +90,12 @@ def test_each_message_lies_once_in_the_folder_of_its_category(spark, resumed):
         ]
 
 
+def test_a_store_without_its_checkpoint_is_refused(spark, data_dirs, tmp_path):
+    TableStore(spark, tmp_path).commit({}, batch_id=4)
+    with pytest.raises(RuntimeError, match="where to resume"):
+        streams.track_sessions(spark, data_dirs["awkward"], str(tmp_path))
+
+
 def test_a_continuous_stream_picks_up_new_files(spark, data_dirs, tmp_path):
     store = TableStore(spark, tmp_path / "out")
     deliver(tmp_path, 0)
