@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from inkweave.functions.sampling import DEFAULT_SEED
 from inkweave.operators.graph import links, recommend, stored
 from inkweave.plans.parallelism import spread
-from inkweave.plans.staging import stage, temporary_stages
+from inkweave.plans.staging import temporary_stages
 from inkweave.sources import inputs
 from inkweave.sources.store import TableStore
 from inkweave.sources.tables import read_parquet
@@ -38,7 +38,7 @@ def recommend_to_sample(
     """Sample users and recommend each the people with whom they have most mutual friends."""
     with temporary_stages(spark):
         lists = inputs.read_friend_lists(spark, friend_lists)
-        users = stage(links.sample_users(lists.accepted, n_users, seed=seed))
+        users = links.sample_users(lists.accepted, n_users, seed=seed)
         best = recommend.recommend_for(links.list_entries(lists.accepted), users, k)
         tables = {"recommendations": best, **inputs.quarantine(lists=lists)}
         return TableStore(spark, output).commit(tables).read("recommendations")
@@ -61,7 +61,9 @@ def refresh_recommendations(spark: SparkSession, events: str, recommendations: s
     return store.read("changes")
 
 
-def merge_friend_lists(spark: SparkSession, friend_lists: str, events: str, output: str) -> DataFrame:
+def merge_friend_lists(
+    spark: SparkSession, friend_lists: str, events: str, output: str
+) -> DataFrame:
     """Apply friend events to the lists in the output, which the first run loads from a dump."""
     store = TableStore(spark, output)
     if "links" not in store.tables:

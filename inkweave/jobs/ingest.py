@@ -21,8 +21,9 @@ from inkweave.sources.text_files import FILE_PATH, NUMBER_IN_FILE_NAME, read_lin
 def _load(
     store: TableStore, folder: str, numbered: bool, table: str, parse: Callable[[DataFrame], Parsed]
 ) -> DataFrame:
+    file_id = NUMBER_IN_FILE_NAME if numbered else FILE_PATH
     with temporary_stages(store.spark):
-        parsed = parse(read_lines(store.spark, folder, NUMBER_IN_FILE_NAME if numbered else FILE_PATH))
+        parsed = parse(read_lines(store.spark, folder, file_id))
         store.commit({table: parsed.accepted.drop("position"), **quarantine(lines=parsed)})
     return store.read(table)
 
@@ -49,7 +50,9 @@ def load_titles(spark: SparkSession, folder: str, output: str, numbered: bool =
     return _load(TableStore(spark, output), folder, numbered, "titles", parse)
 
 
-def load_queries(spark: SparkSession, folder: str, output: str, numbered: bool = False) -> DataFrame:
+def load_queries(
+    spark: SparkSession, folder: str, output: str, numbered: bool = False
+) -> DataFrame:
     """Load query files as one batch, numbered consecutively in file order."""
 
     def parse(lines: DataFrame) -> Parsed:

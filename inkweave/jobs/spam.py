@@ -70,7 +70,7 @@ def split_messages(
     percent: int = TRAIN_PERCENT,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Write the distinct messages to the folders `train` and `test`, split by a hash of their id."""
+    """Write the distinct messages to the folders `train` and `test`, by a hash of their id."""
     store = TableStore(spark, output)
     with temporary_stages(spark):
         parsed = inputs.read_messages(spark, messages)

@@ -45,7 +45,9 @@ def answer_searches(
     return search.read_answers(store)
 
 
-def raise_alerts(spark: SparkSession, data: str, output: str, every: str | None = None) -> DataFrame:
+def raise_alerts(
+    spark: SparkSession, data: str, output: str, every: str | None = None
+) -> DataFrame:
     """Raise an alert whenever an arriving summary holds all terms of a standing query."""
     store, arriving = TableStore(spark, output), stream_table(spark, data, "summary_edits")
     queries = load_table(spark, data, "search_queries").toDF("query_id", "text")
@@ -64,7 +66,9 @@ def track_index(spark: SparkSession, data: str, output: str, every: str | None =
     return stored.load_index(store).dictionary()
 
 
-def track_trends(spark: SparkSession, data: str, output: str, every: str | None = None) -> DataFrame:
+def track_trends(
+    spark: SparkSession, data: str, output: str, every: str | None = None
+) -> DataFrame:
     """Keep the ten most searched words of each sliding one-day window."""
     store, arriving = TableStore(spark, output), stream_table(spark, data, "search_log")
     search.track_trends(arriving, load_stop_words(spark, data), store, every).awaitTermination()

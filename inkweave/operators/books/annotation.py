@@ -65,9 +65,8 @@ def chunked_sentences(tagged: DataFrame) -> DataFrame:
 
 def marked_mentions(sentences: DataFrame, keys: Sequence[str]) -> DataFrame:
     """`(*keys, pos, entity)` for each span in the `marks` of a sentence's `tokens`."""
-    return sentences.selectExpr(*keys, "tokens", f"explode({spans_of('marks')}) AS span").selectExpr(
-        *keys, "span.first AS pos", f"{span_text('tokens', 'span')} AS entity"
-    )
+    spans = sentences.selectExpr(*keys, "tokens", f"explode({spans_of('marks')}) AS span")
+    return spans.selectExpr(*keys, "span.first AS pos", f"{span_text('tokens', 'span')} AS entity")
 
 
 def count_annotated_entities(tagged: DataFrame) -> DataFrame:

@@ -120,66 +120,56 @@ def split_tokens(sentences: DataFrame) -> DataFrame:
     ).withColumn("pos", F.expr("CAST(pos AS bigint)"))
 
 
-def assemble_paragraphs(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
-    """One row per run of lines that no blank line interrupts, single-spaced.
-
-    Returns `(book_id, para_no, first_line_no, last_line_no, n_words, paragraph)`.
-    """
-    cleaned = (
-        f"transform(lines, l -> struct(l.line_no AS line_no, {single_spaced('l.line')} AS text))"
-    )
-    # A piece is what lies between two blank lines of a block, or between one and the block's edge.
-    cut = stage(
+def _cut_at_blank_lines(lines: DataFrame, block_lines: int) -> DataFrame:
+    """`(book_id, block, n_blanks, pieces)`; a piece is an array of single-spaced `(line_no, text)`
+    between two blank lines of the block, or between one and the block's edge."""
+    cleaned = f"transform(lines, l -> struct(l.line_no, {single_spaced('l.line')} AS text))"
+    blanks = "array_compact(transform(lines, (l, i) -> if(l.text = '', i + 1, NULL)))"
+    piece = "slice(lines, cuts[i] + 1, cuts[i + 1] - cuts[i] - 1)"
+    return (
         _blocks(lines, block_lines)
         .withColumn("lines", F.expr(cleaned))
-        .withColumn(
-            "cuts",
-            F.expr("""concat(
-                array(0),
-                array_compact(transform(lines, (l, i) -> if(l.text = '', i + 1, NULL))),
-                array(size(lines) + 1))"""),
-        )
+        .withColumn("cuts", F.expr(f"concat(array(0), {blanks}, array(size(lines) + 1))"))
         .selectExpr(
             "book_id",
             "block",
             "size(cuts) - 2 AS n_blanks",
-            """transform(
-                sequence(0, size(cuts) - 2),
-                i -> slice(lines, cuts[i] + 1, cuts[i + 1] - cuts[i] - 1)) AS pieces""",
+            f"transform(sequence(0, size(cuts) - 2), i -> {piece}) AS pieces",
         )
     )
-    # Pieces with the same number of blank lines before them form one paragraph.
-    paragraphs = (
+
+
+def assemble_paragraphs(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
+    """One row per run of lines that no blank line interrupts, single-spaced.
+
+    Returns `(book_id, para_no, first_line_no, last_line_no, n_words, paragraph)`.
+    """
+    cut = stage(_cut_at_blank_lines(lines, block_lines))
+    paragraph = """struct(
+        lines[0].line_no AS first_line_no,
+        element_at(lines, -1).line_no AS last_line_no,
+        array_join(lines.text, ' ') AS text)"""
+    # Pieces with equally many blank lines before them form a paragraph. Paragraphs are then
+    # gathered by the block they start in, to be numbered block by block.
+    starts = stage(
         totals_before(cut, "book_id", "block", blanks_before="n_blanks")
         .selectExpr("book_id", "blanks_before", "posexplode(pieces) AS (i, piece)")
         .where("size(piece) > 0")
         .groupBy("book_id", F.expr("blanks_before + i"))
         .agg(F.expr("flatten(sort_array(collect_list(piece))) AS lines"))
-        .selectExpr(
-            "book_id",
-            "lines[0].line_no AS first_line_no",
-            "element_at(lines, -1).line_no AS last_line_no",
-            "array_join(lines.text, ' ') AS paragraph",
-        )
-    )
-    by_first_block = stage(
-        paragraphs.groupBy("book_id", F.expr(f"first_line_no DIV {block_lines} AS block")).agg(
-            F.expr("count(*) AS n_started"),
-            F.expr(
-                "sort_array(collect_list(struct(first_line_no, last_line_no, paragraph))) AS started"
-            ),
-        )
+        .groupBy("book_id", F.expr(f"lines[0].line_no DIV {block_lines} AS block"))
+        .agg(F.expr("count(*) AS n"), F.expr(f"sort_array(collect_list({paragraph})) AS started"))
     )
     return (
-        totals_before(by_first_block, "book_id", "block", first_no="n_started")
+        totals_before(starts, "book_id", "block", first_no="n")
         .selectExpr("book_id", "first_no", "posexplode(started) AS (i, p)")
         .selectExpr(
             "book_id",
             "first_no + i AS para_no",
             "p.first_line_no",
             "p.last_line_no",
-            "octet_length(p.paragraph) - octet_length(replace(p.paragraph, ' ')) + 1L AS n_words",
-            "p.paragraph",
+            "octet_length(p.text) - octet_length(replace(p.text, ' ')) + 1L AS n_words",
+            "p.text AS paragraph",
         )
     )
 

@@ -29,7 +29,9 @@ MAX_CLASSES = 1000
 
 
 def _array(elements: Sequence[str], element_type: str = "double") -> str:
-    return f"array({', '.join(elements)})" if elements else f"CAST(array() AS array<{element_type}>)"
+    if not elements:
+        return f"CAST(array() AS array<{element_type}>)"
+    return f"array({', '.join(elements)})"
 
 
 def term_evidence(examples: DataFrame, weights: str) -> DataFrame:
@@ -152,10 +154,12 @@ class NaiveBayes:
     def classes(self) -> DataFrame:
         """`(label, category, n_docs, n_tokens, prior)`."""
         count = self.counts.schema["n"].dataType.elementType.simpleString()
-        priors = [self.prior(label) for label in self.labels]
         return small_table(
             self.counts.sparkSession,
-            list(zip(self.labels, self.categories, self.n_docs, self.n_tokens, priors, strict=True)),
+            [
+                (label, category, self.n_docs[label], self.n_tokens[label], self.prior(label))
+                for label, category in enumerate(self.categories)
+            ],
             f"label int, category string, n_docs {count}, n_tokens {count}, prior double",
         )
 
@@ -184,7 +188,8 @@ class NaiveBayes:
         """
         keys = [column for column in texts.columns if column != "terms"]
         logs = self.counts.selectExpr(
-            "term", *(f"ln({self.likelihood(label)}) AS log_{label}" for label in self.trained_labels)
+            "term",
+            *(f"ln({self.likelihood(label)}) AS log_{label}" for label in self.trained_labels),
         )
         scores = [
             f"{double_literal(math.log(self.prior(label)))} + coalesce(sum(log_{label}), 0)"
@@ -200,10 +205,11 @@ class NaiveBayes:
 
     def predict(self, texts: DataFrame, ties: Literal["first", "last"] = "last") -> DataFrame:
         """`score`, plus the best label as `prediction` and its name as `predicted_category`."""
+        category = f"get({text_array(self.categories)}, prediction)"
         return (
             self.score(texts)
             .selectExpr("*", f"{best_label('scores', ties)} AS prediction")
-            .selectExpr("*", f"get({text_array(self.categories)}, prediction) AS predicted_category")
+            .selectExpr("*", f"{category} AS predicted_category")
         )
 
 

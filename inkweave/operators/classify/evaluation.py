@@ -53,7 +53,9 @@ def class_report(predictions: DataFrame) -> DataFrame:
         for label in LABELS
     )
     return predictions.selectExpr(f"inline(array({rows}))").selectExpr(
-        "*", "try_divide(n_correct, n_predicted) AS precision", "try_divide(n_correct, n_true) recall"
+        "*",
+        "try_divide(n_correct, n_predicted) AS precision",
+        "try_divide(n_correct, n_true) AS recall",
     )
 
 
@@ -96,67 +98,78 @@ def indicative_terms(model: NaiveBayes, k: int = 50) -> DataFrame:
     )
 
 
-def cross_validate(
-    examples: DataFrame, alphas: Sequence[float] = (0.25, 0.5, 1.0, 2.0), n_folds: int = 5
-) -> DataFrame:
-    """`(denominator, alpha, fold, n_test, n_correct, accuracy)` for rows `(message_id, label, terms)`.
+def _fold_models(cells: NaiveBayes, alphas: Sequence[float], folds: range) -> DataFrame:
+    """For each fold and setting, the parts of its model that do not depend on the term.
 
-    The terms are counted once, by fold and label; a fold's training counts are those of the other
-    folds. One more pass sums each message's numerators for every alpha, and the denominators,
-    which do not depend on the term, are applied per message.
+    `cells` has the class `2 * fold + label`. `slot` is the position of `alpha` in `alphas`.
     """
-    folds = range(n_folds)
-    examples = examples.selectExpr(
-        "message_id", "label", "terms", f"{bucket_of('message_id', n_folds)} AS fold"
-    )
-    cells = NaiveBayes.fit(
-        examples.selectExpr("2 * fold + label AS label", "terms"),
-        [f"{fold}:{label}" for fold, label in product(folds, LABELS)],
-    )
     everywhere = " + ".join(f"n[{cell}]" for cell in cells.labels)
     vocabulary_sizes = cells.counts.selectExpr(
         *(f"count_if({everywhere} > n[{2 * fold}] + n[{2 * fold + 1}])" for fold in folds)
     ).first()
-
-    settings = []
-    for fold, denominator, (slot, alpha) in product(
-        folds, ("documents", "tokens"), enumerate(alphas)
-    ):
+    rows = []
+    for fold in folds:
         docs, tokens = (
             [sum(totals[label::2]) - totals[2 * fold + label] for label in LABELS]
             for totals in (cells.n_docs, cells.n_tokens)
         )
         log_priors = [math.log(n / sum(docs)) if n else None for n in docs]
-        totals = docs if denominator == "documents" else tokens
-        divisors = [total + alpha * vocabulary_sizes[fold] for total in totals]
-        settings.append((fold, denominator, alpha, slot, log_priors, divisors))
-    settings_table = small_table(
-        examples.sparkSession,
-        settings,
+        for denominator, totals in (("documents", docs), ("tokens", tokens)):
+            for slot, alpha in enumerate(alphas):
+                divisors = [total + alpha * vocabulary_sizes[fold] for total in totals]
+                rows.append((fold, denominator, alpha, slot, log_priors, divisors))
+    return small_table(
+        cells.counts.sparkSession,
+        rows,
         "fold int, denominator string, alpha double, slot int, "
         "log_priors array<double>, divisors array<double>",
     )
 
-    trained = [
-        " + ".join(f"n[{2 * fold + label}]" for fold in folds) + f" - n[2 * fold + {label}] n_{label}"
-        for label in LABELS
-    ]
-    numerators = ", ".join(
+
+def _fold_numerators(
+    examples: DataFrame, cells: NaiveBayes, alphas: Sequence[float], folds: range
+) -> DataFrame:
+    """Per message: `n_known` terms that other folds use, and `numerators`, the sum over them of
+    `ln(count in the other folds + alpha)` for each alpha and label."""
+
+    def in_other_folds(label: int) -> str:
+        everywhere = " + ".join(f"n[{2 * fold + label}]" for fold in folds)
+        return f"{everywhere} - n[2 * fold + {label}] AS n_{label}"
+
+    sums = ", ".join(
         f"sum(if(n_0 + n_1 > 0, ln(n_{label} + {double_literal(alpha)}), 0))"
         for alpha, label in product(alphas, LABELS)
     )
+    message = ("message_id", "label", "fold")
+    return (
+        lookup(examples.selectExpr(*message, "explode(terms) AS term"), cells.counts, "term")
+        .selectExpr(*message, *map(in_other_folds, LABELS))
+        .groupBy(*message)
+        .agg(F.expr("count_if(n_0 + n_1 > 0) AS n_known"), F.expr(f"array({sums}) AS numerators"))
+    )
+
+
+def cross_validate(
+    examples: DataFrame, alphas: Sequence[float] = (0.25, 0.5, 1.0, 2.0), n_folds: int = 5
+) -> DataFrame:
+    """`(denominator, alpha, fold, n_test, n_correct, accuracy)` for `(message_id, label, terms)`.
+
+    All models come from two passes. The first counts the terms by fold and label, so a fold's
+    training counts are a subtraction away. The second scores each message under every setting.
+    """
+    folds = range(n_folds)
+    examples = examples.withColumn("fold", F.expr(bucket_of("message_id", n_folds)))
+    cells = NaiveBayes.fit(
+        examples.selectExpr("2 * fold + label AS label", "terms"),
+        [f"{fold}:{label}" for fold, label in product(folds, LABELS)],
+    )
     scores = ", ".join(
         f"log_priors[{label}] + numerators[2 * slot + {label}] - n_known * ln(divisors[{label}])"
         for label in LABELS
     )
-    messages = (
-        lookup(examples.selectExpr("*", "explode(terms) AS term").drop("terms"), cells.counts, "term")
-        .selectExpr("message_id", "label", "fold", *trained)
-        .groupBy("message_id", "label", "fold")
-        .agg(F.expr("count_if(n_0 + n_1 > 0) AS n_known"), F.expr(f"array({numerators}) numerators"))
-    )
     return (
-        messages.join(F.broadcast(settings_table), "fold")
+        _fold_numerators(examples, cells, alphas, folds)
+        .join(F.broadcast(_fold_models(cells, alphas, folds)), "fold")
         .withColumn("scores", F.expr(f"array({scores})"))
         .groupBy("denominator", "alpha", "fold")
         .agg(

@@ -108,7 +108,8 @@ class SpamFilter:
     def classify(self, messages: DataFrame) -> DataFrame:
         """`(message_id, score_0, score_1, predicted_category)` for messages with unique ids."""
         texts = messages.selectExpr("message_id", f"{message_terms(self.stop_words)} AS terms")
-        return self.model.predict(texts).selectExpr("message_id", *BOTH_SCORES, "predicted_category")
+        predictions = self.model.predict(texts)
+        return predictions.selectExpr("message_id", *BOTH_SCORES, "predicted_category")
 
 
 def assign_split(

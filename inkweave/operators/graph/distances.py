@@ -126,7 +126,7 @@ def two_hop_reach(network: Network) -> DataFrame:
 
 
 def separation_profile(network: Network, max_hops: int = 6) -> DataFrame:
-    """`(hops, n_pairs, n_members)`: about how many ordered pairs lie within each number of steps."""
+    """`(hops, n_pairs, n_members)`: about how many ordered pairs lie within `hops` steps."""
     n_members = network.n_members
     relay, sketches, n_pairs = Relay(), _neighbourhoods(network), [network.n_links]
     while len(n_pairs) < max_hops:

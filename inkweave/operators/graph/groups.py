@@ -57,7 +57,8 @@ def components(friend_lists: DataFrame, max_edges_in_task: int = MAX_EDGES_IN_TA
             )
         )
         merges.append(merged)
-        ends = lookup(lookup(edges, merged, "user_id"), merged.toDF("friend_id", "far"), "friend_id")
+        ends = lookup(edges, merged, "user_id")
+        ends = lookup(ends, merged.toDF("friend_id", "far"), "friend_id")
         edges, left = stage_with_totals(
             ends.where("label != far")
             .selectExpr("least(label, far) AS user_id", "greatest(label, far) AS friend_id")
@@ -110,13 +111,14 @@ def core_numbers(network: Network) -> DataFrame:
     """
     relay = Relay()
     bounds = network.members.selectExpr("vertex", "degree AS bound")
+    at_least = F.expr("sum(n) OVER (PARTITION BY vertex ORDER BY bound DESC)")
     while True:
         for _ in range(STEPS_PER_STAGE):
             messages = network.send(bounds, "bound", "target = vertex AS own")
             bounds = (
                 network.group_by_receiver(messages, "bound")
                 .agg(F.expr("count_if(NOT own) AS n"), F.expr("bool_or(own) AS own"))
-                .selectExpr("*", "sum(n) OVER (PARTITION BY vertex ORDER BY bound DESC) AS at_least")
+                .withColumn("at_least", at_least)
                 .groupBy("vertex")
                 .agg(
                     F.expr("max(if(own, bound, 0)) AS before"),

@@ -27,7 +27,7 @@ def directed_links(friend_lists: DataFrame) -> DataFrame:
 
 
 def neighbour_pairs(friend_lists: DataFrame) -> DataFrame:
-    """`(user_a, user_b, a_lists_b, b_lists_a)` with `user_a < user_b`, where either lists the other."""
+    """`(user_a, user_b, a_lists_b, b_lists_a)` for each linked pair, smaller id first."""
     return (
         list_entries(friend_lists)
         .groupBy(

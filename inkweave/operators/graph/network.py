@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from inkweave.operators.graph.links import list_entries
 from inkweave.plans.joins import lookup
+from inkweave.plans.parallelism import tasks_for
 from inkweave.plans.staging import stage, stage_with_totals
 
 PAGE_SIZE = 1024
+MESSAGES_PER_TASK = 1_000_000
 # A member with fewer neighbours than this cannot unbalance the task that receives its messages.
 MAX_BALANCED_DEGREE = 50_000
 
@@ -89,7 +91,8 @@ class Network:
         the messages go straight to their receivers, which also serves any further step by vertex.
         """
         if self.balanced:
-            messages = messages.repartition("vertex")
+            n_tasks = tasks_for(messages.sparkSession, self.n_links, MESSAGES_PER_TASK)
+            messages = messages.repartition(n_tasks, "vertex")
         return messages.groupBy("vertex", *values)
 
     def named(self, rows: DataFrame, vertex: str, name: str) -> DataFrame:

@@ -43,11 +43,11 @@ WEIGHTED_MEASURES = PLAIN_MEASURES | {
 }
 
 
-def two_hop_paths(links: DataFrame, users: DataFrame) -> DataFrame:
-    """The distinct `(user_id, via_id, candidate_id)` that start at `users` and do not lead back."""
-    first = links.join(users, "user_id", "semi").selectExpr("user_id", "friend_id AS via_id")
+def two_hop_paths(own_links: DataFrame, links: DataFrame) -> DataFrame:
+    """The distinct `(user_id, via_id, candidate_id)` that continue `own_links`, except back."""
+    first = own_links.selectExpr("user_id", "friend_id AS via_id")
     second = links.selectExpr("user_id AS via_id", "friend_id AS candidate_id")
-    return lookup(second, first.distinct(), "via_id").where("candidate_id != user_id").distinct()
+    return lookup(second, first, "via_id").where("candidate_id != user_id").distinct()
 
 
 def mutual_counts(paths: DataFrame) -> DataFrame:
@@ -62,9 +62,9 @@ def exclude_friends(candidates: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def recommend_for(links: DataFrame, users: DataFrame, k: int = 10) -> DataFrame:
-    """`(user_id, rank, candidate_id, mutual)` for a few `users`, by scans of the links alone."""
-    candidates = mutual_counts(two_hop_paths(links, users))
-    unknown = exclude_friends(candidates, links.join(users, "user_id", "semi"))
+    """`(user_id, rank, candidate_id, mutual)` for a few `users`, by two scans of the links."""
+    own_links = stage(links.join(users, "user_id", "semi").distinct())
+    unknown = exclude_friends(mutual_counts(two_hop_paths(own_links, links)), own_links)
     return top_k(unknown, ["user_id"], [F.desc("mutual"), "candidate_id"], k).select(
         "user_id", "rank", "candidate_id", "mutual"
     )
@@ -121,14 +121,15 @@ def _circles(links: DataFrame, hubs: DataFrame) -> DataFrame:
     followed = lookup(links, hubs.selectExpr("user_id AS friend_id", "n_friends"), "friend_id")
     longest_first = [F.desc("n_friends"), "friend_id"]
     so_far = "OVER (PARTITION BY user_id ORDER BY rank)"
-    options = (
+    options = stage(
         top_k(followed.distinct(), ["user_id"], longest_first, MAX_HUBS_PER_CIRCLE)
         .selectExpr(
-            "user_id", f"collect_list(friend_id) {so_far} AS hubs", f"sum(n_friends) {so_far} spared"
+            "user_id",
+            f"collect_list(friend_id) {so_far} AS hubs",
+            f"sum(n_friends) {so_far} AS spared",
         )
         .withColumn("circle", F.expr("unhex(md5(to_json(hubs)))"))
     )
-    options = stage(options)
     return (
         lookup(options, options.groupBy("circle").agg(F.expr("count(*) AS n_users")), "circle")
         .where(f"n_users > {TALLY_COST}")
@@ -227,18 +228,18 @@ def recommend_all(
     """
     measures = WEIGHTED_MEASURES if weighted else PLAIN_MEASURES
     hubs, through_hubs = stage_with_totals(
-        _hubs(links, page_size), n_paths="coalesce(sum(double(n_friends) * n_listed_by), 0)"
+        _hubs(links, page_size), n="coalesce(sum(double(n_friends) * n_listed_by), 0)"
     )
     pages, through_pages = stage_with_totals(
-        _paged_lists(links, hubs), n_paths="coalesce(sum(pow(size(friends), 2)), 0)"
+        _paged_lists(links, hubs), n="coalesce(sum(pow(size(friends), 2)), 0)"
     )
     offers, askers = _offers(pages), spread(pages, "user_id", "friends")
     if users is not None:
         askers = askers.join(users, "user_id", "semi")
 
-    if through_hubs["n_paths"] <= MAX_DIRECT_HUB_PATHS:
+    if through_hubs["n"] <= MAX_DIRECT_HUB_PATHS:
         parcels = _parcels(askers.withColumn("circle", F.lit(0)), offers, "friends")
-        scored = _open_parcels(parcels, measures, through_pages["n_paths"])
+        scored = _open_parcels(parcels, measures, through_pages["n"] + through_hubs["n"])
     else:
         circles = stage(_circles(links, hubs))
         tallies = _tallies(circles, offers, measures)
@@ -246,7 +247,7 @@ def recommend_all(
         parcels = _parcels(askers, offers, "coalesce(array_except(friends, hubs), friends)")
         parcels = parcels.union(_heads(askers, tallies, k, page_size))
         scored = lookup(
-            _open_parcels(parcels, measures, through_pages["n_paths"]),
+            _open_parcels(parcels, measures, through_pages["n"]),
             tallies.selectExpr("circle", "candidate_id", f"struct({', '.join(measures)}) AS tally"),
             ["circle", "candidate_id"],
             "left",

@@ -113,5 +113,10 @@ def refresh_recommendations(store: TableStore, events: DataFrame) -> None:
         places = changes.rows.selectExpr(
             *PLACE_KEY, "new_candidate_id AS candidate_id", "new_mutual AS mutual"
         )
-        upsert = Upsert(places, PLACE_KEY, delete_if="candidate_id IS NULL")
-        store.commit({"recommendations": upsert, "changes": changes} | link_changes(pending, events))
+        store.commit(
+            {
+                "recommendations": Upsert(places, PLACE_KEY, delete_if="candidate_id IS NULL"),
+                "changes": changes,
+                **link_changes(pending, events),
+            }
+        )

@@ -25,7 +25,9 @@ def mutual_friends(friend_lists: DataFrame, max_list_in_row: int = MAX_LIST_IN_R
     degrees = stage(links.groupBy("user_id").agg(F.expr("count(*) AS degree")))
     links = lookup(links, degrees, "user_id")
     short_lists = (
-        links.where(f"degree <= {max_list_in_row}").groupBy("user_id").agg(F.collect_list("friend_id"))
+        links.where(f"degree <= {max_list_in_row}")
+        .groupBy("user_id")
+        .agg(F.collect_list("friend_id"))
     )
 
     friends = pairs.where("a_lists_b AND b_lists_a").select("user_a", "user_b")

@@ -49,7 +49,9 @@ def hit_rate(
             F.expr("sum(if(is_new, count, 0)) AS n_new"),
         )
         .selectExpr(
-            "*", "try_divide(n_hits, n_recommended) AS precision", "try_divide(n_hits, n_new) recall"
+            "*",
+            "try_divide(n_hits, n_recommended) AS precision",
+            "try_divide(n_hits, n_new) AS recall",
         )
     )
 

@@ -75,6 +75,5 @@ def recommend_by_walk(
             walks, _ = relay.advance(walks)
     strangers = walks.join(network.send(starts, "home"), ["home", "vertex"], "anti")
     best = top_k(strangers.where("mass > 0"), ["home"], [by_score("mass", 9), "vertex"], k)
-    return network.named(network.named(best, "home", "user_id"), "vertex", "candidate_id").selectExpr(
-        "user_id", "rank", "candidate_id", "mass AS score"
-    )
+    named = network.named(network.named(best, "home", "user_id"), "vertex", "candidate_id")
+    return named.selectExpr("user_id", "rank", "candidate_id", "mass AS score")

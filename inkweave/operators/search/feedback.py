@@ -17,7 +17,7 @@ PRIOR_OPENS = 3.0
 
 
 def count_opens(queries: DataFrame, log: DataFrame) -> DataFrame:
-    """`(query_id, doc_id, n_opens)`: what was opened after a search for exactly the query's text."""
+    """`(query_id, doc_id, n_opens)`: what was opened after searches for the exact query text."""
     opens = (
         log.where("query_text IS NOT NULL AND opened_movie_id IS NOT NULL")
         .groupBy(F.expr("query_text AS text"), F.expr("opened_movie_id AS doc_id"))

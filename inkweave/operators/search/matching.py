@@ -13,7 +13,7 @@ from inkweave.plans.joins import lookup
 
 
 def _patterns(queries: DataFrame, words: str, min_words: int) -> tuple[DataFrame, DataFrame]:
-    """The distinct `(pattern, words)` that are asked for, and `(pattern, query_id)` for who asks."""
+    """The distinct `(pattern, words)` asked for, and `(pattern, query_id)` for who asks."""
     asked = (
         queries.selectExpr("query_id", f"{words} AS words")
         .where(f"size(words) >= {min_words}")

@@ -209,7 +209,7 @@ def bm25_hits(
     saturation: float = 1.2,
     length_bias: float = 0.75,
 ) -> DataFrame:
-    """`(query_id, rank, doc_id, score)` by Okapi BM25, whose `k1` and `b` are the last arguments."""
+    """`(query_id, rank, doc_id, score)` by BM25; `saturation` is its k1, `length_bias` its b."""
     batch = QueryBatch.analyse(index, queries)
     lengths = index.postings.groupBy("doc_id").agg(F.expr("sum(tf) AS length"))
     mean_length = index.terms.selectExpr(f"try_divide(sum(n), {index.n_docs})").scalar()

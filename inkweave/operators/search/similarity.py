@@ -93,9 +93,11 @@ def similar_groups(index: SearchIndex, threshold: float = 0.5) -> tuple[DataFram
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
-    vectors = stage(_unit_vectors(index).withColumn("digest", F.expr("sha2(to_json(entries), 256)")))
+    vectors = stage(_unit_vectors(index).selectExpr("*", "sha2(to_json(entries), 256) AS digest"))
     groups = stage(
-        vectors.groupBy("digest").agg(F.expr("min(doc_id) AS group_id"), F.expr("count(*) n_copies"))
+        vectors.groupBy("digest").agg(
+            F.expr("min(doc_id) AS group_id"), F.expr("count(*) AS n_copies")
+        )
     )
     originals = vectors.join(groups.selectExpr("group_id AS doc_id"), "doc_id", "semi")
     links = _exact_cosines(_promising_pairs(originals, threshold), vectors)

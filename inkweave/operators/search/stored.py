@@ -18,7 +18,8 @@ from inkweave.plans.staging import stage, stage_with_totals, temporary_stages
 from inkweave.sources.store import Changes, TableStore, Upsert
 from inkweave.sources.tables import small_table
 
-VALID_EDIT = "movie_id IS NOT NULL AND edited_at IS NOT NULL AND change_kind IN ('upsert', 'delete')"
+VALID_EDIT = """
+    movie_id IS NOT NULL AND edited_at IS NOT NULL AND change_kind IN ('upsert', 'delete')"""
 DOC_KEY = ["doc_id"]
 
 

@@ -6,7 +6,6 @@ from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from inkweave.functions.literals import text_array
 from inkweave.functions.text import StopWords, search_terms_of
@@ -38,7 +37,8 @@ def topic_mixtures(
     texts = texts.where("size(terms) > 0")
     if not size["n_docs"]:
         return texts.selectExpr("doc_id", "0 AS topic_id", "0D AS share", "'' AS leading_words")
-    counter = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=max_terms).fit(texts)
+    vectoriser = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=max_terms)
+    counter = vectoriser.fit(texts)
     counts = stage(counter.transform(spread(texts, "doc_id")).drop("terms"))
     model = LDA(
         k=n_topics,

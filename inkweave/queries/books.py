@@ -30,9 +30,9 @@ def _tag_held_out(sentences: DataFrame, tags: str) -> DataFrame:
     spark, training = sentences.sparkSession, is_training("sentence_id")
     store = TableStore(spark, new_folder(spark, "tagger"))
     tagging.fit_tagger(sentences.where(training), tags).save(store)
-    return tagging.tag_tokens(
-        NaiveBayes.load(store), sentences.where(f"NOT {training}"), "sentence_id", f"{tags}[pos] tag"
-    ).select("sentence_id", "pos", "token", "tag", "predicted")
+    tagger, held_out = NaiveBayes.load(store), sentences.where(f"NOT {training}")
+    tagged = tagging.tag_tokens(tagger, held_out, "sentence_id", f"{tags}[pos] AS tag")
+    return tagged.select("sentence_id", "pos", "token", "tag", "predicted")
 
 
 def entity_frequency(spark: SparkSession, data_dir: str) -> DataFrame:

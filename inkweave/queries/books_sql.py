@@ -1,4 +1,4 @@
-"""The results of `queries.books` in plain DuckDB SQL, written for clarity rather than for scale."""
+"""The results of `queries.books` in plain DuckDB SQL, written for clarity, not for scale."""
 
 from inkweave.queries.search_sql import terms_of
 
@@ -64,10 +64,10 @@ SPLIT_WORDS = """
           FROM book_lines)"""
 
 ASSEMBLE_TEXT = r"""
-    SELECT book_id, line_no // 512 AS block,
-           array_to_string(
-               regexp_extract_all(string_agg(line, ' ' ORDER BY line_no), '[^ \t\r\n]+'), ' ') AS text
-    FROM (SELECT DISTINCT * FROM book_lines) GROUP BY ALL HAVING text != ''"""
+    SELECT book_id, block, array_to_string(regexp_extract_all(body, '[^ \t\r\n]+'), ' ') AS text
+    FROM (SELECT book_id, line_no // 512 AS block, string_agg(line, ' ' ORDER BY line_no) AS body
+          FROM (SELECT DISTINCT * FROM book_lines) GROUP BY ALL)
+    WHERE length(text) > 0"""
 
 ASSEMBLE_PARAGRAPHS = r"""
     WITH lines AS (

@@ -36,7 +36,8 @@ def audit_friend_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def adjacency_to_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored edge table, which shows which friendships are returned."""
-    return jobs.export_edges(spark, table_path(data_dir, "friend_lists"), new_folder(spark, "edges"))
+    output = new_folder(spark, "edges")
+    return jobs.export_edges(spark, table_path(data_dir, "friend_lists"), output)
 
 
 def reverse_adjacency(spark: SparkSession, data_dir: str) -> DataFrame:

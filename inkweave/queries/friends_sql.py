@@ -1,4 +1,4 @@
-"""The results of `queries.friends` in plain DuckDB SQL, written for clarity rather than for scale."""
+"""The results of `queries.friends` in plain DuckDB SQL, written for clarity, not for scale."""
 
 
 def bucket_of(key: str, n_buckets: int = 100) -> str:
@@ -144,7 +144,8 @@ RECOMMENDATION_HIT_RATE = f"""{LINKS},
     recommended AS {_recommendations("links")}
     SELECT *, n_hits / nullif(n_recommended, 0) AS precision, n_hits / nullif(n_new, 0) AS recall
     FROM (SELECT k, (SELECT count(*) FROM recommended WHERE rank <= k) AS n_recommended,
-                 (SELECT count(*) FROM recommended NATURAL JOIN new_links WHERE rank <= k) AS n_hits,
+                 (SELECT count(*) FROM recommended NATURAL JOIN new_links WHERE rank <= k)
+                     AS n_hits,
                  (SELECT count(*) FROM new_links) AS n_new
           FROM generate_series(1, 10) cuts(k))"""
 

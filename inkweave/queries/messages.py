@@ -82,7 +82,8 @@ def assign_row_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def regex_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lower-cased tokens of every message."""
-    return _texts(spark, data_dir).selectExpr("message_id", f"{message_tokens_of('message')} tokens")
+    tokens = message_tokens_of("message")
+    return _texts(spark, data_dir).selectExpr("message_id", f"{tokens} AS tokens")
 
 
 def remove_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,7 +142,8 @@ def vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def class_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each class uses each term in training."""
-    return _training_model(spark, data_dir).likelihoods().where("n > 0").select("label", "term", "n")
+    likelihoods = _training_model(spark, data_dir).likelihoods()
+    return likelihoods.where("n > 0").select("label", "term", "n")
 
 
 def smoothed_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,7 +162,8 @@ def token_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     prepared = _prepared(spark, data_dir)
     train, test = prepared.split()
     likelihoods = NaiveBayes.fit(train, prepared.categories).likelihoods()
-    return lookup(_postings(test), likelihoods, "term").select("message_id", "term", "label", "tf", "p")
+    evidence = lookup(_postings(test), likelihoods, "term")
+    return evidence.select("message_id", "term", "label", "tf", "p")
 
 
 def class_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,7 +46,8 @@ def _naive_bayes(
         GROUP BY id, label, category, prior),
     winners AS (
         SELECT id, label AS prediction, category AS predicted_category, score FROM scores
-        QUALIFY row_number() OVER (PARTITION BY id ORDER BY round(score, 6) DESC, label {ties}) = 1),
+        QUALIFY row_number() OVER (
+            PARTITION BY id ORDER BY round(score, 6) DESC, label {ties}) = 1),
     both_scores AS (
         SELECT id, max(score) FILTER (label::VARCHAR = '0') AS score_0,
                max(score) FILTER (label::VARCHAR = '1') AS score_1

@@ -49,7 +49,8 @@ def _single_use_index(spark: SparkSession, data_dir: str) -> SearchIndex:
 
 def _stored_index(spark: SparkSession, data_dir: str, with_norms: bool) -> TableStore:
     store = TableStore(spark, new_folder(spark, "index"))
-    stored.create_index(store, _plots(spark, data_dir), load_stop_words(spark, data_dir), with_norms)
+    stop_words = load_stop_words(spark, data_dir)
+    stored.create_index(store, _plots(spark, data_dir), stop_words, with_norms)
     return store
 
 
@@ -216,7 +217,8 @@ def top_cosine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bm25_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best movies for each standing query by BM25, which allows for plot length."""
-    return _of_movies(ranking.bm25_hits(_index(spark, data_dir), _standing_queries(spark, data_dir)))
+    queries = _standing_queries(spark, data_dir)
+    return _of_movies(ranking.bm25_hits(_index(spark, data_dir), queries))
 
 
 def search_long_queries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -235,9 +237,8 @@ def phrase_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_facets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The movies that hold all terms of a standing query, counted by genre and by decade."""
-    matches = matching.match_all_terms(
-        _plots(spark, data_dir), _standing_queries(spark, data_dir), load_stop_words(spark, data_dir)
-    )
+    queries, stop_words = _standing_queries(spark, data_dir), load_stop_words(spark, data_dir)
+    matches = matching.match_all_terms(_plots(spark, data_dir), queries, stop_words)
     return catalog.count_facets(matches, load_table(spark, data_dir, "movie_metadata"))
 
 
@@ -280,7 +281,7 @@ def approx_similar_movies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def semantic_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten plots closest to each standing query in a learned space, with or without its words."""
+    """The ten plots closest to each standing query in meaning, with or without its words."""
     index = _index(spark, data_dir)
     space = latent.LatentSpace.fit(index)
     hits = latent.semantic_hits(index, space, _standing_queries(spark, data_dir))

@@ -1,4 +1,4 @@
-"""The results of `queries.search` in plain DuckDB SQL, written for clarity rather than for scale."""
+"""The results of `queries.search` in plain DuckDB SQL, written for clarity, not for scale."""
 
 STOP_LIST = "(SELECT coalesce(list(word), []) FROM stop_words)"
 
@@ -17,7 +17,7 @@ def terms_of(text: str) -> str:
 
 
 def index_of(documents: str) -> str:
-    """Common table expressions from `documents`, a query for `(movie_id, text)`, up to `postings`."""
+    """Common table expressions from a query for `(movie_id, text)` up to `postings`."""
     return f"""
     WITH docs AS ({documents}),
     frequencies AS (
@@ -54,14 +54,16 @@ def hits_for(queries: str) -> str:
                row_number() OVER (
                    PARTITION BY query_id
                    ORDER BY round(score, 6) DESC,
-                            CASE WHEN mode = 'term' THEN movie_id::VARCHAR END DESC, movie_id) AS rank
+                            CASE WHEN mode = 'term' THEN movie_id::VARCHAR END DESC,
+                            movie_id) AS rank
         FROM scores WHERE mode = 'term' OR score > 0 QUALIFY rank <= 10)"""
 
 
 def _ten_best(scores: str) -> str:
     return f"""
     SELECT query_id,
-           row_number() OVER (PARTITION BY query_id ORDER BY round(score, 6) DESC, movie_id) AS rank,
+           row_number() OVER (
+               PARTITION BY query_id ORDER BY round(score, 6) DESC, movie_id) AS rank,
            movie_id, score
     FROM ({scores}) QUALIFY rank <= 10"""
 

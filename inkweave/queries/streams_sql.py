@@ -12,7 +12,8 @@ STREAM_MODEL_COUNTS = f"""{MESSAGES},
         SELECT category, message_id, unnest(terms) AS term,
                count(*) OVER (PARTITION BY category) AS category_messages
         FROM messages WHERE category IS NOT NULL AND len(terms) > 0)
-    SELECT category, term, count(*) AS n, count(DISTINCT message_id) AS n_messages, category_messages
+    SELECT category, term, count(*) AS n, count(DISTINCT message_id) AS n_messages,
+           category_messages
     FROM used GROUP BY ALL"""
 
 STREAM_SEARCH = f"""{LOGGED_HITS}

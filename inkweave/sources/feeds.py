@@ -29,7 +29,8 @@ class Parsed(NamedTuple):
 def _parse(lines: DataFrame, fields: list[str], checks: dict[str, str]) -> Parsed:
     """Extract `fields` from the lines that pass all `checks`, which map a reason to a condition."""
     failures = " ".join(
-        f"WHEN NOT ({condition}) THEN {text_literal(reason)}" for reason, condition in checks.items()
+        f"WHEN NOT ({condition}) THEN {text_literal(reason)}"
+        for reason, condition in checks.items()
     )
     checked = lines.withColumn("reason", F.expr(f"CASE {failures} END"))
     return Parsed(

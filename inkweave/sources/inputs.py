@@ -17,7 +17,7 @@ from inkweave.sources.text_files import read_lines
 
 
 def is_parquet(spark: SparkSession, location: str) -> bool:
-    """Whether `location` is named `*.parquet` or is a folder, plain or partitioned, of such files."""
+    """Whether `location` is named `*.parquet` or is a plain or partitioned Parquet folder."""
     location = location.rstrip("/")
     return location.endswith(".parquet") or any(
         Location(spark, f"{location}/{pattern}").last_match() for pattern in ("*.parquet", "*=*")

@@ -57,7 +57,7 @@ def _count_follow_ups(timeline: DataFrame, span: int) -> DataFrame:
     """For each event in `timeline`, the messages of its pair and slot within `span` microseconds.
 
     Events are not joined to messages, which for a busy pair would be quadratic. Instead, the number
-    of messages from each instant on is worked out once, and read off at both ends of an event's span.
+    of messages from each instant on is worked out once, and read off at both ends of each span.
     """
     group = [*LINK_KEY, "slot"]
     ends = timeline.where("is_event").selectExpr(

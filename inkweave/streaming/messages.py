@@ -66,17 +66,16 @@ def track_word_counts(
 
     Every message also holds the empty term, whose row thus counts the category's messages.
     """
+    # The occurrences come first, then each term once more to stand for the message.
+    entries = "if(size(terms) > 0, concat(terms, array_distinct(terms), array('')), NULL)"
     counts = (
         messages.where(IS_LABELLED)
         .select("message_id", "category", "message")
         .dropDuplicates(["message_id"])
         .selectExpr("category", f"{message_terms(stop_words)} AS terms")
         .selectExpr(
-            "category",
-            "size(terms) AS n_occurrences",
-            "posexplode(concat(terms, array_distinct(terms), array(''))) AS (pos, term)",
+            "category", "size(terms) AS n_occurrences", f"posexplode({entries}) AS (pos, term)"
         )
-        .where("n_occurrences > 0")
         .groupBy("category", "term")
         .agg(
             F.expr("count_if(pos < n_occurrences) AS n"),

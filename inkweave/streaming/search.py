@@ -76,7 +76,9 @@ def raise_alerts(
     return start_stream(fresh, store, changes_for, every)
 
 
-def track_index(edits: DataFrame, index_store: TableStore, every: str | None = None) -> StreamingQuery:
+def track_index(
+    edits: DataFrame, index_store: TableStore, every: str | None = None
+) -> StreamingQuery:
     """Apply arriving edits to a stored index. Its document versions make redelivery harmless."""
     return start_stream(edits, index_store, partial(stored.index_changes, index_store), every)
 

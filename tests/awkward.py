@@ -18,11 +18,11 @@ from inkweave.sources.tables import SCHEMAS
 STOP_WORDS = ["a", "the", "of", "and", "he", "is", "t", "o'er", "back\\slash"]
 WORDS = (
     "Anna Boris Petrova Moscow Émile Жанна \U00010400\U00010428 ANNA I The He Of Anna-Lena x-Boris "
-    "--Boris Boris- Anna_1 Anna2 \U0001d49cBoris José O'Hara Anna's isn't we'll n't dog's's "
+    "--Boris Boris- Anna_1 Anna2 \U0001d49cBoris Jose\u0301 O'Hara Anna's isn't we'll n't dog's's "
     "robot robots robo dog dogs cat cot coat war ward space sci-fi r2d2 a/b u.s. café ｚoo "
     "\U00010428oo the of and a is _ __x 42 ½ \U0001f600 Mr. cash prize lunch"
 ).split()
-GAPS = [" "] * 12 + [". ", ". ", "! ", "? ", ", ", "  ", "\t", '." ', ". ", ". ", "\x85"]
+GAPS = [" "] * 12 + [". ", ". ", "! ", "? ", ", ", "  ", "\t", '." ', ".\u00a0", ".\u2028", "\x85"]
 USERS = [*map(str, range(1, 26)), "89", "100", " 7", "é", "\U0001f600", "ｚ"]
 CATEGORIES = ["ham"] * 8 + ["spam"] * 4 + [None] * 4 + ["", "Spam", "ham "]
 START = datetime(2024, 3, 1, tzinfo=UTC)
@@ -62,8 +62,8 @@ class _Maker(Random):
         tags = ["O", "O", "B-PERSON", "I-PERSON", "I-ORG", "B", "i-ORG", ""]
         lists = [self.choices(pool, k=size) for pool in (WORDS[:16], ["NOUN", "VERB"], tags)]
         if self.random() < 0.2:
-            spoiled = self.randrange(3)
-            lists[spoiled] = self.choice([None, [*lists[spoiled], "O"], [*lists[spoiled][1:], None]])
+            i = self.randrange(3)
+            lists[i] = self.choice([None, [*lists[i], "O"], [*lists[i][1:], None]])
         return sentence_id, *lists
 
     def friend_list(self, user: str) -> str | None:
@@ -78,7 +78,8 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
     movies = [*range(1, 40), 100, 5_000_000_000]
     long_word = "abcdefghij" * 4
     plots = [make.text(14) for _ in range(34)] + [long_word, long_word[:32], long_word[:33] + "z"]
-    misspelt = [long_word[1:], long_word + "x", long_word[:31], long_word[:33], "rbot", "dgo", "zoo"]
+    misspelt = [long_word[1:], long_word + "x", long_word[:31], long_word[:33]]
+    misspelt += ["rbot", "dgo", "zoo"]
     queries = [make.text(4) for _ in range(40)] + ["dog dog", "robot zebra", *plots[:6], *misspelt]
     chain = [(f"c{step}", f"c{step + 1}") for step in range(12)]
     lists = [(user, make.friend_list(user)) for user in [*USERS, "1", "3", ""]]
@@ -153,7 +154,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
             + [(i, CATEGORIES[i % 16], "lunch " * 600, "1", "2", START) for i in range(300, 306)]
         ),
         "upload_files": [
-            (i, make.choice(["book", "book", "Book"]), make.choice([text, text and "﻿" + text]))
+            (i, "book" if i % 4 else "Book", text and make.choice(["", "\ufeff"]) + text)
             for i, text in enumerate(make.text(60) for _ in range(24))
         ],
         "documents": list(enumerate(plots + plots[:4])),

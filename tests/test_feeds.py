@@ -38,15 +38,15 @@ def load(spark, feed, tmp_path):
 
 
 def test_line_ends_and_byte_order_marks(load):
-    files = {1: "﻿a\r\n\r\n b\rc\n", 2: "", 3: "﻿", 4: "﻿﻿\n", 5: "x y\n\n"}
-    lines, _ = load(ingest.load_books, files)
+    bodies = ["\ufeffa\r\n\r\n b\rc\n", "", "\ufeff", "\ufeff\ufeff\n", "x\u2028y\n\n"]
+    lines, _ = load(ingest.load_books, dict(enumerate(bodies, start=1)))
     assert lines == [
         (1, 0, "a"),
         (1, 1, ""),
         (1, 2, " b"),
         (1, 3, "c"),
-        (4, 0, "﻿"),
-        (5, 0, "x y"),
+        (4, 0, "\ufeff"),
+        (5, 0, "x\u2028y"),
         (5, 1, ""),
     ]
 
@@ -54,7 +54,7 @@ def test_line_ends_and_byte_order_marks(load):
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, feed, configure):
     configure({"spark.sql.files.maxPartitionBytes": "301", "spark.sql.files.openCostInBytes": "1"})
     ends = ["\n", "\r\n", "\r", "\r\n\r\n"]
-    body = "﻿" + "".join(f"é{n}" * (200 if n == 9 else 1) + ends[n % 4] for n in range(900))
+    body = "\ufeff" + "".join(f"é{n}" * (200 if n == 9 else 1) + ends[n % 4] for n in range(900))
     expected = re.split("\r\n|\r|\n", body[1:])[:-1]
     lines = rows_of(read_lines(spark, feed({10: body, 9: "first"}), NUMBER_IN_FILE_NAME))
     assert lines == [(9, 0, 0, "first"), *((10, n, n + 1, line) for n, line in enumerate(expected))]
@@ -87,7 +87,7 @@ def test_friend_lists(load):
 
 
 def test_messages_written_as_csv_are_read_back(load):
-    records = [("ham", 'say "hi", ok'), ("a,b", "back\\"), (None, " x "), ('"', "y" * 50_000 + '""')]
+    records = [("ham", 'say "hi", ok'), ("a,b", "back\\"), (None, " x "), ('"', 'y"' * 50_000)]
     body = io.StringIO()
     csv.writer(body).writerows([("Category", "Message"), *records])
     accepted, rejected = load(ingest.load_messages, {1: body.getvalue()})

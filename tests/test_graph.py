@@ -42,7 +42,9 @@ def test_a_rerun_from_text_replaces_the_recommendations(spark, tmp_path):
     ]
 
 
-@pytest.mark.parametrize(("data", "page_size", "tally_cost"), [("awkward", 3, 1), ("sf0.01", 14, 8)])
+@pytest.mark.parametrize(
+    ("data", "page_size", "tally_cost"), [("awkward", 3, 1), ("sf0.01", 14, 8)]
+)
 @pytest.mark.parametrize("weighted", [False, True])
 @pytest.mark.usefixtures("as_on_a_cluster")
 def test_circles_do_not_change_recommendations(

@@ -63,7 +63,9 @@ def test_two_hop_reach_is_close(result, data_dir):
 @for_query("approx_separation_profile")
 def test_separation_profile_is_close_and_rising(result, data_dir):
     graph, rows = graph_in(data_dir), rows_of(result)
-    distances = sorted(d for user in graph for d in brute_force.hops_from(graph, user).values() if d)
+    distances = sorted(
+        hops for user in graph for hops in brute_force.hops_from(graph, user).values() if hops
+    )
     assert [(row[0], row[2]) for row in rows] == [(hops, len(graph)) for hops in range(1, 7)]
     estimates = [row[1] for row in rows]
     assert estimates == sorted(estimates)

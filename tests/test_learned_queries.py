@@ -100,8 +100,8 @@ def test_link_model_is_calibrated_and_no_worse_than_mutual_counts(result, data,
 @for_query("learn_search_ranking")
 def test_reranking_lifts_what_is_opened_later(result, data, data_dir):
     rows = rows_of(result)
-    hits = run_sql(f"{search_sql.STANDING_HITS} SELECT query_id, movie_id, rank FROM hits", data_dir)
-    assert [row[:3] for row in rows] == rows_of(hits)
+    hits = f"{search_sql.STANDING_HITS} SELECT query_id, movie_id, rank FROM hits"
+    assert [row[:3] for row in rows] == rows_of(run_sql(hits, data_dir))
     assert sorted((row[0], row[2]) for row in rows) == sorted((row[0], row[3]) for row in rows)
     if data == LARGE:
         opens = f"""

@@ -53,7 +53,8 @@ def test_upserts_and_appends_survive_compaction(spark, table, tmp_path, monkeypa
     store = TableStore(spark, tmp_path)
     store.commit({"t": table(PAIRS, *((key, values[0]) for key, values in expected.items()))})
     for step in range(8):
-        changes = {key: [f"{step}a", f"{step}b"][: random.randrange(3)] for key in range(step, 12, 2)}
+        keys = range(step, 12, 2)
+        changes = {key: [f"{step}a", f"{step}b"][: random.randrange(3)] for key in keys}
         expected.update(changes)
         rows = [(key, value) for key, values in changes.items() for value in values or [None]]
         upsert = Upsert(table(PAIRS, *rows), ["k"], delete_if="v IS NULL")
