@@ -6,6 +6,7 @@ token is.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Collection
 
 from inkweave.functions.literals import is_one_of, text_literal
@@ -47,9 +48,11 @@ def sentences_of(text: str) -> str:
     return f"split({text}, {text_literal(SENTENCE_GAP)})"
 
 
-def tokens_of(sentence: str) -> str:
-    """Words, with their inner hyphens, and every other character but the space. Case is kept."""
-    return matches_of(sentence, TOKEN)
+def tokens_of(sentence: str, unsplit: Collection[str] = ()) -> str:
+    """Words with their inner hyphens, `unsplit` tokens, and any other character but the space."""
+    longest_first = sorted(unsplit, key=len, reverse=True)
+    exceptions = [f"{re.escape(token)}(?!{WORD_CHARACTER})" for token in longest_first]
+    return matches_of(sentence, "|".join([*exceptions, TOKEN]))
 
 
 def words_of(text: str) -> str:

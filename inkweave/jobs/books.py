@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inkweave.functions.text import tokens_of
-from inkweave.operators.books import annotation, entities, names, text
+from inkweave.operators.books import annotation, chunking, entities, names, text
 from inkweave.operators.books.sentence_models import english_model
-from inkweave.operators.classify import tagging
 from inkweave.operators.classify.bayes import NaiveBayes
 from inkweave.plans.staging import temporary_stages
 from inkweave.sources import inputs
@@ -16,6 +15,11 @@ from inkweave.sources.store import TableStore
 from inkweave.sources.tables import read_parquet
 
 
+def _store_ranking(totals: DataFrame, output: str) -> DataFrame:
+    store = TableStore(totals.sparkSession, output)
+    return store.commit({"ranking": entities.rank_entities(totals)}).read("ranking").orderBy("rank")
+
+
 def rank_names(
     spark: SparkSession, books: str, output: str, stop_words: str | None = None
 ) -> DataFrame:
@@ -23,8 +27,7 @@ def rank_names(
     with temporary_stages(spark):
         sentences = text.split_passages(inputs.read_books(spark, books))
         counts = names.count_mentions(sentences, inputs.read_stop_words(spark, stop_words))
-        ranking = entities.rank_entities(entities.library_totals(counts))
-        return TableStore(spark, output).commit({"ranking": ranking}).read("ranking")
+        return _store_ranking(entities.library_totals(counts), output)
 
 
 def train_chunker(spark: SparkSession, sentences: str, output: str) -> DataFrame:
@@ -32,7 +35,7 @@ def train_chunker(spark: SparkSession, sentences: str, output: str) -> DataFrame
     store = TableStore(spark, output)
     with temporary_stages(spark):
         examples = annotation.chunked_sentences(read_parquet(spark, sentences, "tagged_sentences"))
-        tagging.fit_tagger(examples, "marks").save(store)
+        chunking.fit_chunker(examples).save(store, unsplit_tokens=chunking.unsplit_tokens(examples))
     return store.read("classes")
 
 
@@ -42,13 +45,14 @@ def rank_names_by_model(
     """Rank the names that a model finds: a stored chunker, or else NLTK's English models."""
     keys = ["book_id", "sent_no"]
     with temporary_stages(spark):
-        sentences = text.split_passages(inputs.read_books(spark, books))
-        tokenised = sentences.selectExpr(*keys, f"{tokens_of('sentence')} AS tokens")
+        sentences = text.split_sentences(inputs.read_books(spark, books))
         if chunker is None:
+            tokenised = sentences.selectExpr(*keys, f"{tokens_of('sentence')} AS tokens")
             marked = annotation.annotate(tokenised, english_model)
+            mentions = annotation.marked_mentions(marked, keys)
         else:
-            model = NaiveBayes.load(TableStore(spark, chunker))
-            marked = tagging.mark_sentences(model, tokenised, keys)
-        mentions = annotation.marked_mentions(marked, keys)
-        ranking = entities.rank_entities(mentions.groupBy("entity").agg(F.expr("count(*) AS n")))
-        return TableStore(spark, output).commit({"ranking": ranking}).read("ranking")
+            stored = TableStore(spark, chunker)
+            tokens = tokens_of("sentence", stored.properties["unsplit_tokens"])
+            tokenised = sentences.selectExpr(*keys, f"{tokens} AS tokens")
+            mentions = chunking.find_mentions(NaiveBayes.load(stored), tokenised, keys)
+        return _store_ranking(mentions.groupBy("entity").agg(F.expr("count(*) AS n")), output)

@@ -39,7 +39,7 @@ def search_corpus(
         summaries = inputs.read_summaries(spark, corpus)
         index = SearchIndex.build(catalog.plot_documents(summaries.accepted), stop_list)
         tables = _report(index, titles, queries, k) | inputs.quarantine(corpus=summaries)
-        return TableStore(spark, output).commit(tables).read("report")
+        return TableStore(spark, output).commit(tables).read("report").orderBy("query_id", "rank")
 
 
 def build_index(
@@ -62,7 +62,7 @@ def search_index(
     """Report the best titles for each query from a stored index."""
     with temporary_stages(spark):
         tables = _report(stored.load_index(TableStore(spark, index)), titles, queries, k)
-        return TableStore(spark, output).commit(tables).read("report")
+        return TableStore(spark, output).commit(tables).read("report").orderBy("query_id", "rank")
 
 
 def refresh_index(spark: SparkSession, edits: str, index: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Token taggers learned from annotated sentences, for word classes or for entity marks.
+"""Token taggers learned from annotated sentences.
 
 Each token becomes a tiny document of features of itself and its neighbours, which the Naive Bayes
 classifier learns. Endings and shapes let it tag words that it has never seen.
@@ -6,8 +6,6 @@ classifier learns. Endings and shapes let it tag words that it has never seen.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,7 +21,7 @@ FEATURES = {
     "ending2": "right(words[pos + 1], 2)",
     "shapes": "shapes[pos], shapes[pos + 1], shapes[pos + 2]",
     "before": "right(words[pos], 3), shapes[pos], shapes[pos + 1]",
-    "after": "right(words[pos + 2], 3)",
+    "after": "right(words[pos + 2], 3), shapes[pos + 2]",
 }
 # Features are sparse and reliable, so they need far less smoothing than the words of a message.
 FEATURE_ALPHA = 0.03
@@ -66,13 +64,3 @@ def tag_tokens(tagger: NaiveBayes, sentences: DataFrame, *columns: str) -> DataF
         .withColumnRenamed("predicted_category", "predicted")
         .withColumn("pos", F.expr("CAST(pos AS bigint)"))
     )
-
-
-def mark_sentences(chunker: NaiveBayes, sentences: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """`(*keys, tokens, marks)`: each sentence with the marks that `chunker` predicts."""
-    return (
-        tag_tokens(chunker, sentences, *keys)
-        .groupBy(*keys)
-        .agg(F.expr("sort_array(collect_list(struct(pos, token, predicted))) AS tagged"))
-        .selectExpr(*keys, "tagged.token AS tokens", "tagged.predicted AS marks")
-    )

@@ -23,23 +23,24 @@ MAX_DIRECT_HUB_PATHS = 20_000_000
 MAX_HUBS_PER_CIRCLE = 16
 # A tallied path is sorted, stored and joined, which costs about as much as this many direct ones.
 TALLY_COST = 8
+COLUMNS = ("user_id", "rank", "candidate_id", "mutual")
 ASKER = ("user_id", "n_pages", "circle")
 
 
 class Measure(NamedTuple):
     """SQL that aggregates a candidate's paths, and SQL that combines that with a circle's `tally`.
 
-    Rows without a `via_id` only nominate a candidate; they are no paths.
+    Rows without a `weight` only nominate a candidate; they are no paths.
     """
 
     of_paths: str
     with_tally: str
 
 
-PLAIN_MEASURES = {"mutual": Measure("count(via_id)", "mutual + coalesce(tally.mutual, 0)")}
+PLAIN_MEASURES = {"mutual": Measure("count(weight)", "mutual + nvl(tally.mutual, 0)")}
 WEIGHTED_MEASURES = PLAIN_MEASURES | {
-    "score": Measure("sum(1 / ln(1 + via_degree))", "nvl(score, 0) + nvl(tally.score, 0)"),
-    "via": Measure("min(nvl2(via_id, struct(via_degree, via_id), NULL))", "least(via, tally.via)"),
+    "score": Measure("sum(weight)", "nvl(score, 0) + nvl(tally.score, 0)"),
+    "via_no": Measure("min(via_no)", "least(via_no, tally.via_no)"),
 }
 
 
@@ -65,9 +66,7 @@ def recommend_for(links: DataFrame, users: DataFrame, k: int = 10) -> DataFrame:
     """`(user_id, rank, candidate_id, mutual)` for a few `users`, by two scans of the links."""
     own_links = stage(links.join(users, "user_id", "semi").distinct())
     unknown = exclude_friends(mutual_counts(two_hop_paths(own_links, links)), own_links)
-    return top_k(unknown, ["user_id"], [F.desc("mutual"), "candidate_id"], k).select(
-        "user_id", "rank", "candidate_id", "mutual"
-    )
+    return top_k(unknown, ["user_id"], _best_first(PLAIN_MEASURES), k).select(*COLUMNS)
 
 
 def count_two_hop_paths(edges: DataFrame, excluded: str = "0") -> DataFrame:
@@ -104,12 +103,21 @@ def _paged_lists(links: DataFrame, hubs: DataFrame) -> DataFrame:
     )
 
 
-def _offers(pages: DataFrame) -> DataFrame:
-    """`(via_id, via_degree, candidates)`: each page with the length of the whole list."""
+def _offers(pages: DataFrame, numbered: bool) -> DataFrame:
+    """`(via_id, weight, candidates, via_no)`: each page as a source of paths.
+
+    If `numbered`, `via_no` sorts like the length of the list and then the id. Aggregating that
+    number instead of the pair spares a sort of all paths.
+    """
     hub_degrees = pages.where("n_pages > 1").groupBy("user_id").agg(F.expr("sum(size(friends)) n"))
-    return lookup(pages, hub_degrees, "user_id", "left").selectExpr(
-        "user_id AS via_id", "coalesce(n, size(friends)) AS via_degree", "friends AS candidates"
+    sized = lookup(pages, hub_degrees, "user_id", "left").withColumn(
+        "degree", F.expr("coalesce(n, size(friends))")
     )
+    columns = ("user_id AS via_id", "1 / ln(1 + degree) AS weight", "friends AS candidates")
+    if not numbered:
+        return sized.selectExpr(*columns, "0L AS via_no")
+    in_order = sized.orderBy("degree", "user_id", F.expr("friends[0]"))
+    return stage(in_order.selectExpr(*columns, "monotonically_increasing_id() AS via_no"))
 
 
 def _circles(links: DataFrame, hubs: DataFrame) -> DataFrame:
@@ -177,12 +185,12 @@ def _heads(askers: DataFrame, tallies: DataFrame, k: int, page_size: int) -> Dat
 
 
 def _parcels(askers: DataFrame, offers: DataFrame, expanded: str) -> DataFrame:
-    """`(*ASKER, via_id, via_degree, known, candidates)`: the lists of the friends in the array
+    """`(*ASKER, weight, via_no, known, candidates)`: the lists of the friends in the array
     `expanded`, and the user's own list, marked as `known`."""
     hops = askers.selectExpr(*ASKER, f"explode({expanded}) AS via_id")
     return (
         lookup(hops, offers, "via_id")
-        .selectExpr(*ASKER, "via_id", "via_degree", "false AS known", "candidates")
+        .selectExpr(*ASKER, "weight", "via_no", "false AS known", "candidates")
         .union(askers.selectExpr(*ASKER, "NULL", "NULL", "true", "friends"))
     )
 
@@ -195,7 +203,7 @@ def _open_parcels(parcels: DataFrame, measures: dict[str, Measure], n_paths: int
     """
     split = "if(n_pages = 1, array(candidates), transform(candidates, id -> array(id)))"
     return (
-        parcels.selectExpr(*ASKER, "via_id", "via_degree", "known", f"explode({split}) AS parcel")
+        parcels.selectExpr(*ASKER, "weight", "via_no", "known", f"explode({split}) AS parcel")
         .withColumn("slice", F.expr("pmod(xxhash64(parcel[0]), n_pages)"))
         .repartition(tasks_for(parcels.sparkSession, n_paths, PATHS_PER_TASK), "user_id", "slice")
         .selectExpr("*", "explode_outer(parcel) AS candidate_id")
@@ -233,7 +241,7 @@ def recommend_all(
     pages, through_pages = stage_with_totals(
         _paged_lists(links, hubs), n="coalesce(sum(pow(size(friends), 2)), 0)"
     )
-    offers, askers = _offers(pages), spread(pages, "user_id", "friends")
+    offers, askers = _offers(pages, numbered=weighted), spread(pages, "user_id", "friends")
     if users is not None:
         askers = askers.join(users, "user_id", "semi")
 
@@ -254,5 +262,6 @@ def recommend_all(
         ).withColumns({name: F.expr(measure.with_tally) for name, measure in measures.items()})
 
     best = top_k(scored, ["user_id"], _best_first(measures), k)
-    details = ("score", "via.via_id") if weighted else ()
-    return best.select("user_id", "rank", "candidate_id", "mutual", *details)
+    if not weighted:
+        return best.select(*COLUMNS)
+    return lookup(best, offers, "via_no").select(*COLUMNS, "score", "via_id")

@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+from itertools import batched
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from inkweave.operators.graph.network import Network
 from inkweave.plans.ranking import by_score, top_k
 from inkweave.plans.staging import Relay, stage
+from inkweave.sources.tables import small_table
 
 STEPS_PER_STAGE = 6
+WALKS_PER_PASS = 32
 # Holding back this share of a score in each step damps the swing within pairs and chains, which
 # otherwise converge last. The solution is the same.
 INERTIA = 0.1
@@ -44,6 +50,39 @@ def pagerank(network: Network, damping: float = 0.85, tolerance: float = 0.005)
             )
 
 
+def _walk_masses(network: Network, homes: Sequence[int], steps: int, damping: float) -> DataFrame:
+    """`(vertex, home, mass)` for walks from the vertices `homes`.
+
+    The walks run side by side as the columns of one row per vertex, so they share every message.
+    """
+    all_homes = f"array({', '.join(f'{home}L' for home in homes)})"
+    masses = [f"mass_{slot}" for slot in range(len(homes))]
+    # The message that a vertex sends to itself carries the shares that go home.
+    share = f"if(target = vertex, if(degree > 0, 1 - {damping}D, 1), {damping}D / degree)"
+    destinations = f"explode(if(goes_home, {all_homes}, array(vertex))) AS vertex"
+    arrivals = [
+        F.expr(f"sum(if(goes_home AND vertex != {home}L, 0, share * {mass})) AS {mass}")
+        for home, mass in zip(homes, masses, strict=True)
+    ]
+    relay = Relay()
+    walks = small_table(
+        network.members.sparkSession,
+        [(start, *(float(start == home) for home in homes)) for start in homes],
+        ", ".join(["vertex bigint", *(f"{mass} double" for mass in masses)]),
+    )
+    for step in range(1, steps + 1):
+        walks = (
+            network.send(walks, *masses, f"{share} AS share", "target = vertex AS goes_home")
+            .selectExpr(*masses, "share", "goes_home", destinations)
+            .groupBy("vertex")
+            .agg(*arrivals)
+        )
+        if step % STEPS_PER_STAGE == 0 or step == steps:
+            walks, _ = relay.advance(walks)
+    by_home = f"arrays_zip({all_homes}, array({', '.join(masses)}))"
+    return walks.selectExpr("vertex", f"inline({by_home}) AS (home, mass)").where("mass > 0")
+
+
 def recommend_by_walk(
     network: Network, users: DataFrame, k: int = 10, steps: int = 10, damping: float = 0.85
 ) -> DataFrame:
@@ -51,29 +90,16 @@ def recommend_by_walk(
 
     A walk starts at the user. In each step it follows a random link with probability `damping`,
     and otherwise, or if there is none, returns to the user. `score` is the exact probability of
-    ending at the candidate after `steps` steps.
+    ending at the candidate after `steps` steps. The graph is walked once per `WALKS_PER_PASS`.
     """
-    starts = stage(
-        network.members.join(users, "user_id", "semi").selectExpr(
-            "vertex AS home", "vertex", "1D AS mass"
-        )
+    starts = stage(network.members.join(users, "user_id", "semi").select("vertex").sort("vertex"))
+    passes = (
+        _walk_masses(network, [row.vertex for row in some], steps, damping)
+        for some in batched(starts.toLocalIterator(), WALKS_PER_PASS)
     )
-    # The message that a vertex sends to itself carries the share that goes home.
-    destination = "if(target = vertex, home, target) AS destination"
-    moved = f"""mass * CASE
-        WHEN target != vertex THEN {damping}D / degree
-        WHEN degree > 0 THEN 1 - {damping}D
-        ELSE 1 END AS moved"""
-    relay, walks = Relay(), starts
-    for step in range(1, steps + 1):
-        walks = (
-            network.send(walks, "home", destination, moved)
-            .groupBy("home", F.expr("destination AS vertex"))
-            .agg(F.expr("sum(moved) AS mass"))
-        )
-        if step % STEPS_PER_STAGE == 0:
-            walks, _ = relay.advance(walks)
-    strangers = walks.join(network.send(starts, "home"), ["home", "vertex"], "anti")
-    best = top_k(strangers.where("mass > 0"), ["home"], [by_score("mass", 9), "vertex"], k)
+    nothing = small_table(users.sparkSession, [], "vertex bigint, home bigint, mass double")
+    known = network.send(starts, "vertex AS home")
+    strangers = reduce(DataFrame.union, passes, nothing).join(known, ["home", "vertex"], "anti")
+    best = top_k(strangers, ["home"], [by_score("mass", 9), "vertex"], k)
     named = network.named(network.named(best, "home", "user_id"), "vertex", "candidate_id")
     return named.selectExpr("user_id", "rank", "candidate_id", "mass AS score")

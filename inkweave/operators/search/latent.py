@@ -143,7 +143,7 @@ class LatentSpace:
 
 
 def _closest_points(documents: DataFrame, queries: tuple, schema: str, k: int) -> DataFrame:
-    """The `k` best documents of every batch for each of a bounded number of query points."""
+    """`(query_id, doc_id, score, rank)` for a bounded number of `(query_id, point)` pairs."""
     query_ids, points = zip(*queries, strict=True)
     shared = documents.sparkSession.sparkContext.broadcast((pa.array(query_ids), np.array(points)))
 
@@ -162,7 +162,10 @@ def _closest_points(documents: DataFrame, queries: tuple, schema: str, k: int) -
                 }
             )
 
-    return documents.mapInArrow(closest, schema)
+    scores = documents.mapInArrow(closest, schema).where("round(score, 6) > 0")
+    hits = stage(top_k(scores, ["query_id"], [by_score("score"), "doc_id"], k))
+    shared.destroy()
+    return hits
 
 
 def semantic_hits(
@@ -179,16 +182,15 @@ def semantic_hits(
         _closest_points(documents, some_queries, schema, k)
         for some_queries in batched(space.query_points(vectors).toLocalIterator(), QUERIES_PER_PASS)
     ]
-    scores = reduce(DataFrame.union, passes, small_table(queries.sparkSession, [], schema))
-    hits = top_k(
-        scores.where("round(score, 6) > 0"), ["query_id"], [by_score("score"), "doc_id"], k
-    )
-    asked = hits.join(vectors.select("query_id", "term"), "query_id")
-    return (
-        asked.join(index.postings, ["term", "doc_id"], "left")
-        .groupBy(*hits.columns)
-        .agg(F.expr("count(tf) AS n_shared_terms"))
+    nothing = small_table(queries.sparkSession, [], f"{schema}, rank bigint")
+    hits = reduce(DataFrame.union, passes, nothing)
+    shared_terms = (
+        lookup(index.postings, hits, "doc_id")
+        .join(vectors, ["query_id", "term"], "semi")
+        .groupBy("query_id", "doc_id")
+        .agg(F.expr("count(*) AS n_shared_terms"))
     )
+    return hits.join(shared_terms, ["query_id", "doc_id"], "left").fillna(0, ["n_shared_terms"])
 
 
 def cluster_documents(

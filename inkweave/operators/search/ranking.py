@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 
 from inkweave.operators.search.index import SearchIndex, term_frequencies
 from inkweave.plans.joins import lookup, sharded_join
-from inkweave.plans.parallelism import spread
+from inkweave.plans.parallelism import tasks_for
 from inkweave.plans.ranking import by_score, top_k
 from inkweave.plans.staging import stage, stage_with_totals
 
 MAX_BROADCAST_TERMS = 250_000
-MAX_UNPRUNED_PRODUCTS = 20_000_000
+MAX_UNPRUNED_PRODUCTS = 50_000_000
+PRODUCTS_PER_TASK = 2_000_000
 # Scores this close may tie once rounded for ranking, so pruning must keep both.
 TIE_MARGIN = 2e-6
 
@@ -28,7 +29,7 @@ TIE_MARGIN = 2e-6
 class QueryBatch:
     """Staged query vectors, with the sizes from which the join strategy is chosen.
 
-    `n_products` counts the pairs of a cosine query's term and a posting of that term.
+    `n_products` counts the pairs of a query's term and a posting of that term.
     """
 
     vectors: DataFrame
@@ -41,7 +42,7 @@ class QueryBatch:
         staged, totals = stage_with_totals(
             vectors.select("query_id", "term", "df", "idf", "unit", "mode"),
             n_terms="count(*)",
-            n_products="coalesce(sum(if(mode = 'cosine', df, 0)), 0)",
+            n_products="coalesce(sum(df), 0)",
         )
         return cls(staged, **totals)
 
@@ -53,11 +54,15 @@ class QueryBatch:
     def meet(self, query_terms: DataFrame, postings: DataFrame) -> DataFrame:
         """Join rows of this batch to `postings` on the term; both sides carry `df`.
 
-        A small batch is broadcast. In a large one, a common term's product is split into shards.
+        A small batch is broadcast to postings laid out by document, so that scores are summed and
+        cut to the best without shuffling any product. In a large batch, the product of a common
+        term is split into shards.
         """
-        if self.n_terms <= MAX_BROADCAST_TERMS:
-            return postings.drop("df").join(F.broadcast(query_terms), "term")
-        return sharded_join(query_terms, postings, "term", size="df", member="doc_id")
+        if self.n_terms > MAX_BROADCAST_TERMS:
+            return sharded_join(query_terms, postings, "term", size="df", member="doc_id")
+        n_tasks = tasks_for(postings.sparkSession, self.n_products, PRODUCTS_PER_TASK)
+        by_document = postings.drop("df").repartition(n_tasks, "doc_id")
+        return by_document.join(F.broadcast(query_terms), "term")
 
 
 def query_vectors(index: SearchIndex, queries: DataFrame) -> DataFrame:
@@ -147,7 +152,7 @@ def _contending_scores(index: SearchIndex, batch: QueryBatch, k: int) -> DataFra
     )
     leading = terms.where("ceiling >= floor").selectExpr("*", "floor - slack AS needed")
     found = stage(
-        _dot_products(batch.meet(leading, spread(units, "doc_id")), "needed")
+        _dot_products(batch.meet(leading, units), "needed")
         .where("score >= needed")
         .drop("needed")
     )

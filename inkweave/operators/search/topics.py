@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
@@ -16,6 +17,12 @@ from inkweave.plans.staging import stage, stage_with_totals
 MIN_UPDATE_DOCUMENTS = 500
 
 
+def _leading_words(counts: np.ndarray, words: list[str], n: int) -> list[str]:
+    """Name each topic, a column of `counts`, by words that are frequent in it and its own."""
+    relevance = counts * (counts / counts.sum(axis=1, keepdims=True)) ** 2
+    return [" ".join(words[slot] for slot in np.argsort(-topic)[:n]) for topic in relevance.T]
+
+
 def topic_mixtures(
     documents: DataFrame,
     stop_words: StopWords,
@@ -28,7 +35,7 @@ def topic_mixtures(
     """`(doc_id, topic_id, share, leading_words)` for each topic of each document with terms.
 
     A document's shares sum to 1; they are even if none of its terms is among the `max_terms` most
-    frequent. `leading_words` names the topic by its likeliest words, joined by spaces.
+    frequent. `leading_words` names the topic by its most telling words, joined by spaces.
     """
     texts, size = stage_with_totals(
         documents.selectExpr("doc_id", f"{search_terms_of('text', stop_words)} AS terms"),
@@ -47,12 +54,7 @@ def topic_mixtures(
         learningOffset=1.0,
         seed=seed,
     ).fit(counts)
-
-    words = counter.vocabulary
-    names = [
-        " ".join(words[slot] for slot in topic.termIndices)
-        for topic in sorted(model.describeTopics(n_leading_words).collect())
-    ]
+    names = _leading_words(model.topicsMatrix().toArray(), counter.vocabulary, n_leading_words)
     return (
         model.transform(counts)
         .select("doc_id", vector_to_array("topicDistribution").alias("shares"))

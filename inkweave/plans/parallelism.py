@@ -12,11 +12,13 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 MAX_CONCURRENT_ACTIONS = 8
+MAX_TASKS = 100_000
 
 
-def tasks_for(spark: SparkSession, n_rows: int, rows_per_task: int) -> int:
+def tasks_for(spark: SparkSession, n_rows: float, rows_per_task: int) -> int:
     """A task count that grows with the measured work and is at least one per core."""
-    return max(spark.sparkContext.defaultParallelism, math.ceil(n_rows / rows_per_task))
+    wanted = min(MAX_TASKS, math.ceil(n_rows / rows_per_task))
+    return max(spark.sparkContext.defaultParallelism, wanted)
 
 
 def spread(scan: DataFrame, *keys: str) -> DataFrame:

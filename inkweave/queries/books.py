@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from inkweave.functions.sampling import is_training
 from inkweave.jobs import books as jobs
-from inkweave.operators.books import annotation, entities, names, text
+from inkweave.operators.books import annotation, chunking, entities, names, text
 from inkweave.operators.books.sentence_models import capitalisation_model
 from inkweave.operators.classify import tagging
 from inkweave.operators.classify.bayes import NaiveBayes
@@ -25,14 +25,15 @@ def _mention_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return names.count_mentions(_passages(spark, data_dir), load_stop_words(spark, data_dir))
 
 
-def _tag_held_out(sentences: DataFrame, tags: str) -> DataFrame:
-    """Store a tagger of the training sentences, and apply it from storage to the others."""
-    spark, training = sentences.sparkSession, is_training("sentence_id")
+def _stored(spark: SparkSession, model: NaiveBayes) -> NaiveBayes:
     store = TableStore(spark, new_folder(spark, "tagger"))
-    tagging.fit_tagger(sentences.where(training), tags).save(store)
-    tagger, held_out = NaiveBayes.load(store), sentences.where(f"NOT {training}")
-    tagged = tagging.tag_tokens(tagger, held_out, "sentence_id", f"{tags}[pos] AS tag")
-    return tagged.select("sentence_id", "pos", "token", "tag", "predicted")
+    model.save(store)
+    return NaiveBayes.load(store)
+
+
+def _split(sentences: DataFrame) -> tuple[DataFrame, DataFrame]:
+    training = is_training("sentence_id")
+    return sentences.where(training), sentences.where(f"NOT {training}")
 
 
 def entity_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,14 +156,18 @@ def entity_rule_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def learn_word_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Annotated and predicted word classes of the sentences held out from a stored tagger."""
     tagged = load_table(spark, data_dir, "tagged_sentences")
-    held_out = _tag_held_out(annotation.fully_annotated(tagged, "word_classes"), "word_classes")
-    return held_out.withColumnsRenamed({"tag": "word_class", "predicted": "predicted_class"})
+    train, test = _split(annotation.fully_annotated(tagged, "word_classes"))
+    tagger = _stored(spark, tagging.fit_tagger(train, "word_classes"))
+    return tagging.tag_tokens(tagger, test, "sentence_id", "word_classes[pos] AS tag").selectExpr(
+        "sentence_id", "pos", "token", "tag AS word_class", "predicted AS predicted_class"
+    )
 
 
 def learn_entity_chunker(spark: SparkSession, data_dir: str) -> DataFrame:
     """Annotated and predicted name marks of the sentences held out from a stored chunker."""
     tagged = load_table(spark, data_dir, "tagged_sentences")
-    held_out = _tag_held_out(annotation.chunked_sentences(tagged), "marks")
-    return held_out.selectExpr(
-        "sentence_id", "pos", "token", "tag AS bio", "coalesce(predicted, 'O') AS predicted_bio"
+    train, test = _split(annotation.chunked_sentences(tagged))
+    chunker = _stored(spark, chunking.fit_chunker(train))
+    return chunking.mark_tokens(chunker, test, ["sentence_id"], "marks[pos] AS bio").selectExpr(
+        "sentence_id", "pos", "token", "bio", "predicted AS predicted_bio"
     )
