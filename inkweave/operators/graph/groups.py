@@ -1,4 +1,4 @@
-"""Groups within the friend graph, with links taken both ways: islands, circles and cores."""
+"""Groups within the friend graph, with links taken both ways: islands and communities."""
 
 from __future__ import annotations
 
@@ -100,33 +100,3 @@ def communities(network: Network, steps: int = 10) -> DataFrame:
         network.named(sizes, "label", "community_id"),
         "label",
     ).select("user_id", "community_id", "n_members")
-
-
-def core_numbers(network: Network) -> DataFrame:
-    """`(user_id, degree, core_number)`, exactly.
-
-    Each member's bound starts at its degree and falls to the h-index of its neighbours' bounds
-    until none changes (Lü, Zhou, Zhang and Stanley, 2016). Bounds are counted by value first, so a
-    hub's window holds one row per distinct value, not per neighbour.
-    """
-    relay = Relay()
-    bounds = network.members.selectExpr("vertex", "degree AS bound")
-    at_least = F.expr("sum(n) OVER (PARTITION BY vertex ORDER BY bound DESC)")
-    while True:
-        for _ in range(STEPS_PER_STAGE):
-            messages = network.send(bounds, "bound", "target = vertex AS own")
-            bounds = (
-                network.group_by_receiver(messages, "bound")
-                .agg(F.expr("count_if(NOT own) AS n"), F.expr("bool_or(own) AS own"))
-                .withColumn("at_least", at_least)
-                .groupBy("vertex")
-                .agg(
-                    F.expr("max(if(own, bound, 0)) AS before"),
-                    F.expr("max(least(bound, at_least)) AS bound"),
-                )
-            )
-        bounds, totals = relay.advance(bounds, n_changed="count_if(bound != before)")
-        if not totals["n_changed"]:
-            return network.members.join(bounds, "vertex").selectExpr(
-                "user_id", "degree", "bound AS core_number"
-            )

@@ -12,12 +12,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from inkweave.functions.literals import is_one_of
 from inkweave.operators.search.index import SearchIndex, term_frequencies
 from inkweave.plans.joins import lookup, sharded_join
 from inkweave.plans.parallelism import tasks_for
 from inkweave.plans.ranking import by_score, top_k
 from inkweave.plans.staging import stage, stage_with_totals
 
+MAX_PUSHED_TERMS = 1000
 MAX_BROADCAST_TERMS = 250_000
 MAX_UNPRUNED_PRODUCTS = 50_000_000
 PRODUCTS_PER_TASK = 2_000_000
@@ -29,12 +31,14 @@ TIE_MARGIN = 2e-6
 class QueryBatch:
     """Staged query vectors, with the sizes from which the join strategy is chosen.
 
-    `n_products` counts the pairs of a query's term and a posting of that term.
+    `n_products` counts the pairs of a query's term and a posting of that term. `terms` is set for
+    a small batch, to be pushed into the scan of the postings.
     """
 
     vectors: DataFrame
     n_terms: int
     n_products: int
+    terms: frozenset[str] | None
 
     @classmethod
     def of(cls, vectors: DataFrame) -> QueryBatch:
@@ -44,7 +48,10 @@ class QueryBatch:
             n_terms="count(*)",
             n_products="coalesce(sum(df), 0)",
         )
-        return cls(staged, **totals)
+        terms = None
+        if totals["n_terms"] <= MAX_PUSHED_TERMS:
+            terms = frozenset(row.term for row in staged.select("term").collect())
+        return cls(staged, **totals, terms=terms)
 
     @classmethod
     def analyse(cls, index: SearchIndex, queries: DataFrame) -> QueryBatch:
@@ -79,12 +86,13 @@ def query_vectors(index: SearchIndex, queries: DataFrame) -> DataFrame:
     )
 
 
-def _weights_of(index: SearchIndex, vectors: DataFrame) -> DataFrame:
-    """`(term, df, doc_id, weight)` for only the terms that `vectors` use."""
+def _weights_of(index: SearchIndex, batch: QueryBatch, vectors: DataFrame) -> DataFrame:
+    """`(term, df, doc_id, weight)` for only the terms that `vectors`, a part of `batch`, use."""
+    postings = index.postings
+    if batch.terms is not None:
+        postings = postings.where(is_one_of("term", batch.terms))
     asked = vectors.select("term", "df", "idf").distinct()
-    return lookup(index.postings, asked, "term").selectExpr(
-        "term", "df", "doc_id", "tf * idf AS weight"
-    )
+    return lookup(postings, asked, "term").selectExpr("term", "df", "doc_id", "tf * idf AS weight")
 
 
 def best_per_term(weights: DataFrame, k: int = 10) -> DataFrame:
@@ -96,7 +104,7 @@ def best_per_term(weights: DataFrame, k: int = 10) -> DataFrame:
 def single_term_scores(index: SearchIndex, batch: QueryBatch) -> DataFrame:
     """`(query_id, doc_id, score)` for every document that holds a single-term query's term."""
     vectors = batch.vectors.where("mode = 'term'")
-    return batch.meet(vectors, _weights_of(index, vectors)).selectExpr(
+    return batch.meet(vectors, _weights_of(index, batch, vectors)).selectExpr(
         "query_id", "doc_id", "weight AS score"
     )
 
@@ -104,16 +112,17 @@ def single_term_scores(index: SearchIndex, batch: QueryBatch) -> DataFrame:
 def single_term_hits(index: SearchIndex, batch: QueryBatch, k: int = 10) -> DataFrame:
     """`(query_id, rank, doc_id, score)`. Each term is ranked once, however many ask for it."""
     vectors = batch.vectors.where("mode = 'term'")
-    return lookup(vectors, best_per_term(_weights_of(index, vectors), k), "term").selectExpr(
-        "query_id", "rank", "doc_id", "weight AS score"
-    )
+    best = best_per_term(_weights_of(index, batch, vectors), k)
+    return lookup(vectors, best, "term").selectExpr("query_id", "rank", "doc_id", "weight AS score")
 
 
 def _cosine_sides(index: SearchIndex, batch: QueryBatch) -> tuple[DataFrame, DataFrame]:
     """Cosine queries' terms `(query_id, term, df, share)` and their `(term, df, doc_id, unit)`."""
     vectors = batch.vectors.where("mode = 'cosine' AND unit > 0")
-    units = index.normalise(_weights_of(index, vectors)).select("term", "df", "doc_id", "unit")
-    return vectors.selectExpr("query_id", "term", "df", "unit AS share"), units
+    return (
+        vectors.selectExpr("query_id", "term", "df", "unit AS share"),
+        index.normalise(_weights_of(index, batch, vectors)).select("term", "df", "doc_id", "unit"),
+    )
 
 
 def _dot_products(products: DataFrame, *carried: str) -> DataFrame:

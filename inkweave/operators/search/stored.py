@@ -61,10 +61,14 @@ def _corpus_size(store: TableStore, n_docs: int) -> DataFrame:
 def create_index(
     store: TableStore, documents: DataFrame, stop_words: StopWords, with_norms: bool = True
 ) -> None:
-    """Index `(doc_id, text)` into `store` in one commit, replacing any index that is there."""
+    """Index `(doc_id, text)` into `store` in one commit, replacing any index that is there.
+
+    Each file of postings is sorted by term, so that a query can skip all pages but its terms'.
+    """
+    frequencies = term_frequencies(documents, stop_words)
     postings, versions, n_docs = together(
         store.spark,
-        lambda: store.draft("postings", term_frequencies(documents, stop_words)),
+        lambda: store.draft("postings", frequencies.sortWithinPartitions("term")),
         lambda: store.draft("documents", documents.selectExpr("doc_id", *UNCHANGED)),
         documents.count,
     )

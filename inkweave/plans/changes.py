@@ -26,6 +26,11 @@ def rows_with_keys(stored: DataFrame, touched: DataFrame, key: Sequence[str]) ->
     return stored.join(touched.select(*key), list(key), "semi")
 
 
+def rows_since(history: DataFrame, touched: DataFrame, time: str) -> DataFrame:
+    """The rows of `history` from the earliest `time` in `touched` on; older files are skipped."""
+    return history.where(F.col(time) >= touched.select(F.min(time)).scalar())
+
+
 def pending_changes(changes: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
     """Each key's latest change if it is newer than the stored row, with `was_live` added."""
     payload = [column for column in changes.columns if column not in key]

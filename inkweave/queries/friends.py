@@ -8,7 +8,16 @@ from pyspark.sql import functions as F
 from inkweave.functions.sampling import is_training
 from inkweave.jobs import friends as jobs
 from inkweave.operators.classify import logistic
-from inkweave.operators.graph import distances, groups, links, recommend, structure, uptake, walks
+from inkweave.operators.graph import (
+    cores,
+    distances,
+    groups,
+    links,
+    recommend,
+    structure,
+    uptake,
+    walks,
+)
 from inkweave.operators.graph.network import Network
 from inkweave.plans.parallelism import spread
 from inkweave.plans.ranking import last_rows
@@ -164,7 +173,7 @@ def friend_communities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def friend_core_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each person's core number, which tells the tightly knit core from the fringe."""
-    return groups.core_numbers(_neighbours(spark, data_dir))
+    return cores.core_numbers(_neighbours(spark, data_dir))
 
 
 def friend_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,7 +29,6 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.default.parallelism": "3",
             "spark.sql.shuffle.partitions": "3",
-            "spark.driver.memory": "8g",
             "spark.ui.showConsoleProgress": "false",
         },
     )

@@ -5,7 +5,7 @@ from datetime import timedelta
 import pytest
 
 from inkweave.jobs import friends as jobs
-from inkweave.operators.graph import distances, groups, recommend, stored, structure, walks
+from inkweave.operators.graph import cores, distances, groups, recommend, stored, structure, walks
 from inkweave.operators.graph import network as layout
 from inkweave.operators.graph.links import follower_pages, list_entries
 from inkweave.operators.graph.network import Network
@@ -93,7 +93,8 @@ def test_paged_hubs_give_the_same_groups_and_distances(awkward_lists, monkeypatc
     assert not network.balanced
     assert network.pages.count() > network.n_members
     assert rows_of(groups.communities(network, steps=3)) == brute_force.communities(graph, steps=3)
-    assert rows_of(groups.core_numbers(network)) == brute_force.core_numbers(graph)
+    step_by_step = cores.core_numbers(network, max_links_in_task=0)
+    assert rows_of(step_by_step) == brute_force.core_numbers(graph)
     level_by_level = distances.separation(network, max_links_in_task=0)
     assert rows_of(level_by_level) == brute_force.separation(graph)
 
@@ -115,6 +116,7 @@ def test_a_long_chain_is_followed_to_its_end(spark):
     assert rows_of(groups.components(chain)) == brute_force.components(graph)
     network = Network.build(chain, directed=False)
     assert rows_of(distances.separation(network)) == brute_force.separation(graph)
+    assert rows_of(cores.core_numbers(network)) == brute_force.core_numbers(graph)
 
 
 def test_late_and_repeated_events_change_nothing(spark, table, tmp_path):

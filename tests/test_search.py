@@ -70,6 +70,14 @@ def test_a_stored_index_answers_without_its_corpus(spark, files, tmp_path):
     assert report_rows(report) == REPORT
 
 
+def test_the_terms_of_a_small_batch_reach_the_scan_of_the_postings(spark, table, tmp_path, capsys):
+    store = TableStore(spark, tmp_path)
+    stored.create_index(store, table(DOCUMENTS, (1, "robot dog"), (2, "cat")), [])
+    hits = ranking.best_hits(stored.load_index(store), table(QUERIES, (0, "dog robot")))
+    hits.explain("formatted")
+    assert "PushedFilters: [In(term, [dog,robot])" in capsys.readouterr().out
+
+
 def test_a_term_in_every_document_weighs_nothing_but_still_matches(table):
     index = SearchIndex.build(table(DOCUMENTS, (9, "film reel"), (10, "film reel noir")), [])
     assert {row[:2] for row in rows_of(index.units().where("unit > 0"))} == {(10, "noir")}
@@ -81,6 +89,7 @@ def test_a_term_in_every_document_weighs_nothing_but_still_matches(table):
 
 @pytest.mark.parametrize("data", ["sf0.01", "awkward"])
 def test_the_plans_for_large_batches_rank_the_same(spark, data_dir, monkeypatch, as_on_a_cluster):
+    monkeypatch.setattr(ranking, "MAX_PUSHED_TERMS", 0)
     monkeypatch.setattr(ranking, "MAX_BROADCAST_TERMS", 0)
     monkeypatch.setattr(ranking, "MAX_UNPRUNED_PRODUCTS", 0)
     monkeypatch.setattr(joins, "SHARD_ROWS", 4)
