@@ -110,9 +110,10 @@ def tag_tokens(sentences: DataFrame, stop_words: StopWords) -> DataFrame:
         WHEN tag != 'PROPN' THEN 'O'
         WHEN {is_name("get(tokens, pos - 1)", "pos - 1")} THEN 'I'
         ELSE 'B' END"""
+    # Every sentence has a token. A plain explode would add a filter that tokenises it again.
     return (
         lookup(tokenised, attested, ["book_id", "word"], "left")
-        .selectExpr("*", "posexplode(tokens) AS (pos, token)")
+        .selectExpr("*", "posexplode_outer(tokens) AS (pos, token)")
         .withColumn("tag", F.expr(tag))
         .selectExpr(
             "book_id", "sent_no", "CAST(pos AS bigint) AS pos", "token", "tag", f"{bio} AS bio"

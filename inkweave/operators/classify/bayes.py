@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from inkweave.functions.literals import double_literal, text_array
-from inkweave.plans.joins import lookup
+from inkweave.plans.joins import vocabulary_lookup
 from inkweave.plans.staging import stage_with_totals
 from inkweave.sources.store import TableStore
 from inkweave.sources.tables import small_table
@@ -189,6 +189,7 @@ class NaiveBayes:
         keys = [column for column in texts.columns if column != "terms"]
         logs = self.counts.selectExpr(
             "term",
+            f"aggregate(n, 0D, (total, count) -> total + count) / {sum(self.n_tokens)}D AS share",
             *(f"ln({self.likelihood(label)}) AS log_{label}" for label in self.trained_labels),
         )
         scores = [
@@ -197,8 +198,9 @@ class NaiveBayes:
             else double_literal(None)
             for label in self.labels
         ]
+        occurrences = texts.selectExpr(*keys, "explode_outer(terms) AS term")
         return (
-            lookup(texts.selectExpr(*keys, "explode_outer(terms) AS term"), logs, "term", "left")
+            vocabulary_lookup(occurrences, logs, "share", self.n_terms, "left")
             .groupBy(*keys)
             .agg(F.expr(f"{_array(scores)} AS scores"))
         )

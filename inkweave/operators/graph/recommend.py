@@ -12,11 +12,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from inkweave.operators.graph.links import degree_changes, sum_degrees
+from inkweave.operators.graph.paths import exclude_friends, mutual_counts, two_hop_paths
 from inkweave.plans.joins import lookup
 from inkweave.plans.parallelism import spread, tasks_for
 from inkweave.plans.ranking import Order, by_score, number_rows, top_k
 from inkweave.plans.staging import stage, stage_with_totals
 
+# Lists are handled in pages of about this many friends. A hub is a user with several pages.
 PAGE_SIZE = 512
 PATHS_PER_TASK = 1_000_000
 MAX_DIRECT_HUB_PATHS = 20_000_000
@@ -24,6 +26,7 @@ MAX_HUBS_PER_CIRCLE = 16
 # A tallied path is sorted, stored and joined, which costs about as much as this many direct ones.
 TALLY_COST = 8
 COLUMNS = ("user_id", "rank", "candidate_id", "mutual")
+# What every row on its way to a user carries: who asks, and how the answer is put together.
 ASKER = ("user_id", "n_pages", "circle")
 
 
@@ -44,24 +47,6 @@ WEIGHTED_MEASURES = PLAIN_MEASURES | {
 }
 
 
-def two_hop_paths(own_links: DataFrame, links: DataFrame) -> DataFrame:
-    """The distinct `(user_id, via_id, candidate_id)` that continue `own_links`, except back."""
-    first = own_links.selectExpr("user_id", "friend_id AS via_id")
-    second = links.selectExpr("user_id AS via_id", "friend_id AS candidate_id")
-    return lookup(second, first, "via_id").where("candidate_id != user_id").distinct()
-
-
-def mutual_counts(paths: DataFrame) -> DataFrame:
-    """`(user_id, candidate_id, mutual)` from `two_hop_paths`."""
-    return paths.groupBy("user_id", "candidate_id").agg(F.expr("count(*) AS mutual"))
-
-
-def exclude_friends(candidates: DataFrame, links: DataFrame) -> DataFrame:
-    """The rows of `candidates` whose user does not list the candidate yet."""
-    friends = links.selectExpr("user_id", "friend_id AS candidate_id")
-    return candidates.join(friends, ["user_id", "candidate_id"], "anti")
-
-
 def recommend_for(links: DataFrame, users: DataFrame, k: int = 10) -> DataFrame:
     """`(user_id, rank, candidate_id, mutual)` for a few `users`, by two scans of the links."""
     own_links = stage(links.join(users, "user_id", "semi").distinct())
@@ -69,18 +54,10 @@ def recommend_for(links: DataFrame, users: DataFrame, k: int = 10) -> DataFrame:
     return top_k(unknown, ["user_id"], _best_first(PLAIN_MEASURES), k).select(*COLUMNS)
 
 
-def count_two_hop_paths(edges: DataFrame, excluded: str = "0") -> DataFrame:
-    """`(user_id, n_paths)`: how many `two_hop_paths` each user has, without listing them.
-
-    `edges` are distinct `(user_id, friend_id, is_returned)`. The SQL `excluded` may give, for each
-    edge, a number of paths to leave out.
-    """
-    onward = edges.groupBy(F.expr("user_id AS friend_id")).agg(F.expr("count(*) AS n_onward"))
-    return (
-        lookup(edges, onward, "friend_id", "left")
-        .groupBy("user_id")
-        .agg(F.expr(f"sum(coalesce(n_onward, 0) - int(is_returned) - {excluded}) AS n_paths"))
-    )
+def _links_near(links: DataFrame, users: DataFrame) -> DataFrame:
+    """The links of `users` and of their friends: all that their recommendations depend on."""
+    friends = lookup(links, users, "user_id", "semi").select("friend_id")
+    return stage(lookup(links, stage(users.union(friends).distinct()), "user_id", "semi"))
 
 
 def _hubs(links: DataFrame, page_size: int) -> DataFrame:
@@ -124,7 +101,8 @@ def _circles(links: DataFrame, hubs: DataFrame) -> DataFrame:
     """`(user_id, circle, hubs)`: the set of hubs whose tally it pays each user most to share.
 
     The sets on offer are the user's longest hub list, the two longest, and so on. A longer set
-    spares the user more paths, but fewer users share the cost of its tally.
+    spares the user more paths, but fewer users share the cost of its tally. A list too long for
+    one task is tallied even for a single user.
     """
     followed = lookup(links, hubs.selectExpr("user_id AS friend_id", "n_friends"), "friend_id")
     longest_first = [F.desc("n_friends"), "friend_id"]
@@ -135,14 +113,16 @@ def _circles(links: DataFrame, hubs: DataFrame) -> DataFrame:
             "user_id",
             f"collect_list(friend_id) {so_far} AS hubs",
             f"sum(n_friends) {so_far} AS spared",
+            f"count_if(n_friends > {PATHS_PER_TASK}) {so_far} AS n_too_long",
         )
         .withColumn("circle", F.expr("unhex(md5(to_json(hubs)))"))
     )
+    saving = f"spared * (1 - {TALLY_COST} / n_users)"
     return (
         lookup(options, options.groupBy("circle").agg(F.expr("count(*) AS n_users")), "circle")
-        .where(f"n_users > {TALLY_COST}")
+        .where(f"n_too_long > 0 OR {saving} > 0")
         .groupBy("user_id")
-        .agg(F.expr(f"max(struct(spared * (1 - {TALLY_COST} / n_users), circle, hubs)) AS best"))
+        .agg(F.expr(f"max(struct(n_too_long, {saving}, circle, hubs)) AS best"))
         .select("user_id", "best.circle", "best.hubs")
     )
 
@@ -235,6 +215,8 @@ def recommend_all(
     for the whole circle, so only the top of the tally can matter. No list is shortened.
     """
     measures = WEIGHTED_MEASURES if weighted else PLAIN_MEASURES
+    if users is not None:
+        links = _links_near(links, users)
     hubs, through_hubs = stage_with_totals(
         _hubs(links, page_size), n="coalesce(sum(double(n_friends) * n_listed_by), 0)"
     )
@@ -243,7 +225,7 @@ def recommend_all(
     )
     offers, askers = _offers(pages, numbered=weighted), spread(pages, "user_id", "friends")
     if users is not None:
-        askers = askers.join(users, "user_id", "semi")
+        askers = lookup(askers, users, "user_id", "semi")
 
     if through_hubs["n"] <= MAX_DIRECT_HUB_PATHS:
         parcels = _parcels(askers.withColumn("circle", F.lit(0)), offers, "friends")

@@ -12,10 +12,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from inkweave.functions.text import StopWords, is_term, plain_words
-from inkweave.plans.joins import lookup
+from inkweave.plans.joins import lookup, vocabulary_lookup
 from inkweave.plans.parallelism import together
 from inkweave.plans.ranking import by_score, top_k
-from inkweave.plans.staging import stage
+from inkweave.plans.staging import stage, stage_with_totals
+
+WEIGHT = "tf * idf AS weight"
+UNIT = "if(norm > 0, weight / norm, 0) AS unit"
+SIZE_TOTALS = {"n_terms": "count(*)", "n_postings": "coalesce(sum(df), 0)"}
 
 
 def term_occurrences(texts: DataFrame, stop_words: StopWords, *keep: str) -> DataFrame:
@@ -27,7 +31,8 @@ def term_occurrences(texts: DataFrame, stop_words: StopWords, *keep: str) -> Dat
 
 def term_frequencies(texts: DataFrame, stop_words: StopWords, key: str = "doc_id") -> DataFrame:
     """`(key, term, tf)` for texts `(key, text)` with unique keys."""
-    return term_occurrences(texts, stop_words, key).groupBy(key, "term").agg(F.expr("count(*) tf"))
+    occurrences = term_occurrences(texts, stop_words, key)
+    return occurrences.groupBy(key, "term").agg(F.expr("count(*) AS tf"))
 
 
 def term_statistics(postings: DataFrame) -> DataFrame:
@@ -40,7 +45,8 @@ class SearchIndex:
     """`postings (doc_id, term, tf)`, `terms (term, df, n)` and the number of documents.
 
     `n_docs` includes documents without terms. Queries are analysed with the same `stop_words` as
-    the documents. `stored_norms`, if present, spares them a pass over all postings.
+    the documents. `stored_norms`, if present, spares them a pass over all postings. `size` holds
+    the numbers of terms and postings if they are already known.
     """
 
     postings: DataFrame
@@ -48,6 +54,7 @@ class SearchIndex:
     n_docs: int
     stop_words: StopWords
     stored_norms: DataFrame | None = None
+    size: tuple[int, int] | None = None
 
     @classmethod
     def build(cls, documents: DataFrame, stop_words: StopWords) -> SearchIndex:
@@ -57,7 +64,8 @@ class SearchIndex:
             lambda: stage(term_frequencies(documents, stop_words)),
             documents.count,
         )
-        return cls(postings, stage(term_statistics(postings)), n_docs, stop_words)
+        terms, size = stage_with_totals(term_statistics(postings), **SIZE_TOTALS)
+        return cls(postings, terms, n_docs, stop_words, size=(size["n_terms"], size["n_postings"]))
 
     @classmethod
     def single_use(cls, documents: DataFrame, stop_words: StopWords) -> SearchIndex:
@@ -71,13 +79,14 @@ class SearchIndex:
 
     def weigh(self, frequencies: DataFrame) -> DataFrame:
         """Add `df`, `idf` and `weight` to rows with `term` and `tf`; unknown terms are dropped."""
-        return lookup(frequencies, self.dictionary().drop("n"), "term").withColumn(
-            "weight", F.expr("tf * idf")
-        )
+        return lookup(frequencies, self.dictionary().drop("n"), "term").selectExpr("*", WEIGHT)
 
     def weights(self) -> DataFrame:
         """`(term, doc_id, tf, df, idf, weight)`."""
-        return self.weigh(self.postings)
+        n_terms, n_postings = self.size or self.terms.selectExpr(*SIZE_TOTALS.values()).first()
+        dictionary = self.dictionary().drop("n")
+        known = vocabulary_lookup(self.postings, dictionary, f"df / {n_postings}", n_terms)
+        return known.selectExpr("*", WEIGHT)
 
     def norms(self) -> DataFrame:
         """`(doc_id, norm)`: the Euclidean length of the weights of each document with terms."""
@@ -86,14 +95,17 @@ class SearchIndex:
         return self.weights().groupBy("doc_id").agg(F.expr("sqrt(sum(weight * weight)) AS norm"))
 
     def normalise(self, weights: DataFrame) -> DataFrame:
-        """Add `unit` to rows with `doc_id` and `weight`: the weight over the document's norm."""
-        return lookup(weights, self.norms(), "doc_id").withColumn(
-            "unit", F.expr("if(norm > 0, weight / norm, 0)")
-        )
+        """Add `norm` and `unit` to some of the rows of `weights()`."""
+        return weights.join(self.norms(), "doc_id").selectExpr("*", UNIT)
 
     def units(self) -> DataFrame:
-        """`weights()` with `norm` and `unit`. A document whose weights are all 0 has units of 0."""
-        return self.normalise(self.weights())
+        """`(doc_id, term, tf, weight, unit)`. A document whose weights are all 0 has units of 0."""
+        if self.stored_norms is not None:
+            units = self.normalise(self.weights())
+        else:
+            norm = "sqrt(sum(weight * weight) OVER (PARTITION BY doc_id)) AS norm"
+            units = self.weights().selectExpr("*", norm).selectExpr("*", UNIT)
+        return units.select("doc_id", "term", "tf", "weight", "unit")
 
 
 def document_vectors(index: SearchIndex) -> DataFrame:

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SHARD_ROWS = 2048
-MAX_BROADCAST_ROWS = 500_000
+MAX_BROADCAST_CELLS = 2_000_000
+MAX_BROADCAST_TERM_LENGTH = 64
 
 
 def _as_list(keys: str | Sequence[str]) -> list[str]:
@@ -34,12 +35,30 @@ def lookup(
     )
 
 
+def vocabulary_lookup(
+    facts: DataFrame, table: DataFrame, share: str, n_terms: int, how: str = "inner"
+) -> DataFrame:
+    """`lookup` on `term` in a table of `n_terms` rows; the SQL `share` sums to 1 over that table.
+
+    Word frequencies are steep, so in a large vocabulary the few frequent terms are broadcast and
+    only the occurrences of rare ones are shuffled. That also leaves no hot key. At most `n` terms
+    can have a share of `1 / n`, which bounds the broadcast. `facts` is then read twice.
+    """
+    max_rows = MAX_BROADCAST_CELLS // len(table.columns)
+    if n_terms <= max_rows:
+        return lookup(facts, table, "term", how)
+    is_frequent = f"({share}) * {max_rows} >= 1 AND length(term) <= {MAX_BROADCAST_TERM_LENGTH}"
+    frequent = F.broadcast(table.where(is_frequent))
+    rare = lookup(facts.join(frequent, "term", "anti"), table, "term", how)
+    return rare.unionByName(facts.join(frequent, "term"))
+
+
 def sized(rows: DataFrame, n_rows: int) -> DataFrame:
     """Mark a join side of `n_rows` narrow rows for broadcast if few, and for a shuffle if not.
 
     For exploded rows, which Spark would size by the table they came from.
     """
-    return rows.hint("broadcast" if n_rows <= MAX_BROADCAST_ROWS else "merge")
+    return rows.hint("broadcast" if n_rows * len(rows.columns) <= MAX_BROADCAST_CELLS else "merge")
 
 
 def sharded_join(

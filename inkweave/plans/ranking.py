@@ -45,7 +45,8 @@ def number_rows(
     """Number all rows of each group consecutively from `start`; `order` must leave no ties.
 
     The rows are range-sorted, so a large group spans many tasks. Each task numbers its own rows,
-    and a window over one summary row per task and group supplies the offsets.
+    and a window over one summary row per task and group supplies the offsets. Without groups
+    there are only as many offsets as tasks, and they are broadcast.
     """
     rows = stage(
         frame.orderBy(*group, *order).selectExpr(
@@ -60,6 +61,8 @@ def number_rows(
             *group, "_task", f"sum(_rows) OVER ({within} ORDER BY _task) - _rows - _first AS _shift"
         )
     )
+    if not group:
+        shifts = F.broadcast(shifts)
     return lookup(rows, shifts, [*group, "_task"]).select(
         *frame.columns, F.expr(f"_serial + _shift + {start} AS {name}")
     )
@@ -86,4 +89,4 @@ def totals_before(frame: DataFrame, key: str, position: str, **totals: str) -> D
         f"coalesce({name}, 0) + {sum_before(column, f'{key}, _section', position)} AS {name}"
         for name, column in totals.items()
     )
-    return lookup(rows, carried, [key, "_section"], "left").selectExpr(*frame.columns, *running)
+    return rows.join(carried, [key, "_section"], "left").selectExpr(*frame.columns, *running)

@@ -13,6 +13,7 @@ from inkweave.operators.graph import (
     distances,
     groups,
     links,
+    paths,
     recommend,
     structure,
     uptake,
@@ -82,7 +83,7 @@ def sample_users(spark: SparkSession, data_dir: str) -> DataFrame:
 def two_hop_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many friend-of-friend paths start at each user."""
     pairs = stage(links.neighbour_pairs(_lists(spark, data_dir)))
-    return recommend.count_two_hop_paths(links.links_of_pairs(pairs))
+    return paths.count_two_hop_paths(links.links_of_pairs(pairs))
 
 
 def mutual_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +93,7 @@ def mutual_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exclude_friends(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each user's friend-of-friend paths end at someone who is not a friend yet."""
-    return recommend.count_two_hop_paths(stage(mutual_counts(spark, data_dir)), excluded="mutual")
+    return paths.count_two_hop_paths(stage(mutual_counts(spark, data_dir)), excluded="mutual")
 
 
 def top_candidates(spark: SparkSession, data_dir: str) -> DataFrame:

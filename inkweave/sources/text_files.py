@@ -32,7 +32,7 @@ def read_lines(spark: SparkSession, location: str, file_id: str = FILE_PATH) ->
             "line",
         )
     )
-    splits = (
+    splits = stage(
         scanned.groupBy("file_id", "split")
         .agg(F.expr("count(*) AS n"), F.expr("min(serial) AS first"))
         .selectExpr(

@@ -9,6 +9,7 @@ from inkweave.jobs import spam as jobs
 from inkweave.operators.classify import logistic
 from inkweave.operators.classify.bayes import NaiveBayes
 from inkweave.operators.classify.messages import MessageSet, SpamFilter
+from inkweave.plans import joins
 from inkweave.queries import messages as queries
 from inkweave.queries import messages_sql
 from inkweave.sources.store import TableStore
@@ -68,6 +69,12 @@ def test_token_likelihoods_equal_mllibs(training):
         assert row.p == pytest.approx(np.exp(theta[row.label, counter.vocabulary.index(row.term)]))
 
 
+def test_a_vocabulary_too_large_to_broadcast_scores_the_same(spark, data_dirs, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_CELLS", 200)
+    scores = queries.score_matrix(spark, data_dirs["awkward"])
+    assert_matches_sql(scores, messages_sql.SCORE_MATRIX, data_dirs["awkward"])
+
+
 def test_ties_go_to_the_chosen_end(table):
     model = NaiveBayes.fit(table("label int, terms array<string>", (0, ["a"]), (1, ["b"])), "xy")
     unknown = table("id int, terms array<string>", (1, ["z"]))

@@ -72,6 +72,14 @@ def test_two_hubs_of_everyone_do_not_pair_everyone(spark):
     ]
 
 
+def test_a_list_too_long_for_a_task_is_tallied_for_a_single_follower(spark, monkeypatch):
+    monkeypatch.setattr(recommend, "MAX_DIRECT_HUB_PATHS", 0)
+    monkeypatch.setattr(recommend, "PATHS_PER_TASK", 400)
+    links = spark.range(100, 600).selectExpr("stack(2, 'fan', 'hub', 'hub', string(id))")
+    best = recommend.recommend_all(links.toDF("user_id", "friend_id").distinct(), k=2, page_size=4)
+    assert rows_of(best) == [("fan", 1, "100", 1), ("fan", 2, "101", 1)]
+
+
 def test_long_lists_give_the_same_mutual_friends(awkward_lists, data_dirs, monkeypatch):
     monkeypatch.setattr(joins, "SHARD_ROWS", 2)
     mutual = structure.mutual_friends(awkward_lists, max_list_in_row=2)

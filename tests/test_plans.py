@@ -76,6 +76,18 @@ def test_lookup_splits_a_hot_key_even_against_a_fresh_aggregate(spark, configure
     assert joined.count() == 30_000
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_only_frequent_terms_of_a_large_vocabulary_are_broadcast(
+    spark, monkeypatch, as_on_a_cluster, how
+):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_CELLS", 20)
+    words = spark.range(300).selectExpr("id", "if(id % 3 = 0, 'hot', string(id % 70)) AS term")
+    vocabulary = words.where("term != '5'").groupBy("term").count()
+    joined = joins.vocabulary_lookup(words, vocabulary, "count / 300", n_terms=70, how=how)
+    assert rows_of(joined) == rows_of(words.join(vocabulary, "term", how))
+    assert "BroadcastHashJoin" in final_plan(joined)
+
+
 def test_sharded_join_is_complete_and_spreads_a_hot_group(spark, monkeypatch, as_on_a_cluster):
     monkeypatch.setattr(joins, "SHARD_ROWS", 5)
     members = spark.range(60).selectExpr("id AS member", "0 AS k", "60 AS size")

@@ -93,6 +93,7 @@ def test_the_plans_for_large_batches_rank_the_same(spark, data_dir, monkeypatch,
     monkeypatch.setattr(ranking, "MAX_BROADCAST_TERMS", 0)
     monkeypatch.setattr(ranking, "MAX_UNPRUNED_PRODUCTS", 0)
     monkeypatch.setattr(joins, "SHARD_ROWS", 4)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_CELLS", 100)
     assert_matches_sql(queries.search(spark, data_dir), search_sql.SEARCH, data_dir)
 
 
