@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from inkweave.functions.sampling import is_training
 from inkweave.functions.text import tokens_of
-from inkweave.operators.books import annotation, chunking, entities, names, text
+from inkweave.operators.books import annotation, entities, names, text
+from inkweave.operators.books.chunking import Chunker
 from inkweave.operators.books.sentence_models import english_model
+from inkweave.operators.classify import tagging
 from inkweave.operators.classify.bayes import NaiveBayes
 from inkweave.plans.staging import temporary_stages
 from inkweave.sources import inputs
@@ -30,12 +33,40 @@ def rank_names(
         return _store_ranking(entities.library_totals(counts), output)
 
 
+def _split(sentences: DataFrame) -> tuple[DataFrame, DataFrame]:
+    training = is_training("sentence_id")
+    return sentences.where(training), sentences.where(f"NOT {training}")
+
+
+def evaluate_word_tagger(spark: SparkSession, sentences: str, output: str) -> DataFrame:
+    """Store a word-class tagger of 70% of the hand-annotated sentences, and tag the rest."""
+    store, tagged = TableStore(spark, output), read_parquet(spark, sentences, "tagged_sentences")
+    train, test = _split(annotation.fully_annotated(tagged, "word_classes"))
+    with temporary_stages(spark):
+        tagging.fit_tagger(train, "word_classes").save(store)
+    held_out = tagging.tag_tokens(
+        NaiveBayes.load(store), test, "sentence_id", "word_classes[pos] AS word_class"
+    ).selectExpr("sentence_id", "pos", "token", "word_class", "predicted AS predicted_class")
+    return store.commit({"held_out": held_out}).read("held_out")
+
+
+def evaluate_chunker(spark: SparkSession, sentences: str, output: str) -> DataFrame:
+    """Store a chunker of 70% of the hand-annotated sentences, and mark the names in the rest."""
+    store, tagged = TableStore(spark, output), read_parquet(spark, sentences, "tagged_sentences")
+    train, test = _split(annotation.chunked_sentences(tagged))
+    with temporary_stages(spark):
+        Chunker.fit(train).save(store)
+    marked = Chunker.load(store).mark_tokens(test, ["sentence_id"], "marks[pos] AS bio")
+    held_out = marked.selectExpr("sentence_id", "pos", "token", "bio", "predicted AS predicted_bio")
+    return store.commit({"held_out": held_out}).read("held_out")
+
+
 def train_chunker(spark: SparkSession, sentences: str, output: str) -> DataFrame:
-    """Learn to mark names from a table of hand-annotated sentences, and store the model."""
+    """Learn to mark names from all hand-annotated sentences, and store the model."""
     store = TableStore(spark, output)
     with temporary_stages(spark):
         examples = annotation.chunked_sentences(read_parquet(spark, sentences, "tagged_sentences"))
-        chunking.fit_chunker(examples).save(store, unsplit_tokens=chunking.unsplit_tokens(examples))
+        Chunker.fit(examples).save(store)
     return store.read("classes")
 
 
@@ -51,8 +82,5 @@ def rank_names_by_model(
             marked = annotation.annotate(tokenised, english_model)
             mentions = annotation.marked_mentions(marked, keys)
         else:
-            stored = TableStore(spark, chunker)
-            tokens = tokens_of("sentence", stored.properties["unsplit_tokens"])
-            tokenised = sentences.selectExpr(*keys, f"{tokens} AS tokens")
-            mentions = chunking.find_mentions(NaiveBayes.load(stored), tokenised, keys)
+            mentions = Chunker.load(TableStore(spark, chunker)).find_mentions(sentences, keys)
         return _store_ranking(mentions.groupBy("entity").agg(F.expr("count(*) AS n")), output)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from inkweave.functions.sampling import DEFAULT_SEED, TRAIN_PERCENT
+from inkweave.operators.classify import logistic
 from inkweave.operators.classify.evaluation import accuracy_report
 from inkweave.operators.classify.messages import MessageSet, SpamFilter, assign_split
 from inkweave.plans.staging import stage, temporary_stages
@@ -33,6 +34,24 @@ def evaluate_filter(
         return TableStore(spark, output).commit(tables).read("accuracy")
 
 
+def evaluate_logistic_filter(
+    spark: SparkSession, messages: str, output: str, stop_words: str | None = None
+) -> DataFrame:
+    """Store a logistic regression on 70% of the labelled messages, and score the rest.
+
+    The output's property `model` names the saved MLlib pipeline.
+    """
+    store = TableStore(spark, output)
+    with temporary_stages(spark):
+        parsed = inputs.read_messages(spark, messages)
+        prepared = MessageSet.prepare(parsed.accepted, inputs.read_stop_words(spark, stop_words))
+        train, test = prepared.split()
+        saved = store.new_attachment("model")
+        held_out = logistic.predict(logistic.fit_on_terms(train, saved), test).drop("terms")
+        tables = {"held_out": held_out, **inputs.quarantine(messages=parsed)}
+        return store.commit(tables, model=saved).read("held_out")
+
+
 def train_filter(
     spark: SparkSession,
     messages: str,

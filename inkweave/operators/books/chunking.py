@@ -8,14 +8,17 @@ is easier to tell from a token's surroundings than where a name begins: `of` alw
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from inkweave.functions.text import TOKEN, wholly_matches
+from inkweave.functions.text import TOKEN, tokens_of, wholly_matches
 from inkweave.operators.books.annotation import marked_mentions
 from inkweave.operators.classify.bayes import NaiveBayes
 from inkweave.operators.classify.tagging import fit_tagger, tag_tokens
+from inkweave.plans.parallelism import together
+from inkweave.sources.store import TableStore
 
 ROLES = """transform(marks, (mark, i) -> CASE
     WHEN mark = 'O' THEN 'outside'
@@ -23,12 +26,7 @@ ROLES = """transform(marks, (mark, i) -> CASE
     ELSE 'ends' END)"""
 
 
-def fit_chunker(sentences: DataFrame) -> NaiveBayes:
-    """Learn the role of each token from the `marks` B, I and O."""
-    return fit_tagger(sentences.selectExpr("tokens", f"{ROLES} AS roles"), "roles")
-
-
-def unsplit_tokens(sentences: DataFrame, n: int = 50) -> list[str]:
+def _unsplit_tokens(sentences: DataFrame, n: int = 50) -> list[str]:
     """The `n` commonest annotated tokens, like `Mr.`, that `tokens_of` would otherwise split."""
     commonest = (
         sentences.selectExpr("explode(tokens) AS token")
@@ -50,20 +48,45 @@ def _with_marks(roles: DataFrame, keys: Sequence[str]) -> DataFrame:
     return roles.withColumn("predicted", F.expr(mark))
 
 
-def mark_tokens(
-    chunker: NaiveBayes, sentences: DataFrame, keys: Sequence[str], *columns: str
-) -> DataFrame:
-    """`(*keys, *columns, pos, token, predicted)`, where the prediction is B, I or O."""
-    return _with_marks(tag_tokens(chunker, sentences, *keys, *columns), keys)
-
-
-def find_mentions(chunker: NaiveBayes, sentences: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """`(*keys, entity)` for each predicted name. Only the tokens of names are put together."""
-    inside = tag_tokens(chunker, sentences, *keys).where("predicted != 'outside'")
-    names = (
-        _with_marks(inside, keys)
-        .groupBy(*keys)
-        .agg(F.expr("sort_array(collect_list(struct(pos, token, predicted))) AS marked"))
-        .selectExpr(*keys, "marked.token AS tokens", "marked.predicted AS marks")
-    )
-    return marked_mentions(names, keys).drop("pos")
+@dataclass(frozen=True)
+class Chunker:
+    """A tagger of token roles, and the tokens that its training sentences leave unsplit."""
+
+    tagger: NaiveBayes
+    unsplit_tokens: list[str]
+
+    @classmethod
+    def fit(cls, sentences: DataFrame) -> Chunker:
+        """Learn from `tokens` and their `marks` B, I and O."""
+        return cls(
+            *together(
+                sentences.sparkSession,
+                lambda: fit_tagger(sentences.selectExpr("tokens", f"{ROLES} AS roles"), "roles"),
+                lambda: _unsplit_tokens(sentences),
+            )
+        )
+
+    @classmethod
+    def load(cls, store: TableStore) -> Chunker:
+        """The chunker that `save` left in `store`."""
+        return cls(NaiveBayes.load(store), store.properties["unsplit_tokens"])
+
+    def save(self, store: TableStore) -> None:
+        """Commit the chunker to `store`, replacing any that is there."""
+        self.tagger.save(store, unsplit_tokens=self.unsplit_tokens)
+
+    def mark_tokens(self, sentences: DataFrame, keys: Sequence[str], *columns: str) -> DataFrame:
+        """`(*keys, *columns, pos, token, predicted)` for `tokens`; the prediction is B, I or O."""
+        return _with_marks(tag_tokens(self.tagger, sentences, *keys, *columns), keys)
+
+    def find_mentions(self, sentences: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """`(*keys, entity)` for each name in the text column `sentence`."""
+        tokens = tokens_of("sentence", self.unsplit_tokens)
+        roles = tag_tokens(self.tagger, sentences.selectExpr(*keys, f"{tokens} AS tokens"), *keys)
+        names = (
+            _with_marks(roles.where("predicted != 'outside'"), keys)
+            .groupBy(*keys)
+            .agg(F.expr("sort_array(collect_list(struct(pos, token, predicted))) AS marked"))
+            .selectExpr(*keys, "marked.token AS tokens", "marked.predicted AS marks")
+        )
+        return marked_mentions(names, keys).drop("pos")

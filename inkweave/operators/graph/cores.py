@@ -60,11 +60,11 @@ def _follow_cascades(network: Network, bounds: DataFrame, max_links_in_task: int
         .where(f"weakened AND n_links <= {max_links_in_task}")
         .selectExpr("level AS bound")
     )
-    offers = network.send(bounds, "vertex AS supporter", "bound AS strength")
+    enquiries = network.send(lookup(bounds, unsettled, "bound"), "vertex AS member", "bound")
     fallen = (
-        lookup(offers, lookup(bounds, unsettled, "bound"), "vertex")
+        lookup(enquiries, bounds.selectExpr("vertex", "bound AS strength"), "vertex")
         .where("strength >= bound")
-        .select("vertex", "supporter", "bound")
+        .selectExpr("member AS vertex", "vertex AS supporter", "bound")
         .groupBy("bound")
         .applyInArrow(_unsupported, "vertex bigint")
     )

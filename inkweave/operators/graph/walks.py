@@ -21,12 +21,12 @@ WALKS_PER_PASS = 32
 INERTIA = 0.1
 
 
-def pagerank(network: Network, damping: float = 0.85, tolerance: float = 0.005) -> DataFrame:
+def pagerank(network: Network, damping: float = 0.85, tolerance: float = 0.004) -> DataFrame:
     """`(user_id, score)`, summing to 1. Members without links pass their score to everyone.
 
     Spreading those scores evenly only rescales the solution, so it is left to one division at the
     end. The loop stops when no score's last relative change, continued as a geometric series,
-    amounts to `tolerance`.
+    amounts to `tolerance`. The division can at worst double that error.
     """
     flow = f"if(target = vertex, {INERTIA}D * score, {damping * (1 - INERTIA)}D * score / degree)"
     restart = (1 - damping) * (1 - INERTIA)

@@ -6,14 +6,10 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from inkweave.functions.sampling import is_training
 from inkweave.jobs import books as jobs
-from inkweave.operators.books import annotation, chunking, entities, names, text
+from inkweave.operators.books import annotation, entities, names, text
 from inkweave.operators.books.sentence_models import capitalisation_model
-from inkweave.operators.classify import tagging
-from inkweave.operators.classify.bayes import NaiveBayes
 from inkweave.plans.staging import new_folder
-from inkweave.sources.store import TableStore
 from inkweave.sources.tables import load_stop_words, load_table, table_path
 
 
@@ -25,17 +21,6 @@ def _mention_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return names.count_mentions(_passages(spark, data_dir), load_stop_words(spark, data_dir))
 
 
-def _stored(spark: SparkSession, model: NaiveBayes) -> NaiveBayes:
-    store = TableStore(spark, new_folder(spark, "tagger"))
-    model.save(store)
-    return NaiveBayes.load(store)
-
-
-def _split(sentences: DataFrame) -> tuple[DataFrame, DataFrame]:
-    training = is_training("sentence_id")
-    return sentences.where(training), sentences.where(f"NOT {training}")
-
-
 def entity_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """All names in the books, ranked by their mentions and written to a folder."""
     return jobs.rank_names(
@@ -155,19 +140,11 @@ def entity_rule_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def learn_word_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Annotated and predicted word classes of the sentences held out from a stored tagger."""
-    tagged = load_table(spark, data_dir, "tagged_sentences")
-    train, test = _split(annotation.fully_annotated(tagged, "word_classes"))
-    tagger = _stored(spark, tagging.fit_tagger(train, "word_classes"))
-    return tagging.tag_tokens(tagger, test, "sentence_id", "word_classes[pos] AS tag").selectExpr(
-        "sentence_id", "pos", "token", "tag AS word_class", "predicted AS predicted_class"
-    )
+    sentences = table_path(data_dir, "tagged_sentences")
+    return jobs.evaluate_word_tagger(spark, sentences, new_folder(spark, "tagger"))
 
 
 def learn_entity_chunker(spark: SparkSession, data_dir: str) -> DataFrame:
     """Annotated and predicted name marks of the sentences held out from a stored chunker."""
-    tagged = load_table(spark, data_dir, "tagged_sentences")
-    train, test = _split(annotation.chunked_sentences(tagged))
-    chunker = _stored(spark, chunking.fit_chunker(train))
-    return chunking.mark_tokens(chunker, test, ["sentence_id"], "marks[pos] AS bio").selectExpr(
-        "sentence_id", "pos", "token", "bio", "predicted AS predicted_bio"
-    )
+    sentences = table_path(data_dir, "tagged_sentences")
+    return jobs.evaluate_chunker(spark, sentences, new_folder(spark, "chunker"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from inkweave.functions.text import message_tokens_of
 from inkweave.jobs import spam as jobs
-from inkweave.operators.classify import evaluation, genres, logistic, messages, senders
+from inkweave.operators.classify import evaluation, genres, messages, senders
 from inkweave.operators.classify.bayes import NaiveBayes
 from inkweave.operators.classify.messages import BOTH_SCORES, MessageSet
 from inkweave.operators.classify.self_training import self_trained_scores
@@ -227,9 +227,12 @@ def self_trained_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def learn_spam_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out spam probabilities from a stored logistic regression, a rival to Naive Bayes."""
-    train, test = _prepared(spark, data_dir).split()
-    model = logistic.fit_on_terms(train, new_folder(spark, "logistic-filter"))
-    return logistic.predict(model, test).drop("terms")
+    return jobs.evaluate_logistic_filter(
+        spark,
+        messages=table_path(data_dir, "text_messages"),
+        output=new_folder(spark, "logistic-filter"),
+        stop_words=table_path(data_dir, "stop_words"),
+    )
 
 
 def spam_sender_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,8 @@ DEFAULT_SETTINGS = {
 SINGLE_MACHINE_SETTINGS = {
     "spark.driver.memory": "8g",
     "spark.driver.extraJavaOptions": (
-        "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=512m"
+        "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseParallelGC -XX:+UseTransparentHugePages "
+        "-XX:ReservedCodeCacheSize=512m"
     ),
     "spark.sql.shuffle.partitions": str(os.cpu_count() or 1),
     "spark.sql.artifact.isolation.enabled": "false",

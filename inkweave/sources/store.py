@@ -114,6 +114,10 @@ class TableStore:
         self._state = state
         return self
 
+    def new_attachment(self, name: str) -> str:
+        """An unused path in this folder for something that is no table, such as an MLlib model."""
+        return f"{self.folder}/_{name}/{uuid.uuid4().hex}"
+
     def obsolete_parts(self) -> list[str]:
         """Data folders that the current version does not use: superseded, or never committed."""
         used = {part for table in self._state["tables"].values() for part in table["parts"]}

@@ -1,5 +1,5 @@
 """Structured Streaming jobs that keep stored tables current.
 
-Rows may arrive days late or twice, and must still count exactly once. So no job sets a watermark:
+Events may arrive days late or twice, and must still count exactly once. So no job sets a watermark:
 results are corrected in the store instead of being closed.
 """

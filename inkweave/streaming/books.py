@@ -23,7 +23,10 @@ def read_entity_counts(store: TableStore) -> DataFrame:
 def track_entities(
     uploads: DataFrame, stop_words: StopWords, store: TableStore, every: str | None = None
 ) -> StreamingQuery:
-    """Add the names in each arriving book, one row of the uploads, to the stored counts."""
+    """Add the names in each arriving book, one row of the uploads, to the stored counts.
+
+    File ids are unique, so a book that is sent again arrives under a new id and counts again.
+    """
 
     def changes_for(books: DataFrame) -> Changes:
         counts = count_mentions(split_whole_books(spread(books, "book_id")), stop_words)

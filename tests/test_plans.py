@@ -5,6 +5,7 @@ from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from inkweave.plans import joins
@@ -38,6 +39,18 @@ def test_totals_of_an_empty_stage(spark):
     assert totals == {"n": 0, "top": None}
 
 
+def test_tasks_that_die_halfway_do_not_disturb_totals_or_numbers(spark, as_on_a_cluster):
+    def die_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("executor lost")
+
+    rows = spark.range(0, 90, 1, 3).mapInArrow(die_once, "id bigint")
+    staged, totals = stage_with_totals(rows, n="count(*)")
+    assert staged.count() == totals["n"] == 90
+    assert rows_of(number_rows(rows, ["id"], "n")) == [(n, n) for n in range(90)]
+
+
 def test_only_tables_staged_within_a_scope_are_removed(spark):
     kept = folder_of(stage(spark.range(3)))
     with temporary_stages(spark):

@@ -15,7 +15,7 @@ from inkweave.queries import search as queries
 from inkweave.queries import search_sql
 from inkweave.sources.store import TableStore
 from inkweave.sources.tables import load_stop_words, load_table
-from tests.awkward import START
+from tests.awkward import START, write_table
 from tests.comparison import assert_matches_sql, assert_same_rows, rows_of
 
 DOCUMENTS = "doc_id bigint, text string"
@@ -62,10 +62,12 @@ def test_searching_text_files(spark, files, tmp_path):
     ]
 
 
-def test_a_stored_index_answers_without_its_corpus(spark, files, tmp_path):
+def test_a_stored_index_is_refreshed_and_answers_without_its_corpus(spark, files, tmp_path):
     index = str(tmp_path / "index")
     jobs.build_index(spark, files.pop("corpus"), index)
     (tmp_path / "corpus").write_text("")
+    write_table(tmp_path / "edits.parquet", "summary_edits", [(1, 5, "upsert", "War, cat", START)])
+    jobs.refresh_index(spark, str(tmp_path / "edits.parquet"), index)
     report = jobs.search_index(spark, index, **files, output=str(tmp_path / "out"))
     assert report_rows(report) == REPORT
 
