@@ -25,5 +25,8 @@ def predict_held_out_genres(
     training = is_training("doc_id")
     model = fit_named_classes(examples.where(training), "genre", denominator="tokens")
     return model.predict(examples.where(f"NOT {training}"), ties="first").selectExpr(
-        "doc_id", "genre", "predicted_category AS predicted_genre", "get(scores, prediction) score"
+        "doc_id",
+        "genre",
+        "predicted_category AS predicted_genre",
+        "get(scores, prediction) AS score",
     )

@@ -33,39 +33,40 @@ def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"user_id": list(parent), "label": [root(node) for node in parent]})
 
 
+def _merge_neighbours(edges: DataFrame, salt: int) -> DataFrame:
+    """`(user_id, label)`: whichever of the member and its neighbours has the lowest salted hash."""
+    own, other = (f"xxhash64({salt}, {end})" for end in ("user_id", "friend_id"))
+    return (
+        edges.selectExpr("stack(2, user_id, friend_id, friend_id, user_id) AS (user_id, friend_id)")
+        .groupBy("user_id")
+        .agg(F.expr(f"if(min({other}) < {own}, min_by(friend_id, {other}), user_id) AS label"))
+    )
+
+
+def _edges_between_labels(edges: DataFrame, labels: DataFrame) -> DataFrame:
+    ends = lookup(lookup(edges, labels, "user_id"), labels.toDF("friend_id", "far"), "friend_id")
+    return (
+        ends.where("label != far")
+        .selectExpr("least(label, far) AS user_id", "greatest(label, far) AS friend_id")
+        .distinct()
+    )
+
+
 def components(friend_lists: DataFrame, max_edges_in_task: int = MAX_EDGES_IN_TASK) -> DataFrame:
     """`(user_id, component_id, n_members)`; a component is named after its smallest id.
 
-    The graph is contracted repeatedly (Bögeholz, Brand and Todor, 2020): each member merges into
-    the neighbour, or itself, with the lowest hash, which is drawn afresh each time. That takes a
-    logarithmic number of passes even on long chains. Once at most `max_edges_in_task` edges are
-    left between the merged groups, one task joins them up.
+    The graph is shrunk repeatedly by merging each member into a randomly ranked neighbour
+    (Bögeholz, Brand and Todor, 2020), which takes a logarithmic number of passes even on long
+    chains. Once at most `max_edges_in_task` edges are left between the merged groups, one task
+    joins them up.
     """
-    edges = list_entries(friend_lists)
-    loners = friend_lists.selectExpr("user_id", "user_id")
+    # An edge from each user to itself keeps the loners in the first pass.
+    edges = list_entries(friend_lists).union(friend_lists.select("user_id", "user_id"))
     merges: list[DataFrame] = []
     while True:
-        around = edges.selectExpr(
-            "stack(2, user_id, friend_id, friend_id, user_id) AS (user_id, friend_id)"
-        )
-        if not merges:
-            around = around.union(loners)
-        own, other = (f"xxhash64({len(merges)}, {end})" for end in ("user_id", "friend_id"))
-        merged = stage(
-            around.groupBy("user_id").agg(
-                F.expr(f"if(min({other}) < {own}, min_by(friend_id, {other}), user_id) AS label")
-            )
-        )
-        merges.append(merged)
-        ends = lookup(edges, merged, "user_id")
-        ends = lookup(ends, merged.toDF("friend_id", "far"), "friend_id")
-        edges, left = stage_with_totals(
-            ends.where("label != far")
-            .selectExpr("least(label, far) AS user_id", "greatest(label, far) AS friend_id")
-            .distinct(),
-            n_edges="count(*)",
-        )
-        if left["n_edges"] <= max_edges_in_task:
+        merges.append(stage(_merge_neighbours(edges, salt=len(merges))))
+        edges, left = stage_with_totals(_edges_between_labels(edges, merges[-1]), n="count(*)")
+        if left["n"] <= max_edges_in_task:
             break
 
     labels = edges.coalesce(1).mapInArrow(_union_find, "user_id string, label string")

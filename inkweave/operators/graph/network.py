@@ -65,7 +65,8 @@ class Network:
             lookup(lookup(arcs, targets, "friend_id"), members, "user_id")
             .select("vertex", "degree", "target")
             .union(members.select("vertex", "degree", "vertex"))
-            .groupBy("vertex", F.expr(f"pmod(hash(target), {_n_pages('vertex')}) page"), "degree")
+            .withColumn("page", F.expr(f"pmod(hash(target), {_n_pages('vertex')})"))
+            .groupBy("vertex", "page", "degree")
             .agg(F.expr("collect_set(target) AS targets"))
         )
         balanced = not directed and totals["max_degree"] < MAX_BALANCED_DEGREE

@@ -86,7 +86,9 @@ def _offers(pages: DataFrame, numbered: bool) -> DataFrame:
     If `numbered`, `via_no` sorts like the length of the list and then the id. Aggregating that
     number instead of the pair spares a sort of all paths.
     """
-    hub_degrees = pages.where("n_pages > 1").groupBy("user_id").agg(F.expr("sum(size(friends)) n"))
+    hub_degrees = (
+        pages.where("n_pages > 1").groupBy("user_id").agg(F.expr("sum(size(friends)) AS n"))
+    )
     sized = lookup(pages, hub_degrees, "user_id", "left").withColumn(
         "degree", F.expr("coalesce(n, size(friends))")
     )
@@ -133,7 +135,7 @@ def _aggregates(measures: dict[str, Measure]) -> list[Column]:
 
 def _tallies(circles: DataFrame, offers: DataFrame, measures: dict[str, Measure]) -> DataFrame:
     """`(circle, candidate_id, *measures, place)`: everyone a circle's hubs list, best first."""
-    hubs = circles.select("circle", "hubs").distinct().selectExpr("circle", "explode(hubs) via_id")
+    hubs = circles.selectExpr("circle", "explode(hubs) AS via_id").distinct()
     pages, size = stage_with_totals(
         lookup(offers, hubs, "via_id"), n_paths="coalesce(sum(size(candidates)), 0)"
     )

@@ -14,50 +14,55 @@ from inkweave.plans.staging import stage
 MAX_LIST_IN_ROW = 256
 
 
-def mutual_friends(friend_lists: DataFrame, max_list_in_row: int = MAX_LIST_IN_ROW) -> DataFrame:
-    """`(user_a, user_b, n_mutual, mutual_ids)` for each pair of users who list each other.
+def _with_degrees(pairs: DataFrame, degrees: DataFrame) -> DataFrame:
+    """Add `degree_a` and `degree_b` to rows with `user_a` and `user_b`."""
+    for side in "ab":
+        pairs = lookup(pairs, degrees.toDF(f"user_{side}", f"degree_{side}"), f"user_{side}")
+    return pairs
 
-    Two short lists are intersected as arrays. A long list is never copied to its pairs: the
-    entries of the pair's shorter list are looked up among its links.
-    """
-    pairs = stage(neighbour_pairs(friend_lists))
-    links = links_of_pairs(pairs).drop("is_returned")
-    degrees = stage(links.groupBy("user_id").agg(F.expr("count(*) AS degree")))
-    links = lookup(links, degrees, "user_id")
-    short_lists = (
-        links.where(f"degree <= {max_list_in_row}")
-        .groupBy("user_id")
-        .agg(F.collect_list("friend_id"))
-    )
 
-    friends = pairs.where("a_lists_b AND b_lists_a").select("user_a", "user_b")
+def _intersect_lists(pairs: DataFrame, short_links: DataFrame) -> DataFrame:
+    """`(user_a, user_b, ids)` by putting both whole lists beside the pair."""
+    lists = short_links.groupBy("user_id").agg(F.collect_list("friend_id"))
     for side in "ab":
-        friends = lookup(friends, degrees.toDF(f"user_{side}", f"degree_{side}"), f"user_{side}")
-    both_short = f"greatest(degree_a, degree_b) <= {max_list_in_row}"
+        pairs = pairs.join(lists.toDF(f"user_{side}", f"list_{side}"), f"user_{side}")
+    return pairs.selectExpr("user_a", "user_b", "array_intersect(list_a, list_b) AS ids")
 
-    intersected = friends.where(both_short)
-    for side in "ab":
-        lists = short_lists.toDF(f"user_{side}", f"list_{side}")
-        intersected = intersected.join(lists, f"user_{side}")
-    intersected = intersected.selectExpr("user_a", "user_b", "array_intersect(list_a, list_b) ids")
 
-    uneven = friends.where(f"NOT {both_short}").selectExpr(
+def _probe_lists(pairs: DataFrame, links: DataFrame, long_links: DataFrame) -> DataFrame:
+    """`(user_a, user_b, ids)` by looking each entry of the shorter list up in the longer one."""
+    shorter_first = pairs.selectExpr(
         "user_a",
         "user_b",
         "if(degree_a <= degree_b, user_a, user_b) AS user_id",
         "if(degree_a <= degree_b, user_b, user_a) AS other_id",
         "least(degree_a, degree_b) AS degree",
     )
-    probes = sharded_join(uneven, links, "user_id", size="degree", member="friend_id")
-    long_lists = links.where(f"degree > {max_list_in_row}").selectExpr(
-        "user_id AS other_id", "friend_id", "friend_id AS shared_id"
-    )
-    probed = (
-        probes.join(long_lists, ["other_id", "friend_id"], "left")
+    entries = long_links.selectExpr("user_id AS other_id", "friend_id", "friend_id AS shared_id")
+    return (
+        sharded_join(shorter_first, links, "user_id", size="degree", member="friend_id")
+        .join(entries, ["other_id", "friend_id"], "left")
         .groupBy("user_a", "user_b")
-        .agg(F.collect_list("shared_id"))
+        .agg(F.expr("collect_list(shared_id) AS ids"))
     )
-    return intersected.union(probed).selectExpr(
+
+
+def mutual_friends(friend_lists: DataFrame, max_list_in_row: int = MAX_LIST_IN_ROW) -> DataFrame:
+    """`(user_a, user_b, n_mutual, mutual_ids)` for each pair of users who list each other.
+
+    Two short lists are intersected as arrays. A long list is never copied to its pairs.
+    """
+    pairs = stage(neighbour_pairs(friend_lists))
+    links = links_of_pairs(pairs).drop("is_returned")
+    degrees = stage(links.groupBy("user_id").agg(F.expr("count(*) AS degree")))
+    links = lookup(links, degrees, "user_id")
+    friends = _with_degrees(pairs.where("a_lists_b AND b_lists_a"), degrees)
+    is_short = F.col("degree") <= max_list_in_row
+    both_short = F.greatest("degree_a", "degree_b") <= max_list_in_row
+    shared = _intersect_lists(friends.where(both_short), links.where(is_short)).union(
+        _probe_lists(friends.where(~both_short), links, links.where(~is_short))
+    )
+    return shared.selectExpr(
         "user_a", "user_b", "CAST(size(ids) AS bigint) AS n_mutual", "sort_array(ids) AS mutual_ids"
     )
 
@@ -76,12 +81,10 @@ def _triangles(pairs: DataFrame, degrees: DataFrame) -> DataFrame:
     Each edge points to its end of higher degree. No member then points to more than the square
     root of twice the edges, however many list them.
     """
-    for side in "ab":
-        pairs = lookup(pairs, degrees.toDF(f"user_{side}", f"degree_{side}"), f"user_{side}")
     upward = stage(
-        pairs.groupBy(F.expr("if(degree_a <= degree_b, user_a, user_b) AS low")).agg(
-            F.expr("collect_list(if(degree_a <= degree_b, user_b, user_a)) AS above_low")
-        )
+        _with_degrees(pairs, degrees)
+        .groupBy(F.expr("if(degree_a <= degree_b, user_a, user_b) AS low"))
+        .agg(F.expr("collect_list(if(degree_a <= degree_b, user_b, user_a)) AS above_low"))
     )
     return lookup(
         upward.selectExpr("*", "explode(above_low) AS middle"),

@@ -66,8 +66,9 @@ def suggest_spellings(log: DataFrame, terms: DataFrame, stop_words: StopWords) -
     replacement away, or null if there is none.
     """
     searches = log.selectExpr("search_id", "query_text AS text").distinct()
+    distinct_terms = f"array_distinct({search_terms_of('text', stop_words)})"
     unknown, size = stage_with_totals(
-        searches.selectExpr(f"explode(array_distinct({search_terms_of('text', stop_words)})) term")
+        searches.selectExpr(f"explode({distinct_terms}) AS term")
         .groupBy("term")
         .agg(F.expr("count(*) AS n_searches"))
         .join(terms, "term", "anti"),

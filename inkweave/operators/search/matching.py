@@ -44,10 +44,9 @@ def match_phrases(documents: DataFrame, queries: DataFrame) -> DataFrame:
     matches at each position on which all its tiles agree. Overlapping matches all count.
     """
     patterns, askers = _patterns(queries, words_of("text"), min_words=2)
+    shifts = "transform(sequence(0, size(words) - 1, 2), i -> least(i, size(words) - 2))"
     tiles = patterns.selectExpr(
-        "*",
-        "(size(words) + 1) DIV 2 AS n_tiles",
-        "explode(transform(sequence(0, size(words) - 1, 2), i -> least(i, size(words) - 2))) shift",
+        "*", "(size(words) + 1) DIV 2 AS n_tiles", f"explode({shifts}) AS shift"
     ).selectExpr("pattern", "n_tiles", "shift", "words[shift] AS word", "words[shift + 1] AS next")
     word_pairs = (
         documents.selectExpr("doc_id", f"{words_of('text')} AS words")

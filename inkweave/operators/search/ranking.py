@@ -126,7 +126,8 @@ def _cosine_sides(index: SearchIndex, batch: QueryBatch) -> tuple[DataFrame, Dat
 
 
 def _dot_products(products: DataFrame, *carried: str) -> DataFrame:
-    return products.groupBy("query_id", "doc_id", *carried).agg(F.expr("sum(share * unit) score"))
+    pairs = products.groupBy("query_id", "doc_id", *carried)
+    return pairs.agg(F.expr("sum(share * unit) AS score"))
 
 
 def cosine_scores(index: SearchIndex, batch: QueryBatch) -> DataFrame:
@@ -134,37 +135,39 @@ def cosine_scores(index: SearchIndex, batch: QueryBatch) -> DataFrame:
     return _dot_products(batch.meet(*_cosine_sides(index, batch)))
 
 
-def _contending_scores(index: SearchIndex, batch: QueryBatch, k: int) -> DataFrame:
-    """Exact cosines for at least all documents that can reach a query's first `k` places.
-
-    This is MaxScore (Turtle and Flood, 1995) as joins. Each term's best `k` postings give a floor
-    under the `k`-th score. The commonest terms of a query, as long as together they cannot lift a
-    document to that floor, find no candidates; they only complete the scores of those found.
-    """
-    terms, units = _cosine_sides(index, batch)
-    units = stage(units)
+def _with_score_bounds(terms: DataFrame, units: DataFrame, k: int) -> DataFrame:
+    """Add to each query term the `floor` under its query's `k`-th score, the `ceiling` over what it
+    and all commoner terms can add, and the query's `slack`: the highest ceiling below the floor."""
     champions = stage(top_k(units.drop("df"), ["term"], [F.desc("unit"), "doc_id"], k))
     floors = (
         top_k(_dot_products(lookup(terms, champions, "term")), ["query_id"], [F.desc("score")], k)
         .where(f"rank = {k}")
         .selectExpr("query_id", f"score - {TIE_MARGIN} AS floor")
     )
-    peaks = champions.where("rank = 1").selectExpr("term", "unit AS peak")
-    terms = stage(
-        lookup(terms, peaks, "term")
+    ceiling = "sum(share * peak) OVER (PARTITION BY query_id ORDER BY df DESC, term)"
+    slack = "max(if(ceiling < floor, ceiling, 0)) OVER (PARTITION BY query_id)"
+    return (
+        lookup(terms, champions.where("rank = 1").selectExpr("term", "unit AS peak"), "term")
         .join(floors, "query_id", "left")
         .fillna(0.0, ["floor"])
-        .selectExpr(
-            "*", "sum(share * peak) OVER (PARTITION BY query_id ORDER BY df DESC, term) AS ceiling"
-        )
-        .selectExpr("*", "max(if(ceiling < floor, ceiling, 0)) OVER (PARTITION BY query_id) slack")
+        .withColumn("ceiling", F.expr(ceiling))
+        .withColumn("slack", F.expr(slack))
     )
+
+
+def _contending_scores(index: SearchIndex, batch: QueryBatch, k: int) -> DataFrame:
+    """Exact cosines for at least all documents that can reach a query's first `k` places.
+
+    This is MaxScore (Turtle and Flood, 1995) as joins. Each term's best `k` postings give a floor
+    under the `k`-th score. The commonest terms of a query, as long as together they cannot lift a
+    document to that floor, find no candidates; they only complete the scores of those found.
+    """
+    terms, units = _cosine_sides(index, batch)
+    units = stage(units)
+    terms = stage(_with_score_bounds(terms, units, k))
     leading = terms.where("ceiling >= floor").selectExpr("*", "floor - slack AS needed")
-    found = stage(
-        _dot_products(batch.meet(leading, units), "needed")
-        .where("score >= needed")
-        .drop("needed")
-    )
+    partial_scores = _dot_products(batch.meet(leading, units), "needed")
+    found = stage(partial_scores.where("score >= needed").drop("needed"))
     rest = lookup(found.drop("score"), terms.where("ceiling < floor").drop("df"), "query_id")
     completions = lookup(rest, units, ["term", "doc_id"])
     return (

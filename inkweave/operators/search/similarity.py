@@ -20,9 +20,8 @@ AUDITED_DOCUMENTS = 100
 POSTINGS_PER_TASK = 200_000
 
 
-def _unit_vectors(index: SearchIndex) -> DataFrame:
-    """`(doc_id, norm, entries)` for non-zero vectors; entries are `(df, term, tf, weight)`, rarest
-    term first."""
+def _weight_vectors(index: SearchIndex) -> DataFrame:
+    """`(doc_id, norm, entries)` for non-zero vectors, with sorted `(df, term, tf, weight)`."""
     return (
         index.weights()
         .where("weight > 0")
@@ -71,16 +70,21 @@ def _promising_pairs(vectors: DataFrame, threshold: float) -> DataFrame:
             """sqrt(sum(weight * weight) OVER (PARTITION BY doc_id ORDER BY df DESC, term DESC))
                 / norm AS tail""",
         )
-        .where(f"tail >= {cutoff}")
+        .where(f"tail >= {cutoff} AND df > 1")
+        .drop("df")
     )
-    left, right = (
-        prefixes.toDF(f"doc_{side}", "term", "df", f"unit_{side}", f"tail_{side}") for side in "ab"
+    crowds = prefixes.groupBy("term").agg(F.expr("count(*) AS crowd")).where("crowd > 1")
+    sized = lookup(prefixes, crowds, "term").select("term", "crowd", "doc_id", "unit", "tail")
+    longer, shorter = (
+        sized.toDF("term", "crowd", f"doc_{side}", f"unit_{side}", f"tail_{side}") for side in "12"
     )
-    return (
-        sharded_join(left, right, "term", size="df", member="doc_b")
-        .where(f"doc_a < doc_b AND tail_a * tail_b >= {cutoff}")
-        .groupBy("doc_a", "doc_b")
-        .agg(F.expr("sum(unit_a * unit_b) AS rare_part"))
+    longer = longer.where(f"tail_1 * tail_1 >= {cutoff}")
+    return stage(
+        sharded_join(longer, shorter, "term", size="crowd", member="doc_2")
+        .where(f"tail_1 * tail_2 >= {cutoff}")
+        .where("tail_1 > tail_2 OR (tail_1 = tail_2 AND doc_1 < doc_2)")
+        .groupBy(F.expr("least(doc_1, doc_2) AS doc_a"), F.expr("greatest(doc_1, doc_2) AS doc_b"))
+        .agg(F.expr("sum(unit_1 * unit_2) AS rare_part"))
         .where(f"rare_part >= {threshold - cutoff - TIE_MARGIN}")
     )
 
@@ -93,7 +97,7 @@ def similar_groups(index: SearchIndex, threshold: float = 0.5) -> tuple[DataFram
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
-    vectors = stage(_unit_vectors(index).selectExpr("*", "sha2(to_json(entries), 256) AS digest"))
+    vectors = stage(_weight_vectors(index).selectExpr("*", "sha2(to_json(entries), 256) AS digest"))
     groups = stage(
         vectors.groupBy("digest").agg(
             F.expr("min(doc_id) AS group_id"), F.expr("count(*) AS n_copies")
@@ -156,7 +160,7 @@ def nearest_neighbours(index: SearchIndex, k: int = 10, quality: float = 0.95) -
     """
     spark = index.postings.sparkSession
     vectors, totals = stage_with_totals(
-        _unit_vectors(index), n_postings="coalesce(sum(size(entries)), 0)"
+        _weight_vectors(index), n_postings="coalesce(sum(size(entries)), 0)"
     )
     units = (
         spread(vectors, "doc_id")

@@ -51,7 +51,8 @@ def merge_edits(store: TableStore, edits: DataFrame) -> None:
 
 def read_corpus(store: TableStore) -> DataFrame:
     """`(doc_id, text, edit_id)` of a stored corpus; `edit_id` is null for unedited documents."""
-    return store.read("documents").where("live").selectExpr("doc_id", "text", "version.id edit_id")
+    documents = store.read("documents").where("live")
+    return documents.selectExpr("doc_id", "text", "version.id AS edit_id")
 
 
 def _corpus_size(store: TableStore, n_docs: int) -> DataFrame:
