@@ -94,8 +94,9 @@ def refresh_recommendations(store: TableStore, events: DataFrame) -> None:
         flips = pending.where("live != was_live")
         kept = store.read("links").where("live").join(flips, LINK_KEY, "anti")
         links = kept.select(*LINK_KEY).union(flips.where("live").select(*LINK_KEY))
-        watchers = lookup(links, flips.selectExpr("user_id AS friend_id"), "friend_id", "semi")
-        affected = stage(watchers.select("user_id").union(flips.select("user_id")).distinct())
+        changed = flips.select("user_id").distinct()
+        watchers = lookup(links, changed.toDF("friend_id"), "friend_id", "semi")
+        affected = stage(watchers.select("user_id").union(changed).distinct())
 
         def side(places: DataFrame, name: str) -> DataFrame:
             return places.selectExpr(

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from inkweave.operators.classify import logistic
-from inkweave.operators.graph.links import degrees, directed_links, list_entries
+from inkweave.operators.graph.links import degrees, directed_links
 from inkweave.operators.graph.stored import LINK_KEY, additions
 from inkweave.plans.joins import lookup
 from inkweave.sources.tables import small_table
@@ -33,7 +33,7 @@ def hit_rate(
     """
     new_links = (
         additions(events)
-        .join(list_entries(friend_lists), LINK_KEY, "anti")
+        .join(directed_links(friend_lists), LINK_KEY, "anti")
         .selectExpr("user_id", "friend_id AS candidate_id", "true AS is_new")
         .distinct()
     )

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from inkweave.plans.joins import lookup
 from inkweave.plans.staging import stage
 
 UNCHANGED = ("true AS live", "CAST(NULL AS struct<at: timestamp, id: bigint>) AS version")
@@ -23,7 +24,7 @@ def version_of(time: str, change_id: str) -> str:
 
 def rows_with_keys(stored: DataFrame, touched: DataFrame, key: Sequence[str]) -> DataFrame:
     """The stored rows whose key is in `touched`. A small batch only scans the stored table."""
-    return stored.join(touched.select(*key), list(key), "semi")
+    return lookup(stored, touched.select(*key).distinct(), key, "semi")
 
 
 def rows_since(history: DataFrame, touched: DataFrame, time: str) -> DataFrame:

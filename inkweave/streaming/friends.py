@@ -15,6 +15,7 @@ from inkweave.plans.changes import rows_since, rows_with_keys, updated_counts
 from inkweave.plans.joins import lookup
 from inkweave.plans.staging import stage
 from inkweave.sources.store import Append, Changes, TableStore, Upsert
+from inkweave.streaming.redelivery import first_deliveries
 from inkweave.streaming.runner import start_stream
 
 FOLLOW_UP_SCHEMA = (
@@ -105,12 +106,11 @@ def track_follow_ups(
     )
     sent = messages.selectExpr(
         "false", "message_id", "sender_id", "recipient_id", "unix_micros(sent_at)"
-    )
+    ).toDF(*added.columns)
     slot = f"(at - pmod(at, {span})) DIV {span}"
     fresh = (
-        added.union(sent)
-        .dropna()
-        .dropDuplicates(["is_event", "id"])
+        first_deliveries(added, "id")
+        .union(first_deliveries(sent.dropna(), "id"))
         .selectExpr("*", f"explode(sequence({slot} - int(NOT is_event), {slot})) AS slot")
     )
 

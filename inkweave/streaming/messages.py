@@ -15,6 +15,7 @@ from inkweave.plans.joins import lookup
 from inkweave.plans.staging import stage
 from inkweave.sources.store import Append, Changes, TableStore, Upsert
 from inkweave.sources.tables import small_table
+from inkweave.streaming.redelivery import first_deliveries
 from inkweave.streaming.runner import start_stream
 
 DELIVERY_SCHEMA = "message_id bigint, message string, predicted_category string"
@@ -48,7 +49,7 @@ def deliver_messages(
             for category in categories
         }
 
-    fresh = messages.select("message_id", "message").dropDuplicates(["message_id"])
+    fresh = messages.select("message_id", "message").transform(first_deliveries, "message_id")
     return start_stream(fresh, store, changes_for, every)
 
 
@@ -71,7 +72,7 @@ def track_word_counts(
     counts = (
         messages.where(IS_LABELLED)
         .select("message_id", "category", "message")
-        .dropDuplicates(["message_id"])
+        .transform(first_deliveries, "message_id")
         .selectExpr("category", f"{message_terms(stop_words)} AS terms")
         .selectExpr(
             "category", "size(terms) AS n_occurrences", f"posexplode({entries}) AS (pos, term)"

@@ -16,6 +16,7 @@ from inkweave.plans.changes import rows_with_keys
 from inkweave.plans.joins import lookup
 from inkweave.plans.ranking import top_k
 from inkweave.sources.store import Append, Changes, TableStore, Upsert
+from inkweave.streaming.redelivery import first_deliveries
 from inkweave.streaming.runner import start_stream
 
 
@@ -43,7 +44,7 @@ def answer_searches(
     terms = search_terms_of("coalesce(query_text, '')", index.stop_words)
     fresh = (
         searches.select("search_id", "query_text")
-        .dropDuplicates(["search_id"])
+        .transform(first_deliveries, "search_id")
         .selectExpr("search_id", f"array_join(sort_array({terms}), ' ') AS text")
         .selectExpr("*", "unhex(sha2(text, 256)) AS query_id")
     )
@@ -71,7 +72,7 @@ def raise_alerts(
     fresh = (
         edits.where(f"{stored.VALID_EDIT} AND change_kind = 'upsert'")
         .selectExpr("edit_id", "movie_id", "edited_at", "summary AS text")
-        .dropDuplicates(["edit_id"])
+        .transform(first_deliveries, "edit_id")
     )
     return start_stream(fresh, store, changes_for, every)
 
@@ -107,7 +108,7 @@ def track_trends(
     counts = (
         searches.where("searched_at IS NOT NULL")
         .select("search_id", "searched_at", "query_text")
-        .dropDuplicates(["search_id"])
+        .transform(first_deliveries, "search_id")
         .selectExpr("searched_at", f"explode({terms}) AS term")
         .groupBy(F.window("searched_at", window, slide), "term")
         .count()

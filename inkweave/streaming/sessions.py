@@ -20,6 +20,7 @@ from inkweave.plans.changes import rows_since, rows_with_keys
 from inkweave.plans.joins import lookup
 from inkweave.plans.staging import stage
 from inkweave.sources.store import Append, Changes, TableStore, Upsert
+from inkweave.streaming.redelivery import first_deliveries
 from inkweave.streaming.runner import start_stream
 
 SESSION_KEY = ["user_id", "session_start"]
@@ -99,7 +100,7 @@ def track_sessions(
 
     fresh = (
         searches.where("user_id IS NOT NULL AND searched_at IS NOT NULL")
-        .dropDuplicates(["search_id"])
+        .transform(first_deliveries, "search_id")
         .selectExpr("*", f"{slot_of('searched_at')} AS slot")
     )
     return start_stream(fresh, store, changes_for, every)
