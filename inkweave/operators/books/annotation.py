@@ -12,6 +12,7 @@ from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 from inkweave.functions.spans import marks_of, span_text, spans_of
 from inkweave.functions.text import StopWords, looks_like_name
 from inkweave.plans.joins import lookup
+from inkweave.plans.parallelism import spread_groups
 
 SentenceModel = Callable[[list[str | None]], Sequence[tuple[str, str]]]
 """Maps the tokens of one sentence to one `(tag, span mark)` pair each."""
@@ -48,7 +49,8 @@ def annotate(sentences: DataFrame, load_model: Callable[[], SentenceModel]) -> D
 def fully_annotated(tagged: DataFrame, annotation: str) -> DataFrame:
     """Distinct `(sentence_id, tokens, <annotation>)` where every token has its annotation."""
     return (
-        tagged.select("sentence_id", "tokens", annotation)
+        spread_groups(tagged, "sentence_id")
+        .select("sentence_id", "tokens", annotation)
         .where(f"""
             array_size(tokens) = array_size({annotation})
             AND NOT exists(concat(tokens, {annotation}), element -> element IS NULL)""")

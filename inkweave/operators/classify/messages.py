@@ -11,7 +11,7 @@ from inkweave.functions.literals import text_array
 from inkweave.functions.sampling import DEFAULT_SEED, TRAIN_PERCENT, bucket_of, is_training
 from inkweave.functions.text import StopWords, message_tokens_of, without_stop_words
 from inkweave.operators.classify.bayes import NaiveBayes
-from inkweave.plans.parallelism import together
+from inkweave.plans.parallelism import spread_groups, together
 from inkweave.plans.ranking import number_rows
 from inkweave.plans.staging import stage
 from inkweave.sources.store import TableStore
@@ -51,11 +51,11 @@ class MessageSet:
     @classmethod
     def prepare(cls, messages: DataFrame, stop_words: StopWords, n_classes: int = 2) -> MessageSet:
         """Analyse each message once. Categories are ranked before termless messages are dropped."""
-        distinct = messages.select("message_id", "category", "message").distinct()
+        used = spread_groups(messages, "message_id").select("message_id", "category", "message")
         terms = f"{message_terms(stop_words)} AS terms"
         analysed, categories = together(
             messages.sparkSession,
-            lambda: stage(distinct.selectExpr("message_id", "category", terms)),
+            lambda: stage(used.distinct().selectExpr("message_id", "category", terms)),
             lambda: commonest_categories(messages, n_classes),
         )
         return cls(analysed, categories)

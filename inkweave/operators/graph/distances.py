@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from inkweave.operators.graph.network import Network
-from inkweave.plans.parallelism import spread
+from inkweave.plans.parallelism import spread, spread_groups
 from inkweave.plans.staging import Relay, stage_with_totals
 from inkweave.sources.tables import small_table
 
@@ -103,7 +103,7 @@ def separation(network: Network, max_links_in_task: int = MAX_LINKS_IN_TASK) ->
 def _neighbourhoods(network: Network) -> DataFrame:
     """`(vertex, sketch)`: a HyperLogLog sketch of each member and its neighbours."""
     return (
-        spread(network.pages, "vertex")
+        spread_groups(network.pages, "vertex")
         .selectExpr("vertex", "explode(targets) AS target")
         .groupBy("vertex")
         .agg(F.expr(f"hll_sketch_agg(target, {SKETCH_BITS}) AS sketch"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from inkweave.operators.graph.links import degree_changes, sum_degrees
 from inkweave.operators.graph.paths import exclude_friends, mutual_counts, two_hop_paths
 from inkweave.plans.joins import lookup
-from inkweave.plans.parallelism import spread, tasks_for
+from inkweave.plans.parallelism import spread_groups, tasks_for
 from inkweave.plans.ranking import Order, by_score, number_rows, top_k
 from inkweave.plans.staging import stage, stage_with_totals
 
@@ -219,15 +219,15 @@ def recommend_all(
     measures = WEIGHTED_MEASURES if weighted else PLAIN_MEASURES
     if users is not None:
         links = _links_near(links, users)
+    links = spread_groups(links, "user_id")
     hubs, through_hubs = stage_with_totals(
         _hubs(links, page_size), n="coalesce(sum(double(n_friends) * n_listed_by), 0)"
     )
     pages, through_pages = stage_with_totals(
         _paged_lists(links, hubs), n="coalesce(sum(pow(size(friends), 2)), 0)"
     )
-    offers, askers = _offers(pages, numbered=weighted), spread(pages, "user_id", "friends")
-    if users is not None:
-        askers = lookup(askers, users, "user_id", "semi")
+    offers = _offers(pages, numbered=weighted)
+    askers = pages if users is None else lookup(pages, users, "user_id", "semi")
 
     if through_hubs["n"] <= MAX_DIRECT_HUB_PATHS:
         parcels = _parcels(askers.withColumn("circle", F.lit(0)), offers, "friends")

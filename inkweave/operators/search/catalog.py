@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from inkweave.functions.text import StopWords, search_terms_of
+from inkweave.plans.parallelism import spread_groups
 
 NO_VALUE = "(none)"
 # Quantiles are at most 1/2000 of a group's rows away from their exact rank.
@@ -14,8 +15,10 @@ QUANTILE_ACCURACY = 2000
 
 def plot_documents(summaries: DataFrame) -> DataFrame:
     """`(doc_id, text)`: each movie's first summary in the dump, even if it is null."""
-    return summaries.groupBy(F.expr("movie_id AS doc_id")).agg(
-        F.expr("min_by(summary, line_no) AS text")
+    return (
+        spread_groups(summaries, "movie_id")
+        .groupBy(F.expr("movie_id AS doc_id"))
+        .agg(F.expr("min_by(summary, line_no) AS text"))
     )
 
 

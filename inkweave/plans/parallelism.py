@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import contextvars
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
@@ -13,6 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 MAX_CONCURRENT_ACTIONS = 8
 MAX_TASKS = 100_000
+MIN_BYTES_PER_TASK = 128 * 1024
+MAX_UNREDUCED_BYTES = 8 * 1024**2
+FULL_SPLIT_BYTES = 128 * 1024**2
 
 
 def tasks_for(spark: SparkSession, n_rows: float, rows_per_task: int) -> int:
@@ -21,16 +24,29 @@ def tasks_for(spark: SparkSession, n_rows: float, rows_per_task: int) -> int:
     return max(spark.sparkContext.defaultParallelism, wanted)
 
 
-def spread(scan: DataFrame, *keys: str) -> DataFrame:
-    """Give every core a share of a small file scan before costly per-row work.
+def _spread_if_smaller(frame: DataFrame, keys: Sequence[str], max_bytes: int) -> DataFrame:
+    size = int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    n_tasks = min(frame.sparkSession.sparkContext.defaultParallelism, size // MIN_BYTES_PER_TASK)
+    return frame.repartition(n_tasks, *keys) if n_tasks > 1 and size <= max_bytes else frame
 
-    A few large row groups would otherwise be processed by a few tasks. Scans of more than two
-    waves of tasks are returned as they are, so large inputs are never shuffled for this.
+
+def spread(scan: DataFrame, *unique_key: str) -> DataFrame:
+    """Give every core a share of a small table before costly per-row work.
+
+    A few large row groups would otherwise be processed by a few tasks. A table that fills all cores
+    anyway is returned as it is, so large inputs are never shuffled for this.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.rdd.getNumPartitions() > 2 * cores:
-        return scan
-    return scan.repartition(cores, *keys)
+    return _spread_if_smaller(scan, unique_key, cores * FULL_SPLIT_BYTES)
+
+
+def spread_groups(scan: DataFrame, *keys: str) -> DataFrame:
+    """Like `spread`, ahead of a grouping by `keys`, whose own shuffle it replaces.
+
+    Spark would merge that shuffle of a small table into one task. The keys may be hot, so this is
+    only done up to `MAX_UNREDUCED_BYTES`; larger tables are aggregated before they are shuffled.
+    """
+    return _spread_if_smaller(scan, keys, MAX_UNREDUCED_BYTES)
 
 
 def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -24,6 +24,7 @@ SINGLE_MACHINE_SETTINGS = {
         "-XX:ReservedCodeCacheSize=512m"
     ),
     "spark.sql.shuffle.partitions": str(os.cpu_count() or 1),
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.sql.artifact.isolation.enabled": "false",
 }
 

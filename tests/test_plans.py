@@ -9,7 +9,7 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from inkweave.plans import joins
-from inkweave.plans.parallelism import spread, together
+from inkweave.plans.parallelism import spread, spread_groups, together
 from inkweave.plans.ranking import number_rows, top_k, totals_before
 from inkweave.plans.staging import Relay, shared_folder, stage, stage_with_totals, temporary_stages
 from tests.comparison import rows_of
@@ -68,10 +68,11 @@ def test_a_relay_keeps_only_its_newest_state(spark):
     assert (totals, second.count(), first_folder.exists()) == ({"total": 6}, 3, False)
 
 
-def test_only_small_scans_are_spread(spark):
-    assert spread(spark.range(0, 9, 1, 1), "id").rdd.getNumPartitions() == 3
-    wide = spark.range(0, 900, 1, 50)
-    assert spread(wide, "id") is wide
+def test_neither_tiny_nor_large_tables_are_spread(spark):
+    tiny, small, medium, large = (spark.range(0, n, 1, 1) for n in (9, 10**5, 10**7, 10**10))
+    assert spread(small, "id").rdd.getNumPartitions() == 3
+    assert [spread(scan, "id") is scan for scan in (tiny, medium, large)] == [True, False, True]
+    assert [spread_groups(scan, "id") is scan for scan in (small, medium)] == [False, True]
 
 
 def test_lookup_splits_a_hot_key_even_against_a_fresh_aggregate(spark, configure, as_on_a_cluster):
