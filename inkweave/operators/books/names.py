@@ -1,4 +1,4 @@
-"""Finding names in sentences `(book_id, sent_no, sentence)` by capitalisation.
+"""Finding names in sentences or passages `(book_id, sent_no, sentence)` by capitalisation.
 
 A token is a name token if it is capitalised, is no stop word, and its book uses the same spelling
 somewhere other than at the start of a sentence. A mention is a maximal run of name tokens.
@@ -19,9 +19,9 @@ from inkweave.functions.text import (
     StopWords,
     looks_like_name,
     matches_of,
-    tokens_of,
     wholly_matches,
 )
+from inkweave.operators.books.text import tokenise
 from inkweave.plans.joins import lookup
 from inkweave.plans.staging import stage
 
@@ -84,16 +84,14 @@ def count_mentions(sentences: DataFrame, stop_words: StopWords) -> DataFrame:
     return _confirm(runs).groupBy("book_id", "entity").agg(F.expr("sum(count) AS n"))
 
 
-def tag_tokens(sentences: DataFrame, stop_words: StopWords) -> DataFrame:
-    """`(book_id, sent_no, pos, token, tag, bio)` for every token.
+def tag_tokens(passages: DataFrame, stop_words: StopWords) -> DataFrame:
+    """`(book_id, sent_no, pos, token, tag, bio)` for every token of `split_passages`.
 
     `tag` is PROPN, STOP, NUM, PUNCT or WORD; `bio` marks the first and the further tokens of each
     mention with B and I, and all others with O.
     """
-    attested = _attested_words(_capitalised_runs(sentences, stop_words))
-    tokenised = sentences.selectExpr(
-        "book_id", "sent_no", f"{tokens_of('sentence')} AS tokens"
-    ).withColumn("word", F.expr("get(tokens, 0)"))
+    attested = _attested_words(_capitalised_runs(passages, stop_words))
+    tokenised = tokenise(passages).withColumn("word", F.expr("get(tokens, 0)"))
 
     def is_name(token: str, pos: str) -> str:
         return f"({looks_like_name(token, stop_words)} AND ({pos} > 0 OR attested))"
@@ -110,12 +108,9 @@ def tag_tokens(sentences: DataFrame, stop_words: StopWords) -> DataFrame:
         WHEN tag != 'PROPN' THEN 'O'
         WHEN {is_name("get(tokens, pos - 1)", "pos - 1")} THEN 'I'
         ELSE 'B' END"""
-    # Every sentence has a token. A plain explode would add a filter that tokenises it again.
     return (
         lookup(tokenised, attested, ["book_id", "word"], "left")
         .selectExpr("*", "posexplode_outer(tokens) AS (pos, token)")
         .withColumn("tag", F.expr(tag))
-        .selectExpr(
-            "book_id", "sent_no", "CAST(pos AS bigint) AS pos", "token", "tag", f"{bio} AS bio"
-        )
+        .selectExpr("book_id", "sent_no", "first_pos + pos AS pos", "token", "tag", f"{bio} AS bio")
     )

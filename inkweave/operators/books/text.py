@@ -81,26 +81,27 @@ def _cut_text(lines: DataFrame, block_lines: int, fallback_gap: str | None) -> D
             "book_id",
             "block",
             """stack(2, first_no, first_cut, head, first_no + n_ends, first_cut + n_cuts, tail)
-                AS (sent_no, cut_no, piece)""",
+                AS (sent_no, part, piece)""",
         )
         .where("piece != ''")
-        .groupBy("book_id", "sent_no", "cut_no")
+        .groupBy("book_id", "sent_no", "part")
         .agg(F.expr("rtrim(array_join(sort_array(collect_list(struct(block, piece))).piece, ''))"))
-        .drop("cut_no")
     )
-    return inside.selectExpr("book_id", "first_no + i + 1 AS sent_no", "sentence").union(across)
+    whole = inside.selectExpr("book_id", "first_no + i + 1 AS sent_no", "NULL AS part", "sentence")
+    return whole.union(across)
 
 
 def split_sentences(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
     """`(book_id, sent_no, sentence)`, numbered from 0 within the book. Sentences cross lines."""
-    return _cut_text(lines, block_lines, fallback_gap=None)
+    return _cut_text(lines, block_lines, fallback_gap=None).drop("part")
 
 
 def split_passages(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
     """Like `split_sentences`, but a sentence that spans whole blocks comes as several rows.
 
     So even a huge book without punctuation stays distributed. The extra cuts are never followed by
-    a capital, which leaves every name whole and makes none of them open a row.
+    a capital, which leaves every name whole and makes none of them open a row. `part` orders the
+    rows of a sentence, and is null for one that lies inside a block.
     """
     return _cut_text(lines, block_lines, fallback_gap=r" (?=\P{Lu})")
 
@@ -113,11 +114,26 @@ def split_whole_books(books: DataFrame) -> DataFrame:
     ).where("sentence != ''")
 
 
-def split_tokens(sentences: DataFrame) -> DataFrame:
+def tokenise(passages: DataFrame) -> DataFrame:
+    """`(book_id, sent_no, first_pos, tokens)`: each passage's tokens and place in its sentence."""
+    place = ["book_id", "sent_no", "part"]
+    rows = passages.selectExpr(*place, f"{tokens_of('sentence')} AS tokens")
+    continued = stage(
+        rows.where("part IS NOT NULL")
+        .selectExpr(*place, "size(tokens) AS n")
+        .selectExpr(*place, "sum(n) OVER (PARTITION BY book_id, sent_no ORDER BY part) - n AS n")
+        .where("n > 0")
+    )
+    return rows.join(continued, place, "left").selectExpr(
+        "book_id", "sent_no", "coalesce(n, 0) AS first_pos", "tokens"
+    )
+
+
+def split_tokens(passages: DataFrame) -> DataFrame:
     """`(book_id, sent_no, pos, token)`, with case and punctuation kept."""
-    return sentences.selectExpr(
-        "book_id", "sent_no", f"posexplode({tokens_of('sentence')}) AS (pos, token)"
-    ).withColumn("pos", F.expr("CAST(pos AS bigint)"))
+    # Every passage has a token. A plain explode would add a filter that tokenises it again.
+    tokens = tokenise(passages).selectExpr("*", "posexplode_outer(tokens) AS (i, token)")
+    return tokens.selectExpr("book_id", "sent_no", "first_pos + i AS pos", "token")
 
 
 def _cut_at_blank_lines(lines: DataFrame, block_lines: int) -> DataFrame:

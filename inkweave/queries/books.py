@@ -61,12 +61,12 @@ def sentence_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbered tokens of every sentence."""
-    return text.split_tokens(sentence_table(spark, data_dir))
+    return text.split_tokens(_passages(spark, data_dir))
 
 
 def tag_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every token with a coarse word class and its mark within a name."""
-    return names.tag_tokens(sentence_table(spark, data_dir), load_stop_words(spark, data_dir))
+    return names.tag_tokens(_passages(spark, data_dir), load_stop_words(spark, data_dir))
 
 
 def chunk_entities(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,7 +42,9 @@ def test_block_edges_leave_no_trace(spark, data_dirs, block_lines, as_on_a_clust
     assert_matches_sql(text.split_sentences(lines, block_lines), books_sql.SENTENCE_TABLE, data_dir)
     paragraphs = text.assemble_paragraphs(lines, block_lines)
     assert_matches_sql(paragraphs, books_sql.ASSEMBLE_PARAGRAPHS, data_dir)
-    mentions = names.find_mentions(text.split_passages(lines, block_lines), STOP_WORDS)
+    passages = text.split_passages(lines, block_lines)
+    assert_matches_sql(names.tag_tokens(passages, STOP_WORDS), books_sql.TAG_TOKENS, data_dir)
+    mentions = names.find_mentions(passages, STOP_WORDS)
     assert_matches_sql(mentions, books_sql.ENTITY_MENTIONS, data_dir)
 
 
@@ -56,7 +58,8 @@ def test_a_book_without_punctuation_is_not_gathered_in_one_row(spark):
 
 def test_very_long_runs_and_tokens_are_matched_whole(table):
     run, token = " ".join(["Anna"] * 20_000), "-".join(["a"] * 20_000)
-    sentences = table("book_id int, sent_no int, sentence string", (1, 0, f"{token} {run}"))
+    schema = "book_id int, sent_no int, part int, sentence string"
+    sentences = table(schema, (1, 0, None, f"{token} {run}"))
     assert rows_of(names.find_mentions(sentences, [])) == [(1, 0, run)]
     assert text.split_tokens(sentences).where("pos = 0").first().token == token
 
