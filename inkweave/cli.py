@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +22,8 @@ from inkweave.sources.store import TableStore
 Command = Callable[..., DataFrame]
 
 
-def _public_functions(*modules: ModuleType) -> dict[str, Command]:
+def public_functions(*modules: ModuleType) -> dict[str, Command]:
+    """The functions that `modules` define and do not hide, by name."""
     return {
         name: function
         for module in modules
@@ -33,8 +34,8 @@ def _public_functions(*modules: ModuleType) -> dict[str, Command]:
     }
 
 
-JOBS = _public_functions(book_jobs, search_jobs, friend_jobs, spam, ingest, stream_jobs)
-QUERIES = _public_functions(books, search, friends, messages, streams)
+JOBS = public_functions(book_jobs, search_jobs, friend_jobs, spam, ingest, stream_jobs)
+QUERIES = public_functions(books, search, friends, messages, streams)
 
 
 def run_query(spark: SparkSession, name: str, data: str, output: str) -> DataFrame:
@@ -68,13 +69,13 @@ def _add_options(parser: argparse.ArgumentParser, command: Command) -> None:
     parser.set_defaults(command=command)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The parser of all commands."""
+def build_parser(jobs: Mapping[str, Command] | None = None) -> argparse.ArgumentParser:
+    """The parser of the commands `jobs`; by default, of all that this module knows."""
     parser = argparse.ArgumentParser(prog="inkweave")
     parser.add_argument("--master", help="Spark master; by default spark-submit decides")
     parser.add_argument("--rows", type=int, default=20, help="result rows to print (default: 20)")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for name, command in {**JOBS, "query": run_query, "show": show_table}.items():
+    for name, command in (jobs or {**JOBS, "query": run_query, "show": show_table}).items():
         subparser = commands.add_parser(
             name.replace("_", "-"),
             help=_summary(command).replace("%", "%%"),
@@ -87,9 +88,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Command] | None = None) -> None:
     """Run one command and print the first rows of its result."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs).parse_args(arguments))
     command, master, rows = (options.pop(name) for name in ("command", "master", "rows"))
     result = command(build_session(master), **options)
     if rows:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SHARD_ROWS = 2048
@@ -16,6 +16,15 @@ def _as_list(keys: str | Sequence[str]) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)
 
 
+def _route(facts: DataFrame, table: DataFrame, keys: list[str]) -> Column:
+    """A hash of `keys` that is equal on both sides whenever the keys are, whatever their types."""
+    ours, theirs = dict(facts.dtypes), dict(table.dtypes)
+    if all(key in ours and ours[key] == theirs.get(key) for key in keys):
+        return F.expr(f"xxhash64({', '.join(keys)})")
+    common = facts.select(*keys).union(table.select(*keys)).schema
+    return F.xxhash64(*(F.col(field.name).cast(field.dataType) for field in common))
+
+
 def lookup(
     facts: DataFrame, table: DataFrame, keys: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -27,7 +36,7 @@ def lookup(
     breaks that rule. Also joining on a hash of the key restores it, whatever the plan around.
     """
     keys = _as_list(keys)
-    route = F.expr(f"xxhash64({', '.join(keys)})")
+    route = _route(facts, table, keys)
     return (
         facts.withColumn("_route", route)
         .join(table.withColumn("_route", route), [*keys, "_route"], how)

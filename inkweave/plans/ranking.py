@@ -68,6 +68,23 @@ def number_rows(
     )
 
 
+def offsets(frame: DataFrame, order: Order, size: str, name: str) -> DataFrame:
+    """Add `name`: the sum of the column `size` over all earlier rows; `order` must leave no ties.
+
+    The rows are range-sorted and summed task by task. Only one total per task meets the others.
+    """
+    rows = stage(frame.orderBy(*order).selectExpr("*", "spark_partition_id() AS _task"))
+    shifts = (
+        rows.groupBy("_task")
+        .agg(F.expr(f"sum({size}) AS _total"))
+        .selectExpr("_task", "sum(_total) OVER (ORDER BY _task) - _total AS _shift")
+    )
+    within_task = F.sum(size).over(Window.partitionBy("_task").orderBy(*order)) - F.col(size)
+    return rows.join(F.broadcast(shifts), "_task").select(
+        *frame.columns, (within_task + F.col("_shift")).alias(name)
+    )
+
+
 def totals_before(frame: DataFrame, key: str, position: str, **totals: str) -> DataFrame:
     """Add, for each `name=column`, the column's sum over the same `key` at lower positions.
 

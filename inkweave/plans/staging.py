@@ -11,9 +11,10 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -24,6 +25,13 @@ from inkweave.plans.filesystem import Location
 _staged_in_scope: ContextVar[list[str] | None] = ContextVar("staged_in_scope", default=None)
 
 
+@cache
+def _single_machine_folder() -> str:
+    folder = tempfile.mkdtemp(prefix="inkweave-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return f"file:{folder}"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a single-machine session may leave it unset."""
     context = spark.sparkContext
@@ -32,10 +40,7 @@ def shared_folder(spark: SparkSession) -> str:
         return configured.rstrip("/")
     if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    own_folder = tempfile.mkdtemp(prefix="inkweave-")
-    atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
-    context.setCheckpointDir(own_folder)
-    return context.getCheckpointDir()
+    return _single_machine_folder()
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
@@ -101,3 +106,13 @@ class Relay:
         if outer_scope is not None:
             outer_scope.extend(folders)
         return staged
+
+    def advance_by(self, step: Callable[..., DataFrame], *arguments: Any) -> DataFrame:
+        """Advance to `step(*arguments)`, and remove the tables that `step` staged on the way."""
+        with _recording_stages() as helpers:
+            state = step(*arguments)
+        try:
+            return self.advance(state)[0]
+        finally:
+            for folder in helpers:
+                Location(state.sparkSession, folder).remove()

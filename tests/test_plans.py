@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from inkweave.plans import joins
 from inkweave.plans.parallelism import spread, spread_groups, together
-from inkweave.plans.ranking import number_rows, top_k, totals_before
+from inkweave.plans.ranking import number_rows, offsets, top_k, totals_before
 from inkweave.plans.staging import Relay, shared_folder, stage, stage_with_totals, temporary_stages
 from tests.comparison import rows_of
 
@@ -130,3 +130,18 @@ def test_running_totals_carry_across_sections(spark, as_on_a_cluster):
     rows = spark.range(400).selectExpr("id % 2 AS k", "id * 3 - 200 AS position", "id % 5 AS v")
     expected = rows.selectExpr("*", "sum(v) OVER (PARTITION BY k ORDER BY position) - v")
     assert rows_of(totals_before(rows, "k", "position", before="v")) == rows_of(expected)
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
+@pytest.mark.parametrize("types", [("int", "bigint"), ("bigint", "smallint"), ("int", "double")])
+def test_lookup_equals_a_plain_join_when_key_types_differ(table, types, how):
+    facts = table(f"key {types[0]}, fact string", (1, "a"), (1, "b"), (2, "c"), (None, "d"))
+    known = table(f"key {types[1]}, value string", (1, "one"), (3, "three"), (None, "none"))
+    expected = rows_of(facts.join(known, "key", how))
+    assert expected and rows_of(joins.lookup(facts, known, "key", how)) == expected
+
+
+def test_offsets_sum_all_earlier_rows_across_tasks(spark, as_on_a_cluster):
+    sizes = spark.range(200).selectExpr("-id AS place", "id % 7 AS n")
+    expected = [(-i, i % 7, sum(j % 7 for j in range(i + 1, 200))) for i in range(200)]
+    assert rows_of(offsets(sizes, ["place"], "n", "start")) == sorted(expected)
