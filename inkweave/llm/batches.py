@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 from typing import Any, TypeVar
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from inkweave.llm.corpus import whole_text
 
 SLICE_BYTES = 2 * 1024**2
+MEMO_BYTES = 48 * 1024**2
 
 Built = TypeVar("Built")
 
@@ -73,6 +74,15 @@ def as_lists(values: np.ndarray | pa.Array, counts: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(starts_of(counts), pa.int32()), values)
 
 
+def id_lists(lists: Iterable[Sequence[int]]) -> pa.ListArray:
+    """Python lists of token ids as one Arrow column."""
+    ids, sizes = [], []
+    for tokens in lists:
+        ids += tokens
+        sizes.append(len(tokens))
+    return as_lists(np.array(ids, np.int32), np.array(sizes, int))
+
+
 def as_struct(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     """Columns of equal length as one column of structs."""
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
@@ -100,6 +110,29 @@ def sigmoid(log_odds: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -log_odds))
 
 
+class Memo:
+    """Remembers the token ids that `encode` gives for strings, and starts afresh when it is full."""
+
+    def __init__(self, encode: Callable[[pa.Array], pa.ListArray], max_bytes: int = MEMO_BYTES):
+        self._encode, self._max_bytes = encode, max_bytes
+        self._strings, self._ids = pa.array([], pa.string()), id_lists([])
+
+    def __call__(self, distinct: pa.Array) -> pa.ListArray:
+        """The ids of each of the `distinct` strings; only the new ones are encoded."""
+        matches = pc.index_in(self._strings, distinct)
+        places = np.full(len(distinct), -1)
+        places[matches.drop_null().to_numpy()] = np.flatnonzero(flags(matches.is_valid()))
+        new = distinct.filter(places < 0)
+        places[places < 0] = len(self._strings) + np.arange(len(new))
+        known = pa.concat_arrays([self._ids, self._encode(new)])
+        ids = known.take(places)
+        if self._strings.nbytes + known.nbytes < self._max_bytes:
+            self._strings, self._ids = pa.concat_arrays([self._strings, new]), known
+        else:
+            self._strings, self._ids = distinct, ids
+        return ids
+
+
 @dataclass(frozen=True)
 class Words:
     """All words of some texts, in order. Whatever depends on a spelling is worked out once.

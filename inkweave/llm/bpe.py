@@ -16,9 +16,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from inkweave.llm.batches import (
+    Memo,
     as_lists,
     as_struct,
     concatenated,
+    id_lists,
     map_texts,
     once_per_worker,
     slices,
@@ -31,11 +33,27 @@ SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\
 SLICE_IDS = 1_000_000
 
 
+def _chunks(texts: pa.StringArray) -> tuple[pa.StringArray, np.ndarray]:
+    """The texts cut before each space that surely follows no white space, and how many each gave."""
+    _, offsets, data = texts.buffers()
+    bounds = np.frombuffer(offsets, np.int32, len(texts) + 1, 4 * texts.offset)
+    octets = np.frombuffer(data, np.uint8)
+    spaces = bounds[0] + 3 + np.flatnonzero(octets[bounds[0] + 3 : bounds[-1]] == 0x20)
+    # Beyond ASCII, white space begins with the byte C2 if it has two, and E1 to E3 if it has three.
+    last, second, third = (octets[spaces - back] for back in (1, 2, 3))
+    is_safe = (last > 0x20) & (second != 0xC2) & ((third < 0xE1) | (third > 0xE3))
+    cuts = spaces[is_safe]
+    edges = pa.py_buffer(np.sort(np.concatenate([bounds, cuts])).astype(np.int32))
+    chunks = pa.StringArray.from_buffers(len(texts) + len(cuts), edges, data)
+    return chunks, 1 + np.diff(np.searchsorted(cuts, bounds))
+
+
 class Codec:
     """Encodes and decodes Arrow columns inside a task."""
 
     def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN):
         self._transducer = Transducer(ranks)
+        self._memo = Memo(self._transduce)
         self._split = regex.compile(pattern).findall
         self._spellings = {rank: token for token, rank in ranks.items()}
         self._unknown = max(self._spellings) + 1
@@ -44,16 +62,15 @@ class Codec:
         self._is_fragment = np.array([REPLACEMENT in text for text in alone])
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The ids of each text. The transducer runs once over each distinct piece."""
-        pieces = list(map(self._split, texts.to_pylist()))
-        encoded = pa.array(list(chain.from_iterable(pieces)), pa.string()).dictionary_encode()
-        distinct = encoded.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)
-        ids, sizes = [], []
-        for tokens in map(self._transducer.encode, distinct):
-            ids += tokens
-            sizes.append(len(tokens))
-        by_piece = as_lists(np.array(ids, np.int32), np.array(sizes, int)).take(encoded.indices)
-        return concatenated(by_piece, np.array(list(map(len, pieces))))
+        """The ids of each text. The transducer runs only over chunks that have not been met yet."""
+        chunks, counts = _chunks(texts.cast(pa.string()))
+        encoded = chunks.dictionary_encode()
+        return concatenated(self._memo(encoded.dictionary).take(encoded.indices), counts)
+
+    def _transduce(self, chunks: pa.Array) -> pa.ListArray:
+        pieces = list(map(self._split, chunks.to_numpy(zero_copy_only=False)))
+        ids = id_lists(map(self._transducer.encode, map(str.encode, chain.from_iterable(pieces))))
+        return concatenated(ids, np.fromiter(map(len, pieces), int))
 
     def stream(self, ids: Iterable[int]) -> Iterator[str]:
         """Decode as the ids come: the text that each completes, and last whatever is left."""
@@ -91,7 +108,8 @@ class BytePairEncoding:
     """A vocabulary of tokens whose ids are their merge ranks, and the pattern that cuts pieces.
 
     Each row is handled on its own, so repeated rows and null ids pass through. There are no special
-    tokens: their spellings are ordinary text. The pattern must not have capturing groups.
+    tokens: their spellings are ordinary text. Like all common ones, the pattern must have no
+    capturing group and must start a new piece at a space that follows anything but white space.
     """
 
     ranks: Mapping[bytes, int]

@@ -22,6 +22,7 @@ from inkweave.llm.batches import as_lists, starts_of
 from inkweave.plans.parallelism import tasks_for
 from inkweave.plans.ranking import top_k
 from inkweave.plans.staging import stage, stage_with_totals
+from inkweave.plans.tiles import dealt, map_tiles
 
 SHARD_VECTORS = 8192
 BLOCK_QUERIES = 4096
@@ -146,11 +147,7 @@ class Shard:
                 scores = self.vectors[slots] @ matrix[first + number]
                 best = np.argsort(-scores, kind="stable")[:k]
                 hits.append((np.full(len(best), query_id), self.ids[slots[best]], scores[best]))
-        return _hit_table(np.concatenate(hits, axis=1))
-
-
-def _hit_table(columns: np.ndarray) -> pa.Table:
-    return pa.table(list(columns), names=["query_id", "vec_id", "score"])
+        return pa.table(list(np.concatenate(hits, axis=1)), ["query_id", "vec_id", "score"])
 
 
 @dataclass(frozen=True)
@@ -166,7 +163,7 @@ class ImpactIndex:
         vectors, size = stage_with_totals(vectors, n="count(*)")
         n_shards = max(1, math.ceil(size["n"] / shard_vectors))
         entries = (
-            vectors.selectExpr(f"int(pmod(xxhash64(vec_id), {n_shards})) AS shard", "*")
+            dealt(vectors, "vec_id", n_shards, "shard")
             .repartition(tasks_for(vectors.sparkSession, n_shards, 1), "shard")
             .groupBy("shard")
             .applyInArrow(_index_shard, ENTRY)
@@ -191,25 +188,13 @@ class ImpactIndex:
             raise ValueError("k must be at least 1")
         queries, size = stage_with_totals(queries, n="count(*)")
         n_blocks = max(1, math.ceil(size["n"] / block_queries))
-        n_tasks = tasks_for(queries.sparkSession, self.n_shards * n_blocks, 1)
-        shards = self.entries.selectExpr("*", f"explode(sequence(0, {n_blocks - 1})) AS block")
-        blocks = queries.selectExpr(
-            "*",
-            f"explode(sequence(0, {self.n_shards - 1})) AS shard",
-            f"int(pmod(hash(vec_id), {n_blocks})) AS block",
-        )
-
-        def search_tile(entries: pa.Table, asked: pa.Table) -> pa.Table:
-            if not len(entries) or not len(asked):
-                return _hit_table(np.zeros((3, 0), np.int64))
-            return Shard(entries).best(asked, k, skip_own)
-
-        by_shard, by_block = (
-            side.repartition(n_tasks, "shard", "block").groupBy("shard", "block")
-            for side in (shards, blocks)
-        )
-        hits = by_shard.cogroup(by_block).applyInArrow(
-            search_tile, "query_id bigint, vec_id bigint, score bigint"
+        hits = map_tiles(
+            self.entries,
+            self.n_shards,
+            dealt(queries, "vec_id", n_blocks, "block"),
+            n_blocks,
+            lambda entries, block: Shard(entries).best(block, k, skip_own),
+            "query_id bigint, vec_id bigint, score bigint",
         )
         return top_k(hits, ["query_id"], [F.desc("score"), "vec_id"], k).selectExpr(
             "query_id", "int(rank) AS rank", "vec_id", "score"

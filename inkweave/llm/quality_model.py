@@ -23,8 +23,8 @@ from inkweave.plans.parallelism import spread
 
 # There are at most three to this power patterns of votes, whatever the size of the corpus.
 MAX_LABELLERS = 12
-# Before any evidence, a labeller is taken to have been right in nine of ten votes.
-PRIOR_ACCURACY, PRIOR_VOTES = 0.9, 10
+# Before any evidence, each kind of vote is taken to have been right and wrong this often.
+PRIOR_RIGHT, PRIOR_WRONG = 4, 1
 N_FEATURES = 2**16
 BIAS, REPEATED_PAIR, FIRST_HASHED = range(3)
 # Features are averaged over this many more words than a text has, so a few words decide little.
@@ -37,31 +37,50 @@ def _votes(texts: Profile, labellers: Mapping[str, Labeller]) -> np.ndarray:
     return np.stack([labeller(texts) for labeller in labellers.values()], axis=1)
 
 
+def _cast(votes: np.ndarray) -> np.ndarray:
+    """One column for each labeller's good vote, followed by one for each labeller's bad vote."""
+    return np.hstack([votes == GOOD, votes == BAD])
+
+
 @dataclass(frozen=True)
 class LabelModel:
-    """The share of good documents, and how often each labeller is right when it votes."""
+    """The share of good documents, each labeller's accuracy, and the log odds behind each vote.
+
+    A labeller has its own rates of right and wrong votes in each class, since calling a good
+    document good is easy where most are. Abstaining is no evidence, and no vote speaks for its
+    opposite, so a corpus without junk is not split in two.
+    """
 
     good_share: float
     accuracies: np.ndarray
+    evidence: np.ndarray
 
     @classmethod
     def fit(cls, votes: np.ndarray, counts: np.ndarray, max_steps: int = 200) -> LabelModel:
         """Learn from distinct rows of `votes` and how many documents got each."""
-        n_votes = counts @ np.abs(votes)
         good = np.where((votes == BAD).sum(axis=1) > 1, 0.0, 1.0)
         for _ in range(max_steps):
-            right = (counts * good) @ (votes == GOOD) + (counts * (1 - good)) @ (votes == BAD)
-            accuracies = (right + PRIOR_ACCURACY * PRIOR_VOTES) / (n_votes + PRIOR_VOTES)
-            model = cls((counts @ good + 2) / (counts.sum() + 3), accuracies.clip(0.5, 0.999))
+            model = cls._most_likely(_cast(votes), counts * good, counts * (1 - good))
             good, before = model.posterior(votes), good
             if np.allclose(good, before, rtol=0, atol=1e-7):
                 break
         return model
 
+    @classmethod
+    def _most_likely(cls, cast: np.ndarray, n_good: np.ndarray, n_bad: np.ndarray) -> LabelModel:
+        says = np.repeat([GOOD, BAD], cast.shape[1] // 2)
+        on_good = n_good @ cast + np.where(says == GOOD, PRIOR_RIGHT, PRIOR_WRONG)
+        on_bad = n_bad @ cast + np.where(says == BAD, PRIOR_RIGHT, PRIOR_WRONG)
+        good_size, bad_size = (n.sum() + PRIOR_RIGHT + PRIOR_WRONG for n in (n_good, n_bad))
+        log_odds = np.log(on_good / good_size) - np.log(on_bad / bad_size)
+        right = np.where(says == GOOD, on_good, on_bad).reshape(2, -1).sum(axis=0)
+        accuracies = right / (on_good + on_bad).reshape(2, -1).sum(axis=0)
+        return cls(good_size / (good_size + bad_size), accuracies, says * (says * log_odds).clip(0))
+
     def posterior(self, votes: np.ndarray) -> np.ndarray:
         """The probability that a document is good, for each row of `votes`."""
         prior = np.log(self.good_share / (1 - self.good_share))
-        return sigmoid(prior + votes @ np.log(self.accuracies / (1 - self.accuracies)))
+        return sigmoid(prior + _cast(votes) @ self.evidence)
 
 
 def vote_patterns(

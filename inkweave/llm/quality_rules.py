@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from inkweave.functions.literals import double_literal, text_literal
 from inkweave.functions.text import matches_of
-from inkweave.llm.corpus import WORD, whole_text
+from inkweave.llm.corpus import WORD, staged_ids, whole_text, without_ids
 from inkweave.llm.quantile_sketch import merge, quantiles, sketch
 from inkweave.plans.joins import lookup
 from inkweave.plans.parallelism import spread
@@ -187,3 +187,9 @@ def judge(
             "outliers",
         )
     )
+
+
+def keep(documents: DataFrame, **settings: float) -> DataFrame:
+    """The rows of `documents`, less those with a null id or an id of which `judge` rejects a row."""
+    rejected, _ = staged_ids(judge(documents, **settings).where("NOT kept").select("doc_id"))
+    return without_ids(documents.where("doc_id IS NOT NULL"), rejected)

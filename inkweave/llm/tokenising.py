@@ -4,17 +4,24 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from inkweave.llm.batches import Words, as_lists, concatenated, flags, once_per_worker, starts_of
+from inkweave.llm.batches import (
+    Memo,
+    Words,
+    as_lists,
+    concatenated,
+    id_lists,
+    once_per_worker,
+    starts_of,
+)
 
-MAX_REMEMBERED_BYTES = 48 * 1024**2
 TEXTS_PER_CALL = 1024
 
 
@@ -25,32 +32,18 @@ class _Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._words = pa.array([], pa.string())
-        self._ids = pa.array([], pa.list_(pa.int32()))
+        self._memo = Memo(self.whole)
 
     def whole(self, texts: pa.Array) -> pa.ListArray:
-        ids, sizes = [], []
-        for first in range(0, len(texts), TEXTS_PER_CALL):
-            some = texts[first : first + TEXTS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
-            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False):
-                ids += encoding.ids
-                sizes.append(len(encoding))
-        return as_lists(np.array(ids, np.int32), np.array(sizes, int))
+        return id_lists(
+            encoding.ids
+            for some in batched(texts.to_numpy(zero_copy_only=False), TEXTS_PER_CALL)
+            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
+        )
 
     def by_word(self, texts: pa.Array) -> pa.ListArray:
         words = Words.of(texts.cast(pa.string()))
-        matches = pc.index_in(self._words, words.vocabulary)
-        places = np.full(len(words.vocabulary), -1)
-        places[matches.drop_null().to_numpy()] = np.flatnonzero(flags(matches.is_valid()))
-        new = words.vocabulary.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new))
-        known = pa.concat_arrays([self._ids, self.whole(new)])
-        ids = known.take(places)
-        if self._words.nbytes + known.nbytes < MAX_REMEMBERED_BYTES:
-            self._words, self._ids = pa.concat_arrays([self._words, new]), known
-        else:
-            self._words, self._ids = words.vocabulary, ids
-        return concatenated(ids.take(words.codes), words.counts)
+        return concatenated(self._memo(words.vocabulary).take(words.codes), words.counts)
 
 
 def text_encoder(
