@@ -15,7 +15,6 @@ MAX_CONCURRENT_ACTIONS = 8
 MAX_TASKS = 100_000
 MIN_BYTES_PER_TASK = 128 * 1024
 MAX_UNREDUCED_BYTES = 8 * 1024**2
-FULL_SPLIT_BYTES = 128 * 1024**2
 
 
 def tasks_for(spark: SparkSession, n_rows: float, rows_per_task: int) -> int:
@@ -36,8 +35,9 @@ def spread(scan: DataFrame, *unique_key: str) -> DataFrame:
     A few large row groups would otherwise be processed by a few tasks. A table that fills all cores
     anyway is returned as it is, so large inputs are never shuffled for this.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return _spread_if_smaller(scan, unique_key, cores * FULL_SPLIT_BYTES)
+    spark = scan.sparkSession
+    split_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    return _spread_if_smaller(scan, unique_key, spark.sparkContext.defaultParallelism * split_bytes)
 
 
 def spread_groups(scan: DataFrame, *keys: str) -> DataFrame:
