@@ -126,7 +126,7 @@ class Memo:
         places[places < 0] = len(self._strings) + np.arange(len(new))
         known = pa.concat_arrays([self._ids, self._encode(new)])
         ids = known.take(places)
-        if self._strings.nbytes + known.nbytes < self._max_bytes:
+        if self._strings.nbytes + new.nbytes + known.nbytes < self._max_bytes:
             self._strings, self._ids = pa.concat_arrays([self._strings, new]), known
         else:
             self._strings, self._ids = distinct, ids

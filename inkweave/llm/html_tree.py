@@ -16,6 +16,8 @@ MARKUP = re.compile(
 )
 ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+# Far beyond the last code point; Python would refuse to read so many digits as a number.
+HUGE_REFERENCE = re.compile(r"&#[0-9]{99,};?")
 NAME_PART = re.compile(r"[a-z]+")
 # Elements nested deeper than this count as children of the one at this depth.
 MAX_DEPTH = 100
@@ -103,7 +105,7 @@ class _TreeBuilder:
 
     def text(self, raw: str) -> None:
         if not self.stack[-1].is_hidden:
-            self._pieces.append(html.unescape(raw))
+            self._pieces.append(html.unescape(HUGE_REFERENCE.sub("\ufffd", raw)))
             self._link_chars += len(raw) * self._in_link
 
     def start(self, tag: str, rest: str) -> None:

@@ -141,7 +141,7 @@ def _descend(
     are safe. A step is one aggregation, and only one number per domain leaves the executors.
     """
     relay, slots = Relay(), [slot for slot, tokens in enumerate(supply) if tokens > 0]
-    even_rate = min(max_rate, sum(targets) / sum(supply)) if slots else 0
+    even_rate = min(max_rate, sum(targets) / sum(supply) if slots else 1)
     rated, loss = members.withColumn("rate", F.lit(float(even_rate))), math.inf
     for step in range(1, MAX_STEPS + 1):
         tokens = rated.selectExpr(*_domain_tokens(len(supply), "rate").values()).first()

@@ -156,8 +156,9 @@ class Part:
 def _article_key(title: str, tree: Node) -> tuple:
     """Equal for copies and most near copies, which must not make their text look like template."""
     nodes = list(tree.walk())
-    longest = max((text for node in nodes for text in node.texts), key=len, default="")
-    return title, longest[:40], *(text for n in nodes if n.tag == "h1" for text in n.texts)
+    texts = [text for node in nodes for text in node.texts]
+    headings = [text for node in nodes if node.tag in HEADINGS for text in node.texts]
+    return (title, max(texts, key=len)[:40], *headings) if headings else tuple(texts)
 
 
 def main_texts(pages: Sequence[tuple[str, Node]]) -> list[str]:
