@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from inkweave.functions.literals import double_literal, text_literal
 from inkweave.plans.joins import sized
 from inkweave.plans.staging import stage, stage_with_totals
 from inkweave.sources.tables import table_path
 
 WORD = r"[^\x20\x09-\x0D]+"
+# This many times the wanted sample is drawn at first, as some labels will have no document.
+OVERSAMPLING = 4
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -23,6 +26,11 @@ def whole_text(column: Column | str = "text") -> Column:
     return F.coalesce(F.make_valid_utf8(text.cast("string")), F.lit(""))
 
 
+def draw(seed: int | str) -> str:
+    """SQL for a number from 0 up to 1 that depends on `seed` and the column `doc_id` alone."""
+    return f"shiftrightunsigned(xxhash64({text_literal(str(seed))}, string(doc_id)), 11) / {2**53}"
+
+
 def staged_ids(rows: DataFrame) -> tuple[DataFrame, int]:
     """Stage narrow rows for a join, and count them. They are broadcast only if they are few."""
     staged, totals = stage_with_totals(rows, n="count(*)")
@@ -64,13 +72,14 @@ def training_sample(documents: DataFrame, labels: DataFrame, max_documents: int)
     `labels` holds `(doc_id, label)`. Null labels and labels of absent documents are ignored, and of
     several labels the greatest counts. The choice depends on a hash of the ids alone.
     """
+    labels = labels.toDF("doc_id", "label").where("label IS NOT NULL")
+    share = double_literal(OVERSAMPLING * max_documents / max(1, labels.count()))
     chosen = stage(
-        labels.toDF("doc_id", "label")
-        .where("label IS NOT NULL")
+        labels.where(f"{draw('training')} < {share}")
         .join(documents.select("doc_id"), "doc_id", "semi")
         .groupBy("doc_id")
         .agg(F.expr("max(label) AS label"))
-        .orderBy(F.expr("xxhash64('training', CAST(doc_id AS string))"), "doc_id")
+        .orderBy(F.expr(draw("training")), "doc_id")
         .limit(max_documents)
     )
     texts = documents.select("doc_id", whole_text().alias("text"))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from inkweave.functions.literals import double_literal, is_one_of, text_array, text_literal
 from inkweave.functions.text import matches_of
-from inkweave.llm.corpus import WORD, staged_ids, training_sample, whole_text
+from inkweave.llm.corpus import WORD, draw, staged_ids, training_sample, whole_text
 from inkweave.plans.parallelism import spread
 from inkweave.plans.staging import Relay, stage, stage_with_totals
 
@@ -185,14 +185,13 @@ def mixing_plan(
     wanted = [weights.get(domain, 0) for domain in classifier.domains]
     targets = _token_targets(supply, wanted, max_rate, total_tokens)
     likeliest = "int(array_position(memberships, array_max(memberships)))"
-    draw = f"shiftrightunsigned(xxhash64({int(seed)}, string(doc_id)), 11) / {2**53}"
     return _descend(members, supply, targets, max_rate).selectExpr(
         "doc_id",
         "n_tokens",
         f"element_at({text_array(classifier.domains)}, {likeliest}) AS domain",
         "memberships",
         "rate",
-        f"int(floor(rate) + int({draw} < rate % 1)) AS n_copies",
+        f"int(floor(rate) + int({draw(seed)} < rate % 1)) AS n_copies",
     )
 
 
