@@ -8,12 +8,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from inkweave.operators.graph.chains import chain_ends
 from inkweave.operators.graph.network import Network
 from inkweave.plans.joins import lookup
 from inkweave.plans.staging import Relay
 
 STEPS_PER_STAGE = 3
-MAX_LINKS_IN_TASK = 1_000_000
+SHARD_LINKS = 100_000
 
 
 def _h_index_step(network: Network, bounds: DataFrame) -> DataFrame:
@@ -36,7 +37,10 @@ def _h_index_step(network: Network, bounds: DataFrame) -> DataFrame:
 
 
 def _unsupported(level: pa.Table) -> pa.Table:
-    """The members of one level who lose their bound, given rows `(vertex, supporter, bound)`."""
+    """The members of a shard who lose their bound, given rows `(vertex, supporter, bound)`.
+
+    Supporters in other shards are taken to stand, which keeps every bound an upper one.
+    """
     # Each member is listed among its own supporters, so it needs more of them than its bound.
     bound, members = level["bound"][0].as_py(), level["vertex"].to_pylist()
     support, dependants = Counter(members), defaultdict(list)
@@ -48,41 +52,44 @@ def _unsupported(level: pa.Table) -> pa.Table:
             support[member] -= 1
             if support[member] == bound:
                 fallen.append(member)
-    return pa.table({"vertex": pa.array(fallen, pa.int64())})
+    lowered = pa.repeat(bound - 1, len(fallen))
+    return pa.table({"vertex": pa.array(fallen, pa.int64()), "bound": lowered})
 
 
-def _follow_cascades(network: Network, bounds: DataFrame, max_links_in_task: int) -> DataFrame:
-    """Lower by one the bounds of all members that a cascade within their level would reach."""
-    unsettled = (
+def _cascades(network: Network, bounds: DataFrame, shard_links: int) -> DataFrame:
+    """`(vertex, bound)` for the members that others of their level and shard take down."""
+    weakened = (
         bounds.selectExpr("*", "explode(sequence(bound, least(before, bound + 1))) AS level")
         .groupBy("level")
         .agg(F.expr("sum(n_links) AS n_links"), F.expr("bool_or(level > bound) AS weakened"))
-        .where(f"weakened AND n_links <= {max_links_in_task}")
-        .selectExpr("level AS bound")
+        .where("weakened")
+        .selectExpr("level AS bound", f"n_links DIV {int(shard_links)} + 1 AS n_shards")
+    )
+    enquiries = network.send(
+        lookup(bounds, weakened, "bound"),
+        "vertex AS member",
+        "bound",
+        "pmod(xxhash64(vertex), n_shards) AS shard",
     )
-    enquiries = network.send(lookup(bounds, unsettled, "bound"), "vertex AS member", "bound")
-    fallen = (
+    return (
         lookup(enquiries, bounds.selectExpr("vertex", "bound AS strength"), "vertex")
         .where("strength >= bound")
-        .selectExpr("member AS vertex", "vertex AS supporter", "bound")
-        .groupBy("bound")
-        .applyInArrow(_unsupported, "vertex bigint")
-    )
-    return bounds.join(fallen.selectExpr("vertex", "1 AS loss"), "vertex", "left").selectExpr(
-        "vertex", "bound - coalesce(loss, 0) AS bound"
+        .selectExpr("member AS vertex", "vertex AS supporter", "bound", "shard")
+        .groupBy("bound", "shard")
+        .applyInArrow(_unsupported, "vertex bigint, bound bigint")
     )
 
 
-def core_numbers(network: Network, max_links_in_task: int = MAX_LINKS_IN_TASK) -> DataFrame:
+def core_numbers(network: Network, shard_links: int = SHARD_LINKS) -> DataFrame:
     """`(user_id, degree, core_number)`, exactly.
 
     Bounds start at the degrees and fall to the h-index of the neighbours' bounds until none changes
     (Lü, Zhou, Zhang and Stanley, 2016). Most of those steps would go to thin cascades, in which one
-    member's loss topples the next among those of equal bound. So wherever such a level has at most
-    `max_links_in_task` links, a task follows its cascade to the end at once.
+    member's loss topples the next. So between steps a chain falls at once to the bounds of its
+    ends, and every level follows its cascades within shards of about `shard_links` links.
     """
-    relay = Relay()
-    bounds = network.members.selectExpr("vertex", "degree AS bound")
+    chains = chain_ends(network).selectExpr("vertex AS member", "end AS vertex")
+    relay, bounds = Relay(), network.members.selectExpr("vertex", "degree AS bound")
     while True:
         for _ in range(STEPS_PER_STAGE):
             bounds = _h_index_step(network, bounds)
@@ -91,4 +98,7 @@ def core_numbers(network: Network, max_links_in_task: int = MAX_LINKS_IN_TASK) -
             return network.members.join(bounds, "vertex").selectExpr(
                 "user_id", "degree", "bound AS core_number"
             )
-        bounds = _follow_cascades(network, bounds, max_links_in_task)
+        loose = lookup(chains, bounds.where("bound < 2"), "vertex").select("member", "bound")
+        known = bounds.select("vertex", "bound").union(loose)
+        known = known.union(_cascades(network, bounds, shard_links))
+        bounds = known.groupBy("vertex").agg(F.expr("min(bound) AS bound"))

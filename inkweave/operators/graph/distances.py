@@ -2,100 +2,69 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Iterator
-from functools import reduce
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from inkweave.operators.graph.chains import chain_ends
 from inkweave.operators.graph.network import Network
+from inkweave.plans.joins import lookup
 from inkweave.plans.parallelism import spread, spread_groups
-from inkweave.plans.staging import Relay, stage_with_totals
+from inkweave.plans.staging import Relay, stage
 from inkweave.sources.tables import small_table
 
-LEVELS_PER_STAGE = 4
-MAX_LINKS_IN_TASK = 200_000
 # 2^10 registers estimate the size of a neighbourhood with a standard error of 3.3%.
 SKETCH_BITS = 10
 
 
-def _finish_search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Continue a breadth-first search over links `(near, hops, far)` into unreached vertices.
+def _shortcuts(network: Network, source: int | None) -> DataFrame:
+    """`(vertex, target, length)` from each end of a chain to its members and to its other end."""
+    ends = chain_ends(network, stop_at=source)
+    across = (
+        ends.groupBy("vertex")
+        .agg(F.expr("min(end) AS a"), F.expr("max(end) AS b"), F.expr("sum(length) AS length"))
+        .selectExpr("stack(2, a, b, b, a) AS (vertex, target)", "length")
+        .distinct()
+    )
+    return stage(across.union(ends.select("end", "vertex", "length")))
 
-    `hops` is set where `near` is in the frontier.
-    """
-    onward, frontier = defaultdict(list), {}
-    for batch in batches:
-        for near, hops, far in zip(*batch.to_pydict().values(), strict=True):
-            onward[near].append(far)
-            if hops is not None:
-                frontier[near] = hops
-    reached = {}
-    while frontier:
-        level, frontier = sorted(frontier.items()), {}
-        for near, hops in level:
-            for far in onward[near]:
-                if far not in reached:
-                    reached[far] = {"vertex": far, "hops": hops + 1, "via": near}
-                    frontier[far] = hops + 1
-    if reached:
-        yield pa.RecordBatch.from_pylist(list(reached.values()))
-
-
-def _next_level(network: Network, recent: DataFrame, level: int) -> DataFrame:
-    """Add to `recent (vertex, hops, via)` the new neighbours of the vertices at `level`."""
-    return (
-        network.send(recent, "hops", "via", "vertex AS sender")
-        .where(f"sender = vertex OR hops = {level}")
-        .groupBy("vertex")
-        .agg(
-            F.expr("min(if(sender = vertex, hops, NULL)) AS known_hops"),
-            F.expr("min(if(sender = vertex, via, NULL)) AS known_via"),
-            F.expr("min(sender) AS nearest"),
-        )
-        .selectExpr(
-            "vertex",
-            f"coalesce(known_hops, {level + 1}) AS hops",
-            "if(known_hops IS NULL, nearest, known_via) AS via",
+
+def _hops_from(network: Network, source: int | None) -> DataFrame:
+    """`(vertex, hops)` for all that `source` reaches. Only vertices that came nearer pass it on."""
+    shortcuts, relay = _shortcuts(network, source), Relay()
+    start = network.members.where(F.col("vertex") == source)
+    reached = start.selectExpr("vertex", "0L AS hops", "true AS nearer")
+    while True:
+        changed = reached.where("nearer")
+        jumps = lookup(shortcuts, changed, "vertex").selectExpr("hops + length", "target")
+        offers = network.send(changed, "hops + 1 AS offer").union(jumps)
+        reached, totals = relay.advance(
+            reached.unionByName(offers, allowMissingColumns=True)
+            .groupBy("vertex")
+            .agg(F.expr("min(hops) AS before"), F.expr("min(least(hops, offer)) AS after"))
+            .selectExpr("vertex", "after AS hops", "NOT after <=> before AS nearer"),
+            n_changed="count_if(nearer)",
         )
-    )
+        if not totals["n_changed"]:
+            return reached.drop("nearer")
 
 
-def separation(network: Network, max_links_in_task: int = MAX_LINKS_IN_TASK) -> DataFrame:
+def separation(network: Network) -> DataFrame:
     """`(user_id, hops, via_id)`: the shortest way to everyone from the best-connected member.
 
-    `via_id` is the smallest neighbour one step nearer; both are null for the unreachable. The
-    search goes level by level and carries on only the last two, as no link reaches further back.
-    It tends to end in long thin chains, so once the unreached members have at most
-    `max_links_in_task` links in all, one task follows those to their ends.
+    `via_id` is the smallest neighbour one step nearer; both are null for the unreachable. A pass
+    takes the search one link further, or along a whole chain of any length.
     """
-    source = network.members.orderBy(F.desc("degree"), "vertex").limit(1)
-    recent = source.selectExpr("vertex", "0L AS hops", "CAST(NULL AS bigint) AS via")
-    found, level, unreached_links = [], 0, network.n_links
-    while True:
-        is_new = f"hops > {level}" if found else "true"
-        for _ in range(LEVELS_PER_STAGE):
-            recent = _next_level(network, recent, level)
-            level += 1
-        recent, totals = stage_with_totals(
-            recent.join(network.members.drop("user_id"), "vertex"),
-            new_links=f"coalesce(sum(if({is_new}, degree, 0)), 0)",
-            frontier=f"count_if(hops = {level})",
+    source = network.members.selectExpr("min(struct(-degree, vertex)).vertex").first()[0]
+    heard = network.send(_hops_from(network, source), "hops", "vertex AS sender")
+    reached = (
+        heard.groupBy("vertex")
+        .agg(F.expr("min(struct(hops, sender)) AS nearest"))
+        .selectExpr(
+            "vertex",
+            "nearest.hops + int(nearest.sender != vertex) AS hops",
+            "nullif(nearest.sender, vertex) AS via",
         )
-        found.append(recent.where(is_new).drop("degree"))
-        recent = recent.where(f"hops >= {level - 1}").drop("degree")
-        unreached_links -= totals["new_links"]
-        if not totals["frontier"] or unreached_links <= max_links_in_task:
-            break
-
-    reached = reduce(DataFrame.union, found)
-    if totals["frontier"]:
-        unreached = network.members.select("vertex").join(reached, "vertex", "anti")
-        links = network.send(unreached, "vertex AS far").join(recent, "vertex", "left")
-        rest = links.select("vertex", "hops", "far").repartition(1)
-        reached = reached.union(rest.mapInArrow(_finish_search, reached.schema))
+    )
     everyone = network.members.join(reached, "vertex", "left")
     return network.named(everyone, "via", "via_id").select("user_id", "hops", "via_id")
 

@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,23 +11,6 @@ from inkweave.plans.joins import lookup
 from inkweave.plans.staging import Relay, stage, stage_with_totals
 
 STEPS_PER_STAGE = 5
-MAX_EDGES_IN_TASK = 200_000
-
-
-def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parent: dict[str, str] = {}
-
-    def root(node: str) -> str:
-        while parent.setdefault(node, node) != node:
-            parent[node] = parent[parent[node]]
-            node = parent[node]
-        return node
-
-    for batch in batches:
-        for one, other in zip(*batch.to_pydict().values(), strict=True):
-            parent[root(one)] = root(other)
-    if parent:
-        yield pa.record_batch({"user_id": list(parent), "label": [root(node) for node in parent]})
 
 
 def _merge_neighbours(edges: DataFrame, salt: int) -> DataFrame:
@@ -52,13 +32,12 @@ def _edges_between_labels(edges: DataFrame, labels: DataFrame) -> DataFrame:
     )
 
 
-def components(friend_lists: DataFrame, max_edges_in_task: int = MAX_EDGES_IN_TASK) -> DataFrame:
+def components(friend_lists: DataFrame) -> DataFrame:
     """`(user_id, component_id, n_members)`; a component is named after its smallest id.
 
     The graph is shrunk repeatedly by merging each member into a randomly ranked neighbour
     (Bögeholz, Brand and Todor, 2020), which takes a logarithmic number of passes even on long
-    chains. Once at most `max_edges_in_task` edges are left between the merged groups, one task
-    joins them up.
+    chains, until no edge is left.
     """
     # An edge from each user to itself keeps the loners in the first pass.
     edges = list_entries(friend_lists).union(friend_lists.select("user_id", "user_id"))
@@ -66,16 +45,15 @@ def components(friend_lists: DataFrame, max_edges_in_task: int = MAX_EDGES_IN_TA
     while True:
         merges.append(stage(_merge_neighbours(edges, salt=len(merges))))
         edges, left = stage_with_totals(_edges_between_labels(edges, merges[-1]), n="count(*)")
-        if left["n"] <= max_edges_in_task:
+        if not left["n"]:
             break
 
-    labels = edges.coalesce(1).mapInArrow(_union_find, "user_id string, label string")
-    for merged in reversed(merges):
-        labels = stage(
-            lookup(merged, labels.toDF("label", "final"), "label", "left").selectExpr(
-                "user_id", "coalesce(final, label) AS label"
-            )
-        )
+    labels = merges.pop()
+    while merges:
+        labels = lookup(merges.pop(), labels.toDF("label", "final"), "label", "left")
+        labels = labels.selectExpr("user_id", "coalesce(final, label) AS label")
+        if len(merges) % STEPS_PER_STAGE == 0:
+            labels = stage(labels)
     islands = labels.groupBy("label").agg(
         F.expr("min(user_id) AS component_id"), F.expr("count(*) AS n_members")
     )

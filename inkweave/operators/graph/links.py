@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from inkweave.functions.sampling import DEFAULT_SEED, bucket_of, seeded_hash
 from inkweave.plans.joins import lookup
-from inkweave.plans.ranking import number_rows
+from inkweave.plans.ranking import number_rows, sorted_lists
 
 
 def list_entries(friend_lists: DataFrame) -> DataFrame:
@@ -71,12 +71,8 @@ def followers(friend_lists: DataFrame) -> DataFrame:
 
     A row holds a whole list. Where one may outgrow a row, use `follower_pages`.
     """
-    return (
-        list_entries(friend_lists)
-        .groupBy("friend_id")
-        .agg(F.expr("sort_array(collect_set(user_id)) AS user_ids"))
-        .selectExpr("friend_id", "CAST(size(user_ids) AS bigint) AS n_users", "user_ids")
-    )
+    lists = sorted_lists(directed_links(friend_lists), "friend_id", "user_id", "user_ids")
+    return lists.selectExpr("friend_id", "CAST(size(user_ids) AS bigint) AS n_users", "user_ids")
 
 
 def follower_pages(friend_lists: DataFrame, page_size: int = 500) -> DataFrame:

@@ -12,6 +12,7 @@ from inkweave.operators.graph.links import directed_links
 from inkweave.operators.graph.recommend import recommend_all
 from inkweave.plans.changes import UNCHANGED, pending_changes, rows_with_keys, version_of
 from inkweave.plans.joins import lookup
+from inkweave.plans.ranking import sorted_lists
 from inkweave.plans.staging import stage, temporary_stages
 from inkweave.sources.store import TableStore, Upsert
 
@@ -63,16 +64,10 @@ def merge_events(store: TableStore, events: DataFrame) -> None:
 
 def read_friend_lists(store: TableStore) -> DataFrame:
     """`(user_id, n_friends, friend_ids)`, with each user's friends in order, joined by commas."""
-    return (
-        store.read("links")
-        .where("live")
-        .select(*LINK_KEY)
-        .unionByName(store.read("users"), allowMissingColumns=True)
-        .groupBy("user_id")
-        .agg(
-            F.expr("count(friend_id) AS n_friends"),
-            F.expr("array_join(sort_array(collect_list(friend_id)), ',') AS friend_ids"),
-        )
+    links = store.read("links").where("live").select(*LINK_KEY)
+    entries = links.unionByName(store.read("users"), allowMissingColumns=True)
+    return sorted_lists(entries, "user_id", "friend_id", "friends").selectExpr(
+        "user_id", "bigint(size(friends)) AS n_friends", "array_join(friends, ',') AS friend_ids"
     )
 
 

@@ -68,6 +68,21 @@ def number_rows(
     )
 
 
+def sorted_lists(frame: DataFrame, key: str, value: str, name: str) -> DataFrame:
+    """`(key, name)`: the sorted array of each key's non-null values.
+
+    A long list is sorted in stretches by many tasks; the last task only puts them end to end.
+    """
+    return (
+        frame.repartitionByRange(key, value)
+        .selectExpr(key, value, "spark_partition_id() AS _stretch")
+        .groupBy(key, "_stretch")
+        .agg(F.expr(f"sort_array(collect_list({value})) AS _values"))
+        .groupBy(key)
+        .agg(F.expr(f"flatten(sort_array(collect_list(_values))) AS {name}"))
+    )
+
+
 def offsets(frame: DataFrame, order: Order, size: str, name: str) -> DataFrame:
     """Add `name`: the sum of the column `size` over all earlier rows; `order` must leave no ties.
 

@@ -1,13 +1,14 @@
 """Recommendations and network algorithms, with page sizes so small that many users are hubs."""
 
 from datetime import timedelta
+from itertools import pairwise
 
 import pytest
 
 from inkweave.jobs import friends as jobs
 from inkweave.operators.graph import cores, distances, groups, recommend, stored, structure, walks
 from inkweave.operators.graph import network as layout
-from inkweave.operators.graph.links import follower_pages, list_entries
+from inkweave.operators.graph.links import follower_pages, followers, list_entries
 from inkweave.operators.graph.network import Network
 from inkweave.plans import joins
 from inkweave.queries import friends_sql
@@ -101,10 +102,8 @@ def test_paged_hubs_give_the_same_groups_and_distances(awkward_lists, monkeypatc
     assert not network.balanced
     assert network.pages.count() > network.n_members
     assert rows_of(groups.communities(network, steps=3)) == brute_force.communities(graph, steps=3)
-    step_by_step = cores.core_numbers(network, max_links_in_task=0)
-    assert rows_of(step_by_step) == brute_force.core_numbers(graph)
-    level_by_level = distances.separation(network, max_links_in_task=0)
-    assert rows_of(level_by_level) == brute_force.separation(graph)
+    assert rows_of(cores.core_numbers(network, shard_links=5)) == brute_force.core_numbers(graph)
+    assert rows_of(distances.separation(network)) == brute_force.separation(graph)
 
 
 def test_paged_hubs_give_the_same_pagerank(awkward_lists):
@@ -113,8 +112,8 @@ def test_paged_hubs_give_the_same_pagerank(awkward_lists):
     assert dict(rows_of(scores)) == pytest.approx(dict(exact), rel=0.01)
 
 
-def test_components_by_contraction_alone(awkward_lists, as_on_a_cluster):
-    islands = groups.components(awkward_lists, max_edges_in_task=0)
+def test_components_without_broadcasts(awkward_lists, as_on_a_cluster):
+    islands = groups.components(awkward_lists)
     assert rows_of(islands) == brute_force.components(graph_of(awkward_lists))
 
 
@@ -127,6 +126,26 @@ def test_a_long_chain_is_followed_to_its_end(spark):
     assert rows_of(cores.core_numbers(network)) == brute_force.core_numbers(graph)
 
 
+@pytest.mark.parametrize("walks", [["abcdefa"], ["abcdea", "afghijk", "almnk", "kopq", "ar", "xyzx"]])
+def test_rings_loops_and_parallel_chains(table, walks):
+    links = [(0, *link) for walk in walks for link in pairwise(walk)]
+    lists = table("friend_lists", *links)
+    network, graph = Network.build(lists, directed=False, page_size=1), graph_of(lists)
+    assert rows_of(distances.separation(network)) == brute_force.separation(graph)
+    assert rows_of(cores.core_numbers(network)) == brute_force.core_numbers(graph)
+
+
+def test_a_list_with_a_third_of_all_links_stays_whole(spark, tmp_path, as_on_a_cluster):
+    links = spark.range(3000).selectExpr("string(id)", "if(id % 3 = 0, 'hub', string(id + 1))")
+    everyone = sorted(map(str, range(0, 3000, 3)))
+    listed = followers(links.union(links).toDF("user_id", "friend_ids"))
+    assert rows_of(listed.where("n_users > 1")) == [("hub", 1000, everyone)]
+    store = TableStore(spark, tmp_path)
+    stored.create_friend_lists(store, links.toDF("friend_ids", "user_id"))
+    longest = stored.read_friend_lists(store).where("n_friends > 1")
+    assert rows_of(longest) == [("hub", 1000, ",".join(everyone))]
+
+
 def test_late_and_repeated_events_change_nothing(spark, table, tmp_path):
     later = START + timedelta(days=1)
     lists = table("friend_lists", (0, "a", "b"), (1, "b", "c"), (2, "x", "y"), (3, "y", "z"))
