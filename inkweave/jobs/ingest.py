@@ -19,12 +19,17 @@ from inkweave.sources.text_files import FILE_PATH, NUMBER_IN_FILE_NAME, read_lin
 
 
 def _load(
-    store: TableStore, folder: str, numbered: bool, table: str, parse: Callable[[DataFrame], Parsed]
+    store: TableStore,
+    folder: str,
+    numbered: bool,
+    table: str,
+    parse: Callable[[DataFrame], Parsed],
+    positions: bool = False,
 ) -> DataFrame:
     file_id = NUMBER_IN_FILE_NAME if numbered else FILE_PATH
     with temporary_stages(store.spark):
-        parsed = parse(read_lines(store.spark, folder, file_id))
-        store.commit({table: parsed.accepted.drop("position"), **quarantine(lines=parsed)})
+        parsed = parse(read_lines(store.spark, folder, file_id, positions))
+        store.commit({table: parsed.accepted, **quarantine(lines=parsed)})
     return store.read(table)
 
 
@@ -58,7 +63,7 @@ def load_queries(
     def parse(lines: DataFrame) -> Parsed:
         return Parsed(feeds.parse_queries(lines))
 
-    return _load(TableStore(spark, output), folder, numbered, "queries", parse)
+    return _load(TableStore(spark, output), folder, numbered, "queries", parse, positions=True)
 
 
 def load_friend_lists(

@@ -13,8 +13,6 @@ from inkweave.functions.text import wholly_matches
 CSV_FIELD = r'"(?:[^"]++|"")*+"|(?!")[^,]*+'
 CSV_RECORD = f"({CSV_FIELD}),({CSV_FIELD})"
 
-PLACE = ("file_id", "line_no", "position")
-
 
 class Parsed(NamedTuple):
     """Records that were understood, and the lines that were not.
@@ -34,7 +32,7 @@ def _parse(lines: DataFrame, fields: list[str], checks: dict[str, str]) -> Parse
     )
     checked = lines.withColumn("reason", F.expr(f"CASE {failures} END"))
     return Parsed(
-        checked.where("reason IS NULL").selectExpr(*PLACE, *fields),
+        checked.where("reason IS NULL").selectExpr("* EXCEPT (line, reason)", *fields),
         checked.where("reason IS NOT NULL").select("file_id", "line_no", "line", "reason"),
     )
 
@@ -69,7 +67,7 @@ def first_titles(titles: DataFrame) -> DataFrame:
 
 
 def parse_queries(lines: DataFrame) -> DataFrame:
-    """Every line, even a blank one, is a query; they are numbered from 0 across all files."""
+    """Every line, even a blank one, is a query, and its position is its number."""
     return lines.selectExpr("position AS query_id", "file_id", "line_no", "line AS query_text")
 
 

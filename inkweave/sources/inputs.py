@@ -24,6 +24,10 @@ def is_parquet(spark: SparkSession, location: str) -> bool:
     )
 
 
+def _as_one_file(spark: SparkSession, location: str) -> DataFrame:
+    return read_lines(spark, location, positions=True)
+
+
 def read_stop_words(spark: SparkSession, location: str | None) -> frozenset[str]:
     """A table or a file with one word per line; without a location, Spark's English list."""
     if location is None:
@@ -44,7 +48,7 @@ def read_summaries(spark: SparkSession, location: str) -> Parsed:
     """`(line_no, movie_id, summary)`."""
     if is_parquet(spark, location):
         return Parsed(read_parquet(spark, location, "plot_summaries"))
-    rows, rejected = feeds.parse_summaries(read_lines(spark, location), integer_ids=True)
+    rows, rejected = feeds.parse_summaries(_as_one_file(spark, location), integer_ids=True)
     return Parsed(rows.selectExpr("position AS line_no", "doc_id AS movie_id", "summary"), rejected)
 
 
@@ -52,7 +56,7 @@ def read_titles(spark: SparkSession, location: str) -> Parsed:
     """`(line_no, movie_id, title)`."""
     if is_parquet(spark, location):
         return Parsed(read_parquet(spark, location, "movie_metadata"))
-    rows, rejected = feeds.parse_titles(read_lines(spark, location), integer_ids=True)
+    rows, rejected = feeds.parse_titles(_as_one_file(spark, location), integer_ids=True)
     return Parsed(rows.selectExpr("position AS line_no", "doc_id AS movie_id", "title"), rejected)
 
 
@@ -60,14 +64,14 @@ def read_queries(spark: SparkSession, location: str) -> DataFrame:
     """`(query_id, query_text)`."""
     if is_parquet(spark, location):
         return read_parquet(spark, location, "search_queries")
-    return feeds.parse_queries(read_lines(spark, location)).select("query_id", "query_text")
+    return feeds.parse_queries(_as_one_file(spark, location)).select("query_id", "query_text")
 
 
 def read_friend_lists(spark: SparkSession, location: str) -> Parsed:
     """`(line_no, user_id, friend_ids)`, with the friends joined by commas."""
     if is_parquet(spark, location):
         return Parsed(read_parquet(spark, location, "friend_lists"))
-    rows, rejected = feeds.parse_adjacency(read_lines(spark, location))
+    rows, rejected = feeds.parse_adjacency(_as_one_file(spark, location))
     columns = ("position AS line_no", "user_id", "array_join(friend_ids, ',') AS friend_ids")
     return Parsed(rows.selectExpr(*columns), rejected)
 
@@ -76,7 +80,7 @@ def read_messages(spark: SparkSession, location: str) -> Parsed:
     """`(message_id, category, message)`. In CSV files the line's position serves as its id."""
     if is_parquet(spark, location):
         return Parsed(read_parquet(spark, location, "text_messages"))
-    rows, rejected = feeds.parse_messages(read_lines(spark, location))
+    rows, rejected = feeds.parse_messages(_as_one_file(spark, location))
     return Parsed(rows.selectExpr("position AS message_id", "category", "message"), rejected)
 
 

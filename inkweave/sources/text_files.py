@@ -6,21 +6,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inkweave.plans.joins import lookup
+from inkweave.plans.ranking import offsets
 from inkweave.plans.staging import stage
 
 FILE_PATH = "_metadata.file_path"
 NUMBER_IN_FILE_NAME = "CAST(substring_index(_metadata.file_name, '.', 1) AS bigint)"
 
 
-def read_lines(spark: SparkSession, location: str, file_id: str = FILE_PATH) -> DataFrame:
-    """Read a file, folder or pattern as `(file_id, line_no, position, line)`.
+def read_lines(
+    spark: SparkSession, location: str, file_id: str = FILE_PATH, positions: bool = False
+) -> DataFrame:
+    """Read a file, folder or pattern as `(file_id, line_no, [position,] line)`.
 
     Lines end at LF, CRLF or CR, and a leading byte-order mark is dropped. `line_no` counts from 0
-    within a file, and `position` across all files in `file_id` order. A file is identified by its
-    path, or by `NUMBER_IN_FILE_NAME` where files are named like `17.txt`.
+    within a file, and `position`, if asked for, across all files in `file_id` order. A file is
+    identified by its path, or by `NUMBER_IN_FILE_NAME` where files are named like `17.txt`.
 
-    Large files are read in splits by many tasks; only one summary row per split is windowed to
-    find where each split's numbers start.
+    Large files are read in splits by many tasks. One summary row per split tells where its numbers
+    start, and those rows too are summed by many tasks.
     """
     scanned = stage(
         spark.read.schema("line string")
@@ -32,16 +35,15 @@ def read_lines(spark: SparkSession, location: str, file_id: str = FILE_PATH) ->
             "line",
         )
     )
-    splits = stage(
+    splits = (
         scanned.groupBy("file_id", "split")
         .agg(F.expr("count(*) AS n"), F.expr("min(serial) AS first"))
-        .selectExpr(
-            "file_id",
-            "split",
-            "sum(n) OVER (PARTITION BY file_id ORDER BY split) - n - first AS shift_in_file",
-            "sum(n) OVER (ORDER BY file_id, split) - n - first AS shift_overall",
-        )
+        .selectExpr("*", "sum(n) OVER (PARTITION BY file_id ORDER BY split) - n AS line_no")
     )
-    return lookup(scanned, splits, ["file_id", "split"]).selectExpr(
-        "file_id", "serial + shift_in_file AS line_no", "serial + shift_overall AS position", "line"
+    numbers = ["line_no"]
+    if positions:
+        splits = offsets(splits, ["file_id", "split"], "n", "position")
+        numbers.append("position")
+    return lookup(scanned, stage(splits), ["file_id", "split"]).selectExpr(
+        "file_id", *(f"{number} + serial - first AS {number}" for number in numbers), "line"
     )

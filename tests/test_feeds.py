@@ -7,6 +7,9 @@ import re
 import pytest
 
 from inkweave.jobs import ingest
+from inkweave.plans import ranking
+from inkweave.plans.staging import stage
+from inkweave.sources import text_files
 from inkweave.sources.store import TableStore
 from inkweave.sources.text_files import NUMBER_IN_FILE_NAME, read_lines
 from tests.comparison import rows_of
@@ -56,10 +59,29 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, feed, configure):
     ends = ["\n", "\r\n", "\r", "\r\n\r\n"]
     body = "\ufeff" + "".join(f"é{n}" * (200 if n == 9 else 1) + ends[n % 4] for n in range(900))
     expected = re.split("\r\n|\r|\n", body[1:])[:-1]
-    lines = rows_of(read_lines(spark, feed({10: body, 9: "first"}), NUMBER_IN_FILE_NAME))
+    folder = feed({10: body, 9: "first"})
+    lines = rows_of(read_lines(spark, folder, NUMBER_IN_FILE_NAME, positions=True))
     assert lines == [(9, 0, 0, "first"), *((10, n, n + 1, line) for n, line in enumerate(expected))]
 
 
+def test_thousands_of_files_are_numbered_without_one_task_seeing_them_all(
+    load, monkeypatch, as_on_a_cluster
+):
+    windows = []
+
+    def spying_stage(frame):
+        plan = frame._jdf.queryExecution().analyzed().toString()
+        windows.extend(re.findall(r"windowspecdefinition\((\w+)#\w+( ASC)?", plan))
+        return stage(frame)
+
+    for module in (text_files, ranking):
+        monkeypatch.setattr(module, "stage", spying_stage)
+    queries, _ = load(ingest.load_queries, {n: "q\n" * (n % 3) for n in range(2000)})
+    places = [(n, line_no) for n in range(2000) for line_no in range(n % 3)]
+    assert queries == [(number, *place, "q") for number, place in enumerate(places)]
+    assert {column for column, is_unpartitioned in windows if is_unpartitioned} == {"_task"}
+
+
 def test_an_empty_folder_gives_an_empty_table(load):
     assert load(ingest.load_summaries, {}) == ([], [])
 
