@@ -6,7 +6,9 @@ rows that no change has touched. Deleted rows stay, so that an older change cann
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +16,7 @@ from pyspark.sql import functions as F
 from inkweave.plans.joins import lookup
 from inkweave.plans.staging import stage
 
+SKIPPED_STRETCHES = 32
 UNCHANGED = ("true AS live", "CAST(NULL AS struct<at: timestamp, id: bigint>) AS version")
 
 
@@ -27,9 +30,22 @@ def rows_with_keys(stored: DataFrame, touched: DataFrame, key: Sequence[str]) ->
     return lookup(stored, touched.select(*key).distinct(), key, "semi")
 
 
-def rows_since(history: DataFrame, touched: DataFrame, time: str) -> DataFrame:
-    """The rows of `history` from the earliest `time` in `touched` on; older files are skipped."""
-    return history.where(F.col(time) >= touched.select(F.min(time)).scalar())
+def rows_around(history: DataFrame, touched: DataFrame, slot: str) -> DataFrame:
+    """At least the rows of `history` in the time slots, numbered by `slot`, that `touched` has.
+
+    The longest stretches of untouched slots become a filter that lets the scan skip their files. So
+    a late row costs its own slot, and not all the history since.
+    """
+    gaps = (
+        touched.select(slot)
+        .distinct()
+        .selectExpr(f"lag({slot}) OVER (ORDER BY {slot}) AS before", f"{slot} AS after")
+        .orderBy(F.expr("after - before").desc_nulls_first())
+        .limit(SKIPPED_STRETCHES)
+        .collect()
+    )
+    conditions = [(F.col(slot) <= before) | (F.col(slot) >= after) for before, after in gaps]
+    return history.where(reduce(operator.and_, conditions, F.lit(bool(gaps))))
 
 
 def pending_changes(changes: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:

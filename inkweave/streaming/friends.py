@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from inkweave.operators.graph import stored
 from inkweave.operators.graph.links import degree_changes, sum_degrees
 from inkweave.operators.graph.stored import LINK_KEY
-from inkweave.plans.changes import rows_since, rows_with_keys, updated_counts
+from inkweave.plans.changes import rows_around, rows_with_keys, updated_counts
 from inkweave.plans.joins import lookup
 from inkweave.plans.staging import stage
 from inkweave.sources.store import Append, Changes, TableStore, Upsert
@@ -115,7 +115,7 @@ def track_follow_ups(
     )
 
     def changes_for(batch: DataFrame) -> Changes:
-        earlier = rows_since(store.read("timeline", batch.schema.toDDL()), batch, "slot")
+        earlier = rows_around(store.read("timeline", batch.schema.toDDL()), batch, "slot")
         touched = batch.unionByName(rows_with_keys(earlier, batch, [*LINK_KEY, "slot"]))
         return {
             "follow_ups": Upsert(_count_follow_ups(touched, span), ["event_id"]),

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from inkweave.plans.changes import rows_since, rows_with_keys
+from inkweave.plans.changes import rows_around, rows_with_keys
 from inkweave.plans.joins import lookup
 from inkweave.plans.staging import stage
 from inkweave.sources.store import Append, Changes, TableStore, Upsert
@@ -81,7 +81,7 @@ def track_sessions(
         spans = stage(_merged_spans(read_sessions(store), batch, gap_micros))
         slots = f"explode(sequence({slot_of('session_start')}, {slot_of('session_end')})) AS slot"
         changed = spans.select(*SESSION_KEY, "session_end").distinct().selectExpr("*", slots)
-        earlier = rows_since(store.read("searches", batch.schema.toDDL()), changed, "slot")
+        earlier = rows_around(store.read("searches", batch.schema.toDDL()), changed, "slot")
         recounted = (
             lookup(batch.unionByName(earlier), changed, ["user_id", "slot"])
             .groupBy(*SESSION_KEY, "session_end")

@@ -9,6 +9,7 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from inkweave.plans import joins
+from inkweave.plans.changes import rows_around
 from inkweave.plans.parallelism import spread, spread_groups, together
 from inkweave.plans.ranking import number_rows, offsets, top_k, totals_before
 from inkweave.plans.staging import Relay, shared_folder, stage, stage_with_totals, temporary_stages
@@ -145,3 +146,10 @@ def test_offsets_sum_all_earlier_rows_across_tasks(spark, as_on_a_cluster):
     sizes = spark.range(200).selectExpr("-id AS place", "id % 7 AS n")
     expected = [(-i, i % 7, sum(j % 7 for j in range(i + 1, 200))) for i in range(200)]
     assert rows_of(offsets(sizes, ["place"], "n", "start")) == sorted(expected)
+
+
+def test_a_late_row_does_not_bring_back_the_history_since(spark, table):
+    history = stage(spark.range(1000).toDF("slot"))
+    needed = rows_around(history, table("slot bigint", (3,), (998,), (999,)), "slot")
+    assert rows_of(needed) == [(3,), (998,), (999,)]
+    assert rows_of(rows_around(history, table("slot bigint"), "slot")) == []
