@@ -49,6 +49,16 @@ def show_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return TableStore(spark, folder).read(table)
 
 
+def export_table(spark: SparkSession, folder: str, table: str, output: str) -> DataFrame:
+    """Copy the current rows of a table in an output folder to a new folder of plain Parquet."""
+    rows = TableStore(spark, folder).read(table)
+    rows.write.parquet(output)
+    return spark.read.schema(rows.schema).parquet(output)
+
+
+COMMANDS = {**JOBS, "query": run_query, "show": show_table, "export": export_table}
+
+
 def _summary(function: Command) -> str:
     return inspect.getdoc(function).splitlines()[0]
 
@@ -75,7 +85,7 @@ def build_parser(jobs: Mapping[str, Command] | None = None) -> argparse.Argument
     parser.add_argument("--master", help="Spark master; by default spark-submit decides")
     parser.add_argument("--rows", type=int, default=20, help="result rows to print (default: 20)")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for name, command in (jobs or {**JOBS, "query": run_query, "show": show_table}).items():
+    for name, command in (jobs or COMMANDS).items():
         subparser = commands.add_parser(
             name.replace("_", "-"),
             help=_summary(command).replace("%", "%%"),

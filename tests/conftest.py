@@ -40,6 +40,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def data_dirs(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> dict[str, str]:
     """The generated data sets by size, plus `awkward` and `empty` ones built here."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit(f"set TEST_DATA_DIR to the folder that holds {', '.join(SIZES)}", returncode=4)
     folders = {size: str(Path(os.environ["TEST_DATA_DIR"]) / size) for size in SIZES}
     for label, tables in (("awkward", awkward_tables()), ("empty", dict.fromkeys(SCHEMAS, ()))):
         folder = tmp_path_factory.mktemp(label)

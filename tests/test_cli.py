@@ -18,7 +18,7 @@ def test_missing_options_and_unknown_queries_are_refused(arguments):
 
 
 def test_every_command_has_help(capsys):
-    for command in [*cli.JOBS, "query", "show"]:
+    for command in cli.COMMANDS:
         with pytest.raises(SystemExit, match="0"):
             cli.main([command.replace("_", "-"), "--help"])
     assert "bm25_search: The ten best movies" in capsys.readouterr().out
@@ -30,3 +30,12 @@ def test_a_query_is_stored_and_can_be_shown(data_dirs, tmp_path, capsys):
     assert capsys.readouterr().out == ""
     cli.main(["show", "--folder", output, "--table", "tail_rows"])
     assert "loner" in capsys.readouterr().out
+
+
+def test_an_export_after_a_rerun_is_plain_parquet_of_the_current_rows(spark, tmp_path):
+    lists, output, plain = (tmp_path / name for name in ("lists.txt", "out", "plain"))
+    for body in ("a\tb\nb\tc\n", "a\tb\nb\td\n"):
+        lists.write_text(body)
+        cli.main(["recommend-to-everyone", f"--friend-lists={lists}", f"--output={output}"])
+    cli.main(["export", f"--folder={output}", "--table=recommendations", f"--output={plain}"])
+    assert spark.read.parquet(str(plain)).collect() == [("a", 1, "d", 1)]
