@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from inkweave.operators.search import catalog, ranking, stored
+from inkweave.operators.search.completions import completions
 from inkweave.operators.search.index import SearchIndex
 from inkweave.plans.staging import temporary_stages
 from inkweave.sources import inputs
@@ -65,6 +66,21 @@ def search_index(
         return TableStore(spark, output).commit(tables).read("report").orderBy("query_id", "rank")
 
 
+def build_completions(
+    spark: SparkSession, log: str, corpus: str, output: str, stop_words: str | None = None
+) -> DataFrame:
+    """Store the most popular answerable searches for each beginning that a visitor may type."""
+    with temporary_stages(spark):
+        summaries = inputs.read_summaries(spark, corpus)
+        table = completions(
+            read_parquet(spark, log, "search_log"),
+            catalog.plot_documents(summaries.accepted),
+            inputs.read_stop_words(spark, stop_words),
+        )
+        tables = {"completions": table, **inputs.quarantine(corpus=summaries)}
+        return TableStore(spark, output).commit(tables).read("completions")
+
+
 def refresh_index(spark: SparkSession, edits: str, index: str) -> DataFrame:
     """Bring a stored index up to date with a table of summary edits."""
     store = TableStore(spark, index)

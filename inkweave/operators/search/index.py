@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from inkweave.functions.text import StopWords, is_term, plain_words
 from inkweave.plans.joins import lookup, vocabulary_lookup
-from inkweave.plans.parallelism import together
 from inkweave.plans.ranking import by_score, top_k
 from inkweave.plans.staging import stage, stage_with_totals
 
@@ -59,11 +58,16 @@ class SearchIndex:
     @classmethod
     def build(cls, documents: DataFrame, stop_words: StopWords) -> SearchIndex:
         """Index `(doc_id, text)` rows with unique ids. The texts are analysed exactly once."""
-        postings, n_docs = together(
-            documents.sparkSession,
-            lambda: stage(term_frequencies(documents, stop_words)),
-            documents.count,
+        # A null term stands for the document itself, so the same pass counts the documents.
+        words = f"array_append(coalesce({plain_words('text')}, array()), NULL)"
+        counted, total = stage_with_totals(
+            documents.selectExpr("doc_id", f"explode({words}) AS term")
+            .where(f"term IS NULL OR {is_term('term', stop_words)}")
+            .groupBy("doc_id", "term")
+            .agg(F.expr("count(*) AS tf")),
+            n_docs="count_if(term IS NULL)",
         )
+        postings, n_docs = counted.where("term IS NOT NULL"), total["n_docs"]
         terms, size = stage_with_totals(term_statistics(postings), **SIZE_TOTALS)
         return cls(postings, terms, n_docs, stop_words, size=(size["n_terms"], size["n_postings"]))
 

@@ -1,16 +1,15 @@
 """Latent semantic analysis: documents and queries in a small space learned from shared terms.
 
 The space is spanned by the leading singular vectors of the unit TF-IDF matrix, found by subspace
-iteration (Halko, Martinsson and Tropp, 2011). The matrix stays distributed. Only the basis is
-broadcast, and its size is fixed by `max_terms` times `dimensions` whatever the corpus.
+iteration (Halko, Martinsson and Tropp, 2011). The basis is a table with one row for every term, and
+all products with it are joins. Only a square matrix of the space's own size is ever collected.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
-from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -22,150 +21,104 @@ from pyspark.sql import functions as F
 from inkweave.operators.search.index import SearchIndex
 from inkweave.operators.search.ranking import query_vectors
 from inkweave.plans.joins import lookup
+from inkweave.plans.parallelism import together
 from inkweave.plans.ranking import by_score, top_k
-from inkweave.plans.staging import stage, stage_with_totals
-from inkweave.sources.tables import small_table
+from inkweave.plans.staging import Relay, stage, stage_with_totals
+from inkweave.plans.tiles import dealt, map_tiles
 
-QUERIES_PER_PASS = 2048
+TILE_DOCUMENTS = 16_384
+TILE_QUERIES = 16_384
+QUERIES_PER_PRODUCT = 256
 
 
-def _flat(lists: pa.ListArray) -> np.ndarray:
-    return lists.flatten().to_numpy()
+def _as_matrix(lists: pa.ListArray) -> np.ndarray:
+    return lists.flatten().to_numpy().reshape(len(lists), -1)
 
 
-def _as_lists(matrix: np.ndarray) -> pa.ListArray:
-    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
-    return pa.ListArray.from_arrays(offsets, matrix.ravel())
+def _weighted_sums(units: DataFrame, points: DataFrame, key: str, dimensions: int) -> DataFrame:
+    """`(key, point)`: the sum of `unit * point` over the `points` that each key's rows refer to."""
+    sums = ", ".join(f"sum(unit * point[{axis}])" for axis in range(dimensions))
+    products = lookup(units, points, points.columns[0])
+    return products.groupBy(key).agg(F.expr(f"array({sums}) AS point"))
 
 
-def _coordinates(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row numbers, slots and values of a batch of sparse rows."""
-    slots = batch.column("slots")
-    rows = np.repeat(np.arange(len(batch)), slots.value_lengths().to_numpy())
-    return rows, _flat(slots), _flat(batch.column("units"))
+def _gram_matrix(points: DataFrame, dimensions: int) -> np.ndarray:
+    """The inner products of all axes of `points` with each other."""
 
+    def task_share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((dimensions, dimensions))
+        for batch in batches:
+            matrix = _as_matrix(batch["point"])
+            total += matrix.T @ matrix
+        yield pa.record_batch({"cell": np.arange(total.size), "share": total.ravel()})
 
-def _sparse_product(
-    rows: np.ndarray, columns: np.ndarray, values: np.ndarray, dense: np.ndarray, n_rows: int
-) -> np.ndarray:
-    return np.stack([np.bincount(rows, values * axis[columns], n_rows) for axis in dense.T]).T
+    shares = points.select("point").mapInArrow(task_share, "cell bigint, share double")
+    cells, totals = shares.groupBy("cell").sum("share").toArrow().columns
+    gram = np.zeros(dimensions**2)
+    gram[cells.to_numpy()] = totals.to_numpy()
+    return gram.reshape(dimensions, dimensions)
 
 
-def _sparse_rows(units: DataFrame, vocabulary: DataFrame, key: str) -> DataFrame:
-    """`(key, slots, units)` from rows `(key, term, unit)`."""
-    return (
-        lookup(units, vocabulary, "term")
-        .groupBy(key)
-        .agg(F.expr("sort_array(collect_list(struct(slot, unit))) AS entries"))
-        .selectExpr(key, "entries.slot AS slots", "entries.unit AS units")
-    )
+def _orthonormal(points: DataFrame, dimensions: int) -> DataFrame:
+    """`points` with orthonormal axes that span the same space; any surplus axes become zero."""
+    strengths, directions = np.linalg.eigh(_gram_matrix(points, dimensions))
+    rotation = directions / np.sqrt(np.where(strengths > 1e-12 * strengths[-1], strengths, np.inf))
 
+    def rotate(lists: pa.Array) -> pa.Array:
+        ends = np.arange(len(lists) + 1, dtype=np.int32) * dimensions
+        return pa.ListArray.from_arrays(ends, (_as_matrix(lists) @ rotation).ravel())
 
-def _gram_product(matrix: DataFrame, basis: np.ndarray) -> np.ndarray:
-    """`A'A basis` for the sparse rows `A`; Spark sums the tasks' shares, a range of slots each."""
-    shared = matrix.sparkSession.sparkContext.broadcast(np.asfortranarray(basis))
-
-    def task_share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(shared.value.shape)
-        for batch in batches:
-            rows, slots, units = _coordinates(batch)
-            projected = _sparse_product(rows, slots, units, shared.value, len(batch))
-            total += _sparse_product(slots, rows, units, projected, len(total))
-        used = np.flatnonzero(total.any(axis=1))
-        yield pa.record_batch({"slot": used, "share": _as_lists(total[used])})
-
-    sums = ", ".join(f"sum(share[{axis}])" for axis in range(basis.shape[1]))
-    summed = (
-        matrix.mapInArrow(task_share, "slot bigint, share array<double>")
-        .groupBy("slot")
-        .agg(F.expr(f"array({sums}) AS total"))
-        .toArrow()
-    )
-    shared.destroy()
-    product = np.zeros(basis.shape)
-    totals = _flat(summed["total"].combine_chunks())
-    product[summed["slot"].to_numpy()] = totals.reshape(-1, basis.shape[1])
-    return product
+    return points.withColumn("point", F.arrow_udf(rotate, "array<double>")("point"))
 
 
 @dataclass(frozen=True)
 class LatentSpace:
-    """`vocabulary (term, slot)`, one `basis` row per slot, and the corpus as sparse rows."""
+    """`basis (term, point)` for all terms of positive weight, and `units (doc_id, term, unit)`."""
 
-    vocabulary: DataFrame
-    basis: np.ndarray
-    matrix: DataFrame
+    basis: DataFrame
+    units: DataFrame
+    dimensions: int
 
     @classmethod
     def fit(
-        cls,
-        index: SearchIndex,
-        dimensions: int = 48,
-        max_terms: int = 30_000,
-        passes: int = 3,
-        seed: int = 1,
+        cls, index: SearchIndex, dimensions: int = 48, passes: int = 2, seed: int = 1
     ) -> LatentSpace:
-        """Learn the space from all documents, over the `max_terms` terms in most documents."""
-        vocabulary, size = stage_with_totals(
-            index.dictionary()
-            .where("idf > 0")
-            .orderBy(F.desc("df"), "term")
-            .limit(max_terms)
-            .selectExpr("term", "row_number() OVER (ORDER BY df DESC, term) - 1 AS slot"),
-            n_terms="count(*)",
+        """Learn the space from all documents and all terms, starting from random points."""
+        units = stage(index.units().where("unit > 0").select("doc_id", "term", "unit"))
+        random = f"transform(sequence(1, {dimensions}), i -> hash({seed}, i, doc_id) / {2**31})"
+        documents = units.select("doc_id").distinct().selectExpr("doc_id", f"{random} AS point")
+        relay = Relay()
+        for _ in range(passes + 1):
+            terms, _ = relay.advance(_weighted_sums(units, documents, "term", dimensions))
+            basis = _orthonormal(terms, dimensions)
+            documents = _weighted_sums(units, basis, "doc_id", dimensions)
+        return cls(basis, units, dimensions)
+
+    def project(self, units: DataFrame, key: str) -> tuple[DataFrame, int]:
+        """Staged `(key, point)` of unit length from rows `(key, term, unit)`, and their number."""
+        length = "sqrt(aggregate(point, 0D, (total, x) -> total + x * x)) AS length"
+        points, size = stage_with_totals(
+            _weighted_sums(units, self.basis, key, self.dimensions)
+            .selectExpr("*", length)
+            .selectExpr(key, "if(length > 0, transform(point, x -> x / length), point) AS point"),
+            n="count(*)",
         )
-        matrix = stage(_sparse_rows(index.units(), vocabulary, "doc_id"))
-        basis = np.random.default_rng(seed).standard_normal((size["n_terms"], dimensions))
-        for _ in range(passes if size["n_terms"] else 0):
-            directions, strengths, _ = np.linalg.svd(_gram_product(matrix, basis), False)
-            basis = directions[:, strengths > 1e-9 * strengths[0]]
-        return cls(vocabulary, basis, matrix)
-
-    def _project(self, sparse_rows: DataFrame) -> DataFrame:
-        shared = sparse_rows.sparkSession.sparkContext.broadcast(np.asfortranarray(self.basis))
-        key, key_type = sparse_rows.dtypes[0]
-
-        def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                points = _sparse_product(*_coordinates(batch), shared.value, len(batch))
-                points /= np.maximum(np.linalg.norm(points, axis=1, keepdims=True), 1e-9)
-                yield pa.record_batch({key: batch.column(key), "point": _as_lists(points)})
-
-        return sparse_rows.mapInArrow(project, f"{key} {key_type}, point array<double>")
-
-    def document_points(self) -> DataFrame:
-        """`(doc_id, point)` of unit length, for the documents with a term in the vocabulary."""
-        return self._project(self.matrix)
-
-    def query_points(self, vectors: DataFrame) -> DataFrame:
-        """`(query_id, point)` from query vectors `(query_id, term, unit)`."""
-        return self._project(_sparse_rows(vectors, self.vocabulary, "query_id"))
-
-
-def _closest_points(documents: DataFrame, queries: tuple, schema: str, k: int) -> DataFrame:
-    """`(query_id, doc_id, score, rank)` for a bounded number of `(query_id, point)` pairs."""
-    query_ids, points = zip(*queries, strict=True)
-    shared = documents.sparkSession.sparkContext.broadcast((pa.array(query_ids), np.array(points)))
-
-    def closest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, targets = shared.value
-        for unordered in batches:
-            batch = unordered.sort_by("doc_id")
-            scores = targets @ _flat(batch.column("point")).reshape(len(batch), -1).T
-            best = np.argsort(-scores.round(6), axis=1, kind="stable")[:, :k]
-            asked = np.repeat(np.arange(len(ids)), best.shape[1])
-            yield pa.record_batch(
-                {
-                    "query_id": ids.take(asked),
-                    "doc_id": batch.column("doc_id").take(best.ravel()),
-                    "score": scores[asked, best.ravel()],
-                }
-            )
-
-    scores = documents.mapInArrow(closest, schema).where("round(score, 6) > 0")
-    hits = stage(top_k(scores, ["query_id"], [by_score("score"), "doc_id"], k))
-    shared.destroy()
-    return hits
+        return points, size["n"]
+
+
+def _closest_in_tile(documents: pa.Table, queries: pa.Table, k: int) -> pa.Table:
+    documents = documents.sort_by("doc_id")
+    points, targets = (_as_matrix(side["point"].combine_chunks()) for side in (documents, queries))
+    k, hits = min(k, len(points)), []
+    for first in range(0, len(targets), QUERIES_PER_PRODUCT):
+        scores = targets[first : first + QUERIES_PER_PRODUCT] @ points.T
+        # Whole millionths of the score decide, and then the smaller id.
+        places = np.arange(len(points)) - np.rint(scores * 1e6) * len(points)
+        best = np.argpartition(places, k - 1, axis=1)[:, :k].ravel()
+        asked = np.repeat(np.arange(len(scores)), k)
+        ids = queries["query_id"].take(first + asked), documents["doc_id"].take(best)
+        hits.append(pa.table([*ids, scores[asked, best]], ["query_id", "doc_id", "score"]))
+    return pa.concat_tables(hits)
 
 
 def semantic_hits(
@@ -173,49 +126,50 @@ def semantic_hits(
 ) -> DataFrame:
     """`(query_id, doc_id, score, rank, n_shared_terms)`: the closest documents in `space`.
 
-    Queries are broadcast `QUERIES_PER_PASS` at a time, and each pass scans the documents once.
+    Both sides are projected once. Each block of queries then meets each shard of documents.
     """
     vectors = stage(query_vectors(index, queries))
-    documents = space.document_points()
-    schema = f"query_id {vectors.dtypes[0][1]}, doc_id {documents.dtypes[0][1]}, score double"
-    passes = [
-        _closest_points(documents, some_queries, schema, k)
-        for some_queries in batched(space.query_points(vectors).toLocalIterator(), QUERIES_PER_PASS)
-    ]
-    nothing = small_table(queries.sparkSession, [], f"{schema}, rank bigint")
-    hits = reduce(DataFrame.union, passes, nothing)
+    (documents, n_documents), (targets, n_queries) = together(
+        queries.sparkSession,
+        lambda: space.project(space.units, "doc_id"),
+        lambda: space.project(vectors, "query_id"),
+    )
+    n_shards = max(1, math.ceil(n_documents / TILE_DOCUMENTS))
+    n_blocks = max(1, math.ceil(n_queries / TILE_QUERIES))
+    scores = map_tiles(
+        dealt(documents, "doc_id", n_shards, "shard"),
+        n_shards,
+        dealt(targets, "query_id", n_blocks, "block"),
+        n_blocks,
+        lambda shard, block: _closest_in_tile(shard, block, k),
+        f"query_id {targets.dtypes[0][1]}, doc_id {documents.dtypes[0][1]}, score double",
+    ).where("round(score, 6) > 0")
+    hits = stage(top_k(scores, ["query_id"], [by_score("score"), "doc_id"], k))
     shared_terms = (
-        lookup(index.postings, hits, "doc_id")
-        .join(vectors, ["query_id", "term"], "semi")
+        lookup(hits.join(vectors, "query_id"), index.postings, ["doc_id", "term"], "semi")
         .groupBy("query_id", "doc_id")
         .agg(F.expr("count(*) AS n_shared_terms"))
     )
     return hits.join(shared_terms, ["query_id", "doc_id"], "left").fillna(0, ["n_shared_terms"])
 
 
-def cluster_documents(
-    index: SearchIndex, space: LatentSpace, n_clusters: int = 20, seed: int = 1
-) -> DataFrame:
+def assign_clusters(space: LatentSpace, n_clusters: int, seed: int = 1) -> DataFrame:
+    """`(doc_id, cluster_id)` by k-means, for all documents with a non-zero vector."""
+    points, n_points = space.project(space.units, "doc_id")
+    if not n_points:
+        return points.selectExpr("doc_id", "0 AS cluster_id")
+    points = points.select("doc_id", array_to_vector(F.col("point")).alias("features"))
+    model = KMeans(k=n_clusters, maxIter=10, tol=1e-3, seed=seed, predictionCol="cluster_id")
+    return model.fit(points).transform(points).select("doc_id", "cluster_id")
+
+
+def cluster_documents(space: LatentSpace, n_clusters: int = 20, seed: int = 1) -> DataFrame:
     """`(doc_id, cluster_id, similarity)` for all documents with a non-zero vector.
 
-    k-means runs in `space`, where related texts are close even if they share few words. A document
-    with no term in the space's vocabulary lies at its origin. `similarity` is the cosine between
-    the document's full TF-IDF vector and the mean of its cluster.
+    k-means runs in `space`, where related texts are close even if they share few words.
+    `similarity` is the cosine between the document's full TF-IDF vector and its cluster's mean.
     """
-    units = index.units().where("unit > 0").select("doc_id", "term", "unit")
-    origin = F.array_repeat(F.lit(0.0), space.basis.shape[1])
-    points, size = stage_with_totals(
-        index.norms()
-        .where("norm > 0")
-        .join(space.document_points(), "doc_id", "left")
-        .select("doc_id", array_to_vector(F.coalesce("point", origin)).alias("features")),
-        n_points="count(*)",
-    )
-    if not size["n_points"]:
-        return points.selectExpr("doc_id", "0 AS cluster_id", "0D AS similarity")
-    model = KMeans(k=n_clusters, maxIter=10, tol=1e-3, seed=seed, predictionCol="cluster_id")
-    clusters = model.fit(points).transform(points).select("doc_id", "cluster_id")
-    members = stage(lookup(units, clusters, "doc_id"))
+    members = stage(lookup(space.units, assign_clusters(space, n_clusters, seed), "doc_id"))
     centres = members.groupBy("cluster_id", "term").agg(F.expr("sum(unit) AS total"))
     lengths = centres.groupBy("cluster_id").agg(F.expr("sqrt(sum(total * total)) AS length"))
     overlaps = (

@@ -132,7 +132,12 @@ def _dot_products(products: DataFrame, *carried: str) -> DataFrame:
 
 def cosine_scores(index: SearchIndex, batch: QueryBatch) -> DataFrame:
     """`(query_id, doc_id, score)` wherever a cosine query and a document have a positive cosine."""
-    return _dot_products(batch.meet(*_cosine_sides(index, batch)))
+    vectors = batch.vectors.where("mode = 'cosine' AND unit > 0")
+    terms = vectors.selectExpr("query_id", "term", "df", "unit AS share")
+    weights = _weights_of(index, batch, vectors).withColumnRenamed("weight", "unit")
+    # The sums are already laid out by document, so only the norms move to divide them.
+    sums = _dot_products(batch.meet(terms, weights)).join(index.norms(), "doc_id")
+    return sums.selectExpr("query_id", "doc_id", "score / norm AS score")
 
 
 def _with_score_bounds(terms: DataFrame, units: DataFrame, k: int) -> DataFrame:

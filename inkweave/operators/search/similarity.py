@@ -2,34 +2,42 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from inkweave.operators.search.index import SearchIndex
-from inkweave.operators.search.ranking import TIE_MARGIN, QueryBatch, cosine_hits
+from inkweave.operators.search.ranking import TIE_MARGIN
 from inkweave.plans.joins import lookup, sharded_join
-from inkweave.plans.parallelism import spread, tasks_for, together
+from inkweave.plans.parallelism import spread, tasks_for
 from inkweave.plans.ranking import by_score, top_k
 from inkweave.plans.staging import stage, stage_with_totals
 
 # The part of the threshold that a pair's rare shared terms must supply before it is scored.
 RARE_TERM_SHARE = 0.2
-AUDITED_DOCUMENTS = 100
+SQUARED_WEIGHT = "coalesce(sum(unit * unit), 0)"
 POSTINGS_PER_TASK = 200_000
 
 
 def _weight_vectors(index: SearchIndex) -> DataFrame:
-    """`(doc_id, norm, entries)` for non-zero vectors, with sorted `(df, term, tf, weight)`."""
+    """`(doc_id, norm, entries, digest)` for non-zero vectors.
+
+    `entries` are the sorted `(df, term, tf, weight)` of positive weight. Documents have the same
+    `digest` if they hold the same terms equally often.
+    """
     return (
         index.weights()
-        .where("weight > 0")
         .groupBy("doc_id")
         .agg(
             F.expr("sqrt(sum(weight * weight)) AS norm"),
             F.expr("sort_array(collect_list(struct(df, term, tf, weight))) AS entries"),
         )
+        .where("norm > 0")
+        .selectExpr(
+            "doc_id",
+            "norm",
+            "filter(entries, entry -> entry.weight > 0) AS entries",
+            "sha2(concat(string(entries.term), string(entries.tf)), 256) AS digest",
+        )
     )
 
 
@@ -79,7 +87,7 @@ def _promising_pairs(vectors: DataFrame, threshold: float) -> DataFrame:
         sized.toDF("term", "crowd", f"doc_{side}", f"unit_{side}", f"tail_{side}") for side in "12"
     )
     longer = longer.where(f"tail_1 * tail_1 >= {cutoff}")
-    return stage(
+    return (
         sharded_join(longer, shorter, "term", size="crowd", member="doc_2")
         .where(f"tail_1 * tail_2 >= {cutoff}")
         .where("tail_1 > tail_2 OR (tail_1 = tail_2 AND doc_1 < doc_2)")
@@ -92,12 +100,12 @@ def _promising_pairs(vectors: DataFrame, threshold: float) -> DataFrame:
 def similar_groups(index: SearchIndex, threshold: float = 0.5) -> tuple[DataFrame, DataFrame]:
     """All similar documents, in a form that stays small when a text has very many copies.
 
-    Returns `copies (group_id, doc_id, n_copies)`, which groups the documents with equal vectors,
+    Returns `copies (group_id, doc_id, n_copies)`, which groups the documents with equal terms,
     and `links (doc_a, doc_b, score)` between the ids of groups whose cosine reaches `threshold`.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
-    vectors = stage(_weight_vectors(index).selectExpr("*", "sha2(to_json(entries), 256) AS digest"))
+    vectors = stage(_weight_vectors(index))
     groups = stage(
         vectors.groupBy("digest").agg(
             F.expr("min(doc_id) AS group_id"), F.expr("count(*) AS n_copies")
@@ -109,6 +117,22 @@ def similar_groups(index: SearchIndex, threshold: float = 0.5) -> tuple[DataFram
     return copies, stage(links).where(f"round(score, 6) >= {threshold}")
 
 
+def grouped_pairs(index: SearchIndex, threshold: float = 0.5) -> DataFrame:
+    """`similar_groups` as one table `(doc_a, doc_b, kind, score, n_a, n_b)`.
+
+    A group is led by its smallest id. Rows of the kind `copy` tie each other member to its leader,
+    and those of the kind `similar` link two leaders. `n_a` and `n_b` are the sizes of the groups.
+    """
+    copies, links = similar_groups(index, threshold)
+    sizes = copies.where("doc_id = group_id").select("group_id", "n_copies")
+    for side in "ab":
+        links = lookup(links, sizes.toDF(f"doc_{side}", f"n_{side}"), f"doc_{side}")
+    members = copies.where("doc_id != group_id")
+    return links.selectExpr("doc_a", "doc_b", "'similar' AS kind", "score", "n_a", "n_b").union(
+        members.selectExpr("group_id", "doc_id", "'copy'", "1D", "n_copies", "n_copies")
+    )
+
+
 def similar_pairs(index: SearchIndex, threshold: float = 0.5) -> DataFrame:
     """`(doc_a, doc_b, score)` with `doc_a < doc_b` for exactly the cosines that reach `threshold`.
 
@@ -131,16 +155,13 @@ def _best_neighbours(pairs: DataFrame, k: int) -> DataFrame:
     return top_k(pairs.where("doc_a != doc_b"), ["doc_a"], [by_score("score"), "doc_b"], k)
 
 
-def _shortlist(units: DataFrame, depth: int, n_tasks: int) -> DataFrame:
-    """For each document, the `depth` others that score best on the `depth` best postings of each
-    of its terms."""
-    champions = (
-        top_k(units, ["term"], [F.desc("unit"), "doc_id"], depth)
-        .groupBy("term")
-        .agg(F.expr("collect_list(struct(doc_id AS doc_b, unit AS unit_b)) AS champions"))
+def _shortlist(units: DataFrame, champions: DataFrame, depth: int, n_tasks: int) -> DataFrame:
+    """For each document, the `depth` others that score best on the `champions` of its terms."""
+    lists = champions.groupBy("term").agg(
+        F.expr("collect_list(struct(doc_id AS doc_b, unit AS unit_b)) AS champions")
     )
     estimates = (
-        lookup(units, champions, "term")
+        lookup(units, lists, "term")
         .selectExpr("doc_id AS doc_a", "unit", "champions")
         .repartition(n_tasks, "doc_a")
         .selectExpr("doc_a", "unit", "inline(champions)")
@@ -150,47 +171,37 @@ def _shortlist(units: DataFrame, depth: int, n_tasks: int) -> DataFrame:
     return _best_neighbours(estimates, depth)
 
 
-def nearest_neighbours(index: SearchIndex, k: int = 10, quality: float = 0.95) -> DataFrame:
+def nearest_neighbours(
+    index: SearchIndex, k: int = 10, max_unread: float = 0.08, min_gain: float = 0.005
+) -> DataFrame:
     """`(doc_a, doc_b, score, rank)`: about the `k` most similar other documents, with true cosines.
 
-    Neighbours are sought among each term's strongest postings, which keeps the work linear in the
-    index. How deep to look is measured rather than fixed: some documents are also searched
-    exactly, and the depth grows until their scores sum to `quality` of the exact sum. At full
-    depth the search is exact.
+    Neighbours are sought among each term's strongest postings. Their number doubles until the
+    unread ones hold at most `max_unread` of the squared weight that all documents have in shared
+    terms, or until doubling lifts the sum of all scores by less than `min_gain`, as happens where
+    the unread postings are those of copies.
     """
     spark = index.postings.sparkSession
-    vectors, totals = stage_with_totals(
-        _weight_vectors(index), n_postings="coalesce(sum(size(entries)), 0)"
-    )
-    units = (
+    vectors = stage(_weight_vectors(index).drop("digest"))
+    units, totals = stage_with_totals(
         spread(vectors, "doc_id")
         .selectExpr("doc_id", "norm", "inline(entries)")
         .where("df > 1")
-        .selectExpr("doc_id", "term", "df", "weight / tf AS idf", "weight / norm AS unit")
+        .selectExpr("doc_id", "term", "weight / norm AS unit"),
+        n_postings="count(*)",
+        mass=SQUARED_WEIGHT,
     )
-    audit_odds = max(1, index.n_docs // AUDITED_DOCUMENTS)
-
-    def is_audited(column: str) -> str:
-        return f"pmod(xxhash64({column}), {audit_odds}) = 0"
-
-    def exact_sum() -> float:
-        probes = units.where(is_audited("doc_id"))
-        batch = QueryBatch.of(probes.selectExpr("*", "doc_id AS query_id", "'cosine' AS mode"))
-        known = replace(index, stored_norms=vectors.select("doc_id", "norm"))
-        hits = cosine_hits(known, batch, k + 1).drop("rank").toDF("doc_a", "doc_b", "score")
-        return _best_neighbours(hits, k).selectExpr("coalesce(sum(score), 0)").first()[0]
-
-    def search(depth: int) -> tuple[DataFrame, float]:
+    depth, reached = k + 2, 0.0
+    while True:
+        champions, read = stage_with_totals(
+            top_k(units, ["term"], [F.desc("unit"), "doc_id"], depth), mass=SQUARED_WEIGHT
+        )
         n_tasks = tasks_for(spark, totals["n_postings"] * depth // k, POSTINGS_PER_TASK)
-        found, audit = stage_with_totals(
-            _best_neighbours(_exact_cosines(_shortlist(units, depth, n_tasks), vectors), k),
-            total=f"coalesce(sum(if({is_audited('doc_a')}, score, 0)), 0)",
+        cosines = _exact_cosines(_shortlist(units, champions, depth, n_tasks), vectors)
+        neighbours, found = stage_with_totals(
+            _best_neighbours(cosines, k), total="coalesce(sum(score), 0)"
         )
-        return found, audit["total"]
-
-    depth = k + 2
-    (neighbours, reached), possible = together(spark, lambda: search(depth), exact_sum)
-    while reached < quality * possible and depth < index.n_docs:
-        depth *= 2
-        neighbours, reached = search(depth)
-    return neighbours
+        is_deep = read["mass"] >= (1 - max_unread) * totals["mass"]
+        if is_deep or found["total"] <= (1 + min_gain) * reached:
+            return neighbours
+        depth, reached = 2 * depth, found["total"]

@@ -1,68 +1,100 @@
-"""Themes that run through a corpus, by latent Dirichlet allocation."""
+"""Themes that run through a corpus, by latent Dirichlet allocation.
+
+Inference is collapsed variational Bayes of order zero (Asuncion and others, 2009). Its whole state
+is a table that divides each posting among the topics, so every term and every document takes part
+in every update, and only one total per topic leaves the executors.
+"""
 
 from __future__ import annotations
 
-import numpy as np
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import vector_to_array
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from inkweave.functions.literals import text_array
-from inkweave.functions.text import StopWords, search_terms_of
-from inkweave.plans.parallelism import spread
-from inkweave.plans.staging import stage, stage_with_totals
+from inkweave.functions.literals import double_literal
+from inkweave.operators.search.index import SearchIndex
+from inkweave.operators.search.latent import LatentSpace, assign_clusters
+from inkweave.plans.joins import lookup
+from inkweave.plans.ranking import by_score, top_k
+from inkweave.plans.staging import Relay
 
-# Each update of the model sees at least about this many documents, or else all of them.
-MIN_UPDATE_DOCUMENTS = 500
+# The Dirichlet priors of a document's topics and of a topic's terms.
+TOPIC_PRIOR, TERM_PRIOR = 0.1, 0.01
+# How much of a document belongs to the topic of its cluster at the start.
+HEAD_START = 0.8
 
 
-def _leading_words(counts: np.ndarray, words: list[str], n: int) -> list[str]:
-    """Name each topic, a column of `counts`, by words that are frequent in it and its own."""
-    relevance = counts * (counts / counts.sum(axis=1, keepdims=True)) ** 2
-    return [" ".join(words[slot] for slot in np.argsort(-topic)[:n]) for topic in relevance.T]
+def _sums(postings: DataFrame, key: str, n_topics: int) -> DataFrame:
+    """`(key, <key>_counts)`: how many of the key's occurrences each topic has."""
+    sums = ", ".join(f"sum(tf * shares[{topic}])" for topic in range(n_topics))
+    return postings.groupBy(key).agg(F.expr(f"array({sums}) AS {key}_counts"))
+
+
+def _update(postings: DataFrame, topic_sizes: Sequence[float]) -> DataFrame:
+    """Divide each posting anew, by all other occurrences in its document and of its term."""
+    topics = range(len(topic_sizes))
+    odds = (
+        f"(doc_id_counts[{topic}] - shares[{topic}] + {TOPIC_PRIOR}D)"
+        f" * (term_counts[{topic}] - shares[{topic}] + {TERM_PRIOR}D)"
+        f" / {double_literal(size)} AS odds_{topic}"
+        for topic, size in enumerate(topic_sizes)
+    )
+    rows = lookup(postings, _sums(postings, "term", len(topics)), "term")
+    shares = ", ".join(f"odds_{topic} / total" for topic in topics)
+    return (
+        rows.join(_sums(postings, "doc_id", len(topics)), "doc_id")
+        .selectExpr("doc_id", "term", "tf", *odds)
+        .selectExpr("*", " + ".join(f"odds_{topic}" for topic in topics) + " AS total")
+        .selectExpr("doc_id", "term", "tf", f"CAST(array({shares}) AS array<float>) AS shares")
+    )
+
+
+def _counts(postings: DataFrame, key: str, n_topics: int) -> DataFrame:
+    """`(key, topic_id, n, share)`: each topic's occurrences, and their share of the key's."""
+    total = f"aggregate({key}_counts, 0D, (total, n) -> total + n) AS total"
+    return (
+        _sums(postings, key, n_topics)
+        .selectExpr("*", total)
+        .selectExpr(key, "total", f"posexplode({key}_counts) AS (topic_id, n)")
+        .selectExpr(key, "topic_id", "n", "n / total AS share")
+    )
+
+
+def _leading_words(postings: DataFrame, n_topics: int, n_words: int) -> DataFrame:
+    """Name each topic by the words that are both frequent in it and its own."""
+    order = [by_score("n * share * share"), "term"]
+    return (
+        top_k(_counts(postings, "term", n_topics), ["topic_id"], order, n_words)
+        .groupBy("topic_id")
+        .agg(F.expr("array_join(sort_array(collect_list(struct(rank, term))).term, ' ') AS words"))
+    )
 
 
 def topic_mixtures(
-    documents: DataFrame,
-    stop_words: StopWords,
+    index: SearchIndex,
     n_topics: int = 12,
     n_leading_words: int = 10,
-    max_terms: int = 5000,
-    updates: int = 16,
+    updates: int = 6,
     seed: int = 1,
 ) -> DataFrame:
     """`(doc_id, topic_id, share, leading_words)` for each topic of each document with terms.
 
-    A document's shares sum to 1; they are even if none of its terms is among the `max_terms` most
-    frequent. `leading_words` names the topic by its most telling words, joined by spaces.
+    A document's shares sum to 1. `leading_words` are joined by spaces. The topics start as clusters
+    in a latent space, which saves the many updates that a random start needs to find any theme.
     """
-    texts, size = stage_with_totals(
-        documents.selectExpr("doc_id", f"{search_terms_of('text', stop_words)} AS terms"),
-        n_docs="count_if(size(terms) > 0)",
-    )
-    texts = texts.where("size(terms) > 0")
-    if not size["n_docs"]:
-        return texts.selectExpr("doc_id", "0 AS topic_id", "0D AS share", "'' AS leading_words")
-    vectoriser = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=max_terms)
-    counter = vectoriser.fit(texts)
-    counts = stage(counter.transform(spread(texts, "doc_id")).drop("terms"))
-    model = LDA(
-        k=n_topics,
-        maxIter=updates,
-        subsamplingRate=min(1.0, max(3 / updates, MIN_UPDATE_DOCUMENTS / size["n_docs"])),
-        learningOffset=1.0,
-        seed=seed,
-    ).fit(counts)
-    names = _leading_words(model.topicsMatrix().toArray(), counter.vocabulary, n_leading_words)
-    return (
-        model.transform(counts)
-        .select("doc_id", vector_to_array("topicDistribution").alias("shares"))
-        .selectExpr("*", "posexplode_outer(shares) AS (topic_id, share)")
-        .selectExpr(
-            "doc_id",
-            "topic_id",
-            f"if(array_max(shares) > 0, share, 1 / {n_topics}) AS share",
-            f"{text_array(names)}[topic_id] AS leading_words",
-        )
+    space = LatentSpace.fit(index, dimensions=2 * n_topics, passes=1, seed=seed)
+    start = f"""transform(sequence(0, {n_topics - 1}), topic -> float((1 - {HEAD_START}D) / {n_topics}
+        + {HEAD_START}D * coalesce(double(topic = cluster_id), 1 / {n_topics}))) AS shares"""
+    clustered = lookup(index.postings, assign_clusters(space, n_topics, seed), "doc_id", "left")
+    sums = ", ".join(f"coalesce(sum(tf * shares[{topic}]), 0)" for topic in range(n_topics))
+    smoothing, relay = TERM_PRIOR * max(1, index.terms.count()), Relay()
+    postings, totals = relay.advance(
+        clustered.selectExpr("doc_id", "term", "tf", start), sizes=f"array({sums})"
     )
+    for _ in range(updates):
+        updated = _update(postings, [size + smoothing for size in totals["sizes"]])
+        postings, totals = relay.advance(updated, sizes=f"array({sums})")
+    names = F.broadcast(_leading_words(postings, n_topics, n_leading_words))
+    mixtures = _counts(postings, "doc_id", n_topics).join(names, "topic_id")
+    return mixtures.selectExpr("doc_id", "topic_id", "share", "words AS leading_words")

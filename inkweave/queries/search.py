@@ -254,6 +254,17 @@ def spelling_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     return gaps.suggest_spellings(log, index.terms, index.stop_words)
 
 
+def query_completions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored type-ahead table: ten popular, answerable searches for each typed beginning."""
+    return jobs.build_completions(
+        spark,
+        log=table_path(data_dir, "search_log"),
+        corpus=table_path(data_dir, "plot_summaries"),
+        output=new_folder(spark, "completions"),
+        stop_words=table_path(data_dir, "stop_words"),
+    )
+
+
 def search_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision, recall and reciprocal rank of the standing queries, by what visitors opened."""
     queries = _standing_queries(spark, data_dir)
@@ -274,6 +285,12 @@ def similar_movie_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return similarity.similar_pairs(_index(spark, data_dir)).toDF("movie_a", "movie_b", "score")
 
 
+def similar_movie_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same pairs with each set of equal plots as one group, so that copies do not multiply."""
+    groups = similarity.grouped_pairs(_index(spark, data_dir))
+    return groups.withColumnsRenamed({"doc_a": "movie_a", "doc_b": "movie_b"})
+
+
 def approx_similar_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """About the ten movies with the most similar plots, for every movie."""
     neighbours = similarity.nearest_neighbours(_index(spark, data_dir))
@@ -290,12 +307,10 @@ def semantic_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twenty clusters of similar plots, and how close each movie is to its cluster."""
-    index = _index(spark, data_dir)
-    space = latent.LatentSpace.fit(index, dimensions=32, passes=2)
-    return _of_movies(latent.cluster_documents(index, space))
+    space = latent.LatentSpace.fit(_index(spark, data_dir), dimensions=32, passes=1)
+    return _of_movies(latent.cluster_documents(space))
 
 
 def plot_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each plot's mixture of twelve themes, with each theme's leading words."""
-    stop_words = load_stop_words(spark, data_dir)
-    return _of_movies(topics.topic_mixtures(_plots(spark, data_dir), stop_words))
+    return _of_movies(topics.topic_mixtures(_index(spark, data_dir)))

@@ -263,3 +263,32 @@ ALL_COSINES = f"""{INDEX}
 
 SIMILAR_MOVIE_PAIRS = f"""
     SELECT * FROM ({ALL_COSINES}) WHERE movie_a < movie_b AND round(score, 6) >= 0.5"""
+
+SIMILAR_MOVIE_GROUPS = f"""{INDEX},
+    plots AS (
+        SELECT movie_id, list((term, tf) ORDER BY term) AS terms
+        FROM postings WHERE norm > 0 GROUP BY movie_id),
+    members AS (
+        SELECT movie_id, min(movie_id) OVER equals AS leader, count(*) OVER equals AS n
+        FROM plots WINDOW equals AS (PARTITION BY terms))
+    SELECT movie_a, movie_b, 'similar' AS kind, score, a.n AS n_a, b.n AS n_b
+    FROM ({SIMILAR_MOVIE_PAIRS})
+    JOIN members a ON a.movie_id = movie_a AND a.leader = movie_a
+    JOIN members b ON b.movie_id = movie_b AND b.leader = movie_b
+    UNION ALL
+    SELECT leader, movie_id, 'copy', 1, n, n FROM members WHERE movie_id != leader"""
+
+QUERY_COMPLETIONS = rf"""{INDEX},
+    phrases AS (
+        SELECT trim(regexp_replace(lower(query_text), '[ \t\r\n]+', ' ', 'g'), ' ') AS phrase,
+               count(DISTINCT user_id) AS n_users, count(DISTINCT search_id) AS n_searches
+        FROM search_log WHERE query_text IS NOT NULL GROUP BY ALL),
+    answerable AS (
+        SELECT phrase FROM (SELECT phrase, unnest({terms_of("phrase")}) AS term FROM phrases)
+        JOIN dictionary USING (term))
+    SELECT left(phrase, size) AS typed,
+           row_number() OVER (
+               PARTITION BY typed ORDER BY n_users DESC, n_searches DESC, phrase) AS rank,
+           phrase, n_users, n_searches
+    FROM phrases, range(1, 21) sizes(size)
+    WHERE size <= length(phrase) AND phrase IN (FROM answerable) QUALIFY rank <= 10"""

@@ -6,7 +6,7 @@ from datetime import timedelta
 import pytest
 
 from inkweave.jobs import search as jobs
-from inkweave.operators.search import latent, ranking, similarity, stored
+from inkweave.operators.search import latent, ranking, similarity, stored, topics
 from inkweave.operators.search.catalog import plot_documents
 from inkweave.operators.search.index import SearchIndex
 from inkweave.operators.search.matching import match_phrases
@@ -128,7 +128,8 @@ def test_a_third_of_the_corpus_as_copies_makes_one_group(spark):
 
 
 def test_semantic_search_finds_a_plot_without_the_query_word(table, monkeypatch):
-    monkeypatch.setattr(latent, "QUERIES_PER_PASS", 1)
+    monkeypatch.setattr(latent, "TILE_QUERIES", 1)
+    monkeypatch.setattr(latent, "TILE_DOCUMENTS", 2)
     plots = ["ship sail", "sail harbour", "harbour ship", "oven bread", "bread flour", "flour oven"]
     index = SearchIndex.build(table(DOCUMENTS, *enumerate(plots)), [])
     space = latent.LatentSpace.fit(index, dimensions=2, passes=4)
@@ -143,6 +144,27 @@ def test_semantic_search_finds_a_plot_without_the_query_word(table, monkeypatch)
     ]
 
 
+def test_neighbours_are_sought_as_deeply_among_mostly_null_summaries(spark):
+    words = "transform(sequence(1, 12), i -> repeat(chr(97 + pmod(hash(id, i), 26)), 1 + i % 3))"
+    documents = spark.range(50_000).selectExpr(
+        "id AS doc_id", f"if(id < 300, array_join({words}, ' '), NULL) AS text"
+    )
+    index = SearchIndex.build(documents, [])
+    units = index.units().toArrow().to_pandas().pivot(index="doc_id", columns="term", values="unit")
+    cosines = units.fillna(0).to_numpy() @ units.fillna(0).to_numpy().T
+    found = similarity.nearest_neighbours(index).selectExpr("sum(score)").first()[0]
+    assert found >= 0.95 * sum(sum(sorted(row)[-11:-1]) for row in cosines)
+
+
+def test_a_theme_of_rare_words_gets_a_topic_of_its_own(spark):
+    theme = "CASE WHEN id < 40 THEN 'rare' WHEN id % 2 = 0 THEN 'sea' ELSE 'hill' END"
+    ending = "translate(pmod(hash(id, i), if(id < 40, 60, 30)), '0123456789', 'abcdefghij')"
+    text = f"array_join(transform(sequence(1, 15), i -> {theme} || {ending}), ' ')"
+    index = SearchIndex.build(spark.range(600).selectExpr("id AS doc_id", f"{text} AS text"), [])
+    leading = rows_of(topics.topic_mixtures(index, n_topics=3, updates=3).where("share > 0.9"))
+    assert [row[0] for row in leading if row[3].count("rare") == 10] == list(range(40))
+
+
 def test_late_and_repeated_edits_change_nothing(spark, table, tmp_path):
     later = START + timedelta(days=1)
     recent = table(
