@@ -6,7 +6,6 @@ token is.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Collection
 
 from inkweave.functions.literals import is_one_of, text_literal
@@ -43,16 +42,22 @@ def single_spaced(text: str) -> str:
     return f"trim(regexp_replace({text}, {text_literal(EXTRA_SPACE)}, ' '))"
 
 
-def sentences_of(text: str) -> str:
-    """Single-spaced `text` cut after every `.`, `!` or `?` that a space follows."""
-    return f"split({text}, {text_literal(SENTENCE_GAP)})"
+def sentences_of(text: str, gap: str = SENTENCE_GAP) -> str:
+    """Single-spaced `text` cut at every `gap`: by default, a space after `.`, `!` or `?`."""
+    return f"split({text}, {text_literal(gap)})"
 
 
-def tokens_of(sentence: str, unsplit: Collection[str] = ()) -> str:
-    """Words with their inner hyphens, `unsplit` tokens, and any other character but the space."""
-    longest_first = sorted(unsplit, key=len, reverse=True)
-    exceptions = [f"{re.escape(token)}(?!{WORD_CHARACTER})" for token in longest_first]
-    return matches_of(sentence, "|".join([*exceptions, TOKEN]))
+def tokens_of(sentence: str, unsplit: str | None = None) -> str:
+    """Words with their inner hyphens, and any other character but the space.
+
+    The tokens in the SQL array `unsplit`, which may be null, are kept whole.
+    """
+    if unsplit is None:
+        return matches_of(sentence, TOKEN)
+    escaped = r"regexp_replace(token, '\\p{Punct}', '\\\\$0')"
+    choice = f"concat({escaped}, {text_literal(f'(?!{WORD_CHARACTER})|')})"
+    longer_first = f"transform(sort_array({unsplit}, false), token -> {choice})"
+    return f"regexp_extract_all({sentence}, concat_ws('', {longer_first}, {text_literal(TOKEN)}), 0)"
 
 
 def words_of(text: str) -> str:

@@ -6,12 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inkweave.functions.sampling import is_training
-from inkweave.functions.text import tokens_of
 from inkweave.operators.books import annotation, entities, names, text
 from inkweave.operators.books.chunking import Chunker
-from inkweave.operators.books.sentence_models import english_model
 from inkweave.operators.classify import tagging
-from inkweave.operators.classify.bayes import NaiveBayes
+from inkweave.operators.classify.many_classes import ManyClassBayes
 from inkweave.plans.staging import temporary_stages
 from inkweave.sources import inputs
 from inkweave.sources.store import TableStore
@@ -23,16 +21,29 @@ def _store_ranking(totals: DataFrame, output: str) -> DataFrame:
     return store.commit({"ranking": entities.rank_entities(totals)}).read("ranking").orderBy("rank")
 
 
+def _count_names(spark: SparkSession, books: str, stop_words: str | None) -> DataFrame:
+    lines = inputs.read_books(spark, books)
+    return names.count_in_books(lines, inputs.read_stop_words(spark, stop_words))
+
+
 def rank_names(
     spark: SparkSession, books: str, output: str, stop_words: str | None = None
 ) -> DataFrame:
     """Rank all names in books, a table of lines or plain text files, by their mentions."""
     with temporary_stages(spark):
-        sentences = text.split_passages(inputs.read_books(spark, books))
-        counts = names.count_mentions(sentences, inputs.read_stop_words(spark, stop_words))
+        counts = _count_names(spark, books, stop_words)
         return _store_ranking(entities.library_totals(counts), output)
 
 
+def rank_characters(
+    spark: SparkSession, books: str, output: str, stop_words: str | None = None
+) -> DataFrame:
+    """Rank each book's names, counting a lone given or family name with its full name."""
+    with temporary_stages(spark):
+        ranking = entities.resolve_aliases(_count_names(spark, books, stop_words))
+        return TableStore(spark, output).commit({"ranking": ranking}).read("ranking")
+
+
 def _split(sentences: DataFrame) -> tuple[DataFrame, DataFrame]:
     training = is_training("sentence_id")
     return sentences.where(training), sentences.where(f"NOT {training}")
@@ -45,7 +56,7 @@ def evaluate_word_tagger(spark: SparkSession, sentences: str, output: str) -> Da
     with temporary_stages(spark):
         tagging.fit_tagger(train, "word_classes").save(store)
     held_out = tagging.tag_tokens(
-        NaiveBayes.load(store), test, "sentence_id", "word_classes[pos] AS word_class"
+        ManyClassBayes.load(store), test, "sentence_id", "word_classes[pos] AS word_class"
     ).selectExpr("sentence_id", "pos", "token", "word_class", "predicted AS predicted_class")
     return store.commit({"held_out": held_out}).read("held_out")
 
@@ -70,17 +81,15 @@ def train_chunker(spark: SparkSession, sentences: str, output: str) -> DataFrame
     return store.read("classes")
 
 
-def rank_names_by_model(
-    spark: SparkSession, books: str, output: str, chunker: str | None = None
-) -> DataFrame:
-    """Rank the names that a model finds: a stored chunker, or else NLTK's English models."""
-    keys = ["book_id", "sent_no"]
+def rank_names_by_model(spark: SparkSession, books: str, chunker: str, output: str) -> DataFrame:
+    """Rank the names that a stored chunker finds in books."""
+    model = Chunker.load(TableStore(spark, chunker))
     with temporary_stages(spark):
-        sentences = text.split_sentences(inputs.read_books(spark, books))
-        if chunker is None:
-            tokenised = sentences.selectExpr(*keys, f"{tokens_of('sentence')} AS tokens")
-            marked = annotation.annotate(tokenised, english_model)
-            mentions = annotation.marked_mentions(marked, keys)
-        else:
-            mentions = Chunker.load(TableStore(spark, chunker)).find_mentions(sentences, keys)
+        mentions = model.find_mentions(text.split_cautiously(inputs.read_books(spark, books)))
         return _store_ranking(mentions.groupBy("entity").agg(F.expr("count(*) AS n")), output)
+
+
+def learn_and_rank_names(spark: SparkSession, books: str, sentences: str, output: str) -> DataFrame:
+    """Learn a chunker from hand-annotated sentences, and store it beside its ranking of names."""
+    train_chunker(spark, sentences, output)
+    return rank_names_by_model(spark, books, output, output)

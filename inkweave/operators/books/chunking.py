@@ -13,30 +13,44 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from inkweave.functions.text import TOKEN, tokens_of, wholly_matches
+from inkweave.functions.literals import text_array
+from inkweave.functions.text import TOKEN, matches_of, sentences_of, tokens_of
 from inkweave.operators.books.annotation import marked_mentions
 from inkweave.operators.classify.bayes import NaiveBayes
-from inkweave.operators.classify.tagging import fit_tagger, tag_tokens
-from inkweave.plans.parallelism import together
+from inkweave.operators.classify.tagging import FEATURE_ALPHA, token_features
+from inkweave.plans.joins import lookup
+from inkweave.plans.parallelism import spread, together
+from inkweave.plans.staging import stage
 from inkweave.sources.store import TableStore
 
+# Captures each two tokens that touch; a token that stands alone gives an empty capture.
+TOUCHING_TOKENS = f"(?=((?>{TOKEN}){{2}})?)(?:{TOKEN})"
+# In tokens joined by spaces: a full stop that is a token of its own, with a capital after it.
+INNER_SENTENCE_GAP = r" (?<= \. )(?=\p{Lu})"
+ROLE_NAMES = ("continues", "ends", "outside")
 ROLES = """transform(marks, (mark, i) -> CASE
     WHEN mark = 'O' THEN 'outside'
     WHEN get(marks, i + 1) = 'I' THEN 'continues'
     ELSE 'ends' END)"""
 
 
-def _unsplit_tokens(sentences: DataFrame, n: int = 50) -> list[str]:
-    """The `n` commonest annotated tokens, like `Mr.`, that `tokens_of` would otherwise split."""
-    commonest = (
+def _unsplit_tokens(sentences: DataFrame) -> DataFrame:
+    """`(start, token)` for all annotated tokens, like `Mr.`, that `tokens_of` would split.
+
+    `start` is what would be their first two tokens.
+    """
+    return (
         sentences.selectExpr("explode(tokens) AS token")
-        .where(f"token != '' AND NOT {wholly_matches('token', TOKEN)}")
-        .groupBy("token")
-        .count()
-        .orderBy(F.desc("count"), "token")
-        .limit(n)
+        .distinct()
+        .selectExpr(f"get({matches_of('token', TOUCHING_TOKENS, 1)}, 0) AS start", "token")
+        .where("start != '' AND NOT contains(token, ' ')")
     )
-    return [row.token for row in commonest.collect()]
+
+
+def _fit_roles(sentences: DataFrame) -> NaiveBayes:
+    label = f"array_position({text_array(ROLE_NAMES)}, roles[pos]) - 1 AS label"
+    examples = token_features(sentences.selectExpr("tokens", f"{ROLES} AS roles"), label)
+    return NaiveBayes.fit(examples, ROLE_NAMES, alpha=FEATURE_ALPHA, denominator="tokens")
 
 
 def _with_marks(roles: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -50,10 +64,10 @@ def _with_marks(roles: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 @dataclass(frozen=True)
 class Chunker:
-    """A tagger of token roles, and the tokens that its training sentences leave unsplit."""
+    """A tagger of token roles, and the table of tokens that its training sentences leave unsplit."""
 
     tagger: NaiveBayes
-    unsplit_tokens: list[str]
+    unsplit_tokens: DataFrame
 
     @classmethod
     def fit(cls, sentences: DataFrame) -> Chunker:
@@ -61,32 +75,59 @@ class Chunker:
         return cls(
             *together(
                 sentences.sparkSession,
-                lambda: fit_tagger(sentences.selectExpr("tokens", f"{ROLES} AS roles"), "roles"),
-                lambda: _unsplit_tokens(sentences),
+                lambda: _fit_roles(sentences),
+                lambda: stage(_unsplit_tokens(sentences)),
             )
         )
 
     @classmethod
     def load(cls, store: TableStore) -> Chunker:
         """The chunker that `save` left in `store`."""
-        return cls(NaiveBayes.load(store), store.properties["unsplit_tokens"])
+        return cls(NaiveBayes.load(store), store.read("unsplit_tokens"))
 
     def save(self, store: TableStore) -> None:
         """Commit the chunker to `store`, replacing any that is there."""
-        self.tagger.save(store, unsplit_tokens=self.unsplit_tokens)
+        self.tagger.save(store, {"unsplit_tokens": self.unsplit_tokens})
+
+    def _roles(self, sentences: DataFrame, *columns: str) -> DataFrame:
+        tokens = token_features(sentences, *columns, "bigint(pos) AS pos", "token")
+        roles = self.tagger.predict(tokens, ties="first").drop("scores", "prediction")
+        return roles.withColumnRenamed("predicted_category", "predicted")
 
     def mark_tokens(self, sentences: DataFrame, keys: Sequence[str], *columns: str) -> DataFrame:
         """`(*keys, *columns, pos, token, predicted)` for `tokens`; the prediction is B, I or O."""
-        return _with_marks(tag_tokens(self.tagger, sentences, *keys, *columns), keys)
+        return _with_marks(self._roles(sentences, *keys, *columns), keys)
+
+    def tokenise(self, passages: DataFrame) -> DataFrame:
+        """`(book_id, passage_id, sent_no, tokens)` from `text.split_cautiously`, as in training.
+
+        Each passage looks up the unsplit tokens that it may hold. A full stop that is not part of
+        one ends a sentence.
+        """
+        numbered = "monotonically_increasing_id() AS passage_id"
+        passages = stage(passages.selectExpr("book_id", numbered, "sentence"))
+        starts = f"explode(array_remove({matches_of('sentence', TOUCHING_TOKENS, 1)}, '')) AS start"
+        unsplit = (
+            lookup(passages.selectExpr("passage_id", starts), self.unsplit_tokens, "start")
+            .groupBy("passage_id")
+            .agg(F.expr("collect_set(token) AS unsplit"))
+        )
+        spaced = f"array_join({tokens_of('sentence', 'unsplit')}, ' ')"
+        return (
+            spread(passages, "passage_id")
+            .join(unsplit, "passage_id", "left")
+            .selectExpr("*", f"posexplode({sentences_of(spaced, INNER_SENTENCE_GAP)}) AS (i, cut)")
+            .selectExpr("book_id", "passage_id", "i AS sent_no", "split(cut, ' ') AS tokens")
+        )
 
-    def find_mentions(self, sentences: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """`(*keys, entity)` for each name in the text column `sentence`."""
-        tokens = tokens_of("sentence", self.unsplit_tokens)
-        roles = tag_tokens(self.tagger, sentences.selectExpr(*keys, f"{tokens} AS tokens"), *keys)
+    def find_mentions(self, passages: DataFrame) -> DataFrame:
+        """`(book_id, entity)` for each name in the passages of `text.split_cautiously`."""
+        keys = ["book_id", "passage_id", "sent_no"]
+        roles = self._roles(self.tokenise(passages), *keys)
         names = (
             _with_marks(roles.where("predicted != 'outside'"), keys)
             .groupBy(*keys)
             .agg(F.expr("sort_array(collect_list(struct(pos, token, predicted))) AS marked"))
-            .selectExpr(*keys, "marked.token AS tokens", "marked.predicted AS marks")
+            .selectExpr("book_id", "marked.token AS tokens", "marked.predicted AS marks")
         )
-        return marked_mentions(names, keys).drop("pos")
+        return marked_mentions(names, ["book_id"]).drop("pos")

@@ -35,6 +35,31 @@ def entity_index(mentions: DataFrame) -> DataFrame:
     return number_rows(entries, [F.desc("n"), "entity"], "rank", group=["book_id"], start=1)
 
 
+def resolve_aliases(counts: DataFrame) -> DataFrame:
+    """`(book_id, entity, n, full_name, n_total, rank)`: lone names counted with their full names.
+
+    A name of one token stands for the most mentioned longer name of its book that begins or ends
+    with it, the first in text order on a tie, provided that this has at least a quarter of its
+    mentions. Any other name stands for itself. `n_total` and `rank` are those of the full name.
+    """
+    counts = stage(counts)
+    ends = "array(substring_index(entity, ' ', 1), substring_index(entity, ' ', -1))"
+    longer = (
+        counts.where("contains(entity, ' ')")
+        .selectExpr("book_id", "struct(-n, entity, n) AS longer", f"explode({ends}) AS token")
+        .groupBy("book_id", F.expr("token AS entity"))
+        .agg(F.expr("min(longer) AS longer"))
+    )
+    names = stage(
+        counts.join(longer, ["book_id", "entity"], "left").selectExpr(
+            "book_id", "entity", "n", "if(4 * longer.n >= n, longer.entity, entity) AS full_name"
+        )
+    )
+    totals = names.groupBy("book_id", "full_name").agg(F.expr("sum(n) AS n_total"))
+    ranks = number_rows(totals, [F.desc("n_total"), "full_name"], "rank", ["book_id"], start=1)
+    return names.join(ranks, ["book_id", "full_name"]).select(*names.columns, "n_total", "rank")
+
+
 def distinctive_entities(counts: DataFrame, n_books: int, k: int = 10) -> DataFrame:
     """`(book_id, rank, entity, n, weight)`: each book's `k` names of highest TF-IDF weight."""
     counts = stage(counts)
@@ -50,33 +75,21 @@ def distinctive_entities(counts: DataFrame, n_books: int, k: int = 10) -> DataFr
 def cooccurrence(mentions: DataFrame) -> DataFrame:
     """`(book_id, entity_a, entity_b, n_sentences, overlap)` for names that share a sentence.
 
-    `overlap` is the share of the sentences naming either that name both. Sentences with the same
-    set of names are paired up once, and a sentence with very many names is shared among tasks.
+    `overlap` is the share of the sentences naming either that name both. There is one row per name
+    and sentence throughout, and a sentence with very many names is shared among tasks.
     """
-    casts = stage(
-        mentions.groupBy("book_id", "sent_no")
-        .agg(F.expr("sort_array(collect_set(entity)) AS names"))
-        .groupBy("book_id", "names")
-        .agg(F.expr("count(*) AS n"))
-        .withColumn("cast_id", F.monotonically_increasing_id())
-    )
-    roles = casts.selectExpr(
-        "book_id", "cast_id", "n", "size(names) AS size", "explode(names) AS entity"
-    )
-    shared = roles.where("size > 1")
+    sentence = ["book_id", "sent_no"]
+    roles = stage(mentions.select(*sentence, "entity").distinct())
+    casts = roles.groupBy(*sentence).agg(F.expr("count(*) AS size")).where("size > 1")
+    shared = lookup(roles, casts, sentence)
+    first, second = (shared.withColumnRenamed("entity", f"entity_{side}") for side in "ab")
     pairs = (
-        sharded_join(
-            shared.withColumnRenamed("entity", "entity_a"),
-            shared.selectExpr("cast_id", "size", "entity AS entity_b"),
-            "cast_id",
-            size="size",
-            member="entity_b",
-        )
+        sharded_join(first, second, sentence, size="size", member="entity_b")
         .where("entity_a < entity_b")
         .groupBy("book_id", "entity_a", "entity_b")
-        .agg(F.expr("sum(n) AS n_sentences"))
+        .agg(F.expr("count(*) AS n_sentences"))
     )
-    alone = roles.groupBy("book_id", "entity").agg(F.expr("sum(n)"))
+    alone = roles.groupBy("book_id", "entity").count()
     for side in "ab":
         keys = ["book_id", f"entity_{side}"]
         pairs = lookup(pairs, alone.toDF(*keys, f"n_{side}"), keys)

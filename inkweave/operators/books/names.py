@@ -21,7 +21,7 @@ from inkweave.functions.text import (
     matches_of,
     wholly_matches,
 )
-from inkweave.operators.books.text import tokenise
+from inkweave.operators.books.text import BLOCK_LINES, block_edges, seams, tokenise
 from inkweave.plans.joins import lookup
 from inkweave.plans.staging import stage
 
@@ -33,18 +33,28 @@ CAPITALISED_RUN = (
 )
 
 
+def _runs_in_text(text: str) -> str:
+    """The array of capitalised runs in a stretch of text that may hold several sentences."""
+    for mark in ".!?":
+        text = rf"replace({text}, '{mark} ', '{mark}\n')"
+    return matches_of(rf"concat('\n', {text})", CAPITALISED_RUN)
+
+
 def _capitalised_runs(sentences: DataFrame, stop_words: StopWords) -> DataFrame:
     """`(book_id, sent_no, opens, run)` per run of capitalised words, cut at stop words."""
     runs = matches_of(r"concat('\n', sentence)", CAPITALISED_RUN)
+    found = sentences.selectExpr("book_id", "sent_no", f"explode({runs}) AS found")
+    return _cut_at_stop_words(found, stop_words)
+
+
+def _cut_at_stop_words(found: DataFrame, stop_words: StopWords) -> DataFrame:
     masked = f"""array_join(transform(
         split(replace(found, '\\n'), ' '),
         word -> if({is_one_of("lower(word)", stop_words)}, ',', word)), ' ')"""
     return (
-        sentences.selectExpr("book_id", "sent_no", f"explode({runs}) AS found")
-        .selectExpr("*", f"posexplode(split({masked}, ',')) AS (part, run)")
+        found.selectExpr("*", f"posexplode(split({masked}, ',')) AS (part, run)")
         .selectExpr(
-            "book_id",
-            "sent_no",
+            "* EXCEPT (found, part, run)",
             r"part = 0 AND startswith(found, '\n') AS opens",
             "trim(run) AS run",
         )
@@ -78,10 +88,29 @@ def find_mentions(sentences: DataFrame, stop_words: StopWords) -> DataFrame:
     return _confirm(_capitalised_runs(sentences, stop_words)).select("book_id", "sent_no", "entity")
 
 
+def _count_runs(runs: DataFrame) -> DataFrame:
+    return _confirm(runs).groupBy("book_id", "entity").agg(F.expr("sum(count) AS n"))
+
+
 def count_mentions(sentences: DataFrame, stop_words: StopWords) -> DataFrame:
     """`(book_id, entity, n)`. Cheaper than counting `find_mentions`: runs are counted first."""
-    runs = _capitalised_runs(sentences, stop_words).groupBy("book_id", "opens", "run").count()
-    return _confirm(runs).groupBy("book_id", "entity").agg(F.expr("sum(count) AS n"))
+    runs = _capitalised_runs(sentences, stop_words)
+    return _count_runs(runs.groupBy("book_id", "opens", "run").count())
+
+
+def count_in_books(
+    lines: DataFrame, stop_words: StopWords, block_lines: int = BLOCK_LINES
+) -> DataFrame:
+    """`count_mentions` straight from book lines.
+
+    No sentence is cut out or numbered, and only runs and the edges of blocks are staged.
+    """
+    blocks = block_edges(lines, block_lines)
+    blocks = stage(blocks.withColumn("runs", F.expr(_runs_in_text("body"))).drop("body"))
+    found = blocks.selectExpr("book_id", "explode(runs) AS found").union(
+        seams(blocks).selectExpr("book_id", f"explode({_runs_in_text('seam')})")
+    )
+    return _count_runs(_cut_at_stop_words(found.groupBy("book_id", "found").count(), stop_words))
 
 
 def tag_tokens(passages: DataFrame, stop_words: StopWords) -> DataFrame:

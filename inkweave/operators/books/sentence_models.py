@@ -1,4 +1,4 @@
-"""Ready-made loaders of sentence models for `annotation.annotate`."""
+"""A ready-made sentence model for `annotation.annotate`."""
 
 from __future__ import annotations
 
@@ -28,17 +28,3 @@ def capitalisation_model(stop_words: StopWords) -> SentenceModel:
         ]
 
     return model
-
-
-def english_model() -> SentenceModel:
-    """NLTK's pretrained English tagger and chunker; executors need `nltk` and its model data."""
-    try:
-        from nltk import chunk, tag
-    except ImportError as missing:
-        raise ImportError("install nltk and its English models on every executor") from missing
-
-    def model(tokens: list[str | None]) -> list[tuple[str, str]]:
-        triples = chunk.tree2conlltags(chunk.ne_chunk(tag.pos_tag(tokens)))
-        return [(word_class, chunk_tag[0]) for _, word_class, chunk_tag in triples]
-
-    return model

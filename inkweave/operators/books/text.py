@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from inkweave.functions.literals import text_literal
 from inkweave.functions.text import (
+    SENTENCE_GAP,
     StopWords,
     is_term,
     matches_of,
@@ -24,6 +25,7 @@ from inkweave.plans.ranking import totals_before
 from inkweave.plans.staging import stage
 
 BLOCK_LINES = 512
+GAP_OUTSIDE_NAMES = r" (?=\P{Lu})"
 BYTE_ORDER_MARK = "\ufeff"
 # 2^14 registers estimate distinct words with a standard error of 0.8%.
 VOCABULARY_SKETCH_BITS = 14
@@ -51,15 +53,16 @@ def running_text(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
     return _blocks(lines, block_lines).selectExpr("book_id", "block", f"{text} AS text")
 
 
-def _cut_text(lines: DataFrame, block_lines: int, fallback_gap: str | None) -> DataFrame:
-    """Cut at sentence ends, and in a block without any at the first match of `fallback_gap`."""
+def _cut_text(lines: DataFrame, block_lines: int, gap: str, *fallback_gaps: str) -> DataFrame:
+    """Cut at every `gap`, and in a block without any once, at the first fallback that it has."""
     # With a space appended, a block's last piece is empty exactly if the block ends a sentence,
     # and every unfinished piece keeps the space that joins it to its continuation.
-    sentences = sentences_of("ltrim(concat(text, ' '))")
-    pieces = "sentences"
-    if fallback_gap:
-        halves = f"split(sentences[0], {text_literal(fallback_gap)}, 2)"
-        pieces = f"if(size(sentences) > 1, sentences, {halves})"
+    sentences = sentences_of("ltrim(concat(text, ' '))", gap)
+    halves = "".join(
+        f"WHEN sentences[0] RLIKE {fallback} THEN split(sentences[0], {fallback}, 2) "
+        for fallback in map(text_literal, fallback_gaps)
+    )
+    pieces = f"CASE WHEN size(sentences) > 1 THEN sentences {halves}ELSE sentences END"
     cut = stage(
         running_text(lines, block_lines)
         .selectExpr("book_id", "block", f"{sentences} AS sentences")
@@ -93,7 +96,7 @@ def _cut_text(lines: DataFrame, block_lines: int, fallback_gap: str | None) -> D
 
 def split_sentences(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
     """`(book_id, sent_no, sentence)`, numbered from 0 within the book. Sentences cross lines."""
-    return _cut_text(lines, block_lines, fallback_gap=None).drop("part")
+    return _cut_text(lines, block_lines, SENTENCE_GAP).drop("part")
 
 
 def split_passages(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
@@ -103,7 +106,49 @@ def split_passages(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFram
     a capital, which leaves every name whole and makes none of them open a row. `part` orders the
     rows of a sentence, and is null for one that lies inside a block.
     """
-    return _cut_text(lines, block_lines, fallback_gap=r" (?=\P{Lu})")
+    return _cut_text(lines, block_lines, SENTENCE_GAP, GAP_OUTSIDE_NAMES)
+
+
+def split_cautiously(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
+    """Like `split_passages`, but no cut follows what may be an abbreviation, such as `Mr.`.
+
+    A block without any sentence end is cut between two lower-case words if it has such a place.
+    """
+    sure_end = SENTENCE_GAP + r"(?<!\p{Lu}\p{L}{0,30}\. )"
+    return _cut_text(lines, block_lines, sure_end, r" (?=\p{Ll})(?<= \p{Ll}{1,30} )", " ")
+
+
+def block_edges(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
+    """`(book_id, block, n_cuts, head, body, tail)`: each block with its two edges cut off.
+
+    No cut is followed by a capital, so a name lies wholly in a `body` or in a `seam` of the edges.
+    """
+    up_to_last_gap = text_literal(rf"(?s)\A(.*){GAP_OUTSIDE_NAMES}")
+    return (
+        running_text(lines, block_lines)
+        .selectExpr("book_id", "block", f"split(text, {text_literal(GAP_OUTSIDE_NAMES)}, 2) AS cut")
+        .selectExpr("*", f"regexp_extract(get(cut, 1), {up_to_last_gap}, 1) AS body")
+        .selectExpr(
+            "book_id",
+            "block",
+            "size(cut) - 1 AS n_cuts",
+            "cut[0] AS head",
+            "body",
+            "ltrim(substr(get(cut, 1), length(body) + 1)) AS tail",
+        )
+    )
+
+
+def seams(edges: DataFrame) -> DataFrame:
+    """`(book_id, seam)`: the text from each body of `block_edges` to the next."""
+    return (
+        totals_before(edges, "book_id", "block", first_cut="n_cuts")
+        .selectExpr("*", "stack(2, first_cut, head, first_cut + n_cuts, tail) AS (place, piece)")
+        .where("piece != ''")
+        .groupBy("book_id", "place")
+        .agg(F.expr("array_join(sort_array(collect_list(struct(block, piece))).piece, ' ') seam"))
+        .drop("place")
+    )
 
 
 def split_whole_books(books: DataFrame) -> DataFrame:

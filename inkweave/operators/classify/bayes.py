@@ -1,4 +1,4 @@
-"""Multinomial Naive Bayes whose vocabulary is a table, so it can be of any size.
+"""Multinomial Naive Bayes for a few given classes. Its vocabulary is a table of any size.
 
 With `n` occurrences of a term in a class, and `V` distinct terms in all,
 
@@ -21,11 +21,10 @@ from pyspark.sql import functions as F
 from inkweave.functions.literals import double_literal, text_array
 from inkweave.plans.joins import vocabulary_lookup
 from inkweave.plans.staging import stage_with_totals
-from inkweave.sources.store import TableStore
+from inkweave.sources.store import Changes, TableStore
 from inkweave.sources.tables import small_table
 
 Denominator = Literal["documents", "tokens"]
-MAX_CLASSES = 1000
 
 
 def _array(elements: Sequence[str], element_type: str = "double") -> str:
@@ -118,11 +117,12 @@ class NaiveBayes:
             **store.properties["smoothing"],
         )
 
-    def save(self, store: TableStore, **properties: Any) -> None:
-        """Commit the tables `classes`, with labels and priors, and `likelihoods (term, n, p)`."""
+    def save(self, store: TableStore, more: Changes | None = None, **properties: Any) -> None:
+        """Commit `classes`, with labels and priors, `likelihoods (term, n, p)` and `more` tables."""
         p = _array([self.likelihood(label) for label in self.labels])
+        likelihoods = self.counts.selectExpr("*", f"{p} AS p")
         store.commit(
-            {"classes": self.classes(), "likelihoods": self.counts.selectExpr("*", f"{p} AS p")},
+            {"classes": self.classes(), "likelihoods": likelihoods, **(more or {})},
             smoothing={
                 "n_terms": self.n_terms,
                 "alpha": self.alpha,
@@ -213,13 +213,3 @@ class NaiveBayes:
             .selectExpr("*", f"{best_label('scores', ties)} AS prediction")
             .selectExpr("*", f"{category} AS predicted_category")
         )
-
-
-def fit_named_classes(examples: DataFrame, category: str, **smoothing) -> NaiveBayes:
-    """Train on `terms`, with the values of the column `category` as classes, in text order."""
-    found = examples.select(category).distinct().limit(MAX_CLASSES + 1).collect()
-    if len(found) > MAX_CLASSES:
-        raise ValueError(f"{category} has more than {MAX_CLASSES} different values")
-    categories = sorted(row[0] for row in found)
-    label = F.expr(f"array_position({text_array(categories)}, {category}) - 1")
-    return NaiveBayes.fit(examples.withColumn("label", label), categories, **smoothing)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from inkweave.functions.sampling import is_training
 from inkweave.functions.text import StopWords, search_terms_of
-from inkweave.operators.classify.bayes import fit_named_classes
+from inkweave.operators.classify.many_classes import ManyClassBayes
 from inkweave.plans.staging import stage
 
 
@@ -23,10 +23,6 @@ def predict_held_out_genres(
         )
     ).where("size(terms) > 0")
     training = is_training("doc_id")
-    model = fit_named_classes(examples.where(training), "genre", denominator="tokens")
-    return model.predict(examples.where(f"NOT {training}"), ties="first").selectExpr(
-        "doc_id",
-        "genre",
-        "predicted_category AS predicted_genre",
-        "get(scores, prediction) AS score",
-    )
+    model = ManyClassBayes.fit(examples.where(training), "genre")
+    predictions = model.predict(examples.where(f"NOT {training}"))
+    return predictions.selectExpr("doc_id", "genre", "predicted AS predicted_genre", "score")

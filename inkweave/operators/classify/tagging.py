@@ -7,10 +7,9 @@ classifier learns. Endings and shapes let it tag words that it has never seen.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from inkweave.functions.literals import text_literal
-from inkweave.operators.classify.bayes import NaiveBayes, fit_named_classes
+from inkweave.operators.classify.many_classes import ManyClassBayes
 
 # Token shapes, tried in order: all capitals, capitalised, other letters, digits.
 SHAPES = {"U": r"\A\p{Lu}{2,}\z", "X": r"\A\p{Lu}", "x": r"\A\p{L}", "9": r"\A\p{N}"}
@@ -27,7 +26,7 @@ FEATURES = {
 FEATURE_ALPHA = 0.03
 
 
-def _token_features(sentences: DataFrame, *columns: str) -> DataFrame:
+def token_features(sentences: DataFrame, *columns: str) -> DataFrame:
     """One row per token: the SQL `columns`, which may use `pos`, and its features as `terms`."""
     cases = " ".join(
         f"WHEN token RLIKE {text_literal(pattern)} THEN '{shape}'"
@@ -50,17 +49,13 @@ def _token_features(sentences: DataFrame, *columns: str) -> DataFrame:
     )
 
 
-def fit_tagger(sentences: DataFrame, tags: str) -> NaiveBayes:
-    """Learn the array column `tags` from the equally long array `tokens`."""
-    examples = _token_features(sentences, f"{tags}[pos] AS tag")
-    return fit_named_classes(examples, "tag", alpha=FEATURE_ALPHA, denominator="tokens")
+def fit_tagger(sentences: DataFrame, tags: str) -> ManyClassBayes:
+    """Learn the array column `tags`, with any number of values, from the equally long `tokens`."""
+    examples = token_features(sentences, f"{tags}[pos] AS tag")
+    return ManyClassBayes.fit(examples, "tag", FEATURE_ALPHA)
 
 
-def tag_tokens(tagger: NaiveBayes, sentences: DataFrame, *columns: str) -> DataFrame:
+def tag_tokens(tagger: ManyClassBayes, sentences: DataFrame, *columns: str) -> DataFrame:
     """`(*columns, pos, token, predicted)`. The SQL `columns` must identify the sentence."""
-    tagged = tagger.predict(_token_features(sentences, *columns, "pos", "token"), ties="first")
-    return (
-        tagged.drop("scores", "prediction")
-        .withColumnRenamed("predicted_category", "predicted")
-        .withColumn("pos", F.expr("CAST(pos AS bigint)"))
-    )
+    tokens = token_features(sentences, *columns, "bigint(pos) AS pos", "token")
+    return tagger.predict(tokens).drop("score")

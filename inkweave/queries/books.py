@@ -18,7 +18,8 @@ def _passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _mention_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return names.count_mentions(_passages(spark, data_dir), load_stop_words(spark, data_dir))
+    lines = load_table(spark, data_dir, "book_lines")
+    return names.count_in_books(lines, load_stop_words(spark, data_dir))
 
 
 def entity_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,12 +32,24 @@ def entity_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def entity_frequency_pretrained(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same ranking by a chunker trained beforehand on the hand-annotated sentences."""
-    chunker = new_folder(spark, "chunker")
-    jobs.train_chunker(spark, table_path(data_dir, "tagged_sentences"), chunker)
-    books = table_path(data_dir, "book_lines")
-    return jobs.rank_names_by_model(spark, books, new_folder(spark, "names"), chunker)
+def entity_frequency_learned(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same ranking by a chunker that is first learned from the hand-annotated sentences."""
+    return jobs.learn_and_rank_names(
+        spark,
+        books=table_path(data_dir, "book_lines"),
+        sentences=table_path(data_dir, "tagged_sentences"),
+        output=new_folder(spark, "names"),
+    )
+
+
+def entity_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each book's names ranked with lone given and family names added to their full names."""
+    return jobs.rank_characters(
+        spark,
+        books=table_path(data_dir, "book_lines"),
+        output=new_folder(spark, "characters"),
+        stop_words=table_path(data_dir, "stop_words"),
+    )
 
 
 def split_words(spark: SparkSession, data_dir: str) -> DataFrame:

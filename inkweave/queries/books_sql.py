@@ -115,6 +115,20 @@ ENTITY_INDEX = f"""{_NAMES}
            row_number() OVER (PARTITION BY book_id ORDER BY count(*) DESC, entity) AS rank
     FROM mentions GROUP BY book_id, entity"""
 
+ENTITY_ALIASES = f"""{_NAMES},
+    counted AS (SELECT book_id, entity, count(*) AS n FROM mentions GROUP BY ALL),
+    resolved AS (
+        SELECT *, coalesce((
+            SELECT entity FROM counted longer
+            WHERE book_id = own.book_id AND contains(entity, ' ') AND 4 * n >= own.n
+              AND own.entity IN (split(entity, ' ')[1], split(entity, ' ')[-1])
+            ORDER BY n DESC, entity LIMIT 1), entity) AS full_name
+        FROM counted own),
+    summed AS (
+        SELECT *, (sum(n) OVER (PARTITION BY book_id, full_name))::BIGINT AS n_total FROM resolved)
+    SELECT *, dense_rank() OVER (PARTITION BY book_id ORDER BY n_total DESC, full_name) AS rank
+    FROM summed"""
+
 ENTITY_COOCCURRENCE = f"""{_NAMES},
     present AS (
         SELECT *, count(*) OVER (PARTITION BY book_id, entity) AS n

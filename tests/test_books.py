@@ -1,13 +1,11 @@
 """Sentences, paragraphs and names. The texts are made up."""
 
-import sys
-from types import SimpleNamespace
-
 import pytest
 from pyspark.errors import PythonException
 
 from inkweave.jobs.books import rank_names
-from inkweave.operators.books import annotation, entities, names, sentence_models, text
+from inkweave.operators.books import annotation, entities, names, text
+from inkweave.operators.books.chunking import Chunker
 from inkweave.plans import joins
 from inkweave.queries import books as queries
 from inkweave.queries import books_sql
@@ -46,14 +44,16 @@ def test_block_edges_leave_no_trace(spark, data_dirs, block_lines, as_on_a_clust
     assert_matches_sql(names.tag_tokens(passages, STOP_WORDS), books_sql.TAG_TOKENS, data_dir)
     mentions = names.find_mentions(passages, STOP_WORDS)
     assert_matches_sql(mentions, books_sql.ENTITY_MENTIONS, data_dir)
+    counts = entities.library_totals(names.count_in_books(lines, STOP_WORDS, block_lines))
+    assert_matches_sql(counts, books_sql.ENTITY_COUNTS, data_dir)
 
 
 def test_a_book_without_punctuation_is_not_gathered_in_one_row(spark):
     lines = spark.range(5000).selectExpr("1 AS book_id", "id AS line_no", "'York and New' AS line")
     passages = text.split_passages(lines, block_lines=10)
     assert passages.selectExpr("max(length(sentence))").first()[0] < 20 * len("York and New ")
-    counts = names.count_mentions(passages, [])
-    assert rows_of(counts) == [(1, "New", 1), (1, "New York", 4999), (1, "York", 1)]
+    for counts in (names.count_mentions(passages, []), names.count_in_books(lines, [], 10)):
+        assert rows_of(counts) == [(1, "New", 1), (1, "New York", 4999), (1, "York", 1)]
 
 
 def test_very_long_runs_and_tokens_are_matched_whole(table):
@@ -101,13 +101,44 @@ def test_model_output_of_the_wrong_length_is_refused(table):
         annotation.annotate(sentences, lambda: lambda tokens: [("WORD", "O")]).collect()
 
 
-def test_the_english_model_reduces_chunk_tags_to_marks(monkeypatch):
-    # A stand-in for the optional package, with the three functions that the adapter calls.
-    triples = [("Anna", "NNP", "B-PERSON"), ("left", "VBD", "O")]
-    chunk = SimpleNamespace(ne_chunk=list, tree2conlltags=lambda tree: triples)
-    package = SimpleNamespace(chunk=chunk, tag=SimpleNamespace(pos_tag=list))
-    monkeypatch.setitem(sys.modules, "nltk", package)
-    assert sentence_models.english_model()(["Anna", "left"]) == [("NNP", "B"), ("VBD", "O")]
-    monkeypatch.setitem(sys.modules, "nltk", None)
-    with pytest.raises(ImportError, match="every executor"):
-        sentence_models.english_model()
+def chunker_of(table, titles):
+    """A chunker that has seen each title before a name, and that name at a sentence's end."""
+    sentences = [(["We", "met", title, "Smith", "today", "."], list("OOBIOO")) for title in titles]
+    sentences += [(["We", "met", "Smith", "."], list("OOBO"))] * len(titles)
+    return Chunker.fit(table("tokens array<string>, marks array<string>", *sentences))
+
+
+def test_a_title_stays_in_one_sentence_with_its_name(table):
+    lines = table("book_lines", (1, 0, "We met Mr."), (1, 1, "Smith today. We met Smith. We met"))
+    chunker, passages = chunker_of(table, ["Mr."]), text.split_cautiously(lines)
+    assert sorted(" ".join(row.tokens) for row in chunker.tokenise(passages).collect()) == [
+        "We met",
+        "We met Mr. Smith today .",
+        "We met Smith .",
+    ]
+    assert rows_of(chunker.find_mentions(passages)) == [(1, "Mr. Smith"), (1, "Smith")]
+
+
+def test_every_one_of_many_unsplit_tokens_is_kept_whole(table):
+    titles = [f"{a}{b}{c}." for a in "ABCDEFGHIJ" for b in "abcdefghij" for c in ("x", "(\\E")]
+    lines = table("book_lines", *((1, n, f"We met {t} Smith today.") for n, t in enumerate(titles)))
+    mentions = chunker_of(table, titles).find_mentions(text.split_cautiously(lines))
+    assert rows_of(mentions) == sorted((1, f"{title} Smith") for title in titles)
+
+
+@pytest.mark.parametrize("line", ["met Smith today", "SMITH"])
+def test_the_chunker_takes_a_book_without_punctuation_in_short_passages(spark, table, line):
+    lines = spark.range(2000).selectExpr("1 AS book_id", "id AS line_no", f"'{line}' AS line")
+    passages = text.split_cautiously(lines, block_lines=10)
+    assert passages.selectExpr("max(length(sentence))").first()[0] < 20 * len(line + " ")
+    mentions = rows_of(chunker_of(table, ["Mr."]).find_mentions(passages))
+    assert " ".join(entity for _, entity in mentions).lower().count("smith") == 2000
+
+
+def test_one_sentence_with_a_third_of_all_mentions_is_paired_whole(spark, monkeypatch):
+    monkeypatch.setattr(joins, "SHARD_ROWS", 16)
+    mentions = spark.range(300).selectExpr(
+        "1 AS book_id", "if(id < 100, 0, id) AS sent_no", "string(id % 100) AS entity"
+    )
+    pairs = entities.cooccurrence(mentions).groupBy("n_sentences", "overlap").count()
+    assert rows_of(pairs) == [(1, 0.2, 100 * 99 // 2)]

@@ -8,6 +8,7 @@ from pyspark.ml.feature import CountVectorizer
 from inkweave.jobs import spam as jobs
 from inkweave.operators.classify import logistic
 from inkweave.operators.classify.bayes import NaiveBayes
+from inkweave.operators.classify.many_classes import ManyClassBayes
 from inkweave.operators.classify.messages import MessageSet, SpamFilter
 from inkweave.plans import joins
 from inkweave.queries import messages as queries
@@ -118,3 +119,20 @@ def test_evaluating_csv_files_reports_classes_and_rejects(spark, tmp_path):
     assert [row.category for row in classes] == ["ham", "spam"]
     assert [row.prior for row in classes] == [row.n_docs / report.n_train for row in classes]
     assert store.read("rejected_messages").first().line_no == 41
+
+
+def test_fifteen_hundred_genres_are_told_apart(spark):
+    movies = spark.range(3000).selectExpr(
+        "id", "string(id % 1500) AS genre", "array('film', 'word' || id % 1500, 'new') AS terms"
+    )
+    model = ManyClassBayes.fit(movies.selectExpr("genre", "slice(terms, 1, 2) AS terms"), "genre")
+    predictions = rows_of(model.predict(movies.where("id % 29 = 0")))
+    assert len(predictions) == 104 and all(row[1] == row[2] for row in predictions)
+    assert predictions[0][3] == pytest.approx(np.log(1 / 1500) + 2 * np.log(3 / (4 + 1501)))
+
+
+def test_a_class_can_win_without_having_seen_any_term_of_the_text(table):
+    examples = table("genre string, terms array<string>", ("long", ["a"] + ["b"] * 99), ("short", ["c"]))
+    texts = table("id int, terms array<string>", (1, ["a"]), (2, ["b"]), (3, ["new"]), (4, []))
+    predictions = ManyClassBayes.fit(examples, "genre").predict(texts).select("id", "predicted")
+    assert rows_of(predictions) == [(1, "short"), (2, "long"), (3, "long"), (4, "long")]

@@ -72,13 +72,24 @@ def test_entity_chunker(result, data, data_dir):
         assert f1(spans(4), spans(3)) >= 0.85
 
 
-@for_query("entity_frequency_pretrained")
+@for_query("entity_frequency_learned")
 def test_learned_ranking_of_names_agrees_with_the_rule_on_the_leaders(result, data, data_dir):
     ranking = sorted(rows_of(result), key=lambda row: (-row[1], row[0]))
     assert [row[2] for row in ranking] == list(range(1, len(ranking) + 1))
     if data == LARGE:
         by_rule = run_sql(f"{books_sql.ENTITY_FREQUENCY} QUALIFY rank <= 100", data_dir)
         assert len({row[0] for row in ranking[:50]} & set(by_rule["entity"].to_pylist())) >= 40
+        learned = Counter({entity: n for entity, n, _ in ranking})
+        ruled = Counter({row[0]: row[1] for row in rows_of(run_sql(books_sql.ENTITY_COUNTS, data_dir))})
+        assert (learned & ruled).total() >= 0.7 * max(learned.total(), ruled.total())
+        never_in_names = """
+            SELECT token FROM (
+                SELECT unnest(tokens) AS token, unnest(chunk_tags) AS tag
+                FROM (SELECT DISTINCT * FROM tagged_sentences) WHERE len(tokens) = len(chunk_tags))
+            GROUP BY token HAVING count(*) >= 20 AND bool_and(tag = 'O')"""
+        plain = set(run_sql(never_in_names, data_dir)["token"].to_pylist())
+        doubtful = sum(n for entity, n in learned.items() if plain & set(entity.split()))
+        assert doubtful <= 0.03 * learned.total()
 
 
 @for_query("learn_friend_links")
@@ -159,6 +170,8 @@ def test_semantic_search_finds_plots_with_and_without_the_query_words(result, da
     shared = f"""{search_sql.STANDING_HITS}
         SELECT query_id, movie_id, count(*) FROM vectors JOIN postings USING (term) GROUP BY ALL"""
     n_shared = {row[:2]: row[2] for row in rows_of(run_sql(shared, data_dir))}
+    answerable = f"{search_sql.STANDING_HITS} SELECT query_id FROM vectors WHERE weight > 0"
+    assert set(hits.query_id) == set(run_sql(answerable, data_dir)["query_id"].to_pylist())
     pairs = zip(hits.query_id, hits.movie_id, strict=True)
     assert list(hits.n_shared_terms) == [n_shared.get(pair, 0) for pair in pairs]
     if data == LARGE:
