@@ -14,7 +14,8 @@ from inkweave.llm.fuzzy_lexicon import FuzzyLexicon
 QUOTES = "\"'«»‘’“”„"
 PUNCTUATION = ".,;:!?()[]{}<>*_~#%&|/\\-–—…¡¿"
 # Words that address someone, and words that report or discuss wording, in four languages.
-ADDRESSING = "you your you're yours yourself u ur dich dir dein deine toi vous tú eres usted".split()
+ADDRESSING = """you your you're yours yourself u ur
+    dich dir dein deine toi vous tú eres usted""".split()
 REPORTING = """said says wrote called calling quote quoted word words term phrase insult slur
     sagte nannte wort zitat dit mot terme citation dijo llamó palabra término""".split()
 # How many words away a quotation mark, and how many a cue, still bears on a term.
@@ -53,7 +54,7 @@ def _is_quoted(words: Words, places: np.ndarray) -> np.ndarray:
 
 
 def context_scores(words: Words, bare: pa.Array, places: np.ndarray) -> np.ndarray:
-    """For the words at `places`: below 1 if only quoted or discussed, above 1 if aimed at someone."""
+    """For the words at `places`: below 1 if quoted or discussed, above 1 if aimed at someone."""
 
     def has_cue(cues: Sequence[str], offsets: range) -> np.ndarray:
         marked = flags(pc.is_in(bare, pa.array(cues, bare.type)))
@@ -93,7 +94,7 @@ class AbuseMeter:
         return strengths
 
     def features(self, texts: pa.Array) -> np.ndarray:
-        """For each text: 1, and the logarithms of its abuse, of that per 100 words and of mentions."""
+        """Per text: 1, and the logarithms of its abuse, its abuse per 100 words and its mentions."""
         words = Words.of(texts)
         bare = bare_words(words)
         distinct = bare.dictionary_encode()

@@ -111,7 +111,7 @@ def sigmoid(log_odds: np.ndarray) -> np.ndarray:
 
 
 class Memo:
-    """Remembers the token ids that `encode` gives for strings, and starts afresh when it is full."""
+    """Remembers the token ids that `encode` gives for strings, and starts afresh when full."""
 
     def __init__(self, encode: Callable[[pa.Array], pa.ListArray], max_bytes: int = MEMO_BYTES):
         self._encode, self._max_bytes = encode, max_bytes

@@ -34,7 +34,7 @@ SLICE_IDS = 1_000_000
 
 
 def _chunks(texts: pa.StringArray) -> tuple[pa.StringArray, np.ndarray]:
-    """The texts cut before each space that surely follows no white space, and how many each gave."""
+    """The texts cut before each space that surely follows no white space, and chunks per text."""
     _, offsets, data = texts.buffers()
     bounds = np.frombuffer(offsets, np.int32, len(texts) + 1, 4 * texts.offset)
     octets = np.frombuffer(data, np.uint8)

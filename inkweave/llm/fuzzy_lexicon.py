@@ -33,9 +33,9 @@ class FuzzyLexicon:
     """The product of a Levenshtein automaton and the trie of `terms`, determinised as it is used.
 
     A state holds every node of the trie that the letters read so far can reach, with the fewest
-    edits needed (Schulz and Mihov, 2002). An edit inserts, deletes or replaces a letter or swaps two
-    neighbours. The first letter must be right, so most words fail at once, and no word costs more
-    than one lookup per letter however large the lexicon is.
+    edits needed (Schulz and Mihov, 2002). An edit inserts, deletes or replaces a letter or swaps
+    two neighbours. The first letter must be right, so most words fail at once, and no word costs
+    more than one lookup per letter however large the lexicon is.
     """
 
     def __init__(self, terms: Sequence[str]):

@@ -18,6 +18,7 @@ ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 # Far beyond the last code point; Python would refuse to read so many digits as a number.
 HUGE_REFERENCE = re.compile(r"&#[0-9]{99,};?")
+COMMENTS_HEADING = re.compile(r"(?:\d+ |reader )?comments(?: \(\d+\))?:?", re.IGNORECASE)
 NAME_PART = re.compile(r"[a-z]+")
 # Elements nested deeper than this count as children of the one at this depth.
 MAX_DEPTH = 100
@@ -86,6 +87,13 @@ class _Open(NamedTuple):
     children: list[Node]
 
 
+def _is_comment_section(node: Node) -> bool:
+    """Whether `node` opens with a heading that announces the comments of readers."""
+    if not node.children or node.children[0].tag not in HEADINGS:
+        return False
+    return any(map(COMMENTS_HEADING.fullmatch, node.children[0].texts))
+
+
 def _wraps_article(element: _Open, node: Node) -> bool:
     """Whether what looks like furniture, or was never closed, really holds the article."""
     below = list(node.walk())
@@ -183,18 +191,18 @@ class _TreeBuilder:
             node = Node(element.label, children[0].texts, children[0].link_chars, [])
         else:
             node = Node(element.label, [], 0, children)
-        if element.is_furniture and not (self._is_title(node) or _wraps_article(element, node)):
+        is_furniture = element.is_furniture or bool(self.stack) and _is_comment_section(node)
+        if is_furniture and not (self._is_title(node) or _wraps_article(element, node)):
             self._in_link = False
             return Node(element.label, [], 0, [])
         return node
 
     def _is_title(self, node: Node) -> bool:
         """Whether `node` is the header of an article, and not that of the page."""
-        return (
-            node.tag in HEADINGS | {"header"}
-            and any(outer.tag == "article" for outer in self.stack)
-            and any(inner.tag in HEADINGS for inner in node.walk())
-        )
+        if not any(outer.tag in ("article", "main") for outer in self.stack):
+            return False
+        titles = HEADINGS if node.tag == "header" else {"h1"}
+        return any(inner.tag in titles for inner in node.walk())
 
 
 def parse(page: str) -> tuple[str, Node]:

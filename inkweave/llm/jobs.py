@@ -1,4 +1,4 @@
-"""Jobs that apply one training-data operator to Parquet tables and commit the result to a folder."""
+"""Jobs that apply one training-data operator to Parquet tables and store the result."""
 
 from __future__ import annotations
 
@@ -20,7 +20,9 @@ from inkweave.plans.staging import temporary_stages
 from inkweave.sources.store import TableStore
 
 
-def _commit(spark: SparkSession, output: str, table: str, make: Callable[[], DataFrame]) -> DataFrame:
+def _commit(
+    spark: SparkSession, output: str, table: str, make: Callable[[], DataFrame]
+) -> DataFrame:
     with temporary_stages(spark):
         return TableStore(spark, output).commit({table: make()}).read(table)
 
@@ -37,10 +39,11 @@ def judge_urls(
 
     Rules are given like `example.com/en/,example.org` and override what was learned.
     """
+    rules = _rules("allow", allow) + _rules("block", block)
 
     def verdicts() -> DataFrame:
         tree = TemplateTree.fit(spark.read.parquet(labelled))
-        return tree.judge(spark.read.parquet(pages), _rules("allow", allow) + _rules("block", block))
+        return tree.judge(spark.read.parquet(pages), rules)
 
     return _commit(spark, output, "verdicts", verdicts)
 
@@ -56,7 +59,9 @@ def apply_quality_rules(spark: SparkSession, documents: str, output: str) -> Dat
     return _commit(spark, output, "documents", lambda: quality_rules.keep(rows))
 
 
-def drop_poor(spark: SparkSession, documents: str, output: str, threshold: float = 0.5) -> DataFrame:
+def drop_poor(
+    spark: SparkSession, documents: str, output: str, threshold: float = 0.5
+) -> DataFrame:
     """Keep the documents that a weak-label quality model accepts."""
     rows = spark.read.parquet(documents)
     return _commit(spark, output, "documents", lambda: QualityModel.fit(rows).keep(rows, threshold))
@@ -79,7 +84,12 @@ def deduplicate(spark: SparkSession, documents: str, output: str) -> DataFrame:
 
 
 def mix(
-    spark: SparkSession, documents: str, labels: str, weights: str, output: str, max_rate: float = 4.0
+    spark: SparkSession,
+    documents: str,
+    labels: str,
+    weights: str,
+    output: str,
+    max_rate: float = 4.0,
 ) -> DataFrame:
     """Sample documents to weights like `code=1,web=3`, learning from a table `(doc_id, domain)`."""
     rows, pairs = spark.read.parquet(documents), (entry.split("=") for entry in weights.split(","))

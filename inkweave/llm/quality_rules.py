@@ -190,6 +190,6 @@ def judge(
 
 
 def keep(documents: DataFrame, **settings: float) -> DataFrame:
-    """The rows of `documents`, less those with a null id or an id of which `judge` rejects a row."""
+    """The rows of `documents` that have an id, and no row of that id that `judge` rejects."""
     rejected, _ = staged_ids(judge(documents, **settings).where("NOT kept").select("doc_id"))
     return without_ids(documents.where("doc_id IS NOT NULL"), rejected)

@@ -6,9 +6,8 @@ NEAREST_EMBEDDINGS = """
         FROM embeddings
         WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)),
     scores AS (
-        SELECT q.vec_id AS query_id, c.vec_id,
-               coalesce(list_sum(list_transform(
-                   list_zip(q.vector, c.vector), lambda pair: pair[1] * pair[2])), 0)::BIGINT AS score
+        SELECT q.vec_id AS query_id, c.vec_id, coalesce(list_sum(list_transform(
+            list_zip(q.vector, c.vector), lambda pair: pair[1] * pair[2])), 0)::BIGINT AS score
         FROM vectors q JOIN vectors c ON q.vec_id != c.vec_id WHERE q.vec_id % 20 = 0)
     SELECT query_id,
            (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INTEGER AS rank,
@@ -17,18 +16,19 @@ NEAREST_EMBEDDINGS = """
 
 NEAR_DUPLICATE_GROUPS = r"""
     WITH RECURSIVE texts AS (
-        SELECT doc_id, regexp_extract_all(
-            translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        SELECT doc_id, regexp_extract_all(translate(
+            coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
             '[^\x20\x09-\x0D]+') AS words
         FROM documents),
     shingles AS (
         SELECT DISTINCT doc_id, unnest(list_transform(
             range(1, greatest(len(words) - 3, 2)),
-            lambda i: array_to_string(
-                [words[i], words[i + 1], words[i + 2], words[i + 3], words[i + 4]], ' '))) AS shingle
+            lambda i: concat_ws(
+                ' ', words[i], words[i + 1], words[i + 2], words[i + 3], words[i + 4]))) AS shingle
         FROM texts WHERE len(words) > 0),
     sizes AS (
-        SELECT doc_id, count(shingle) AS n FROM texts LEFT JOIN shingles USING (doc_id) GROUP BY ALL),
+        SELECT doc_id, count(shingle) AS n
+        FROM texts LEFT JOIN shingles USING (doc_id) GROUP BY ALL),
     shared AS (
         SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS n
         FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL),

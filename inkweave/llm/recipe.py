@@ -1,4 +1,4 @@
-"""The production settings, and the models that they call for, of queries and the corpus pipeline."""
+"""The production settings and models that the queries and the corpus pipeline share."""
 
 from __future__ import annotations
 

@@ -39,7 +39,7 @@ def shingle_sets(texts: pa.Array, width: int = SHINGLE_WORDS) -> list[np.ndarray
 
 
 def signatures(sets: Sequence[np.ndarray], size: int) -> np.ndarray:
-    """One row of `size` values per set; two rows agree in a place with the sets' Jaccard similarity.
+    """`size` values per set. Two sets agree in a place as often as their Jaccard similarity says.
 
     Each element shuffles the places and offers its `j`-th place the value `j` plus a random
     fraction, and a place keeps its lowest offer. An element thus seldom wins two places, which

@@ -129,7 +129,7 @@ class _Evidence:
 
         def leading(condition: Column, order: str, limit: int) -> dict[str, np.ndarray]:
             rows = vocabulary.where(condition).orderBy(F.expr(order).desc(), "word").limit(limit)
-            return {word: np.reshape(n, (2, N_FOLDS)) for word, n in rows["word", "counts"].collect()}
+            return {row.word: np.reshape(row.counts, (2, N_FOLDS)) for row in rows.collect()}
 
         is_seed = is_one_of("word", seeds)
         counts = leading(
@@ -155,7 +155,7 @@ class _Evidence:
         return int(clean), int(toxic)
 
     def weights(self, left_out: int | None) -> dict[str, float]:
-        """For each term: its share of toxic documents, times the belief that this is no accident."""
+        """Each term's share of toxic documents, times the belief that this is no accident."""
         weights = {}
         for word in self.candidates:
             clean, toxic = self._documents(word, left_out)

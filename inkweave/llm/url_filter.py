@@ -128,7 +128,7 @@ def _grow_level(paths: DataFrame, depth: int, min_support: int, purity: str) ->
 
 
 def _descend(rows: DataFrame, edges: DataFrame, depth: int) -> DataFrame:
-    """Move `template` and `purity` one level down, along the segment's edge or else the wildcard."""
+    """Move `template` and `purity` one level down, by the segment's edge or else the wildcard."""
     wildcards = edges.where("segment IN ('*', '*/')").toDF(*SIBLINGS, "other", "other_purity")
     steps = lookup(_next_segments(rows, depth), edges, ["host", "parent", "segment"], "left")
     moved = {

@@ -129,10 +129,10 @@ class Part:
         """The innermost part that holds the whole article."""
         if self.tag == "article" or not self.children:
             return self
-        weights = [child.weight() for child in self.children]
-        best = self.children[weights.index(max(weights))]
+        best = max(self.children, key=lambda c: (c.has_article and c.has_headline, c.weight()))
         is_declared = best.has_article and sum(child.has_article for child in self.children) == 1
-        is_dominant = best.tag in CONTAINERS and max(weights) > DOMINANT_SHARE * sum(weights)
+        total = sum(child.weight() for child in self.children)
+        is_dominant = best.tag in CONTAINERS and best.weight() > DOMINANT_SHARE * total
         is_whole = not any(child.continues(best) for child in self.children if child is not best)
         return best.main_region() if (is_declared or is_dominant) and is_whole else self
 

@@ -1,4 +1,4 @@
-"""Odd rows that every training-data operator must cope with. All texts are made up for the tests."""
+"""Odd rows that every training-data operator must cope with. All texts are made up."""
 
 from pathlib import Path
 from random import Random

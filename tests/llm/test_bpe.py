@@ -14,7 +14,9 @@ from tests.llm.brute_force import rank_encoder, token_digests
 from tests.llm.conftest import column_by_id
 
 AWKWARD = st.text(" \n\t\xa0　 \x1c\x85'stréß0９.!語\U0001f600", max_size=30)
-BROKEN_UTF8 = st.lists(st.sampled_from(b"a\x80\x8f\x90\x9f\xa0\xbf\xc0\xc2\xe0\xe1\xed\xf0\xf4\xf5"))
+BROKEN_UTF8 = st.lists(
+    st.sampled_from(bytes.fromhex("61 80 8f 90 9f a0 bf c0 c2 e0 e1 ed f0 f4 f5"))
+)
 
 
 @pytest.fixture(scope="module")

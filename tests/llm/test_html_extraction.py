@@ -51,7 +51,8 @@ def test_the_wrapper_finds_those_articles_without_any_telling_markup(data_dirs):
 
 
 def test_constant_text_is_template_however_long_it_is():
-    assert extracted(*map(plain_site_page, range(1, 7))) == list(map(plain_site_article, range(1, 7)))
+    numbers = range(1, 7)
+    assert extracted(*map(plain_site_page, numbers)) == list(map(plain_site_article, numbers))
     assert extracted(plain_site_page(1)) != [plain_site_article(1)]
 
 
@@ -83,8 +84,11 @@ def test_furniture_around_and_inside_an_article_is_dropped():
         ("<nav>Menu<main><h1>T</h1><p>Never closed</p>", "T\nNever closed"),
         ("<div><section><h1>T</h1><p>The bulk</p></section><section>End", "T\nThe bulk\nEnd"),
         ("<article>" + "<h2>h</h2><p>p</p>" * 3000, "\n".join("hp" * 3000)),
+        ("<main><div class=entry-header><h1>T</h1></div><p>Text", "T\nText"),
+        ("<h1>T</h1><p>Text<div><h3>2 Comments</h3><p>Well said</div>", "T\nText"),
+        (f"<article><h1>T</h1><p>Text</article><div>{prose(1, 900)}</div>", "T\nText"),
     ],
-    ids=range(8),
+    ids=range(11),
 )
 def test_unusual_pages(page, text):
     assert extracted(page, page) == [text, text]

@@ -47,7 +47,8 @@ def test_the_classifier_places_held_out_documents_without_python(spark, data_dir
 def test_soft_memberships_take_many_steps_and_rates_stay_in_bounds(blends):
     plan = mixing_plan(*blends, {"sea": 3, "hill": 7, "unlabelled": 5}, 3, total_tokens=2000)
     assert expected_tokens(plan) == pytest.approx([600, 1400, 0], abs=1)
-    lowest, highest, drawn = plan.selectExpr("min(rate)", "max(rate)", "sum(n_copies * n_tokens)").first()
+    figures = plan.selectExpr("min(rate)", "max(rate)", "sum(n_copies * n_tokens)")
+    lowest, highest, drawn = figures.first()
     assert lowest == 0 and 1 < highest <= 3 and drawn == pytest.approx(2000, rel=0.1)
     copies = rows_of(apply_plan(blends[0], plan).groupBy("doc_id").count())
     assert copies == rows_of(plan.where("n_copies > 0").select("doc_id", "n_copies"))

@@ -39,7 +39,9 @@ def test_each_stage_decides_on_what_the_one_before_it_kept(spark, data_dirs):
 
 
 @pytest.mark.parametrize(("condition", "kept"), [("true", [3, 4, 5, 6, 7]), ("false", [])])
-def test_odd_and_empty_tables_pass_all_stages(spark, odd_documents, table, tmp_path, condition, kept):
+def test_odd_and_empty_tables_pass_all_stages(
+    spark, odd_documents, table, tmp_path, condition, kept
+):
     odd_documents.where(condition).write.parquet(str(tmp_path / "documents.parquet"))
     labels = table("doc_id bigint, toxic int", (6, 0), (7, None))
     labels.where(condition).write.parquet(str(tmp_path / "labels.parquet"))
@@ -49,11 +51,11 @@ def test_odd_and_empty_tables_pass_all_stages(spark, odd_documents, table, tmp_p
 
 def test_commands_encode_export_and_decode(spark, data_dirs, tmp_path):
     documents = Path(data_dirs["sf0.001"]) / "documents.parquet"
-    ranks, commands = recipe.tokenizer_path(recipe.BYTE_RANKS), cli.public_functions(jobs)
+    ranks, known = recipe.tokenizer_path(recipe.BYTE_RANKS), cli.public_functions(jobs)
     ids, plain, texts = (tmp_path / name for name in ("ids", "plain", "texts"))
-    cli.main(["encode", f"--documents={documents}", f"--ranks={ranks}", f"--output={ids}"], commands)
+    cli.main(["encode", f"--documents={documents}", f"--ranks={ranks}", f"--output={ids}"], known)
     cli.main(["export", f"--folder={ids}", "--table=ids", f"--output={plain}"])
-    cli.main(["decode", f"--ids={plain}", f"--ranks={ranks}", f"--output={texts}"], commands)
+    cli.main(["decode", f"--ids={plain}", f"--ranks={ranks}", f"--output={texts}"], known)
     original = column_by_id(documents.parent, "documents", "doc_id", "text")
     assert dict(rows_of(TableStore(spark, texts).read("documents"))) == original
 
@@ -68,4 +70,5 @@ def test_commands_read_their_rules_and_weights(spark, documents, table, tmp_path
     verdicts = jobs.judge_urls(spark, pages, pages, tmp_path / "a", "a.org/b/", "b.com, org")
     assert rows_of(verdicts.select("rule", "verdict")) == [("a.org/b/", "allow"), ("org/", "block")]
     rows = saved("rows", documents(["sea " * 99, "hill " * 99]).selectExpr("*", "doc_id AS domain"))
-    assert rows_of(jobs.mix(spark, rows, rows, "0=0, 1=1", tmp_path / "b")[["doc_id"]]) == [(1,), (1,)]
+    mixture = jobs.mix(spark, rows, rows, "0=0, 1=1", tmp_path / "b")
+    assert rows_of(mixture.select("doc_id")) == [(1,), (1,)]

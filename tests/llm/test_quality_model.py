@@ -10,7 +10,7 @@ from tests.llm.conftest import column_by_id, prose
 
 
 def test_verdicts_agree_with_labels_that_the_model_never_saw(spark, data_dirs):
-    kept = {row[0]: row[2] for row in rows_of(queries.weak_label_quality(spark, data_dirs["sf0.01"]))}
+    kept = dict(rows_of(queries.weak_label_quality(spark, data_dirs["sf0.01"]).drop("score")))
     quality = column_by_id(data_dirs["sf0.01"], "labels", "doc_id", "quality")
     assert np.mean([kept[i] for i, good in quality.items() if good]) >= 0.99
     assert np.mean([kept[i] for i, good in quality.items() if not good]) <= 0.05

@@ -21,7 +21,7 @@ def test_counts_are_exact_and_verdicts_follow_the_labels(spark, data_dirs):
     assert [row[:6] for row in rows] == sorted((i, *text_counts(t)) for i, t in texts.items())
     assert all(row[6] == (row[1] < 20 or 100 * row[5] > 30 * row[1]) for row in rows)
     quality = column_by_id(data_dir, "labels", "doc_id", "quality")
-    wrong = [row for row in rows if row[0] in quality and row[7] != (quality[row[0]] and not row[6])]
+    wrong = [r for r in rows if r[0] in quality and r[7] != (quality[r[0]] and not r[6])]
     assert len(wrong) <= 0.01 * len(quality)
 
 

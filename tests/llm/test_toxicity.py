@@ -47,8 +47,10 @@ def test_held_out_documents_are_told_apart_in_every_language(spark, data_dirs):
 def test_the_automaton_finds_what_comparing_with_every_term_finds(terms, words):
     lexicon = FuzzyLexicon(terms)
     for word in [*words, *(term[:2] + term[2:5][::-1] + term[6:] for term in terms)]:
-        distances = [(i, edit_distance(word[1:], t[1:])) for i, t in enumerate(terms) if t[0] == word[0]]
-        assert lexicon.near(word) == tuple(d for d in distances if d[1] <= allowed_edits(terms[d[0]]))
+        distances = ((i, term, edit_distance(word[1:], term[1:])) for i, term in enumerate(terms))
+        assert lexicon.near(word) == tuple(
+            (i, n) for i, term, n in distances if term[0] == word[0] and n <= allowed_edits(term)
+        )
 
 
 def test_without_labels_the_seeds_catch_misspellings_and_spare_quotations(documents, table):

@@ -44,8 +44,8 @@ def test_odd_urls(table):
     expected = {
         None: ("", "", None, "allow"),
         "example.com/en/": ("", "", None, "allow"),
-        "x://WWW.Example.COM/en/A?b/#c": ("www.example.com", "/en/A", "www.example.com/en/", "allow"),
-        "x://m.example.com/en/": ("m.example.com", "/en/", "example.com/en/", "block"),
+        "x://WWW.Example.COM/en/A?/": ("www.example.com", "/en/A", "www.example.com/en/", "allow"),
+        "x://m.example.com/en/#c": ("m.example.com", "/en/", "example.com/en/", "block"),
         "x://myexample.com/en/": ("myexample.com", "/en/", "com/", "allow"),
         "x://example.com/EN/": ("example.com", "/EN/", "com/", "allow"),
         "x://a.com?u=y://b.net/es/": ("a.com", "", None, "allow"),
