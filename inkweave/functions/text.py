@@ -57,7 +57,8 @@ def tokens_of(sentence: str, unsplit: str | None = None) -> str:
     escaped = r"regexp_replace(token, '\\p{Punct}', '\\\\$0')"
     choice = f"concat({escaped}, {text_literal(f'(?!{WORD_CHARACTER})|')})"
     longer_first = f"transform(sort_array({unsplit}, false), token -> {choice})"
-    return f"regexp_extract_all({sentence}, concat_ws('', {longer_first}, {text_literal(TOKEN)}), 0)"
+    pattern = f"concat_ws('', {longer_first}, {text_literal(TOKEN)})"
+    return f"regexp_extract_all({sentence}, {pattern}, 0)"
 
 
 def words_of(text: str) -> str:

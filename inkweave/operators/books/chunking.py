@@ -64,7 +64,7 @@ def _with_marks(roles: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 @dataclass(frozen=True)
 class Chunker:
-    """A tagger of token roles, and the table of tokens that its training sentences leave unsplit."""
+    """A tagger of token roles, and a table of the tokens that were left unsplit in training."""
 
     tagger: NaiveBayes
     unsplit_tokens: DataFrame

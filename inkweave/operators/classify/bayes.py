@@ -118,7 +118,7 @@ class NaiveBayes:
         )
 
     def save(self, store: TableStore, more: Changes | None = None, **properties: Any) -> None:
-        """Commit `classes`, with labels and priors, `likelihoods (term, n, p)` and `more` tables."""
+        """Commit `classes` with their priors, `likelihoods (term, n, p)` and `more` tables."""
         p = _array([self.likelihood(label) for label in self.labels])
         likelihoods = self.counts.selectExpr("*", f"{p} AS p")
         store.commit(

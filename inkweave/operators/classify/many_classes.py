@@ -38,8 +38,9 @@ class ManyClassBayes:
         """Train on the arrays `terms`, with the non-null text column `category` as the class."""
         smoothing = double_literal(alpha)
         # A null term stands for the example itself.
+        terms = "explode(array_append(terms, NULL)) AS term"
         counts, totals = stage_with_totals(
-            examples.selectExpr(f"{category} AS category", "explode(array_append(terms, NULL)) term")
+            examples.selectExpr(f"{category} AS category", terms)
             .groupBy("term", "category")
             .agg(F.expr("count(*) AS n")),
             n_examples="coalesce(sum(if(term IS NULL, n, 0)), 1)",
@@ -70,7 +71,7 @@ class ManyClassBayes:
     def _strangers(self) -> Column:
         """An array of the classes that can win a text without having seen any of its terms.
 
-        Of the classes with equally many examples, only the one with fewest tokens can, and the first
+        Of the classes with equally many examples, only the one with fewest tokens can, or the first
         by name if the text has no known term. With `N` examples that leaves under `sqrt(8 * N)`.
         """
         fields = "struct(-log_unseen AS cost, category, log_prior)"
@@ -96,12 +97,12 @@ class ManyClassBayes:
         )
         own = _choice("category", "log_prior + n_known * log_unseen + gain")
         stranger = _choice("other.category", "other.log_prior - n_known * other.cost")
-        choice = f"if(category IS NULL, array_min(transform(strangers, other -> {stranger})), {own})"
+        best_stranger = f"array_min(transform(strangers, other -> {stranger}))"
         return (
             lookup(gains, self.classes, "category", "left")
             .withColumn("n_known", F.expr(f"max(n) OVER (PARTITION BY {', '.join(keys)})"))
             .withColumn("strangers", self._strangers())
             .groupBy(*keys)
-            .agg(F.expr(f"min({choice}) AS best"))
+            .agg(F.expr(f"min(if(category IS NULL, {best_stranger}, {own})) AS best"))
             .selectExpr(*keys, "best.category AS predicted", "best.score")
         )

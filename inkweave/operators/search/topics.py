@@ -84,8 +84,9 @@ def topic_mixtures(
     in a latent space, which saves the many updates that a random start needs to find any theme.
     """
     space = LatentSpace.fit(index, dimensions=2 * n_topics, passes=1, seed=seed)
-    start = f"""transform(sequence(0, {n_topics - 1}), topic -> float((1 - {HEAD_START}D) / {n_topics}
-        + {HEAD_START}D * coalesce(double(topic = cluster_id), 1 / {n_topics}))) AS shares"""
+    in_cluster = f"coalesce(double(topic = cluster_id), 1 / {n_topics})"
+    share = f"float({HEAD_START}D * {in_cluster} + (1 - {HEAD_START}D) / {n_topics})"
+    start = f"transform(sequence(0, {n_topics - 1}), topic -> {share}) AS shares"
     clustered = lookup(index.postings, assign_clusters(space, n_topics, seed), "doc_id", "left")
     sums = ", ".join(f"coalesce(sum(tf * shares[{topic}]), 0)" for topic in range(n_topics))
     smoothing, relay = TERM_PRIOR * max(1, index.terms.count()), Relay()

@@ -25,7 +25,7 @@ def map_tiles(
     answer: Callable[[pa.Table, pa.Table], pa.Table],
     schema: str,
 ) -> DataFrame:
-    """Call `answer` on each `shard` of `rows` with each `block` of `queries`, if neither is empty."""
+    """Call `answer` on each `shard` of `rows` with each `block` of `queries`; none is empty."""
     columns = to_arrow_schema(StructType.fromDDL(schema))
 
     def answer_tile(shard: pa.Table, block: pa.Table) -> pa.Table:

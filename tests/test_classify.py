@@ -132,7 +132,8 @@ def test_fifteen_hundred_genres_are_told_apart(spark):
 
 
 def test_a_class_can_win_without_having_seen_any_term_of_the_text(table):
-    examples = table("genre string, terms array<string>", ("long", ["a"] + ["b"] * 99), ("short", ["c"]))
+    rows = ("long", ["a"] + ["b"] * 99), ("short", ["c"])
+    examples = table("genre string, terms array<string>", *rows)
     texts = table("id int, terms array<string>", (1, ["a"]), (2, ["b"]), (3, ["new"]), (4, []))
     predictions = ManyClassBayes.fit(examples, "genre").predict(texts).select("id", "predicted")
     assert rows_of(predictions) == [(1, "short"), (2, "long"), (3, "long"), (4, "long")]

@@ -126,9 +126,9 @@ def test_a_long_chain_is_followed_to_its_end(spark):
     assert rows_of(cores.core_numbers(network)) == brute_force.core_numbers(graph)
 
 
-@pytest.mark.parametrize("walks", [["abcdefa"], ["abcdea", "afghijk", "almnk", "kopq", "ar", "xyzx"]])
+@pytest.mark.parametrize("walks", ["abcdefa", "abcdea afghijk almnk kopq ar xyzx"])
 def test_rings_loops_and_parallel_chains(table, walks):
-    links = [(0, *link) for walk in walks for link in pairwise(walk)]
+    links = [(0, *link) for walk in walks.split() for link in pairwise(walk)]
     lists = table("friend_lists", *links)
     network, graph = Network.build(lists, directed=False, page_size=1), graph_of(lists)
     assert rows_of(distances.separation(network)) == brute_force.separation(graph)

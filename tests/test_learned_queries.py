@@ -80,7 +80,7 @@ def test_learned_ranking_of_names_agrees_with_the_rule_on_the_leaders(result, da
         by_rule = run_sql(f"{books_sql.ENTITY_FREQUENCY} QUALIFY rank <= 100", data_dir)
         assert len({row[0] for row in ranking[:50]} & set(by_rule["entity"].to_pylist())) >= 40
         learned = Counter({entity: n for entity, n, _ in ranking})
-        ruled = Counter({row[0]: row[1] for row in rows_of(run_sql(books_sql.ENTITY_COUNTS, data_dir))})
+        ruled = Counter(dict(r[:2] for r in rows_of(run_sql(books_sql.ENTITY_COUNTS, data_dir))))
         assert (learned & ruled).total() >= 0.7 * max(learned.total(), ruled.total())
         never_in_names = """
             SELECT token FROM (

@@ -16,7 +16,8 @@ def at(minutes, microseconds=0):
 
 def bm25(tf, df, length):
     """One term's gain among five plots of eight terms in all."""
-    return log(1 + (5 - df + 0.5) / (df + 0.5)) * 2.2 * tf / (tf + 1.2 * (0.25 + 0.75 * length / 1.6))
+    rarity = log(1 + (5 - df + 0.5) / (df + 0.5))
+    return rarity * 2.2 * tf / (tf + 1.2 * (0.25 + 0.75 * length / 1.6))
 
 
 # By their hashes, the ids 1, 3, 4 and 7 are trained on and 2, 5 and 6 are held out. Of the users,
@@ -116,7 +117,11 @@ EXPECTED = {
         ("cut dgo", "unknown_terms", 1, 0),
         ("zebra", "unknown_terms", 1, 1),
     ],
-    "spelling_suggestions": [("cut", 1, "cat", 2), ("dgo", 1, None, None), ("zebra", 1, None, None)],
+    "spelling_suggestions": [
+        ("cut", 1, "cat", 2),
+        ("dgo", 1, None, None),
+        ("zebra", 1, None, None),
+    ],
     "query_completions": sorted(
         [
             *((typed, 1, "dog", 1, 2) for typed in ("d", "do", "dog")),
@@ -191,7 +196,9 @@ EXPECTED = {
         (1, "Lee", 5, "Lee", 5, 1),
     ],
     # The held-out spam leads by ln(2) and the held-out ham trails by ln(4.5).
-    "threshold_curve": [(t, int(t < 1), int(t >= 1), int(t < -1), int(t >= -1)) for t in range(-20, 21)],
+    "threshold_curve": [
+        (t, int(t < 1), int(t >= 1), int(t < -1), int(t >= -1)) for t in range(-20, 21)
+    ],
     # The first fold holds all spam, so it is tested by a model that knows only ham.
     "cross_validate_smoothing": [
         (denominator, alpha, fold, n_test, 1, 1 / n_test)
