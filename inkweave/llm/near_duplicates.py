@@ -5,7 +5,7 @@
 3. Each member of a bucket is compared with the bucket's leader. That is linear in its size, and
    usually joins up a whole group of copies.
 4. Members of one bucket that are still in different groups are compared with each other, unless an
-   exact bound on their overlap rules a link out. No bucket is capped and no candidate is lost.
+   exact prefix filter rules a link out. No bucket is capped and no candidate is lost.
 
 Every link is confirmed on the full sets. Only the texts of candidates are read a second time.
 """
@@ -30,6 +30,8 @@ from inkweave.plans.joins import lookup, sharded_join
 from inkweave.plans.parallelism import spread, together
 from inkweave.plans.staging import stage, stage_with_totals
 
+SEVERAL_GROUPS = "min(component_id) != max(component_id) AS several_groups"
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -46,7 +48,7 @@ class Similarity:
 
     def is_reached(self, overlap: str, size: str, other_size: str) -> str:
         """SQL: whether sets of these sizes with this many common elements are linked."""
-        return f"100 * {overlap} >= {self.percent} * ({size} + {other_size} - {overlap})"
+        return f"100L * {overlap} >= {self.percent} * ({size} + {other_size} - {overlap})"
 
     def sketch(self) -> Column:
         """`(n_shingles, fingerprint, buckets)` of the column `text`."""
@@ -72,31 +74,27 @@ class Similarity:
 
         return map_texts(list_shingles, "array<bigint>")
 
-    def compare(self, pairs: DataFrame, texts: DataFrame) -> DataFrame:
-        """`(doc_id, other_id, overlap, linked)` for `pairs`, from the full sets of their texts."""
+    def confirm(self, pairs: DataFrame, texts: DataFrame) -> DataFrame:
+        """The `pairs (doc_id, other_id)` that the full sets of their texts show to be linked."""
 
         def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 sizes = sum(pc.binary_length(batch[side]).to_numpy() for side in ("text", "other"))
                 for part in slices(sizes, SLICE_BYTES):
-                    yield self._compare_batch(batch[part])
-
-        ids = f"doc_id {texts.dtypes[0][1]}, other_id {texts.dtypes[0][1]}"
-        return (
-            lookup(lookup(pairs, texts, "doc_id"), texts.toDF("other_id", "other"), "other_id")
-            .select("doc_id", "other_id", "text", "other")
-            .mapInArrow(per_task, f"{ids}, overlap bigint, sizes bigint")
-            .selectExpr("* EXCEPT (sizes)", f"{self.is_reached('overlap', 'sizes', '0')} AS linked")
-        )
+                    yield self._linked(batch[part])
 
-    def _compare_batch(self, batch: pa.RecordBatch) -> pa.RecordBatch:
-        texts = pa.concat_arrays([batch["text"], batch["other"]]).dictionary_encode()
+        both = lookup(lookup(pairs, texts, "doc_id"), texts.toDF("other_id", "other"), "other_id")
+        return both.mapInArrow(per_task, pairs.schema)
+
+    def _linked(self, pairs: pa.RecordBatch) -> pa.RecordBatch:
+        texts = pa.concat_arrays([pairs["text"], pairs["other"]]).dictionary_encode()
         sets = shingle_sets(texts.dictionary, self.shingle_words)
-        pairs = [(sets[i], sets[j]) for i, j in texts.indices.to_numpy().reshape(2, -1).T]
-        overlaps = [len(np.intersect1d(one, other, assume_unique=True)) for one, other in pairs]
-        sizes = [len(one) + len(other) for one, other in pairs]
-        ids = {name: batch[name] for name in ("doc_id", "other_id")}
-        return pa.record_batch({**ids, "overlap": overlaps, "sizes": sizes})
+        is_linked = []
+        for i, j in texts.indices.to_numpy().reshape(2, -1).T:
+            overlap = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
+            union = len(sets[i]) + len(sets[j]) - overlap
+            is_linked.append(100 * overlap >= self.percent * union)
+        return pairs.select(["doc_id", "other_id"]).filter(is_linked)
 
 
 def _exact_copies(sketches: DataFrame) -> DataFrame:
@@ -130,75 +128,65 @@ def _followers(members: DataFrame, standings: DataFrame) -> DataFrame:
     return lookup(members, leaders, "bucket").where("doc_id != other_id")
 
 
-def _unsettled(followers: DataFrame, compared: DataFrame, groups: DataFrame) -> DataFrame:
-    """The followers of the buckets in which they belong to several groups.
+def _unsettled(followers: DataFrame, groups: DataFrame) -> DataFrame:
+    """`(doc_id, component_id, n_shingles)` for the followers in buckets of several groups."""
+    rows = followers.where("crowd > 2").join(groups, "doc_id", "left")
+    rows = rows.withColumn("component_id", F.coalesce("component_id", "doc_id"))
+    divided = rows.groupBy("bucket").agg(F.expr(SEVERAL_GROUPS)).where("several_groups")
+    members = lookup(rows, divided, "bucket", "semi")
+    return members.select("doc_id", "component_id", "n_shingles").distinct()
 
-    Each has its `component_id` and its `overlap` with the leader, and of its bucket the `smallest`
-    set and the `main` group, which is the leader's if any follower is linked to that.
-    """
-    known = lookup(followers.where("crowd > 2"), compared, ["doc_id", "other_id"])
-    rows = stage(
-        lookup(known, groups, "doc_id", "left").withColumn(
-            "component_id", F.coalesce("component_id", "doc_id")
-        )
-    )
-    divided = (
-        rows.groupBy("bucket")
-        .agg(
-            F.expr("min(component_id) != max(component_id) AS is_divided"),
-            F.expr("min(n_shingles) AS smallest"),
-            F.expr("min(if(linked, component_id, NULL)) AS main"),
-        )
-        .where("is_divided")
-    )
-    return lookup(rows, divided, "bucket").select(
-        "bucket", "doc_id", "component_id", "n_shingles", "overlap", "smallest", "main"
-    )
 
+def _prefixes(documents: DataFrame, similarity: Similarity) -> DataFrame:
+    """`(shingle, doc_id, component_id, n_shingles, n_left)` for each document's rarest shingles.
 
-def _foreign_shingles(unsettled: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """`(doc_id, n_foreign)`: how many of a document's shingles some other group has as well."""
-    documents = texts.join(staged_ids(unsettled["doc_id", "component_id"].distinct())[0], "doc_id")
-    shingles = documents.select(
-        "doc_id", "component_id", F.explode_outer(similarity.shingles()).alias("shingle")
-    )
-    foreign = (
+    Only shingles of several groups can link two groups. If they are taken rarest first, two sets
+    overlap by at most the `n_left` from their first common one on (Xiao and others, 2008). A much
+    shared passage, or the common part of many near copies, comes last and so is seldom listed.
+    """
+    shingles = documents.withColumn("shingle", F.explode_outer(similarity.shingles())).drop("text")
+    shared, _ = staged_ids(
         shingles.groupBy("shingle")
-        .agg(F.expr("min(component_id) != max(component_id) AS is_foreign"))
-        .where("is_foreign")
+        .agg(F.expr("count(*) AS n_holders"), F.expr(SEVERAL_GROUPS))
+        .where("several_groups")
+        .drop("several_groups")
     )
+    n_left = "row_number() OVER (PARTITION BY doc_id ORDER BY n_holders DESC, shingle) AS n_left"
     return (
-        shingles.join(staged_ids(foreign.select("shingle"))[0], "shingle", "semi")
-        .groupBy("doc_id")
-        .agg(F.expr("count(*) AS n_foreign"))
+        shingles.join(shared, "shingle")
+        .selectExpr("shingle", "doc_id", "component_id", "n_shingles", n_left)
+        .where(similarity.is_reached("n_left", "n_shingles", "n_left"))
     )
 
 
-def _undecided_pairs(unsettled: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """`(doc_id, other_id)` for bucket mates of different groups that may still be linked.
+def _undecided_pairs(prefixes: DataFrame, similarity: Similarity) -> DataFrame:
+    """`(doc_id, other_id)` for the documents of different groups that their prefixes do not part.
 
-    Two such documents can only have foreign shingles in common, which clears a bucket that a shared
-    passage has filled. And within and outside the leader's set they overlap by no more than the
-    lesser of their parts there, which parts two large groups that merely resemble each other.
+    The members of a shingle's largest group are only sought, so they never meet each other.
     """
-    hopeful = stage(
-        lookup(unsettled, _foreign_shingles(unsettled, texts, similarity), "doc_id")
-        .where(similarity.is_reached("n_foreign", "n_shingles", "greatest(smallest, n_foreign)"))
-        .selectExpr("bucket", "doc_id", "struct(*) AS member")
+    crowds = (
+        prefixes.groupBy("shingle", "component_id")
+        .agg(F.expr("count(*) AS n"), F.expr("min(n_shingles) AS smallest"))
+        .groupBy("shingle")
+        .agg(
+            F.expr("sum(n) AS crowd"),
+            F.expr("min(smallest) AS smallest"),
+            F.expr("max(struct(n, component_id)).component_id AS largest_group"),
+        )
     )
-    sized = lookup(hopeful, hopeful.groupBy("bucket").agg(F.expr("count(*) AS crowd")), "bucket")
-    outsiders = sized.where("NOT member.component_id <=> member.main").selectExpr(
-        "bucket", "crowd", "member AS probe"
+    members = lookup(prefixes, crowds, "shingle")
+    seekers = (
+        members.where("component_id != largest_group")
+        .where(similarity.is_reached("n_left", "n_shingles", "smallest"))
+        .selectExpr("shingle", "crowd", "(doc_id, component_id, n_shingles, n_left) AS seeker")
     )
-    bound = """least(probe.n_foreign, member.n_foreign, least(probe.overlap, member.overlap)
-        + least(probe.n_shingles - probe.overlap, member.n_shingles - member.overlap))"""
+    most = "least(n_left, seeker.n_left)"
     return (
-        sharded_join(outsiders, sized, "bucket", size="crowd", member="doc_id")
-        .where("probe.component_id != member.component_id")
-        .where(similarity.is_reached(bound, "probe.n_shingles", "member.n_shingles"))
-        .selectExpr(
-            "greatest(probe.doc_id, doc_id) AS doc_id", "least(probe.doc_id, doc_id) AS other_id"
-        )
+        sharded_join(seekers, members, "shingle", size="crowd", member="doc_id")
+        .where("component_id != seeker.component_id")
+        .where(similarity.is_reached(most, "n_shingles", "seeker.n_shingles"))
+        .selectExpr("least(doc_id, seeker.doc_id)", "greatest(doc_id, seeker.doc_id)")
+        .toDF("doc_id", "other_id")
         .distinct()
     )
 
@@ -213,18 +201,15 @@ def _linked_groups(texts: DataFrame, sketches: DataFrame, similarity: Similarity
         lambda: stage(_followers(members, standings)),
         lambda: stage(with_ids(texts, standings)),
     )
-    compared = stage(similarity.compare(followers["doc_id", "other_id"].distinct(), candidates))
-    groups = components(compared.where("linked")["doc_id", "other_id"].union(copies))
+    with_leaders = followers.select("doc_id", "other_id").distinct()
+    groups = components(stage(similarity.confirm(with_leaders, candidates)).union(copies))
 
-    unsettled, left = stage_with_totals(_unsettled(followers, compared, groups), n="count(*)")
-    if not left["n"]:
+    unsettled, n_unsettled = staged_ids(_unsettled(followers, groups))
+    if not n_unsettled:
         return groups
-    further, found = stage_with_totals(
-        similarity.compare(stage(_undecided_pairs(unsettled, candidates, similarity)), candidates)
-        .where("linked")
-        .select("doc_id", "other_id"),
-        n="count(*)",
-    )
+    prefixes = stage(_prefixes(candidates.join(unsettled, "doc_id"), similarity))
+    undecided = stage(_undecided_pairs(prefixes, similarity))
+    further, found = stage_with_totals(similarity.confirm(undecided, candidates), n="count(*)")
     return components(groups.union(further)) if found["n"] else groups
 
 
