@@ -42,6 +42,7 @@ def map_texts(
         for texts in batches:
             for part in text_slices(texts):
                 yield analyse(texts[part])
+            pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(per_task, returns)(whole_text(column))
 
@@ -130,6 +131,8 @@ class Memo:
             self._strings, self._ids = pa.concat_arrays([self._strings, new]), known
         else:
             self._strings, self._ids = distinct, ids
+        # The allocator would hold on to every outgrown copy.
+        pa.default_memory_pool().release_unused()
         return ids
 
 

@@ -3,15 +3,12 @@
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from inkweave.llm import quality_rules, token_files
-from inkweave.llm.batches import starts_of
 from inkweave.llm.bpe import BytePairEncoding
 from inkweave.llm.corpus import read_table
 from inkweave.llm.html_extraction import extract_main_text
@@ -76,11 +73,12 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract_main_text(read_table(spark, data_dir, "pages"))
 
 
-def _checksums(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    for lists in batches:
-        ends = starts_of(lists.value_lengths().to_numpy())[1:]
-        documents = np.split(lists.flatten().to_numpy().astype("<u4"), ends)[:-1]
-        yield pa.array(map(zlib.crc32, documents), pa.int64())
+def _with_checksums(rows: pa.RecordBatch) -> pa.RecordBatch:
+    sizes = rows["ids"].value_lengths().cast(pa.int64())
+    ids = rows["ids"].flatten().to_numpy().astype("<u4")
+    checksums = map(zlib.crc32, np.split(ids, np.cumsum(sizes))[:-1])
+    placed = rows.drop_columns("ids").append_column("n_tokens", sizes)
+    return placed.append_column("ids_crc32", pa.array(checksums, pa.int64()))
 
 
 def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,12 +86,8 @@ def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_folder(spark, "token-files")
     encoder = text_encoder(spark, tokenizer_path(WORD_TOKENIZER), END_OF_DOCUMENT, by_word=True)
     token_files.write_texts(read_table(spark, data_dir, "documents"), encoder, folder)
-    return token_files.read_ids(spark, folder).select(
-        "doc_id",
-        "start",
-        F.expr("bigint(size(ids)) AS n_tokens"),
-        F.arrow_udf(_checksums, "bigint")("ids").alias("ids_crc32"),
-    )
+    schema = "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint"
+    return token_files.scan(spark, folder, _with_checksums, schema)
 
 
 def domain_mixture(spark: SparkSession, data_dir: str) -> DataFrame:

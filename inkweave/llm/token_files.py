@@ -146,8 +146,16 @@ def _read_file(folder: str, name: str, start: int) -> Iterator[pa.RecordBatch]:
             )
 
 
-def read_ids(spark: SparkSession, folder: str) -> DataFrame:
-    """`(doc_id, start, ids)` from the files; `start` counts the ids of all earlier documents."""
+def scan(
+    spark: SparkSession,
+    folder: str,
+    summarise: Callable[[pa.RecordBatch], pa.RecordBatch],
+    schema: str,
+) -> DataFrame:
+    """Apply `summarise` to the rows of `read_ids` in the tasks that decode them.
+
+    The ids then never pass through the executors' Java heap, where they take four times the space.
+    """
     folder = Location(spark, str(folder)).uri()
     manifest = read_manifest(spark, folder)
     n_tokens = manifest.selectExpr("coalesce(sum(n_tokens), 0)").first()[0]
@@ -155,8 +163,12 @@ def read_ids(spark: SparkSession, folder: str) -> DataFrame:
     def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for file in batch.to_pylist():
-                yield from _read_file(folder, file["file"], file["start"])
+                yield from map(summarise, _read_file(folder, file["file"], file["start"]))
 
-    return manifest.repartition(tasks_for(spark, n_tokens, TOKENS_PER_READER), "file").mapInArrow(
-        per_task, "doc_id bigint, start bigint, ids array<bigint>"
-    )
+    n_tasks = tasks_for(spark, n_tokens, TOKENS_PER_READER)
+    return manifest.repartition(n_tasks, "file").mapInArrow(per_task, schema)
+
+
+def read_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """`(doc_id, start, ids)` from the files; `start` counts the ids of all earlier documents."""
+    return scan(spark, folder, lambda rows: rows, "doc_id bigint, start bigint, ids array<bigint>")
