@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import os
+import string
 from collections.abc import Callable
 from itertools import batched
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -17,12 +19,44 @@ from inkweave.llm.batches import (
     Words,
     as_lists,
     concatenated,
+    flags,
     id_lists,
     once_per_worker,
     starts_of,
 )
 
 TEXTS_PER_CALL = 1024
+# Plain words consist of these Latin letters, perhaps with one of these marks at the end.
+LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+MARKS = ".,"
+PLAIN_WORD = f"^[{LETTERS}]+[{MARKS}]?$"
+
+
+def _plain_word_encoder(tokenizer: Tokenizer) -> Callable[[str], list[int]] | None:
+    """Hands plain words straight to the tokenizer's model, if a trial shows the ids to be the same.
+
+    Most of the library's time goes into the steps before the model. If those only respell a plain
+    word letter by letter and split off its mark, a table can do their work.
+    """
+    if tokenizer.normalizer is None or tokenizer.pre_tokenizer is None:
+        return None
+
+    def by_library(word: str) -> list[int]:
+        return tokenizer.encode(word, add_special_tokens=False).ids
+
+    def respelt(letter: str) -> str:
+        normalised = tokenizer.normalizer.normalize_str(letter)
+        return "".join(piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normalised))
+
+    spellings = str.maketrans({one: respelt(one) for one in LETTERS} | dict.fromkeys(MARKS))
+    endings, tokenize = {mark: by_library(mark) for mark in MARKS}, tokenizer.model.tokenize
+
+    def by_model(word: str) -> list[int]:
+        ids = [token.id for token in tokenize(word.translate(spellings))]
+        return ids + endings[word[-1]] if word[-1] in endings else ids
+
+    trial = (f"{letter}in{letter * 2}{mark}" for letter in LETTERS for mark in ("", *MARKS))
+    return by_model if all(by_model(word) == by_library(word) for word in trial) else None
 
 
 class _Encoder:
@@ -32,7 +66,8 @@ class _Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._memo = Memo(self.whole)
+        self._encode_plain = _plain_word_encoder(self._tokenizer)
+        self._memo = Memo(self._new_words if self._encode_plain else self.whole)
 
     def whole(self, texts: pa.Array) -> pa.ListArray:
         return id_lists(
@@ -41,6 +76,12 @@ class _Encoder:
             for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
         )
 
+    def _new_words(self, words: pa.Array) -> pa.ListArray:
+        is_plain = flags(pc.match_substring_regex(words, PLAIN_WORD))
+        plain = map(self._encode_plain, words.filter(is_plain).to_numpy(zero_copy_only=False))
+        ids = pa.concat_arrays([self.whole(words.filter(~is_plain)), id_lists(plain)])
+        return ids.take(np.argsort(np.argsort(is_plain, kind="stable")))
+
     def by_word(self, texts: pa.Array) -> pa.ListArray:
         words = Words.of(texts.cast(pa.string()))
         return concatenated(self._memo(words.vocabulary).take(words.codes), words.counts)

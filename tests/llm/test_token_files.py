@@ -3,13 +3,14 @@
 import io
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark import TaskContext
 
 from inkweave.llm import queries, recipe, simple8b, token_files
-from inkweave.llm.tokenising import text_encoder
+from inkweave.llm.tokenising import LETTERS, text_encoder
 from tests.comparison import rows_of
 from tests.llm.brute_force import token_layout, word_token_ids
 from tests.llm.conftest import column_by_id
@@ -18,11 +19,22 @@ EDGES = [0, -1, -(2**63), *(2**bits - less for bits in range(1, 63) for less in
 RUNS = st.lists(st.tuples(st.sampled_from(EDGES), st.sampled_from([1, 1, 2, 7, 59, 241, 600])))
 
 
+@pytest.fixture(scope="module")
+def word_encoder(spark):
+    return text_encoder(spark, recipe.tokenizer_path(recipe.WORD_TOKENIZER), 2, by_word=True)
+
+
 def test_a_whole_corpus_comes_back_from_its_files(spark, data_dirs):
     texts = column_by_id(data_dirs["sf0.01"], "documents", "doc_id", "text")
     assert rows_of(queries.token_file_round_trip(spark, data_dirs["sf0.01"])) == token_layout(texts)
 
 
+@settings(deadline=None, database=None, max_examples=20)
+@given(st.lists(st.text(LETTERS + " .,.,' s\n\u0301İΣ1"), min_size=20))
+def test_remembered_and_plain_words_get_the_ids_of_the_library(word_encoder, texts):
+    assert word_encoder(pa.array(texts)).to_pylist() == word_token_ids(texts)
+
+
 def test_selectors_pack_as_many_ids_as_fit():
     coded = simple8b.encode(np.array([0] * 240 + [1, 2, 3, 2**15 - 1] + [2**15, 5, 6] + [-100]))
     assert coded.words.view(np.uint64).tolist() == [
@@ -43,7 +55,8 @@ def test_any_stretch_of_a_file_can_be_read(runs, one, other):
         writer.add(np.array([[value, 1, count]]), np.full(count, value))
     writer.finish()
     ids = [value for value, count in runs for _ in range(count)]
-    reader, (start, stop) = simple8b.FileReader(sink), sorted(min(n, len(ids)) for n in (one, other))
+    reader = simple8b.FileReader(sink)
+    start, stop = sorted(min(n, len(ids)) for n in (one, other))
     assert reader.documents.tolist() == [[value, 1, count] for value, count in runs]
     assert reader.ids(0, len(ids)).tolist() == ids
     assert reader.ids(start, stop).tolist() == ids[start:stop]
@@ -55,7 +68,8 @@ def test_starts_run_on_across_files_and_tasks(spark, tmp_path, as_on_a_cluster):
     encoded = spark.range(300).selectExpr("-id AS doc_id", "sequence(-1, id % 9) AS ids")
     folder = tmp_path / "odd name 100%"
     assert token_files.write_ids(encoded, folder, file_tokens=100).count() > 10
-    expected = encoded.selectExpr("doc_id", "sum(size(ids)) OVER (ORDER BY doc_id) - size(ids)", "ids")
+    start = "sum(size(ids)) OVER (ORDER BY doc_id) - size(ids)"
+    expected = encoded.selectExpr("doc_id", start, "ids")
     assert rows_of(token_files.read_ids(spark, folder)) == rows_of(expected)
     with pytest.raises(FileExistsError):
         token_files.write_ids(encoded, folder)
@@ -72,7 +86,8 @@ def test_a_task_that_dies_after_writing_spoils_nothing(spark, documents, tmp_pat
 
     manifest = token_files.write_texts(documents("abc"), unreliable, tmp_path, file_tokens=1)
     assert len(list(tmp_path.glob("tokens/*"))) > manifest.count() == 3
-    assert [row[2] for row in rows_of(token_files.read_ids(spark, tmp_path))] == word_token_ids("abc")
+    rows = rows_of(token_files.read_ids(spark, tmp_path))
+    assert [row[2] for row in rows] == word_token_ids("abc")
 
 
 @pytest.mark.parametrize("name", [recipe.WORD_TOKENIZER, "byte_bpe_50k.json"])
