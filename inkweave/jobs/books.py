@@ -21,9 +21,11 @@ def _store_ranking(totals: DataFrame, output: str) -> DataFrame:
     return store.commit({"ranking": entities.rank_entities(totals)}).read("ranking").orderBy("rank")
 
 
-def _count_names(spark: SparkSession, books: str, stop_words: str | None) -> DataFrame:
+def _count_names(
+    spark: SparkSession, books: str, stop_words: str | None, per_book: bool
+) -> DataFrame:
     lines = inputs.read_books(spark, books)
-    return names.count_in_books(lines, inputs.read_stop_words(spark, stop_words))
+    return names.count_in_books(lines, inputs.read_stop_words(spark, stop_words), per_book=per_book)
 
 
 def rank_names(
@@ -31,8 +33,7 @@ def rank_names(
 ) -> DataFrame:
     """Rank all names in books, a table of lines or plain text files, by their mentions."""
     with temporary_stages(spark):
-        counts = _count_names(spark, books, stop_words)
-        return _store_ranking(entities.library_totals(counts), output)
+        return _store_ranking(_count_names(spark, books, stop_words, per_book=False), output)
 
 
 def rank_characters(
@@ -40,7 +41,7 @@ def rank_characters(
 ) -> DataFrame:
     """Rank each book's names, counting a lone given or family name with its full name."""
     with temporary_stages(spark):
-        ranking = entities.resolve_aliases(_count_names(spark, books, stop_words))
+        ranking = entities.resolve_aliases(_count_names(spark, books, stop_words, per_book=True))
         return TableStore(spark, output).commit({"ranking": ranking}).read("ranking")
 
 

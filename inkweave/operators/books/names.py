@@ -88,8 +88,9 @@ def find_mentions(sentences: DataFrame, stop_words: StopWords) -> DataFrame:
     return _confirm(_capitalised_runs(sentences, stop_words)).select("book_id", "sent_no", "entity")
 
 
-def _count_runs(runs: DataFrame) -> DataFrame:
-    return _confirm(runs).groupBy("book_id", "entity").agg(F.expr("sum(count) AS n"))
+def _count_runs(runs: DataFrame, per_book: bool = True) -> DataFrame:
+    keys = ["book_id", "entity"] if per_book else ["entity"]
+    return _confirm(runs).groupBy(*keys).agg(F.expr("sum(count) AS n"))
 
 
 def count_mentions(sentences: DataFrame, stop_words: StopWords) -> DataFrame:
@@ -99,9 +100,9 @@ def count_mentions(sentences: DataFrame, stop_words: StopWords) -> DataFrame:
 
 
 def count_in_books(
-    lines: DataFrame, stop_words: StopWords, block_lines: int = BLOCK_LINES
+    lines: DataFrame, stop_words: StopWords, block_lines: int = BLOCK_LINES, per_book: bool = True
 ) -> DataFrame:
-    """`count_mentions` straight from book lines.
+    """`count_mentions` straight from book lines; unless `per_book`, just `(entity, n)`.
 
     No sentence is cut out or numbered, and only runs and the edges of blocks are staged.
     """
@@ -110,7 +111,8 @@ def count_in_books(
     found = blocks.selectExpr("book_id", "explode(runs) AS found").union(
         seams(blocks).selectExpr("book_id", f"explode({_runs_in_text('seam')})")
     )
-    return _count_runs(_cut_at_stop_words(found.groupBy("book_id", "found").count(), stop_words))
+    runs = _cut_at_stop_words(found.groupBy("book_id", "found").count(), stop_words)
+    return _count_runs(runs, per_book)
 
 
 def tag_tokens(passages: DataFrame, stop_words: StopWords) -> DataFrame:

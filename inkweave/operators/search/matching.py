@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from inkweave.functions.text import StopWords, search_terms_of, words_of
 from inkweave.plans.joins import lookup
+from inkweave.plans.staging import stage
 
 
 def _patterns(queries: DataFrame, words: str, min_words: int) -> tuple[DataFrame, DataFrame]:
@@ -23,17 +24,24 @@ def _patterns(queries: DataFrame, words: str, min_words: int) -> tuple[DataFrame
 
 
 def match_all_terms(documents: DataFrame, queries: DataFrame, stop_words: StopWords) -> DataFrame:
-    """`query_id` and all columns of a document but `text`, where it holds every query term."""
+    """`query_id` and all columns of a document but `text`, where it holds every query term.
+
+    A query meets only the documents that hold its rarest term, and is then checked against each.
+    """
     carried = [column for column in documents.columns if column != "text"]
     terms = f"array_distinct({search_terms_of('text', stop_words)})"
     patterns, askers = _patterns(queries, f"sort_array({terms})", min_words=1)
-    wanted = patterns.selectExpr("pattern", "size(words) AS n_wanted", "explode(words) AS term")
-    matches = (
-        lookup(documents.selectExpr(*carried, f"explode({terms}) AS term"), wanted, "term")
-        .groupBy(*carried, "pattern", "n_wanted")
-        .count()
-        .where("count = n_wanted")
+    wanted = patterns.selectExpr("*", "explode(words) AS term")
+    postings = documents.selectExpr(*carried, f"explode({terms}) AS term")
+    postings = stage(lookup(postings, wanted.select("term").distinct(), "term", "semi"))
+    rarest = (
+        lookup(wanted, postings.groupBy("term").count(), "term")
+        .groupBy("pattern", "words")
+        .agg(F.expr("min(struct(count, term)).term AS term"))
     )
+    held = postings.groupBy(*carried).agg(F.expr("collect_list(term) AS held"))
+    candidates = lookup(held.selectExpr("*", "explode(held) AS term"), rarest, "term")
+    matches = candidates.where("size(array_except(words, held)) = 0")
     return lookup(matches, askers, "pattern").select("query_id", *carried)
 
 

@@ -160,14 +160,13 @@ def _with_score_bounds(terms: DataFrame, units: DataFrame, k: int) -> DataFrame:
     )
 
 
-def _contending_scores(index: SearchIndex, batch: QueryBatch, k: int) -> DataFrame:
-    """Exact cosines for at least all documents that can reach a query's first `k` places.
+def _contending_scores(batch: QueryBatch, terms: DataFrame, units: DataFrame, k: int) -> DataFrame:
+    """Exact dot products for at least all documents that can reach a query's first `k` places.
 
     This is MaxScore (Turtle and Flood, 1995) as joins. Each term's best `k` postings give a floor
     under the `k`-th score. The commonest terms of a query, as long as together they cannot lift a
     document to that floor, find no candidates; they only complete the scores of those found.
     """
-    terms, units = _cosine_sides(index, batch)
     units = stage(units)
     terms = stage(_with_score_bounds(terms, units, k))
     leading = terms.where("ceiling >= floor").selectExpr("*", "floor - slack AS needed")
@@ -185,7 +184,7 @@ def _contending_scores(index: SearchIndex, batch: QueryBatch, k: int) -> DataFra
 def cosine_hits(index: SearchIndex, batch: QueryBatch, k: int = 10) -> DataFrame:
     """`(query_id, rank, doc_id, score)`: the exact best `k` positive cosines, ties to lower ids."""
     if batch.n_products > MAX_UNPRUNED_PRODUCTS:
-        scores = _contending_scores(index, batch, k)
+        scores = _contending_scores(batch, *_cosine_sides(index, batch), k)
     else:
         scores = cosine_scores(index, batch)
     return _best_documents(scores, k)
@@ -245,11 +244,13 @@ def bm25_hits(
             "term",
             "df",
             "doc_id",
-            f"{rarity} * (1 + {saturation}D) * tf / (tf + {damping}) AS gain",
+            f"{rarity} * (1 + {saturation}D) * tf / (tf + {damping}) AS unit",
         )
     )
-    scores = batch.meet(batch.vectors, gains).groupBy("query_id", "doc_id")
-    return _best_documents(scores.agg(F.expr("sum(gain) AS score")), k)
+    terms = batch.vectors.selectExpr("query_id", "term", "df", "1D AS share")
+    if batch.n_products > MAX_UNPRUNED_PRODUCTS:
+        return _best_documents(_contending_scores(batch, terms, gains, k), k)
+    return _best_documents(_dot_products(batch.meet(terms, gains)), k)
 
 
 def search_report(queries: DataFrame, hits: DataFrame, titles: DataFrame) -> DataFrame:

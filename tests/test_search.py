@@ -97,6 +97,7 @@ def test_the_plans_for_large_batches_rank_the_same(spark, data_dir, monkeypatch,
     monkeypatch.setattr(joins, "SHARD_ROWS", 4)
     monkeypatch.setattr(joins, "MAX_BROADCAST_CELLS", 100)
     assert_matches_sql(queries.search(spark, data_dir), search_sql.SEARCH, data_dir)
+    assert_matches_sql(queries.bm25_search(spark, data_dir), search_sql.BM25_SEARCH, data_dir)
 
 
 def test_phrases_may_overlap_and_repeat_words(table):
