@@ -6,7 +6,6 @@ Lists are stored one link per row, so an event rewrites a row and never a hub's
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from inkweave.operators.graph.links import directed_links
 from inkweave.operators.graph.recommend import recommend_all
