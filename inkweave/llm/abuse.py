@@ -94,7 +94,7 @@ class AbuseMeter:
         return strengths
 
     def features(self, texts: pa.Array) -> np.ndarray:
-        """Per text: 1, and the logarithms of its abuse, its abuse per 100 words and its mentions."""
+        """Per text: 1, and the logarithms of abuse, abuse per 100 words and mere mentions."""
         words = Words.of(texts)
         bare = bare_words(words)
         distinct = bare.dictionary_encode()

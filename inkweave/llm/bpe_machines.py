@@ -6,7 +6,7 @@ import math
 from collections.abc import Mapping
 
 MAX_ARCS = 700_000
-REPLACEMENT = "�"
+REPLACEMENT = "\ufffd"
 CONTINUATION = range(0x80, 0xC0)
 # The UTF-8 lead bytes after which overlong forms, surrogates or too high values must be ruled out.
 SECOND_BYTES = {

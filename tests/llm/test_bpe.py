@@ -13,7 +13,7 @@ from tests.comparison import rows_of
 from tests.llm.brute_force import rank_encoder, token_digests
 from tests.llm.conftest import column_by_id
 
-AWKWARD = st.text(" \n\t\xa0　 \x1c\x85'stréß0９.!語\U0001f600", max_size=30)
+AWKWARD = st.text(" \n\t\xa0\u3000 \x1c\x85'stréß0９.!語\U0001f600", max_size=30)
 BROKEN_UTF8 = st.lists(
     st.sampled_from(bytes.fromhex("61 80 8f 90 9f a0 bf c0 c2 e0 e1 ed f0 f4 f5"))
 )
@@ -89,7 +89,7 @@ def test_odd_rows(encoding, odd_documents, odd_rows, table):
     assert rows_of(encoded) == [(i, rank_encoder().encode_ordinary(t or "")) for i, t in odd_rows]
     assert rows_of(encoding.decode(encoded)) == [(i, text or "") for i, text in odd_rows]
     broken = table("doc_id int, ids array<bigint>", (1, None), (2, [64, None, -1, 2**40, 60_000]))
-    assert rows_of(encoding.decode(broken)) == [(1, ""), (2, "a" + "�" * 4)]
+    assert rows_of(encoding.decode(broken)) == [(1, ""), (2, "a" + "\ufffd" * 4)]
 
 
 def test_an_empty_table_and_an_incomplete_vocabulary(encoding, documents):

@@ -79,7 +79,7 @@ def test_furniture_around_and_inside_an_article_is_dropped():
         ("just  text", "just text"),
         ("<p>a<br>b<!-- never closed", "a\nb"),
         ("<div>" * 5000 + "deep", "deep"),
-        ("<p>&#" + "9" * 5000 + ";", "�"),
+        ("<p>&#" + "9" * 5000 + ";", "\ufffd"),
         ("<nav><a href=/>Home</a></nav>", ""),
         ("<nav>Menu<main><h1>T</h1><p>Never closed</p>", "T\nNever closed"),
         ("<div><section><h1>T</h1><p>The bulk</p></section><section>End", "T\nThe bulk\nEnd"),
