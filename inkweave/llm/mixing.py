@@ -111,15 +111,18 @@ class DomainClassifier:
         return rows
 
 
-def _domain_tokens(n_domains: int, rate: str = "1") -> dict[str, str]:
-    return {
-        f"d{slot}": f"coalesce(sum({rate} * n_tokens * memberships[{slot}]), 0)"
-        for slot in range(n_domains)
-    }
+def _domain_tokens(n_domains: int, rate: str = "1") -> str:
+    """SQL for the array of each domain's tokens; in `rate`, `{}` stands for the membership."""
+    memberships = (f"memberships[{slot}]" for slot in range(n_domains))
+    sums = (f"coalesce(sum({rate.format(share)} * n_tokens * {share}), 0)" for share in memberships)
+    return f"array({', '.join(f'round({total}, 3)' for total in sums)})"
 
 
 def _token_targets(
-    supply: Sequence[float], weights: Sequence[float], max_rate: float, total_tokens: float | None
+    supply: Sequence[float],
+    capacity: Sequence[float],
+    weights: Sequence[float],
+    total_tokens: float | None,
 ) -> list[float]:
     """Tokens wanted of each domain. The weight of a domain without tokens goes to the others."""
     weights = [weight if tokens > 0 else 0 for weight, tokens in zip(weights, supply, strict=True)]
@@ -127,8 +130,8 @@ def _token_targets(
         return [0.0] * len(weights)
     shares = [weight / sum(weights) for weight in weights]
     if total_tokens is None:
-        limits = (max_rate * n / share for n, share in zip(supply, shares, strict=True) if share)
-        total_tokens = min(sum(supply), *limits)
+        limits = [n / share for n, share in zip(capacity, shares, strict=True) if n and share]
+        total_tokens = min([sum(supply), *limits])
     return [share * total_tokens for share in shares]
 
 
@@ -144,7 +147,7 @@ def _descend(
     even_rate = min(max_rate, sum(targets) / sum(supply) if slots else 1)
     rated, loss = members.withColumn("rate", F.lit(float(even_rate))), math.inf
     for step in range(1, MAX_STEPS + 1):
-        tokens = rated.selectExpr(*_domain_tokens(len(supply), "rate").values()).first()
+        tokens = rated.selectExpr(_domain_tokens(len(supply), "rate")).first()[0]
         excess = {slot: tokens[slot] - targets[slot] for slot in slots}
         loss, before = sum(excess[slot] ** 2 / supply[slot] for slot in slots), loss
         is_close = all(abs(off) <= TOLERANCE * sum(targets) for off in excess.values())
@@ -179,11 +182,16 @@ def mixing_plan(
     """
     if min(weights.values(), default=-1) < 0 or not set(weights) <= set(classifier.domains):
         raise ValueError("give non-negative weights for domains that the classifier knows")
-    totals = _domain_tokens(len(classifier.domains))
-    members, found = stage_with_totals(classifier.memberships(documents), **totals)
-    supply = [round(found[name], 3) for name in totals]
+    members, tokens = stage_with_totals(
+        classifier.memberships(documents),
+        supply=_domain_tokens(len(classifier.domains)),
+        own=_domain_tokens(len(classifier.domains), "int({} = array_max(memberships))"),
+    )
+    # A domain can count only on its own documents. Its traces in the others are sampled with those,
+    # and a target that needed them all would be approached ever more slowly.
+    supply, capacity = tokens["supply"], [max_rate * own for own in tokens["own"]]
     wanted = [weights.get(domain, 0) for domain in classifier.domains]
-    targets = _token_targets(supply, wanted, max_rate, total_tokens)
+    targets = _token_targets(supply, capacity, wanted, total_tokens)
     likeliest = "int(array_position(memberships, array_max(memberships)))"
     return _descend(members, supply, targets, max_rate).selectExpr(
         "doc_id",

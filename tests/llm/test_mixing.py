@@ -54,6 +54,11 @@ def test_soft_memberships_take_many_steps_and_rates_stay_in_bounds(blends):
     assert copies == rows_of(plan.where("n_copies > 0").select("doc_id", "n_copies"))
 
 
+def test_the_largest_sample_without_repeats_has_targets_that_can_be_met(blends):
+    sea, hill, _ = expected_tokens(mixing_plan(*blends, {"sea": 1, "hill": 1}, max_rate=1))
+    assert hill > 500 and sea == pytest.approx(hill, abs=1)
+
+
 def test_targets_out_of_reach_end_at_the_highest_rate(blends):
     plan = mixing_plan(*blends, {"sea": 1, "hill": 1}, max_rate=2, total_tokens=10**9)
     assert rows_of(plan.select("rate", "n_copies").distinct()) == [(2, 2)]
