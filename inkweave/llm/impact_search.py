@@ -110,11 +110,12 @@ class Shard:
     def _sweep(self, queries: np.ndarray, k: int) -> Iterator[tuple[int, np.ndarray]]:
         """For each query's number, slots that provably include its `k` best, ties and all."""
         few = max(2 * k, RESCORED_SHARE * len(self.ids))
-        largest_sum = np.abs(queries).sum(axis=1).max() * float(np.abs(self.vectors).max(initial=0))
-        weights = np.ascontiguousarray(queries.T, np.int32 if largest_sum < 2**31 else np.int64)
-        sums = np.zeros((len(self.ids), len(queries)), weights.dtype)
         unread = self.vectors.astype(float)
-        rounding = SAFETY * np.linalg.norm(unread, axis=1)
+        lengths, query_lengths = (np.linalg.norm(side, axis=1) for side in (unread, queries))
+        # The narrowest integers that hold every component and every partial score.
+        largest = int((lengths.max() + 1) * (query_lengths.max() + 1)) + 1
+        weights = np.ascontiguousarray(queries.T, np.min_scalar_type(-largest))
+        sums = np.zeros((len(self.ids), len(queries)), weights.dtype)
         active, place = np.arange(len(queries)), 0
         while len(active):
             # Bounds are checked whenever the impact has halved.
@@ -125,11 +126,12 @@ class Shard:
                 unread[slots, dimension] -= impact
                 self.postings_read += len(slots) * len(active)
                 place += 1
-            doubt = np.outer(
-                np.linalg.norm(queries[active], axis=1), np.linalg.norm(unread, axis=1) + rounding
-            )
-            assured = np.partition(sums.T - doubt, -k, axis=1)[:, -k]
-            possible = sums.T + doubt >= assured[:, None]
+            unread_lengths = np.linalg.norm(unread, axis=1) + SAFETY * lengths
+            doubt = np.outer(query_lengths[active], unread_lengths)
+            scores = np.ascontiguousarray(sums.T)
+            assured = scores - doubt
+            assured.partition(-k, axis=1)
+            possible = np.add(scores, doubt, out=doubt) >= assured[:, [-k]]
             proven = (possible.sum(axis=1) <= few) | (place == len(self.segments))
             yield from zip(active[proven], map(np.flatnonzero, possible[proven]), strict=True)
             active = active[~proven]
