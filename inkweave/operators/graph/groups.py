@@ -7,20 +7,17 @@ from pyspark.sql import functions as F
 
 from inkweave.operators.graph.links import list_entries
 from inkweave.operators.graph.network import Network
+from inkweave.operators.graph.stars import BLOCK_BYTES, local_stars
 from inkweave.plans.joins import lookup
 from inkweave.plans.staging import Relay, stage, stage_with_totals
 
 STEPS_PER_STAGE = 5
 
 
-def _merge_neighbours(edges: DataFrame, salt: int) -> DataFrame:
-    """`(user_id, label)`: whichever of the member and its neighbours has the lowest salted hash."""
-    own, other = (f"xxhash64({salt}, {end})" for end in ("user_id", "friend_id"))
-    return (
-        edges.selectExpr("stack(2, user_id, friend_id, friend_id, user_id) AS (user_id, friend_id)")
-        .groupBy("user_id")
-        .agg(F.expr(f"if(min({other}) < {own}, min_by(friend_id, {other}), user_id) AS label"))
-    )
+def _merge_into_centres(stars: DataFrame, salt: int) -> DataFrame:
+    """`(user_id, label)`: of the centres of a member's stars, that with the lowest salted hash."""
+    lowest = f"min_by(friend_id, xxhash64({salt}, friend_id)) AS label"
+    return stars.groupBy("user_id").agg(F.expr(lowest))
 
 
 def _edges_between_labels(edges: DataFrame, labels: DataFrame) -> DataFrame:
@@ -32,19 +29,23 @@ def _edges_between_labels(edges: DataFrame, labels: DataFrame) -> DataFrame:
     )
 
 
-def components(friend_lists: DataFrame) -> DataFrame:
+def components(friend_lists: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """`(user_id, component_id, n_members)`; a component is named after its smallest id.
 
     The graph is shrunk repeatedly by merging each member into a randomly ranked neighbour
     (Bögeholz, Brand and Todor, 2020), which takes a logarithmic number of passes even on long
-    chains, until no edge is left.
+    chains, until no edge is left. Before each pass, all tasks rewire their blocks of edges into
+    stars, so a block sends one edge per member to the shuffle and all it connects merges at once.
     """
     # An edge from each user to itself keeps the loners in the first pass.
     edges = list_entries(friend_lists).union(friend_lists.select("user_id", "user_id"))
+    stars = stage(local_stars(edges, 0, block_bytes))
     merges: list[DataFrame] = []
+    relay = Relay()
     while True:
-        merges.append(stage(_merge_neighbours(edges, salt=len(merges))))
-        edges, left = stage_with_totals(_edges_between_labels(edges, merges[-1]), n="count(*)")
+        merges.append(stage(_merge_into_centres(stars, salt=len(merges))))
+        edges = _edges_between_labels(stars, merges[-1])
+        stars, left = relay.advance(local_stars(edges, len(merges), block_bytes), n="count(*)")
         if not left["n"]:
             break
 

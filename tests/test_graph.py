@@ -117,6 +117,26 @@ def test_components_without_broadcasts(awkward_lists, as_on_a_cluster):
     assert rows_of(islands) == brute_force.components(graph_of(awkward_lists))
 
 
+def test_a_chain_and_a_hub_that_span_many_blocks_are_joined_up(spark, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "50"})
+    lists = spark.range(600).selectExpr(
+        "string(id) AS user_id", "if(id < 400, string(id + 2), 'hub') AS friend_ids"
+    )
+    islands = groups.components(lists.where("id != 200").repartition(3), block_bytes=2000)
+    assert rows_of(islands) == brute_force.components(graph_of(lists.where("id != 200")))
+
+
+def test_recommendation_ties_follow_the_ids_as_text(table):
+    listed = [("me", "via"), *(("via", name) for name in ("9", "10", "é", "Z", "a"))]
+    best = recommend.recommend_all(table("user_id string, friend_id string", *listed), k=4)
+    assert rows_of(best) == [
+        ("me", 1, "10", 1),
+        ("me", 2, "9", 1),
+        ("me", 3, "Z", 1),
+        ("me", 4, "a", 1),
+    ]
+
+
 def test_a_long_chain_is_followed_to_its_end(spark):
     chain = spark.range(3000).selectExpr("string(id) AS user_id", "string(id + 1) AS friend_ids")
     graph = graph_of(chain)
