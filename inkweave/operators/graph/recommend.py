@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from inkweave.operators.graph.links import degree_changes, sum_degrees
 from inkweave.operators.graph.paths import exclude_friends, mutual_counts, two_hop_paths
 from inkweave.plans.joins import lookup
-from inkweave.plans.parallelism import spread_groups, tasks_for
+from inkweave.plans.parallelism import tasks_for
 from inkweave.plans.ranking import Order, by_score, number_rows, top_k
 from inkweave.plans.staging import stage, stage_with_totals
 
@@ -60,23 +60,40 @@ def _links_near(links: DataFrame, users: DataFrame) -> DataFrame:
     return stage(lookup(links, stage(users.union(friends).distinct()), "user_id", "semi"))
 
 
-def _hubs(links: DataFrame, page_size: int) -> DataFrame:
-    """`(user_id, n_friends, n_listed_by, n_pages)` for lists of several pages. Repeats count."""
+def _members(links: DataFrame, page_size: int) -> DataFrame:
+    """`(name, number, n_friends, n_listed_by, n_pages)` for both ends of all links. Repeats count.
+
+    `name` is the id as given. The numbers sort like the names, and stand for them along all paths.
+    """
     return (
         sum_degrees(degree_changes(links))
-        .withColumn("n_pages", F.expr(f"ceil(n_friends / {page_size})"))
-        .where("n_pages > 1")
+        .orderBy("user_id")
+        .selectExpr(
+            "user_id AS name",
+            "monotonically_increasing_id() AS number",
+            "n_friends",
+            "n_listed_by",
+            f"ceil(n_friends / {page_size}) AS n_pages",
+        )
     )
 
 
-def _paged_lists(links: DataFrame, hubs: DataFrame) -> DataFrame:
-    """`(user_id, n_pages, friends)`, one row per page of each user's distinct friends."""
+def _translated(rows: DataFrame, pairs: DataFrame, *columns: str) -> DataFrame:
+    """Replace each value in `columns` that is the first of one of `pairs` by the second."""
+    for column in columns:
+        in_order = (f"_new AS {name}" if name == column else name for name in rows.columns)
+        rows = lookup(rows, pairs.toDF(column, "_new"), column).selectExpr(*in_order)
+    return rows
+
+
+def _paged_lists(links: DataFrame, members: DataFrame) -> DataFrame:
+    """`(user_id, n_pages, friends)` in numbers, one row per page of a user's distinct friends."""
+    to_numbers = _translated(links, members.select("name", "number"), "friend_id")
     return (
-        lookup(links, hubs.select("user_id", "n_pages"), "user_id", "left")
-        .fillna(1, ["n_pages"])
-        .groupBy("user_id", "n_pages", F.expr("pmod(xxhash64(friend_id), n_pages) AS page"))
+        lookup(to_numbers, members.selectExpr("name AS user_id", "number", "n_pages"), "user_id")
+        .groupBy("number", "n_pages", F.expr("pmod(xxhash64(friend_id), n_pages) AS page"))
         .agg(F.expr("collect_set(friend_id) AS friends"))
-        .drop("page")
+        .selectExpr("number AS user_id", "n_pages", "friends")
     )
 
 
@@ -219,33 +236,38 @@ def recommend_all(
     measures = WEIGHTED_MEASURES if weighted else PLAIN_MEASURES
     if users is not None:
         links = _links_near(links, users)
-    links = spread_groups(links, "user_id")
-    hubs, through_hubs = stage_with_totals(
-        _hubs(links, page_size), n="coalesce(sum(double(n_friends) * n_listed_by), 0)"
+    n_paths = "coalesce(sum(if({}, double(n_friends) * n_listed_by, 0)), 0)"
+    members, through = stage_with_totals(
+        _members(links, page_size),
+        hubs=n_paths.format("n_pages > 1"),
+        others=n_paths.format("n_pages = 1"),
     )
-    pages, through_pages = stage_with_totals(
-        _paged_lists(links, hubs), n="coalesce(sum(pow(size(friends), 2)), 0)"
-    )
-    offers = _offers(pages, numbered=weighted)
-    askers = pages if users is None else lookup(pages, users, "user_id", "semi")
+    pages = stage(_paged_lists(links, members))
+    offers, askers = _offers(pages, numbered=weighted), pages
+    if users is not None:
+        asking = _translated(users, members.select("name", "number"), "user_id")
+        askers = lookup(pages, asking, "user_id", "semi")
 
-    if through_hubs["n"] <= MAX_DIRECT_HUB_PATHS:
+    if through["hubs"] <= MAX_DIRECT_HUB_PATHS:
         parcels = _parcels(askers.withColumn("circle", F.lit(0)), offers, "friends")
-        scored = _open_parcels(parcels, measures, through_pages["n"] + through_hubs["n"])
+        scored = _open_parcels(parcels, measures, through["others"] + through["hubs"])
     else:
-        circles = stage(_circles(links, hubs))
+        hubs = stage(members.where("n_pages > 1").selectExpr("number AS user_id", "n_friends"))
+        circles = stage(_circles(pages.selectExpr("user_id", "explode(friends) friend_id"), hubs))
         tallies = _tallies(circles, offers, measures)
         askers = lookup(askers, circles, "user_id", "left")
         parcels = _parcels(askers, offers, "coalesce(array_except(friends, hubs), friends)")
         parcels = parcels.union(_heads(askers, tallies, k, page_size))
         scored = lookup(
-            _open_parcels(parcels, measures, through_pages["n"]),
+            _open_parcels(parcels, measures, through["others"]),
             tallies.selectExpr("circle", "candidate_id", f"struct({', '.join(measures)}) AS tally"),
             ["circle", "candidate_id"],
             "left",
         ).withColumns({name: F.expr(measure.with_tally) for name, measure in measures.items()})
 
     best = top_k(scored, ["user_id"], _best_first(measures), k)
+    names = members.select("number", "name")
     if not weighted:
-        return best.select(*COLUMNS)
-    return lookup(best, offers, "via_no").select(*COLUMNS, "score", "via_id")
+        return _translated(best.select(*COLUMNS), names, "user_id", "candidate_id")
+    best = lookup(best, offers, "via_no").select(*COLUMNS, "score", "via_id")
+    return _translated(best, names, "user_id", "candidate_id", "via_id")
