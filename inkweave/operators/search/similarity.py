@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from inkweave.operators.search.index import SearchIndex
+from inkweave.operators.search.index import SIZE_TOTALS, WEIGHT, SearchIndex
 from inkweave.operators.search.ranking import TIE_MARGIN
-from inkweave.plans.joins import lookup, sharded_join
+from inkweave.plans.joins import lookup, sharded_join, vocabulary_lookup
 from inkweave.plans.parallelism import spread, tasks_for
 from inkweave.plans.ranking import by_score, top_k
 from inkweave.plans.staging import stage, stage_with_totals
@@ -18,14 +18,23 @@ SQUARED_WEIGHT = "coalesce(sum(unit * unit), 0)"
 POSTINGS_PER_TASK = 200_000
 
 
+def _numbered_weights(index: SearchIndex) -> DataFrame:
+    """`(doc_id, term, df, tf, weight)` with a number in place of each term's text."""
+    numbered = index.dictionary().drop("n").withColumn("id", F.monotonically_increasing_id())
+    terms, size = stage_with_totals(numbered, **SIZE_TOTALS)
+    known = vocabulary_lookup(index.postings, terms, f"df / {size['n_postings']}", size["n_terms"])
+    return known.selectExpr("doc_id", "id AS term", "df", "tf", WEIGHT)
+
+
 def _weight_vectors(index: SearchIndex) -> DataFrame:
     """`(doc_id, norm, entries, digest)` for non-zero vectors.
 
-    `entries` are the sorted `(df, term, tf, weight)` of positive weight. Documents have the same
-    `digest` if they hold the same terms equally often.
+    `entries` are the sorted `(df, term, tf, weight)` that can add to a cosine: those of positive
+    weight whose term another document has too. Documents have the same `digest` if they hold the
+    same terms equally often.
     """
     return (
-        index.weights()
+        _numbered_weights(index)
         .groupBy("doc_id")
         .agg(
             F.expr("sqrt(sum(weight * weight)) AS norm"),
@@ -35,7 +44,7 @@ def _weight_vectors(index: SearchIndex) -> DataFrame:
         .selectExpr(
             "doc_id",
             "norm",
-            "filter(entries, entry -> entry.weight > 0) AS entries",
+            "filter(entries, entry -> entry.weight > 0 AND entry.df > 1) AS entries",
             "sha2(concat(string(entries.term), string(entries.tf)), 256) AS digest",
         )
     )
