@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import base64
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import chain
+from itertools import chain, filterfalse
 from pathlib import Path
 
 import numpy as np
@@ -14,6 +14,7 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Regex, normalizers, pre_tokenizers
 
 from inkweave.llm.batches import (
     Memo,
@@ -48,13 +49,37 @@ def _chunks(texts: pa.StringArray) -> tuple[pa.StringArray, np.ndarray]:
     return chunks, 1 + np.diff(np.searchsorted(cuts, bounds))
 
 
+class Splitter:
+    """Finds the matches of a pattern by the Unicode tables that the tokenizer libraries have.
+
+    The `regex` module is faster, but may know letters and digits that those tables leave
+    unassigned. The rare text that holds such a code point is matched by the libraries' engine.
+    """
+
+    def __init__(self, pattern: str):
+        self._quickly = regex.compile(pattern).findall
+        self._engine = pre_tokenizers.Split(Regex(pattern), "removed", invert=True)
+        self._unassigned = normalizers.Replace(Regex(r"\P{Cn}+"), "").normalize_str
+
+    def __call__(self, texts: Sequence[str]) -> list[list[str]]:
+        """The matches in each of `texts`."""
+        alphabet = set("".join(filterfalse(str.isascii, texts)))
+        unassigned = set(self._unassigned("".join(alphabet)))
+        if not unassigned:
+            return list(map(self._quickly, texts))
+        return [self._quickly(t) if unassigned.isdisjoint(t) else self._slowly(t) for t in texts]
+
+    def _slowly(self, text: str) -> list[str]:
+        return [piece for piece, _ in self._engine.pre_tokenize_str(text)]
+
+
 class Codec:
     """Encodes and decodes Arrow columns inside a task."""
 
     def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN):
         self._transducer = Transducer(ranks)
         self._memo = Memo(self._transduce)
-        self._split = regex.compile(pattern).findall
+        self._split = Splitter(pattern)
         self._spellings = {rank: token for token, rank in ranks.items()}
         self._unknown = max(self._spellings) + 1
         alone = ["".join(self.stream([token])) for token in range(self._unknown + 1)]
@@ -68,7 +93,7 @@ class Codec:
         return concatenated(self._memo(encoded.dictionary).take(encoded.indices), counts)
 
     def _transduce(self, chunks: pa.Array) -> pa.ListArray:
-        pieces = list(map(self._split, chunks.to_numpy(zero_copy_only=False)))
+        pieces = self._split(chunks.to_numpy(zero_copy_only=False))
         ids = id_lists(map(self._transducer.encode, map(str.encode, chain.from_iterable(pieces))))
         return concatenated(ids, np.fromiter(map(len, pieces), int))
 

@@ -36,7 +36,7 @@ def test_a_whole_corpus_is_encoded_like_the_library_does(spark, data_dirs):
 
 
 @settings(deadline=None, database=None, max_examples=200)
-@given(st.lists(st.text(st.characters(max_codepoint=0x52F)) | AWKWARD, min_size=1))
+@given(st.lists(st.text() | st.text(st.characters(max_codepoint=0x52F)) | AWKWARD, min_size=1))
 def test_any_texts_are_encoded_and_decoded(codec, texts):
     ids = codec.encode(pa.array(["skipped ", *texts])[1:])
     assert ids.to_pylist() == list(map(rank_encoder().encode_ordinary, texts))
@@ -59,6 +59,13 @@ def test_deliberately_broken_bytes_are_replaced_like_python_does(octets):
     assert text == bytes(octets).decode(errors="replace")
 
 
+def test_every_code_point_is_classed_like_the_library_does(codec):
+    # A contraction is a piece of its own after a letter or digit, but not after any other sign.
+    points = [*range(0xD800), *range(0xE000, 0x40000), *range(0xE0000, 0xE0200), 0x10FFFF]
+    text = "".join(f" {chr(point)}'s" for point in points)
+    assert codec.encode(pa.array([text]))[0].as_py() == rank_encoder().encode_ordinary(text)
+
+
 def test_a_stream_holds_back_only_the_unfinished_character(codec):
     assert list(codec.stream(rank_encoder().encode_ordinary("a\U0001f600"))) == ["a", "", "😀", ""]
 
