@@ -1,40 +1,52 @@
 """Extracting the main text of web pages by comparing them with others of their host.
 
 Pages are parsed where they are read, so only their trees of visible text are shuffled. A large host
-is salted over many tasks. Each task walks through its sorted pages in cohorts of bounded size,
-induces a wrapper from each cohort and applies it, so every page takes part in an induction.
+is salted over many tasks, and each task aligns its sorted pages in cohorts of bounded size.
+
+That is done twice. The first pass moves only fingerprints of texts, and counts over all pages of a
+host which texts are constant. The second gives each shard those that occur in it, and extracts.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Iterator
-from itertools import chain, groupby
+from collections.abc import Callable, Iterable, Iterator
+from itertools import batched, chain, groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
 from inkweave.llm.batches import map_texts
 from inkweave.llm.html_tree import Node, parse
 from inkweave.llm.url_filter import host_of
-from inkweave.llm.wrappers import main_texts
+from inkweave.llm.wrappers import MIN_ARTICLES, is_constant, main_texts, outline, sightings
+from inkweave.plans.joins import lookup
 from inkweave.plans.parallelism import MAX_TASKS, tasks_for
+from inkweave.plans.staging import stage
 
 COHORT_PAGES = 32
 COHORT_CHARS = 8_000_000
 PAGES_PER_TASK = 5000
 SHARDS_PER_TASK = 8
 ROWS_PER_BATCH = 256
+SIGHTINGS_PER_BATCH = 10_000
+SIGHTINGS = pa.schema(
+    [(name, pa.int64()) for name in ("site", "salt", "path", "text", "article", "n_rivals")]
+    + [("is_apart", pa.bool_())]
+)
 
 Page = dict[str, object]
 
 
-def _trees(pages: pa.Array) -> pa.Array:
-    trees = (json.dumps(parse(page), ensure_ascii=False) for page in pages.to_pylist())
-    return pa.array(trees, pa.string())
+def _trees(read: Callable[[str], tuple[object, Node]]) -> Column:
+    def as_json(pages: pa.Array) -> pa.Array:
+        trees = (json.dumps(read(page), ensure_ascii=False) for page in pages.to_pylist())
+        return pa.array(trees, pa.string())
+
+    return map_texts(as_json, "string", "html").alias("tree")
 
 
 def _node(fields: list) -> Node:
@@ -54,17 +66,67 @@ def _cohorts(pages: Iterable[Page]) -> Iterator[list[Page]]:
     yield waiting
 
 
-def _extract(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    pages = chain.from_iterable(
+def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[int, int], Iterator[Page]]]:
+    rows = chain.from_iterable(
         batch.slice(first, ROWS_PER_BATCH).to_pylist()
         for batch in batches
         for first in range(0, len(batch), ROWS_PER_BATCH)
     )
+    return groupby(rows, itemgetter("site", "salt"))
+
+
+def _take_trees(cohort: list[Page]) -> list[tuple[object, Node]]:
+    parsed = (json.loads(page.pop("tree")) for page in cohort)
+    return [(name, _node(tree)) for name, tree in parsed]
+
+
+def _sight(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    rows = (
+        (*key, *sighting)
+        for key, shard in _shards(batches)
+        for cohort in _cohorts(shard)
+        for sighting in sightings(_take_trees(cohort))
+    )
+    for batch in batched(rows, SIGHTINGS_PER_BATCH):
+        yield pa.record_batch(list(zip(*batch, strict=True)), schema=SIGHTINGS)
+
+
+def _constant_texts(pages: DataFrame, n_tasks: int) -> DataFrame:
+    """`(site, salt, path, constant, n_articles)`: a host's constant texts, for each shard with one.
+
+    Counts are combined before they are shuffled. A host has at most `MAX_TASKS` salts.
+    """
+    counts = stage(
+        pages.select("site", "salt", "draw", _trees(lambda page: outline(*parse(page))))
+        .repartition(n_tasks, "site", "salt")
+        .sortWithinPartitions("site", "salt", "draw", "tree")
+        .mapInArrow(_sight, from_arrow_schema(SIGHTINGS))
+        .groupBy("site", "path", "text")
+        .agg(
+            F.count_distinct("article").alias("n_articles"),
+            F.sum("n_rivals").alias("n_rivals"),
+            F.bool_or("is_apart").alias("is_apart"),
+            F.collect_set("salt").alias("salts"),
+        )
+        .where(f"n_articles >= {MIN_ARTICLES}")
+    )
+    paths = counts.where("text IS NULL").selectExpr("site", "path", "n_articles AS n_with_path")
+    return (
+        lookup(counts.where("text IS NOT NULL"), paths, ["site", "path"])
+        .where(is_constant(*map(F.col, ("n_articles", "n_with_path", "n_rivals", "is_apart"))))
+        .selectExpr("site", "explode(salts) AS salt", "path", "text AS constant", "n_articles")
+    )
+
+
+def _extract(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Each shard starts with its constant texts, which are the rows without a tree."""
     done: list[Page] = []
-    for _, shard in groupby(pages, itemgetter("site", "salt")):
-        for cohort in _cohorts(shard):
-            parsed = [json.loads(page.pop("tree")) for page in cohort]
-            texts = main_texts([(title, _node(tree)) for title, tree in parsed])
+    for _, shard in _shards(batches):
+        constants = {}
+        while (row := next(shard))["tree"] is None:
+            constants[row["path"], row["constant"]] = row["n_articles"]
+        for cohort in _cohorts(chain([row], shard)):
+            texts = main_texts(_take_trees(cohort), constants)
             done += ({**page, "text": text} for page, text in zip(cohort, texts, strict=True))
             if len(done) >= ROWS_PER_BATCH or sum(map(len, texts)) > COHORT_CHARS / COHORT_PAGES:
                 yield pa.RecordBatch.from_pylist(done, schema)
@@ -93,17 +155,15 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     draw = F.xxhash64("page_id", "url")
     result = pages.select("page_id", "url").schema.add("text", "string")
     schema = to_arrow_schema(result)
+    salt = F.pmod(draw, F.expr(f"coalesce(ceil(count / {shard_pages}), 1)"))
+    pages = pages.join(F.broadcast(large_sites), "site", "left")
+    pages = pages.withColumns({"salt": salt, "draw": draw})
+    n_tasks = tasks_for(pages.sparkSession, n_pages, PAGES_PER_TASK)
     return (
-        pages.join(F.broadcast(large_sites), "site", "left")
-        .select(
-            "site",
-            F.pmod(draw, F.expr(f"coalesce(ceil(count / {shard_pages}), 1)")).alias("salt"),
-            "page_id",
-            "url",
-            map_texts(_trees, "string", "html").alias("tree"),
-        )
-        .repartition(tasks_for(pages.sparkSession, n_pages, PAGES_PER_TASK), "site", "salt")
-        .sortWithinPartitions("site", "salt", draw, "tree")
+        pages.select("site", "salt", "page_id", "url", _trees(parse))
+        .unionByName(_constant_texts(pages, n_tasks), allowMissingColumns=True)
+        .repartition(n_tasks, "site", "salt")
+        .sortWithinPartitions("site", "salt", F.col("tree").isNotNull(), draw, "tree")
         .mapInArrow(lambda batches: _extract(batches, schema), result)
         .withColumn("n_chars", F.length("text").cast("bigint"))
     )

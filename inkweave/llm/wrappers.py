@@ -3,12 +3,18 @@
 The trees of some pages are aligned, one after the other, by simple tree matching (Yang, 1991) into
 one wrapper tree, as in Zhai and Liu (2005). Text that keeps returning in a slot is template. Slots
 whose text varies are content, and the region that gathers most of it is the article.
+
+Slots are known across wrappers by their path, the labels that lead to them. So what the wrappers of
+a site have seen can be counted together, and all its pages are judged by the same counts.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from typing import NamedTuple
+
+import xxhash
 
 from inkweave.llm.html_tree import CONTAINERS, HEADINGS, TEXT, Node
 
@@ -27,20 +33,31 @@ RUNNING_TEXT = HEADINGS | {TEXT, "p", "pre", "blockquote"}
 NOTICE_TAGS = frozenset({TEXT, "p", "div", "section"})
 
 
+Constants = Mapping[tuple[int, int], int]
+"""By the fingerprints of a path and of a text that is constant there, the articles that have it."""
+
+
+def fingerprint(text: str) -> int:
+    """A signed 64-bit hash."""
+    return xxhash.xxh3_64_intdigest(text.encode(errors="surrogatepass")) - 2**63
+
+
 class Slot:
     """A node of the wrapper: which articles fill it, with what, and how much of that varies."""
 
-    def __init__(self, label: str):
-        self.label = label
+    def __init__(self, label: str, parent_path: int = 0):
+        self.label, self.path = label, fingerprint(f"{parent_path}/{label}")
         self.children: list[Slot] = []
         self.articles: set[int] = set()
-        self.articles_by_text: dict[str, set[int]] = defaultdict(set)
+        self.articles_by_text: dict[str | int, set[int]] = defaultdict(set)
         self.n_pages = self.content_chars = 0
 
-    def is_template(self, text: str, min_articles: int = MIN_ARTICLES) -> bool:
-        """Whether `text` is constant in this slot."""
-        needed = max(min_articles, CONSTANT_SHARE * len(self.articles))
-        return len(self.articles_by_text[text]) >= needed
+    def walk(self) -> Iterator[Slot]:
+        """This slot and all below it."""
+        stack = [self]
+        while stack:
+            yield (slot := stack.pop())
+            stack += reversed(slot.children)
 
 
 Matching = tuple[int, dict[int, tuple[int, "Matching"]]]
@@ -94,16 +111,18 @@ class Part:
                 used = slot_place + 1
             else:
                 inner = 0, {}
-                slots.append(Slot(child.label))
+                slots.append(Slot(child.label, slot.path))
             self.children.append(Part(slots[-1], child, inner, article))
         slot.children = slots + slot.children[used:]
         self.content_chars, self.has_headline, self.has_article = 0, False, False
+        self.repeats: list[int] = []
 
-    def measure(self) -> None:
+    def measure(self, constants: Constants) -> None:
         """Once all pages are merged, count the varying text below here that is no link or title."""
         for child in self.children:
-            child.measure()
-        varying = sum(len(text) for text in self.node.texts if not self.slot.is_template(text))
+            child.measure(constants)
+        self.repeats = [constants.get((self.slot.path, fingerprint(t)), 0) for t in self.node.texts]
+        varying = sum(map(len, self._varying()))
         own = 0 if self.tag in HEADINGS else max(0, varying - self.node.link_chars)
         self.content_chars = own + sum(child.content_chars for child in self.children)
         self.slot.content_chars += self.content_chars
@@ -139,16 +158,18 @@ class Part:
     def blocks(self, declared: bool = False) -> Iterator[str]:
         """The text below here that is neither template nor a list of links."""
         declared |= self.tag == "article"
-        texts = self.node.texts
         if declared and self.tag not in NOTICE_TAGS:
-            yield from texts
+            yield from self.node.texts
         elif declared:
-            yield from (t for t in texts if not self.slot.is_template(t, MIN_ARTICLES_IF_DECLARED))
+            yield from self._varying(MIN_ARTICLES_IF_DECLARED)
         elif self.tag in RUNNING_TEXT - {TEXT} or not self._is_links():
-            yield from (text for text in texts if not self.slot.is_template(text))
+            yield from self._varying()
         for child in self.children:
             yield from child.blocks(declared)
 
+    def _varying(self, min_articles: int = MIN_ARTICLES) -> Iterator[str]:
+        return (t for t, n in zip(self.node.texts, self.repeats, strict=True) if n < min_articles)
+
     def _is_links(self) -> bool:
         return self.node.link_chars > MAX_LINK_SHARE * sum(map(len, self.node.texts))
 
@@ -161,12 +182,82 @@ def _article_key(title: str, tree: Node) -> tuple:
     return (title, max(texts, key=len)[:40], *headings) if headings else tuple(texts)
 
 
-def main_texts(pages: Sequence[tuple[str, Node]]) -> list[str]:
-    """Induce one wrapper from `(title, tree)` pairs of a site, and return each page's article."""
-    wrapper, articles, parts = Slot("body"), {}, []
-    for title, tree in pages:
-        article = articles.setdefault(_article_key(title, tree), len(articles))
-        parts.append(Part(wrapper, tree, match(wrapper, tree), article))
+def outline(title: str, tree: Node) -> tuple[int, Node]:
+    """The fingerprint of a page's article, and its tree with fingerprints in place of texts."""
+
+    def hashed(node: Node) -> Node:
+        texts = list(map(fingerprint, node.texts))
+        return Node(node.label, texts, 0, list(map(hashed, node.children)))
+
+    return fingerprint(repr(_article_key(title, tree))), hashed(tree)
+
+
+class Sighting(NamedTuple):
+    """An article has a text at the end of a path; with `text` None, it just has that path.
+
+    `n_rivals` articles fill the same slot without the text; only one sighting per slot reports
+    them. `is_apart` says that the text is constant in a slot that others with this path leave out.
+    """
+
+    path: int
+    text: int | None
+    article: int
+    n_rivals: int = 0
+    is_apart: bool = False
+
+
+def sightings(outlines: Iterable[tuple[int, Node]]) -> Iterator[Sighting]:
+    """Align the outlines of some pages of a site, and report what each slot holds."""
+    wrapper, articles_by_path = Slot("body"), defaultdict(set)
+    for article, tree in outlines:
+        Part(wrapper, tree, match(wrapper, tree), article)
+    slots = list(wrapper.walk())
+    for slot in slots:
+        articles_by_path[slot.path] |= slot.articles
+    for path, articles in articles_by_path.items():
+        yield from (Sighting(path, None, article) for article in articles)
+    for slot in slots:
+        is_optional = len(slot.articles) < len(articles_by_path[slot.path])
+        needed = max(MIN_ARTICLES, CONSTANT_SHARE * len(slot.articles))
+        for text, articles in slot.articles_by_text.items():
+            first, *others = articles
+            is_apart = is_optional and len(articles) >= needed
+            yield Sighting(slot.path, text, first, len(slot.articles) - len(articles), is_apart)
+            yield from (Sighting(slot.path, text, article) for article in others)
+
+
+def is_constant(n_articles, n_with_path, n_rivals, is_apart):
+    """Whether a text is constant, by the totals of a site's sightings as numbers or as columns.
+
+    It must prevail along its path, or in its own slots if the alignment has set those apart.
+    """
+    prevails_in_slots = n_articles >= CONSTANT_SHARE * (n_articles + n_rivals)
+    return (n_articles >= CONSTANT_SHARE * n_with_path) | (is_apart & prevails_in_slots)
+
+
+def _constants(seen: Iterable[Sighting]) -> Constants:
+    articles, rivals, apart = defaultdict(set), defaultdict(int), defaultdict(bool)
+    for path, text, article, n_rivals, is_apart in seen:
+        articles[path, text].add(article)
+        rivals[path, text] += n_rivals
+        apart[path, text] |= is_apart
+    return {
+        key: len(found)
+        for key, found in articles.items()
+        if key[1] is not None
+        and is_constant(len(found), len(articles[key[0], None]), rivals[key], apart[key])
+    }
+
+
+def main_texts(pages: Sequence[tuple[str, Node]], constants: Constants | None = None) -> list[str]:
+    """Induce one wrapper from `(title, tree)` pairs of a site, and return each page's article.
+
+    `constants` are those of the whole site. Without them, `pages` are taken to be all of it.
+    """
+    if constants is None:
+        constants = _constants(sightings(outline(*page) for page in pages))
+    wrapper = Slot("body")
+    parts = [Part(wrapper, tree, match(wrapper, tree), i) for i, (_, tree) in enumerate(pages)]
     for part in parts:
-        part.measure()
+        part.measure(constants)
     return ["\n".join(part.main_region().blocks()) for part in parts]

@@ -108,6 +108,39 @@ def test_a_large_host_is_split_into_shards_and_cohorts(table, monkeypatch):
     assert texts == [(i, plain_site_article(i)) for i in range(1, 300)]
 
 
+@pytest.mark.parametrize("block", ["<div class=disclaimer>", "<div>"])
+@pytest.mark.parametrize("tag", ["div", "article"])
+def test_constant_text_of_a_rare_layout_goes_from_all_pages_of_a_large_host(
+    table, monkeypatch, as_on_a_cluster, tag, block
+):
+    def page(i):
+        start = f"<{tag}><h1>Part {i}</h1><div>{prose(i, 30)}</div><p>{prose(i + 0.5, 30)}</p>"
+        return start + f"{block}No advice.</div>" * (i % 20 == 0)
+
+    def article(i):
+        return f"Part {i}\n{prose(i, 30)}\n{prose(i + 0.5, 30)}"
+
+    monkeypatch.setattr(html_extraction, "PAGES_PER_TASK", 800)
+    rows = [(i, f"x://site/{i}", page(i)) for i in range(600)]
+    pages = table(PAGES, *rows, (600, "x://other/", page(600)))
+    texts = rows_of(extract_main_text(pages).select("page_id", "text"))
+    assert texts == [*((i, article(i)) for i in range(600)), (600, article(600) + "\nNo advice.")]
+
+
+def test_neither_copies_nor_chance_make_template_on_a_large_host(table, monkeypatch):
+    def blocks(i):
+        if i % 50 == 1:
+            return {"h1": "Copied", "pre": "The same in every shard."}
+        byline = {"p class=byline": f"By writer {i % 3}"} if i % 20 == 0 else {}
+        return {"h1": f"Part {i}", "p": prose(i, 30), **byline}
+
+    monkeypatch.setattr(html_extraction, "PAGES_PER_TASK", 800)
+    pages = ("".join(f"<{k}>{v}</{k}>" for k, v in blocks(i).items()) for i in range(900))
+    rows = table(PAGES, *((i, f"x://site/{i}", page) for i, page in enumerate(pages)))
+    texts = rows_of(extract_main_text(rows).select("page_id", "text"))
+    assert texts == [(i, "\n".join(blocks(i).values())) for i in range(900)]
+
+
 def test_odd_rows(table):
     twice = (2, "x://a/", "<p>\U0001f600</p>")
     pages = with_clashes(table(PAGES, (1, None, None), twice, twice, (None, "", "")))
