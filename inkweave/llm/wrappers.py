@@ -14,12 +14,14 @@ from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
+import numpy as np
 import xxhash
 
 from inkweave.llm.html_tree import CONTAINERS, HEADINGS, TEXT, Node
 
-# Long lists of siblings are aligned in stretches of this many, which keeps the cost linear.
-STRETCH = 48
+# Lists of siblings with more pairs than this are aligned faster by arrays, with the same result.
+MAX_PLAIN_PAIRS = 1024
+REMEMBERED_ROWS = 64
 # Text is template if this share of the different articles that fill its slot have it there.
 CONSTANT_SHARE = 0.8
 # That takes two articles, or five if the page itself declares the text part of its article.
@@ -66,31 +68,115 @@ Matching = tuple[int, dict[int, tuple[int, "Matching"]]]
 
 def match(slot: Slot, node: Node) -> Matching:
     """A largest matching of two equally labelled trees that keeps both order and ancestry."""
-    size, pairs = 1, {}
-    for first in range(0, min(len(slot.children), len(node.children)), STRETCH):
-        slots, nodes = (tree.children[first : first + STRETCH] for tree in (slot, node))
-        best = [[0] * (len(nodes) + 1) for _ in range(len(slots) + 1)]
-        taken: dict[tuple[int, int], Matching] = {}
-        for i in reversed(range(len(slots))):
-            row, below, label = best[i], best[i + 1], slots[i].label
-            for j in reversed(range(len(nodes))):
-                row[j] = max(below[j], row[j + 1])
-                if nodes[j].label == label:
-                    inner = match(slots[i], nodes[j])
-                    if below[j + 1] + inner[0] >= row[j]:
-                        row[j], taken[i, j] = below[j + 1] + inner[0], inner
-        size += best[0][0]
-        i = j = 0
-        while i < len(slots) and j < len(nodes):
-            if (i, j) in taken:
-                pairs[first + j] = first + i, taken[i, j]
-                i, j = i + 1, j + 1
-            elif best[i + 1][j] >= best[i][j + 1]:
-                i += 1
-            else:
-                j += 1
+    size, pairs = 0, {}
+    if n_pairs := len(slot.children) * len(node.children):
+        align = _align if n_pairs <= MAX_PLAIN_PAIRS else _align_by_arrays
+        size, pairs = align(slot.children, node.children)
     # Text that the slot has held before counts as one more matched node.
-    return size + bool(node.texts and node.texts[0] in slot.articles_by_text), pairs
+    return 1 + size + bool(node.texts and node.texts[0] in slot.articles_by_text), pairs
+
+
+def _align(slots: Sequence[Slot], nodes: Sequence[Node]) -> Matching:
+    best = [[0] * (len(nodes) + 1) for _ in range(len(slots) + 1)]
+    taken: dict[tuple[int, int], Matching] = {}
+    for i in reversed(range(len(slots))):
+        row, below, label = best[i], best[i + 1], slots[i].label
+        for j in reversed(range(len(nodes))):
+            row[j] = max(below[j], row[j + 1])
+            if nodes[j].label == label:
+                inner = match(slots[i], nodes[j])
+                if below[j + 1] + inner[0] >= row[j]:
+                    row[j], taken[i, j] = below[j + 1] + inner[0], inner
+    i, j, pairs = 0, 0, {}
+    while i < len(slots) and j < len(nodes):
+        if (i, j) in taken:
+            pairs[j] = i, taken[i, j]
+            i, j = i + 1, j + 1
+        elif best[i + 1][j] >= best[i][j + 1]:
+            i += 1
+        else:
+            j += 1
+    return best[0][0], pairs
+
+
+def _shape(tree: Slot | Node) -> Node:
+    return Node(tree.label, (), 0, tuple(map(_shape, tree.children)))
+
+
+class _Pairs:
+    """Matchings of slots with nodes, made once for all pairs alike in shape and shared texts."""
+
+    def __init__(self, slots: Sequence[Slot], nodes: Sequence[Node]):
+        self._slots, self._nodes = slots, nodes
+        slot_shapes, shapes = {}, {}
+        self._first_alike = [slot_shapes.setdefault(_shape(s), i) for i, s in enumerate(slots)]
+        self._kinds = np.array([shapes.setdefault(_shape(node), len(shapes)) for node in nodes])
+        self._labels = [shape.label for shape in shapes]
+        self._texts = [[n.texts[0] if n.texts else None for n in node.walk()] for node in nodes]
+        self._holders = defaultdict(set)
+        for j, texts in enumerate(self._texts):
+            for text in texts:
+                self._holders[text].add(j)
+        self._places = list(map(self._places_of_shared_texts, slots))
+        self._matchings: dict[tuple, Matching] = {}
+        self._by_shape: dict[int, np.ndarray] = {}
+        self._rows: dict[tuple, np.ndarray] = {}
+
+    def matching(self, i: int, j: int) -> Matching:
+        """That of slot `i` with node `j`, which have the same label."""
+        key = self._first_alike[i], self._kinds[j], *map(self._places[i].get, self._texts[j])
+        if key not in self._matchings:
+            self._matchings[key] = match(self._slots[i], self._nodes[j])
+        return self._matchings[key]
+
+    def sizes(self, i: int) -> np.ndarray:
+        """The size of the matching of slot `i` with each node; 0 where their labels differ."""
+        label, first = self._slots[i].label, self._first_alike[i]
+        if first not in self._by_shape:
+            # Sizes without any shared text; -1 until one is needed, so no subtree is matched twice.
+            self._by_shape[first] = -np.array([other == label for other in self._labels], np.int32)
+        if (key := (first, *self._places[i].items())) not in self._rows:
+            if len(self._rows) >= REMEMBERED_ROWS:
+                self._rows.clear()
+            plain = self._by_shape[first]
+            row = plain[self._kinds]
+            for j in set().union(*(self._holders[text] for text in self._places[i])):
+                if row[j]:
+                    row[j] = self.matching(i, j)[0]
+            for j in np.flatnonzero(row < 0):
+                row[j] = plain[self._kinds[j]] = self.matching(i, j)[0]
+            self._rows[key] = row
+        return self._rows[key]
+
+    def _places_of_shared_texts(self, slot: Slot) -> dict[str | int, tuple[int, ...]]:
+        places = {}
+        for place, inner in enumerate(slot.walk()):
+            for text in inner.articles_by_text:
+                if text in self._holders:
+                    places[text] = *places.get(text, ()), place
+        return places
+
+
+def _align_by_arrays(slots: Sequence[Slot], nodes: Sequence[Node]) -> Matching:
+    """Like `_align`, but fills a row of the table at once and keeps only two bits of each cell."""
+    candidates, choices = _Pairs(slots, nodes), []
+    best = np.zeros(len(nodes) + 1, np.int32)
+    for i in reversed(range(len(slots))):
+        sizes = candidates.sizes(i)
+        paired = best[1:] + sizes
+        row = np.maximum.accumulate(np.maximum(best[:-1], paired)[::-1])[::-1]
+        choices.append(np.packbits([(sizes > 0) & (paired == row), best[:-1] == row], axis=1))
+        best[:-1] = row
+    j, pairs = 0, {}
+    for i, packed in enumerate(reversed(choices)):
+        if j == len(nodes):
+            break
+        is_taken, is_spare = np.unpackbits(packed, axis=1)
+        j += int((is_taken | is_spare)[j:].argmax())
+        if is_taken[j]:
+            pairs[j] = i, candidates.matching(i, j)
+            j += 1
+    return int(best[0]), pairs
 
 
 class Part:

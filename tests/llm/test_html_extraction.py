@@ -6,10 +6,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from inkweave.llm import html_extraction, queries
+from inkweave.llm import html_extraction, queries, wrappers
 from inkweave.llm.html_extraction import extract_main_text
-from inkweave.llm.html_tree import parse
-from inkweave.llm.wrappers import main_texts
+from inkweave.llm.html_tree import Node, parse
+from inkweave.llm.wrappers import Part, Slot, main_texts, match
 from tests.comparison import rows_of
 from tests.llm.brute_force import declared_article
 from tests.llm.conftest import column_by_id, prose, with_clashes
@@ -17,6 +17,12 @@ from tests.llm.conftest import column_by_id, prose, with_clashes
 PAGES = "page_id bigint, url string, html string"
 SCRAPS = """<p> </p> <div> </div> <li> <td> <tr> <table> <nav> <h1> <article> </article> <script> <a
     href=" " > <!-- --> <![ <svg/> <button> <span class=ad> &amp; &#xD800; &#0; text <br>""".split()
+LABELS, TEXTS = st.sampled_from(["div", "p"]), st.lists(st.sampled_from("abcd"), max_size=2)
+TREES = st.recursive(
+    st.builds(Node, LABELS, TEXTS, st.just(0), st.just([])),
+    lambda trees: st.builds(Node, LABELS, st.just([]), st.just(0), st.lists(trees, max_size=4)),
+    max_leaves=6,
+)
 
 
 def extracted(*pages):
@@ -56,6 +62,43 @@ def test_constant_text_is_template_however_long_it_is():
     assert extracted(plain_site_page(1)) != [plain_site_article(1)]
 
 
+def long_page(number, n_sections):
+    """A page's blocks, and the page with a constant block after them."""
+    blocks = [(tag, f"{tag} {number}.{i}") for i in range(n_sections) for tag in ("h2", "p")]
+    page = "".join(f"<{tag}>{text}</{tag}>" for tag, text in blocks)
+    return "\n".join(text for _, text in blocks), page + "<div>Tell your friends!</div>"
+
+
+@pytest.mark.parametrize("lengths", [(2, 3, 30, 2), (30, 2, 3), (3000, 2, 2500)])
+def test_the_end_of_a_long_page_is_aligned_with_that_of_its_peers(lengths):
+    articles, pages = zip(*(long_page(*case) for case in enumerate(lengths)), strict=True)
+    assert extracted(*pages) == list(articles)
+    wrapper = Slot("body")
+    for number, (_, tree) in enumerate(map(parse, pages)):
+        part = Part(wrapper, tree, match(wrapper, tree), number)
+        assert part.children[-1].slot.n_pages == number + 1
+
+
+def test_long_lists_within_long_lists_are_aligned_whole():
+    _, tree = parse(("<h2>h</h2><p>p</p>" * 30 + "<div>") * 40)
+    Part(wrapper := Slot("body"), tree, (0, {}), 0)
+    assert match(wrapper, tree)[0] == sum(1 + bool(node.texts) for node in tree.walk())
+
+
+@settings(deadline=None, database=None)
+@given(st.lists(st.lists(TREES, max_size=12), min_size=2, max_size=4))
+def test_arrays_give_the_same_matching_as_the_plain_table(bodies):
+    wrapper = Slot("body")
+    for number, children in enumerate(bodies):
+        tree, matchings = Node("body", [], 0, children), []
+        for limit in (0, float("inf")):
+            with pytest.MonkeyPatch.context() as patch:
+                patch.setattr(wrappers, "MAX_PLAIN_PAIRS", limit)
+                matchings.append(match(wrapper, tree))
+        assert matchings[0] == matchings[1]
+        Part(wrapper, tree, matchings[0], number)
+
+
 def test_copies_of_an_article_do_not_make_it_template():
     page = "<div class=ad>{}</div><div><h1>Title</h1><p>A text.</p><p>Its longer end.</p></div>"
     assert set(extracted(*map(page.format, range(9)))) == {"Title\nA text.\nIts longer end."}
