@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -20,7 +21,8 @@ INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 HUGE_REFERENCE = re.compile(r"&#[0-9]{99,};?")
 COMMENTS_HEADING = re.compile(r"(?:\d+ |reader )?comments(?: \(\d+\))?:?", re.IGNORECASE)
 NAME_PART = re.compile(r"[a-z]+")
-# Elements nested deeper than this count as children of the one at this depth.
+# From this depth on, an element within another of its tag hands its children to its parent, once
+# hidden text and furniture are gone. That bounds the height of a tree.
 MAX_DEPTH = 100
 
 # Kinds of HTML elements.
@@ -108,6 +110,7 @@ def _wraps_article(element: _Open, node: Node) -> bool:
 class _TreeBuilder:
     def __init__(self) -> None:
         self.stack = [_Open("body", "body", False, False, [])]
+        self._depths: dict[str, list[int]] = defaultdict(list)
         self._pieces: list[str] = []
         self._link_chars, self._in_link = 0, False
 
@@ -133,42 +136,44 @@ class _TreeBuilder:
         elif not (is_hidden := is_hidden or is_furniture) or rest.endswith("/"):
             self._in_link |= tag == "a" and "href" in attributes
             return
-        if len(self.stack) < MAX_DEPTH:
-            label = f"{tag}.{names[0]}" if names else tag
-            is_hidden |= self.stack[-1].is_hidden
-            self.stack.append(_Open(tag, label, is_furniture, is_hidden, []))
+        label = f"{tag}.{names[0]}" if names else tag
+        is_hidden |= self.stack[-1].is_hidden
+        self._depths[tag].append(len(self.stack))
+        self.stack.append(_Open(tag, label, is_furniture, is_hidden, []))
 
     def end(self, tag: str) -> None:
         if tag in BLOCKS or tag == "br":
             self._end_block()
         self._in_link &= tag != "a" and tag not in CONTAINERS
-        for depth in range(len(self.stack) - 1, 0, -1):
-            if self.stack[depth].tag == tag:
-                self.close_to(depth)
-                break
+        if depth := self._innermost(tag):
+            self.close_to(depth)
 
     def close_to(self, depth: int) -> Node:
         """Close the open elements from the innermost up to the one at `depth`, and return that."""
         while True:
             self._end_block()
             element = self.stack.pop()
+            del self._depths[element.tag][-1:]
             node = self._finished(element)
             if self.stack and not element.is_hidden:
-                self._attach(node)
+                if node.children and self._innermost(element.tag) >= MAX_DEPTH:
+                    self.stack[-1].children.extend(node.children)
+                else:
+                    self._attach(node)
             if len(self.stack) == depth:
                 return node
 
+    def _innermost(self, tag: str) -> int:
+        """The depth of the innermost open element with this tag, or 0 if there is none."""
+        return depths[-1] if (depths := self._depths.get(tag)) else 0
+
     def _end_implied(self, tag: str) -> None:
         if self.stack[-1].tag == "p":
             self.close_to(len(self.stack) - 1)
         if tag in IMPLIED_ENDS:
-            ended, fences = IMPLIED_ENDS[tag]
-            for depth in range(len(self.stack) - 1, 0, -1):
-                if self.stack[depth].tag in fences:
-                    break
-                if self.stack[depth].tag in ended:
-                    self.close_to(depth)
-                    break
+            ended, fence = (max(map(self._innermost, tags)) for tags in IMPLIED_ENDS[tag])
+            if ended > fence:
+                self.close_to(ended)
 
     def _end_block(self) -> None:
         if self._pieces and not self.stack[-1].is_hidden:
@@ -199,7 +204,7 @@ class _TreeBuilder:
 
     def _is_title(self, node: Node) -> bool:
         """Whether `node` is the header of an article, and not that of the page."""
-        if not any(outer.tag in ("article", "main") for outer in self.stack):
+        if not (self._innermost("article") or self._innermost("main")):
             return False
         titles = HEADINGS if node.tag == "header" else {"h1"}
         return any(inner.tag in titles for inner in node.walk())

@@ -137,6 +137,18 @@ def test_unusual_pages(page, text):
     assert extracted(page, page) == [text, text]
 
 
+@pytest.mark.parametrize("depth", [0, 98, 99, 100, 5000])
+def test_furniture_and_hidden_text_are_dropped_at_any_depth(depth):
+    page = """<nav>Menu</nav><h1>T</h1><p>One<span hidden>No</span><div class=ad><div>Buy</div>now
+        </div><p>Two<div><h3>2 Comments</h3><p>Well said</div><footer><p>End</footer>"""
+    assert extracted("<div>" * depth + page) == ["T\nOne\nTwo"]
+
+
+@pytest.mark.parametrize("opening", ["<nav>", "<article>", "<div class=ad><table><tr><td>"])
+def test_an_article_survives_any_number_of_unclosed_elements(opening):
+    assert extracted(opening * 2000 + "<main><h1>T</h1><p>Text") == ["T\nText"]
+
+
 @settings(deadline=None, database=None)
 @given(st.lists(st.lists(st.sampled_from(SCRAPS)).map(" ".join), max_size=4))
 def test_any_markup_gives_trimmed_blocks(pages):
