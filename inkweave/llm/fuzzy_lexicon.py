@@ -34,8 +34,8 @@ class FuzzyLexicon:
 
     A state holds every node of the trie that the letters read so far can reach, with the fewest
     edits needed (Schulz and Mihov, 2002). An edit inserts, deletes or replaces a letter or swaps
-    two neighbours. The first letter must be right, so most words fail at once, and no word costs
-    more than one lookup per letter however large the lexicon is.
+    two neighbours, anywhere in the word. Once its states are known, no word costs more than one
+    lookup per letter however large the lexicon is.
     """
 
     def __init__(self, terms: Sequence[str]):
@@ -51,6 +51,7 @@ class FuzzyLexicon:
                     self._budgets.append(0)
                 self._budgets[node] = max(self._budgets[node], allowed_edits(term))
             self._ends[node] = number, allowed_edits(term)
+        self._budgets[0] = max(self._budgets)
         self._forget()
 
     def near(self, word: str) -> Matches:
@@ -74,7 +75,7 @@ class FuzzyLexicon:
 
     def _forget(self) -> None:
         self._states: dict[frozenset, _State] = {}
-        self._start = _State({(0, ""): 0}, ())
+        self._start = _State(self._reach([(0, "", 0)]), ())
 
     def _moves(self, positions: dict[Position, int], letter: str) -> list[tuple[int, str, int]]:
         moves = []
@@ -94,15 +95,19 @@ class FuzzyLexicon:
                         moves.append((self._children[child][letter], skipped, edits + 1))
         return moves
 
-    def _add_arc(self, state: _State, letter: str) -> _State:
+    def _reach(self, moves: list[tuple[int, str, int]]) -> dict[Position, int]:
+        """Where `moves` lead within the budgets, also by leaving out further letters of a term."""
         reached: dict[Position, int] = {}
-        moves = self._moves(state.positions, letter)
         while moves:
             node, owed, edits = moves.pop()
             if edits <= self._budgets[node] and edits < reached.get((node, owed), edits + 1):
                 reached[node, owed] = edits
                 if not owed and edits < self._budgets[node]:
                     moves += ((child, "", edits + 1) for child in self._children[node].values())
+        return reached
+
+    def _add_arc(self, state: _State, letter: str) -> _State:
+        reached = self._reach(self._moves(state.positions, letter))
         if len(self._states) >= MAX_STATES:
             self._forget()
         key = frozenset(reached.items())

@@ -46,18 +46,25 @@ def test_held_out_documents_are_told_apart_in_every_language(spark, data_dirs):
 @given(st.lists(WORDS, unique=True, max_size=30), st.lists(WORDS, max_size=10))
 def test_the_automaton_finds_what_comparing_with_every_term_finds(terms, words):
     lexicon = FuzzyLexicon(terms)
-    for word in [*words, *(term[:2] + term[2:5][::-1] + term[6:] for term in terms)]:
-        distances = ((i, term, edit_distance(word[1:], term[1:])) for i, term in enumerate(terms))
+    starts = [word for t in terms for word in (t[1:], t[2:], "c" + t, t[:2][::-1] + t[2:])]
+    for word in [*words, *starts, *(term[:2] + term[2:5][::-1] + term[6:] for term in terms)]:
+        distances = ((i, term, edit_distance(word, term)) for i, term in enumerate(terms))
         assert lexicon.near(word) == tuple(
-            (i, n) for i, term, n in distances if term[0] == word[0] and n <= allowed_edits(term)
+            (i, n) for i, term, n in distances if n <= allowed_edits(term)
         )
 
 
+@pytest.mark.parametrize("word", ["ztupid", "tsupid", "tupid", "estupid"])
+def test_the_first_letter_may_be_misspelled(word):
+    assert FuzzyLexicon(["idiot", "stupid"]).near(word) == ((1, 1),)
+
+
 def test_without_labels_the_seeds_catch_misspellings_and_spare_quotations(documents, table):
     cases = {
         "You are an idiot.": 1,
         "You pathetik, worthles MORRON!": 1,
         "what a stuipd 1d10t": 1,
+        "You ztupid ediot.": 1,
         "go away,i.d.i.o.t/l0ser you m.o.r.o.n": 1,
         'The headline read "stupid idiot" and was withdrawn.': 0,
         "The word moron was once a medical term.": 0,
