@@ -1,4 +1,7 @@
-"""Jobs that apply one training-data operator to Parquet tables and store the result."""
+"""Jobs that apply one training-data operator to Parquet tables and store the result.
+
+A resulting table is plain Parquet in the folder `output`, which must not exist yet.
+"""
 
 from __future__ import annotations
 
@@ -17,14 +20,13 @@ from inkweave.llm.tokenising import text_encoder
 from inkweave.llm.toxicity import ToxicityModel
 from inkweave.llm.url_filter import Rule, TemplateTree
 from inkweave.plans.staging import temporary_stages
-from inkweave.sources.store import TableStore
 
 
-def _commit(
-    spark: SparkSession, output: str, table: str, make: Callable[[], DataFrame]
-) -> DataFrame:
+def _write(spark: SparkSession, output: str, make: Callable[[], DataFrame]) -> DataFrame:
     with temporary_stages(spark):
-        return TableStore(spark, output).commit({table: make()}).read(table)
+        rows = make()
+        rows.write.parquet(str(output))
+        return spark.read.schema(rows.schema).parquet(str(output))
 
 
 def _rules(verdict: str, listed: str) -> list[Rule]:
@@ -45,18 +47,18 @@ def judge_urls(
         tree = TemplateTree.fit(spark.read.parquet(labelled))
         return tree.judge(spark.read.parquet(pages), rules)
 
-    return _commit(spark, output, "verdicts", verdicts)
+    return _write(spark, output, verdicts)
 
 
 def extract_texts(spark: SparkSession, pages: str, output: str) -> DataFrame:
     """Extract the main text of web pages."""
-    return _commit(spark, output, "texts", lambda: extract_main_text(spark.read.parquet(pages)))
+    return _write(spark, output, lambda: extract_main_text(spark.read.parquet(pages)))
 
 
 def apply_quality_rules(spark: SparkSession, documents: str, output: str) -> DataFrame:
     """Keep the documents that are no outliers of their language and source."""
     rows = spark.read.parquet(documents)
-    return _commit(spark, output, "documents", lambda: quality_rules.keep(rows))
+    return _write(spark, output, lambda: quality_rules.keep(rows))
 
 
 def drop_poor(
@@ -64,7 +66,7 @@ def drop_poor(
 ) -> DataFrame:
     """Keep the documents that a weak-label quality model accepts."""
     rows = spark.read.parquet(documents)
-    return _commit(spark, output, "documents", lambda: QualityModel.fit(rows).keep(rows, threshold))
+    return _write(spark, output, lambda: QualityModel.fit(rows).keep(rows, threshold))
 
 
 def drop_toxic(
@@ -72,15 +74,13 @@ def drop_toxic(
 ) -> DataFrame:
     """Keep the documents that are not toxic, learning from a table `(doc_id, toxic)`."""
     rows, marks = spark.read.parquet(documents), spark.read.parquet(labels)
-    return _commit(
-        spark, output, "documents", lambda: ToxicityModel.fit(rows, marks).keep(rows, threshold)
-    )
+    return _write(spark, output, lambda: ToxicityModel.fit(rows, marks).keep(rows, threshold))
 
 
 def deduplicate(spark: SparkSession, documents: str, output: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
     rows = spark.read.parquet(documents)
-    return _commit(spark, output, "documents", lambda: drop_near_duplicates(rows))
+    return _write(spark, output, lambda: drop_near_duplicates(rows))
 
 
 def mix(
@@ -99,19 +99,19 @@ def mix(
         classifier = DomainClassifier.fit(rows, spark.read.parquet(labels), list(targets))
         return apply_plan(rows, mixing_plan(rows, classifier, targets, max_rate))
 
-    return _commit(spark, output, "documents", mixture)
+    return _write(spark, output, mixture)
 
 
 def encode(spark: SparkSession, documents: str, ranks: str, output: str) -> DataFrame:
     """Turn texts into byte-level token ids by a local file of merge ranks."""
     encoding = BytePairEncoding.load(ranks)
-    return _commit(spark, output, "ids", lambda: encoding.encode(spark.read.parquet(documents)))
+    return _write(spark, output, lambda: encoding.encode(spark.read.parquet(documents)))
 
 
 def decode(spark: SparkSession, ids: str, ranks: str, output: str) -> DataFrame:
     """Turn byte-level token ids back into texts."""
     encoding = BytePairEncoding.load(ranks)
-    return _commit(spark, output, "documents", lambda: encoding.decode(spark.read.parquet(ids)))
+    return _write(spark, output, lambda: encoding.decode(spark.read.parquet(ids)))
 
 
 def write_token_files(
@@ -133,6 +133,6 @@ def search_vectors(
 ) -> DataFrame:
     """Find exactly the embeddings with the greatest quantised inner product with each query."""
     vectors, asked = (quantise(spark.read.parquet(table), scale) for table in (embeddings, queries))
-    return _commit(
-        spark, output, "hits", lambda: ImpactIndex.build(vectors).search(asked, k, skip_own=False)
+    return _write(
+        spark, output, lambda: ImpactIndex.build(vectors).search(asked, k, skip_own=False)
     )

@@ -3,6 +3,7 @@
 from pathlib import Path
 
 import pytest
+from pyspark.errors import AnalysisException
 
 import corpus_pipeline
 from inkweave import cli
@@ -54,10 +55,22 @@ def test_commands_encode_export_and_decode(spark, data_dirs, tmp_path):
     ranks, known = recipe.tokenizer_path(recipe.BYTE_RANKS), cli.public_functions(jobs)
     ids, plain, texts = (tmp_path / name for name in ("ids", "plain", "texts"))
     cli.main(["encode", f"--documents={documents}", f"--ranks={ranks}", f"--output={ids}"], known)
-    cli.main(["export", f"--folder={ids}", "--table=ids", f"--output={plain}"])
+    store = TableStore(spark, tmp_path / "store").commit({"ids": spark.read.parquet(str(ids))})
+    cli.main(["export", f"--folder={store.folder}", "--table=ids", f"--output={plain}"])
     cli.main(["decode", f"--ids={plain}", f"--ranks={ranks}", f"--output={texts}"], known)
     original = column_by_id(documents.parent, "documents", "doc_id", "text")
-    assert dict(rows_of(TableStore(spark, texts).read("documents"))) == original
+    assert dict(rows_of(spark.read.parquet(str(texts)))) == original
+
+
+def test_a_command_reads_the_output_of_another_and_overwrites_nothing(spark, documents, tmp_path):
+    texts, ids, back = (str(tmp_path / name) for name in ("texts", "ids", "back"))
+    ranks = recipe.tokenizer_path(recipe.BYTE_RANKS)
+    documents(["one", "two"]).write.parquet(texts)
+    jobs.encode(spark, texts, ranks, ids)
+    jobs.decode(spark, ids, ranks, back)
+    with pytest.raises(AnalysisException, match="already exists"):
+        jobs.encode(spark, texts, ranks, back)
+    assert rows_of(spark.read.parquet(back)) == [(0, "one"), (1, "two")]
 
 
 def test_commands_read_their_rules_and_weights(spark, documents, table, tmp_path):
