@@ -2,11 +2,20 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 
+def arrow_location(uri: str) -> tuple[FileSystem, str]:
+    """For use inside tasks: Arrow's view of a `Location.uri`, which is not percent-encoded."""
+    root, path = re.fullmatch(r"([^:/]+:(?://[^/]*)?)(.*)", uri, re.DOTALL).groups()
+    file_system, base = FileSystem.from_uri(re.sub("^s3[an]:", "s3:", root) + "/")
+    return file_system, base.rstrip("/") + path
+
+
 class Location:
     """A path or URI, resolved through the session's Hadoop configuration."""
 
