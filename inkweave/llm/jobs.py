@@ -9,13 +9,15 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from inkweave.llm import quality_rules, recipe, token_files
+from inkweave.llm import quality_rules, recipe, token_files, warc
 from inkweave.llm.bpe import BytePairEncoding
+from inkweave.llm.conversations import Repairs
 from inkweave.llm.html_extraction import extract_main_text
 from inkweave.llm.impact_search import ImpactIndex, quantise
 from inkweave.llm.mixing import DomainClassifier, apply_plan, mixing_plan
 from inkweave.llm.near_duplicates import drop_near_duplicates
 from inkweave.llm.quality_model import QualityModel
+from inkweave.llm.spelling_variants import group_variants, word_occurrences
 from inkweave.llm.tokenising import text_encoder
 from inkweave.llm.toxicity import ToxicityModel
 from inkweave.llm.url_filter import Rule, TemplateTree
@@ -136,3 +138,35 @@ def search_vectors(
     return _write(
         spark, output, lambda: ImpactIndex.build(vectors).search(asked, k, skip_own=False)
     )
+
+
+def repair_conversations(spark: SparkSession, conversations: str, output: str) -> DataFrame:
+    """Make speakers alternate by the cheapest edits; write the tables `turns` and `report`."""
+    with temporary_stages(spark):
+        repairs = Repairs.of(spark.read.parquet(conversations))
+        _write(spark, f"{output}/turns", repairs.turns)
+        return _write(spark, f"{output}/report", repairs.report)
+
+
+def write_archives(
+    spark: SparkSession, pages: str, output: str, min_revisit_bytes: int = 0, plain: bool = False
+) -> DataFrame:
+    """Write pages as WARC files, storing equal payloads once."""
+    with temporary_stages(spark):
+        return warc.write_archives(spark.read.parquet(pages), output, min_revisit_bytes, not plain)
+
+
+def salvage_archives(spark: SparkSession, archives: str, output: str) -> DataFrame:
+    """Recover the `pages` of WARC files, and log the damaged bytes as the table `gaps`."""
+    with temporary_stages(spark):
+        index = warc.Archives.read(spark, archives)
+        _write(spark, f"{output}/gaps", index.gaps)
+        return _write(spark, f"{output}/pages", index.pages)
+
+
+def group_spellings(
+    spark: SparkSession, documents: str, output: str, min_length: int = 7, dominance: int = 10
+) -> DataFrame:
+    """Map each rare spelling to the much more frequent word that is one edit away."""
+    words = word_occurrences(spark.read.parquet(documents), min_length)
+    return _write(spark, output, lambda: group_variants(words, min_length, dominance=dominance))

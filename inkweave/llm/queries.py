@@ -30,6 +30,7 @@ from inkweave.llm.recipe import (
 )
 from inkweave.llm.tokenising import text_encoder
 from inkweave.llm.url_filter import TemplateTree
+from inkweave.llm.warc import Archives, write_archives
 from inkweave.plans.staging import new_folder
 
 
@@ -105,3 +106,11 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near duplicates, and whether it is the one that stays."""
     return find_groups(read_table(spark, data_dir, "documents"))
+
+
+def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages as WARC records, equal payloads once, and read back what each record holds."""
+    folder = new_folder(spark, "archives")
+    write_archives(read_table(spark, data_dir, "pages"), folder)
+    captures = Archives.read(spark, folder).captures()
+    return captures.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")

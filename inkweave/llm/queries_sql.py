@@ -42,3 +42,15 @@ NEAR_DUPLICATE_GROUPS = r"""
         SELECT doc_id, other FROM reached JOIN links ON one = member)
     SELECT doc_id, n AS n_shingles, min(member) AS component_id, doc_id = min(member) AS kept
     FROM sizes JOIN reached USING (doc_id) GROUP BY doc_id, n"""
+
+ARCHIVE_ROUND_TRIP = """
+    WITH payloads AS (
+        SELECT page_id, coalesce(html, '') AS payload, unhex(sha1(payload))::BIT::VARCHAR AS bits
+        FROM pages),
+    stored AS (SELECT *, max(page_id) OVER (PARTITION BY payload) AS response FROM payloads)
+    SELECT page_id, strlen(payload) AS payload_bytes,
+           array_to_string(list_transform(range(32), lambda i: 'ABCDEFGHIJKLMNOPQRSTUVWXYZ234567'[
+               1 + ('0b' || substr(bits, 5 * i + 1, 5))::INTEGER]), '') AS payload_digest,
+           if(page_id = response, 'response', 'revisit') AS record_type,
+           nullif(response, page_id) AS refers_to
+    FROM stored"""

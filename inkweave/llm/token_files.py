@@ -11,13 +11,11 @@ The folder may be on any file system that both Spark and Arrow can reach.
 from __future__ import annotations
 
 import itertools
-import re
 import uuid
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +23,7 @@ from pyspark.sql import functions as F
 from inkweave.llm.batches import as_lists, flags, slices, starts_of, text_slices
 from inkweave.llm.corpus import whole_text
 from inkweave.llm.simple8b import FileReader, FileWriter
-from inkweave.plans.filesystem import Location
+from inkweave.plans.filesystem import Location, arrow_location
 from inkweave.plans.parallelism import tasks_for
 from inkweave.plans.ranking import offsets
 from inkweave.plans.staging import stage
@@ -41,17 +39,10 @@ Encoded = Iterator[tuple[pa.Array, pa.ListArray]]
 """Runs of documents: their ids, and their lists of token ids."""
 
 
-def _resolve(uri: str) -> tuple[FileSystem, str]:
-    """Arrow's view of a location that Hadoop has qualified, and so has not percent-encoded."""
-    root, path = re.fullmatch(r"([^:/]+:(?://[^/]*)?)(.*)", uri, re.DOTALL).groups()
-    file_system, base = FileSystem.from_uri(re.sub("^s3[an]:", "s3:", root) + "/")
-    return file_system, base.rstrip("/") + path
-
-
 def _write_files(encoded: Encoded, folder: str, file_tokens: int) -> Iterator[pa.RecordBatch]:
     task, attempt = TaskContext.get().partitionId(), uuid.uuid4().hex[:12]
     for number, first_run in enumerate(encoded):
-        file_system, base = _resolve(folder)
+        file_system, base = arrow_location(folder)
         file_system.create_dir(f"{base}/tokens")
         name = f"tokens/{task:07d}-{number:05d}-{attempt}.s8b"
         with file_system.open_output_stream(f"{base}/{name}") as sink:
@@ -131,7 +122,7 @@ def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _read_file(folder: str, name: str, start: int) -> Iterator[pa.RecordBatch]:
-    file_system, base = _resolve(folder)
+    file_system, base = arrow_location(folder)
     with file_system.open_input_file(f"{base}/{name}") as source:
         reader = FileReader(source)
         doc_ids, has_id, sizes = reader.documents.T

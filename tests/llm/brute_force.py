@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import html
 import math
+import os
 import re
 import string
 import struct
@@ -12,6 +13,7 @@ import zlib
 from collections import Counter, defaultdict
 from functools import cache
 from hashlib import sha256
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -131,3 +133,86 @@ def duplicate_groups(texts):
                 low, high = sorted((root(doc_id), root(other)))
                 parents[high] = low
     return sorted((d, len(sets[d]), root(d), root(d) == d) for d in sets)
+
+
+def cheapest_repair(turns, rerole=2, delete=3, insert=2, truncated=1):
+    """`(cost, audit, repaired turns)` for `(role, text, fault)`, by trying each edit at each step."""
+
+    def may_begin(initials):
+        return re.fullmatch("s?(ua)*u?", initials)
+
+    @cache
+    def best(place, initials, n_inserted):
+        options = []
+
+        def consider(letter, cost, step, *added):
+            spoken = initials + "".join(role[:1] or "?" for role, _ in added)
+            if may_begin(spoken):
+                shorter = re.sub("(ua)+", "ua", spoken)
+                rest = best(place + step, shorter, 0 if step else n_inserted + 1)
+                options.append((cost + rest[0], letter + rest[1], added + rest[2]))
+
+        if place == len(turns) and re.fullmatch("(s?(ua)+)?", initials):
+            return 0, "", ()
+        for role in ("user", "assistant") * (n_inserted < 4):
+            consider("I", insert, 0, (role, ""))
+        for role, text, fault in turns[place : place + 1]:
+            consider("D", delete, 1)
+            if fault not in ("blank", "duplicate"):
+                penalty = truncated * (fault == "truncated")
+                consider("K", penalty, 1, (role, text))
+                for other in ("user", "assistant"):
+                    consider("R", rerole + penalty, 1, (other, text))
+        return min(options, default=(math.inf, "", ()))
+
+    for place in reversed(range(len(turns))):
+        for initials in ("", "s", "u", "su", "ua", "sua"):
+            best(place, initials, 0)
+    return best(0, "", 0)
+
+
+def conversation_repair(rows):
+    """The report's figures and the repaired turns, for one conversation's `(turn, role, text)`."""
+    rows = sorted((turn is not None, turn, role or "", text or "") for turn, role, text in rows)
+    turns, seen = [], set()
+    for *_, role, text in rows:
+        if not words_of(text):
+            fault = "blank"
+        elif (role, text) in seen:
+            fault = "duplicate"
+        else:
+            fault = None if words_of(text)[-1][-1] in ".!?" else "truncated"
+        turns.append((role, text, fault))
+        seen.add((role, text))
+    numbers = {row[1] for row in rows} - {None}
+    gaps = max(numbers) - min(numbers) + 1 - len(numbers) if numbers else 0
+    faults = [sum(t[2] == fault for t in turns) for fault in ("blank", "duplicate", "truncated")]
+    illegal = sum(a[0][:1] + b[0][:1] not in ("su", "ua", "au") for a, b in pairwise(turns))
+    cost, audit, repaired = cheapest_repair(turns)
+    digest = sha256("\n".join(map(":".join, repaired)).encode()).hexdigest()
+    return (gaps, *faults, illegal, cost, audit, digest), repaired
+
+
+def one_edit_apart(word, other):
+    longer, shorter = sorted((word, other), key=len, reverse=True)
+    if len(longer) == len(shorter):
+        return sum(a != b for a, b in zip(longer, shorter, strict=True)) == 1
+    place = len(os.path.commonprefix([longer, shorter]))
+    return longer[:place] + longer[place + 1 :] == shorter
+
+
+def spelling_groups(counts):
+    """`(word, form, root, n, n_near, form_n)`, by comparing all words of a mapping to counts."""
+    near = {word: [other for other in counts if one_edit_apart(word, other)] for word in counts}
+    forms = {}
+    for word, others in near.items():
+        best = min(others, key=lambda other: (-counts[other], other), default=None)
+        forms[word] = best if best is not None and counts[best] >= 10 * counts[word] else None
+
+    def root(word):
+        return word if forms[word] is None else root(forms[word])
+
+    return [
+        (word, forms[word], root(word), n, len(near[word]), counts.get(forms[word]))
+        for word, n in sorted(counts.items())
+    ]
