@@ -7,7 +7,6 @@ all products with it are joins. Only a square matrix of the space's own size is
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -24,7 +23,7 @@ from inkweave.plans.joins import lookup
 from inkweave.plans.parallelism import together
 from inkweave.plans.ranking import by_score, top_k
 from inkweave.plans.staging import Relay, stage, stage_with_totals
-from inkweave.plans.tiles import dealt, map_tiles
+from inkweave.plans.tiles import hashed_parts, map_tiles
 
 TILE_DOCUMENTS = 16_384
 TILE_QUERIES = 16_384
@@ -134,14 +133,11 @@ def semantic_hits(
         lambda: space.project(space.units, "doc_id"),
         lambda: space.project(vectors, "query_id"),
     )
-    n_shards = max(1, math.ceil(n_documents / TILE_DOCUMENTS))
-    n_blocks = max(1, math.ceil(n_queries / TILE_QUERIES))
     scores = map_tiles(
-        dealt(documents, "doc_id", n_shards, "shard"),
-        n_shards,
-        dealt(targets, "query_id", n_blocks, "block"),
-        n_blocks,
-        lambda shard, block: _closest_in_tile(shard, block, k),
+        queries.sparkSession,
+        hashed_parts(documents, "doc_id", n_documents, TILE_DOCUMENTS),
+        hashed_parts(targets, "query_id", n_queries, TILE_QUERIES),
+        lambda shards, block: (_closest_in_tile(shard, block, k) for shard in shards),
         f"query_id {targets.dtypes[0][1]}, doc_id {documents.dtypes[0][1]}, score double",
     ).where("round(score, 6) > 0")
     hits = stage(top_k(scores, ["query_id"], [by_score("score"), "doc_id"], k))

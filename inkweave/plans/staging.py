@@ -48,13 +48,19 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/inkweave/{label}-{uuid.uuid4().hex}"
 
 
-def stage(frame: DataFrame, reader: SparkSession | None = None) -> DataFrame:
-    """Write `frame` to the shared folder and return it as read back, by `reader` if given."""
-    spark = reader or frame.sparkSession
+def staging_folder(spark: SparkSession) -> str:
+    """A new folder that lasts as long as the enclosing `temporary_stages`, if there is one."""
     folder = new_folder(spark, "stage")
     scope = _staged_in_scope.get()
     if scope is not None:
         scope.append(folder)
+    return folder
+
+
+def stage(frame: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+    """Write `frame` to the shared folder and return it as read back, by `reader` if given."""
+    spark = reader or frame.sparkSession
+    folder = staging_folder(spark)
     frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(folder)
     return spark.read.schema(frame.schema).parquet(folder)
 

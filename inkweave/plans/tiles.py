@@ -1,15 +1,24 @@
-"""Comparing a batch of queries with a whole table, tile by tile, without broadcasting either."""
+"""Comparing a batch of queries with a whole table, tile by tile, without copying either.
+
+Both sides are written once to the shared folder, in numbered parts. A task is told only which tiles
+are its own and reads their parts from there, so the shuffle grows with the sum of the two sides.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from itertools import chain
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSelector
+from pyspark.sql import DataFrame, SparkSession
 
+from inkweave.plans.filesystem import Location, arrow_location
 from inkweave.plans.parallelism import tasks_for
+from inkweave.plans.staging import staging_folder
 
 
 def dealt(rows: DataFrame, key: str, n_hands: int, name: str) -> DataFrame:
@@ -17,25 +26,60 @@ def dealt(rows: DataFrame, key: str, n_hands: int, name: str) -> DataFrame:
     return rows.selectExpr(f"int(pmod(xxhash64({key}), {n_hands})) AS {name}", "*")
 
 
+@dataclass(frozen=True)
+class Parts:
+    """A staged table in `n` parts, any of which any task can read through Arrow."""
+
+    folder: str
+    n: int
+
+    def read(self, number: int) -> pa.Table | None:
+        """The rows of one part, or None if it has none."""
+        file_system, path = arrow_location(f"{self.folder}/part={number}")
+        files = file_system.get_file_info(FileSelector(path, allow_not_found=True))
+        tables = []
+        for name in sorted(file.path for file in files if file.extension == "parquet"):
+            with file_system.open_input_file(name) as source:
+                tables.append(pq.ParquetFile(source).read(use_threads=False))
+        return pa.concat_tables(tables) if tables else None
+
+
+def numbered_parts(rows: DataFrame, number: str, n: int) -> Parts:
+    """Stage `rows` by their column `number`, which is below `n`."""
+    spark = rows.sparkSession
+    folder = staging_folder(spark)
+    gathered = rows.repartition(tasks_for(spark, n, 1), number)
+    gathered.withColumnRenamed(number, "part").write.partitionBy("part").parquet(folder)
+    return Parts(Location(spark, folder).uri(), n)
+
+
+def hashed_parts(rows: DataFrame, key: str, n_rows: int, part_rows: int) -> Parts:
+    """Stage `n_rows` rows in parts of about `part_rows`, by a hash of `key`."""
+    n = max(1, math.ceil(n_rows / part_rows))
+    return numbered_parts(dealt(rows, key, n, "_hand"), "_hand", n)
+
+
 def map_tiles(
-    rows: DataFrame,
-    n_shards: int,
-    queries: DataFrame,
-    n_blocks: int,
-    answer: Callable[[pa.Table, pa.Table], pa.Table],
+    spark: SparkSession,
+    shards: Parts,
+    blocks: Parts,
+    answer: Callable[[Iterator[pa.Table], pa.Table], Iterator[pa.Table]],
     schema: str,
 ) -> DataFrame:
-    """Call `answer` on each `shard` of `rows` with each `block` of `queries`; none is empty."""
-    columns = to_arrow_schema(StructType.fromDDL(schema))
-
-    def answer_tile(shard: pa.Table, block: pa.Table) -> pa.Table:
-        return answer(shard, block) if len(shard) and len(block) else columns.empty_table()
-
-    n_tasks = tasks_for(rows.sparkSession, n_shards * n_blocks, 1)
-    shards, blocks = (
-        side.selectExpr("*", f"explode(sequence(0, {n - 1})) AS {other}")
-        .repartition(n_tasks, "shard", "block")
-        .groupBy("shard", "block")
-        for side, other, n in ((rows, "block", n_blocks), (queries, "shard", n_shards))
-    )
-    return shards.cogroup(blocks).applyInArrow(answer_tile, schema)
+    """Let each block meet each shard, by calls of `answer` with some shards and one block.
+
+    No part that is given is empty. There are only about as many calls as parts, so a result that
+    is cut to the best rows of each task does not grow with the number of tiles either.
+    """
+    n_turns = min(shards.n, math.ceil(tasks_for(spark, shards.n + blocks.n, 1) / blocks.n))
+
+    def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for call in chain.from_iterable(batch["id"].to_pylist() for batch in batches):
+            number, turn = divmod(call, n_turns)
+            if block := blocks.read(number):
+                met = filter(None, map(shards.read, range(turn, shards.n, n_turns)))
+                for rows in answer(met, block):
+                    yield from rows.to_batches()
+
+    n_calls = blocks.n * n_turns
+    return spark.range(0, n_calls, 1, n_calls).mapInArrow(per_task, schema)

@@ -4,6 +4,7 @@ from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
+import pyarrow as pa
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from inkweave.plans.changes import rows_around
 from inkweave.plans.parallelism import spread, spread_groups, together
 from inkweave.plans.ranking import number_rows, offsets, top_k, totals_before
 from inkweave.plans.staging import Relay, shared_folder, stage, stage_with_totals, temporary_stages
+from inkweave.plans.tiles import hashed_parts, map_tiles
 from tests.comparison import rows_of
 
 
@@ -153,3 +155,15 @@ def test_a_late_row_does_not_bring_back_the_history_since(spark, table):
     needed = rows_around(history, table("slot bigint", (3,), (998,), (999,)), "slot")
     assert rows_of(needed) == [(3,), (998,), (999,)]
     assert rows_of(rows_around(history, table("slot bigint"), "slot")) == []
+
+
+def test_every_tile_is_met_once_in_about_as_many_calls_as_there_are_parts(spark):
+    def meet(shards, block):
+        ids = [i for shard in shards for i in shard["id"].to_pylist()]
+        yield pa.table({"pairs": [[100 * q + i for q in block["id"].to_pylist() for i in ids]]})
+
+    shards, blocks = (hashed_parts(spark.range(n), "id", n, 2) for n in (60, 40))
+    calls = map_tiles(spark, shards, blocks, meet, "pairs array<bigint>").collect()
+    pairs = sorted(pair for call in calls for pair in call.pairs)
+    assert pairs == [100 * q + i for q in range(40) for i in range(60)]
+    assert len(calls) <= 2 * (shards.n + blocks.n)
