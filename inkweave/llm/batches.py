@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import wraps
 from itertools import pairwise
 from typing import Any, TypeVar
 
@@ -65,6 +66,26 @@ def once_per_worker(
     return get
 
 
+def remembered(max_results: int) -> Callable[[Callable[..., Built]], Callable[..., Built]]:
+    """Cache a function's results, starting afresh when full. Unlike `lru_cache`, this can travel
+    to a worker that does not have the package."""
+
+    def decorate(compute: Callable[..., Built]) -> Callable[..., Built]:
+        results: dict[tuple, Built] = {}
+
+        @wraps(compute)
+        def cached(*arguments: Any) -> Built:
+            if (result := results.get(arguments)) is None:
+                if len(results) >= max_results:
+                    results.clear()
+                result = results[arguments] = compute(*arguments)
+            return result
+
+        return cached
+
+    return decorate
+
+
 def starts_of(counts: np.ndarray) -> np.ndarray:
     """Where each of consecutive runs of `counts` items starts, followed by their total."""
     return np.concatenate(([0], np.cumsum(counts, dtype=np.int64)))

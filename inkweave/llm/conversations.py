@@ -98,7 +98,7 @@ def _segments(rows: DataFrame, segment_bytes: int) -> DataFrame:
 
 
 def _with_far_duplicates(parts: DataFrame) -> DataFrame:
-    """`(conv_id, segment, initials, faults, last_turn)`, with repeats of earlier segments marked."""
+    """`(conv_id, segment, initials, faults, last_turn)`, with repeats across segments marked."""
     turns = parts.selectExpr(
         "conv_id",
         "segment",
@@ -229,7 +229,7 @@ def _edited(segments: DataFrame, costs: Costs) -> DataFrame:
         )
         return as_struct(audit=pa.array(audits), cost=np.array(prices), t=as_lists(turns, counts))
 
-    returns = "audit string, cost bigint, t array<struct<edit: string, speaker: string, place: int>>"
+    returns = "audit string, cost bigint, t array<struct<edit string, speaker string, place int>>"
     edits = F.arrow_udf(edit, returns)("initials", "faults", F.col("entry")[0], "ahead")
     repaired = f"""transform(edits.t, (t, i) -> named_struct(
         'turn', entry[1] + i,
@@ -273,7 +273,9 @@ class Repairs:
     parts: DataFrame
 
     @classmethod
-    def of(cls, rows: DataFrame, costs: Costs = Costs(), segment_bytes: int = SLICE_BYTES) -> Repairs:
+    def of(
+        cls, rows: DataFrame, costs: Costs = Costs(), segment_bytes: int = SLICE_BYTES
+    ) -> Repairs:
         """Repair rows `(conv_id, turn, role, text)`; further columns are ignored.
 
         A turn's fault is the first of these: blank, without anything but white space; duplicate,
@@ -305,8 +307,8 @@ class Repairs:
 
         `gaps` counts the missing turn numbers; `blank`, `duplicate` and `truncated` the faults;
         `illegal` the neighbours other than system-user, user-assistant and assistant-user. `audit`
-        has the initial of each edit: Keep, Rerole, Delete or Insert. `repaired_sha256` is the digest
-        of the repaired lines `role:text`, which by its nature is fed in order by one task.
+        has the initial of each edit: Keep, Rerole, Delete or Insert. `repaired_sha256` is the
+        digest of the repaired lines `role:text`, which by its nature is fed in order by one task.
         """
         transcript = r"array_join(transform(repaired, t -> concat(t.role, ':', t.text)), '\n')"
         spoken = self.parts.where("size(repaired) > 0")

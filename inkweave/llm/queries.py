@@ -109,7 +109,7 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write all pages as WARC records, equal payloads once, and read back what each record holds."""
+    """Write all pages as WARC records, equal payloads once, and read back what each holds."""
     folder = new_folder(spark, "archives")
     write_archives(read_table(spark, data_dir, "pages"), folder)
     captures = Archives.read(spark, folder).captures()

@@ -21,14 +21,15 @@ DOMINANCE = 10
 
 
 def word_occurrences(documents: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
-    """`(doc_id, word)` for each whole run of `min_length` or more Latin-1 letters, with A-Z lowered.
+    """`(doc_id, word)` for each whole run of `min_length` or more Latin-1 letters, A-Z lowered.
 
     A null or empty text has none, and repeated rows count each time.
     """
     lowered = f"translate(run, '{ascii_uppercase}', '{ascii_lowercase}')"
+    runs = matches_of("text", f"{LETTER}{{{int(min_length)},}}+")
     return (
         spread(documents.select("doc_id", whole_text().alias("text")))
-        .selectExpr("doc_id", f"explode({matches_of('text', f'{LETTER}{{{min_length},}}+')}) AS run")
+        .selectExpr("doc_id", f"explode({runs}) AS run")
         .selectExpr("doc_id", f"if(octet_length(run) = length(run), lower(run), {lowered}) AS word")
     )
 

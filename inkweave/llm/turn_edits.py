@@ -10,11 +10,13 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from functools import lru_cache, reduce
+from functools import reduce
 from itertools import groupby
 from operator import add
 from typing import NamedTuple
 
+from inkweave.llm.batches import remembered
+
 STATES = START, AFTER_SYSTEM, AFTER_USER, AFTER_ASSISTANT = range(4)
 # By state: who speaks next, and the state after that turn.
 NEXT_ROLE = ("user", "user", "assistant", "user")
@@ -60,7 +62,7 @@ def _product(first: Matrix, second: Matrix) -> Matrix:
     return tuple(_apply(columns, row) for row in first)
 
 
-@lru_cache(CACHE_ENTRIES)
+@remembered(CACHE_ENTRIES)
 def _joined(first: Matrix, second: Matrix) -> Matrix:
     """The product less its least entry. Choices depend only on differences, and those recur."""
     product = _product(first, second)
@@ -68,7 +70,7 @@ def _joined(first: Matrix, second: Matrix) -> Matrix:
     return tuple(tuple(cost - least for cost in row) for row in product)
 
 
-@lru_cache(CACHE_ENTRIES)
+@remembered(CACHE_ENTRIES)
 def ahead_of(matrix: Matrix, ahead: Vector) -> Vector:
     """The relative cost still to pay from each state before `matrix`, given that after it."""
     costs = _apply(matrix, ahead)
@@ -110,7 +112,7 @@ def _steps(costs: Costs, symbol: Symbol, state: int) -> Iterator[Edits]:
         inserted = _in_sequence(inserted, _insertion(costs, inserted.state))
 
 
-@lru_cache(CACHE_ENTRIES)
+@remembered(CACHE_ENTRIES)
 def _power(costs: Costs, symbol: Symbol, level: int) -> Matrix:
     """The transition over `2 ** level` equal symbols."""
     if level:
@@ -123,7 +125,7 @@ def _power(costs: Costs, symbol: Symbol, level: int) -> Matrix:
     )
 
 
-@lru_cache(CACHE_ENTRIES)
+@remembered(CACHE_ENTRIES)
 def _unrolled(costs: Costs, symbol: Symbol, level: int, state: int, ahead: Vector) -> Edits:
     """The best edits of `2 ** level` equal symbols; of equally cheap ones, the first as text."""
     if not level:

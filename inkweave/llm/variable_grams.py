@@ -136,7 +136,7 @@ class GramDictionary:
         grams, letters = self.decompose(spelling), pa.array(list(spelling.text))
         own_grams = np.searchsorted(grams.starts, spelling.bounds)
         owners = np.arange(len(words)).repeat(np.diff(own_grams))
-        # An edit keeps the distance of earlier grams from the start, and of later ones from the end.
+        # After an edit, earlier grams are as far from the start, and later ones from the end.
         leading = _running_sums(grams, grams.starts - spelling.bounds[owners])
         trailing = _running_sums(grams, grams.starts - spelling.ends[owners])
         for is_shorter in (False, True):

@@ -43,7 +43,9 @@ BYTES_PER_ROW = 256
 NO_ADDRESS = "about:blank"
 UNPRINTABLE = re.compile(r"[\x00-\x20\x7f]")
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-HTTP_HEADER = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+HTTP_HEADER = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 MANIFEST = "file string, n_bytes bigint, n_records bigint"
 # The fields that the index keeps, by its column names.
 INDEXED = {
@@ -70,11 +72,12 @@ def _record_id(page_id: int | None, identity: str) -> str:
 
 def _page_record(page: Row, date: str, compress: bool) -> bytes:
     payload, original = page["payload"], page["original"]
+    address = UNPRINTABLE.sub(lambda found: f"%{ord(found[0]):02X}", page["url"] or NO_ADDRESS)
     fields = {
         "WARC-Type": "response" if original is None else "revisit",
         "WARC-Record-ID": _record_id(page["page_id"], page["identity"]),
         "WARC-Date": date,
-        "WARC-Target-URI": UNPRINTABLE.sub(lambda c: f"%{ord(c[0]):02X}", page["url"] or NO_ADDRESS),
+        "WARC-Target-URI": address,
         "WARC-Page-ID": page["page_id"],
         "WARC-Payload-Digest": sha1_field(payload),
         "Content-Type": "application/http; msgtype=response",
@@ -128,8 +131,8 @@ def write_archives(
 ) -> DataFrame:
     """Write one record per row `(page_id, url, html)`, and return the manifest.
 
-    Of pages with equal payloads, by SHA-256, of at least `min_revisit_bytes`, that with the greatest
-    id is a `response` and the others are `revisit` records that refer to it. Repeated rows are all
+    Of pages with equal payloads, by SHA-256, of at least `min_revisit_bytes`, that with the
+    greatest id is a `response` and the others are `revisit` records of it. Repeated rows are all
     written, with one record id, and a null id counts as the smallest. A null `html` is an empty
     payload. A null or empty URL becomes `about:blank`, and spaces and control characters in a URL
     are percent-encoded. An empty table gives no file. A folder that has a manifest is refused.
@@ -234,11 +237,11 @@ class Archives:
                 from_arrow_schema(ENTRIES),
             )
         )
-        earlier = "PARTITION BY file ORDER BY split ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+        earlier = "ORDER BY split ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
         overlaps = stage(
             found.groupBy("file", "split")
             .agg(F.expr("max(end) FILTER (WHERE reason IS NULL) AS reach"))
-            .selectExpr("file", "split", f"max(reach) OVER ({earlier}) AS taken")
+            .selectExpr("file", "split", f"max(reach) OVER (PARTITION BY file {earlier}) AS taken")
             .where("taken > split")
         )
         return cls(lookup(found, overlaps, ["file", "split"], "left").fillna(0, "taken"))
@@ -292,7 +295,9 @@ class Archives:
         )
         declared = F.upper(F.substring_index("declared_digest", ":", -1))
         revisits = (
-            lookup(self.records().where("record_type = 'revisit'"), originals, "original_id", "left")
+            self.records()
+            .where("record_type = 'revisit'")
+            .transform(lookup, originals, "original_id", "left")
             .select(*own, "declared_digest", "original.*")
             .withColumn("payload_digest", F.coalesce("payload_digest", declared))
             .drop("declared_digest")

@@ -3,6 +3,7 @@
 from collections import defaultdict
 from hashlib import sha256
 from random import Random
+from unittest.mock import Mock
 
 import pytest
 from hypothesis import given, settings
@@ -17,7 +18,7 @@ from tests.llm.conftest import ODD_TEXTS, with_clashes
 
 TURNS = "conv_id bigint, turn bigint, role string, text string"
 FAULTS = {"-": None, "b": "blank", "d": "duplicate", "t": "truncated"}
-RUNS = st.tuples(st.sampled_from("suua?a"), st.sampled_from("---tbd"), st.sampled_from([1, 1, 2, 7]))
+RUNS = st.tuples(*map(st.sampled_from, ("suua?a", "---tbd", [1, 1, 2, 7])))
 
 
 def random_turns(seed, conv_id, n):
@@ -55,11 +56,11 @@ def test_runs_get_the_edits_that_a_search_turn_by_turn_finds(runs, costs):
     assert edits[:3] == (audit, "".join(role[0] for role, _ in repaired), cost)
 
 
-def test_a_run_of_a_million_turns_takes_few_steps():
-    turn_edits._unrolled.cache_clear()
+def test_a_run_of_a_million_turns_takes_few_steps(monkeypatch):
+    monkeypatch.setattr(turn_edits, "_unrolled", unrolled := Mock(wraps=turn_edits._unrolled))
     edits = cheapest_edits(Costs(), "u" * 10**6, "-" * 10**6)
     assert (edits.audit, edits.cost) == ("KR" * 500_000, 10**6)
-    assert turn_edits._unrolled.cache_info().misses < 100
+    assert unrolled.call_count < 200
 
 
 def test_worked_example(table):
@@ -72,8 +73,8 @@ def test_worked_example(table):
         (3, None, "user", " \n"),
     ]
     repairs = Repairs.of(table(TURNS, *rows))
-    transcripts = "system:Be brief.\nuser:Hello?\nassistant:Yes, I hear", "user:\nassistant:Done! ", ""
-    digests = [sha256(text.encode()).hexdigest() for text in transcripts]
+    texts = "system:Be brief.\nuser:Hello?\nassistant:Yes, I hear", "user:\nassistant:Done! ", ""
+    digests = [sha256(text.encode()).hexdigest() for text in texts]
     assert rows_of(repairs.report()) == [
         (1, 2, 0, 1, 1, 2, 6, "KKDR", digests[0]),
         (2, 0, 0, 0, 0, 0, 2, "IK", digests[1]),

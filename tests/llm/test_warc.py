@@ -49,7 +49,8 @@ def test_a_file_is_standard_gzip_and_warc(table, tmp_path):
     version, *lines = header.decode().split("\r\n")
     fields = dict(line.split(": ") for line in lines)
     assert version == "WARC/1.1" and fields["WARC-Target-URI"] == "http://a/b%20c%0D%0A"
-    assert block.startswith(b"HTTP/1.1 200 OK\r\n") and block.endswith("\r\n\r\n<p>é\r\n\r\n".encode())
+    assert block.startswith(b"HTTP/1.1 200 OK\r\n")
+    assert block.endswith("\r\n\r\n<p>é\r\n\r\n".encode())
     assert int(fields["Content-Length"]) == len(block) - 4
     assert fields["WARC-Block-Digest"] == f"sha1:{digest(block[:-4])}"
     with pytest.raises(FileExistsError):
@@ -153,8 +154,9 @@ def test_archives_of_other_tools(spark, tmp_path):
     sound, wrong = (f"WARC-Payload-Digest: sha256:{value}\r\n" for value in digests)
     http = "Content-Type: application/http\r\n"
     whole = foreign("warcinfo", "a: b") + foreign("response", "HTTP/1.0 200\n\nHi", http + sound)
+    whole += foreign("response", "Ho")
     (tmp_path / "in").mkdir()
-    (tmp_path / "in" / "one member.gz").write_bytes(gzip.compress(whole + foreign("response", "Ho")))
+    (tmp_path / "in" / "one member.gz").write_bytes(gzip.compress(whole))
     (tmp_path / "in" / "wrong").write_bytes(foreign("response", "Hi", wrong))
     (tmp_path / "in" / "empty").touch()
     pages = jobs.salvage_archives(spark, tmp_path / "in", tmp_path / "out")
