@@ -4,7 +4,8 @@ Vectors are hashed into shards of bounded size. Within a shard, the postings of
 cut into segments of equal quantised impact. A block of queries reads the segments from the greatest
 impact down (Anh and Moffat, 2006). What is unread of a vector, rounding included, can move its
 score by no more than the Cauchy-Schwarz bound. A query stops once that proves that only a few
-vectors can still be among its best, and those are rescored exactly.
+vectors can still be among its best, and those are rescored exactly. The score that it must
+beat is passed on to the next shard of the same task.
 """
 
 from __future__ import annotations
@@ -21,8 +22,8 @@ from pyspark.sql import functions as F
 from inkweave.llm.batches import as_lists, starts_of
 from inkweave.plans.parallelism import tasks_for
 from inkweave.plans.ranking import top_k
-from inkweave.plans.staging import stage, stage_with_totals
-from inkweave.plans.tiles import dealt, map_tiles
+from inkweave.plans.staging import stage_with_totals
+from inkweave.plans.tiles import Parts, dealt, hashed_parts, map_tiles, numbered_parts
 
 SHARD_VECTORS = 8192
 BLOCK_QUERIES = 4096
@@ -33,6 +34,7 @@ RESCORED_SHARE = 1 / 16
 # Widens the bounds by more than floating-point rounding can have moved them.
 SAFETY = 1e-9
 MAX_SQUARED_LENGTH = 2.0**62
+BEST_FIRST = [("query_id", "ascending"), ("score", "descending"), ("vec_id", "ascending")]
 ENTRY = (
     "shard int, vec_id bigint, vector array<bigint>, dimension int, impact bigint, slots array<int>"
 )
@@ -107,8 +109,10 @@ class Shard:
         )
         self.postings_read = 0
 
-    def _sweep(self, queries: np.ndarray, k: int) -> Iterator[tuple[int, np.ndarray]]:
-        """For each query's number, slots that provably include its `k` best, ties and all."""
+    def _sweep(
+        self, queries: np.ndarray, k: int, floors: np.ndarray
+    ) -> Iterator[tuple[int, np.ndarray]]:
+        """By query number, slots that provably include its `k` best from its floor up."""
         few = max(2 * k, RESCORED_SHARE * len(self.ids))
         unread = self.vectors.astype(float)
         lengths, query_lengths = (np.linalg.norm(side, axis=1) for side in (unread, queries))
@@ -131,19 +135,27 @@ class Shard:
             scores = np.ascontiguousarray(sums.T)
             assured = scores - doubt
             assured.partition(-k, axis=1)
-            possible = np.add(scores, doubt, out=doubt) >= assured[:, [-k]]
+            needed = np.maximum(assured[:, -k], floors[active])
+            possible = np.add(scores, doubt, out=doubt) >= needed[:, None]
             proven = (possible.sum(axis=1) <= few) | (place == len(self.segments))
             yield from zip(active[proven], map(np.flatnonzero, possible[proven]), strict=True)
             active = active[~proven]
             weights, sums = (np.compress(~proven, array, axis=1) for array in (weights, sums))
 
-    def best(self, queries: pa.Table, k: int, skip_own: bool) -> pa.Table:
-        """`(query_id, vec_id, score)`: each query's `k` best vectors of this shard."""
+    def best(
+        self, queries: pa.Table, k: int, skip_own: bool, floors: np.ndarray | None = None
+    ) -> pa.Table:
+        """`(query_id, vec_id, score)`: each query's `k` best vectors of this shard.
+
+        Those below its entry of `floors`, which is in the order of the ids, may be left out.
+        """
         query_ids, matrix = _matrix(queries, self.vectors.shape[1])
+        floors = np.full(len(matrix), -np.inf) if floors is None else floors
         wanted = min(k + skip_own, len(self.ids))
         hits = []
         for first in range(0, len(matrix), QUERIES_PER_SWEEP):
-            for number, slots in self._sweep(matrix[first : first + QUERIES_PER_SWEEP], wanted):
+            part = slice(first, first + QUERIES_PER_SWEEP)
+            for number, slots in self._sweep(matrix[part], wanted, floors[part]):
                 query_id = query_ids[first + number]
                 slots = slots[self.ids[slots] != query_id] if skip_own else slots
                 scores = self.vectors[slots] @ matrix[first + number]
@@ -152,12 +164,27 @@ class Shard:
         return pa.table(list(np.concatenate(hits, axis=1)), ["query_id", "vec_id", "score"])
 
 
+def _best_of_shards(
+    shards: Iterator[pa.Table], queries: pa.Table, k: int, skip_own: bool
+) -> Iterator[pa.Table]:
+    query_ids, kept = np.sort(queries["vec_id"].to_numpy()), []
+    floors = np.full(len(queries), -np.inf)
+    for entries in shards:
+        hits = pa.concat_tables([*kept, Shard(entries).best(queries, k, skip_own, floors)])
+        hits = hits.sort_by(BEST_FIRST)
+        asked = hits["query_id"].to_numpy()
+        places = np.arange(len(asked)) - np.searchsorted(asked, asked)
+        last = places == k - 1
+        floors[np.searchsorted(query_ids, asked[last])] = hits["score"].to_numpy()[last]
+        kept = [hits.filter(places < k)]
+    yield from kept
+
+
 @dataclass(frozen=True)
 class ImpactIndex:
-    """`entries` holds each shard's vectors `(vec_id, vector)` and `(dimension, impact, slots)`."""
+    """Each shard holds vectors `(vec_id, vector)` and segments `(dimension, impact, slots)`."""
 
-    entries: DataFrame
-    n_shards: int
+    shards: Parts
 
     @classmethod
     def build(cls, vectors: DataFrame, shard_vectors: int = SHARD_VECTORS) -> ImpactIndex:
@@ -170,7 +197,7 @@ class ImpactIndex:
             .groupBy("shard")
             .applyInArrow(_index_shard, ENTRY)
         )
-        return cls(stage(entries), n_shards)
+        return cls(numbered_parts(entries, "shard", n_shards))
 
     def search(
         self,
@@ -183,19 +210,17 @@ class ImpactIndex:
 
         `queries` are rows as `quantise` returns them; with `skip_own`, none finds its own id. Ties
         go to the smaller id, a query gets all vectors if there are fewer than `k`, and components
-        that a shorter vector lacks count as zero. Each block of queries meets each shard in a task
-        of bounded size, so nothing is broadcast and equal vectors make no hot key.
+        that a shorter vector lacks count as zero. A task holds one block of queries and one shard
+        at a time, so nothing is broadcast and equal vectors make no hot key.
         """
         if k < 1:
             raise ValueError("k must be at least 1")
         queries, size = stage_with_totals(queries, n="count(*)")
-        n_blocks = max(1, math.ceil(size["n"] / block_queries))
         hits = map_tiles(
-            self.entries,
-            self.n_shards,
-            dealt(queries, "vec_id", n_blocks, "block"),
-            n_blocks,
-            lambda entries, block: Shard(entries).best(block, k, skip_own),
+            queries.sparkSession,
+            self.shards,
+            hashed_parts(queries, "vec_id", size["n"], block_queries),
+            lambda shards, block: _best_of_shards(shards, block, k, skip_own),
             "query_id bigint, vec_id bigint, score bigint",
         )
         return top_k(hits, ["query_id"], [F.desc("score"), "vec_id"], k).selectExpr(

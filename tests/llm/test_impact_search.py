@@ -35,12 +35,22 @@ def test_many_tiles_ties_and_rounded_impacts_stay_exact(table, spread):
 def test_a_search_stops_early_where_a_few_impacts_decide(table):
     matrix = np.random.default_rng(2).exponential(0.3, (2000, 16)) ** 3
     vectors = quantise(table(EMBEDDINGS, *enumerate(matrix.clip(0.02, 0.99).tolist())))
-    shard = Shard(ImpactIndex.build(vectors).entries.toArrow())
+    shard = Shard(ImpactIndex.build(vectors).shards.read(0))
     hits = shard.best(pa.table({"vec_id": [-1], "vector": [[1] * 16]}), 3, skip_own=False)
     assert hits["score"].to_pylist() == sorted(shard.vectors.sum(axis=1), reverse=True)[:3]
     assert shard.postings_read < 0.3 * matrix.size
 
 
+def test_a_floor_from_earlier_shards_ends_a_search_sooner(table):
+    matrix = np.random.default_rng(3).normal(0, 0.2, (2000, 16))
+    index = ImpactIndex.build(quantise(table(EMBEDDINGS, *enumerate(matrix.tolist()))))
+    query = pa.table({"vec_id": [-1], "vector": [[1] * 16]})
+    plain, floored = (Shard(index.shards.read(0)) for _ in range(2))
+    scores = plain.best(query, 20, False)["score"].to_pylist()
+    assert floored.best(query, 20, False, np.array(scores[:1]))["score"][0].as_py() == scores[0]
+    assert floored.postings_read < plain.postings_read
+
+
 def test_odd_vectors(table):
     embeddings = {0: [0.5, -0.001], 1: None, 2: [None, 1.0], 3: [math.nan], 4: [-math.inf], 5: []}
     embeddings |= {6: [0.0, 0.0], 7: [1.0], 8: [-1.0, 2.0, 3.0], 9: [1.0]}
