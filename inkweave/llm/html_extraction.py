@@ -25,11 +25,12 @@ from inkweave.llm.url_filter import host_of
 from inkweave.llm.wrappers import MIN_ARTICLES, is_constant, main_texts, outline, sightings
 from inkweave.plans.joins import lookup
 from inkweave.plans.parallelism import MAX_TASKS, tasks_for
-from inkweave.plans.staging import stage
+from inkweave.plans.staging import stage, stage_with_totals
 
 COHORT_PAGES = 32
 COHORT_CHARS = 8_000_000
-PAGES_PER_TASK = 5000
+# A task gets this many pages, or fewer if they have more than `PAGE_BYTES` on average.
+PAGES_PER_TASK, PAGE_BYTES = 5000, 2048
 SHARDS_PER_TASK = 8
 ROWS_PER_BATCH = 256
 SIGHTINGS_PER_BATCH = 10_000
@@ -41,16 +42,18 @@ SIGHTINGS = pa.schema(
 Page = dict[str, object]
 
 
-def _trees(read: Callable[[str], tuple[object, Node]]) -> Column:
+def _trees(read: Callable[[str], object]) -> Column:
+    encoder = json.JSONEncoder(ensure_ascii=False, check_circular=False, separators=(",", ":"))
+
     def as_json(pages: pa.Array) -> pa.Array:
-        trees = (json.dumps(read(page), ensure_ascii=False) for page in pages.to_pylist())
+        trees = (encoder.encode(read(page)) for page in pages.to_pylist())
         return pa.array(trees, pa.string())
 
     return map_texts(as_json, "string", "html").alias("tree")
 
 
 def _node(fields: list) -> Node:
-    return Node(*fields[:3], [_node(child) for child in fields[3]])
+    return Node(*fields[:3], [_node(child) for child in fields[3]], fields[4])
 
 
 def _cohorts(pages: Iterable[Page]) -> Iterator[list[Page]]:
@@ -75,9 +78,8 @@ def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[int, int]
     return groupby(rows, itemgetter("site", "salt"))
 
 
-def _take_trees(cohort: list[Page]) -> list[tuple[object, Node]]:
-    parsed = (json.loads(page.pop("tree")) for page in cohort)
-    return [(name, _node(tree)) for name, tree in parsed]
+def _take_trees(cohort: list[Page]) -> Iterator[list]:
+    return (json.loads(page.pop("tree")) for page in cohort)
 
 
 def _sight(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -85,7 +87,7 @@ def _sight(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         (*key, *sighting)
         for key, shard in _shards(batches)
         for cohort in _cohorts(shard)
-        for sighting in sightings(_take_trees(cohort))
+        for sighting in sightings((article, _node(tree)) for article, tree in _take_trees(cohort))
     )
     for batch in batched(rows, SIGHTINGS_PER_BATCH):
         yield pa.record_batch(list(zip(*batch, strict=True)), schema=SIGHTINGS)
@@ -97,7 +99,7 @@ def _constant_texts(pages: DataFrame, n_tasks: int) -> DataFrame:
     Counts are combined before they are shuffled. A host has at most `MAX_TASKS` salts.
     """
     counts = stage(
-        pages.select("site", "salt", "draw", _trees(lambda page: outline(*parse(page))))
+        pages.select("site", "salt", "draw", _trees(lambda page: outline(parse(page))))
         .repartition(n_tasks, "site", "salt")
         .sortWithinPartitions("site", "salt", "draw", "tree")
         .mapInArrow(_sight, from_arrow_schema(SIGHTINGS))
@@ -126,7 +128,7 @@ def _extract(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[p
         while (row := next(shard))["tree"] is None:
             constants[row["path"], row["constant"]] = row["n_articles"]
         for cohort in _cohorts(chain([row], shard)):
-            texts = main_texts(_take_trees(cohort), constants)
+            texts = main_texts(list(map(_node, _take_trees(cohort))), constants)
             done += ({**page, "text": text} for page, text in zip(cohort, texts, strict=True))
             if len(done) >= ROWS_PER_BATCH or sum(map(len, texts)) > COHORT_CHARS / COHORT_PAGES:
                 yield pa.RecordBatch.from_pylist(done, schema)
@@ -140,25 +142,27 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     `text` is the article's blocks in page order, one per line, and is empty if the page has none or
     is null. A page without peers is judged by its own markup and text. Pages without a host count
     as one host. Repeated rows each get a result, and copies never turn their article into template.
-    The result does not depend on the order or partitioning of the rows.
+    The result does not depend on the order or partitioning of the rows. Aligning two lists of
+    unlike siblings takes time in the product of their lengths.
     """
-    n_pages = pages.count()
     pages = pages.select(
         "page_id",
         F.make_valid_utf8(F.col("url").cast("string")).alias("url"),
         "html",
         F.xxhash64(host_of("url")).alias("site"),
     )
-    # Fewer than `MAX_TASKS` hosts can have more pages than this, which bounds the broadcast.
-    shard_pages = max(PAGES_PER_TASK // SHARDS_PER_TASK, n_pages // MAX_TASKS + 1)
-    large_sites = pages.groupBy("site").count().where(f"count > {shard_pages}")
+    load = F.expr(f"greatest(count(*), sum(octet_length(html)) DIV {PAGE_BYTES}) AS load")
+    sites, totals = stage_with_totals(pages.groupBy("site").agg(load), n="coalesce(sum(load), 0)")
+    # Fewer than `MAX_TASKS` hosts can have a greater load than this, which bounds the broadcast.
+    shard_load = max(PAGES_PER_TASK // SHARDS_PER_TASK, totals["n"] // MAX_TASKS + 1)
+    large_sites = sites.where(f"load > {shard_load}")
     draw = F.xxhash64("page_id", "url")
     result = pages.select("page_id", "url").schema.add("text", "string")
     schema = to_arrow_schema(result)
-    salt = F.pmod(draw, F.expr(f"coalesce(ceil(count / {shard_pages}), 1)"))
+    salt = F.pmod(draw, F.expr(f"coalesce(ceil(load / {shard_load}), 1)"))
     pages = pages.join(F.broadcast(large_sites), "site", "left")
     pages = pages.withColumns({"salt": salt, "draw": draw})
-    n_tasks = tasks_for(pages.sparkSession, n_pages, PAGES_PER_TASK)
+    n_tasks = tasks_for(pages.sparkSession, totals["n"], PAGES_PER_TASK)
     return (
         pages.select("site", "salt", "page_id", "url", _trees(parse))
         .unionByName(_constant_texts(pages, n_tasks), allowMissingColumns=True)

@@ -6,11 +6,14 @@ import html
 import re
 from collections import defaultdict
 from collections.abc import Iterator
+from enum import IntEnum
 from typing import NamedTuple
 
+from inkweave.llm.batches import remembered
+
 MARKUP = re.compile(
     r"<!--(?:-?>|.*?(?:-->|\Z))"
-    r"|<(script|style|title|textarea)(?=[\s/>])[^>]*+(.*?)(?:</\1\s*>|\Z)"
+    r"|<(script|style|title|textarea)(?=[\s/>])[^>]*+.*?(?:</\1\s*>|\Z)"
     r"""|<(/?)([a-z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)(?:>|\Z)"""
     r"|<[!?/][^>]*+(?:>|\Z)",
     re.IGNORECASE | re.DOTALL | re.ASCII,
@@ -21,8 +24,8 @@ INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 HUGE_REFERENCE = re.compile(r"&#[0-9]{99,};?")
 COMMENTS_HEADING = re.compile(r"(?:\d+ |reader )?comments(?: \(\d+\))?:?", re.IGNORECASE)
 NAME_PART = re.compile(r"[a-z]+")
-# From this depth on, an element within another of its tag hands its children to its parent, once
-# hidden text and furniture are gone. That bounds the height of a tree.
+# From this depth on, an element within another of its tag hands its children, and what its markup
+# says of them, to its parent. That bounds the height of a tree.
 MAX_DEPTH = 100
 
 # Kinds of HTML elements.
@@ -53,20 +56,45 @@ FURNITURE_NAMES = frozenset(
     navbar navigation newsletter notice pagination popup promo related replies share sharing sidebar
     social sponsor sponsored subscribe toolbar widget""".split()
 )
+# Those that say so also before any other word, as in `ad-leaderboard`.
+FURNITURE_PREFIXES = frozenset(
+    "ad ads advert advertisement comment comments promo sponsored".split()
+)
+COMMENT_NAMES = frozenset("comment comments replies".split())
+# Words that only give the shape or place of what is named, as in `cookie-bar`.
+LAYOUT_NAMES = frozenset(
+    """area articles bar block body bottom box button buttons container content form icons inner
+    item items left links list main panel posts right section signup slot stories text top unit wrap
+    wrapper""".split()
+)
+# Words by which a name tells what an element has or is about, as in `has-sidebar`.
+PROPERTY_NAMES = frozenset(
+    "category closed disabled enabled free has layout no open tag topic with without".split()
+)
 TEXT = "#text"
 
 
+class Doubt(IntEnum):
+    """How strongly an element's markup says that it is not part of the article."""
+
+    NONE = 0
+    HINTED = 1
+    NAMED = 2
+    COMMENTS = 3
+
+
 class Node(NamedTuple):
     """An element. A leaf has `texts`, one per block; a run of like paragraphs is one leaf.
 
     `label` is the tag, followed by a dot and the first word of the class or id if there is one.
-    Furniture, such as menus and adverts, keeps its place in the tree but has no content.
+    What looks like furniture, such as a menu or an advert, keeps its text and has a `doubt`.
     """
 
     label: str
     texts: list[str]
     link_chars: int
     children: list[Node]
+    doubt: int = Doubt.NONE
 
     @property
     def tag(self) -> str:
@@ -84,7 +112,7 @@ class Node(NamedTuple):
 class _Open(NamedTuple):
     tag: str
     label: str
-    is_furniture: bool
+    doubt: Doubt
     is_hidden: bool
     children: list[Node]
 
@@ -96,20 +124,40 @@ def _is_comment_section(node: Node) -> bool:
     return any(map(COMMENTS_HEADING.fullmatch, node.children[0].texts))
 
 
-def _wraps_article(element: _Open, node: Node) -> bool:
-    """Whether what looks like furniture, or was never closed, really holds the article."""
-    below = list(node.walk())
-    tags = {inner.tag for inner in below}
-    if "main" in tags or {"article", "h1"} <= tags:
-        return True
-    n_paragraphs = sum(len(inner.texts) for inner in below if inner.tag == "p")
-    is_wrapper = element.tag in CONTAINERS and "header" not in element.label
-    return is_wrapper and "h1" in tags and n_paragraphs > 1
+def _doubt_of_name(words: list[str]) -> Doubt:
+    """The last word of a name says what a thing is; `share-price` is a price, not a button."""
+    if FURNITURE_NAMES.isdisjoint(words):
+        return Doubt.NONE
+    head = next(word for word in reversed(words) if word not in LAYOUT_NAMES)
+    is_named = head in FURNITURE_NAMES or words[0] in FURNITURE_PREFIXES
+    if not is_named or not PROPERTY_NAMES.isdisjoint(words):
+        return Doubt.HINTED
+    return Doubt.NAMED if COMMENT_NAMES.isdisjoint(words) else Doubt.COMMENTS
+
+
+@remembered(4096)
+def _describe(tag: str, names: str) -> tuple[str, Doubt]:
+    """An element's label and doubt, from its classes, id and role."""
+    words = list(filter(None, map(NAME_PART.findall, names.split())))
+    doubt = max(map(_doubt_of_name, words), default=Doubt.NONE)
+    if tag in FURNITURE:
+        doubt = max(doubt, Doubt.NAMED)
+    elif tag in HEADINGS or tag in ("th", "thead", "tr"):
+        doubt = min(doubt, Doubt.HINTED)
+    return f"{tag}.{words[0][0]}" if words else tag, doubt
+
+
+def _is_named_after_its_heading(node: Node) -> bool:
+    """Whether `node` is a section such as `<section id=advertising><h2>Advertising</h2>`."""
+    if node.tag != "section" or not node.children or node.children[0].tag not in HEADINGS:
+        return False
+    name = node.label.partition(".")[2]
+    return any(text.lower().startswith(name) for text in node.children[0].texts)
 
 
 class _TreeBuilder:
     def __init__(self) -> None:
-        self.stack = [_Open("body", "body", False, False, [])]
+        self.stack = [_Open("body", "body", Doubt.NONE, False, [])]
         self._depths: dict[str, list[int]] = defaultdict(list)
         self._pieces: list[str] = []
         self._link_chars, self._in_link = 0, False
@@ -126,20 +174,18 @@ class _TreeBuilder:
             return
         attributes = dict(ATTRIBUTE.findall(rest.lower())) if rest else {}
         named = [attributes[key] for key in ("class", "id", "role") if key in attributes]
-        names = NAME_PART.findall(" ".join(named))
-        is_furniture = tag in FURNITURE or not FURNITURE_NAMES.isdisjoint(names)
+        label, doubt = _describe(tag, " ".join(named))
         is_hidden = tag in UNSHOWN or "hidden" in attributes
         is_hidden |= "style" in attributes and bool(INVISIBLE_STYLE.search(attributes["style"]))
         if tag in BLOCKS:
             self._end_block()
             self._end_implied(tag)
-        elif not (is_hidden := is_hidden or is_furniture) or rest.endswith("/"):
+        elif not (is_hidden := is_hidden or doubt >= Doubt.NAMED) or rest.endswith("/"):
             self._in_link |= tag == "a" and "href" in attributes
             return
-        label = f"{tag}.{names[0]}" if names else tag
         is_hidden |= self.stack[-1].is_hidden
         self._depths[tag].append(len(self.stack))
-        self.stack.append(_Open(tag, label, is_furniture, is_hidden, []))
+        self.stack.append(_Open(tag, label, doubt, is_hidden, []))
 
     def end(self, tag: str) -> None:
         if tag in BLOCKS or tag == "br":
@@ -155,9 +201,10 @@ class _TreeBuilder:
             element = self.stack.pop()
             del self._depths[element.tag][-1:]
             node = self._finished(element)
+            self._in_link &= node.doubt < Doubt.NAMED
             if self.stack and not element.is_hidden:
                 if node.children and self._innermost(element.tag) >= MAX_DEPTH:
-                    self.stack[-1].children.extend(node.children)
+                    self._hand_on(node)
                 else:
                     self._attach(node)
             if len(self.stack) == depth:
@@ -184,50 +231,49 @@ class _TreeBuilder:
     def _attach(self, node: Node) -> None:
         siblings = self.stack[-1].children
         last = siblings[-1] if siblings else None
-        if last and last.label == node.label and last.texts and node.texts and node.tag != "div":
+        is_alike = last and (last.label, last.doubt) == (node.label, node.doubt)
+        if is_alike and last.texts and node.texts and node.tag != "div":
             last.texts.extend(node.texts)
-            siblings[-1] = Node(last.label, last.texts, last.link_chars + node.link_chars, [])
+            link_chars = last.link_chars + node.link_chars
+            siblings[-1] = Node(last.label, last.texts, link_chars, [], last.doubt)
         else:
             siblings.append(node)
 
+    def _hand_on(self, node: Node) -> None:
+        parent, children = self.stack[-1], node.children
+        if node.doubt > parent.doubt:
+            children = [child._replace(doubt=max(child.doubt, node.doubt)) for child in children]
+        parent.children.extend(children)
+
     def _finished(self, element: _Open) -> Node:
         children = element.children
         if len(children) == 1 and children[0].label == TEXT:
-            node = Node(element.label, children[0].texts, children[0].link_chars, [])
-        else:
-            node = Node(element.label, [], 0, children)
-        is_furniture = element.is_furniture or bool(self.stack) and _is_comment_section(node)
-        if is_furniture and not (self._is_title(node) or _wraps_article(element, node)):
-            self._in_link = False
-            return Node(element.label, [], 0, [])
+            doubt = max(element.doubt, children[0].doubt)
+            return Node(element.label, children[0].texts, children[0].link_chars, [], doubt)
+        node = Node(element.label, [], 0, children, element.doubt)
+        if self.stack and _is_comment_section(node):
+            return node._replace(doubt=Doubt.COMMENTS)
+        if node.doubt == Doubt.NAMED and _is_named_after_its_heading(node):
+            return node._replace(doubt=Doubt.HINTED)
         return node
 
-    def _is_title(self, node: Node) -> bool:
-        """Whether `node` is the header of an article, and not that of the page."""
-        if not (self._innermost("article") or self._innermost("main")):
-            return False
-        titles = HEADINGS if node.tag == "header" else {"h1"}
-        return any(inner.tag in titles for inner in node.walk())
-
 
-def parse(page: str) -> tuple[str, Node]:
-    """A page's raw title and its tree.
+def parse(page: str) -> Node:
+    """A page's tree.
 
     Character references are decoded and white space is collapsed. `<br>` ends a block. Scripts,
     styles, comments, controls and hidden elements leave no trace. Elements that are never closed
     end with their parent, and end tags that close nothing are ignored.
     """
-    builder, title, position = _TreeBuilder(), "", 0
+    builder, position = _TreeBuilder(), 0
     for markup in MARKUP.finditer(page):
         if markup.start() > position:
             builder.text(page[position : markup.start()])
         position = markup.end()
-        raw_element, raw_text, slash, tag, rest = markup.groups()
+        _, slash, tag, rest = markup.groups()
         if tag and slash:
             builder.end(tag.lower())
         elif tag:
             builder.start(tag.lower(), rest)
-        elif raw_element and not title and raw_element.lower() == "title":
-            title = raw_text
     builder.text(page[position:])
-    return title, builder.close_to(0)
+    return builder.close_to(0)

@@ -6,18 +6,22 @@ whose text varies are content, and the region that gathers most of it is the art
 
 Slots are known across wrappers by their path, the labels that lead to them. So what the wrappers of
 a site have seen can be counted together, and all its pages are judged by the same counts.
+
+Tags and classes that suggest furniture are evidence, not verdicts. All text takes part in the
+alignment. Varying prose overrules a mere hint, and even a name if the page has no other article.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
 import numpy as np
 import xxhash
 
-from inkweave.llm.html_tree import CONTAINERS, HEADINGS, TEXT, Node
+from inkweave.llm.html_tree import CONTAINERS, HEADINGS, TEXT, Doubt, Node
 
 # Lists of siblings with more pairs than this are aligned faster by arrays, with the same result.
 MAX_PLAIN_PAIRS = 1024
@@ -31,7 +35,10 @@ DOMINANT_SHARE = 0.6
 # Content weighs this many times more beside the headline, and again in a declared article.
 EMPHASIS = 4
 MAX_LINK_SHARE = 0.7
+# Text that has this share of the prose of a page is its bulk.
+BULK_SHARE = 0.75
 RUNNING_TEXT = HEADINGS | {TEXT, "p", "pre", "blockquote"}
+DECLARING_TAGS = frozenset({"article", "main"})
 NOTICE_TAGS = frozenset({TEXT, "p", "div", "section"})
 
 
@@ -179,6 +186,40 @@ def _align_by_arrays(slots: Sequence[Slot], nodes: Sequence[Node]) -> Matching:
     return int(best[0]), pairs
 
 
+@dataclass(slots=True)
+class Holdings:
+    """What lies below a part. Prose is text that is no link or title, and content varying prose."""
+
+    tags: set[str] = field(default_factory=set)
+    varying_tags: set[str] = field(default_factory=set)
+    prose_chars: int = 0
+    content_chars: int = 0
+    n_paragraphs: int = 0
+
+    def add(self, other: Holdings) -> None:
+        """Take in the holdings of a child."""
+        self.tags |= other.tags
+        self.varying_tags |= other.varying_tags
+        self.prose_chars += other.prose_chars
+        self.content_chars += other.content_chars
+        self.n_paragraphs += other.n_paragraphs
+
+
+def _places(slot: Slot, node: Node) -> list[int | None]:
+    """For each child that shares its label, and so its path, with a sibling: a narrower path.
+
+    It adds the labels on either side. Pages agree on it whether or not they meet in a wrapper.
+    """
+    labels = [child.label for child in node.children]
+    if len(set(labels)) == len(labels):
+        return [None] * len(labels)
+    counts, around = Counter(labels), ["", *labels, ""]
+    return [
+        fingerprint(f"{slot.path}/{around[i : i + 3]}") if counts[label] > 1 else None
+        for i, label in enumerate(labels)
+    ]
+
+
 class Part:
     """A node of one page together with its slot. Making it merges the page into the wrapper."""
 
@@ -200,25 +241,109 @@ class Part:
                 slots.append(Slot(child.label, slot.path))
             self.children.append(Part(slots[-1], child, inner, article))
         slot.children = slots + slot.children[used:]
-        self.content_chars, self.has_headline, self.has_article = 0, False, False
         self.repeats: list[int] = []
+        self.doubt, self.is_furniture = node.doubt, False
+        self.holds = Holdings()
 
-    def measure(self, constants: Constants) -> None:
-        """Once all pages are merged, count the varying text below here that is no link or title."""
+    def walk(self) -> Iterator[Part]:
+        """This part and all below it."""
+        yield self
         for child in self.children:
-            child.measure(constants)
-        self.repeats = [constants.get((self.slot.path, fingerprint(t)), 0) for t in self.node.texts]
-        varying = sum(map(len, self._varying()))
-        own = 0 if self.tag in HEADINGS else max(0, varying - self.node.link_chars)
-        self.content_chars = own + sum(child.content_chars for child in self.children)
-        self.slot.content_chars += self.content_chars
-        self.has_headline = self.tag == "h1" and varying > 0
-        self.has_headline |= any(child.has_headline for child in self.children)
-        self.has_article = self.tag in ("article", "main") and bool(self.children or varying)
-        self.has_article |= any(child.has_article for child in self.children)
+            yield from child.walk()
+
+    @property
+    def content_chars(self) -> int:
+        """The varying text below here that is no furniture, link or title."""
+        return 0 if self.is_furniture else self.holds.content_chars
+
+    @property
+    def has_headline(self) -> bool:
+        """Whether a varying `<h1>` lies below here, outside furniture."""
+        return not self.is_furniture and "h1" in self.holds.varying_tags
+
+    @property
+    def has_article(self) -> bool:
+        """Whether the page declares its article below here, outside furniture."""
+        return not self.is_furniture and not self.holds.tags.isdisjoint(DECLARING_TAGS)
+
+    def settle(self, constants: Constants) -> None:
+        """Once all pages are merged, decide what is template and furniture in this whole page."""
+        self._count_repeats(constants, None)
+        self._measure()
+        if self._is_copy():
+            self._claim_rarest_texts()
+            self._measure()
+        if not (self.has_headline or self.has_article) and self._overrule_names(self.content_chars):
+            self._measure()
+        for part in self.walk():
+            part.slot.content_chars += part.content_chars
+
+    def _count_repeats(self, constants: Constants, place: int | None) -> None:
+        self.repeats = [
+            max(constants.get((self.slot.path, text), 0), constants.get((place, text), 0))
+            for text in map(fingerprint, self.node.texts)
+        ]
+        for child, inner in zip(self.children, _places(self.slot, self.node), strict=True):
+            child._count_repeats(constants, inner)
+
+    def _measure(self, is_declared: bool = False) -> None:
+        self.holds = holds = Holdings()
+        for child in self.children:
+            child._measure(is_declared or self.tag in DECLARING_TAGS)
+            if not child.is_furniture:
+                holds.add(child.holds)
+        varying = sum(map(len, self._varying())) if self.node.texts else 0
+        if varying and (self.tag in HEADINGS or not self._is_links()):
+            holds.varying_tags.add(self.tag)
+        if self.children or (varying if self.tag in DECLARING_TAGS else self.node.texts):
+            holds.tags.add(self.tag)
+        if self.node.texts and self.tag not in HEADINGS:
+            holds.content_chars = max(0, varying - self.node.link_chars)
+            holds.prose_chars = max(0, sum(map(len, self.node.texts)) - self.node.link_chars)
+            holds.n_paragraphs = len(self.node.texts) * (self.tag == "p")
+        self.is_furniture = bool(self.doubt) and not self._belies_its_markup(is_declared)
+
+    def _belies_its_markup(self, is_declared: bool) -> bool:
+        """Whether what looks like furniture, or was never closed, holds some of the article."""
+        tags = self.holds.tags
+        if "main" in tags or {"article", "h1"} <= tags:
+            return True
+        if is_declared and not tags.isdisjoint(HEADINGS if self.tag == "header" else {"h1"}):
+            return True
+        if self.doubt == Doubt.HINTED:
+            return bool(self.holds.varying_tags)
+        is_wrapper = self.tag in CONTAINERS and "header" not in self.node.label
+        return is_wrapper and "h1" in tags and self.holds.n_paragraphs > 1
+
+    def _overrule_names(self, other_chars: int) -> bool:
+        """Clear the furniture that has a varying heading and the bulk of the page's content."""
+        if self.doubt == Doubt.COMMENTS:
+            return False
+        chars = self.holds.content_chars
+        is_article = self.is_furniture and chars > BULK_SHARE * (chars + other_chars)
+        is_article &= not self.holds.varying_tags.isdisjoint(HEADINGS)
+        if is_article or any(child._overrule_names(other_chars) for child in self.children):
+            self.doubt = Doubt.NONE
+            return True
+        return False
+
+    def _is_copy(self) -> bool:
+        """Whether others have the headline or declared article of this page, and its bulk."""
+        holds = self.holds
+        is_titled_alike = holds.varying_tags.isdisjoint(HEADINGS) and holds.tags & {"h1", "article"}
+        return bool(is_titled_alike) and holds.content_chars < (1 - BULK_SHARE) * holds.prose_chars
+
+    def _claim_rarest_texts(self) -> None:
+        """Of a copy's constant texts, those that the fewest articles have are its own."""
+        parts = list(self.walk())
+        fewest = min((n for part in parts for n in part.repeats if n), default=0)
+        for part in parts:
+            part.repeats = [0 if n * CONSTANT_SHARE <= fewest else n for n in part.repeats]
 
     def weight(self) -> float:
         """The content of this page here, and that of the average page in the same slot."""
+        if self.is_furniture:
+            return 0
         content = self.content_chars + self.slot.content_chars / self.slot.n_pages
         return (content + self.has_article) * EMPHASIS ** (self.has_headline + self.has_article)
 
@@ -242,7 +367,9 @@ class Part:
         return best.main_region() if (is_declared or is_dominant) and is_whole else self
 
     def blocks(self, declared: bool = False) -> Iterator[str]:
-        """The text below here that is neither template nor a list of links."""
+        """The text below here that is no furniture, template or list of links."""
+        if self.is_furniture:
+            return
         declared |= self.tag == "article"
         if declared and self.tag not in NOTICE_TAGS:
             yield from self.node.texts
@@ -260,22 +387,26 @@ class Part:
         return self.node.link_chars > MAX_LINK_SHARE * sum(map(len, self.node.texts))
 
 
-def _article_key(title: str, tree: Node) -> tuple:
-    """Equal for copies and most near copies, which must not make their text look like template."""
-    nodes = list(tree.walk())
-    texts = [text for node in nodes for text in node.texts]
-    headings = [text for node in nodes if node.tag in HEADINGS for text in node.texts]
-    return (title, max(texts, key=len)[:40], *headings) if headings else tuple(texts)
+def _own_texts(node: Node) -> Iterator[str]:
+    if node.tag not in HEADINGS:
+        yield from node.texts
+    for child in node.children:
+        if child.doubt < Doubt.NAMED or any(inner.tag in HEADINGS for inner in child.walk()):
+            yield from _own_texts(child)
 
 
-def outline(title: str, tree: Node) -> tuple[int, Node]:
-    """The fingerprint of a page's article, and its tree with fingerprints in place of texts."""
+def outline(tree: Node) -> tuple[int, Node]:
+    """The fingerprint of a page's article, and its tree with fingerprints in place of texts.
+
+    The article is known by all its text but headings and plain furniture, so copies under other
+    titles, or beside other adverts, count once and do not make their text look like template.
+    """
 
     def hashed(node: Node) -> Node:
         texts = list(map(fingerprint, node.texts))
         return Node(node.label, texts, 0, list(map(hashed, node.children)))
 
-    return fingerprint(repr(_article_key(title, tree))), hashed(tree)
+    return fingerprint("\n".join(_own_texts(tree))), hashed(tree)
 
 
 class Sighting(NamedTuple):
@@ -296,7 +427,10 @@ def sightings(outlines: Iterable[tuple[int, Node]]) -> Iterator[Sighting]:
     """Align the outlines of some pages of a site, and report what each slot holds."""
     wrapper, articles_by_path = Slot("body"), defaultdict(set)
     for article, tree in outlines:
-        Part(wrapper, tree, match(wrapper, tree), article)
+        for part in Part(wrapper, tree, match(wrapper, tree), article).walk():
+            for child, place in zip(part.node.children, _places(part.slot, part.node), strict=True):
+                if place is not None and child.texts:
+                    yield from (Sighting(place, text, article) for text in (None, *child.texts))
     slots = list(wrapper.walk())
     for slot in slots:
         articles_by_path[slot.path] |= slot.articles
@@ -331,19 +465,20 @@ def _constants(seen: Iterable[Sighting]) -> Constants:
         key: len(found)
         for key, found in articles.items()
         if key[1] is not None
+        and len(found) >= MIN_ARTICLES
         and is_constant(len(found), len(articles[key[0], None]), rivals[key], apart[key])
     }
 
 
-def main_texts(pages: Sequence[tuple[str, Node]], constants: Constants | None = None) -> list[str]:
-    """Induce one wrapper from `(title, tree)` pairs of a site, and return each page's article.
+def main_texts(pages: Sequence[Node], constants: Constants | None = None) -> list[str]:
+    """Induce one wrapper from some trees of a site, and return each page's article.
 
     `constants` are those of the whole site. Without them, `pages` are taken to be all of it.
     """
     if constants is None:
-        constants = _constants(sightings(outline(*page) for page in pages))
+        constants = _constants(sightings(map(outline, pages)))
     wrapper = Slot("body")
-    parts = [Part(wrapper, tree, match(wrapper, tree), i) for i, (_, tree) in enumerate(pages)]
+    parts = [Part(wrapper, tree, match(wrapper, tree), i) for i, tree in enumerate(pages)]
     for part in parts:
-        part.measure(constants)
+        part.settle(constants)
     return ["\n".join(part.main_region().blocks()) for part in parts]

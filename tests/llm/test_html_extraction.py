@@ -1,6 +1,7 @@
 """Reading HTML and inducing wrappers. All pages are made up, some deliberately broken."""
 
 import re
+from itertools import combinations
 
 import pytest
 from hypothesis import given, settings
@@ -74,13 +75,13 @@ def test_the_end_of_a_long_page_is_aligned_with_that_of_its_peers(lengths):
     articles, pages = zip(*(long_page(*case) for case in enumerate(lengths)), strict=True)
     assert extracted(*pages) == list(articles)
     wrapper = Slot("body")
-    for number, (_, tree) in enumerate(map(parse, pages)):
+    for number, tree in enumerate(map(parse, pages)):
         part = Part(wrapper, tree, match(wrapper, tree), number)
         assert part.children[-1].slot.n_pages == number + 1
 
 
 def test_long_lists_within_long_lists_are_aligned_whole():
-    _, tree = parse(("<h2>h</h2><p>p</p>" * 30 + "<div>") * 40)
+    tree = parse(("<h2>h</h2><p>p</p>" * 30 + "<div>") * 40)
     Part(wrapper := Slot("body"), tree, (0, {}), 0)
     assert match(wrapper, tree)[0] == sum(1 + bool(node.texts) for node in tree.walk())
 
@@ -99,6 +100,73 @@ def test_arrays_give_the_same_matching_as_the_plain_table(bodies):
         Part(wrapper, tree, matchings[0], number)
 
 
+def largest_matching(one, other):
+    """The size of the best matching of two trees, by trying every ordered choice of children."""
+    if one.label != other.label:
+        return 0
+    choices = (
+        sum(map(largest_matching, ours, theirs))
+        for n in range(len(one.children) + 1)
+        for ours in combinations(one.children, n)
+        for theirs in combinations(other.children, n)
+    )
+    return 1 + max(choices) + bool(other.texts and other.texts[0] in one.texts)
+
+
+@settings(deadline=None, database=None)
+@given(st.lists(TREES, max_size=4), st.lists(TREES, max_size=4))
+def test_tree_matching_is_as_large_as_any_ordered_matching(ours, theirs):
+    one, other = Node("body", [], 0, ours), Node("body", [], 0, theirs)
+    Part(wrapper := Slot("body"), one, (0, {}), 0)
+    assert match(wrapper, other)[0] == largest_matching(one, other)
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        '<article class="post category-social"><h2>T{0}</h2><p>One {0}.<p>Two {0}.</article>',
+        '<div class="content has-sidebar"><h1>T{0}</h1><p>One {0}.<br>Two {0}.</p></div>',
+        '<article><h1>T{0}</h1><p>One {0}.</p><section id="related-work"><p>Two {0}.</section>',
+        '<article><h2 id="social-impact">T{0}</h2><p>One {0}.<h3 id=advertising>Two {0}.</h3>',
+        '<h1>T{0}</h1><p>One <span class="share-price">{0}</span>.<p>Two {0}.<b class=ad>Buy</b>',
+        '<div class="widget"><h2>T{0}</h2><p>One {0}.<p>Two {0}.<div class=ad>Buy {0}</div></div>',
+        '<h1>T{0}</h1><p>One {0}.<div class="ad-leaderboard"><p>Buy {0}</div><p>Two {0}.',
+        '<h1>T{0}</h1><p>One {0}.<p>Two {0}.<div class="user-comments"><h4>{0}</h4><p>Well, {0}!',
+        '<h1>T{0}</h1><p>One {0}.<p>Two {0}.<ul class="related-reading"><li><a href=/>See {0}</a>',
+    ],
+    ids=range(9),
+)
+@pytest.mark.parametrize("n_pages", [1, 6])
+def test_varying_prose_overrules_a_class_but_adverts_and_comments_go(page, n_pages):
+    texts = extracted(*map(page.format, range(n_pages)))
+    assert texts == [f"T{i}\nOne {i}.\nTwo {i}." for i in range(n_pages)]
+
+
+@pytest.mark.parametrize("tag", ["div", "article"])
+@pytest.mark.parametrize("n_copies", [2, 5])
+def test_copies_under_other_titles_or_with_a_small_change_keep_their_text(tag, n_copies):
+    page = f"<title>News {{}}</title><{tag}><h1>{{}}</h1><p>{prose(1)}<p>{prose(2)}<p>{{}}</{tag}>"
+    for headline, end in (("News", "End."), ("News {}", "End."), ("News", "End {}.")):
+        copies = [(i, headline.format(i), end.format(i)) for i in range(n_copies)]
+        expected = ["\n".join([h1, prose(1), prose(2), last]) for _, h1, last in copies]
+        assert extracted(*(page.format(*copy) for copy in copies)) == expected
+
+
+def test_reports_that_open_alike_are_different_articles():
+    reports = [f"{prose('opening', 12)} {prose(i, 10)}" for i in range(3)]
+    page = "<title>Daily</title><h1>Daily</h1><p>{}</p><div>Tell your friends!</div>"
+    assert extracted(*map(page.format, reports)) == reports
+
+
+def test_a_rare_bare_block_goes_even_if_its_pages_never_meet_in_a_wrapper():
+    def page(i):
+        return parse(f"<h1>T{i}</h1><div>A {i}</div><p>B {i}" + "<div>No advice." * (i % 9 == 0))
+
+    cohorts = [list(map(page, range(first, first + 9))) for first in (0, 9)]
+    seen = [s for cohort in cohorts for s in wrappers.sightings(map(wrappers.outline, cohort))]
+    assert main_texts(cohorts[0], wrappers._constants(seen))[0] == "T0\nA 0\nB 0"
+
+
 def test_copies_of_an_article_do_not_make_it_template():
     page = "<div class=ad>{}</div><div><h1>Title</h1><p>A text.</p><p>Its longer end.</p></div>"
     assert set(extracted(*map(page.format, range(9)))) == {"Title\nA text.\nIts longer end."}
