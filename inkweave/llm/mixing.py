@@ -8,10 +8,12 @@ close to its target as they can, in the sense of least squares. Tokens are words
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,12 +27,14 @@ from inkweave.plans.staging import Relay, stage, stage_with_totals
 N_FEATURES = 2**16
 # Each domain's word frequencies are blended with this share of those of all domains.
 BACKGROUND_SHARE = 0.1
-MAX_STEPS = 200
-STEPS_PER_STAGE = 8
+STEPS_PER_STAGE = 4
 # The descent ends when no domain is further off than this share of all wanted tokens,
 TOLERANCE = 1e-4
-# or when a step lowers the squared error by less than this share, as the targets are out of reach.
-MIN_PROGRESS = 0.005
+# or when the gradient proves that no rates can lower the squared error by this share of it.
+OPTIMALITY = 1e-4
+# Each step tries these multiples of the gradient, and the gradient scaled by these dampings.
+STEP_LENGTHS = (1, 4, 32, 256, 4096)
+DAMPINGS = (1e-2, 1e-3, 1e-4, 1e-5, 1e-6, 1e-9)
 
 
 def _features(texts: DataFrame, key: str) -> DataFrame:
@@ -135,33 +139,71 @@ def _token_targets(
     return [share * total_tokens for share in shares]
 
 
-def _descend(
+def _along(direction: np.ndarray) -> str:
+    """SQL for a document's share of a change that is given per domain."""
+    terms = (f"memberships[{slot}] * {float(f'{x:.9g}')!r}D" for slot, x in enumerate(direction))
+    return f"({' + '.join(terms)})"
+
+
+def _slope(rated: DataFrame, gradient: np.ndarray, max_rate: float) -> tuple[float, np.ndarray]:
+    """A bound on what the error can still fall, and its curvature over the rates free to move."""
+    slots = range(len(gradient))
+    products = ", ".join(
+        f"round(sum(if(room = 0, 0, n_tokens * memberships[{i}] * memberships[{j}])), 6)"
+        for i in slots
+        for j in slots
+    )
+    gain, curvature = (
+        rated.selectExpr("*", f"{_along(gradient)} AS slope")
+        .selectExpr("*", f"if(slope > 0, rate, rate - {double_literal(max_rate)}) AS room")
+        .selectExpr("2 * sum(n_tokens * slope * room)", f"array({products})")
+        .first()
+    )
+    return gain, np.reshape(curvature, (len(slots), -1))
+
+
+def fit_rates(
     members: DataFrame, supply: Sequence[float], targets: Sequence[float], max_rate: float
-) -> DataFrame:
+) -> tuple[DataFrame, np.ndarray]:
     """Add the `rate` that minimises the sum of `(tokens - target)^2 / supply` over the domains.
 
-    Distances between rates are weighed by tokens. The gradient is then 1-Lipschitz, so whole steps
-    are safe. A step is one aggregation, and only one number per domain leaves the executors.
+    Also returns each domain's `tokens - target`. Distances between rates are weighed by tokens, so
+    the gradient is 1-Lipschitz and a plain step always helps. But where memberships are much alike
+    it helps very little. So a step also tries longer ones, and ones scaled by the inverse of the
+    small domains x domains curvature, all in one aggregation, and takes the best. Only sums per
+    domain, or per two, leave the executors.
     """
-    relay, slots = Relay(), [slot for slot, tokens in enumerate(supply) if tokens > 0]
-    even_rate = min(max_rate, sum(targets) / sum(supply) if slots else 1)
-    rated, loss = members.withColumn("rate", F.lit(float(even_rate))), math.inf
-    for step in range(1, MAX_STEPS + 1):
-        tokens = rated.selectExpr(_domain_tokens(len(supply), "rate")).first()[0]
-        excess = {slot: tokens[slot] - targets[slot] for slot in slots}
-        loss, before = sum(excess[slot] ** 2 / supply[slot] for slot in slots), loss
-        is_close = all(abs(off) <= TOLERANCE * sum(targets) for off in excess.values())
-        if is_close or loss > (1 - MIN_PROGRESS) * before:
+    relay, scale, targets = Relay(), np.where(np.array(supply) > 0, supply, 1), np.array(targets)
+    even_rate = min(max_rate, sum(targets) / sum(supply) if sum(supply) else 1)
+    rated = members.withColumn("rate", F.lit(float(even_rate)))
+    excess = even_rate * np.array(supply) - targets
+    for step in itertools.count(1):
+        if np.abs(excess).max() <= TOLERANCE * sum(targets):
+            break
+        error = (excess**2 / scale).sum()
+        gain, curvature = _slope(rated, excess / scale, max_rate)
+        if gain <= OPTIMALITY * error:
             break
-        gradient = " + ".join(
-            f"memberships[{slot}] * {double_literal(round(excess[slot] / supply[slot], 9))}"
-            for slot in slots
+        directions = [length * excess / scale for length in STEP_LENGTHS]
+        directions += [np.linalg.solve(curvature + np.diag(d * scale), excess) for d in DAMPINGS]
+        trials = [
+            f"least(greatest(rate - {_along(direction)}, 0), {double_literal(max_rate)})"
+            for direction in directions
+        ]
+        outcomes = (
+            rated.selectExpr("*", f"posexplode(array({', '.join(trials)})) AS (trial, tried)")
+            .groupBy("trial")
+            .agg(F.expr(_domain_tokens(len(supply), "tried")))
         )
-        projected = f"least(greatest(rate - ({gradient}), 0), {double_literal(max_rate)})"
-        rated = rated.withColumn("rate", F.expr(projected))
+        excesses = np.array([tokens for _, tokens in sorted(outcomes.collect())]) - targets
+        errors = (excesses**2 / scale).sum(axis=1)
+        if errors.min() >= error:
+            break
+        rated = rated.withColumn("rate", F.expr(trials[errors.argmin()]))
+        excess = excesses[errors.argmin()]
         if step % STEPS_PER_STAGE == 0:
             rated, _ = relay.advance(rated)
-    return rated
+    return rated, excess
 
 
 def mixing_plan(
@@ -172,13 +214,16 @@ def mixing_plan(
     total_tokens: float | None = None,
     seed: int = 1,
 ) -> DataFrame:
-    """`(doc_id, n_tokens, domain, memberships, rate, n_copies)` for each document.
+    """`(doc_id, n_tokens, domain, memberships, rate, n_copies, miss)` for each document.
 
     `rate`, from 0 to `max_rate`, is how often a document is expected in the mixture, and `n_copies`
     rounds it up or down by a hash of the id. The mixture has `total_tokens`; by default, as many as
     `weights` and `max_rate` allow, but no more than the corpus. `domain` is the likeliest one, the
     first on a tie. Rows that share an id, null included, are planned as one document with all their
     tokens. A text without words is sampled like an average one.
+
+    `miss` is the same in all rows: how far the worst domain is from its target, as a share of all
+    wanted tokens. It exceeds `TOLERANCE` only if no rates can meet the targets.
     """
     if min(weights.values(), default=-1) < 0 or not set(weights) <= set(classifier.domains):
         raise ValueError("give non-negative weights for domains that the classifier knows")
@@ -193,13 +238,15 @@ def mixing_plan(
     wanted = [weights.get(domain, 0) for domain in classifier.domains]
     targets = _token_targets(supply, capacity, wanted, total_tokens)
     likeliest = "int(array_position(memberships, array_max(memberships)))"
-    return _descend(members, supply, targets, max_rate).selectExpr(
+    rated, excess = fit_rates(members, supply, targets, max_rate)
+    return rated.selectExpr(
         "doc_id",
         "n_tokens",
         f"element_at({text_array(classifier.domains)}, {likeliest}) AS domain",
         "memberships",
         "rate",
         f"int(floor(rate) + int({draw(seed)} < rate % 1)) AS n_copies",
+        f"{double_literal(round(np.abs(excess).max() / (sum(targets) or 1), 9))} AS miss",
     )
 
 

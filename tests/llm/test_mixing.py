@@ -5,7 +5,7 @@ import pytest
 
 from inkweave.llm import queries, recipe
 from inkweave.llm.corpus import read_table
-from inkweave.llm.mixing import DomainClassifier, apply_plan, mixing_plan
+from inkweave.llm.mixing import TOLERANCE, DomainClassifier, apply_plan, fit_rates, mixing_plan
 from tests.comparison import rows_of
 from tests.llm.brute_force import words_of
 from tests.llm.conftest import CLASHING, column_by_id
@@ -62,10 +62,43 @@ def test_the_largest_sample_without_repeats_has_targets_that_can_be_met(blends):
 def test_targets_out_of_reach_end_at_the_highest_rate(blends):
     plan = mixing_plan(*blends, {"sea": 1, "hill": 1}, max_rate=2, total_tokens=10**9)
     assert rows_of(plan.select("rate", "n_copies").distinct()) == [(2, 2)]
+    assert plan.first().miss == pytest.approx(0.5, abs=1e-4)
     with pytest.raises(ValueError, match="weights"):
         mixing_plan(*blends, {"sky": 1})
 
 
+def least_squares_totals(tokens, targets, max_rate):
+    """The best totals for a documents x domains matrix, by improving one rate at a time."""
+    supply, rates, excess = tokens.sum(axis=0), np.zeros(len(tokens)), -targets
+    for _ in range(1500):
+        for i, row in enumerate(tokens):
+            step = row @ (excess / supply) / (row @ (row / supply))
+            rate = min(max(rates[i] - step, 0), max_rate)
+            excess, rates[i] = excess + (rate - rates[i]) * row, rate
+    return excess + targets
+
+
+@pytest.mark.parametrize(
+    ("softness", "share", "reachable"), [(0.03, 0.51, True), (0.05, 0.52, True), (0.3, 0.9, False)]
+)
+def test_nearly_equal_memberships_reach_the_optimum(table, softness, share, reachable):
+    memberships = [[x, 1 - x] for x in np.linspace(0.5 - softness, 0.5 + softness, 400).tolist()]
+    members = table("n_tokens bigint, memberships array<double>", *((100, m) for m in memberships))
+    targets = np.array([share, 1 - share]) * 40_000
+    rated, excess = fit_rates(members, [20_000, 20_000], targets, max_rate=4)
+    best = targets if reachable else least_squares_totals(100 * np.array(memberships), targets, 4)
+    allowed = TOLERANCE * 40_000 * (1 if reachable else 5)
+    assert expected_tokens(rated) == pytest.approx(best, abs=allowed)
+    assert expected_tokens(rated) == pytest.approx(targets + excess, abs=0.01)
+
+
+def test_equal_memberships_go_to_the_first_domain(documents, table):
+    rows = documents(["sea", "hill", "sea hill"])
+    classifier = DomainClassifier.fit(rows, table(LABELS, (0, "sea"), (1, "hill")), ["sea", "hill"])
+    tied = mixing_plan(rows, classifier, {"sea": 1, "hill": 1}).where("doc_id = 2").first()
+    assert (tied.memberships, tied.domain, tied.rate, tied.miss) == ([0.5, 0.5], "sea", 1, 0)
+
+
 def test_odd_rows(odd_documents):
     classifier = recipe.language_classifier(odd_documents)
     plan = mixing_plan(odd_documents, classifier, recipe.LANGUAGE_WEIGHTS)
