@@ -3,7 +3,9 @@
 Each host's paths form a tree. Numbers, long ids and rare segments become wildcards, and sibling
 branches whose shares of bad pages cannot be told apart are merged, so that their labels add up. A
 template's purity is its share of bad pages, smoothed towards that of its parent. The tree is grown
-one level at a time by grouping and joining, so no host is ever gathered in one task.
+one fork at a time by grouping and joining, so no host is ever gathered in one task. It has no
+depth limit: a run of segments that all paths of a branch share is crossed in one step, and a branch
+grows for as long as it has support and holds both good and bad pages.
 """
 
 from __future__ import annotations
@@ -11,6 +13,7 @@ from __future__ import annotations
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -19,18 +22,16 @@ from pyspark.sql import functions as F
 from inkweave.functions.literals import double_literal, text_literal
 from inkweave.llm.corpus import whole_text
 from inkweave.plans.joins import lookup
-from inkweave.plans.staging import Relay, stage
+from inkweave.plans.staging import Relay, stage, stage_with_totals
 
 HOST = r"://([^/?#]*)"
 PATH = r"://[^/?#]*([^?#]*)"
 LONG_ID = r"(?i)\b(?:[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}|[0-9a-f]{16,}+)\b"
-# The last segment at this depth holds the whole rest of a deeper path.
-TREE_DEPTH = 8
 # Branches differ if their bad pages are this many standard deviations from the expected number.
 CRITICAL_DEVIATION = 2.58
-SPLITTING_STEPS = 2
 COUNTS = ("n_urls", "n_labelled", "n_bad")
-SIBLINGS = ("host", "parent", "wildcard")
+NODE = ("host", "template")
+SIBLINGS = (*NODE, "wildcard")
 
 
 class Rule(NamedTuple):
@@ -55,7 +56,7 @@ def split_urls(pages: DataFrame, *keep: str) -> DataFrame:
     """
     path = F.regexp_extract(whole_text("url"), PATH, 1)
     shape = F.regexp_replace(F.expr("substring(path, 2)"), LONG_ID, "{id}")
-    segments = F.split(F.regexp_replace(shape, "[0-9]+", "{n}"), "(?<=/)", TREE_DEPTH)
+    segments = F.split(F.regexp_replace(shape, "[0-9]+", "{n}"), "(?<=/)")
     parts = pages.select(*keep, host_of("url").alias("host"), path.alias("path"))
     return parts.withColumn("segments", segments)
 
@@ -79,38 +80,57 @@ def _sums(rows: DataFrame, *keys: Column | str, **more: str) -> DataFrame:
     return rows.groupBy(*keys).agg(*(F.expr(f"{sql} AS {name}") for name, sql in totals.items()))
 
 
-def _next_segments(rows: DataFrame, depth: int) -> DataFrame:
-    """Add `parent`, `segment` and `wildcard`; the last two are null where the path has ended."""
-    left = f"size(segments) - {depth}"
-    return rows.selectExpr(
+def _nodes(paths: DataFrame, min_support: int) -> DataFrame:
+    """`(host, template, run, is_mixed)` for the templates of `paths` that have enough support.
+
+    `run` holds the segments with which all its paths go on, short of the last of any.
+    """
+    first_difference = "array_position(zip_with(low, high, (a, b) -> a <=> b), false)"
+    return (
+        _sums(paths, *NODE, low="min(rest)", high="max(rest)")
+        .where(f"n_urls >= {int(min_support)}")
+        .selectExpr(
+            *NODE,
+            f"slice(low, 1, int(if(low = high, size(low), {first_difference})) - 1) AS run",
+            "n_bad > 0 AND n_bad < n_labelled AS is_mixed",
+        )
+    )
+
+
+def _at_forks(rows: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Add the node, and the `segment` after its run with its `wildcard`; both null off the run."""
+    follows = "size(rest) > size(run) AND slice(rest, 1, size(run)) = run"
+    return lookup(rows, nodes, NODE, "left").selectExpr(
         "*",
-        "template AS parent",
-        f"get(segments, {depth}) AS segment",
-        f"CASE WHEN {left} = 1 THEN '*' WHEN {left} > 1 THEN '*/' END AS wildcard",
+        f"if({follows}, get(rest, size(run)), NULL) AS segment",
+        f"if({follows}, if(size(rest) > size(run) + 1, '*/', '*'), NULL) AS wildcard",
     )
 
 
 def _clustered(branches: DataFrame) -> DataFrame:
-    """Add `cluster`: siblings are split into worse, better and like their pool, again and again."""
+    """Add `cluster`: split siblings into worse, better and like their pool, until none differ."""
     keys = [*SIBLINGS, "cluster"]
     excess = "n_bad - n_labelled * share"
     differs = f"abs({excess}) > {CRITICAL_DEVIATION} * sqrt(n_labelled * share * (1 - share))"
-    clustered = branches.selectExpr("*", "0L AS cluster")
-    for _ in range(SPLITTING_STEPS):
+    relay, clustered = Relay(), branches.selectExpr("*", "'' AS cluster")
+    while True:
         pools = clustered.groupBy(*keys).agg(
             F.expr("try_divide(sum(n_bad), sum(n_labelled)) AS share")
         )
-        clustered = stage(
+        clustered, moved = relay.advance(
             lookup(clustered, pools, keys).selectExpr(
-                *branches.columns, f"3 * cluster + if({differs}, int(sign({excess})), 0) AS cluster"
-            )
+                *branches.columns,
+                f"concat(cluster, if({differs}, if({excess} > 0, '+', '-'), '=')) AS cluster",
+            ),
+            n="count_if(NOT endswith(cluster, '='))",
         )
-    return clustered
+        if not moved["n"]:
+            return clustered
 
 
-def _grow_level(paths: DataFrame, depth: int, min_support: int, purity: str) -> DataFrame:
-    """`(host, parent, segment, child, child_purity)`: the edges below the templates of `paths`."""
-    literal = _sums(_next_segments(paths, depth), *SIBLINGS, "purity", "segment")
+def _edges(forks: DataFrame, min_support: int, purity: str) -> DataFrame:
+    """`(host, template, segment, name, child_purity)`: where each branch of the `forks` leads."""
+    literal = _sums(forks.where("segment IS NOT NULL"), *SIBLINGS, "purity", "segment")
     variable = F.expr(f"if(n_urls < {int(min_support)}, wildcard, segment) AS segment")
     branches = _clustered(stage(_sums(literal, *SIBLINGS, "purity", variable)))
     name = """CASE
@@ -120,30 +140,54 @@ def _grow_level(paths: DataFrame, depth: int, min_support: int, purity: str) ->
             substring(wildcard, 2))
         END"""
     children = _sums(branches, *SIBLINGS, "purity", "cluster", name=name).selectExpr(
-        *SIBLINGS, "cluster", "concat(parent, name) AS child", f"{purity} AS child_purity"
+        *SIBLINGS, "cluster", "name", f"{purity} AS child_purity"
     )
     return lookup(branches, children, [*SIBLINGS, "cluster"]).select(
-        "host", "parent", "segment", "child", "child_purity"
+        *NODE, "segment", "name", "child_purity"
     )
 
 
-def _descend(rows: DataFrame, edges: DataFrame, depth: int) -> DataFrame:
-    """Move `template` and `purity` one level down, by the segment's edge or else the wildcard."""
-    wildcards = edges.where("segment IN ('*', '*/')").toDF(*SIBLINGS, "other", "other_purity")
-    steps = lookup(_next_segments(rows, depth), edges, ["host", "parent", "segment"], "left")
-    moved = {
-        "template": F.expr("coalesce(child, other, concat(parent, wildcard), parent)"),
-        "purity": F.expr("coalesce(child_purity, other_purity, purity)"),
-    }
-    return lookup(steps, wildcards, SIBLINGS, "left").withColumns(moved).select(*rows.columns)
+def _off_the_tree(template: str, rest: str) -> str:
+    """`template` followed by a wildcard for each of the segments `rest`."""
+    return f"concat({template}, array_join(array_repeat('*', size({rest})), '/'))"
+
+
+class Level(NamedTuple):
+    """The templates that lie equally many forks down, and the branches of their next fork."""
+
+    nodes: DataFrame
+    edges: DataFrame
+
+    def descend(self, rows: DataFrame) -> DataFrame:
+        """Move `template`, `purity` and `rest` across a fork, by the segment or else the wildcard.
+
+        A path that leaves the tree there gets its final template, and has no `rest`.
+        """
+        wildcards = self.edges.where("segment IN ('*', '*/')")
+        wildcards = wildcards.toDF(*SIBLINGS, "other", "other_purity")
+        steps = lookup(_at_forks(rows, self.nodes), self.edges, [*NODE, "segment"], "left")
+        moved = {
+            "template": "coalesce(concat(template, array_join(run, ''), taken), template)",
+            "purity": "coalesce(child_purity, other_purity, purity)",
+            "rest": "if(taken IS NULL, rest, slice(rest, size(run) + 2, size(rest)))",
+            "goes_on": "taken IS NOT NULL AND is_mixed",
+        }
+        ended = {
+            "template": f"if(goes_on, template, {_off_the_tree('template', 'rest')})",
+            "rest": "if(goes_on, rest, array())",
+        }
+        steps = lookup(steps, wildcards, SIBLINGS, "left")
+        for columns in ({"taken": "coalesce(name, other)"}, moved, ended):
+            steps = steps.withColumns({name: F.expr(sql) for name, sql in columns.items()})
+        return steps.select(*rows.columns)
 
 
 @dataclass(frozen=True)
 class TemplateTree:
-    """`roots (host, purity)`, one table of edges per depth, and the purity of unknown hosts."""
+    """`roots (host, purity)`, the levels below them, and the purity of unknown hosts."""
 
     roots: DataFrame
-    levels: Sequence[DataFrame]
+    levels: Sequence[Level]
     base_purity: float
 
     @classmethod
@@ -160,29 +204,34 @@ class TemplateTree:
         )
         relay = Relay()
         paths, totals = relay.advance(
-            _sums(pages, "host", "segments"),
-            depth="coalesce(max(size(segments)), 0)",
+            _sums(pages, "host", F.expr("segments AS rest")),
+            n="count(*)",
             base=f"coalesce(sum(n_bad) / (sum(n_labelled) + {double_literal(smoothing)}), 0)",
         )
-        weight = double_literal(smoothing)
+        weight, base = double_literal(smoothing), totals["base"]
         purity = f"(n_bad + {weight} * purity) / (n_labelled + {weight})"
-        hosts = _sums(paths, "host").withColumn("purity", F.lit(totals["base"]))
+        hosts = _sums(paths, "host").withColumn("purity", F.lit(base))
         roots = stage(hosts.selectExpr("host", f"{purity} AS purity"))
         paths, levels = lookup(paths, roots, "host").withColumn("template", F.lit("/")), []
-        for depth in range(totals["depth"]):
-            if depth:
-                deeper = paths.where(f"size(segments) > {depth}")
-                paths, _ = relay.advance(_descend(deeper, levels[-1], depth - 1))
-            levels.append(stage(_grow_level(paths, depth, min_support, purity)))
-        return cls(roots, levels, totals["base"])
+        while totals["n"]:
+            nodes = stage(_nodes(paths, min_support))
+            levels.append(Level(nodes, stage(_edges(_at_forks(paths, nodes), min_support, purity))))
+            deeper = levels[-1].descend(paths).where("size(rest) > 0")
+            paths, totals = relay.advance(deeper, n="count(*)")
+        return cls(roots, levels, base)
 
     def templates(self, paths: DataFrame) -> DataFrame:
         """Add `purity` and `template` to rows `(host, segments)`, whether seen before or not."""
         rows = lookup(paths, self.roots, "host", "left").fillna({"purity": self.base_purity})
-        rows = rows.withColumn("template", F.lit("/"))
-        for depth, edges in enumerate(self.levels):
-            rows = _descend(rows, edges, depth)
-        return rows
+        rows, ended = rows.selectExpr("*", "'/' AS template", "segments AS rest"), []
+        for level in self.levels:
+            rows, left = stage_with_totals(level.descend(rows), n="count_if(size(rest) > 0)")
+            if not left["n"]:
+                break
+            ended.append(rows.where("size(rest) = 0"))
+            rows = rows.where("size(rest) > 0")
+        rows = rows.withColumn("template", F.expr(_off_the_tree("template", "rest")))
+        return reduce(DataFrame.union, ended, rows).drop("rest")
 
     def judge(
         self, pages: DataFrame, rules: Sequence[Rule] = (), max_purity: float = 0.7

@@ -136,7 +136,7 @@ def duplicate_groups(texts):
 
 
 def cheapest_repair(turns, rerole=2, delete=3, insert=2, truncated=1):
-    """`(cost, audit, repaired turns)` for `(role, text, fault)`, by trying each edit at each step."""
+    """`(cost, audit, repaired turns)` for `(role, text, fault)`, by trying every edit."""
 
     def may_begin(initials):
         return re.fullmatch("s?(ua)*u?", initials)
@@ -216,3 +216,45 @@ def spelling_groups(counts):
         (word, forms[word], root(word), n, len(near[word]), counts.get(forms[word]))
         for word, n in sorted(counts.items())
     ]
+
+
+def url_purities(labelled, min_support=5, smoothing=5):
+    """The purity of each `(host, segments, bad)`, by growing each host's tree recursively."""
+    purities = {}
+
+    def counts(rows):
+        return sum(bad is True for *_, bad in rows), sum(bad is not None for *_, bad in rows)
+
+    def smoothed(rows, prior):
+        n_bad, n_labelled = counts(rows)
+        return (n_bad + smoothing * prior) / (n_labelled + smoothing)
+
+    def merged(branches):
+        pool, sides = sum(branches, []), defaultdict(list)
+        share = counts(pool)[0] / max(1, counts(pool)[1])
+        for rows in branches:
+            n_bad, n = counts(rows)
+            differs = abs(n_bad - n * share) > 2.58 * math.sqrt(n * share * (1 - share))
+            sides[differs * np.sign(n_bad - n * share)].append(rows)
+        return [pool] if len(sides) == 1 else sum(map(merged, sides.values()), [])
+
+    def grow(rows, purity, may_grow=True):
+        purities.update((number, purity) for number, *_ in rows)
+        if not may_grow or len(rows) < min_support or not rows[0][1]:
+            return
+        while len({rest[0] for _, rest, _ in rows}) == 1 and len(rows[0][1]) > 1:
+            rows = [(number, rest[1:], bad) for number, rest, bad in rows]
+        support = Counter(rest[0] for _, rest, _ in rows)
+        for is_last in (False, True):
+            branches = defaultdict(list)
+            for number, (segment, *rest), bad in rows:
+                if is_last == (not rest):
+                    name = segment if support[segment] >= min_support else None
+                    branches[name].append((number, rest, bad))
+            for child in merged(list(branches.values())):
+                grow(child, smoothed(child, purity), 0 < counts(rows)[0] < counts(rows)[1])
+
+    for host in {row[0] for row in labelled}:
+        rows = [(i, segments, bad) for i, (h, segments, bad) in enumerate(labelled) if h == host]
+        grow(rows, smoothed(rows, smoothed(labelled, 0)))
+    return [purities[number] for number in range(len(labelled))]

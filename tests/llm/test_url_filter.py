@@ -1,9 +1,13 @@
 """URL rules and the template tree. All URLs and labels are made up."""
 
+from random import Random
+
+import pytest
+
 from inkweave.llm import queries, recipe
-from inkweave.llm.url_filter import TemplateTree
+from inkweave.llm.url_filter import Rule, TemplateTree
 from tests.comparison import rows_of
-from tests.llm.brute_force import url_parts
+from tests.llm.brute_force import url_parts, url_purities
 from tests.llm.conftest import column_by_id, with_clashes
 
 LABELLED = "url string, bad boolean"
@@ -59,12 +63,49 @@ def test_odd_urls(table):
     assert [row[1:5] for row in verdicts] == [expected[None], *expected.values(), expected[None]]
 
 
-def test_a_crawler_trap_ends_in_one_last_segment(table):
+def test_a_crawler_trap_is_crossed_in_one_step(table):
     urls = [(f"x://trap.example{'/a' * 500}/{i}", True) for i in range(30)]
     judged = TemplateTree.fit(table(LABELLED, *urls)).judge(table(PAGES, (1, urls[0][0]))).first()
     assert (judged.template, judged.verdict) == ("/a" * 500 + "/{n}", "block")
 
 
+def test_a_bad_branch_is_found_at_any_depth(table):
+    urls = [
+        (f"x://depth{slug(depth)}.example/{'deep/' * depth}{part}/{slug(i)}", part == "ads")
+        for depth in (0, 7, 200)
+        for part in ("ads", "news")
+        for i in range(60)
+    ]
+    tree = TemplateTree.fit(table(LABELLED, *urls))
+    judged = tree.judge(table(PAGES, *enumerate(url for url, _ in urls)))
+    assert [row[4] == "block" for row in rows_of(judged)] == [bad for _, bad in urls]
+    assert len(tree.levels) == 2
+
+
+def test_purities_are_those_of_a_tree_grown_recursively(table):
+    random, labelled = Random(5), []
+    for _ in range(9000):
+        section, part = random.randrange(12), random.choice(["a/", "b/", "c/"])
+        segments = [f"{slug(section)}/", *["only/"] * (section % 2), part, random.choice("xyz")]
+        if random.random() < 0.1:
+            segments = [*segments[: random.randrange(3)], slug(random.randrange(5000))]
+        bad = random.random() < (section / 11 if part != "c/" else 0.5)
+        host = random.choice(["big"] * 300 + ["small", slug(section)])
+        labelled.append((host, segments, random.choice([bad, bad, bad, None])))
+    urls = [(f"x://{host}/{''.join(segments)}", bad) for host, segments, bad in labelled]
+    tree = TemplateTree.fit(table(LABELLED, *urls))
+    judged = tree.judge(table(PAGES, *enumerate(url for url, _ in urls)))
+    assert [row[-1] for row in rows_of(judged)] == pytest.approx(url_purities(labelled))
+
+
+def test_equal_rules_block_and_a_purity_on_the_limit_does_not(table):
+    tree = TemplateTree.fit(table(LABELLED))
+    pages = table(PAGES, (1, "x://a/b"), (2, "x://c/"))
+    rules = [Rule("block", "a"), Rule("allow", "a")]
+    judged = tree.judge(pages, rules, max_purity=0)
+    assert rows_of(judged.select("page_id", "verdict")) == [(1, "block"), (2, "allow")]
+
+
 def test_empty_tables(table):
     tree = TemplateTree.fit(table(LABELLED))
     assert rows_of(tree.judge(table(PAGES))) == []
