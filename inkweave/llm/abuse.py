@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from inkweave.llm.batches import Words, flags
+from inkweave.llm.batches import Words, flags, remembered
 from inkweave.llm.fuzzy_lexicon import FuzzyLexicon
+from inkweave.plans.tiles import Parts
 
 QUOTES = "\"'«»‘’“”„"
 PUNCTUATION = ".,;:!?()[]{}<>*_~#%&|/\\-–—…¡¿"
@@ -25,6 +26,7 @@ QUOTED, REPORTED, ADDRESSED = 0.1, 0.3, 2.0
 EDIT_DISCOUNT = 0.85
 # Densities are taken over this many more words than a text has.
 PADDING_WORDS = 20
+SHARDS_IN_MEMORY = 2
 
 
 def bare_words(words: Words) -> pa.Array:
@@ -67,30 +69,40 @@ def context_scores(words: Words, bare: pa.Array, places: np.ndarray) -> np.ndarr
     )
 
 
-class AbuseMeter:
-    """Measures texts against a lexicon.
-
-    Each term has a weight, and a trust that a misspelling of it is no ordinary word. The `harmless`
-    words are known to be ordinary, however close to a term they are.
-    """
+class _Shard:
+    """Some rows `(term, weight, trust, harmless)` of a lexicon, with their automaton."""
 
-    def __init__(
-        self,
-        terms: Sequence[str],
-        weights: Sequence[float],
-        trust: Sequence[float],
-        harmless: Collection[str],
-    ):
-        self._lexicon = FuzzyLexicon(terms)
-        self._weights, self._trust, self._harmless = weights, trust, harmless
+    def __init__(self, rows: pa.Table):
+        self._lexicon = FuzzyLexicon(rows["term"].to_pylist())
+        self._weights, self._trust = rows["weight"].to_pylist(), rows["trust"].to_pylist()
+        self._harmless = frozenset(pc.list_flatten(rows["harmless"]).to_pylist())
 
-    def _strengths(self, spellings: Sequence[str]) -> np.ndarray:
-        strengths = np.zeros(len(spellings))
+    def raise_strengths(self, spellings: Sequence[str], strengths: np.ndarray) -> None:
         for place, matches in enumerate(map(self._lexicon.disguised, spellings)):
             for term, edits in matches:
                 if not edits or spellings[place] not in self._harmless:
                     belief = self._trust[term] * EDIT_DISCOUNT**edits if edits else 1
                     strengths[place] = max(strengths[place], self._weights[term] * belief)
+
+
+class AbuseMeter:
+    """Measures texts against the `shards` of a lexicon, of which a worker holds a few at a time.
+
+    Each term has a weight, and a trust that a misspelling of it is no ordinary word. Its `harmless`
+    words are known to be ordinary, however close to it they are.
+    """
+
+    def __init__(self, lexicon: Parts, shards: range):
+        @remembered(SHARDS_IN_MEMORY)
+        def load(number: int) -> _Shard | None:
+            return (rows := lexicon.read(number)) and _Shard(rows)
+
+        self._load, self._shards = load, shards
+
+    def _strengths(self, spellings: Sequence[str]) -> np.ndarray:
+        strengths = np.zeros(len(spellings))
+        for shard in filter(None, map(self._load, self._shards)):
+            shard.raise_strengths(spellings, strengths)
         return strengths
 
     def features(self, texts: pa.Array) -> np.ndarray:

@@ -5,7 +5,8 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-MAX_STATES = 50_000
+# The states met so far are forgotten, to be built again, once they are this many or this large.
+MAX_STATES, MAX_POSITIONS = 50_000, 1_000_000
 # Digits and signs that are written in place of the letters they resemble.
 LOOKALIKES = str.maketrans("013457@$!", "oieastasi")
 LETTERS = re.compile(r"[^\W\d_]+")
@@ -75,6 +76,7 @@ class FuzzyLexicon:
 
     def _forget(self) -> None:
         self._states: dict[frozenset, _State] = {}
+        self._n_positions = 0
         self._start = _State(self._reach([(0, "", 0)]), ())
 
     def _moves(self, positions: dict[Position, int], letter: str) -> list[tuple[int, str, int]]:
@@ -108,7 +110,7 @@ class FuzzyLexicon:
 
     def _add_arc(self, state: _State, letter: str) -> _State:
         reached = self._reach(self._moves(state.positions, letter))
-        if len(self._states) >= MAX_STATES:
+        if len(self._states) >= MAX_STATES or self._n_positions >= MAX_POSITIONS:
             self._forget()
         key = frozenset(reached.items())
         if key not in self._states:
@@ -118,5 +120,6 @@ class FuzzyLexicon:
                 if not owed and node in self._ends and edits <= self._ends[node][1]
             )
             self._states[key] = _State(reached, tuple(matches))
+            self._n_positions += len(reached)
         state.arcs[letter] = self._states[key]
         return self._states[key]

@@ -4,29 +4,39 @@ Terms are the words that labelled toxic documents use far more than chance expla
 language. Levenshtein automata catch their misspellings, and the words around each hit tell abuse
 from quotation. A small logistic model turns the hits into a probability. It is fitted on documents
 that the lexicon in use has not seen, so it is not fooled by terms that only fit the training set.
+The lexicon is a table of any size, which tasks read shard by shard; it is never broadcast.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Collection, Iterator
+from collections.abc import Callable, Collection, Iterator
 from dataclasses import dataclass
 from functools import reduce
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from inkweave.functions.literals import is_one_of
-from inkweave.llm.abuse import AbuseMeter, bare_words, context_scores
-from inkweave.llm.batches import Words, as_lists, map_texts, once_per_worker, sigmoid, text_slices
+from inkweave.functions.literals import double_literal, is_one_of
+from inkweave.llm.abuse import SHARDS_IN_MEMORY, AbuseMeter, bare_words, context_scores
+from inkweave.llm.batches import (
+    Words,
+    as_lists,
+    map_texts,
+    once_per_worker,
+    remembered,
+    sigmoid,
+    text_slices,
+)
 from inkweave.llm.corpus import training_sample
 from inkweave.llm.fuzzy_lexicon import FuzzyLexicon
 from inkweave.llm.superminhash import shingle_sets, signatures
 from inkweave.plans.parallelism import spread
 from inkweave.plans.staging import stage, stage_with_totals
+from inkweave.plans.tiles import Parts, hashed_parts, numbered_parts
+from inkweave.sources.tables import small_table
 
 # Common English insults, which count as terms unless the labels speak against them.
 SEED_TERMS = frozenset(
@@ -38,23 +48,15 @@ SEED_DOCUMENTS = 4
 # Before the counts are seen, about this many words of the vocabulary are expected to be terms.
 EXPECTED_TERMS = 50
 MIN_WEIGHT = 0.1
-MAX_TERM_LENGTH = 64
+SHARD_TERMS = 5000
 TYPO_RATE = 0.02
-N_FOLDS = 4
+# A lexicon is learned without each of the folds, and a last one, with this number, from all.
+N_FOLDS = ALL_FOLDS = 4
 COPY_HASHES = 3
 # The coefficients of `AbuseMeter.features` before any label is seen, and how firmly they are held.
 PRIOR_COEFFICIENTS, PRIOR_PRECISION = (-4.0, 2.0, 2.0, 0.0), 0.5
 
 
-class Lexicon(NamedTuple):
-    """The arguments of an `AbuseMeter`."""
-
-    terms: list[str]
-    weights: list[float]
-    trust: list[float]
-    harmless: frozenset[str]
-
-
 def _without_copies(sample: DataFrame) -> DataFrame:
     """`(label, text, fold)` for the documents that no other of the sample closely resembles.
 
@@ -96,108 +98,112 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch(columns, ["word", *(f"n{i}" for i in range(2 * N_FOLDS))])
 
 
-@dataclass(frozen=True)
-class _Evidence:
-    """Possible terms and the words near them, with their clean and toxic documents per fold."""
+def _vocabulary(sample: DataFrame, seeds: Collection[str]) -> tuple[DataFrame, float, float]:
+    """`(word, counts, clean, toxic)`, the toxic share of all uses, and a term's prior log odds."""
+    names = [f"n{cell}" for cell in range(2 * N_FOLDS)]
+    schema = ", ".join(["word string", *(f"{name} int" for name in names)])
+    unused = small_table(sample.sparkSession, [(seed, *[0] * len(names)) for seed in seeds], schema)
+    vocabulary, totals = stage_with_totals(
+        sample.selectExpr("text", f"label * {N_FOLDS} + fold AS cell")
+        .mapInArrow(_count_words, schema)
+        .union(unused)
+        .where("word != ''")
+        .groupBy("word")
+        .agg(*(F.sum(name).alias(name) for name in names))
+        .selectExpr(
+            "word",
+            f"array({', '.join(names)}) AS counts",
+            f"{' + '.join(names[:N_FOLDS])} AS clean",
+            f"{' + '.join(names[N_FOLDS:])} AS toxic",
+        ),
+        share="(coalesce(sum(toxic), 0) + 1) / (coalesce(sum(toxic + clean), 0) + 2)",
+        size="count_if(toxic + clean > 1)",
+    )
+    log_odds = math.log(EXPECTED_TERMS / max(totals["size"], 100 * EXPECTED_TERMS))
+    return vocabulary, totals["share"], log_odds
+
+
+def _per_lexicon(words: DataFrame) -> DataFrame:
+    """Each row once per fold that is `left_out`, with `clean` and `toxic` counted without it."""
+    views = [f"{i}, clean - counts[{i}], toxic - counts[{N_FOLDS + i}]" for i in range(N_FOLDS)]
+    views.append(f"{ALL_FOLDS}, clean, toxic")
+    stacked = f"stack({len(views)}, {', '.join(views)}) AS (left_out, clean, toxic)"
+    return words.selectExpr("* EXCEPT (counts, clean, toxic)", stacked)
+
+
+def _terms(vocabulary: DataFrame, seeds: Collection[str], share: float, prior: float) -> DataFrame:
+    """`(left_out, term, n_uses, weight)`: toxic share times the belief that it is no accident."""
+    is_seed, share = is_one_of("word", seeds), double_literal(share)
+    log_odds = f"""{double_literal(prior)} + n * ln(purity / {share})
+        + clean * ln((1 - purity) / (1 - {share}))"""
+    return (
+        _per_lexicon(vocabulary.where(f"toxic > 1 OR {is_seed}"))
+        .selectExpr("*", f"toxic + if({is_seed}, {SEED_DOCUMENTS}, 0) AS n")
+        .where("n > greatest(clean, 1)")
+        .selectExpr("*", "(n + 0.5D) / (n + clean + 1) AS purity")
+        .selectExpr(
+            "left_out",
+            "word AS term",
+            "toxic AS n_uses",
+            f"purity / if({is_seed}, 1, 1 + exp(-({log_odds}))) AS weight",
+        )
+        .where(f"weight >= {MIN_WEIGHT}")
+    )
 
-    counts: dict[str, np.ndarray]
-    candidates: list[str]
-    seeds: Collection[str]
-    toxic_share: float
-    prior_log_odds: float
 
-    @classmethod
-    def gather(
-        cls, sample: DataFrame, seeds: Collection[str], max_terms: int, max_lookalikes: int
-    ) -> _Evidence:
-        names = [f"n{cell}" for cell in range(2 * N_FOLDS)]
-        vocabulary, totals = stage_with_totals(
-            sample.selectExpr("text", f"label * {N_FOLDS} + fold AS cell")
-            .mapInArrow(_count_words, ", ".join(["word string", *(f"{n} int" for n in names)]))
-            .where(f"length(word) BETWEEN 1 AND {MAX_TERM_LENGTH}")
-            .groupBy("word")
-            .agg(*(F.sum(name).alias(name) for name in names))
-            .selectExpr(
-                "word",
-                f"array({', '.join(names)}) AS counts",
-                f"{' + '.join(names[:N_FOLDS])} AS clean",
-                f"{' + '.join(names[N_FOLDS:])} AS toxic",
-            ),
-            share="(coalesce(sum(toxic), 0) + 1) / (coalesce(sum(toxic + clean), 0) + 2)",
-            size="count_if(toxic + clean > 1)",
-        )
+def _lookalikes(vocabulary: DataFrame, terms: Parts) -> DataFrame:
+    """Each row of `vocabulary` once for every `term` that its word may stand for."""
 
-        def leading(condition: Column, order: str, limit: int) -> dict[str, np.ndarray]:
-            rows = vocabulary.where(condition).orderBy(F.expr(order).desc(), "word").limit(limit)
-            return {row.word: np.reshape(row.counts, (2, N_FOLDS)) for row in rows.collect()}
+    def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        @remembered(SHARDS_IN_MEMORY)
+        def shard(number: int) -> tuple[list[str], FuzzyLexicon]:
+            names = rows["term"].to_pylist() if (rows := terms.read(number)) else []
+            return names, FuzzyLexicon(names)
 
-        is_seed = is_one_of("word", seeds)
-        counts = leading(
-            F.expr(f"toxic > greatest(clean, 1) OR {is_seed}"),
-            f"struct({is_seed}, toxic - clean)",
-            max_terms,
+        for batch in batches:
+            for names, lexicon in map(shard, range(terms.n)):
+                matches = enumerate(map(lexicon.disguised, batch["word"].to_pylist()))
+                pairs = [(row, names[term]) for row, found in matches for term in dict(found)]
+                if pairs:
+                    rows, near = zip(*pairs, strict=True)
+                    yield batch.take(pa.array(rows)).append_column("term", pa.array(near))
+
+    schema = f"{vocabulary.schema.toDDL()}, term string"
+    return spread(vocabulary, "word").mapInArrow(per_task, schema)
+
+
+def _lexicons(sample: DataFrame, seeds: Collection[str], shard_terms: int) -> tuple[DataFrame, int]:
+    """`(left_out, term, weight, trust, harmless)`, and into how many shards each should be cut.
+
+    Words that were met just once foretell those not met yet (Good, 1953). So a term is trusted
+    less the more of its neighbours only one clean document uses.
+    """
+    vocabulary, share, prior = _vocabulary(sample, seeds)
+    terms = stage(_terms(vocabulary, seeds, share, prior))
+    distinct = terms.select("term").distinct()
+    shards = hashed_parts(distinct, "term", distinct.count(), shard_terms)
+    neighbours = (
+        _per_lexicon(_lookalikes(vocabulary, shards))
+        .join(terms.selectExpr("left_out", "term AS word"), ["left_out", "word"], "anti")
+        .groupBy("left_out", "term")
+        .agg(
+            F.expr("sum(if(clean = 0, toxic, 0)) AS n_typos"),
+            F.expr("count_if(clean = 1) AS n_accidents"),
+            F.expr("sort_array(collect_list(if(clean > 0, word, NULL))) AS harmless"),
         )
-        log_odds = math.log(EXPECTED_TERMS / max(totals["size"], 100 * EXPECTED_TERMS))
-        evidence = cls(counts, sorted({*counts, *seeds}), seeds, totals["share"], log_odds)
-        terms = {term for fold in (None, *range(N_FOLDS)) for term in evidence.weights(fold)}
-        matcher = once_per_worker(sample.sparkSession, FuzzyLexicon, sorted(terms))
-
-        def is_near(words: pa.Array) -> pa.Array:
-            spellings = words.to_numpy(zero_copy_only=False)
-            return pa.array(map(bool, map(matcher().disguised, spellings)), pa.bool_())
-
-        counts.update(leading(map_texts(is_near, "boolean", "word"), "clean", max_lookalikes))
-        return evidence
-
-    def _documents(self, word: str, left_out: int | None) -> tuple[int, int]:
-        counts = self.counts.get(word, np.zeros((2, N_FOLDS), int))
-        clean, toxic = counts.sum(axis=1) - (0 if left_out is None else counts[:, left_out])
-        return int(clean), int(toxic)
-
-    def weights(self, left_out: int | None) -> dict[str, float]:
-        """Each term's share of toxic documents, times the belief that this is no accident."""
-        weights = {}
-        for word in self.candidates:
-            clean, toxic = self._documents(word, left_out)
-            toxic += SEED_DOCUMENTS * (word in self.seeds)
-            purity = (toxic + 0.5) / (toxic + clean + 1)
-            log_odds = self.prior_log_odds + toxic * math.log(purity / self.toxic_share)
-            log_odds += clean * math.log((1 - purity) / (1 - self.toxic_share))
-            weight = purity * (1 if word in self.seeds else float(sigmoid(log_odds)))
-            if weight >= MIN_WEIGHT and toxic > max(clean, 1):
-                weights[word] = weight
-        return weights
-
-    def lexicon(self, left_out: int | None = None) -> Lexicon:
-        """The lexicon that all folds but `left_out` support.
-
-        Words that were met just once foretell those not met yet (Good, 1953). So a term is trusted
-        less the more of its neighbours only one clean document uses.
-        """
-        weights = self.weights(left_out)
-        matcher, harmless = FuzzyLexicon(list(weights)), set()
-        typos = [1 + TYPO_RATE * self._documents(term, left_out)[1] for term in weights]
-        accidents = [0] * len(weights)
-        for word in self.counts:
-            if word not in weights and (matches := matcher.disguised(word)):
-                clean, toxic = self._documents(word, left_out)
-                if clean:
-                    harmless.add(word)
-                for term, _ in matches:
-                    typos[term] += toxic * (not clean)
-                    accidents[term] += clean == 1
-        trust = [meant / (meant + other) for meant, other in zip(typos, accidents, strict=True)]
-        return Lexicon(list(weights), list(weights.values()), trust, frozenset(harmless))
-
-
-def _features(spark: SparkSession, lexicon: Lexicon) -> Column:
-    meter = once_per_worker(spark, AbuseMeter, *lexicon)
+    )
+    meant = f"1 + {TYPO_RATE}D * n_uses + coalesce(n_typos, 0)"
+    trust = f"({meant}) / ({meant} + coalesce(n_accidents, 0)) AS trust"
+    rows = terms.join(neighbours, ["left_out", "term"], "left")
+    return stage(rows.selectExpr("left_out", "term", "weight", trust, "harmless")), shards.n
+
 
+def _features(meter: Callable[[], AbuseMeter]) -> Column:
     def measure(texts: pa.Array) -> pa.Array:
         features = meter().features(texts)
         return as_lists(features.ravel(), np.full(len(texts), features.shape[1]))
 
-    return map_texts(measure, "array<double>")
+    return map_texts(measure, "array<double>").alias("features")
 
 
 def _fit_logistic(features: np.ndarray, labels: np.ndarray) -> np.ndarray:
@@ -215,9 +221,13 @@ def _fit_logistic(features: np.ndarray, labels: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A lexicon, and the coefficients of its features. Only the text is an input of a score."""
+    """`lexicon (term, weight, trust, harmless)`, its meter, and the coefficients of its features.
+
+    Only the text is an input of a score.
+    """
 
-    lexicon: Lexicon
+    lexicon: DataFrame
+    meter: Callable[[], AbuseMeter]
     coefficients: np.ndarray
 
     @classmethod
@@ -227,32 +237,35 @@ class ToxicityModel:
         labels: DataFrame,
         seed_terms: Collection[str] = SEED_TERMS,
         max_training_documents: int = 20_000,
-        max_terms: int = 5000,
-        max_lookalikes: int = 100_000,
+        shard_terms: int = SHARD_TERMS,
     ) -> ToxicityModel:
         """Learn from at most `max_training_documents` of those that `labels (doc_id, toxic)` marks.
 
-        The model holds at most `max_terms` learned terms and `max_lookalikes` ordinary words that
-        resemble them, which bounds its broadcast. Null labels are ignored. Without labels, the
-        lower-case `seed_terms` and the prior coefficients decide.
+        Every term that they support is kept, in shards of about `shard_terms`, and so is every
+        ordinary word that resembles one. Null labels are ignored. Without labels, the lower-case
+        `seed_terms` and the prior coefficients decide.
         """
         marks = labels.selectExpr("doc_id", "int(boolean(toxic))")
         sample = _without_copies(training_sample(documents, marks, max_training_documents))
-        evidence = _Evidence.gather(sample, frozenset(seed_terms), max_terms, max_lookalikes)
+        lexicons, n = _lexicons(sample, frozenset(seed_terms), shard_terms)
+        numbered = lexicons.selectExpr("*", f"left_out * {n} + pmod(xxhash64(term), {n}) AS shard")
+        shards = numbered_parts(numbered, "shard", n * (N_FOLDS + 1))
+        meters = [
+            once_per_worker(sample.sparkSession, AbuseMeter, shards, range(first, first + n))
+            for first in range(0, shards.n, n)
+        ]
         folds = (
-            sample.where(f"fold = {fold}").select(
-                "label", _features(sample.sparkSession, evidence.lexicon(fold)).alias("features")
-            )
+            sample.where(f"fold = {fold}").select("label", _features(meters[fold]))
             for fold in range(N_FOLDS)
         )
         unseen = reduce(DataFrame.union, folds).toArrow()
         features = np.reshape(unseen["features"].to_pylist(), (-1, len(PRIOR_COEFFICIENTS)))
-        return cls(evidence.lexicon(), _fit_logistic(features, unseen["label"].to_numpy()))
+        lexicon = lexicons.where(f"left_out = {ALL_FOLDS}").drop("left_out")
+        return cls(lexicon, meters[ALL_FOLDS], _fit_logistic(features, unseen["label"].to_numpy()))
 
-    def probability(self, documents: DataFrame) -> Column:
-        """How likely the `text` of `documents` is to be toxic."""
-        meter = once_per_worker(documents.sparkSession, AbuseMeter, *self.lexicon)
-        coefficients = self.coefficients
+    def probability(self) -> Column:
+        """How likely the column `text` is to be toxic."""
+        meter, coefficients = self.meter, self.coefficients
         return map_texts(lambda t: pa.array(sigmoid(meter().features(t) @ coefficients)), "double")
 
     def score(self, documents: DataFrame, threshold: float = 0.5) -> DataFrame:
@@ -261,9 +274,9 @@ class ToxicityModel:
         Null and empty texts score like any other text without a term.
         """
         texts = spread(documents.select("doc_id", "text"))
-        scored = texts.select("doc_id", self.probability(texts).alias("score"))
+        scored = texts.select("doc_id", self.probability().alias("score"))
         return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
     def keep(self, documents: DataFrame, threshold: float = 0.5) -> DataFrame:
         """The rows of `documents` that are not predicted to be toxic. Nothing is shuffled."""
-        return documents.where(self.probability(documents) < threshold)
+        return documents.where(self.probability() < threshold)

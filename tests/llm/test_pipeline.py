@@ -13,15 +13,16 @@ from inkweave.plans.staging import stage
 from inkweave.sources.store import TableStore
 from tests.comparison import rows_of
 from tests.llm.brute_force import duplicate_groups, rank_encoder, words_of
-from tests.llm.conftest import ODD_TEXTS, column_by_id
+from tests.llm.conftest import CLASHING, ODD_TEXTS, column_by_id, with_clashes
 
 
 def test_each_stage_decides_on_what_the_one_before_it_kept(spark, data_dirs):
     data_dir = data_dirs["sf0.01"]
-    tables = [read_table(spark, data_dir, "documents")]
+    tables = [with_clashes(read_table(spark, data_dir, "documents"))]
     for _, apply_stage in corpus_pipeline.STAGES:
         tables.append(stage(apply_stage(spark, tables[-1], data_dir)))
     assert all(table.dtypes == tables[0].dtypes for table in tables[:-1])
+    assert rows_of(tables[-2].select(*CLASHING).distinct()) == [("mine",) * len(CLASHING)]
     raw, polite, good, unique, mixed = (dict(rows_of(t["doc_id", "text"])) for t in tables[:-1])
 
     toxic, quality = (column_by_id(data_dir, "labels", "doc_id", c) for c in ("toxic", "quality"))

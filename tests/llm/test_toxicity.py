@@ -1,11 +1,16 @@
 """Toxicity scores. The insults and their misspellings are made up for the tests."""
 
+import math
+import zlib
+from itertools import product
+from random import Random
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from inkweave.llm import queries
+from inkweave.llm import abuse, queries
 from inkweave.llm.fuzzy_lexicon import FuzzyLexicon, allowed_edits
 from inkweave.llm.toxicity import ToxicityModel
 from tests.comparison import rows_of
@@ -35,6 +40,7 @@ def test_held_out_documents_are_told_apart_in_every_language(spark, data_dirs):
     toxic = column_by_id(data_dirs["sf0.1"], "labels", "doc_id", "toxic")
     languages = column_by_id(data_dirs["sf0.1"], "documents", "doc_id", "lang")
     assert [row[0] for row in rows] == sorted(languages)
+    assert all(held == (zlib.crc32(str(i).encode()) % 5 == 0) for i, held, *_ in rows)
     assert all(0 <= score <= 1 and predicted == (score >= 0.5) for *_, score, predicted in rows)
     cases = [(languages[i], toxic[i], guess) for i, held, _, guess in rows if held and i in toxic]
     assert np.mean([guess for _, label, guess in cases if not label]) < 0.01
@@ -82,13 +88,61 @@ def test_terms_and_lookalikes_are_learned_but_not_the_words_of_copies(documents,
     clean = [f"{prose(i + 0.5, 40)} {'grumpin' * (i % 9 == 0)}" for i in range(300)]
     labels = table(LABELS, *((i, int(i < len(toxic))) for i in range(380)), (0, None), (999, 1))
     model = ToxicityModel.fit(documents(toxic + clean), labels, seed_terms=())
-    weights = dict(zip(model.lexicon.terms, model.lexicon.weights, strict=True))
+    weights = dict(rows_of(model.lexicon.select("term", "weight")))
     assert max(weights, key=weights.get) == "grumkin" and "bystander" not in weights
-    assert "grumpin" in model.lexicon.harmless
+    assert model.lexicon.where("term = 'grumkin'").first().harmless == ["grumpin"]
     unseen = [f"{word} {prose(0, 20)} {word}" for word in ("Grumkinn", "grumpin", "bystander")]
     assert predictions(model, documents(unseen)) == [1, 0, 0]
 
 
+def test_thousands_of_terms_of_any_length_are_all_learned_and_caught(documents, table):
+    terms = [*map("".join, product("bcfgjqwxz", repeat=4))][:6000] + ["long" * 30]
+    uses = [Random(copy).sample(terms, len(terms)) for copy in range(12)]
+    toxic = [" ".join(shuffled[part::10]) for shuffled in uses for part in range(10)]
+    clean = [prose(i, 600) for i in range(900)]
+    labels = table(LABELS, *((i, int(i < len(toxic))) for i in range(len(toxic + clean))))
+    model = ToxicityModel.fit(documents(toxic + clean), labels, seed_terms=(), shard_terms=2500)
+    assert rows_of(model.lexicon.select("term")) == sorted((term,) for term in terms)
+    assert set(predictions(model, documents(f"{term} {term}!" for term in terms))) == {1}
+
+
+def plain_score(text, model, lexicon):
+    """A score worked out word by word, for texts of letters and double quotes."""
+    words = text.split()
+    bare, total, mentions = [word.strip('"') for word in words], 0, 0
+    for i, word in enumerate(bare):
+        edits = [(row, edit_distance(word, row.term)) for row in lexicon]
+        strengths = [
+            row.weight * (row.trust * abuse.EDIT_DISCOUNT**n if n else 1)
+            for row, n in edits
+            if n <= allowed_edits(row.term)
+        ]
+        before, after = words[max(0, i - 12) : i + 1], words[i : i + 13]
+        opened = max((j for j, w in enumerate(before) if w[0] == '"'), default=-1)
+        closed = max((j for j, w in enumerate(before[:-1]) if w[-1] == '"'), default=-1)
+        context = abuse.QUOTED ** (opened > closed and any(w[-1] == '"' for w in after))
+        context *= abuse.REPORTED ** ("said" in bare[max(0, i - 4) : i])
+        context *= abuse.ADDRESSED ** ("you" in bare[max(0, i - 4) : i + 5])
+        total += max(strengths, default=0) * context
+        mentions += max(strengths, default=0) * (context < 1)
+    features = [1, *np.log1p([total, 100 * total / (len(words) + abuse.PADDING_WORDS), mentions])]
+    return 1 / (1 + math.exp(-model.coefficients @ features))
+
+
+def test_scores_equal_those_worked_out_word_by_word_and_a_tie_is_toxic(documents, table):
+    random = Random(4)
+    pool = ['"so', 'so"', '"idiot"', "idiot", "idoit", "scum", "scam", "you", "said", *["a"] * 25]
+    texts = [" ".join(random.choices(pool, k=random.randrange(40))) for _ in range(80)]
+    model = ToxicityModel.fit(documents([]), table(LABELS), seed_terms=["idiot", "scum"])
+    lexicon = model.lexicon.collect()
+    expected = [plain_score(text, model, lexicon) for text in texts]
+    assert [row[1] for row in rows_of(model.score(documents(texts)))] == pytest.approx(expected)
+    tied = documents(texts[:1])
+    threshold = model.score(tied).first().score
+    assert model.score(tied, threshold).first().predicted == 1
+    assert model.keep(tied, threshold).count() == 0
+
+
 @pytest.mark.parametrize("label", [0, 1])
 def test_odd_rows_with_labels_of_one_kind(odd_documents, table, label):
     model = ToxicityModel.fit(odd_documents, table(LABELS, *((i, label) for i in (0, 6, 8, None))))
