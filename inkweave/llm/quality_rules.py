@@ -30,21 +30,21 @@ GROUP = "named_struct('lang', lang, 'source', source)"
 
 
 class Signal(NamedTuple):
-    """A ratio of two counts. Its quartiles are taken to be at least `min_spread` apart."""
+    """A ratio of two counts. One stray word, line or repeated window moves it by about `grain`."""
 
     count: str
     per: str
-    min_spread: float
+    grain: str = "1 / n_words"
 
 
 SIGNALS = {
-    "word_length": Signal("word_chars", "n_words", 0.5),
-    "symbols": Signal("n_symbols", "n_words", 0.025),
-    "capitals": Signal("n_capitals", "word_chars", 0.05),
-    "non_letters": Signal("n_non_letters", "word_chars", 0.06),
-    "duplicate_lines": Signal("n_dup_lines", "n_lines", 0.08),
-    "repeated_windows": Signal("n_repeat_words", "n_words", 0.05),
-    "doubled_words": Signal("n_doubled_words", "n_words", 0.04),
+    "word_length": Signal("word_chars", "n_words"),
+    "symbols": Signal("n_symbols", "n_words"),
+    "capitals": Signal("n_capitals", "word_chars"),
+    "non_letters": Signal("n_non_letters", "word_chars"),
+    "duplicate_lines": Signal("n_dup_lines", "n_lines", "1 / n_lines"),
+    "repeated_windows": Signal("n_repeat_words", "n_words", f"{2 * WINDOW_WORDS} / n_words"),
+    "doubled_words": Signal("n_doubled_words", "n_words"),
 }
 
 
@@ -104,15 +104,18 @@ def measure(documents: DataFrame) -> DataFrame:
 
 
 def signal_sketches(measured: DataFrame) -> DataFrame:
-    """`(lang, source, signal, bucket, n)` over all measured documents that have words.
+    """`(lang, source, signal, is_grain, bucket, n)` over all measured documents that have words.
 
     Sketches of several deliveries can be stored, and their union be given to `thresholds`.
     """
-    values = ", ".join(f"'{name}', {count} / {per}" for name, (count, per, _) in SIGNALS.items())
+    values = ", ".join(
+        f"'{name}', false, {count} / {per}, '{name}', true, {grain}"
+        for name, (count, per, grain) in SIGNALS.items()
+    )
     signals = measured.where("n_words > 0").selectExpr(
-        "lang", "source", f"stack({len(SIGNALS)}, {values}) AS (signal, value)"
+        "lang", "source", f"stack({2 * len(SIGNALS)}, {values}) AS (signal, is_grain, value)"
     )
-    return sketch(signals, ["lang", "source", "signal"], "value")
+    return sketch(signals, ["lang", "source", "signal", "is_grain"], "value")
 
 
 def thresholds(sketches: DataFrame, reach: float = 6.0, min_documents: int = 100) -> DataFrame:
@@ -120,7 +123,8 @@ def thresholds(sketches: DataFrame, reach: float = 6.0, min_documents: int = 100
 
     The bounds lie `reach` times the distance between the quartiles beyond them, so they hold while
     under a quarter of a group is spoilt in the same way. A group of fewer than `min_documents` uses
-    the merged sketches of its language or, failing that, of the whole corpus.
+    the merged sketches of its language or, failing that, of the whole corpus. Quartiles that
+    coincide take their distance from there too, or else from the group's finer grains.
     """
     pooled = sketches.selectExpr(
         "*",
@@ -129,23 +133,27 @@ def thresholds(sketches: DataFrame, reach: float = 6.0, min_documents: int = 100
             named_struct('width', 1, 'lang', lang, 'source', NULL),
             named_struct('width', 2, 'lang', NULL, 'source', NULL))) AS pool""",
     )
-    bounds = {"n_documents": "n"}
-    for name, signal in SIGNALS.items():
-        margin = f"{double_literal(reach)} * greatest(upper - lower, {signal.min_spread}D)"
-        bounds[f"{name}_low"] = f"if(signal = '{name}', lower - {margin}, NULL)"
-        bounds[f"{name}_high"] = f"if(signal = '{name}', upper + {margin}, NULL)"
-    fields = ", ".join(f"'{name}', max({value})" for name, value in bounds.items())
-    pools = (
-        quantiles(merge(pooled, ["pool", "signal"]), ["pool", "signal"], lower=0.25, upper=0.75)
-        .where(f"n >= {int(min_documents)} OR pool.width = 2")
-        .groupBy("pool")
-        .agg(F.expr(f"named_struct({fields}) AS bounds"))
+    keys = ["pool", "signal", "is_grain"]
+    pools = quantiles(merge(pooled, keys), keys, lower=0.25, upper=0.75)
+    pools = pools.where(f"n >= {int(min_documents)} OR pool.width = 2")
+    members = pooled.select("lang", "source", *keys).distinct()
+    distance = """coalesce(
+        min_by(upper - lower, pool.width) FILTER (WHERE upper > lower AND NOT is_grain),
+        min_by(lower, pool.width) FILTER (WHERE is_grain))"""
+    bounds = (
+        F.expr(f"max(if(signal = '{name}', {bound}, NULL)) AS {name}_{side}")
+        for name in SIGNALS
+        for side, bound in (("low", "own.lower - margin"), ("high", "own.upper + margin"))
     )
     return (
-        lookup(pooled.select("lang", "source", "pool").distinct(), pools, "pool")
+        lookup(members, pools, keys)
+        .groupBy("lang", "source", "signal")
+        .agg(
+            F.expr("min_by(struct(n, lower, upper), pool.width) FILTER (WHERE NOT is_grain) own"),
+            F.expr(f"{double_literal(reach)} * {distance} AS margin"),
+        )
         .groupBy("lang", "source")
-        .agg(F.expr("min_by(bounds, pool.width) AS bounds"))
-        .select("lang", "source", "bounds.*")
+        .agg(F.expr("max(own.n) AS n_documents"), *bounds)
     )
 
 
@@ -158,9 +166,10 @@ def judge(
     """`(doc_id, *BASE_COUNTS, base_failed, kept, outliers)` for `(doc_id, text, lang, source)`.
 
     `base_failed` marks texts of under 20 words, null and empty ones included, and those of which
-    over 30% is repeated windows. `outliers` names the signals outside their group's bounds, joined
-    by commas. A document is `kept` if neither applies. A null language or source is a group like
-    any other, a value on a bound is inside it, and repeated rows are each counted and judged.
+    over 30% is repeated windows. `outliers` names the signals that lie outside their group's bounds
+    by more than `reach` grains, so that a few stray words do not condemn a short text; commas join
+    them. A document is `kept` if neither applies. A null language or source is a group like any
+    other, a value right on the limit is inside it, and repeated rows are each counted and judged.
     """
     measured = stage(measure(documents))
     sketches = signal_sketches(measured)
@@ -168,8 +177,10 @@ def judge(
         sketches = sketches.unionByName(earlier_sketches)
     bounds = stage(thresholds(stage(sketches), reach, min_documents))
     outliers = ", ".join(
-        f"if(try_divide({count}, {per}) NOT BETWEEN {name}_low AND {name}_high, '{name}', NULL)"
-        for name, (count, per, _) in SIGNALS.items()
+        f"""CASE WHEN n_words = 0 THEN NULL
+            WHEN round(greatest({name}_low - {count} / {per}, {count} / {per} - {name}_high)
+                       / ({grain}), 9) > {double_literal(reach)} THEN '{name}' END"""
+        for name, (count, per, grain) in SIGNALS.items()
     )
     return (
         lookup(

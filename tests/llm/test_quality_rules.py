@@ -1,5 +1,7 @@
 """Adaptive quality rules and their sketches. The texts are made up, some deliberately spoilt."""
 
+from itertools import product
+
 import numpy as np
 import pytest
 
@@ -50,6 +52,33 @@ def test_bounds_adapt_to_the_group_and_small_groups_borrow_theirs(table):
     ]
 
 
+def lettered(length):
+    """Two hundred different words whose mean length is `length`."""
+    stems = ("".join(letters) for letters in product("abcdef", repeat=3))
+    sizes = np.diff(np.round(np.arange(201) * length)).astype(int)
+    return " ".join(stem.ljust(size, "x") for size, stem in zip(sizes, stems, strict=False))
+
+
+def test_groups_with_one_median_get_the_widths_of_their_own_quartiles(table):
+    lengths = {"narrow": np.linspace(5.8, 6.2, 41), "wide": np.linspace(4.5, 7.5, 41)}
+    rows = [(0, lettered(x), "en", source) for source in lengths for x in lengths[source]]
+    rows += [(1, lettered(9), "en", "narrow"), (2, lettered(9), "en", "wide")]
+    frame = table(DOCUMENTS, *rows)
+    judged = quality_rules.judge(frame, min_documents=20)
+    assert rows_of(judged.where("NOT kept").select("doc_id", "outliers")) == [(1, "word_length")]
+    sketches = quality_rules.signal_sketches(quality_rules.measure(frame))
+    for bounds in quality_rules.thresholds(sketches, reach=1, min_documents=20).collect():
+        values = [*lengths[bounds.source], 9]
+        lower, upper = np.quantile(values, [0.25, 0.75], method="inverted_cdf")
+        exact, error = (2 * lower - upper, 2 * upper - lower), 3 * upper * RELATIVE_ERROR
+        assert (bounds.word_length_low, bounds.word_length_high) == pytest.approx(exact, abs=error)
+
+
+def test_a_value_right_on_the_limit_is_kept(documents):
+    judged = quality_rules.judge(documents([prose(0) + "#", *map(prose, range(20))]), reach=0)
+    assert rows_of(judged.where("contains(outliers, 'symbols')").select("doc_id")) == [(0,)]
+
+
 def test_stored_sketches_set_the_bounds_of_a_later_delivery(documents):
     earlier = quality_rules.signal_sketches(quality_rules.measure(documents(map(prose, range(40)))))
     judged = quality_rules.judge(documents([with_symbols(prose(0))]), earlier_sketches=earlier)
