@@ -19,31 +19,44 @@ from inkweave.plans.staging import Relay
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the folder's labels teach to be toxic. Null, empty and repeated texts pass."""
+    """Drop what the folder's labels teach to be toxic, from a score of exactly 0.5 on.
+
+    Null and empty texts pass, and repeated rows share their verdict.
+    """
     return recipe.toxicity_model(spark, sf_dir).keep(docs)
 
 
 def drop_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a weak-label model of `docs` rejects, as it does null and blank texts."""
+    """Drop what a weak-label model of `docs` rejects, as it does null and blank texts.
+
+    A score of exactly 0.5 passes. Repeated rows each vote, and share their verdict.
+    """
     return QualityModel.fit(docs).keep(docs)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of the smallest id of each group of near duplicates; rows without id stay."""
+    """Keep one row of the smallest id of each group of near duplicates; rows without id stay.
+
+    Null and empty texts are copies of nothing, not even of each other.
+    """
     return drop_near_duplicates(docs)
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Draw the largest sample that has the target weights and repeats no document.
 
-    Documents with a null or unlisted language are assigned by their words.
+    Documents with a null or unlisted language are assigned by their words, and null or empty texts
+    are drawn like average ones. Rows that share an id stay or go together.
     """
     classifier = recipe.language_classifier(docs)
     return apply_plan(docs, mixing_plan(docs, classifier, recipe.LANGUAGE_WEIGHTS, max_rate=1))
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """`(doc_id, n_tokens, ids, lossless)` per row: its ids, and whether they decode to its text."""
+    """`(doc_id, n_tokens, ids, lossless)` per row: its ids, and whether they decode to its text.
+
+    A null or empty text has no ids, and repeated rows are each encoded.
+    """
     encoding = BytePairEncoding.load(recipe.tokenizer_path(recipe.BYTE_RANKS))
     return encoding.round_trip(docs).selectExpr(
         "doc_id", "bigint(size(ids)) AS n_tokens", "ids", "lossless"
