@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from inkweave.functions.text import StopWords
 from inkweave.operators.search.index import SearchIndex, term_frequencies, term_statistics
@@ -66,13 +67,14 @@ def create_index(
 
     Each file of postings is sorted by term, so that a query can skip all pages but its terms'.
     """
-    frequencies = term_frequencies(documents, stop_words)
-    postings, versions, n_docs = together(
+    frequencies, size = term_frequencies(documents, stop_words), Observation()
+    listed = documents.selectExpr("doc_id", *UNCHANGED).observe(size, F.expr("count(*) AS n"))
+    postings, versions = together(
         store.spark,
         lambda: store.draft("postings", frequencies.sortWithinPartitions("term")),
-        lambda: store.draft("documents", documents.selectExpr("doc_id", *UNCHANGED)),
-        documents.count,
+        lambda: store.draft("documents", listed),
     )
+    n_docs = size.get["n"]
     terms = store.draft("terms", term_statistics(postings.rows))
     index = SearchIndex(postings.rows, terms.rows, n_docs, stop_words)
     tables = {
@@ -113,7 +115,7 @@ def index_changes(store: TableStore, edits: DataFrame) -> Changes:
     # A row without a term clears a document's postings, also if it has no new ones.
     postings = added.unionByName(pending.select("doc_id"), allowMissingColumns=True)
     return {
-        "postings": Upsert(postings, DOC_KEY, delete_if="term IS NULL"),
+        "postings": Upsert(postings, DOC_KEY, delete_if="term IS NULL", order=["term"]),
         "terms": Upsert(updated_counts(index.terms, increments, ["term"]), ["term"], "df = 0"),
         "documents": Upsert(pending.select("doc_id", "live", "version"), DOC_KEY),
         "corpus": _corpus_size(store, index.n_docs + totals["growth"]),
@@ -123,7 +125,7 @@ def index_changes(store: TableStore, edits: DataFrame) -> Changes:
 
 
 def refresh_index(store: TableStore, edits: DataFrame) -> None:
-    """Apply upserts and deletes to a stored index, writing only what changes."""
+    """Apply upserts and deletes to a stored index, rewriting only the buckets that change."""
     with temporary_stages(store.spark):
         store.commit(index_changes(store, edits))
 

@@ -37,10 +37,6 @@ class Location:
         found = self._fs.globStatus(self._path)
         return found[len(found) - 1].getPath().toString() if found else None
 
-    def size(self) -> int:
-        """Bytes stored at or below this path."""
-        return self._fs.getContentSummary(self._path).getLength()
-
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""
         stream = self._fs.open(self._path)

@@ -23,8 +23,13 @@ def tasks_for(spark: SparkSession, n_rows: float, rows_per_task: int) -> int:
     return max(spark.sparkContext.defaultParallelism, wanted)
 
 
+def planned_bytes(frame: DataFrame) -> int:
+    """The planner's size of `frame`, which for a plain scan is that of its files."""
+    return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def _spread_if_smaller(frame: DataFrame, keys: Sequence[str], max_bytes: int) -> DataFrame:
-    size = int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    size = planned_bytes(frame)
     n_tasks = min(frame.sparkSession.sparkContext.defaultParallelism, size // MIN_BYTES_PER_TASK)
     return frame.repartition(n_tasks, *keys) if n_tasks > 1 and size <= max_bytes else frame
 

@@ -1,11 +1,12 @@
-"""An output folder of Parquet tables that change together or not at all.
+"""An output folder of plain Parquet tables that change together or not at all.
 
-    <folder>/<table>/<part>/*.parquet    data, never changed once written
-    <folder>/_commits/<version>.json     the parts that make up each table in that version
+    <folder>/<table>/<run>/[_bucket=<n>/]*.parquet    rows, never changed once written
+    <folder>/_commits/<version>.json                  the folders that hold each table's rows
 
-A commit writes new parts and then publishes one small file. A job that stops halfway leaves the
-previous version whole, and a rerun simply commits again. One writer may work on a folder at a time.
-Nothing here deletes data; `obsolete_parts` tells a retention job what it may remove.
+A table is just the rows in its listed folders, which any tool can read. A commit writes new folders
+and then publishes one small file, so a job that stops halfway leaves the previous version whole.
+One writer may work on a folder at a time. Nothing here deletes data; `obsolete_folders` tells a
+retention job what it may remove.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ import json
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,10 +24,12 @@ from pyspark.sql.types import StructType
 
 from inkweave.plans.filesystem import Location
 from inkweave.plans.joins import lookup
-from inkweave.plans.parallelism import together
+from inkweave.plans.parallelism import planned_bytes, together
+from inkweave.plans.staging import stage_with_totals, temporary_stages
 from inkweave.sources.tables import small_table
 
-MAX_PARTS = 12
+BUCKET_BYTES = 128 * 1024**2
+MAX_BUCKETS = 2**14
 
 
 @dataclass(frozen=True)
@@ -40,12 +43,14 @@ class Append:
 class Upsert:
     """Replace all stored rows of each key in `rows`; a row that meets `delete_if` only removes.
 
-    Only `rows` are written, so the cost follows the size of the change, not of the table.
+    The table is kept in hash buckets of the key, and only those that `rows` fall in are written
+    anew, each file in the `order` given.
     """
 
     rows: DataFrame
     key: Sequence[str]
     delete_if: str = "false"
+    order: Sequence[str] = ()
 
 
 @dataclass(frozen=True)
@@ -53,7 +58,7 @@ class Draft:
     """A whole table that is written and can be read as `rows`, but is not committed yet."""
 
     rows: DataFrame
-    part: str
+    folder: str
 
 
 Change = DataFrame | Draft | Append | Upsert
@@ -91,13 +96,17 @@ class TableStore:
             if schema_if_absent is None:
                 raise LookupError(f"no table {name!r} has been committed in {self.folder}")
             return small_table(self.spark, [], schema_if_absent)
-        rows = self._newest_rows(table, table["parts"])
-        return rows.where("_deleted IS NOT TRUE").drop("_deleted") if table["key"] else rows
+        return self._scan(StructType.fromJson(table["schema"]), table["folders"])
+
+    def folders(self, name: str) -> list[str]:
+        """The Parquet folders that now hold the rows of a table."""
+        return [f"{self.folder}/{folder}" for folder in self._state["tables"][name]["folders"]]
 
     def draft(self, name: str, rows: DataFrame) -> Draft:
         """Write a table ahead of its commit, so that other tables can be derived from it."""
-        part = self._write(name, rows)
-        return Draft(self.spark.read.schema(rows.schema).parquet(f"{self.folder}/{part}"), part)
+        folder = self._new_folder(name)
+        rows.write.parquet(f"{self.folder}/{folder}")
+        return Draft(self._scan(rows.schema, [folder]), folder)
 
     def commit(self, changes: Changes, **properties: Any) -> TableStore:
         """Apply all of `changes` or none, and record `properties` with them."""
@@ -118,59 +127,61 @@ class TableStore:
         """An unused path in this folder for something that is no table, such as an MLlib model."""
         return f"{self.folder}/_{name}/{uuid.uuid4().hex}"
 
-    def obsolete_parts(self) -> list[str]:
+    def obsolete_folders(self) -> list[str]:
         """Data folders that the current version does not use: superseded, or never committed."""
-        used = {part for table in self._state["tables"].values() for part in table["parts"]}
-        found = Location(self.spark, f"{self.folder}/[!_]*/v[0-9]*").matches()
-        return [path for path in found if "/".join(path.split("/")[-2:]) not in used]
+        used = {folder for table in self._state["tables"].values() for folder in table["folders"]}
+        runs = {folder.partition("/_bucket=")[0] for folder in used}
+        unused = [run for run in self._matches("[!_]*/v[0-9]*") if run not in runs]
+        buckets = (bucket for run in runs - used for bucket in self._matches(f"{run}/_bucket=*"))
+        return sorted(f"{self.folder}/{path}" for path in {*unused, *buckets} - used)
+
+    def _matches(self, pattern: str) -> list[str]:
+        depth = pattern.count("/") + 1
+        found = Location(self.spark, f"{self.folder}/{pattern}").matches()
+        return ["/".join(path.split("/")[-depth:]) for path in found]
+
+    def _new_folder(self, name: str) -> str:
+        return f"{name}/v{self._state['version'] + 1}-{uuid.uuid4().hex[:12]}"
+
+    def _scan(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*(f"{self.folder}/{f}" for f in folders))
 
     def _apply(self, name: str, change: Change) -> dict:
-        rows = change if isinstance(change, DataFrame) else change.rows
-        table = {"schema": rows.schema.jsonValue(), "key": [], "parts": []}
-        if isinstance(change, Draft):
-            return {**table, "parts": [change.part]}
-        if isinstance(change, Append | Upsert):
-            table = dict(self._state["tables"].get(name, table))
+        stored, earlier = self._state["tables"].get(name), []
         if isinstance(change, Upsert):
-            table["key"] = list(change.key)
-            rows = rows.withColumn("_deleted", F.expr(change.delete_if))
-        table["parts"] = [*table["parts"], self._write(name, rows)]
-        if len(table["parts"]) > MAX_PARTS:
-            table["parts"] = self._compact(name, table)
-        return table
-
-    def _write(self, name: str, rows: DataFrame) -> str:
-        part = f"{name}/v{self._state['version'] + 1}-{uuid.uuid4().hex[:12]}"
-        rows.write.parquet(f"{self.folder}/{part}")
-        return part
-
-    def _compact(self, name: str, table: dict) -> list[str]:
-        """Fold the newest parts into one, leaving alone older parts that are much larger."""
-        parts = table["parts"]
-        sizes = [Location(self.spark, f"{self.folder}/{part}").size() for part in parts]
-        first = len(parts) - 2
-        while first > 0 and sizes[first - 1] <= 2 * sum(sizes[first:]):
-            first -= 1
-        rows = self._newest_rows(table, parts[first:])
-        if table["key"] and first == 0:
-            rows = rows.where("_deleted IS NOT TRUE")
-        return [*parts[:first], self._write(name, rows.hint("rebalance"))]
-
-    def _newest_rows(self, table: dict, parts: Sequence[str]) -> DataFrame:
-        """The rows of `parts` that no later one of them supersedes, deletion marks included."""
-        schema, key = StructType.fromJson(table["schema"]), table["key"]
-        reader = self.spark.read.schema(schema.add("_deleted", "boolean") if key else schema)
-        paths = [f"{self.folder}/{part}" for part in parts]
-        if not key or len(paths) == 1:
-            return reader.parquet(*paths)
-        oldest, *later = (
-            reader.parquet(path).withColumn("_part", F.lit(number))
-            for number, path in enumerate(paths)
-        )
-        updates = reduce(DataFrame.union, later)
-        newest = updates.groupBy(*key).agg(F.expr("max(_part) AS _newest"))
-        return (
-            lookup(oldest.union(updates), newest, key, "left")
-            .where("_part = coalesce(_newest, 0)")
-            .select(*schema.names)
+            if stored:
+                with temporary_stages(self.spark):
+                    return self._upserted(name, stored, change)
+            change = change.rows.where(f"({change.delete_if}) IS NOT TRUE")
+        elif isinstance(change, Append):
+            change, earlier = change.rows, stored["folders"] if stored else []
+        draft = change if isinstance(change, Draft) else self.draft(name, change)
+        return {"schema": draft.rows.schema.jsonValue(), "folders": [*earlier, draft.folder]}
+
+    def _upserted(self, name: str, stored: dict, change: Upsert) -> dict:
+        """Write the touched buckets anew: their rows with other keys, and the rows of `change`.
+
+        A table that is not in buckets yet, or has doubled since, is laid out afresh.
+        """
+        before, key = self.read(name), list(change.key)
+        needed = min(MAX_BUCKETS, 2 ** (planned_bytes(before) // BUCKET_BYTES).bit_length())
+        layout = {"key": key, "n_buckets": max(needed, stored.get("n_buckets", 1))}
+        bucket = f"pmod(xxhash64({', '.join(key)}), {layout['n_buckets']})"
+        rows = change.rows.select([F.col(f.name).cast(f.dataType) for f in before.schema])
+        rows, touched = stage_with_totals(rows, buckets=f"collect_set(string({bucket}))")
+        if not touched["buckets"]:
+            return stored
+        buckets, is_laid_out = set(touched["buckets"]), layout.items() <= stored.items()
+        kept = {f for f in stored["folders"] if is_laid_out and f.rpartition("=")[2] not in buckets}
+        others = self._scan(before.schema, [f for f in stored["folders"] if f not in kept])
+        folder = self._new_folder(name)
+        (
+            lookup(others, rows.select(*key).distinct(), key, "anti")
+            .unionByName(rows.where(f"({change.delete_if}) IS NOT TRUE"))
+            .select(*before.columns, F.expr(f"{bucket} AS _bucket"))
+            .hint("rebalance", "_bucket")
+            .sortWithinPartitions("_bucket", *change.order)
+            .write.parquet(f"{self.folder}/{folder}", partitionBy="_bucket")
         )
+        written = self._matches(f"{folder}/_bucket=*")
+        return {**stored, **layout, "folders": sorted([*kept, *written])}

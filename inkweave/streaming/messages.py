@@ -63,7 +63,7 @@ def read_word_counts(store: TableStore) -> DataFrame:
 def track_word_counts(
     messages: DataFrame, stop_words: StopWords, store: TableStore, every: str | None = None
 ) -> StreamingQuery:
-    """Keep each category's term counts current; a batch writes only the counts it changed.
+    """Keep each category's term counts current; a batch upserts only the counts it changed.
 
     Every message also holds the empty term, whose row thus counts the category's messages.
     """

@@ -1,7 +1,9 @@
-"""Output folders: atomic commits, upserts and compaction."""
+"""Output folders: atomic commits, appends and upserts."""
 
 from random import Random
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
@@ -19,7 +21,7 @@ def test_a_rerun_replaces_a_table_and_deletes_nothing(spark, table, tmp_path):
     assert rows_of(TableStore(spark, tmp_path).read("t")) == [(2, "new")]
     assert rows_of(earlier) == [(1, "old")]
     assert store.properties == {"run": 2}
-    assert ["/t/v1-" in part for part in store.obsolete_parts()] == [True]
+    assert ["/t/v1-" in part for part in store.obsolete_folders()] == [True]
     assert (tmp_path / "notes.txt").read_text() == "mine"
 
 
@@ -46,8 +48,8 @@ def test_missing_and_dropped_tables(spark, tmp_path):
         store.read("t")
 
 
-def test_upserts_and_appends_survive_compaction(spark, table, tmp_path, monkeypatch):
-    monkeypatch.setattr(storage, "MAX_PARTS", 3)
+def test_upserts_and_appends_leave_plain_parquet(spark, table, tmp_path, monkeypatch):
+    monkeypatch.setattr(storage, "BUCKET_BYTES", 20_000)
     random = Random(3)
     expected = {key: [random.randbytes(40).hex()] for key in range(400)}
     store = TableStore(spark, tmp_path)
@@ -61,4 +63,21 @@ def test_upserts_and_appends_survive_compaction(spark, table, tmp_path, monkeypa
         store.commit({"t": upsert, "log": Append(table("step int", (step,)))})
         assert rows_of(store.read("t")) == [(k, v) for k in sorted(expected) for v in expected[k]]
     assert rows_of(store.read("log")) == [(step,) for step in range(8)]
-    assert len({file.rsplit("/", 1)[0] for file in store.read("t").inputFiles()}) <= 3
+    files = [pq.read_table(folder, partitioning=None) for folder in store.folders("t")]
+    assert rows_of(pa.concat_tables(files)) == rows_of(store.read("t"))
+
+
+def test_an_upsert_rewrites_only_the_buckets_that_it_touches(spark, table, tmp_path, monkeypatch):
+    monkeypatch.setattr(storage, "BUCKET_BYTES", 1)
+    monkeypatch.setattr(storage, "MAX_BUCKETS", 8)
+    store = TableStore(spark, tmp_path).commit({"t": spark.range(200).selectExpr("id k", "'a' v")})
+    before = set(store.commit({"t": Upsert(table(PAIRS, (1, "b")), ["k"])}).folders("t"))
+    after = set(store.commit({"t": Upsert(table(PAIRS, (2, "c")), ["k"])}).folders("t"))
+    assert (len(before), len(after), len(before & after)) == (8, 8, 7)
+    assert set(store.commit({"t": Upsert(table(PAIRS), ["k"])}).folders("t")) == after
+    assert [f for f in store.obsolete_folders() if "/v1-" not in f] == list(before - after)
+    assert rows_of(store.read("t")) == [(k, {1: "b", 2: "c"}.get(k, "a")) for k in range(200)]
+    store.commit({"t": Upsert(store.read("t"), ["k"], delete_if="true")})
+    assert rows_of(store.read("t")) == []
+    store.commit({"t": Upsert(table(PAIRS, (3, "d")), ["k"])})
+    assert rows_of(store.read("t")) == [(3, "d")]
