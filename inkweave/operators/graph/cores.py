@@ -37,14 +37,16 @@ def _h_index_step(network: Network, bounds: DataFrame) -> DataFrame:
 
 
 def _unsupported(level: pa.Table) -> pa.Table:
-    """The members of a shard who lose their bound, given rows `(vertex, supporter, bound)`.
+    """The members of a shard who lose their bound, given rows `(vertex, supporter, bound, n)`.
 
-    Supporters in other shards are taken to stand, which keeps every bound an upper one.
+    Supporters outside the shard come as one count per member, under a null. They are taken to
+    stand, which keeps every bound an upper one.
     """
     # Each member is listed among its own supporters, so it needs more of them than its bound.
-    bound, members = level["bound"][0].as_py(), level["vertex"].to_pylist()
-    support, dependants = Counter(members), defaultdict(list)
-    for member, supporter in zip(members, level["supporter"].to_pylist(), strict=True):
+    bound, support, dependants = level["bound"][0].as_py(), Counter(), defaultdict(list)
+    columns = (level[name].to_pylist() for name in ("vertex", "supporter", "n"))
+    for member, supporter, n in zip(*columns, strict=True):
+        support[member] += n
         dependants[supporter].append(member)
     fallen = [member for member, n in support.items() if n <= bound]
     for supporter in fallen:
@@ -56,8 +58,11 @@ def _unsupported(level: pa.Table) -> pa.Table:
     return pa.table({"vertex": pa.array(fallen, pa.int64()), "bound": lowered})
 
 
-def _cascades(network: Network, bounds: DataFrame, shard_links: int) -> DataFrame:
-    """`(vertex, bound)` for the members that others of their level and shard take down."""
+def _support(network: Network, bounds: DataFrame, shard_links: int) -> DataFrame:
+    """`(bound, shard, vertex, supporter, n)` for the members of each level that has lost some.
+
+    A hub has a row only for those of its supporters that share its level and shard.
+    """
     weakened = (
         bounds.selectExpr("*", "explode(sequence(bound, least(before, bound + 1))) AS level")
         .groupBy("level")
@@ -69,14 +74,16 @@ def _cascades(network: Network, bounds: DataFrame, shard_links: int) -> DataFram
         lookup(bounds, weakened, "bound"),
         "vertex AS member",
         "bound",
+        "n_shards",
         "pmod(xxhash64(vertex), n_shards) AS shard",
     )
+    is_near = "strength = bound AND pmod(xxhash64(vertex), n_shards) = shard"
     return (
         lookup(enquiries, bounds.selectExpr("vertex", "bound AS strength"), "vertex")
         .where("strength >= bound")
-        .selectExpr("member AS vertex", "vertex AS supporter", "bound", "shard")
-        .groupBy("bound", "shard")
-        .applyInArrow(_unsupported, "vertex bigint, bound bigint")
+        .selectExpr("bound", "shard", "member AS vertex", f"if({is_near}, vertex, NULL) supporter")
+        .groupBy("bound", "shard", "vertex", "supporter")
+        .agg(F.expr("count(*) AS n"))
     )
 
 
@@ -100,5 +107,6 @@ def core_numbers(network: Network, shard_links: int = SHARD_LINKS) -> DataFrame:
             )
         loose = lookup(chains, bounds.where("bound < 2"), "vertex").select("member", "bound")
         known = bounds.select("vertex", "bound").union(loose)
-        known = known.union(_cascades(network, bounds, shard_links))
+        shards = _support(network, bounds, shard_links).groupBy("bound", "shard")
+        known = known.union(shards.applyInArrow(_unsupported, "vertex bigint, bound bigint"))
         bounds = known.groupBy("vertex").agg(F.expr("min(bound) AS bound"))

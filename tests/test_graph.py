@@ -193,3 +193,14 @@ def test_late_and_repeated_events_change_nothing(spark, table, tmp_path):
             ("y", "z"),
         ]
         assert friends.read("rejected_events").count() == 1
+
+
+def test_the_supporters_of_a_hub_do_not_gather_in_one_shard(spark):
+    lists = spark.range(1, 6001).selectExpr(
+        "id AS line_no", "string(id) AS user_id", "concat_ws(',', 'hub', id + 1, id + 2) friend_ids"
+    )
+    network = Network.build(lists, directed=False)
+    bounds = network.members.selectExpr("vertex", "3L AS bound", "4L AS before", "degree n_links")
+    bounds = bounds.union(bounds.limit(1).selectExpr("-32L", "2L", "3L", "0L"))
+    sizes = cores._support(network, bounds, 500).groupBy("bound", "shard")
+    assert 0 < sizes.count().selectExpr("max(count)").first()[0] < 500
