@@ -23,6 +23,7 @@ from inkweave.functions.text import (
 )
 from inkweave.operators.books.text import BLOCK_LINES, block_edges, seams, tokenise
 from inkweave.plans.joins import lookup
+from inkweave.plans.parallelism import together
 from inkweave.plans.staging import stage
 
 _WHOLE_WORD = rf"{CAPITALISED}(?![\p{{N}}_]|-{WORD_CHARACTER})"
@@ -119,28 +120,35 @@ def tag_tokens(passages: DataFrame, stop_words: StopWords) -> DataFrame:
     """`(book_id, sent_no, pos, token, tag, bio)` for every token of `split_passages`.
 
     `tag` is PROPN, STOP, NUM, PUNCT or WORD; `bio` marks the first and the further tokens of each
-    mention with B and I, and all others with O.
+    mention with B and I, and all others with O. The passages are assembled only once.
     """
-    attested = _attested_words(_capitalised_runs(passages, stop_words))
-    tokenised = tokenise(passages).withColumn("word", F.expr("get(tokens, 0)"))
+    passages = stage(passages)
+    attested, tokenised = together(
+        passages.sparkSession,
+        lambda: stage(_attested_words(_capitalised_runs(passages, stop_words))),
+        lambda: tokenise(passages),
+    )
 
     def is_name(token: str, pos: str) -> str:
         return f"({looks_like_name(token, stop_words)} AND ({pos} > 0 OR attested))"
 
     is_number = wholly_matches("token", r"\p{N}+")
     is_punctuation = wholly_matches("token", r"[^\p{L}\p{N}]+")
+    # Most tokens are settled by their first byte, before any pattern is tried.
     tag = f"""CASE
-        WHEN {is_name("token", "pos")} THEN 'PROPN'
         WHEN {is_one_of("lower(token)", stop_words)} THEN 'STOP'
-        WHEN {is_number} THEN 'NUM'
+        WHEN token >= 'a' AND token < '{{' THEN 'WORD'
         WHEN {is_punctuation} THEN 'PUNCT'
+        WHEN {is_name("token", "pos")} THEN 'PROPN'
+        WHEN {is_number} THEN 'NUM'
         ELSE 'WORD' END"""
     bio = f"""CASE
         WHEN tag != 'PROPN' THEN 'O'
         WHEN {is_name("get(tokens, pos - 1)", "pos - 1")} THEN 'I'
         ELSE 'B' END"""
+    openings = tokenised.withColumn("word", F.expr("get(tokens, 0)"))
     return (
-        lookup(tokenised, attested, ["book_id", "word"], "left")
+        lookup(openings, attested, ["book_id", "word"], "left")
         .selectExpr("*", "posexplode_outer(tokens) AS (pos, token)")
         .withColumn("tag", F.expr(tag))
         .selectExpr("book_id", "sent_no", "first_pos + pos AS pos", "token", "tag", f"{bio} AS bio")

@@ -87,8 +87,10 @@ class SearchIndex:
 
     def weights(self) -> DataFrame:
         """`(term, doc_id, tf, df, idf, weight)`."""
+        return self._weights(self.dictionary().drop("n"))
+
+    def _weights(self, dictionary: DataFrame) -> DataFrame:
         n_terms, n_postings = self.size or self.terms.selectExpr(*SIZE_TOTALS.values()).first()
-        dictionary = self.dictionary().drop("n")
         known = vocabulary_lookup(self.postings, dictionary, f"df / {n_postings}", n_terms)
         return known.selectExpr("*", WEIGHT)
 
@@ -102,6 +104,23 @@ class SearchIndex:
         """Add `norm` and `unit` to some of the rows of `weights()`."""
         return weights.join(self.norms(), "doc_id").selectExpr("*", UNIT)
 
+    def units_of(self, terms: DataFrame) -> DataFrame:
+        """`(term, df, doc_id, unit)` for the distinct `terms` alone, in one pass over the postings.
+
+        Each document's norm is summed while its wanted postings are picked, so only those move.
+        """
+        wanted = terms.selectExpr("term", "true AS is_wanted")
+        return (
+            self._weights(self.dictionary().drop("n").join(wanted, "term", "left"))
+            .groupBy("doc_id")
+            .agg(
+                F.expr("sqrt(sum(weight * weight)) AS norm"),
+                F.expr("collect_list(if(is_wanted, struct(term, df, weight), NULL)) AS entries"),
+            )
+            .selectExpr("doc_id", "norm", "inline(entries)")
+            .selectExpr("term", "df", "doc_id", UNIT)
+        )
+
     def units(self) -> DataFrame:
         """`(doc_id, term, tf, weight, unit)`. A document whose weights are all 0 has units of 0."""
         if self.stored_norms is not None:

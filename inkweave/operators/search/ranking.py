@@ -119,10 +119,12 @@ def single_term_hits(index: SearchIndex, batch: QueryBatch, k: int = 10) -> Data
 def _cosine_sides(index: SearchIndex, batch: QueryBatch) -> tuple[DataFrame, DataFrame]:
     """Cosine queries' terms `(query_id, term, df, share)` and their `(term, df, doc_id, unit)`."""
     vectors = batch.vectors.where("mode = 'cosine' AND unit > 0")
-    return (
-        vectors.selectExpr("query_id", "term", "df", "unit AS share"),
-        index.normalise(_weights_of(index, batch, vectors)).select("term", "df", "doc_id", "unit"),
-    )
+    if index.stored_norms is None:
+        units = index.units_of(vectors.select("term").distinct())
+    else:
+        units = index.normalise(_weights_of(index, batch, vectors))
+    terms = vectors.selectExpr("query_id", "term", "df", "unit AS share")
+    return terms, units.select("term", "df", "doc_id", "unit")
 
 
 def _dot_products(products: DataFrame, *carried: str) -> DataFrame:
@@ -132,12 +134,7 @@ def _dot_products(products: DataFrame, *carried: str) -> DataFrame:
 
 def cosine_scores(index: SearchIndex, batch: QueryBatch) -> DataFrame:
     """`(query_id, doc_id, score)` wherever a cosine query and a document have a positive cosine."""
-    vectors = batch.vectors.where("mode = 'cosine' AND unit > 0")
-    terms = vectors.selectExpr("query_id", "term", "df", "unit AS share")
-    weights = _weights_of(index, batch, vectors).withColumnRenamed("weight", "unit")
-    # The sums are already laid out by document, so only the norms move to divide them.
-    sums = _dot_products(batch.meet(terms, weights)).join(index.norms(), "doc_id")
-    return sums.selectExpr("query_id", "doc_id", "score / norm AS score")
+    return _dot_products(batch.meet(*_cosine_sides(index, batch)))
 
 
 def _with_score_bounds(terms: DataFrame, units: DataFrame, k: int) -> DataFrame:
@@ -181,33 +178,31 @@ def _contending_scores(batch: QueryBatch, terms: DataFrame, units: DataFrame, k:
     )
 
 
-def cosine_hits(index: SearchIndex, batch: QueryBatch, k: int = 10) -> DataFrame:
-    """`(query_id, rank, doc_id, score)`: the exact best `k` positive cosines, ties to lower ids."""
+def _best_documents(batch: QueryBatch, terms: DataFrame, units: DataFrame, k: int) -> DataFrame:
+    """`(query_id, rank, doc_id, score)`: the exact best `k` dot products, ties to lower ids."""
     if batch.n_products > MAX_UNPRUNED_PRODUCTS:
-        scores = _contending_scores(batch, *_cosine_sides(index, batch), k)
+        scores = _contending_scores(batch, terms, units, k)
     else:
-        scores = cosine_scores(index, batch)
-    return _best_documents(scores, k)
-
-
-def _best_documents(scores: DataFrame, k: int) -> DataFrame:
+        scores = _dot_products(batch.meet(terms, units))
     return top_k(scores, ["query_id"], [by_score("score"), "doc_id"], k).select(
         "query_id", "rank", "doc_id", "score"
     )
 
 
+def cosine_hits(index: SearchIndex, batch: QueryBatch, k: int = 10) -> DataFrame:
+    """`(query_id, rank, doc_id, score)`: the exact best `k` positive cosines, ties to lower ids."""
+    return _best_documents(batch, *_cosine_sides(index, batch), k)
+
+
 def padded_cosine_hits(index: SearchIndex, batch: QueryBatch, k: int = 10) -> DataFrame:
-    """Like `cosine_hits`, with short lists filled up by the lowest indexed ids at score 0."""
-    fillers = index.norms().orderBy("doc_id").limit(k).selectExpr("collect_list(doc_id)").scalar()
-    padding = (
-        batch.vectors.where("mode = 'cosine'")
-        .select("query_id")
-        .distinct()
-        .select("query_id", F.explode(fillers), F.lit(0.0))
-    )
-    hits = cosine_hits(index, batch, k).drop("rank")
-    scores = hits.union(padding).groupBy("query_id", "doc_id").agg(F.expr("max(score) AS score"))
-    return _best_documents(scores, k)
+    """Like `cosine_hits`, with short lists filled up by the lowest indexed ids at score 0.
+
+    Those documents and all queries get a weightless empty term, so one ranking serves for both.
+    """
+    terms, units = _cosine_sides(index, batch)
+    asking = terms.selectExpr("query_id", "''", f"{k}L", "0D")
+    fillers = index.norms().orderBy("doc_id").limit(k).selectExpr("''", f"{k}L", "doc_id", "0D")
+    return _best_documents(batch, terms.union(asking), units.union(fillers), k)
 
 
 def best_hits(index: SearchIndex, queries: DataFrame, k: int = 10) -> DataFrame:
@@ -248,9 +243,7 @@ def bm25_hits(
         )
     )
     terms = batch.vectors.selectExpr("query_id", "term", "df", "1D AS share")
-    if batch.n_products > MAX_UNPRUNED_PRODUCTS:
-        return _best_documents(_contending_scores(batch, terms, gains, k), k)
-    return _best_documents(_dot_products(batch.meet(terms, gains)), k)
+    return _best_documents(batch, terms, gains, k)
 
 
 def search_report(queries: DataFrame, hits: DataFrame, titles: DataFrame) -> DataFrame:

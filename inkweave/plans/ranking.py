@@ -17,7 +17,8 @@ Order = Sequence[Column | str]
 
 def by_score(column: str, decimals: int = 6) -> Column:
     """Highest first, ignoring digits that depend on the order in which a sum was taken."""
-    return F.expr(f"round({column}, {decimals})").desc()
+    # Spark's `round` would go through a decimal string for every row.
+    return F.expr(f"floor(({column}) * 1e{decimals} + 0.5D)").desc()
 
 
 def top_k(frame: DataFrame, group: Sequence[str], order: Order, k: int) -> DataFrame:
