@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import itertools
+import math
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from inkweave.functions.literals import double_literal
 from inkweave.operators.search.index import SIZE_TOTALS, WEIGHT, SearchIndex
-from inkweave.operators.search.ranking import TIE_MARGIN
+from inkweave.operators.search.ranking import TIE_MARGIN, QueryBatch, cosine_hits
 from inkweave.plans.joins import lookup, sharded_join, vocabulary_lookup
 from inkweave.plans.parallelism import spread, tasks_for
 from inkweave.plans.ranking import by_score, top_k
@@ -14,7 +19,6 @@ from inkweave.plans.staging import stage, stage_with_totals
 
 # The part of the threshold that a pair's rare shared terms must supply before it is scored.
 RARE_TERM_SHARE = 0.2
-SQUARED_WEIGHT = "coalesce(sum(unit * unit), 0)"
 POSTINGS_PER_TASK = 200_000
 
 
@@ -180,37 +184,59 @@ def _shortlist(units: DataFrame, champions: DataFrame, depth: int, n_tasks: int)
     return _best_neighbours(estimates, depth)
 
 
+def exact_neighbours(index: SearchIndex, chosen: str, k: int = 10) -> DataFrame:
+    """`(doc_a, doc_b, score, rank)`: the true best `k` for each `doc_id` that meets `chosen`."""
+    vectors = index.normalise(index.weights().where(chosen))
+    batch = QueryBatch.of(vectors.selectExpr("*", "doc_id AS query_id", "'cosine' AS mode"))
+    hits = cosine_hits(index, batch, k + 1)
+    return _best_neighbours(hits.selectExpr("query_id AS doc_a", "doc_id AS doc_b", "score"), k)
+
+
+def _evidence(found: DataFrame, exact: DataFrame, quality: float, k: int) -> float:
+    """How strongly random documents' results speak for a `quality` share of the best total score.
+
+    This is the logarithm of the winnings from betting, document by document, that the scores found
+    exceed that share of the exact ones. If they do not on average, Markov's inequality leaves the
+    winnings a chance of at most `1 / w` to reach `w` (Waudby-Smith and Ramdas, 2024).
+    """
+    gains = found.selectExpr("doc_a", "score").union(
+        exact.selectExpr("doc_a", f"-{double_literal(quality)} * score")
+    )
+    bets = gains.groupBy("doc_a").agg(F.expr(f"log1p(sum(score) / {k}) AS won"))
+    return bets.selectExpr("coalesce(sum(won), 0)").first()[0]
+
+
 def nearest_neighbours(
-    index: SearchIndex, k: int = 10, max_unread: float = 0.08, min_gain: float = 0.005
+    index: SearchIndex, k: int = 10, quality: float = 0.9, risk: float = 1e-4, n_exact: int = 1500
 ) -> DataFrame:
     """`(doc_a, doc_b, score, rank)`: about the `k` most similar other documents, with true cosines.
 
-    Neighbours are sought among each term's strongest postings. Their number doubles until the
-    unread ones hold at most `max_unread` of the squared weight that all documents have in shared
-    terms, or until doubling lifts the sum of all scores by less than `min_gain`, as happens where
-    the unread postings are those of copies.
+    On any corpus, the scores sum to a `quality` share of the best possible ones, except with a
+    chance of `risk`. Neighbours are sought among each term's strongest postings, and about
+    `n_exact` random documents are also searched exactly. Until those prove the quality, both the
+    postings and the exact searches double, if need be until every document is searched exactly.
     """
     spark = index.postings.sparkSession
-    vectors = stage(_weight_vectors(index).drop("digest"))
-    units, totals = stage_with_totals(
+    vectors, size = stage_with_totals(
+        _weight_vectors(index).drop("digest"), docs="count(*)", postings="sum(size(entries))"
+    )
+    index = replace(index, stored_norms=vectors.select("doc_id", "norm"))
+    units = (
         spread(vectors, "doc_id")
         .selectExpr("doc_id", "norm", "inline(entries)")
-        .where("df > 1")
-        .selectExpr("doc_id", "term", "weight / norm AS unit"),
-        n_postings="count(*)",
-        mass=SQUARED_WEIGHT,
+        .selectExpr("doc_id", "term", "weight / norm AS unit")
     )
-    depth, reached = k + 2, 0.0
-    while True:
-        champions, read = stage_with_totals(
-            top_k(units, ["term"], [F.desc("unit"), "doc_id"], depth), mass=SQUARED_WEIGHT
-        )
-        n_tasks = tasks_for(spark, totals["n_postings"] * depth // k, POSTINGS_PER_TASK)
+    for attempt in itertools.count():
+        depth, n_audited = (k + 2) << attempt, n_exact << attempt
+        if n_audited >= size["docs"]:
+            return exact_neighbours(index, "true", k)
+        champions = top_k(units, ["term"], [F.desc("unit"), "doc_id"], depth)
+        n_tasks = tasks_for(spark, size["postings"] * depth // k, POSTINGS_PER_TASK)
         cosines = _exact_cosines(_shortlist(units, champions, depth, n_tasks), vectors)
-        neighbours, found = stage_with_totals(
-            _best_neighbours(cosines, k), total="coalesce(sum(score), 0)"
-        )
-        is_deep = read["mass"] >= (1 - max_unread) * totals["mass"]
-        if is_deep or found["total"] <= (1 + min_gain) * reached:
-            return neighbours
-        depth, reached = 2 * depth, found["total"]
+        found = stage(_best_neighbours(cosines, k))
+        is_audited = f"pmod(xxhash64({{}}), {size['docs']}) < {n_audited}".format
+        exact = stage(exact_neighbours(index, is_audited("doc_id"), k))
+        # Each attempt may spend half of the risk that is left.
+        needed = math.log(2 ** (attempt + 1) / risk)
+        if _evidence(found.where(is_audited("doc_a")), exact, quality, k) >= needed:
+            return exact.union(found.where(f"NOT {is_audited('doc_a')}"))

@@ -2,7 +2,10 @@
 
 import math
 from datetime import timedelta
+from itertools import product
+from random import Random
 
+import numpy as np
 import pytest
 
 from inkweave.jobs import search as jobs
@@ -98,6 +101,7 @@ def test_the_plans_for_large_batches_rank_the_same(spark, data_dir, monkeypatch,
     monkeypatch.setattr(joins, "MAX_BROADCAST_CELLS", 100)
     assert_matches_sql(queries.search(spark, data_dir), search_sql.SEARCH, data_dir)
     assert_matches_sql(queries.bm25_search(spark, data_dir), search_sql.BM25_SEARCH, data_dir)
+    assert_matches_sql(queries.top_cosine(spark, data_dir), search_sql.TOP_COSINE, data_dir)
 
 
 def test_phrases_may_overlap_and_repeat_words(table):
@@ -157,6 +161,21 @@ def test_neighbours_are_sought_as_deeply_among_mostly_null_summaries(spark):
     assert found >= 0.95 * sum(sum(sorted(row)[-11:-1]) for row in cosines)
 
 
+@pytest.mark.parametrize("near", [False, True])
+def test_short_plots_that_lead_every_term_do_not_hide_the_copies(table, near):
+    random, terms = Random(1), ["".join(pair) for pair in product("abcde", "uvwxyz")]
+    originals = [" ".join(random.sample(terms, 10)) for _ in range(70)]
+    plots = terms * 25 + [f"{plot} {random.choice(terms) * near}" for plot in originals * 11]
+    index = SearchIndex.build(table(DOCUMENTS, *enumerate(plots)), [])
+    counts = np.array([[plot.split().count(term) for term in terms] for plot in plots])
+    weights = counts * np.log(len(plots) / (counts > 0).sum(axis=0))
+    units = weights / np.linalg.norm(weights, axis=1, keepdims=True)
+    cosines = units @ units.T - np.eye(len(plots))
+    found = rows_of(similarity.nearest_neighbours(index, n_exact=300))
+    assert [row[2] for row in found] == pytest.approx([cosines[row[:2]] for row in found])
+    assert sum(row[2] for row in found) >= 0.9 * np.sort(cosines)[:, -10:].sum()
+
+
 def test_a_theme_of_rare_words_gets_a_topic_of_its_own(spark):
     theme = "CASE WHEN id < 40 THEN 'rare' WHEN id % 2 = 0 THEN 'sea' ELSE 'hill' END"
     ending = "translate(pmod(hash(id, i), if(id < 40, 60, 30)), '0123456789', 'abcdefghij')"
