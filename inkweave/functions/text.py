@@ -42,9 +42,9 @@ def single_spaced(text: str) -> str:
     return f"trim(regexp_replace({text}, {text_literal(EXTRA_SPACE)}, ' '))"
 
 
-def sentences_of(text: str, gap: str = SENTENCE_GAP) -> str:
-    """Single-spaced `text` cut at every `gap`: by default, a space after `.`, `!` or `?`."""
-    return f"split({text}, {text_literal(gap)})"
+def sentences_of(text: str) -> str:
+    """Single-spaced `text` cut at every space after `.`, `!` or `?`."""
+    return f"split({text}, {text_literal(SENTENCE_GAP)})"
 
 
 def tokens_of(sentence: str, unsplit: str | None = None) -> str:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inkweave.functions.sampling import is_training
-from inkweave.operators.books import annotation, entities, names, text
+from inkweave.operators.books import annotation, entities, entity_types, names, text
 from inkweave.operators.books.chunking import Chunker
 from inkweave.operators.classify import tagging
 from inkweave.operators.classify.many_classes import ManyClassBayes
@@ -50,6 +50,19 @@ def _split(sentences: DataFrame) -> tuple[DataFrame, DataFrame]:
     return sentences.where(training), sentences.where(f"NOT {training}")
 
 
+def type_names(
+    spark: SparkSession, books: str, sentences: str, output: str, stop_words: str | None = None
+) -> DataFrame:
+    """Sort each book's names into the types learned from 70% of the hand-annotated sentences."""
+    stop_list = inputs.read_stop_words(spark, stop_words)
+    train, _ = _split(read_parquet(spark, sentences, "tagged_sentences"))
+    with temporary_stages(spark):
+        lines = inputs.read_books(spark, books)
+        typer, counts = entity_types.fit_typer(train), names.count_in_books(lines, stop_list)
+        typed = entity_types.type_names(typer, counts, text.split_passages(lines), stop_list)
+        return TableStore(spark, output).commit({"names": typed}).read("names")
+
+
 def evaluate_word_tagger(spark: SparkSession, sentences: str, output: str) -> DataFrame:
     """Store a word-class tagger of 70% of the hand-annotated sentences, and tag the rest."""
     store, tagged = TableStore(spark, output), read_parquet(spark, sentences, "tagged_sentences")
@@ -86,7 +99,7 @@ def rank_names_by_model(spark: SparkSession, books: str, chunker: str, output: s
     """Rank the names that a stored chunker finds in books."""
     model = Chunker.load(TableStore(spark, chunker))
     with temporary_stages(spark):
-        mentions = model.find_mentions(text.split_cautiously(inputs.read_books(spark, books)))
+        mentions = model.find_mentions(inputs.read_books(spark, books))
         return _store_ranking(mentions.groupBy("entity").agg(F.expr("count(*) AS n")), output)
 
 

@@ -13,20 +13,24 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from inkweave.functions.literals import text_array
-from inkweave.functions.text import TOKEN, matches_of, sentences_of, tokens_of
-from inkweave.operators.books.annotation import marked_mentions
+from inkweave.functions.literals import text_array, text_literal
+from inkweave.functions.spans import span_text, spans_of
+from inkweave.functions.text import SENTENCE_GAP, TOKEN, matches_of, tokens_of
+from inkweave.operators.books.text import BLOCK_LINES, blocks_in_context
 from inkweave.operators.classify.bayes import NaiveBayes
-from inkweave.operators.classify.tagging import FEATURE_ALPHA, token_features
+from inkweave.operators.classify.tagging import FEATURE_ALPHA, SENTENCE_BREAK, token_features
 from inkweave.plans.joins import lookup
-from inkweave.plans.parallelism import spread, together
+from inkweave.plans.parallelism import together
 from inkweave.plans.staging import stage
 from inkweave.sources.store import TableStore
 
 # Captures each two tokens that touch; a token that stands alone gives an empty capture.
 TOUCHING_TOKENS = f"(?=((?>{TOKEN}){{2}})?)(?:{TOKEN})"
+# The end of a sentence, unless it follows what may be an abbreviation, such as `Mr.`.
+SURE_SENTENCE_GAP = SENTENCE_GAP + r"(?<!\p{Lu}\p{L}{0,30}\. )"
 # In tokens joined by spaces: a full stop that is a token of its own, with a capital after it.
-INNER_SENTENCE_GAP = r" (?<= \. )(?=\p{Lu})"
+INNER_SENTENCE_GAP = r" (?<=\. )(?<![^ ]\. )(?=\p{Lu})"
+BLOCK = ["book_id", "block"]
 ROLE_NAMES = ("continues", "ends", "outside")
 ROLES = """transform(marks, (mark, i) -> CASE
     WHEN mark = 'O' THEN 'outside'
@@ -62,6 +66,31 @@ def _with_marks(roles: DataFrame, keys: Sequence[str]) -> DataFrame:
     return roles.withColumn("predicted", F.expr(mark))
 
 
+def _with_breaks(text: str) -> str:
+    """The tokens of `text`, those in the column `unsplit` kept whole, and its sentence breaks."""
+
+    def broken(spaced: str, gap: str) -> str:
+        return f"regexp_replace({spaced}, {text_literal(gap)}, {text_literal(SENTENCE_BREAK)})"
+
+    spaced = f"array_join({tokens_of(broken(text, SURE_SENTENCE_GAP), 'unsplit')}, ' ')"
+    return f"array_remove(split({broken(spaced, INNER_SENTENCE_GAP)}, ' '), '')"
+
+
+def _joined_across_blocks(spans: DataFrame) -> DataFrame:
+    """`(book_id, entity)`, with a span that `runs_on` joined to one that `opens` the next block."""
+    in_book = "OVER (PARTITION BY book_id ORDER BY block, pos)"
+    continues = f"opens AND lag(if(runs_on, block, NULL)) {in_book} = previous_block"
+    at_edges = (
+        spans.where("opens OR runs_on")
+        .selectExpr("*", f"if({continues}, 0, 1) AS begins")
+        .withColumn("mention", F.expr(f"sum(begins) {in_book}"))
+        .groupBy("book_id", "mention")
+        .agg(F.expr("array_join(sort_array(collect_list(struct(block, entity))).entity, ' ')"))
+    )
+    inside = spans.where("NOT (opens OR runs_on)").select("book_id", "entity")
+    return inside.union(at_edges.drop("mention"))
+
+
 @dataclass(frozen=True)
 class Chunker:
     """A tagger of token roles, and a table of the tokens that were left unsplit in training."""
@@ -98,36 +127,50 @@ class Chunker:
         """`(*keys, *columns, pos, token, predicted)` for `tokens`; the prediction is B, I or O."""
         return _with_marks(self._roles(sentences, *keys, *columns), keys)
 
-    def tokenise(self, passages: DataFrame) -> DataFrame:
-        """`(book_id, passage_id, sent_no, tokens)` from `text.split_cautiously`, as in training.
+    def tokenise(self, lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
+        """`(book_id, block, previous_block, tokens, first, last)`, split as in training.
 
-        Each passage looks up the unsplit tokens that it may hold. A full stop that is not part of
-        one ends a sentence.
+        A block's own tokens are those from `first` to `last`. The others come from the word on
+        either side, which is all that the tagger sees, so it does not matter where blocks end. Each
+        block looks up the unsplit tokens that it may hold. A full stop outside one ends a sentence.
         """
-        numbered = "monotonically_increasing_id() AS passage_id"
-        passages = stage(passages.selectExpr("book_id", numbered, "sentence"))
-        starts = f"explode(array_remove({matches_of('sentence', TOUCHING_TOKENS, 1)}, '')) AS start"
+        whole = "trim(concat_ws(' ', word_before, text, word_after))"
+        blocks = blocks_in_context(lines, block_lines)
+        touching = f"array_distinct({matches_of(whole, TOUCHING_TOKENS, 1)})"
+        starts = blocks.selectExpr(*BLOCK, f"explode({touching}) AS start")
         unsplit = (
-            lookup(passages.selectExpr("passage_id", starts), self.unsplit_tokens, "start")
-            .groupBy("passage_id")
+            lookup(starts, self.unsplit_tokens, "start")
+            .groupBy(*BLOCK)
             .agg(F.expr("collect_set(token) AS unsplit"))
         )
-        spaced = f"array_join({tokens_of('sentence', 'unsplit')}, ' ')"
-        return (
-            spread(passages, "passage_id")
-            .join(unsplit, "passage_id", "left")
-            .selectExpr("*", f"posexplode({sentences_of(spaced, INNER_SENTENCE_GAP)}) AS (i, cut)")
-            .selectExpr("book_id", "passage_id", "i AS sent_no", "split(cut, ' ') AS tokens")
+        return blocks.join(unsplit, BLOCK, "left").selectExpr(
+            *BLOCK,
+            "previous_block",
+            f"{_with_breaks(whole)} AS tokens",
+            f"size({_with_breaks('word_before')}) AS first",
+            f"size(tokens) - 1 - size({_with_breaks('word_after')}) AS last",
         )
 
-    def find_mentions(self, passages: DataFrame) -> DataFrame:
-        """`(book_id, entity)` for each name in the passages of `text.split_cautiously`."""
-        keys = ["book_id", "passage_id", "sent_no"]
-        roles = self._roles(self.tokenise(passages), *keys)
-        names = (
-            _with_marks(roles.where("predicted != 'outside'"), keys)
+    def find_mentions(self, lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
+        """`(book_id, entity)` for each name in book lines, however they are wrapped."""
+        keys = [*BLOCK, "previous_block", "first", "last"]
+        names = self._roles(self.tokenise(lines, block_lines), *keys).where(
+            r"predicted != 'outside' AND pos BETWEEN first AND last AND token NOT IN ('\r', '\n')"
+        )
+        names = names.selectExpr("*", "pos = last AND predicted = 'continues' AS runs_on")
+        spans = (
+            _with_marks(names, BLOCK)
             .groupBy(*keys)
-            .agg(F.expr("sort_array(collect_list(struct(pos, token, predicted))) AS marked"))
-            .selectExpr("book_id", "marked.token AS tokens", "marked.predicted AS marks")
+            .agg(F.expr("sort_array(collect_list(struct(pos, token, predicted, runs_on))) found"))
+            .selectExpr("*", "found.token AS tokens", "found.predicted AS marks")
+            .selectExpr("*", f"explode({spans_of('marks')}) AS span")
+            .selectExpr(
+                *BLOCK,
+                "previous_block",
+                "found[span.first].pos AS pos",
+                "found[span.first].pos = first AS opens",
+                "found[span.last].runs_on AS runs_on",
+                f"{span_text('tokens', 'span')} AS entity",
+            )
         )
-        return marked_mentions(names, ["book_id"]).drop("pos")
+        return _joined_across_blocks(stage(spans))

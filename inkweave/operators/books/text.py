@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from inkweave.functions.literals import text_literal
 from inkweave.functions.text import (
-    SENTENCE_GAP,
     StopWords,
     is_term,
     matches_of,
@@ -21,6 +20,7 @@ from inkweave.functions.text import (
     single_spaced,
     tokens_of,
 )
+from inkweave.plans.parallelism import spread
 from inkweave.plans.ranking import totals_before
 from inkweave.plans.staging import stage
 
@@ -53,11 +53,11 @@ def running_text(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
     return _blocks(lines, block_lines).selectExpr("book_id", "block", f"{text} AS text")
 
 
-def _cut_text(lines: DataFrame, block_lines: int, gap: str, *fallback_gaps: str) -> DataFrame:
-    """Cut at every `gap`, and in a block without any once, at the first fallback that it has."""
+def _cut_text(lines: DataFrame, block_lines: int, *fallback_gaps: str) -> DataFrame:
+    """Cut after every sentence, and a block without any end once, at a fallback that it has."""
     # With a space appended, a block's last piece is empty exactly if the block ends a sentence,
     # and every unfinished piece keeps the space that joins it to its continuation.
-    sentences = sentences_of("ltrim(concat(text, ' '))", gap)
+    sentences = sentences_of("ltrim(concat(text, ' '))")
     halves = "".join(
         f"WHEN sentences[0] RLIKE {fallback} THEN split(sentences[0], {fallback}, 2) "
         for fallback in map(text_literal, fallback_gaps)
@@ -96,7 +96,7 @@ def _cut_text(lines: DataFrame, block_lines: int, gap: str, *fallback_gaps: str)
 
 def split_sentences(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
     """`(book_id, sent_no, sentence)`, numbered from 0 within the book. Sentences cross lines."""
-    return _cut_text(lines, block_lines, SENTENCE_GAP).drop("part")
+    return _cut_text(lines, block_lines).drop("part")
 
 
 def split_passages(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
@@ -106,16 +106,25 @@ def split_passages(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFram
     a capital, which leaves every name whole and makes none of them open a row. `part` orders the
     rows of a sentence, and is null for one that lies inside a block.
     """
-    return _cut_text(lines, block_lines, SENTENCE_GAP, GAP_OUTSIDE_NAMES)
+    return _cut_text(lines, block_lines, GAP_OUTSIDE_NAMES)
 
 
-def split_cautiously(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
-    """Like `split_passages`, but no cut follows what may be an abbreviation, such as `Mr.`.
+def blocks_in_context(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
+    """`(book_id, block, text, previous_block, word_before, word_after)` for non-empty blocks.
 
-    A block without any sentence end is cut between two lower-case words if it has such a place.
+    The words are empty at the ends of a book. Only two words of each block meet the other blocks.
     """
-    sure_end = SENTENCE_GAP + r"(?<!\p{Lu}\p{L}{0,30}\. )"
-    return _cut_text(lines, block_lines, sure_end, r" (?=\p{Ll})(?<= \p{Ll}{1,30} )", " ")
+    blocks = stage(running_text(lines, block_lines).where("text != ''"))
+    in_book = "OVER (PARTITION BY book_id ORDER BY block)"
+    ends = ("substring_index(text, ' ', 1) AS first", "substring_index(text, ' ', -1) AS last")
+    context = blocks.selectExpr("book_id", "block", *ends).selectExpr(
+        "book_id",
+        "block",
+        f"lag(block) {in_book} AS previous_block",
+        f"lag(last, 1, '') {in_book} AS word_before",
+        f"lead(first, 1, '') {in_book} AS word_after",
+    )
+    return spread(blocks, "book_id", "block").join(stage(context), ["book_id", "block"])
 
 
 def block_edges(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:

@@ -24,17 +24,22 @@ FEATURES = {
 }
 # Features are sparse and reliable, so they need far less smoothing than the words of a message.
 FEATURE_ALPHA = 0.03
+SENTENCE_BREAK = " \r \n "
 
 
 def token_features(sentences: DataFrame, *columns: str) -> DataFrame:
-    """One row per token: the SQL `columns`, which may use `pos`, and its features as `terms`."""
+    """One row per token: the SQL `columns`, which may use `pos`, and its features as `terms`.
+
+    `tokens` may hold several sentences, with the two tokens of `SENTENCE_BREAK` between them.
+    """
     cases = " ".join(
         f"WHEN token RLIKE {text_literal(pattern)} THEN '{shape}'"
         for shape, pattern in SHAPES.items()
     )
 
     def padded(of_token: str) -> str:
-        return f"concat(array('^'), transform(tokens, token -> {of_token}), array('$'))"
+        each = rf"CASE token WHEN '\r' THEN '$' WHEN '\n' THEN '^' ELSE {of_token} END"
+        return f"concat(array('^'), transform(tokens, token -> {each}), array('$'))"
 
     features = ", ".join(f"concat('{name}:', {parts})" for name, parts in FEATURES.items())
     return (

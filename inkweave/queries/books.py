@@ -52,6 +52,17 @@ def entity_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def entity_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each book's names as people, places or organisations, by a model of the annotated spans."""
+    return jobs.type_names(
+        spark,
+        books=table_path(data_dir, "book_lines"),
+        sentences=table_path(data_dir, "tagged_sentences"),
+        output=new_folder(spark, "typed-names"),
+        stop_words=table_path(data_dir, "stop_words"),
+    )
+
+
 def split_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The space-separated words of every book line, with their places."""
     return text.split_words(load_table(spark, data_dir, "book_lines"))

@@ -39,7 +39,7 @@ _NAMES = names_in("""
     SELECT book_id, string_agg(line, ' ' ORDER BY line_no) AS body
     FROM (SELECT DISTINCT * FROM book_lines) GROUP BY book_id""")
 
-_ANNOTATED_SPANS = """
+ANNOTATED_SPANS = """
     WITH usable AS (
         SELECT DISTINCT sentence_id, tokens, chunk_tags FROM tagged_sentences
         WHERE len(tokens) = len(chunk_tags)
@@ -171,11 +171,11 @@ ANNOTATE_WITH_MODEL = r"""
                    ELSE 'B' END AS bio
     FROM tagged"""
 
-ANNOTATED_ENTITY_COUNTS = f"""{_ANNOTATED_SPANS}
+ANNOTATED_ENTITY_COUNTS = f"""{ANNOTATED_SPANS}
     SELECT entity, count(*) AS n, count(DISTINCT sentence_id) AS n_sentences
     FROM spans GROUP BY entity"""
 
-ENTITY_RULE_QUALITY = rf"""{_ANNOTATED_SPANS},
+ENTITY_RULE_QUALITY = rf"""{ANNOTATED_SPANS},
     names AS (
         SELECT * FROM tokens
         WHERE regexp_full_match(token, '\p{{Lu}}\pL+')

@@ -1,11 +1,14 @@
 """Sentences, paragraphs and names. The texts are made up."""
 
+from itertools import batched
+
 import pytest
 from pyspark.errors import PythonException
 
 from inkweave.jobs.books import rank_names
 from inkweave.operators.books import annotation, entities, names, text
 from inkweave.operators.books.chunking import Chunker
+from inkweave.operators.classify.tagging import SENTENCE_BREAK
 from inkweave.plans import joins
 from inkweave.queries import books as queries
 from inkweave.queries import books_sql
@@ -110,31 +113,53 @@ def chunker_of(table, titles):
 
 def test_a_title_stays_in_one_sentence_with_its_name(table):
     lines = table("book_lines", (1, 0, "We met Mr."), (1, 1, "Smith today. We met Smith. We met"))
-    chunker, passages = chunker_of(table, ["Mr."]), text.split_cautiously(lines)
-    assert sorted(" ".join(row.tokens) for row in chunker.tokenise(passages).collect()) == [
+    chunker = chunker_of(table, ["Mr."])
+    assert sorted(" ".join(chunker.tokenise(lines).first().tokens).split(SENTENCE_BREAK)) == [
         "We met",
         "We met Mr. Smith today .",
         "We met Smith .",
     ]
-    assert rows_of(chunker.find_mentions(passages)) == [(1, "Mr. Smith"), (1, "Smith")]
+    assert rows_of(chunker.find_mentions(lines)) == [(1, "Mr. Smith"), (1, "Smith")]
 
 
 def test_every_one_of_many_unsplit_tokens_is_kept_whole(table):
     titles = [f"{a}{b}{c}." for a in "ABCDEFGHIJ" for b in "abcdefghij" for c in ("x", "(\\E")]
     lines = table("book_lines", *((1, n, f"We met {t} Smith today.") for n, t in enumerate(titles)))
-    mentions = chunker_of(table, titles).find_mentions(text.split_cautiously(lines))
+    mentions = chunker_of(table, titles).find_mentions(lines)
     assert rows_of(mentions) == sorted((1, f"{title} Smith") for title in titles)
 
 
 @pytest.mark.parametrize("line", ["met Smith today", "SMITH"])
 def test_the_chunker_takes_a_book_without_punctuation_in_short_passages(spark, table, line):
     lines = spark.range(2000).selectExpr("1 AS book_id", "id AS line_no", f"'{line}' AS line")
-    passages = text.split_cautiously(lines, block_lines=10)
-    assert passages.selectExpr("max(length(sentence))").first()[0] < 20 * len(line + " ")
-    mentions = rows_of(chunker_of(table, ["Mr."]).find_mentions(passages))
+    chunker = chunker_of(table, ["Mr."])
+    longest = chunker.tokenise(lines, 10).selectExpr("max(length(array_join(tokens, ' ')))").first()
+    assert longest[0] < 20 * len(line + " ")
+    mentions = rows_of(chunker.find_mentions(lines, block_lines=10))
     assert " ".join(entity for _, entity in mentions).lower().count("smith") == 2000
 
 
+@pytest.mark.parametrize("block_lines", [1, 512])
+def test_learned_names_do_not_depend_on_the_wrapping(table, block_lines):
+    examples = [
+        ("Port Dirdulstad met Port Dirdulstad .".split(), list("BIOBIO")),
+        ("Mr. Smith met Bank of Berg .".split(), list("BIOBIIO")),
+    ]
+    chunker = Chunker.fit(table("tokens array<string>, marks array<string>", *examples * 9))
+    words = ("Mr. Smith met Bank of Berg. " + "Port Dirdulstad met Port Dirdulstad. " * 600).split()
+    lines = [
+        (width, 2 * number, " ".join(line))
+        for width in (1, 5, 10, 10_000)
+        for number, line in enumerate(batched(words, width))
+    ]
+    mentions = chunker.find_mentions(table("book_lines", *lines, (1, 1, " ")), block_lines)
+    assert rows_of(mentions.groupBy("book_id", "entity").count()) == [
+        (width, *count)
+        for width in (1, 5, 10, 10_000)
+        for count in (("Bank of Berg", 1), ("Mr. Smith", 1), ("Port Dirdulstad", 1200))
+    ]
+
+
 def test_one_sentence_with_a_third_of_all_mentions_is_paired_whole(spark, monkeypatch):
     monkeypatch.setattr(joins, "SHARD_ROWS", 16)
     mentions = spark.range(300).selectExpr(

@@ -92,6 +92,23 @@ def test_learned_ranking_of_names_agrees_with_the_rule_on_the_leaders(result, da
         assert doubtful <= 0.03 * learned.total()
 
 
+@for_query("entity_types")
+def test_names_never_trained_on_get_their_annotated_type(result, data, data_dir):
+    rows, index = rows_of(result), rows_of(run_sql(books_sql.ENTITY_INDEX, data_dir))
+    assert [row[:3] for row in rows] == [row[:3] for row in index]
+    assert all(row[3] is not None for row in rows)
+    if data == LARGE:
+        cases = f"""{books_sql.ANNOTATED_SPANS}
+            SELECT entity, min(substr(chunk_tags[first_pos + 1], 3)) AS entity_type
+            FROM spans JOIN usable USING (sentence_id) GROUP BY entity
+            HAVING min({bucket_of("sentence_id")}) >= 70
+               AND entity_type = max(substr(chunk_tags[first_pos + 1], 3))"""
+        annotated = dict(rows_of(run_sql(cases, data_dir)))
+        for entity_type in ("PERSON", "PLACE", "ORG"):
+            given = [row[3] for row in rows if annotated.get(row[1]) == entity_type]
+            assert given.count(entity_type) >= 0.88 * len(given) > 0
+
+
 @for_query("learn_friend_links")
 def test_link_model_is_calibrated_and_no_worse_than_mutual_counts(result, data, data_dir):
     expected = f"""
