@@ -10,12 +10,12 @@ from types import ModuleType
 from pyspark.sql import DataFrame, SparkSession
 
 from inkweave.jobs import books as book_jobs
+from inkweave.jobs import exports, ingest, spam
 from inkweave.jobs import friends as friend_jobs
-from inkweave.jobs import ingest, spam
 from inkweave.jobs import search as search_jobs
 from inkweave.jobs import streams as stream_jobs
 from inkweave.plans.staging import temporary_stages
-from inkweave.queries import books, friends, messages, search, streams
+from inkweave.queries import books, feeds, friends, messages, search, streams
 from inkweave.session import build_session
 from inkweave.sources.store import TableStore
 
@@ -34,8 +34,8 @@ def public_functions(*modules: ModuleType) -> dict[str, Command]:
     }
 
 
-JOBS = public_functions(book_jobs, search_jobs, friend_jobs, spam, ingest, stream_jobs)
-QUERIES = public_functions(books, search, friends, messages, streams)
+JOBS = public_functions(book_jobs, search_jobs, friend_jobs, spam, ingest, exports, stream_jobs)
+QUERIES = public_functions(books, search, friends, messages, streams, feeds)
 
 
 def run_query(spark: SparkSession, name: str, data: str, output: str) -> DataFrame:

@@ -15,7 +15,9 @@ from inkweave.sources import feeds
 from inkweave.sources.feeds import Parsed
 from inkweave.sources.inputs import quarantine
 from inkweave.sources.store import TableStore
+from inkweave.sources.tables import read_parquet
 from inkweave.sources.text_files import FILE_PATH, NUMBER_IN_FILE_NAME, read_lines
+from inkweave.sources.uploads import audit, rejected_lines, tables_of
 
 
 def _load(
@@ -78,3 +80,11 @@ def load_messages(
 ) -> DataFrame:
     """Load CSV files of labelled messages."""
     return _load(TableStore(spark, output), folder, numbered, "messages", feeds.parse_messages)
+
+
+def load_uploads(spark: SparkSession, uploads: str, output: str) -> DataFrame:
+    """Load all six feeds at once from a table of whole files, and report on each file."""
+    files = read_parquet(spark, uploads, "upload_files")
+    with temporary_stages(spark):
+        tables = tables_of(files) | {"rejected_lines": rejected_lines(files), "files": audit(files)}
+        return TableStore(spark, output).commit(tables).read("files")

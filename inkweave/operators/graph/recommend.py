@@ -216,6 +216,12 @@ def _best_first(measures: dict[str, Measure]) -> Order:
     return [by_score("score") if "score" in measures else F.desc("mutual"), "candidate_id"]
 
 
+def as_lists(recommendations: DataFrame) -> DataFrame:
+    """`(user_id, candidate_ids)`: each user's few recommendations as one array, best first."""
+    in_order = "sort_array(collect_list(struct(rank, candidate_id))).candidate_id"
+    return recommendations.groupBy("user_id").agg(F.expr(f"{in_order} AS candidate_ids"))
+
+
 def recommend_all(
     links: DataFrame,
     k: int = 10,

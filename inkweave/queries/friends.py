@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from inkweave.functions.sampling import is_training
 from inkweave.jobs import friends as jobs
@@ -98,9 +97,7 @@ def exclude_friends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's ten recommended ids as one list, best first."""
-    best = recommend.recommend_all(links.list_entries(_lists(spark, data_dir)))
-    in_order = "sort_array(collect_list(struct(rank, candidate_id))).candidate_id"
-    return best.groupBy("user_id").agg(F.expr(f"{in_order} AS candidate_ids"))
+    return recommend.as_lists(recommend.recommend_all(links.list_entries(_lists(spark, data_dir))))
 
 
 def recommend_friends(spark: SparkSession, data_dir: str) -> DataFrame:

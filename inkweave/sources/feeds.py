@@ -24,13 +24,18 @@ class Parsed(NamedTuple):
     rejected: DataFrame | None = None
 
 
-def _parse(lines: DataFrame, fields: list[str], checks: dict[str, str]) -> Parsed:
-    """Extract `fields` from the lines that pass all `checks`, which map a reason to a condition."""
+def with_reasons(rows: DataFrame, checks: dict[str, str]) -> DataFrame:
+    """Add `reason`: the first key of `checks` whose condition is false, or null if none is."""
     failures = " ".join(
         f"WHEN NOT ({condition}) THEN {text_literal(reason)}"
         for reason, condition in checks.items()
     )
-    checked = lines.withColumn("reason", F.expr(f"CASE {failures} END"))
+    return rows.withColumn("reason", F.expr(f"CASE {failures} END"))
+
+
+def _parse(lines: DataFrame, fields: list[str], checks: dict[str, str]) -> Parsed:
+    """Extract `fields` from the lines that pass all `checks`."""
+    checked = with_reasons(lines, checks)
     return Parsed(
         checked.where("reason IS NULL").selectExpr("* EXCEPT (line, reason)", *fields),
         checked.where("reason IS NOT NULL").select("file_id", "line_no", "line", "reason"),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import csv
 from collections import Counter, defaultdict
 
 Graph = dict[str, set[str]]
@@ -117,3 +118,40 @@ def self_trained_scores(
             odds = [math.exp(score - max(pair)) for score in pair]
             weights[key] = tuple(value / sum(odds) for value in odds)
     return sorted((key, *pair) for key, pair in scores.items())
+
+
+def _csv_fields(line: str) -> list[str] | None:
+    """The fields of one CSV record, or None if its quoting is broken."""
+    try:
+        return next(csv.reader([line], strict=True))
+    except csv.Error:
+        return None
+
+
+def loaded_feed(feed: str, files: dict[int, str]) -> tuple[list[tuple], list[tuple]]:
+    """The rows that a feed's files hold, and the `(file_id, line_no)` of its malformed lines."""
+    accepted, rejected = [], []
+    for file_id, body in sorted(files.items()):
+        for line_no, raw in enumerate(body.removeprefix("\ufeff").encode().splitlines()):
+            place, line = (file_id, line_no), raw.decode()
+            fields = line.split("\t")
+            if feed == "book":
+                accepted.append((*place, line))
+            elif feed == "queries":
+                accepted.append((len(accepted), *place, line))
+            elif feed == "summaries" and len(fields) > 1:
+                accepted.append((*place, *fields[:2]))
+            elif feed == "titles" and len(fields) > 2:
+                accepted.append((fields[0], fields[2]))
+            elif feed == "friends" and len(fields) > 1:
+                accepted.append((*place, fields[0], list(filter(None, fields[1].split(",")))))
+            elif feed == "messages" and not (line_no and line):
+                continue
+            elif feed == "messages" and len(record := _csv_fields(line) or []) == 2:
+                accepted.append((*place, *(field or None for field in record)))
+            else:
+                rejected.append(place)
+    if feed == "titles":
+        ids = [doc_id for doc_id, _ in accepted]
+        accepted = sorted((*first, ids.count(first[0])) for first in dict(accepted[::-1]).items())
+    return accepted, rejected

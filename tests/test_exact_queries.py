@@ -3,13 +3,20 @@
 import pytest
 
 from inkweave.cli import QUERIES
-from inkweave.queries import books_sql, friends_sql, messages_sql, search_sql, streams_sql
+from inkweave.queries import (
+    books_sql,
+    feeds_sql,
+    friends_sql,
+    messages_sql,
+    search_sql,
+    streams_sql,
+)
 from tests.comparison import assert_matches_sql
 
 STATEMENTS = {
     name: getattr(module, name.upper())
     for name in QUERIES
-    for module in (books_sql, search_sql, friends_sql, messages_sql, streams_sql)
+    for module in (books_sql, search_sql, friends_sql, messages_sql, streams_sql, feeds_sql)
     if hasattr(module, name.upper())
 }
 

@@ -1,18 +1,39 @@
 """Loading text files. The file contents are made up, and several are deliberately malformed."""
 
 import csv
+import gzip
 import io
 import re
+from pathlib import Path
+from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 
 from inkweave.jobs import ingest
 from inkweave.plans import ranking
 from inkweave.plans.staging import stage
-from inkweave.sources import text_files
+from inkweave.queries import feeds_sql
+from inkweave.sources import feeds, sinks, text_files
 from inkweave.sources.store import TableStore
 from inkweave.sources.text_files import NUMBER_IN_FILE_NAME, read_lines
-from tests.comparison import rows_of
+from tests.awkward import write_table
+from tests.brute_force import loaded_feed
+from tests.comparison import assert_matches_sql, rows_of
+
+ADJACENCY = "user_id string, friend_ids array<string>"
+LOADERS = {
+    "book": (ingest.load_books, "lines"),
+    "summaries": (ingest.load_summaries, "summaries"),
+    "titles": (ingest.load_titles, "titles"),
+    "queries": (ingest.load_queries, "queries"),
+    "friends": (ingest.load_friend_lists, "adjacency"),
+    "messages": (ingest.load_messages, "messages"),
+}
+GARBLED = [None, "", "\ufeff", "\n", "x\n\n", "x\n\n", '\ufeffh\r\n1\ta,,b\tc\r\r"x""",\n"open,1']
+GARBLED += ["".join(Random(1).choices('aé"""\\,,, \t\t\n\n\r', k=20_000))]
+FIELDS = [None, "", " ", "a", 'a"b', '"', "a,b", "a\\", "#"]
+FIELDS += ["\t", "a\n", "\r", "\ufeffa", "é\u2028"]
 
 
 @pytest.fixture
@@ -121,3 +142,57 @@ def test_malformed_csv_records_are_rejected(load):
     accepted, rejected = load(ingest.load_messages, {1: "\n".join(lines)})
     assert accepted == [(1, 6, "ham", '5" nail'), (1, 7, None, None)]
     assert rejected == [(1, 1), (1, 2), (1, 4), (1, 5)]
+
+
+@pytest.fixture(scope="module")
+def uploaded(spark, data_dirs, tmp_path_factory):
+    """The generated uploads plus garbled ones, their data folder, and all feeds loaded at once."""
+    rows = rows_of(pq.read_table(Path(data_dirs["sf0.01"]) / "upload_files.parquet"))
+    garbled = [(feed, body) for feed in [*LOADERS, "unknown"] for body in GARBLED]
+    rows += [(-1 - number, *upload) for number, upload in enumerate(garbled)]
+    folder = tmp_path_factory.mktemp("uploads")
+    write_table(folder / "upload_files.parquet", "upload_files", rows)
+    ingest.load_uploads(spark, str(folder / "upload_files.parquet"), str(folder / "out"))
+    return rows, folder, TableStore(spark, folder / "out")
+
+
+@pytest.mark.parametrize("name", LOADERS)
+def test_folders_and_tables_of_files_load_as_plain_python_reads_them(load, uploaded, name):
+    (rows, _, store), (job, table_name) = uploaded, LOADERS[name]
+    files = {file_id: body or "" for file_id, feed, body in rows if feed == name}
+    accepted, rejected = loaded_feed(name, files)
+    assert load(job, files) == (accepted, rejected)
+    assert rows_of(store.read(table_name)) == accepted
+    set_aside = store.read("rejected_lines").where(f"feed = '{name}'")
+    assert rows_of(set_aside.select("file_id", "line_no")) == rejected
+
+
+def test_the_audit_accounts_for_every_line_of_garbled_files(uploaded):
+    _, folder, store = uploaded
+    assert_matches_sql(store.read("files"), feeds_sql.AUDIT_UPLOADS, folder)
+    assert_matches_sql(store.read("rejected_lines"), feeds_sql.REJECTED_UPLOADS, folder)
+
+
+def test_compressed_files_are_numbered_like_plain_ones(spark, feed):
+    folder = feed({2: "c"})
+    (Path(folder) / "1.txt.gz").write_bytes(gzip.compress("\ufeffa\r\nb\n".encode()))
+    lines = read_lines(spark, folder, NUMBER_IN_FILE_NAME, positions=True)
+    assert rows_of(lines) == [(1, 0, 0, "a"), (1, 1, 1, "b"), (2, 0, 2, "c")]
+
+
+@pytest.mark.parametrize(
+    ("write", "parse", "schema", "n_written"),
+    [
+        (sinks.write_summaries, feeds.parse_summaries, "doc_id string, summary string", 9 * 9),
+        (sinks.write_adjacency, feeds.parse_adjacency, ADJACENCY, 9 * 8),
+        (sinks.write_messages, feeds.parse_messages, "category string, message string", 11 * 11),
+    ],
+)
+def test_each_row_is_either_read_back_as_it_was_or_left_unwritten(
+    spark, table, tmp_path, write, parse, schema, n_written
+):
+    records = [(a, [b, "c"] if "array" in schema else b) for a in FIELDS for b in FIELDS]
+    rows, folder = table(schema, *records), str(tmp_path / "feed")
+    unwritten = write(rows, folder).drop("reason")
+    read = parse(read_lines(spark, folder)).accepted.select(rows.columns)
+    assert read.count() == n_written and rows_of(read.union(unwritten)) == rows_of(rows)
