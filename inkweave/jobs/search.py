@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from inkweave.operators.search import catalog, ranking, stored
+from inkweave.operators.search import catalog, explanations, ranking, stored
 from inkweave.operators.search.completions import completions
 from inkweave.operators.search.index import SearchIndex
+from inkweave.plans.joins import lookup
 from inkweave.plans.staging import temporary_stages
 from inkweave.sources import inputs
 from inkweave.sources.store import TableStore
@@ -43,6 +44,31 @@ def search_corpus(
         return TableStore(spark, output).commit(tables).read("report").orderBy("query_id", "rank")
 
 
+def search_with_snippets(
+    spark: SparkSession,
+    corpus: str,
+    titles: str,
+    queries: str,
+    output: str,
+    stop_words: str | None = None,
+    k: int = 10,
+) -> DataFrame:
+    """Build the results page: each hit with the passage of its plot that best shows the match."""
+    with temporary_stages(spark):
+        stop_list = inputs.read_stop_words(spark, stop_words)
+        summaries = inputs.read_summaries(spark, corpus)
+        metadata = inputs.read_titles(spark, titles)
+        documents = catalog.plot_documents(summaries.accepted)
+        batch = inputs.read_queries(spark, queries).withColumnRenamed("query_text", "text")
+        hits = ranking.best_hits(SearchIndex.build(documents, stop_list), batch, k)
+        titled = lookup(hits, catalog.descriptions(metadata.accepted, "title"), "doc_id", "left")
+        results = explanations.snippets(
+            titled.select("query_id", "rank", "doc_id", "title"), documents, batch, stop_list
+        ).withColumnRenamed("doc_id", "movie_id")
+        tables = {"results": results, **inputs.quarantine(corpus=summaries, titles=metadata)}
+        return TableStore(spark, output).commit(tables).read("results").orderBy("query_id", "rank")
+
+
 def build_index(
     spark: SparkSession, corpus: str, output: str, stop_words: str | None = None
 ) -> DataFrame:

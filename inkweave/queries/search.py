@@ -10,6 +10,7 @@ from inkweave.functions.text import StopWords, search_terms_of
 from inkweave.jobs import search as jobs
 from inkweave.operators.search import (
     catalog,
+    explanations,
     feedback,
     gaps,
     latent,
@@ -78,6 +79,24 @@ def search(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def search_snippets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each hit of the standing queries with its best passage, and the matching words in it."""
+    return jobs.search_with_snippets(
+        spark,
+        corpus=table_path(data_dir, "plot_summaries"),
+        titles=table_path(data_dir, "movie_metadata"),
+        queries=table_path(data_dir, "search_queries"),
+        output=new_folder(spark, "results-page"),
+        stop_words=table_path(data_dir, "stop_words"),
+    )
+
+
+def explain_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each term of a standing query adds to the score of each of its hits."""
+    index, queries = _index(spark, data_dir), _standing_queries(spark, data_dir)
+    return _of_movies(explanations.score_parts(index, queries, ranking.best_hits(index, queries)))
+
+
 def build_search_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every posting with its weight and unit weight, read back from a stored index."""
     return jobs.build_index(

@@ -95,6 +95,32 @@ SEARCH = f"""{STANDING_HITS}
            movie_id, title, score
     FROM queries LEFT JOIN hits USING (query_id) LEFT JOIN {DESCRIPTIONS} USING (movie_id)"""
 
+EXPLAIN_HITS = f"""{STANDING_HITS}
+    SELECT query_id, rank, movie_id, term, tf,
+           if(hits.mode = 'term', p.weight, v.unit * p.unit) AS part
+    FROM hits JOIN vectors v USING (query_id) JOIN postings p USING (term, movie_id)"""
+
+SEARCH_SNIPPETS = rf"""{STANDING_HITS},
+    texts AS (SELECT movie_id, regexp_extract_all(text, '[^ \t\r\n]+') AS words FROM docs),
+    given AS (
+        SELECT movie_id, place, unnest({terms_of("spelling")}) AS term
+        FROM (SELECT movie_id, generate_subscripts(words, 1) - 1 AS place, unnest(words) AS spelling
+              FROM texts)),
+    matching AS (
+        SELECT query_id, movie_id, place, term
+        FROM hits JOIN asked USING (query_id) JOIN given USING (movie_id, term)),
+    passages AS (
+        SELECT query_id, movie_id, a.place AS first_word, count(DISTINCT b.term) AS n_terms,
+               list_sort(list(DISTINCT (b.place - a.place)::INTEGER)) AS marked
+        FROM matching a JOIN matching b USING (query_id, movie_id)
+        WHERE b.place - a.place BETWEEN 0 AND 29 GROUP BY ALL)
+    SELECT query_id, rank, movie_id, title, first_word, n_terms,
+           array_to_string(words[first_word + 1 : first_word + 30], ' ') AS snippet, marked
+    FROM hits JOIN passages USING (query_id, movie_id) JOIN texts USING (movie_id)
+         LEFT JOIN {DESCRIPTIONS} USING (movie_id)
+    QUALIFY row_number() OVER (
+        PARTITION BY query_id, rank ORDER BY n_terms DESC, len(marked) DESC, first_word) = 1"""
+
 ATTACH_TITLES = f"SELECT query_id, query_text, rank, title FROM ({SEARCH}) WHERE rank > 0"
 
 BUILD_SEARCH_INDEX = f"{INDEX} SELECT term, movie_id, tf, weight, unit FROM postings"
