@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from inkweave.functions.sampling import DEFAULT_SEED, TRAIN_PERCENT
 from inkweave.operators.classify import logistic
 from inkweave.operators.classify.evaluation import accuracy_report
+from inkweave.operators.classify.label_audit import review_queue
 from inkweave.operators.classify.messages import MessageSet, SpamFilter, assign_split
 from inkweave.plans.staging import stage, temporary_stages
 from inkweave.sources import inputs
@@ -82,6 +83,17 @@ def score_messages(spark: SparkSession, messages: str, model: str, output: str)
         return TableStore(spark, output).commit(tables).read("predictions")
 
 
+def queue_doubtful_labels(
+    spark: SparkSession, messages: str, output: str, stop_words: str | None = None
+) -> DataFrame:
+    """Queue for a second look each message whose label the other messages contradict."""
+    with temporary_stages(spark):
+        parsed = inputs.read_messages(spark, messages)
+        prepared = MessageSet.prepare(parsed.accepted, inputs.read_stop_words(spark, stop_words))
+        tables = {"queue": review_queue(prepared), **inputs.quarantine(messages=parsed)}
+        return TableStore(spark, output).commit(tables).read("queue").orderBy("rank")
+
+
 def split_messages(
     spark: SparkSession,
     messages: str,

@@ -69,6 +69,16 @@ def score_unlabelled_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.score_messages(spark, table, model, new_folder(spark, "predictions"))
 
 
+def audit_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The messages whose label all other messages contradict, the most doubtful first."""
+    return jobs.queue_doubtful_labels(
+        spark,
+        messages=table_path(data_dir, "text_messages"),
+        output=new_folder(spark, "doubtful-labels"),
+        stop_words=table_path(data_dir, "stop_words"),
+    )
+
+
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each message's side in a repeatable 70/30 split, read back from the two folders."""
     table, output = table_path(data_dir, "text_messages"), new_folder(spark, "split")

@@ -201,3 +201,33 @@ CLASSIFY_GENRES = f"""
     {_naive_bayes(_TRAIN, _TEST, total="n_tokens", ties="ASC")}
     SELECT id AS movie_id, category AS genre, predicted_category AS predicted_genre, score
     FROM predictions"""
+
+AUDIT_LABELS = f"""{MESSAGES},
+    uses AS (
+        SELECT id, label, term, count(*) AS tf
+        FROM (SELECT id, label, unnest(terms) AS term FROM examples) GROUP BY ALL),
+    counts AS (SELECT label, term, sum(tf) AS n FROM uses GROUP BY ALL),
+    users AS (SELECT term, count(*) AS n_users FROM uses GROUP BY term),
+    vocabularies AS (
+        SELECT id, (SELECT count(*) FROM users) - count(*) FILTER (n_users = 1) AS n_terms
+        FROM uses JOIN users USING (term) GROUP BY id),
+    others AS (
+        SELECT id, c.label, c.category, c.label = e.label AS is_own,
+               size - is_own::INTEGER AS n_docs
+        FROM examples e, (SELECT label, category, count(*) AS size FROM examples GROUP BY ALL) c
+        WHERE n_docs > 0),
+    scores AS (
+        SELECT id, is_own, category,
+               ln(n_docs / (SELECT count(*) - 1 FROM examples)) + coalesce(sum(
+                   tf * ln((coalesce(n, 0) - if(is_own, tf, 0) + 1) / (n_docs + n_terms))),
+                   0) AS score
+        FROM others JOIN vocabularies USING (id)
+             LEFT JOIN (SELECT id, term, tf FROM uses JOIN users USING (term) WHERE n_users > 1)
+                 USING (id)
+             LEFT JOIN counts USING (label, term)
+        GROUP BY id, is_own, category, n_docs)
+    SELECT id AS message_id, own.category, other.category AS suggested_category,
+           other.score - own.score AS margin,
+           row_number() OVER (ORDER BY round(margin, 6) DESC, id) AS rank
+    FROM scores own JOIN scores other USING (id)
+    WHERE own.is_own AND NOT other.is_own AND round(margin, 6) > 0"""

@@ -1,5 +1,7 @@
 """Naive Bayes and its rivals on worked examples. The messages are made up."""
 
+from random import Random
+
 import numpy as np
 import pytest
 from pyspark.ml.classification import NaiveBayes as MllibNaiveBayes
@@ -8,6 +10,7 @@ from pyspark.ml.feature import CountVectorizer
 from inkweave.jobs import spam as jobs
 from inkweave.operators.classify import logistic
 from inkweave.operators.classify.bayes import NaiveBayes
+from inkweave.operators.classify.label_audit import leave_one_out_margins
 from inkweave.operators.classify.many_classes import ManyClassBayes
 from inkweave.operators.classify.messages import MessageSet, SpamFilter
 from inkweave.plans import joins
@@ -76,6 +79,30 @@ def test_a_vocabulary_too_large_to_broadcast_scores_the_same(spark, data_dirs, m
     assert_matches_sql(scores, messages_sql.SCORE_MATRIX, data_dirs["awkward"])
 
 
+def test_leaving_one_out_equals_training_anew_without_each_message(table):
+    random = Random(2)
+    pools = {"ham": ["lunch", "soon", "call", "home"], "spam": ["cash", "prize", "call"]}
+    categories = random.choices(list(pools), [3, 1], k=30)
+    texts = [
+        [*random.choices(pools[c], k=i % 4), "z" * (1 + i % 25)] for i, c in enumerate(categories)
+    ]
+    rows = [(i, c, " ".join(texts[i])) for i, c in enumerate(categories)]
+
+    def score(left_out, category):
+        others = [(other, text.split()) for i, other, text in rows if i != left_out]
+        known = {term for _, terms in others for term in terms}
+        own = [terms for other, terms in others if other == category]
+        counts = [sum(terms.count(t) for terms in own) for t in texts[left_out] if t in known]
+        return np.log([len(own), *((n + 1) / (len(own) + len(known)) for n in counts)]).sum()
+
+    messages = table("message_id int, category string, message string", *rows)
+    prepared = MessageSet.prepare(messages, [])
+    margins = [row[2] for row in rows_of(leave_one_out_margins(prepared))]
+    signs = [1 if category == "ham" else -1 for category in categories]
+    expected = [sign * (score(i, "spam") - score(i, "ham")) for i, sign in enumerate(signs)]
+    assert margins == pytest.approx(expected)
+
+
 def test_ties_go_to_the_chosen_end(table):
     model = NaiveBayes.fit(table("label int, terms array<string>", (0, ["a"]), (1, ["b"])), "xy")
     unknown = table("id int, terms array<string>", (1, ["z"]))
