@@ -200,7 +200,7 @@ def padded_cosine_hits(index: SearchIndex, batch: QueryBatch, k: int = 10) -> Da
     Those documents and all queries get a weightless empty term, so one ranking serves for both.
     """
     terms, units = _cosine_sides(index, batch)
-    asking = terms.selectExpr("query_id", "''", f"{k}L", "0D")
+    asking = batch.vectors.where("mode = 'cosine'").selectExpr("query_id", "''", f"{k}L", "0D")
     fillers = index.norms().orderBy("doc_id").limit(k).selectExpr("''", f"{k}L", "doc_id", "0D")
     return _best_documents(batch, terms.union(asking), units.union(fillers), k)
 

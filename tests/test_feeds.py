@@ -195,4 +195,5 @@ def test_each_row_is_either_read_back_as_it_was_or_left_unwritten(
     rows, folder = table(schema, *records), str(tmp_path / "feed")
     unwritten = write(rows, folder).drop("reason")
     read = parse(read_lines(spark, folder)).accepted.select(rows.columns)
-    assert read.count() == n_written and rows_of(read.union(unwritten)) == rows_of(rows)
+    assert read.count() == n_written
+    assert sorted(map(repr, read.union(unwritten).collect())) == sorted(map(repr, rows.collect()))
