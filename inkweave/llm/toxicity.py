@@ -12,7 +12,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Collection, Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -250,8 +250,9 @@ class ToxicityModel:
         lexicons, n = _lexicons(sample, frozenset(seed_terms), shard_terms)
         numbered = lexicons.selectExpr("*", f"left_out * {n} + pmod(xxhash64(term), {n}) AS shard")
         shards = numbered_parts(numbered, "shard", n * (N_FOLDS + 1))
+        meter_of = partial(AbuseMeter, shards)
         meters = [
-            once_per_worker(sample.sparkSession, AbuseMeter, shards, range(first, first + n))
+            once_per_worker(sample.sparkSession, meter_of, range(first, first + n))
             for first in range(0, shards.n, n)
         ]
         folds = (
