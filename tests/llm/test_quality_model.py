@@ -1,10 +1,14 @@
 """The weak-label quality model. The texts are made up, some deliberately spoilt."""
 
+from itertools import product
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from inkweave.llm import queries
-from inkweave.llm.quality_model import LabelModel, QualityModel
+from inkweave.llm.labellers import LABELLERS, Profile
+from inkweave.llm.quality_model import LabelModel, QualityModel, vote_patterns
 from tests.comparison import rows_of
 from tests.llm.conftest import column_by_id, prose
 
@@ -28,6 +32,30 @@ def test_accuracies_are_recovered_from_agreement_alone():
     assert np.mean((model.posterior(votes) >= 0.5) == (truth[:, 0] > 0)) > by_majority
 
 
+def plain_posteriors(ballots, n_steps=200):
+    """Expectation-maximisation document by document, with four right votes to one as the prior."""
+    good = [float(ballot.count(-1) <= 1) for ballot in ballots]
+    for _ in range(n_steps):
+        n_good, n_bad = sum(good) + 5, len(good) - sum(good) + 5
+        odds = [n_good / n_bad] * len(ballots)
+        for labeller, vote in product(range(len(ballots[0])), (1, -1)):
+            voters = [i for i, ballot in enumerate(ballots) if ballot[labeller] == vote]
+            on_good = (sum(good[i] for i in voters) + (4 if vote > 0 else 1)) / n_good
+            on_bad = (sum(1 - good[i] for i in voters) + (1 if vote > 0 else 4)) / n_bad
+            for i in voters:
+                odds[i] *= (max if vote > 0 else min)(on_good / on_bad, 1)
+        good = [x / (1 + x) for x in odds]
+    return good
+
+
+def test_posteriors_from_counted_patterns_equal_those_of_plain_expectation_maximisation(documents):
+    texts = [prose(i, 10 + 3 * i) for i in range(60)] + [prose(i, 9) * i for i in range(10)]
+    texts += [prose(i, 8 * i).upper().replace(" ", "!! ") for i in range(10)]
+    ballots = np.array([vote(Profile(pa.array(texts))) for vote in LABELLERS.values()]).T
+    model = LabelModel.fit(*vote_patterns(documents(texts)))
+    assert model.posterior(ballots) == pytest.approx(plain_posteriors(ballots.tolist()), abs=1e-5)
+
+
 def test_the_scorer_rejects_junk_that_is_too_short_for_any_labeller(documents):
     junk = [prose(i).upper().replace(" ", "!! ") for i in range(20)]
     model = QualityModel.fit(documents([*map(prose, range(100)), *junk]))
