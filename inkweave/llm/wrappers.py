@@ -270,8 +270,7 @@ class Part:
         """Once all pages are merged, decide what is template and furniture in this whole page."""
         self._count_repeats(constants, None)
         self._measure()
-        if self._is_copy():
-            self._claim_rarest_texts()
+        if self._claim_copied_texts():
             self._measure()
         if not (self.has_headline or self.has_article) and self._overrule_names(self.content_chars):
             self._measure()
@@ -327,18 +326,22 @@ class Part:
             return True
         return False
 
-    def _is_copy(self) -> bool:
-        """Whether others have the headline or declared article of this page, and its bulk."""
+    def _claim_copied_texts(self) -> bool:
+        """If this page is a near copy, make the constant texts that fewest articles have its own.
+
+        It is one if others have its headings and its bulk, and either are few or share its headline
+        or declared article. Otherwise it is a short article in a long template.
+        """
         holds = self.holds
-        is_titled_alike = holds.varying_tags.isdisjoint(HEADINGS) and holds.tags & {"h1", "article"}
-        return bool(is_titled_alike) and holds.content_chars < (1 - BULK_SHARE) * holds.prose_chars
-
-    def _claim_rarest_texts(self) -> None:
-        """Of a copy's constant texts, those that the fewest articles have are its own."""
-        parts = list(self.walk())
-        fewest = min((n for part in parts for n in part.repeats if n), default=0)
-        for part in parts:
+        is_much_alike = holds.content_chars < (1 - BULK_SHARE) * holds.prose_chars
+        if not (is_much_alike and holds.varying_tags.isdisjoint(HEADINGS)):
+            return False
+        fewest = min((n for part in self.walk() for n in part.repeats if n), default=0)
+        if fewest >= MIN_ARTICLES_IF_DECLARED and holds.tags.isdisjoint({"h1", "article"}):
+            return False
+        for part in self.walk():
             part.repeats = [0 if n * CONSTANT_SHARE <= fewest else n for n in part.repeats]
+        return True
 
     def weight(self) -> float:
         """The content of this page here, and that of the average page in the same slot."""
@@ -391,7 +394,8 @@ def _own_texts(node: Node) -> Iterator[str]:
     if node.tag not in HEADINGS:
         yield from node.texts
     for child in node.children:
-        if child.doubt < Doubt.NAMED or any(inner.tag in HEADINGS for inner in child.walk()):
+        may_wrap = child.doubt == Doubt.NAMED and child.tag in CONTAINERS
+        if child.doubt < Doubt.NAMED or may_wrap and any(n.tag in HEADINGS for n in child.walk()):
             yield from _own_texts(child)
 
 

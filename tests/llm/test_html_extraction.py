@@ -152,6 +152,12 @@ def test_copies_under_other_titles_or_with_a_small_change_keep_their_text(tag, n
         assert extracted(*(page.format(*copy) for copy in copies)) == expected
 
 
+def test_a_print_copy_without_the_trimmings_does_not_take_the_story_away():
+    story = f"<div><h2>News</h2><p>{prose(1)}</p></div>"
+    trimmings = "<div>Print this</div><section><h3>Comments</h3><p>Well said</section>"
+    assert extracted(story + trimmings, story) == [f"News\n{prose(1)}"] * 2
+
+
 def test_reports_that_open_alike_are_different_articles():
     reports = [f"{prose('opening', 12)} {prose(i, 10)}" for i in range(3)]
     page = "<title>Daily</title><h1>Daily</h1><p>{}</p><div>Tell your friends!</div>"
