@@ -74,7 +74,9 @@ def looks_like_name(token: str, stop_words: StopWords) -> str:
 
 def plain_words(text: str) -> str:
     """Lower-cased words without clitics; one like `sci-fi` or `r2d2` becomes the empty string."""
-    return matches_of(f"regexp_replace(lower({text}), {text_literal(CLITIC)}, ' ')", PLAIN_WORD, 1)
+    stripped = f"regexp_replace(lower({text}), {text_literal(CLITIC)}, ' ')"
+    # Looking for an apostrophe is far cheaper than trying the pattern at every character.
+    return matches_of(rf"if(contains({text}, '\''), {stripped}, lower({text}))", PLAIN_WORD, 1)
 
 
 def is_term(word: str, stop_words: StopWords) -> str:
