@@ -1,7 +1,7 @@
 """Jobs that hand tables to other systems as text feeds.
 
-Each writes a new folder of text files, which the output's property `files` names, and the table
-`unwritten` of the rows that the format cannot hold. It returns what a reader finds in the files.
+Each writes a new folder of text files, which the output's property `files` names. It stores and
+returns the table `unwritten` of the rows that the format cannot hold.
 """
 
 from __future__ import annotations
@@ -14,9 +14,8 @@ from inkweave.operators.graph import links, recommend
 from inkweave.operators.search.catalog import plot_documents
 from inkweave.plans.parallelism import spread
 from inkweave.plans.staging import stage, temporary_stages
-from inkweave.sources import feeds, inputs, sinks
+from inkweave.sources import inputs, sinks
 from inkweave.sources.store import TableStore
-from inkweave.sources.text_files import read_lines
 
 
 def _export(
@@ -28,7 +27,7 @@ def _export(
     folder = store.new_attachment("files")
     with temporary_stages(store.spark):
         store.commit({"unwritten": write(stage(rows()), folder, compression)}, files=folder)
-    return read_lines(store.spark, folder)
+    return store.read("unwritten")
 
 
 def export_summaries(
@@ -40,9 +39,7 @@ def export_summaries(
         documents = plot_documents(inputs.read_summaries(spark, corpus).accepted)
         return documents.toDF("doc_id", "summary")
 
-    lines = _export(TableStore(spark, output), summaries, sinks.write_summaries, compression)
-    parsed = feeds.parse_summaries(lines, integer_ids=True)
-    return parsed.accepted.selectExpr("doc_id AS movie_id", "summary")
+    return _export(TableStore(spark, output), summaries, sinks.write_summaries, compression)
 
 
 def export_recommendations(
@@ -55,8 +52,7 @@ def export_recommendations(
         places = recommend.recommend_all(links.list_entries(lists), k)
         return recommend.as_lists(places).toDF("user_id", "friend_ids")
 
-    lines = _export(TableStore(spark, output), best, sinks.write_adjacency, compression)
-    return feeds.parse_adjacency(lines).accepted.selectExpr("user_id", "friend_ids candidate_ids")
+    return _export(TableStore(spark, output), best, sinks.write_adjacency, compression)
 
 
 def export_messages(
@@ -68,5 +64,4 @@ def export_messages(
         rows = inputs.read_messages(spark, messages).accepted.where("category IS NOT NULL")
         return rows.select("message_id", "category", "message").distinct()
 
-    lines = _export(TableStore(spark, output), labelled, sinks.write_messages, compression)
-    return feeds.parse_messages(lines).accepted.select("category", "message")
+    return _export(TableStore(spark, output), labelled, sinks.write_messages, compression)

@@ -2,12 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from inkweave.jobs import exports
 from inkweave.plans.staging import new_folder
-from inkweave.sources import uploads
+from inkweave.sources import feeds, uploads
+from inkweave.sources.store import TableStore
 from inkweave.sources.tables import load_table, table_path
+from inkweave.sources.text_files import read_lines
+
+
+def _exported_lines(
+    spark: SparkSession, export: Callable[..., DataFrame], table: str, **options: str
+) -> DataFrame:
+    output = new_folder(spark, "export")
+    export(spark, table, output, **options)
+    return read_lines(spark, TableStore(spark, output).properties["files"])
 
 
 def audit_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,16 +35,20 @@ def rejected_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corpus as it is read back from an exported tab-separated feed."""
     corpus = table_path(data_dir, "plot_summaries")
-    return exports.export_summaries(spark, corpus, new_folder(spark, "export"))
+    lines = _exported_lines(spark, exports.export_summaries, corpus)
+    parsed = feeds.parse_summaries(lines, integer_ids=True)
+    return parsed.accepted.selectExpr("doc_id AS movie_id", "summary")
 
 
 def export_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Everyone's ten recommendations as they are read back from exported adjacency lines."""
     lists = table_path(data_dir, "friend_lists")
-    return exports.export_recommendations(spark, lists, new_folder(spark, "export"))
+    parsed = feeds.parse_adjacency(_exported_lines(spark, exports.export_recommendations, lists))
+    return parsed.accepted.selectExpr("user_id", "friend_ids AS candidate_ids")
 
 
 def export_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled messages as they are read back from exported, compressed CSV files."""
     messages = table_path(data_dir, "text_messages")
-    return exports.export_messages(spark, messages, new_folder(spark, "export"), "gzip")
+    lines = _exported_lines(spark, exports.export_messages, messages, compression="gzip")
+    return feeds.parse_messages(lines).accepted.select("category", "message")
