@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from inkweave.operators.graph.chains import chain_ends
 from inkweave.operators.graph.network import Network
 from inkweave.plans.joins import lookup
 from inkweave.plans.parallelism import spread, spread_groups
-from inkweave.plans.staging import Relay, stage
+from inkweave.plans.staging import Relay, stage, stage_with_totals
 from inkweave.sources.tables import small_table
 
 # 2^10 registers estimate the size of a neighbourhood with a standard error of 3.3%.
@@ -17,7 +19,10 @@ SKETCH_BITS = 10
 
 
 def _shortcuts(network: Network, source: int | None) -> DataFrame:
-    """`(vertex, target, length)` from each end of a chain to its members and to its other end."""
+    """`(vertex, target, length, horizon)` from each end of a chain to its members and other end.
+
+    Every target also has a row to itself, whose `horizon` is the longest shortcut that leads to it.
+    """
     ends = chain_ends(network, stop_at=source)
     across = (
         ends.groupBy("vertex")
@@ -25,27 +30,47 @@ def _shortcuts(network: Network, source: int | None) -> DataFrame:
         .selectExpr("stack(2, a, b, b, a) AS (vertex, target)", "length")
         .distinct()
     )
-    return stage(across.union(ends.select("end", "vertex", "length")))
+    jumps = across.union(ends.select("end", "vertex", "length"))
+    horizons = jumps.groupBy("target").agg(F.expr("max(length) AS horizon"))
+    loops = horizons.selectExpr("target AS vertex", "target", "0L AS length", "horizon")
+    return stage(jumps.unionByName(loops, allowMissingColumns=True))
+
+
+def _one_step_on(network: Network, shortcuts: DataFrame, front: DataFrame) -> DataFrame:
+    """`(vertex, hops, horizon, nearer)` after the vertices that came nearer have passed it on."""
+    changed = front.where("nearer").select("vertex", "hops")
+    jumps = lookup(shortcuts, changed, "vertex").selectExpr("hops + length", "horizon", "target")
+    offers = network.send(changed, "hops + 1 AS offer", "1L AS horizon").union(jumps)
+    return (
+        front.unionByName(offers, allowMissingColumns=True)
+        .groupBy("vertex")
+        .agg(
+            F.expr("min(hops) AS before"),
+            F.expr("min(least(hops, offer)) AS after"),
+            F.expr("coalesce(max(horizon), 1) AS horizon"),
+        )
+        .selectExpr("vertex", "after AS hops", "horizon", "NOT after <=> before AS nearer")
+    )
 
 
 def _hops_from(network: Network, source: int | None) -> DataFrame:
-    """`(vertex, hops)` for all that `source` reaches. Only vertices that came nearer pass it on."""
-    shortcuts, relay = _shortcuts(network, source), Relay()
+    """`(vertex, hops)` for all that `source` reaches. A pass writes only the front of the search.
+
+    Whoever is nearer than all vertices that just changed will never change or send again. So a
+    vertex more than its horizon behind those can get no further offer, and is left where it lies.
+    """
+    shortcuts, settled = _shortcuts(network, source), []
     start = network.members.where(F.col("vertex") == source)
-    reached = start.selectExpr("vertex", "0L AS hops", "true AS nearer")
+    front = start.selectExpr("vertex", "0L AS hops", "1L AS horizon", "true AS nearer")
     while True:
-        changed = reached.where("nearer")
-        jumps = lookup(shortcuts, changed, "vertex").selectExpr("hops + length", "target")
-        offers = network.send(changed, "hops + 1 AS offer").union(jumps)
-        reached, totals = relay.advance(
-            reached.unionByName(offers, allowMissingColumns=True)
-            .groupBy("vertex")
-            .agg(F.expr("min(hops) AS before"), F.expr("min(least(hops, offer)) AS after"))
-            .selectExpr("vertex", "after AS hops", "NOT after <=> before AS nearer"),
-            n_changed="count_if(nearer)",
+        reached, changed = stage_with_totals(
+            _one_step_on(network, shortcuts, front), nearest="min(if(nearer, hops, NULL))"
         )
-        if not totals["n_changed"]:
-            return reached.drop("nearer")
+        if changed["nearest"] is None:
+            return reduce(DataFrame.union, settled, reached).select("vertex", "hops")
+        is_behind = F.expr("hops + horizon") < changed["nearest"]
+        settled.append(reached.where(is_behind))
+        front = reached.where(~is_behind)
 
 
 def separation(network: Network) -> DataFrame:

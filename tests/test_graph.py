@@ -2,6 +2,7 @@
 
 from datetime import timedelta
 from itertools import pairwise
+from random import Random
 
 import pytest
 
@@ -11,6 +12,7 @@ from inkweave.operators.graph import network as layout
 from inkweave.operators.graph.links import follower_pages, followers, list_entries
 from inkweave.operators.graph.network import Network
 from inkweave.plans import joins
+from inkweave.plans.staging import stage_with_totals
 from inkweave.queries import friends_sql
 from inkweave.sources.store import TableStore
 from inkweave.sources.tables import load_table
@@ -155,6 +157,33 @@ def test_rings_loops_and_parallel_chains(table, walks):
     assert rows_of(cores.core_numbers(network)) == brute_force.core_numbers(graph)
 
 
+def test_a_search_down_a_ladder_leaves_the_crowd_behind(table, monkeypatch):
+    written = []
+
+    def counting_stage(frame, **totals):
+        staged, found = stage_with_totals(frame, n="count(*)", **totals)
+        written.append(found["n"])
+        return staged, found
+
+    monkeypatch.setattr(distances, "stage_with_totals", counting_stage)
+    rails = [["hub", *(f"{side}{n}" for n in range(9))] for side in "lr"]
+    walks = [*rails, *zip(*rails, strict=True), *(("hub", f"fan{n}") for n in range(300))]
+    lists = table("friend_lists", *((0, *link) for walk in walks for link in pairwise(walk)))
+    found = distances.separation(Network.build(lists, directed=False))
+    assert rows_of(found) == brute_force.separation(graph_of(lists))
+    assert len(written) > 8 and max(written[4:]) < 12
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_chains_of_many_lengths_never_reopen_a_settled_member(table, seed):
+    random = Random(seed)
+    chains = [[f"c{i}-{n}" for n in range(random.choice([0, 0, 1, 3, 20]))] for i in range(45)]
+    walks = [[f"j{random.randrange(25)}", *chain, f"j{random.randrange(25)}"] for chain in chains]
+    lists = table("friend_lists", *((0, *link) for walk in walks for link in pairwise(walk)))
+    found = distances.separation(Network.build(lists, directed=False))
+    assert rows_of(found) == brute_force.separation(graph_of(lists))
+
+
 def test_a_list_with_a_third_of_all_links_stays_whole(spark, tmp_path, as_on_a_cluster):
     links = spark.range(3000).selectExpr("string(id)", "if(id % 3 = 0, 'hub', string(id + 1))")
     everyone = sorted(map(str, range(0, 3000, 3)))
