@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from inkweave.functions.sampling import DEFAULT_SEED, TRAIN_PERCENT
-from inkweave.operators.classify import logistic
+from inkweave.operators.classify import backtest, logistic
 from inkweave.operators.classify.evaluation import accuracy_report
 from inkweave.operators.classify.label_audit import review_queue
 from inkweave.operators.classify.messages import MessageSet, SpamFilter, assign_split
 from inkweave.plans.staging import stage, temporary_stages
 from inkweave.sources import inputs
 from inkweave.sources.store import TableStore
+from inkweave.sources.tables import read_parquet
 
 
 def evaluate_filter(
@@ -94,6 +95,22 @@ def queue_doubtful_labels(
         return TableStore(spark, output).commit(tables).read("queue").orderBy("rank")
 
 
+def replay_filter(
+    spark: SparkSession, messages: str, output: str, stop_words: str | None = None, days: int = 1
+) -> DataFrame:
+    """Judge each labelled message by a filter retrained every few days on all earlier ones.
+
+    `messages` must be a table, as CSV files have no times. Writes `verdicts` and `periods`.
+    """
+    store, rows = TableStore(spark, output), read_parquet(spark, messages, "text_messages")
+    with temporary_stages(spark):
+        prepared = MessageSet.prepare(rows, inputs.read_stop_words(spark, stop_words))
+        examples = backtest.dated_examples(prepared, rows, days)
+        verdicts = store.draft("verdicts", backtest.replay(examples))
+        store.commit({"verdicts": verdicts, "periods": backtest.period_report(verdicts.rows)})
+    return store.read("periods").orderBy("day")
+
+
 def split_messages(
     spark: SparkSession,
     messages: str,

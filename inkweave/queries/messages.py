@@ -79,6 +79,16 @@ def audit_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def backtest_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's errors and unknown words, had the filter been retrained every night."""
+    return jobs.replay_filter(
+        spark,
+        messages=table_path(data_dir, "text_messages"),
+        output=new_folder(spark, "backtest"),
+        stop_words=table_path(data_dir, "stop_words"),
+    )
+
+
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each message's side in a repeatable 70/30 split, read back from the two folders."""
     table, output = table_path(data_dir, "text_messages"), new_folder(spark, "split")

@@ -74,6 +74,43 @@ SCORE_UNLABELLED_MESSAGES = f"""{FULL_MODEL}
     SELECT message_id, score_0, score_1, predicted_category FROM predictions
     WHERE category IS NULL"""
 
+BACKTEST_FILTER = f"""{MESSAGES},
+    dated AS (
+        SELECT id, label, e.terms, make_timestamp(epoch_us(sent_at))::DATE AS day
+        FROM examples e JOIN messages ON id = message_id WHERE sent_at IS NOT NULL),
+    train AS (
+        SELECT days.day, label, terms
+        FROM (SELECT DISTINCT day FROM dated) days JOIN dated ON dated.day < days.day),
+    classes AS (
+        SELECT day, label AS class, count(*) AS n_docs,
+               sum(count(*)) OVER (PARTITION BY day)::BIGINT AS n_train
+        FROM train GROUP BY day, label),
+    counts AS (
+        SELECT day, label AS class, term, count(*) AS n
+        FROM (SELECT day, label, unnest(terms) AS term FROM train) GROUP BY ALL),
+    vocabulary AS (
+        SELECT day, term, count(*) OVER (PARTITION BY day) AS n_terms
+        FROM counts GROUP BY day, term),
+    scores AS (
+        SELECT id, day, label, class, n_train, count(*) AS n_tokens, count(n_terms) AS n_known,
+               ln(n_docs / n_train)
+                   + coalesce(sum(ln((coalesce(n, 0) + 1) / (n_docs + n_terms))), 0) AS score
+        FROM (SELECT id, day, label, unnest(terms) AS term FROM dated)
+        LEFT JOIN classes USING (day) LEFT JOIN vocabulary USING (day, term)
+        LEFT JOIN counts USING (day, class, term)
+        GROUP BY id, day, label, class, n_docs, n_train),
+    verdicts AS (
+        SELECT * FROM scores
+        QUALIFY row_number() OVER (PARTITION BY id ORDER BY round(score, 6) DESC, class DESC) = 1)
+    SELECT day, coalesce(max(n_train), 0) AS n_train, coalesce(max(n_terms), 0) AS n_terms,
+           count(*) AS n_messages, count(*) FILTER (class = label) AS n_correct,
+           count(*) FILTER (class < label) AS n_missed,
+           count(*) FILTER (class > label) AS n_blocked,
+           count(class) FILTER (n_known = 0) AS n_by_prior,
+           1 - sum(n_known) / sum(n_tokens) AS unknown_share
+    FROM verdicts LEFT JOIN (SELECT DISTINCT day, n_terms FROM vocabulary) USING (day)
+    GROUP BY day"""
+
 TRAIN_TEST_SPLIT = f"""
     SELECT DISTINCT message_id, {bucket_of("message_id")} AS bucket,
            CASE WHEN bucket < 70 THEN 'train' ELSE 'test' END AS split
