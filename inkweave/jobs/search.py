@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from inkweave.operators.search import catalog, explanations, ranking, stored
 from inkweave.operators.search.completions import completions
+from inkweave.operators.search.expansion import Expansion, expanded_hits
 from inkweave.operators.search.index import SearchIndex
 from inkweave.plans.joins import lookup
 from inkweave.plans.staging import temporary_stages
@@ -69,6 +70,32 @@ def search_with_snippets(
         return TableStore(spark, output).commit(tables).read("results").orderBy("query_id", "rank")
 
 
+def search_expanded(
+    spark: SparkSession,
+    corpus: str,
+    queries: str,
+    output: str,
+    stop_words: str | None = None,
+    k: int = 10,
+    n_hits: int = Expansion.n_hits,
+    n_terms: int = Expansion.n_terms,
+) -> DataFrame:
+    """Search again with each query widened by the terms of its first hits.
+
+    Writes the `hits`, and the `terms` of each widened query.
+    """
+    expansion = Expansion(n_hits, n_terms)
+    with temporary_stages(spark):
+        stop_list = inputs.read_stop_words(spark, stop_words)
+        summaries = inputs.read_summaries(spark, corpus)
+        index = SearchIndex.build(catalog.plot_documents(summaries.accepted), stop_list)
+        batch = inputs.read_queries(spark, queries).withColumnRenamed("query_text", "text")
+        terms, hits = expanded_hits(index, batch, k, expansion)
+        tables = {"terms": terms, "hits": hits.withColumnRenamed("doc_id", "movie_id")}
+        store = TableStore(spark, output).commit(tables | inputs.quarantine(corpus=summaries))
+    return store.read("hits").orderBy("query_id", "rank")
+
+
 def build_index(
     spark: SparkSession, corpus: str, output: str, stop_words: str | None = None
 ) -> DataFrame:

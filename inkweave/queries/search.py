@@ -97,6 +97,17 @@ def explain_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     return _of_movies(explanations.score_parts(index, queries, ranking.best_hits(index, queries)))
 
 
+def expanded_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best plots for each standing query, once widened by the terms of its first hits."""
+    return jobs.search_expanded(
+        spark,
+        corpus=table_path(data_dir, "plot_summaries"),
+        queries=table_path(data_dir, "search_queries"),
+        output=new_folder(spark, "expanded-search"),
+        stop_words=table_path(data_dir, "stop_words"),
+    )
+
+
 def build_search_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every posting with its weight and unit weight, read back from a stored index."""
     return jobs.build_index(

@@ -318,3 +318,26 @@ QUERY_COMPLETIONS = rf"""{INDEX},
            phrase, n_users, n_searches
     FROM phrases, range(1, 21) sizes(size)
     WHERE size <= length(phrase) AND phrase IN (FROM answerable) QUALIFY rank <= 10"""
+
+_WIDENED_SCORES = """
+    SELECT query_id, movie_id, sum(share * unit) AS score
+    FROM widened JOIN postings USING (term) GROUP BY ALL"""
+
+EXPANDED_SEARCH = f"""{STANDING_HITS},
+    firsts AS (
+        SELECT query_id, movie_id, count(*) OVER (PARTITION BY query_id) AS n_hits
+        FROM hits WHERE rank <= 5),
+    means AS (
+        SELECT query_id, term, sum(unit / n_hits) AS mean
+        FROM firsts JOIN postings USING (movie_id) WHERE unit > 0 GROUP BY ALL),
+    moved AS (
+        SELECT query_id, term, unit + 0.75 * coalesce(mean, 0) AS weight
+        FROM vectors LEFT JOIN means USING (query_id, term) WHERE unit > 0
+        UNION ALL
+        SELECT query_id, term, 0.75 * mean FROM means ANTI JOIN vectors USING (query_id, term)
+        QUALIFY row_number() OVER (PARTITION BY query_id ORDER BY round(mean, 6) DESC, term) <= 10),
+    widened AS (
+        SELECT query_id, term, weight / sqrt(sum(weight ** 2) OVER (PARTITION BY query_id)) AS share
+        FROM moved)
+    SELECT best.*, hits.rank AS plain_rank
+    FROM ({_ten_best(_WIDENED_SCORES)}) best LEFT JOIN hits USING (query_id, movie_id)"""
