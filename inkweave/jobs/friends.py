@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from inkweave.functions.sampling import DEFAULT_SEED
-from inkweave.operators.graph import links, recommend, stored
+from inkweave.operators.graph import links, reasons, recommend, stored
 from inkweave.plans.parallelism import spread
-from inkweave.plans.staging import temporary_stages
+from inkweave.plans.staging import stage, temporary_stages
 from inkweave.sources import inputs
 from inkweave.sources.store import TableStore
 from inkweave.sources.tables import read_parquet
@@ -54,6 +54,17 @@ def recommend_to_everyone(
     return store.read("recommendations")
 
 
+def recommend_with_reasons(
+    spark: SparkSession, friend_lists: str, output: str, k: int = 10, n_shown: int = 3
+) -> DataFrame:
+    """Store everyone's recommendations with the mutual friends to show beside each."""
+    store = TableStore(spark, output)
+    with temporary_stages(spark):
+        edges = stage(links.directed_links(_read_lists(store, friend_lists)))
+        explained = reasons.with_reasons(stage(recommend.recommend_all(edges, k)), edges, n_shown)
+        return store.commit({"explained": explained}).read("explained")
+
+
 def refresh_recommendations(spark: SparkSession, events: str, recommendations: str) -> DataFrame:
     """Update stored recommendations by a table of friend events, and report what changed."""
     store = TableStore(spark, recommendations)

@@ -112,6 +112,12 @@ def recommend_friends_all(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.recommend_to_everyone(spark, table_path(data_dir, "friend_lists"), output)
 
 
+def recommendation_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every recommendation with its three most telling mutual friends, and if it runs both ways."""
+    output = new_folder(spark, "reasons")
+    return jobs.recommend_with_reasons(spark, table_path(data_dir, "friend_lists"), output)
+
+
 def recommend_friends_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten recommendations for every user, where mutual friends with long lists count less."""
     return recommend.recommend_all(links.list_entries(_lists(spark, data_dir)), weighted=True)

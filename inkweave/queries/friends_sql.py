@@ -168,3 +168,18 @@ TRIANGLE_CLUSTERING = f"""{LINKS},
            CASE WHEN degree < 2 THEN 0 ELSE 2 * triangles / (degree * (degree - 1)) END clustering
     FROM members LEFT JOIN neighbours USING (user_id) LEFT JOIN closed USING (user_id)
     GROUP BY user_id"""
+
+RECOMMENDATION_REASONS = f"""{LINKS},
+    best AS {_recommendations("links")},
+    go_betweens AS (
+        SELECT a.user_id, b.friend_id AS candidate_id,
+               list(b.user_id ORDER BY degree, b.user_id)[:3] AS via_ids
+        FROM links a
+        JOIN (SELECT *, count(*) OVER (PARTITION BY user_id) AS degree FROM links) b
+          ON a.friend_id = b.user_id
+        GROUP BY a.user_id, b.friend_id)
+    SELECT best.*, via_ids, listed.user_id IS NOT NULL AS lists_user,
+           back.user_id IS NOT NULL AS is_reciprocal
+    FROM best JOIN go_betweens USING (user_id, candidate_id)
+    LEFT JOIN links listed ON listed.user_id = best.candidate_id AND listed.friend_id = best.user_id
+    LEFT JOIN best back ON back.user_id = best.candidate_id AND back.candidate_id = best.user_id"""
