@@ -13,7 +13,7 @@ from inkweave.operators.search import stored
 from inkweave.operators.search.catalog import plot_documents
 from inkweave.sources.store import TableStore
 from inkweave.sources.tables import load_stop_words, load_table, stream_table
-from inkweave.streaming import books, friends, messages, search, sessions
+from inkweave.streaming import books, feeds, friends, messages, search, sessions
 
 
 def filter_messages(
@@ -36,6 +36,15 @@ def track_word_counts(
     return messages.read_word_counts(store)
 
 
+def number_messages(
+    spark: SparkSession, data: str, output: str, every: str | None = None
+) -> DataFrame:
+    """Give each arriving message the next consecutive number, for good."""
+    store, arriving = TableStore(spark, output), stream_table(spark, data, "text_messages")
+    messages.number_arrivals(arriving, store, every).awaitTermination()
+    return messages.read_row_ids(store)
+
+
 def answer_searches(
     spark: SparkSession, data: str, index: str, output: str, every: str | None = None
 ) -> DataFrame:
@@ -112,3 +121,12 @@ def track_follow_ups(
     events, sent = (stream_table(spark, data, name) for name in ("friend_events", "text_messages"))
     friends.track_follow_ups(events, sent, store, every).awaitTermination()
     return friends.read_follow_ups(store)
+
+
+def track_uploads(
+    spark: SparkSession, data: str, output: str, every: str | None = None
+) -> DataFrame:
+    """Load the files of all six feeds as they land, and report on each file."""
+    store = TableStore(spark, output)
+    feeds.track_uploads(stream_table(spark, data, "upload_files"), store, every).awaitTermination()
+    return feeds.read_files(store)

@@ -23,6 +23,11 @@ def stream_model_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.track_word_counts(spark, data_dir, new_folder(spark, "word-counts"))
 
 
+def stream_row_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A lasting consecutive number for each message, in order of arrival and then of sending."""
+    return jobs.number_messages(spark, data_dir, new_folder(spark, "row-ids"))
+
+
 def stream_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best movie for each arriving search."""
     index, stop_words = new_folder(spark, "index"), table_path(data_dir, "stop_words")
@@ -63,3 +68,8 @@ def stream_friend_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_new_friend_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each added friendship, the messages that follow it within an hour."""
     return jobs.track_follow_ups(spark, data_dir, new_folder(spark, "follow-ups"))
+
+
+def stream_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of the lines of each file, loaded into the tables of its feed as it landed."""
+    return jobs.track_uploads(spark, data_dir, new_folder(spark, "feeds"))

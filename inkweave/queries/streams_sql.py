@@ -1,6 +1,7 @@
 """What `queries.streams` must hold once they have caught up, as plain batch SQL for DuckDB."""
 
 from inkweave.queries.books_sql import names_in
+from inkweave.queries.feeds_sql import AUDIT_UPLOADS
 from inkweave.queries.friends_sql import LINKS
 from inkweave.queries.messages_sql import FULL_MODEL, MESSAGES
 from inkweave.queries.search_sql import EDITED_INDEX, LOGGED_HITS, terms_of
@@ -80,3 +81,5 @@ STREAM_NEW_FRIEND_MESSAGES = f"""{LINKS}
       ON sender_id = user_id AND recipient_id = friend_id
      AND epoch_us(sent_at) - epoch_us(changed_at) BETWEEN 0 AND 3600000000
     WHERE change_kind = 'add' GROUP BY ALL"""
+
+STREAM_UPLOADS = AUDIT_UPLOADS

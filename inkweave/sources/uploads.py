@@ -69,9 +69,14 @@ def rejected_lines(uploads: DataFrame) -> DataFrame:
     return reduce(DataFrame.union, rejected)
 
 
+def accepted_records(uploads: DataFrame) -> dict[str, DataFrame]:
+    """By feed, the lines that keep its format as `(file_id, line_no, *fields)`."""
+    return {feed: parsed.accepted for feed, parsed in _parsed(uploads).items()}
+
+
 def tables_of(uploads: DataFrame) -> dict[str, DataFrame]:
     """What the six loading jobs would make of the feeds, under the names of their tables."""
-    accepted = {feed: parsed.accepted for feed, parsed in _parsed(uploads).items()}
+    accepted = accepted_records(uploads)
     return {
         "lines": accepted["book"],
         "summaries": accepted["summaries"],
@@ -82,12 +87,12 @@ def tables_of(uploads: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def audit(uploads: DataFrame) -> DataFrame:
+def file_profiles(uploads: DataFrame) -> DataFrame:
     """One row per file that accounts for each of its lines and tells how it was encoded.
 
     `n_lines` is the sum of `n_accepted`, `n_rejected` and `n_skipped`: CSV headers and empty lines,
     and all lines of an unknown feed. `line_ends` lists those that occur, such as `CRLF+LF`.
-    `copy_of` is the first file of the feed with the same non-empty body, if that is another one.
+    `digest` is the SHA-256 of the body, or null if that is empty.
     """
     kinds = {"CR": r"\r(?!\n)", "CRLF": r"\r\n", "LF": r"(?<!\r)\n"}
     found = ", ".join(f"if(text RLIKE {text_literal(p)}, '{n}', NULL)" for n, p in kinds.items())
@@ -98,8 +103,7 @@ def audit(uploads: DataFrame) -> DataFrame:
             "bigint(size(lines)) AS n_lines",
             "has_mark AS has_byte_order_mark",
             f"concat_ws('+', {found}) AS line_ends",
-            "body = '' AS is_empty",
-            "sha2(body, 256) AS digest",
+            "sha2(nullif(body, ''), 256) AS digest",
         )
     )
     verdicts = (
@@ -113,20 +117,28 @@ def audit(uploads: DataFrame) -> DataFrame:
         .groupBy("file_id")
         .agg(F.expr("count_if(is_accepted) AS n_sound"), F.expr("count_if(NOT is_accepted) n_bad"))
     )
-    firsts = files.groupBy("feed", "digest").agg(F.expr("min(file_id) AS first_id"))
     takes_any_line = is_one_of("feed", (feed for feed, parse in PARSERS.items() if parse is Parsed))
-    return (
-        lookup(files, firsts, ["feed", "digest"])
-        .join(counts, "file_id", "left")
-        .selectExpr(
-            "file_id",
-            "feed",
-            "n_lines",
-            f"if({takes_any_line}, n_lines, coalesce(n_sound, 0)) AS n_accepted",
-            "coalesce(n_bad, 0) AS n_rejected",
-            "n_lines - n_accepted - n_rejected AS n_skipped",
-            "line_ends",
-            "has_byte_order_mark",
-            "if(is_empty, NULL, nullif(first_id, file_id)) AS copy_of",
-        )
+    return files.join(counts, "file_id", "left").selectExpr(
+        "file_id",
+        "feed",
+        "n_lines",
+        f"if({takes_any_line}, n_lines, coalesce(n_sound, 0)) AS n_accepted",
+        "coalesce(n_bad, 0) AS n_rejected",
+        "n_lines - n_accepted - n_rejected AS n_skipped",
+        "line_ends",
+        "has_byte_order_mark",
+        "digest",
     )
+
+
+def with_copies(profiles: DataFrame) -> DataFrame:
+    """Replace `digest` by `copy_of`: the first file of the feed with that body, if another one."""
+    firsts = profiles.groupBy("feed", "digest").agg(F.expr("min(file_id) AS first_id"))
+    return lookup(profiles, firsts, ["feed", "digest"], "left").selectExpr(
+        *profiles.drop("digest").columns, "nullif(first_id, file_id) AS copy_of"
+    )
+
+
+def audit(uploads: DataFrame) -> DataFrame:
+    """The `file_profiles`, each with the earlier file that it repeats. Empty files repeat none."""
+    return with_copies(stage(file_profiles(uploads)))

@@ -1,4 +1,4 @@
-"""Filtering arriving messages, and learning from the labelled ones."""
+"""Filtering and numbering arriving messages, and learning from the labelled ones."""
 
 from __future__ import annotations
 
@@ -10,7 +10,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from inkweave.functions.text import StopWords
-from inkweave.operators.classify.messages import IS_LABELLED, SpamFilter, message_terms
+from inkweave.operators.classify.messages import (
+    IS_LABELLED,
+    SpamFilter,
+    message_terms,
+    number_by_time,
+)
 from inkweave.plans.joins import lookup
 from inkweave.plans.staging import stage
 from inkweave.sources.store import Append, Changes, TableStore, Upsert
@@ -88,3 +93,27 @@ def track_word_counts(
         return {"word_counts": Upsert(changed, ["category", "term"])}
 
     return start_stream(counts, store, changes_for, every, output_mode="update")
+
+
+def read_row_ids(store: TableStore) -> DataFrame:
+    """`(message_id, row_id)` as `number_arrivals` has given them so far."""
+    return store.read("row_ids", "message_id bigint, row_id bigint")
+
+
+def number_arrivals(
+    messages: DataFrame, store: TableStore, every: str | None = None
+) -> StreamingQuery:
+    """Number arriving messages consecutively from 0, never changing a number once it is given.
+
+    A batch is numbered as by `number_by_time`, after all earlier batches; so a late message goes
+    to the end. The count so far is committed with the numbers, and a crash leaves no gap.
+    """
+
+    def changes_for(batch: DataFrame) -> Changes:
+        n_given = store.read("counter", "n bigint").selectExpr("coalesce(max(n), 0)").first()[0]
+        numbered = number_by_time(batch).withColumn("row_id", F.col("row_id") + n_given)
+        counter = batch.selectExpr(f"count(*) + {n_given} AS n")
+        return {"row_ids": Append(numbered), "counter": counter}
+
+    fresh = messages.select("message_id", "sent_at").transform(first_deliveries, "message_id")
+    return start_stream(fresh, store, changes_for, every)

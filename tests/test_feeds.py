@@ -10,13 +10,14 @@ from random import Random
 import pyarrow.parquet as pq
 import pytest
 
-from inkweave.jobs import ingest
+from inkweave.jobs import ingest, streams
 from inkweave.plans import ranking
 from inkweave.plans.staging import stage
 from inkweave.queries import feeds_sql
 from inkweave.sources import feeds, sinks, text_files
 from inkweave.sources.store import TableStore
 from inkweave.sources.text_files import NUMBER_IN_FILE_NAME, read_lines
+from inkweave.streaming.feeds import read_files, read_queries, read_titles
 from tests.awkward import write_table
 from tests.brute_force import loaded_feed
 from tests.comparison import assert_matches_sql, rows_of
@@ -173,6 +174,40 @@ def test_the_audit_accounts_for_every_line_of_garbled_files(uploaded):
     assert_matches_sql(store.read("rejected_lines"), feeds_sql.REJECTED_UPLOADS, folder)
 
 
+def test_files_that_land_late_load_as_plain_python_reads_them_all(spark, uploaded, tmp_path):
+    rows, whole, _ = uploaded
+    # The files with the highest ids land first, so the second batch must overrule the first.
+    by_id, output = sorted(rows, key=lambda row: -row[0]), str(tmp_path / "out")
+    for number, files in enumerate((by_id[: len(rows) // 2], by_id[len(rows) // 2 :])):
+        write_table(tmp_path / "upload_files.parquet" / f"{number}.parquet", "upload_files", files)
+        report = streams.track_uploads(spark, str(tmp_path), output)
+    store = TableStore(spark, output)
+    assert_matches_sql(report, feeds_sql.AUDIT_UPLOADS, whole)
+    assert_matches_sql(store.read("rejected_lines"), feeds_sql.REJECTED_UPLOADS, whole)
+    views = {"titles": read_titles, "queries": read_queries}
+    for name, (_, table_name) in LOADERS.items():
+        loaded = views[name](store) if name in views else store.read(table_name)
+        files = {file_id: body or "" for file_id, feed, body in rows if feed == name}
+        assert rows_of(loaded) == loaded_feed(name, files)[0]
+
+
+def test_a_late_file_takes_the_title_the_first_numbers_and_the_place_of_its_copy(spark, tmp_path):
+    early = [(20, "titles", "1\tx\tRemake\n2\tx\tOther"), (21, "queries", "cat\ndog")]
+    late = [(10, "titles", "1\tx\tOriginal"), (11, "queries", "cat\ndog")]
+    for number, files in enumerate((early, late)):
+        write_table(tmp_path / "upload_files.parquet" / f"{number}.parquet", "upload_files", files)
+        report = streams.track_uploads(spark, str(tmp_path), str(tmp_path / "out"))
+    store = TableStore(spark, tmp_path / "out")
+    assert rows_of(read_titles(store)) == [("1", "Original", 2), ("2", "Other", 1)]
+    assert [row[:2] for row in rows_of(read_queries(store))] == [(0, 11), (1, 11), (2, 21), (3, 21)]
+    assert rows_of(report.where("copy_of IS NOT NULL").select("file_id", "copy_of")) == [(21, 11)]
+
+
+def test_nothing_is_loaded_before_the_first_file_lands(spark, tmp_path):
+    store = TableStore(spark, tmp_path)
+    assert [rows_of(read(store)) for read in (read_files, read_titles, read_queries)] == [[]] * 3
+
+
 def test_compressed_files_are_numbered_like_plain_ones(spark, feed):
     folder = feed({2: "c"})
     (Path(folder) / "1.txt.gz").write_bytes(gzip.compress("\ufeffa\r\nb\n".encode()))

@@ -9,12 +9,13 @@ from pyspark.errors import StreamingQueryException
 from inkweave.jobs import streams
 from inkweave.jobs.search import build_index
 from inkweave.jobs.spam import train_filter
-from inkweave.queries import streams_sql
+from inkweave.queries import messages_sql, streams_sql
+from inkweave.queries.streams import stream_row_ids
 from inkweave.sources.store import TableStore
 from inkweave.sources.tables import stream_table, table_path
 from inkweave.streaming import sessions
 from tests.awkward import awkward_tables, write_table
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_matches_sql, rows_of
 
 STREAMED = ("text_messages", "search_log", "summary_edits", "upload_files", "friend_events")
 EXPECTED = {
@@ -28,6 +29,7 @@ EXPECTED = {
     "track_entities": streams_sql.STREAM_ENTITY_COUNTS,
     "track_friend_counts": streams_sql.STREAM_FRIEND_COUNTS,
     "track_follow_ups": streams_sql.STREAM_NEW_FRIEND_MESSAGES,
+    "track_uploads": streams_sql.STREAM_UPLOADS,
 }
 
 
@@ -73,7 +75,8 @@ def resumed(spark, data_dirs, tmp_path_factory):
 
     with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(5) as pool:
         patch.setattr(streams, "TableStore", CrashingStore)
-        return {name: pool.submit(run, name, tmp_path_factory.mktemp(name)) for name in EXPECTED}
+        names = [*EXPECTED, "number_messages"]
+        return {name: pool.submit(run, name, tmp_path_factory.mktemp(name)) for name in names}
 
 
 @pytest.mark.parametrize("job", EXPECTED)
@@ -90,6 +93,21 @@ def test_each_message_lies_once_in_the_folder_of_its_category(spark, resumed):
         ]
 
 
+def test_numbers_follow_the_arrivals_without_gaps_despite_crashes_and_redelivery(resumed):
+    sent, in_order = awkward_tables()["text_messages"], []
+    for share in range(3):
+        batch = sorted((sent_at is None, sent_at, id_) for id_, *_, sent_at in sent[share::3])
+        in_order += [id_ for *_, id_ in batch]
+    expected = [(id_, number) for number, id_ in enumerate(dict.fromkeys(in_order))]
+    assert len(expected) < len(in_order)
+    assert rows_of(resumed["number_messages"].result()[0]) == sorted(expected)
+
+
+@pytest.mark.parametrize("data", ["sf0.01", "awkward", "empty"])
+def test_messages_that_arrive_at_once_are_numbered_in_order_of_sending(spark, data_dir):
+    assert_matches_sql(stream_row_ids(spark, data_dir), messages_sql.ASSIGN_ROW_IDS, data_dir)
+
+
 def test_a_store_without_its_checkpoint_is_refused(spark, data_dirs, tmp_path):
     TableStore(spark, tmp_path).commit({}, batch_id=4)
     with pytest.raises(RuntimeError, match="where to resume"):
