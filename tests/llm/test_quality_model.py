@@ -1,13 +1,17 @@
 """The weak-label quality model. The texts are made up, some deliberately spoilt."""
 
-from itertools import product
+import math
+from collections import Counter
+from itertools import pairwise, product
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
 
 from inkweave.llm import queries
-from inkweave.llm.labellers import LABELLERS, Profile
+from inkweave.llm.batches import scramble
+from inkweave.llm.labellers import LABELLERS, MARKS, Profile
 from inkweave.llm.quality_model import LabelModel, QualityModel, vote_patterns
 from tests.comparison import rows_of
 from tests.llm.conftest import column_by_id, prose
@@ -56,6 +60,57 @@ def test_posteriors_from_counted_patterns_equal_those_of_plain_expectation_maxim
     assert model.posterior(ballots) == pytest.approx(plain_posteriors(ballots.tolist()), abs=1e-5)
 
 
+def plain_shape(word):
+    core, n_marks = word.strip(MARKS), len(word) - len(word.rstrip(MARKS))
+    cases = (core.islower(), core.istitle(), core.isupper(), True)
+    kind = [not core, *(core.isalpha() and case for case in cases), core.isdigit(), True]
+    last_mark = MARKS.index(word[-1]) if n_marks else len(MARKS)
+    return kind.index(True) * 256 + min(n_marks, 3) * 64 + last_mark
+
+
+def plain_features(text):
+    """By slot: the bias, repeated pairs, and hashed words, shapes and pairs of shapes per word."""
+    words = text.split()
+    counts = Counter({1: len(words) - 1 - len(set(pairwise(words)))})
+    for before, word in pairwise([None, *words]):
+        shape = plain_shape(word) * 2 + (word == before)
+        pair = shape + (plain_shape(before) * 8192 if before else 0)
+        keys = scramble(np.array([shape + 2**32, pair + 2**33], np.uint64)).tolist()
+        keys.append(xxhash.xxh3_64_intdigest(word.encode()))
+        counts.update(max(key % 2**16, 2) for key in keys)
+    return {0: 1} | {slot: count / (len(words) + 10) for slot, count in counts.items()}
+
+
+def plain_score(features, weights):
+    return 1 / (1 + math.exp(-sum(weights[slot] * value for slot, value in features.items())))
+
+
+def plain_weights(examples, labels):
+    """AdaGrad on the mean logistic loss, one document and one slot at a time."""
+    weights, squares = Counter(), Counter()
+    for _ in range(120):
+        gradient = Counter()
+        for features, label in zip(examples, labels, strict=True):
+            error = (plain_score(features, weights) - label) / len(labels)
+            gradient.update({slot: error * value for slot, value in features.items()})
+        for slot, slope in gradient.items():
+            squares[slot] += slope**2
+            weights[slot] -= 4 * slope / (math.sqrt(squares[slot]) + 1e-4)
+    return weights
+
+
+def test_scores_equal_those_of_a_plain_scorer_trained_on_plain_posteriors(documents):
+    texts = [prose(i, 10 + 3 * i) for i in range(30)] + [prose(i, 9) * i for i in range(1, 8)]
+    texts += [prose(i, 8 * i).upper().replace(" ", "!! ") for i in range(1, 8)]
+    ballots = np.array([vote(Profile(pa.array(texts))) for vote in LABELLERS.values()]).T
+    weights = plain_weights(list(map(plain_features, texts)), plain_posteriors(ballots.tolist()))
+    asked = [*texts, "so so so so", "«Émile» paid 12 for R2D2?!?! ... 東京", prose("new")]
+    scores = rows_of(QualityModel.fit(documents(texts)).score(documents(asked)))
+    expected = [plain_score(plain_features(text), weights) for text in asked]
+    assert [score for _, score, _ in scores] == pytest.approx(expected, abs=1e-4)
+    assert min(expected) < 0.1 and max(expected) > 0.9
+
+
 def test_the_scorer_rejects_junk_that_is_too_short_for_any_labeller(documents):
     junk = [prose(i).upper().replace(" ", "!! ") for i in range(20)]
     model = QualityModel.fit(documents([*map(prose, range(100)), *junk]))
