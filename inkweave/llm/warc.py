@@ -30,6 +30,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from inkweave.functions.literals import text_literal
 from inkweave.llm.batches import SLICE_BYTES, text_slices
 from inkweave.llm.corpus import whole_text
+from inkweave.llm.http_bodies import decoded
 from inkweave.llm.warc_records import NO_RECORD, Found, records_at, salvage, serialise, sha1_field
 from inkweave.plans.filesystem import Location, arrow_location
 from inkweave.plans.joins import lookup
@@ -205,11 +206,11 @@ def _fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[Row]:
         with _opened(file) as source:
             for offset, wanted in groupby(in_file, itemgetter("offset")):
                 records = records_at(source, offset, keep_payload=True)
-                found = next(records)
-                for row in wanted:
-                    while found.ordinal < row["ordinal"]:
-                        found = next(records)
-                    yield row | {"payload": found.record.payload}
+                for ordinal, captures in groupby(wanted, itemgetter("ordinal")):
+                    record = next(found.record for found in records if found.ordinal == ordinal)
+                    page = decoded(record.payload, record.http)
+                    for row in captures:
+                        yield row | {"payload": page}
 
 
 @dataclass(frozen=True)
@@ -285,29 +286,33 @@ class Archives:
         """One row per response and revisit, with the size, digest and place of its full payload.
 
         For a revisit these come from its response, whose page is `refers_to`. If that response is
-        lost they are null, but for the digest that the revisit declares.
+        lost or not named, any sound one with the SHA-1 that the revisit declares stands in. Without
+        either they are null, but for the declared digest.
         """
         own = ["page_id", "url", "record_type"]
         payload = ["payload_bytes", "payload_digest", "file", "offset", "ordinal"]
         responses = self.records().where("record_type = 'response'")
-        originals = responses.groupBy(F.col("record_id").alias("original_id")).agg(
-            F.min(F.struct(F.col("page_id").alias("refers_to"), *payload)).alias("original")
-        )
-        declared = F.upper(F.substring_index("declared_digest", ":", -1))
+        first = F.min(F.struct(F.col("page_id").alias("refers_to"), *payload))
+        by_id = responses.groupBy("record_id").agg(first).toDF("original_id", "named")
+        by_digest = responses.groupBy("payload_digest").agg(first).toDF("declared", "equal")
         revisits = (
             self.records()
             .where("record_type = 'revisit'")
-            .transform(lookup, originals, "original_id", "left")
-            .select(*own, "declared_digest", "original.*")
-            .withColumn("payload_digest", F.coalesce("payload_digest", declared))
-            .drop("declared_digest")
+            .withColumn("declared", F.upper(F.substring_index("declared_digest", ":", -1)))
+            .transform(lookup, by_id, "original_id", "left")
+            .transform(lookup, by_digest, "declared", "left")
+            .selectExpr(*own, "declared", "coalesce(named, equal) AS original")
+            .select(*own, "declared", "original.*")
+            .withColumn("payload_digest", F.coalesce("payload_digest", "declared"))
+            .drop("declared")
         )
         return responses.selectExpr(*own, "bigint(NULL) AS refers_to", *payload).union(revisits)
 
     def pages(self) -> DataFrame:
-        """`(page_id, url, html)` of each capture whose payload survives, as it was stored.
+        """`(page_id, url, html)` of each capture whose payload survives.
 
-        Bytes that are not UTF-8 read as U+FFFD, and `page_id` is null in archives of other tools.
+        Chunks, compression and the character set are undone, and `html` is null where `decoded`
+        cannot do that. Invalid bytes read as U+FFFD. `page_id` is null in archives of other tools.
         """
         order = ["file", "offset", "ordinal", "page_id"]
         wanted = self.captures().where("file IS NOT NULL")
@@ -321,5 +326,5 @@ class Archives:
                 lambda places: _as_batches(_fetch(places), "payload", PAGES),
                 from_arrow_schema(PAGES),
             )
-            .select("page_id", "url", whole_text("payload").alias("html"))
+            .selectExpr("page_id", "url", "make_valid_utf8(string(payload)) AS html")
         )

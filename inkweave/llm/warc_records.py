@@ -14,6 +14,8 @@ import zlib
 from collections.abc import Iterator, Mapping
 from typing import BinaryIO, NamedTuple
 
+from inkweave.llm.http_bodies import HEADER_FIELDS
+
 GZIP_MAGIC = b"\x1f\x8b\x08"
 GZIP_FORMAT = 31
 VERSION_LINE = re.compile(rb"WARC/\d\.\d\d?\r?\n")
@@ -36,13 +38,15 @@ class Damaged(Exception):
 class Record(NamedTuple):
     """A record that has passed all checks, with its field names in lower case.
 
-    The payload is the block without any HTTP header. Its bytes are only kept on request.
+    The payload is the block without any HTTP header. Its bytes, and the `http` fields that tell
+    how they are encoded, are only kept on request.
     """
 
     fields: dict[str, str]
     payload_bytes: int
     payload_sha1: str
     payload: bytes
+    http: dict[str, str]
 
 
 class Found(NamedTuple):
@@ -120,10 +124,15 @@ def read_record(stream: BinaryIO, keep_payload: bool = False) -> Record:
     is_indirect = fields["warc-type"] == "revisit" or "warc-truncated" in fields
     is_indirect |= "warc-segment-number" in fields
     in_header = fields.get("content-type", "").lower().startswith("application/http")
+    http: dict[str, str] = {}
     while in_header and (line := stream.readline(min(left, MAX_HEADER_BYTES))):
         block.hash.update(line)
         is_indirect |= line[:18].lower() == b"transfer-encoding:"
         left, in_header = left - len(line), line not in EMPTY_LINES
+        if keep_payload:
+            name, _, value = line.decode("latin-1").lower().partition(":")
+            if name in HEADER_FIELDS:
+                http[name] = f"{http.get(name, '')},{value.strip()}".lstrip(",")
     payload = _Digest("" if is_indirect else fields.get("warc-payload-digest", ""))
     sha1 = payload.hash if payload.hash.name == "sha1" else hashlib.sha1()
     size, chunks = left, []
@@ -137,7 +146,7 @@ def read_record(stream: BinaryIO, keep_payload: bool = False) -> Record:
         raise Damaged("block length differs")
     block.check("block")
     payload.check("payload")
-    return Record(fields, size, base32(sha1.digest()), b"".join(chunks))
+    return Record(fields, size, base32(sha1.digest()), b"".join(chunks), http)
 
 
 class _Member(io.RawIOBase):

@@ -173,3 +173,33 @@ def test_a_revisit_whose_response_is_lost_keeps_its_digest(spark, table, tmp_pat
     captures = index.captures().select("page_id", "refers_to", "payload_bytes", "payload_digest")
     assert rows_of(captures) == [(1, None, None, digest(b"same"))]
     assert index.gaps().count() == 1 and rows_of(index.pages()) == []
+
+
+def test_a_revisit_takes_its_payload_from_any_sound_response_with_its_digest(spark, tmp_path):
+    def revisit(page_id, refers_to, payload):
+        fields = {"WARC-Type": "revisit", "WARC-Page-ID": page_id, "WARC-Refers-To": refers_to}
+        return serialise(fields | {"WARC-Payload-Digest": f"sha1:{digest(payload)}"}, b"", True)
+
+    parts = [record(1, True, b"same")[:-9], record(2, True, b"same"), record(3, True, b"same")]
+    parts += [revisit(4, "<x:1>", b"same"), revisit(5, None, b"same"), revisit(6, "<x:3>", b"same")]
+    (tmp_path / "crawl").write_bytes(b"".join([*parts, revisit(7, None, b"other")]))
+    index = Archives.read(spark, tmp_path)
+    revisits = index.captures().where("record_type = 'revisit'").select("page_id", "refers_to")
+    assert rows_of(revisits) == [(4, 2), (5, 2), (6, 3), (7, None)]
+    assert rows_of(index.pages().drop("url")) == [(page_id, "same") for page_id in range(2, 7)]
+
+
+def test_pages_are_decoded_but_digests_are_of_the_stored_bytes(spark, tmp_path):
+    packed = gzip.compress("<p>café".encode("latin-1"))
+    body = b"%x\r\n%b\r\n0\r\n\r\n" % (len(packed), packed)
+    header = b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\nCONTENT-ENCODING: %b\r\n"
+    header += b"Content-Type: text/html; charset=ISO-8859-1\r\n\r\n"
+    fields = {"WARC-Type": "response", "Content-Type": "application/http"}
+    parts = (
+        serialise(fields | {"WARC-Page-ID": page_id}, header % coding + body, True)
+        for page_id, coding in enumerate([b"gzip", b"br"])
+    )
+    (tmp_path / "crawl").write_bytes(b"".join(parts))
+    index = Archives.read(spark, tmp_path)
+    assert rows_of(index.pages().drop("url")) == [(0, "<p>café"), (1, None)]
+    assert rows_of(index.captures().select("payload_digest")) == [(digest(body),)] * 2
