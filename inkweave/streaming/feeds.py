@@ -37,7 +37,7 @@ def _placed_titles(store: TableStore) -> DataFrame:
 
 
 def _merged_titles(stored: DataFrame, arriving: DataFrame) -> DataFrame:
-    """The new rows of the ids in `arriving`: the first line of each, and the number of its lines."""
+    """The new rows of the ids in `arriving`: the first line of each, and its number of lines."""
     touched = stored.join(arriving.select("doc_id").distinct(), "doc_id", "semi")
     return (
         touched.unionByName(arriving.selectExpr("*", "1L AS n_lines"))
