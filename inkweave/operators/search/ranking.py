@@ -7,24 +7,28 @@ with every document.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from inkweave.functions.literals import is_one_of
 from inkweave.operators.search.index import SearchIndex, term_frequencies
+from inkweave.operators.search.max_score import best_in_shards
 from inkweave.plans.joins import lookup, sharded_join
 from inkweave.plans.parallelism import tasks_for
 from inkweave.plans.ranking import by_score, top_k
-from inkweave.plans.staging import stage, stage_with_totals
+from inkweave.plans.staging import stage_with_totals
+from inkweave.plans.tiles import hashed_parts, map_tiles
 
 MAX_PUSHED_TERMS = 1000
 MAX_BROADCAST_TERMS = 250_000
 MAX_UNPRUNED_PRODUCTS = 50_000_000
 PRODUCTS_PER_TASK = 2_000_000
-# Scores this close may tie once rounded for ranking, so pruning must keep both.
-TIE_MARGIN = 2e-6
+TILE_POSTINGS = 4_000_000
+TILE_TERMS = 500_000
 
 
 @dataclass(frozen=True)
@@ -137,45 +141,21 @@ def cosine_scores(index: SearchIndex, batch: QueryBatch) -> DataFrame:
     return _dot_products(batch.meet(*_cosine_sides(index, batch)))
 
 
-def _with_score_bounds(terms: DataFrame, units: DataFrame, k: int) -> DataFrame:
-    """Add to each query term the `floor` under its query's `k`-th score, the `ceiling` over what it
-    and all commoner terms can add, and the query's `slack`: the highest ceiling below the floor."""
-    champions = stage(top_k(units.drop("df"), ["term"], [F.desc("unit"), "doc_id"], k))
-    floors = (
-        top_k(_dot_products(lookup(terms, champions, "term")), ["query_id"], [F.desc("score")], k)
-        .where(f"rank = {k}")
-        .selectExpr("query_id", f"score - {TIE_MARGIN} AS floor")
-    )
-    ceiling = "sum(share * peak) OVER (PARTITION BY query_id ORDER BY df DESC, term)"
-    slack = "max(if(ceiling < floor, ceiling, 0)) OVER (PARTITION BY query_id)"
-    return (
-        lookup(terms, champions.where("rank = 1").selectExpr("term", "unit AS peak"), "term")
-        .join(floors, "query_id", "left")
-        .fillna(0.0, ["floor"])
-        .withColumn("ceiling", F.expr(ceiling))
-        .withColumn("slack", F.expr(slack))
-    )
-
-
 def _contending_scores(batch: QueryBatch, terms: DataFrame, units: DataFrame, k: int) -> DataFrame:
     """Exact dot products for at least all documents that can reach a query's first `k` places.
 
-    This is MaxScore (Turtle and Flood, 1995) as joins. Each term's best `k` postings give a floor
-    under the `k`-th score. The commonest terms of a query, as long as together they cannot lift a
-    document to that floor, find no candidates; they only complete the scores of those found.
+    Queries and postings are each written once. Every block of queries then searches the shards of
+    postings where they lie, and only its best documents leave the task.
     """
-    units = stage(units)
-    terms = stage(_with_score_bounds(terms, units, k))
-    leading = terms.where("ceiling >= floor").selectExpr("*", "floor - slack AS needed")
-    partial_scores = _dot_products(batch.meet(leading, units), "needed")
-    found = stage(partial_scores.where("score >= needed").drop("needed"))
-    rest = lookup(found.drop("score"), terms.where("ceiling < floor").drop("df"), "query_id")
-    completions = lookup(rest, units, ["term", "doc_id"])
-    return (
-        found.union(completions.selectExpr("query_id", "doc_id", "share * unit"))
-        .groupBy("query_id", "doc_id")
-        .agg(F.expr("sum(score) AS score"))
-    )
+    spark = terms.sparkSession
+    n_postings = terms.select("term", "df").distinct().selectExpr("nvl(sum(df), 0)").first()[0]
+    postings = units.select("doc_id", "term", "unit")
+    shards = hashed_parts(postings, "doc_id", n_postings, TILE_POSTINGS)
+    per_core = math.ceil(max(1, batch.n_terms) * shards.n / spark.sparkContext.defaultParallelism)
+    queries = terms.select("query_id", "term", "share")
+    blocks = hashed_parts(queries, "query_id", batch.n_terms, min(TILE_TERMS, per_core))
+    schema = f"query_id {queries.dtypes[0][1]}, doc_id {postings.dtypes[0][1]}, score double"
+    return map_tiles(spark, shards, blocks, partial(best_in_shards, k=k), schema)
 
 
 def _best_documents(batch: QueryBatch, terms: DataFrame, units: DataFrame, k: int) -> DataFrame:

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from inkweave.functions.literals import double_literal
 from inkweave.operators.search.index import SIZE_TOTALS, WEIGHT, SearchIndex
-from inkweave.operators.search.ranking import TIE_MARGIN, QueryBatch, cosine_hits
+from inkweave.operators.search.max_score import TIE_MARGIN
+from inkweave.operators.search.ranking import QueryBatch, cosine_hits
 from inkweave.plans.joins import lookup, sharded_join, vocabulary_lookup
 from inkweave.plans.parallelism import spread, tasks_for
 from inkweave.plans.ranking import by_score, top_k
