@@ -4,23 +4,28 @@ from __future__ import annotations
 
 import itertools
 import math
+from collections.abc import Iterable, Iterator
 from dataclasses import replace
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from inkweave.functions.literals import double_literal
 from inkweave.operators.search.index import SIZE_TOTALS, WEIGHT, SearchIndex
-from inkweave.operators.search.max_score import TIE_MARGIN
+from inkweave.operators.search.overlaps import Block, Vectors
 from inkweave.operators.search.ranking import QueryBatch, cosine_hits
 from inkweave.plans.joins import lookup, sharded_join, vocabulary_lookup
 from inkweave.plans.parallelism import spread, tasks_for
 from inkweave.plans.ranking import by_score, top_k
 from inkweave.plans.staging import stage, stage_with_totals
+from inkweave.plans.tiles import Parts, dealt, map_parts, numbered_parts, parts_for
 
 # The part of the threshold that a pair's rare shared terms must supply before it is scored.
 RARE_TERM_SHARE = 0.2
 POSTINGS_PER_TASK = 200_000
+TILE_ENTRIES = 2_000_000
+VECTOR_TOTALS = {"docs": "count(*)", "entries": "coalesce(sum(size(entries)), 0)"}
 
 
 def _numbered_weights(index: SearchIndex) -> DataFrame:
@@ -55,59 +60,41 @@ def _weight_vectors(index: SearchIndex) -> DataFrame:
     )
 
 
-def _exact_cosines(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
-    """`(doc_a, doc_b, score)` from the whole vectors of the given pairs."""
-    units = "map_from_arrays(entries.term, transform(entries, entry -> entry.weight / norm))"
-    pairs = pairs.select("doc_a", "doc_b")
-    for side in "ab":
-        vector = vectors.selectExpr(f"doc_id AS doc_{side}", f"{units} AS units_{side}")
-        pairs = lookup(pairs, vector, f"doc_{side}")
-    return pairs.selectExpr(
-        "doc_a",
-        "doc_b",
-        """aggregate(
-            map_values(map_zip_with(units_a, units_b, (term, a, b) -> coalesce(a * b, 0))),
-            0D,
-            (total, product) -> total + product) AS score""",
-    )
+def _in_parts(rows: DataFrame, n_entries: int) -> Parts:
+    n = parts_for(rows.sparkSession, n_entries, TILE_ENTRIES)
+    return numbered_parts(dealt(rows, "doc_id", n, "_hand"), "_hand", n)
+
 
+def _unit_parts(vectors: DataFrame, n_entries: int) -> Parts:
+    """Stage `(doc_id, terms, units)`, rarest term first, for the vectors that share any term."""
+    units = "transform(entries, entry -> entry.weight / norm) AS units"
+    sharing = vectors.where("size(entries) > 0")
+    return _in_parts(sharing.selectExpr("doc_id", "entries.term AS terms", units), n_entries)
 
-def _promising_pairs(vectors: DataFrame, threshold: float) -> DataFrame:
-    """`(doc_a, doc_b)` for at least all pairs whose cosine reaches `threshold`.
 
-    A term's `tail` is the length of the vector from that term on, in rarest-first order. By the
-    Cauchy-Schwarz inequality a shared term and all commoner ones add at most the product of its two
-    tails to a cosine. So terms whose product is below `cutoff` need not be joined, which removes
-    the common terms that would pair everything with everything (Anastasiu and Karypis, 2014), and
-    the terms that are joined must make up the rest of the threshold.
+def _read(parts: Parts, numbers: Iterable[int] | None = None) -> Iterator[Vectors]:
+    tables = map(parts.read, range(parts.n) if numbers is None else numbers)
+    return map(Vectors, filter(None, tables))
+
+
+def _close_pairs(vectors: DataFrame, n_entries: int, threshold: float) -> DataFrame:
+    """`(doc_a, doc_b, score)` for at least all pairs whose cosine reaches `threshold`.
+
+    The vectors are written once, in parts. Each task compares its part with itself and with half of
+    the others where they lie, so neither candidates nor their vectors are shuffled.
     """
-    cutoff = threshold * (1 - RARE_TERM_SHARE)
-    prefixes = stage(
-        vectors.selectExpr("doc_id", "norm", "inline(entries)")
-        .selectExpr(
-            "doc_id",
-            "term",
-            "df",
-            "weight / norm AS unit",
-            """sqrt(sum(weight * weight) OVER (PARTITION BY doc_id ORDER BY df DESC, term DESC))
-                / norm AS tail""",
-        )
-        .where(f"tail >= {cutoff} AND df > 1")
-        .drop("df")
-    )
-    crowds = prefixes.groupBy("term").agg(F.expr("count(*) AS crowd")).where("crowd > 1")
-    sized = lookup(prefixes, crowds, "term").select("term", "crowd", "doc_id", "unit", "tail")
-    longer, shorter = (
-        sized.toDF("term", "crowd", f"doc_{side}", f"unit_{side}", f"tail_{side}") for side in "12"
-    )
-    longer = longer.where(f"tail_1 * tail_1 >= {cutoff}")
-    return (
-        sharded_join(longer, shorter, "term", size="crowd", member="doc_2")
-        .where(f"tail_1 * tail_2 >= {cutoff}")
-        .where("tail_1 > tail_2 OR (tail_1 = tail_2 AND doc_1 < doc_2)")
-        .groupBy(F.expr("least(doc_1, doc_2) AS doc_a"), F.expr("greatest(doc_1, doc_2) AS doc_b"))
-        .agg(F.expr("sum(unit_1 * unit_2) AS rare_part"))
-        .where(f"rare_part >= {threshold - cutoff - TIE_MARGIN}")
+    parts, cutoff = _unit_parts(vectors, n_entries), threshold * (1 - RARE_TERM_SHARE)
+
+    def compare(number: int) -> Iterator[pa.Table]:
+        if rows := parts.read(number):
+            block = Block(rows)
+            half = (i for i in range(parts.n) if i != number and (i + number) % 2 == (i < number))
+            shards = itertools.chain([block], _read(parts, half))
+            yield from block.close_pairs(shards, threshold, cutoff)
+
+    schema = "doc_a {0}, doc_b {0}, score double".format(dict(vectors.dtypes)["doc_id"])
+    return map_parts(vectors.sparkSession, parts.n, compare, schema).selectExpr(
+        "least(doc_a, doc_b) AS doc_a", "greatest(doc_a, doc_b) AS doc_b", "score"
     )
 
 
@@ -119,14 +106,14 @@ def similar_groups(index: SearchIndex, threshold: float = 0.5) -> tuple[DataFram
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
-    vectors = stage(_weight_vectors(index))
+    vectors, size = stage_with_totals(_weight_vectors(index), **VECTOR_TOTALS)
     groups = stage(
         vectors.groupBy("digest").agg(
             F.expr("min(doc_id) AS group_id"), F.expr("count(*) AS n_copies")
         )
     )
     originals = vectors.join(groups.selectExpr("group_id AS doc_id"), "doc_id", "semi")
-    links = _exact_cosines(_promising_pairs(originals, threshold), vectors)
+    links = _close_pairs(originals, size["entries"], threshold)
     copies = lookup(vectors, groups, "digest").select("group_id", "doc_id", "n_copies")
     return copies, stage(links).where(f"round(score, 6) >= {threshold}")
 
@@ -169,6 +156,23 @@ def _best_neighbours(pairs: DataFrame, k: int) -> DataFrame:
     return top_k(pairs.where("doc_a != doc_b"), ["doc_a"], [by_score("score"), "doc_b"], k)
 
 
+def _exact_cosines(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
+    """`(doc_a, doc_b, score)` from the whole vectors of the given pairs."""
+    units = "map_from_arrays(entries.term, transform(entries, entry -> entry.weight / norm))"
+    pairs = pairs.select("doc_a", "doc_b")
+    for side in "ab":
+        vector = vectors.selectExpr(f"doc_id AS doc_{side}", f"{units} AS units_{side}")
+        pairs = lookup(pairs, vector, f"doc_{side}")
+    return pairs.selectExpr(
+        "doc_a",
+        "doc_b",
+        """aggregate(
+            map_values(map_zip_with(units_a, units_b, (term, a, b) -> coalesce(a * b, 0))),
+            0D,
+            (total, product) -> total + product) AS score""",
+    )
+
+
 def _shortlist(units: DataFrame, champions: DataFrame, depth: int, n_tasks: int) -> DataFrame:
     """For each document, the `depth` others that score best on the `champions` of its terms."""
     lists = champions.groupBy("term").agg(

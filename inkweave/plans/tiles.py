@@ -7,7 +7,7 @@ are its own and reads their parts from there, so the shuffle grows with the sum
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import chain
 
@@ -20,6 +20,9 @@ from inkweave.plans.filesystem import Location, arrow_location
 from inkweave.plans.parallelism import tasks_for
 from inkweave.plans.staging import staging_folder
 
+# A table is cut finer to keep all cores busy, but not into parts smaller than this.
+MIN_PART_ROWS = 200_000
+
 
 def dealt(rows: DataFrame, key: str, n_hands: int, name: str) -> DataFrame:
     """Add `name`, a number below `n_hands` that a hash of `key` decides."""
@@ -83,3 +86,22 @@ def map_tiles(
 
     n_calls = blocks.n * n_turns
     return spark.range(0, n_calls, 1, n_calls).mapInArrow(per_task, schema)
+
+
+def parts_for(spark: SparkSession, n_rows: int, part_rows: int) -> int:
+    """How many parts keep `n_rows` within `part_rows` each, and the cores busy."""
+    for_cores = min(spark.sparkContext.defaultParallelism, n_rows // MIN_PART_ROWS)
+    return max(1, for_cores, math.ceil(n_rows / part_rows))
+
+
+def map_parts(
+    spark: SparkSession, n: int, answer: Callable[[int], Iterable[pa.Table]], schema: str
+) -> DataFrame:
+    """The rows that `answer` gives for each number below `n`, each in a task of its own."""
+
+    def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number in chain.from_iterable(batch["id"].to_pylist() for batch in batches):
+            for rows in answer(number):
+                yield from rows.to_batches()
+
+    return spark.range(0, n, 1, n).mapInArrow(per_task, schema)
