@@ -1,8 +1,9 @@
 """Latent semantic analysis: documents and queries in a small space learned from shared terms.
 
 The space is spanned by the leading singular vectors of the unit TF-IDF matrix, found by subspace
-iteration (Halko, Martinsson and Tropp, 2011). The basis is a table with one row for every term, and
-all products with it are joins. Only a square matrix of the space's own size is ever collected.
+iteration (Halko, Martinsson and Tropp, 2011). The basis is a table with one row for every term, of
+which each shard of documents is sent the rows it needs. Only a square matrix of the space's own
+size is ever collected.
 """
 
 from __future__ import annotations
@@ -19,11 +20,13 @@ from pyspark.sql import functions as F
 
 from inkweave.operators.search.index import SearchIndex
 from inkweave.operators.search.ranking import query_vectors
+from inkweave.operators.search.shards import Shard, Shards, as_points, summed_points
+from inkweave.plans.arrays import positions
 from inkweave.plans.joins import lookup
 from inkweave.plans.parallelism import together
 from inkweave.plans.ranking import by_score, top_k
 from inkweave.plans.staging import Relay, stage, stage_with_totals
-from inkweave.plans.tiles import hashed_parts, map_tiles
+from inkweave.plans.tiles import by_part, dealt, hashed_parts, map_tiles
 
 TILE_DOCUMENTS = 16_384
 TILE_QUERIES = 16_384
@@ -41,6 +44,56 @@ def _weighted_sums(units: DataFrame, points: DataFrame, key: str, dimensions: in
     return products.groupBy(key).agg(F.expr(f"array({sums}) AS point"))
 
 
+def _carried(shard: Shard, vectors: np.ndarray, source: np.ndarray, to: np.ndarray) -> np.ndarray:
+    """Sum `unit` times the vector at the `source` end of each posting, by its other end."""
+    units = shard.values["unit"].to_numpy()
+    return np.stack([np.bincount(to, units * axis[source]) for axis in vectors])
+
+
+def _term_points(shard: Shard, documents: np.ndarray) -> pa.Table:
+    sums = _carried(shard, documents, shard.docs, shard.terms)
+    return pa.table({"term": shard.words, "point": as_points(sums)})
+
+
+def _from_documents(shards: Shards, documents: DataFrame) -> DataFrame:
+    """`(term, point)`: each shard's weighted sums of the points `(doc_id, point)`."""
+    parts = shards.parts
+
+    def sums(number: int, rows: pa.Table) -> pa.Table:
+        shard = Shard(parts.read(number))
+        points = _as_matrix(rows["point"].combine_chunks()).T
+        return _term_points(shard, points.take(positions(shard.doc_ids, rows["doc_id"]), axis=1))
+
+    rows = dealt(documents, "doc_id", parts.n, "shard")
+    return by_part(rows, "shard", parts.n, sums, "term string, point array<double>")
+
+
+def _from_terms(shards: Shards, basis: DataFrame, key: str, key_type: str) -> DataFrame:
+    """`(key, point)`: the documents in `basis`, or by `term` each shard's weighted sums of them."""
+    parts = shards.parts
+
+    def sums(number: int, rows: pa.Table) -> pa.Table:
+        shard = Shard(parts.read(number))
+        documents = _carried(shard, shard.term_vectors(rows), shard.terms, shard.docs)
+        if key == "term":
+            return _term_points(shard, documents)
+        return pa.table({key: shard.doc_ids, "point": as_points(documents)})
+
+    schema = f"{key} {key_type}, point array<double>"
+    return by_part(shards.deal(basis), "shard", parts.n, sums, schema)
+
+
+def _unit_points(points: DataFrame, key: str) -> tuple[DataFrame, int]:
+    length = "sqrt(aggregate(point, 0D, (total, x) -> total + x * x)) AS length"
+    points, size = stage_with_totals(
+        points.selectExpr("*", length).selectExpr(
+            key, "if(length > 0, transform(point, x -> x / length), point) AS point"
+        ),
+        n="count(*)",
+    )
+    return points, size["n"]
+
+
 def _gram_matrix(points: DataFrame, dimensions: int) -> np.ndarray:
     """The inner products of all axes of `points` with each other."""
 
@@ -77,32 +130,34 @@ class LatentSpace:
     basis: DataFrame
     units: DataFrame
     dimensions: int
+    shards: Shards
 
     @classmethod
     def fit(
         cls, index: SearchIndex, dimensions: int = 48, passes: int = 2, seed: int = 1
     ) -> LatentSpace:
         """Learn the space from all documents and all terms, starting from random points."""
-        units = stage(index.units().where("unit > 0").select("doc_id", "term", "unit"))
+        units, size = stage_with_totals(
+            index.units().where("unit > 0").select("doc_id", "term", "unit"), n="count(*)"
+        )
+        shards = Shards.of(units, size["n"])
         random = f"transform(sequence(1, {dimensions}), i -> hash({seed}, i, doc_id) / {2**31})"
         documents = units.select("doc_id").distinct().selectExpr("doc_id", f"{random} AS point")
-        relay = Relay()
+        relay, sums = Relay(), _from_documents(shards, documents)
         for _ in range(passes + 1):
-            terms, _ = relay.advance(_weighted_sums(units, documents, "term", dimensions))
+            terms, _ = relay.advance(summed_points(sums, "term", dimensions))
             basis = _orthonormal(terms, dimensions)
-            documents = _weighted_sums(units, basis, "doc_id", dimensions)
-        return cls(basis, units, dimensions)
+            sums = _from_terms(shards, basis, "term", "string")
+        return cls(basis, units, dimensions, shards)
 
     def project(self, units: DataFrame, key: str) -> tuple[DataFrame, int]:
         """Staged `(key, point)` of unit length from rows `(key, term, unit)`, and their number."""
-        length = "sqrt(aggregate(point, 0D, (total, x) -> total + x * x)) AS length"
-        points, size = stage_with_totals(
-            _weighted_sums(units, self.basis, key, self.dimensions)
-            .selectExpr("*", length)
-            .selectExpr(key, "if(length > 0, transform(point, x -> x / length), point) AS point"),
-            n="count(*)",
-        )
-        return points, size["n"]
+        return _unit_points(_weighted_sums(units, self.basis, key, self.dimensions), key)
+
+    def documents(self) -> tuple[DataFrame, int]:
+        """Like `project` for the documents that the space was learned from."""
+        points = _from_terms(self.shards, self.basis, *self.units.dtypes[0])
+        return _unit_points(summed_points(points, "doc_id", self.dimensions), "doc_id")
 
 
 def _closest_in_tile(documents: pa.Table, queries: pa.Table, k: int) -> pa.Table:
@@ -151,7 +206,7 @@ def semantic_hits(
 
 def assign_clusters(space: LatentSpace, n_clusters: int, seed: int = 1) -> DataFrame:
     """`(doc_id, cluster_id)` by k-means, for all documents with a non-zero vector."""
-    points, n_points = space.project(space.units, "doc_id")
+    points, n_points = space.documents()
     if not n_points:
         return points.selectExpr("doc_id", "0 AS cluster_id")
     points = points.select("doc_id", array_to_vector(F.col("point")).alias("features"))

@@ -1,71 +1,90 @@
 """Themes that run through a corpus, by latent Dirichlet allocation.
 
-Inference is collapsed variational Bayes of order zero (Asuncion and others, 2009). Its whole state
-is a table that divides each posting among the topics, so every term and every document takes part
-in every update, and only one total per topic leaves the executors.
+Inference is collapsed variational Bayes of order zero (Asuncion and others, 2009). It divides each
+posting among the topics, so every term and every document takes part in every update. Those shares
+are many times the size of the corpus and are never stored: a shard of documents works them out
+again from the term counts of the earlier updates, and only counts leave its task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from inkweave.functions.literals import double_literal
 from inkweave.operators.search.index import SearchIndex
 from inkweave.operators.search.latent import LatentSpace, assign_clusters
+from inkweave.operators.search.shards import Shard, Shards, as_points, summed_points
 from inkweave.plans.joins import lookup
 from inkweave.plans.ranking import by_score, top_k
 from inkweave.plans.staging import Relay
+from inkweave.plans.tiles import Parts, map_parts, numbered_parts
 
 # The Dirichlet priors of a document's topics and of a topic's terms.
 TOPIC_PRIOR, TERM_PRIOR = 0.1, 0.01
 # How much of a document belongs to the topic of its cluster at the start.
 HEAD_START = 0.8
+POSTINGS_AT_ONCE = 8192
 
+# The term counts that each shard was sent for an update, and the smoothed size of each topic.
+Update = tuple[Parts, np.ndarray]
 
-def _sums(postings: DataFrame, key: str, n_topics: int) -> DataFrame:
-    """`(key, <key>_counts)`: how many of the key's occurrences each topic has."""
-    sums = ", ".join(f"sum(tf * shares[{topic}])" for topic in range(n_topics))
-    return postings.groupBy(key).agg(F.expr(f"array({sums}) AS {key}_counts"))
 
+def _sums(shard: Shard, shares: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """How many of each key's occurrences each topic has."""
+    tf = shard.values["tf"].to_numpy().astype(np.float64)
+    return np.stack([np.bincount(keys, tf * topic) for topic in shares])
 
-def _update(postings: DataFrame, topic_sizes: Sequence[float]) -> DataFrame:
-    """Divide each posting anew, by all other occurrences in its document and of its term."""
-    topics = range(len(topic_sizes))
-    odds = (
-        f"(doc_id_counts[{topic}] - shares[{topic}] + {TOPIC_PRIOR}D)"
-        f" * (term_counts[{topic}] - shares[{topic}] + {TERM_PRIOR}D)"
-        f" / {double_literal(size)} AS odds_{topic}"
-        for topic, size in enumerate(topic_sizes)
-    )
-    rows = lookup(postings, _sums(postings, "term", len(topics)), "term")
-    shares = ", ".join(f"odds_{topic} / total" for topic in topics)
-    return (
-        rows.join(_sums(postings, "doc_id", len(topics)), "doc_id")
-        .selectExpr("doc_id", "term", "tf", *odds)
-        .selectExpr("*", " + ".join(f"odds_{topic}" for topic in topics) + " AS total")
-        .selectExpr("doc_id", "term", "tf", f"CAST(array({shares}) AS array<float>) AS shares")
-    )
 
+def _first_shares(shard: Shard, n_topics: int) -> np.ndarray:
+    # The last column serves the documents that are in no cluster.
+    in_cluster = np.c_[np.eye(n_topics), np.full(n_topics, 1 / n_topics)]
+    shares = (HEAD_START * in_cluster + (1 - HEAD_START) / n_topics).astype(np.float32)
+    return shares.take(shard.values["cluster_id"].fill_null(n_topics).to_numpy(), axis=1)
 
-def _counts(postings: DataFrame, key: str, n_topics: int) -> DataFrame:
+
+def _update(shard: Shard, shares: np.ndarray, by_term: np.ndarray, topic_sizes: np.ndarray) -> None:
+    """Divide each posting anew, by all other occurrences in its document and of its term."""
+    by_document = _sums(shard, shares, shard.docs)
+    for first in range(0, len(shard.docs), POSTINGS_AT_ONCE):
+        some = slice(first, first + POSTINGS_AT_ONCE)
+        odds = by_document.take(shard.docs[some], axis=1) - shares[:, some] + TOPIC_PRIOR
+        odds *= by_term.take(shard.terms[some], axis=1) - shares[:, some] + TERM_PRIOR
+        odds /= topic_sizes[:, None]
+        shares[:, some] = odds / odds.sum(axis=0)
+
+
+def _shard_counts(
+    postings: Parts, updates: Sequence[Update], n_topics: int, key: str, number: int
+) -> Iterator[pa.Table]:
+    """`(key, point)`: one shard's occurrences in each topic after `updates`, by term or doc_id."""
+    if rows := postings.read(number):
+        shard = Shard(rows)
+        shares = _first_shares(shard, n_topics)
+        for term_counts, topic_sizes in updates:
+            _update(shard, shares, shard.term_vectors(term_counts.read(number)), topic_sizes)
+        keys, names = (shard.terms, shard.words) if key == "term" else (shard.docs, shard.doc_ids)
+        yield pa.table({key: names, "point": as_points(_sums(shard, shares, keys))})
+
+
+def _counts(points: DataFrame, key: str) -> DataFrame:
     """`(key, topic_id, n, share)`: each topic's occurrences, and their share of the key's."""
-    total = f"aggregate({key}_counts, 0D, (total, n) -> total + n) AS total"
     return (
-        _sums(postings, key, n_topics)
-        .selectExpr("*", total)
-        .selectExpr(key, "total", f"posexplode({key}_counts) AS (topic_id, n)")
+        points.selectExpr("*", "aggregate(point, 0D, (total, n) -> total + n) AS total")
+        .selectExpr(key, "total", "posexplode(point) AS (topic_id, n)")
         .selectExpr(key, "topic_id", "n", "n / total AS share")
     )
 
 
-def _leading_words(postings: DataFrame, n_topics: int, n_words: int) -> DataFrame:
+def _leading_words(terms: DataFrame, n_words: int) -> DataFrame:
     """Name each topic by the words that are both frequent in it and its own."""
     order = [by_score("n * share * share"), "term"]
     return (
-        top_k(_counts(postings, "term", n_topics), ["topic_id"], order, n_words)
+        top_k(_counts(terms, "term"), ["topic_id"], order, n_words)
         .groupBy("topic_id")
         .agg(F.expr("array_join(sort_array(collect_list(struct(rank, term))).term, ' ') AS words"))
     )
@@ -84,18 +103,24 @@ def topic_mixtures(
     in a latent space, which saves the many updates that a random start needs to find any theme.
     """
     space = LatentSpace.fit(index, dimensions=2 * n_topics, passes=1, seed=seed)
-    in_cluster = f"coalesce(double(topic = cluster_id), 1 / {n_topics})"
-    share = f"float({HEAD_START}D * {in_cluster} + (1 - {HEAD_START}D) / {n_topics})"
-    start = f"transform(sequence(0, {n_topics - 1}), topic -> {share}) AS shares"
     clustered = lookup(index.postings, assign_clusters(space, n_topics, seed), "doc_id", "left")
-    sums = ", ".join(f"coalesce(sum(tf * shares[{topic}]), 0)" for topic in range(n_topics))
-    smoothing, relay = TERM_PRIOR * max(1, index.terms.count()), Relay()
-    postings, totals = relay.advance(
-        clustered.selectExpr("doc_id", "term", "tf", start), sizes=f"array({sums})"
-    )
-    for _ in range(updates):
-        updated = _update(postings, [size + smoothing for size in totals["sizes"]])
-        postings, totals = relay.advance(updated, sizes=f"array({sums})")
-    names = F.broadcast(_leading_words(postings, n_topics, n_leading_words))
-    mixtures = _counts(postings, "doc_id", n_topics).join(names, "topic_id")
+    shards = Shards.of(clustered, index.postings.count())
+    smoothing, relay, history = TERM_PRIOR * max(1, index.terms.count()), Relay(), []
+    sums = ", ".join(f"coalesce(sum(point[{topic}]), 0)" for topic in range(n_topics))
+
+    def counts_by(key: str) -> DataFrame:
+        count = partial(_shard_counts, shards.parts, tuple(history), n_topics, key)
+        schema = f"{key} {dict(clustered.dtypes)[key]}, point array<double>"
+        return map_parts(clustered.sparkSession, shards.parts.n, count, schema)
+
+    while True:
+        terms, totals = relay.advance(
+            summed_points(counts_by("term"), "term", n_topics), sizes=f"array({sums})"
+        )
+        if len(history) >= updates:
+            break
+        term_counts = numbered_parts(shards.deal(terms), "shard", shards.parts.n)
+        history.append((term_counts, np.array(totals["sizes"]) + smoothing))
+    names = F.broadcast(_leading_words(terms, n_leading_words))
+    mixtures = _counts(counts_by("doc_id"), "doc_id").join(names, "topic_id")
     return mixtures.selectExpr("doc_id", "topic_id", "share", "words AS leading_words")

@@ -105,3 +105,11 @@ def map_parts(
                 yield from rows.to_batches()
 
     return spark.range(0, n, 1, n).mapInArrow(per_task, schema)
+
+
+def by_part(
+    rows: DataFrame, number: str, n: int, answer: Callable[[int, pa.Table], pa.Table], schema: str
+) -> DataFrame:
+    """Call `answer` with each value of the column `number`, which is below `n`, and its rows."""
+    groups = rows.repartitionById(n, number).groupBy(number)
+    return groups.applyInArrow(lambda key, group: answer(key[0].as_py(), group), schema)
