@@ -4,34 +4,63 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from inkweave.operators.graph.blocks import Block, Blocks
 from inkweave.operators.graph.chains import chain_ends
 from inkweave.operators.graph.network import Network
+from inkweave.plans.arrays import positions, sums_onward
 from inkweave.plans.joins import lookup
 from inkweave.plans.staging import Relay
 
 STEPS_PER_STAGE = 3
 SHARD_LINKS = 100_000
+# The high bits of a product with this odd number scatter vertex numbers evenly.
+HASH_FACTOR = 0x2545F4914F6CDD1D
 
 
-def _h_index_step(network: Network, bounds: DataFrame) -> DataFrame:
+def _heard(block: Block, own: np.ndarray, theirs: np.ndarray) -> pa.Table:
+    """`(vertex, bound, n, before, n_links)`: `n` neighbours on a page uphold `bound`.
+
+    A page that holds a member's whole list gives only the highest bound that enough of them uphold.
+    """
+    is_link, width = block.targets != block.vertices[block.rows], own.max() + 1
+    upheld = np.minimum(theirs, own[block.rows]) * is_link
+    cells, n = np.unique(block.rows * width + upheld, return_counts=True)
+    rows, bounds = np.divmod(cells, width)
+    best, is_whole = np.zeros_like(own), block.sizes > block.degrees
+    at_least = sums_onward(n, np.bincount(rows)).astype(np.int64)
+    np.maximum.at(best, rows, np.minimum(bounds, at_least))
+    is_open = ~is_whole[rows]
+    rows = np.r_[np.flatnonzero(is_whole), rows[is_open]]
+    return pa.table(
+        {
+            "vertex": block.vertices[rows],
+            "bound": np.r_[best[is_whole], bounds[is_open]],
+            "n": np.r_[best[is_whole], n[is_open]],
+            "before": own[rows],
+            "n_links": block.degrees[rows],
+        }
+    )
+
+
+def _h_index_step(blocks: Blocks, bounds: DataFrame) -> DataFrame:
     """Lower each bound to the greatest `h` such that `h` neighbours have a bound of at least `h`.
 
-    Bounds are counted by value first, so a hub's window holds one row per distinct value.
+    Bounds are counted by value first, so a hub's window holds one row per page and distinct value.
     """
-    messages = network.send(bounds, "bound", "target = vertex AS own")
+    schema = "vertex bigint, bound bigint, n bigint, before bigint, n_links bigint"
     return (
-        network.group_by_receiver(messages, "bound")
-        .agg(F.expr("count_if(NOT own) AS n"), F.expr("bool_or(own) AS own"))
+        blocks.gather(bounds, "bound", _heard, schema)
         .selectExpr("*", "sum(n) OVER (PARTITION BY vertex ORDER BY bound DESC) AS at_least")
         .groupBy("vertex")
         .agg(
             F.expr("max(least(bound, at_least)) AS bound"),
-            F.expr("max(if(own, bound, 0)) AS before"),
-            F.expr("sum(n) AS n_links"),
+            F.expr("max(before) AS before"),
+            F.expr("max(n_links) AS n_links"),
         )
     )
 
@@ -58,10 +87,13 @@ def _unsupported(level: pa.Table) -> pa.Table:
     return pa.table({"vertex": pa.array(fallen, pa.int64()), "bound": lowered})
 
 
-def _support(network: Network, bounds: DataFrame, shard_links: int) -> DataFrame:
+def _support(
+    network: Network, bounds: DataFrame, shard_links: int, blocks: Blocks | None = None
+) -> DataFrame:
     """`(bound, shard, vertex, supporter, n)` for the members of each level that has lost some.
 
-    A hub has a row only for those of its supporters that share its level and shard.
+    A hub has a row only for those of its supporters that share its level and shard. The levels
+    are collected; they number at most about the square root of the links.
     """
     weakened = (
         bounds.selectExpr("*", "explode(sequence(bound, least(before, bound + 1))) AS level")
@@ -69,22 +101,34 @@ def _support(network: Network, bounds: DataFrame, shard_links: int) -> DataFrame
         .agg(F.expr("sum(n_links) AS n_links"), F.expr("bool_or(level > bound) AS weakened"))
         .where("weakened")
         .selectExpr("level AS bound", f"n_links DIV {int(shard_links)} + 1 AS n_shards")
+        .toArrow()
     )
-    enquiries = network.send(
-        lookup(bounds, weakened, "bound"),
-        "vertex AS member",
-        "bound",
-        "n_shards",
-        "pmod(xxhash64(vertex), n_shards) AS shard",
-    )
-    is_near = "strength = bound AND pmod(xxhash64(vertex), n_shards) = shard"
-    return (
-        lookup(enquiries, bounds.selectExpr("vertex", "bound AS strength"), "vertex")
-        .where("strength >= bound")
-        .selectExpr("bound", "shard", "member AS vertex", f"if({is_near}, vertex, NULL) supporter")
-        .groupBy("bound", "shard", "vertex", "supporter")
-        .agg(F.expr("count(*) AS n"))
-    )
+
+    def support(block: Block, own: np.ndarray, theirs: np.ndarray) -> pa.Table:
+        levels = positions(pa.array(own), weakened["bound"])
+        links = np.flatnonzero((levels[block.rows] >= 0) & (theirs >= own[block.rows]))
+        rows, supporters = block.rows[links], block.targets[links]
+
+        def shard_of(vertices: np.ndarray, rows: np.ndarray) -> np.ndarray:
+            return (vertices * HASH_FACTOR >> 32) % weakened["n_shards"].to_numpy()[levels[rows]]
+
+        is_near = shard_of(supporters, rows) == shard_of(block.vertices[rows], rows)
+        is_near &= theirs[links] == own[rows]
+        far, n_far = np.unique(rows[~is_near], return_counts=True)
+        rows = np.r_[far, rows[is_near]]
+        is_far = np.arange(len(rows)) < len(far)
+        return pa.table(
+            {
+                "bound": own[rows],
+                "shard": shard_of(block.vertices[rows], rows),
+                "vertex": block.vertices[rows],
+                "supporter": pa.array(np.r_[far, supporters[is_near]], mask=is_far),
+                "n": np.r_[n_far, np.ones(is_near.sum(), np.int64)],
+            }
+        )
+
+    schema = "bound bigint, shard bigint, vertex bigint, supporter bigint, n bigint"
+    return (blocks or Blocks.of(network)).gather(bounds, "bound", support, schema)
 
 
 def core_numbers(network: Network, shard_links: int = SHARD_LINKS) -> DataFrame:
@@ -96,10 +140,11 @@ def core_numbers(network: Network, shard_links: int = SHARD_LINKS) -> DataFrame:
     ends, and every level follows its cascades within shards of about `shard_links` links.
     """
     chains = chain_ends(network).selectExpr("vertex AS member", "end AS vertex")
+    blocks = Blocks.of(network)
     relay, bounds = Relay(), network.members.selectExpr("vertex", "degree AS bound")
     while True:
         for _ in range(STEPS_PER_STAGE):
-            bounds = _h_index_step(network, bounds)
+            bounds = _h_index_step(blocks, bounds)
         bounds, totals = relay.advance(bounds, n_changed="count_if(bound != before)")
         if not totals["n_changed"]:
             return network.members.join(bounds, "vertex").selectExpr(
@@ -107,6 +152,6 @@ def core_numbers(network: Network, shard_links: int = SHARD_LINKS) -> DataFrame:
             )
         loose = lookup(chains, bounds.where("bound < 2"), "vertex").select("member", "bound")
         known = bounds.select("vertex", "bound").union(loose)
-        shards = _support(network, bounds, shard_links).groupBy("bound", "shard")
+        shards = _support(network, bounds, shard_links, blocks).groupBy("bound", "shard")
         known = known.union(shards.applyInArrow(_unsupported, "vertex bigint, bound bigint"))
         bounds = known.groupBy("vertex").agg(F.expr("min(bound) AS bound"))
