@@ -18,7 +18,12 @@ from inkweave.functions.spans import span_text, spans_of
 from inkweave.functions.text import SENTENCE_GAP, TOKEN, matches_of, tokens_of
 from inkweave.operators.books.text import BLOCK_LINES, blocks_in_context
 from inkweave.operators.classify.bayes import NaiveBayes
-from inkweave.operators.classify.tagging import FEATURE_ALPHA, SENTENCE_BREAK, token_features
+from inkweave.operators.classify.tagging import (
+    FEATURE_ALPHA,
+    FEATURES,
+    SENTENCE_BREAK,
+    token_features,
+)
 from inkweave.plans.joins import lookup
 from inkweave.plans.parallelism import together
 from inkweave.plans.staging import stage
@@ -120,7 +125,8 @@ class Chunker:
 
     def _roles(self, sentences: DataFrame, *columns: str) -> DataFrame:
         tokens = token_features(sentences, *columns, "bigint(pos) AS pos", "token")
-        roles = self.tagger.predict(tokens, ties="first").drop("scores", "prediction")
+        roles = self.tagger.predict(tokens, ties="first", width=len(FEATURES))
+        roles = roles.drop("scores", "prediction")
         return roles.withColumnRenamed("predicted_category", "predicted")
 
     def mark_tokens(self, sentences: DataFrame, keys: Sequence[str], *columns: str) -> DataFrame:

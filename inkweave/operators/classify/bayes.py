@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from inkweave.functions.literals import double_literal, text_array
-from inkweave.plans.joins import vocabulary_lookup
+from inkweave.plans.joins import frequent_terms, lookup, vocabulary_lookup
 from inkweave.plans.staging import stage_with_totals
 from inkweave.sources.store import Changes, TableStore
 from inkweave.sources.tables import small_table
@@ -62,6 +62,38 @@ def best_label(scores: str, ties: Literal["first", "last"]) -> str:
     return f"int(size({scores}) - array_position(reverse({rounded}), array_max({rounded})))"
 
 
+def _sums_in_place(texts: DataFrame, logs: DataFrame, n_terms: int, width: int) -> DataFrame:
+    """Replace the `width` `terms` of each text by their sums over `logs (term, share, ...)`.
+
+    Each place of the array is looked up among the broadcast frequent terms, so a text stays one
+    row. Only texts with other terms are shuffled, with those terms alone.
+    """
+    keys, names = [column for column in texts.columns if column != "terms"], logs.columns[2:]
+    frequent, size = stage_with_totals(
+        frequent_terms(logs, "share", n_terms).drop("share"), n="count(*)"
+    )
+    places = range(width)
+    rows = texts.selectExpr(*keys, *(f"terms[{place}] AS _term_{place}" for place in places))
+    for place in places:
+        found = frequent.toDF(f"_found_{place}", *(f"_{name}_{place}" for name in names))
+        rows = rows.join(F.broadcast(found), F.expr(f"_term_{place} = _found_{place}"), "left")
+    sums = [" + ".join(f"nvl(_{n}_{place}, 0)" for place in places) + f" AS {n}" for n in names]
+    if size["n"] == n_terms:
+        return rows.selectExpr(*keys, *sums)
+    is_done = " AND ".join(f"_found_{place} IS NOT NULL" for place in places)
+    missed = ", ".join(f"if(_found_{place} IS NULL, _term_{place}, NULL)" for place in places)
+    others = rows.where(f"NOT ({is_done})").selectExpr(
+        *keys, *sums, f"explode_outer(array_compact(array({missed}))) AS term"
+    )
+    rare = logs.drop("share").toDF("term", *(f"_{name}" for name in names))
+    completed = (
+        lookup(others, rare, "term", "left")
+        .groupBy(*keys)
+        .agg(*(F.expr(f"min({name}) + nvl(sum(_{name}), 0) AS {name}") for name in names))
+    )
+    return rows.where(is_done).selectExpr(*keys, *sums).union(completed)
+
+
 @dataclass(frozen=True)
 class NaiveBayes:
     """`counts (term, n)` with one entry of `n` per class, and the totals of each class.
@@ -180,11 +212,12 @@ class NaiveBayes:
             .where("prior > 0")
         )
 
-    def score(self, texts: DataFrame) -> DataFrame:
+    def score(self, texts: DataFrame, width: int | None = None) -> DataFrame:
         """Replace the array `terms` by `scores`, one per class and null for an untrained one.
 
         The other columns must identify a row. Unknown terms are ignored, so a text without known
-        terms scores the logarithms of the priors.
+        terms scores the logarithms of the priors. If all texts have the same small number of terms,
+        giving it as `width` spares most of them any shuffle.
         """
         keys = [column for column in texts.columns if column != "terms"]
         logs = self.counts.selectExpr(
@@ -192,12 +225,17 @@ class NaiveBayes:
             f"aggregate(n, 0D, (total, count) -> total + count) / {sum(self.n_tokens)}D AS share",
             *(f"ln({self.likelihood(label)}) AS log_{label}" for label in self.trained_labels),
         )
+        in_place = bool(width and self.trained_labels and self.n_terms)
+        total = "log_{}" if in_place else "coalesce(sum(log_{}), 0)"
         scores = [
-            f"{double_literal(math.log(self.prior(label)))} + coalesce(sum(log_{label}), 0)"
+            f"{double_literal(math.log(self.prior(label)))} + {total.format(label)}"
             if self.n_docs[label] > 0
             else double_literal(None)
             for label in self.labels
         ]
+        if in_place:
+            sums = _sums_in_place(texts, logs, self.n_terms, width)
+            return sums.selectExpr(*keys, f"{_array(scores)} AS scores")
         occurrences = texts.selectExpr(*keys, "explode_outer(terms) AS term")
         return (
             vocabulary_lookup(occurrences, logs, "share", self.n_terms, "left")
@@ -205,11 +243,13 @@ class NaiveBayes:
             .agg(F.expr(f"{_array(scores)} AS scores"))
         )
 
-    def predict(self, texts: DataFrame, ties: Literal["first", "last"] = "last") -> DataFrame:
+    def predict(
+        self, texts: DataFrame, ties: Literal["first", "last"] = "last", width: int | None = None
+    ) -> DataFrame:
         """`score`, plus the best label as `prediction` and its name as `predicted_category`."""
         category = f"get({text_array(self.categories)}, prediction)"
         return (
-            self.score(texts)
+            self.score(texts, width)
             .selectExpr("*", f"{best_label('scores', ties)} AS prediction")
             .selectExpr("*", f"{category} AS predicted_category")
         )

@@ -44,6 +44,13 @@ def lookup(
     )
 
 
+def frequent_terms(table: DataFrame, share: str, n_terms: int) -> DataFrame:
+    """As many of the `n_terms` rows as may be broadcast; the SQL `share` sums to 1 over `table`."""
+    max_rows = MAX_BROADCAST_CELLS // len(table.columns)
+    short = table.where(f"length(term) <= {MAX_BROADCAST_TERM_LENGTH}")
+    return short if n_terms <= max_rows else short.where(f"({share}) * {max_rows} >= 1")
+
+
 def vocabulary_lookup(
     facts: DataFrame, table: DataFrame, share: str, n_terms: int, how: str = "inner"
 ) -> DataFrame:
@@ -53,11 +60,9 @@ def vocabulary_lookup(
     only the occurrences of rare ones are shuffled. That also leaves no hot key. At most `n` terms
     can have a share of `1 / n`, which bounds the broadcast. `facts` is then read twice.
     """
-    max_rows = MAX_BROADCAST_CELLS // len(table.columns)
-    if n_terms <= max_rows:
+    if n_terms <= MAX_BROADCAST_CELLS // len(table.columns):
         return lookup(facts, table, "term", how)
-    is_frequent = f"({share}) * {max_rows} >= 1 AND length(term) <= {MAX_BROADCAST_TERM_LENGTH}"
-    frequent = F.broadcast(table.where(is_frequent))
+    frequent = F.broadcast(frequent_terms(table, share, n_terms))
     rare = lookup(facts.join(frequent, "term", "anti"), table, "term", how)
     return rare.unionByName(facts.join(frequent, "term"))
 
