@@ -216,6 +216,11 @@ def _best_first(measures: dict[str, Measure]) -> Order:
     return [by_score("score") if "score" in measures else F.desc("mutual"), "candidate_id"]
 
 
+def _best_candidates(scored: DataFrame, measures: dict[str, Measure], k: int) -> DataFrame:
+    candidates = scored.select("user_id", "candidate_id", *measures)
+    return top_k(candidates, ["user_id"], _best_first(measures), k)
+
+
 def as_lists(recommendations: DataFrame) -> DataFrame:
     """`(user_id, candidate_ids)`: each user's few recommendations as one array, best first."""
     in_order = "sort_array(collect_list(struct(rank, candidate_id))).candidate_id"
@@ -254,14 +259,20 @@ def recommend_all(
         asking = _translated(users, members.select("name", "number"), "user_id")
         askers = lookup(pages, asking, "user_id", "semi")
 
-    if through["hubs"] <= MAX_DIRECT_HUB_PATHS:
+    def counted_directly(askers: DataFrame, n_paths: int) -> DataFrame:
         parcels = _parcels(askers.withColumn("circle", F.lit(0)), offers, "friends")
-        scored = _open_parcels(parcels, measures, through["others"] + through["hubs"])
+        return _best_candidates(_open_parcels(parcels, measures, n_paths), measures, k)
+
+    if through["hubs"] <= MAX_DIRECT_HUB_PATHS:
+        best = counted_directly(askers, through["others"] + through["hubs"])
     else:
         hubs = stage(members.where("n_pages > 1").selectExpr("number AS user_id", "n_friends"))
         circles = stage(_circles(pages.selectExpr("user_id", "explode(friends) friend_id"), hubs))
         tallies = _tallies(circles, offers, measures)
         askers = lookup(askers, circles, "user_id", "left")
+        # Outside a circle there is no tally to look up, so only the best candidates leave a task.
+        best = counted_directly(askers.where("circle IS NULL"), through["others"])
+        askers = askers.where("circle IS NOT NULL")
         parcels = _parcels(askers, offers, "coalesce(array_except(friends, hubs), friends)")
         parcels = parcels.union(_heads(askers, tallies, k, page_size))
         scored = lookup(
@@ -270,8 +281,8 @@ def recommend_all(
             ["circle", "candidate_id"],
             "left",
         ).withColumns({name: F.expr(measure.with_tally) for name, measure in measures.items()})
+        best = best.union(_best_candidates(scored, measures, k))
 
-    best = top_k(scored, ["user_id"], _best_first(measures), k)
     names = members.select("number", "name")
     if not weighted:
         return _translated(best.select(*COLUMNS), names, "user_id", "candidate_id")

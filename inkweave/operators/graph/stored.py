@@ -87,7 +87,7 @@ def refresh_recommendations(store: TableStore, events: DataFrame) -> None:
         pending = stage(pending_events(store, events))
         flips = pending.where("live != was_live")
         kept = store.read("links").where("live").join(flips, LINK_KEY, "anti")
-        links = kept.select(*LINK_KEY).union(flips.where("live").select(*LINK_KEY))
+        links = stage(kept.select(*LINK_KEY).union(flips.where("live").select(*LINK_KEY)))
         changed = flips.select("user_id").distinct()
         watchers = lookup(links, changed.toDF("friend_id"), "friend_id", "semi")
         affected = stage(watchers.select("user_id").union(changed).distinct())

@@ -17,12 +17,15 @@ def _as_list(keys: str | Sequence[str]) -> list[str]:
 
 
 def _route(facts: DataFrame, table: DataFrame, keys: list[str]) -> Column:
-    """A hash of `keys` that is equal on both sides whenever the keys are, whatever their types."""
+    """A hash of `keys` that is equal on both sides whenever the keys are, whatever their types.
+
+    It has one bit, since a whole hash would be the largest part of a narrow row once compressed.
+    """
     ours, theirs = dict(facts.dtypes), dict(table.dtypes)
     if all(key in ours and ours[key] == theirs.get(key) for key in keys):
-        return F.expr(f"xxhash64({', '.join(keys)})")
+        return F.expr(f"xxhash64({', '.join(keys)}) & 1")
     common = facts.select(*keys).union(table.select(*keys)).schema
-    return F.xxhash64(*(F.col(field.name).cast(field.dataType) for field in common))
+    return F.xxhash64(*(F.col(field.name).cast(field.dataType) for field in common)).bitwiseAND(1)
 
 
 def lookup(
