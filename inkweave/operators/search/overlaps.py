@@ -8,7 +8,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 
-from inkweave.operators.search.max_score import TIE_MARGIN
+from inkweave.operators.search.max_score import TIE_MARGIN, Leaders
 from inkweave.plans.arrays import coded, flattened, lengths, positions, ranges, sums_onward
 
 PRODUCTS_AT_ONCE = 250_000
@@ -33,6 +33,10 @@ class Vectors:
         """The length of its vector from each entry on."""
         return np.sqrt(sums_onward(self.units * self.units, self.sizes))
 
+    def postings(self, *names: str) -> pa.Table:
+        """One row per entry: the id, the term and the unit under the given `names`."""
+        return pa.table([self.ids.take(self.rows), self.terms, self.units], list(names))
+
 
 class Block(Vectors):
     """Vectors that are indexed once, to be compared with many others."""
@@ -106,3 +110,41 @@ class Block(Vectors):
                 close = scores >= threshold - TIE_MARGIN
                 ids = self.ids.take(own[close]), others.ids.take(theirs[close])
                 yield pa.table([*ids, scores[close]], ["doc_a", "doc_b", "score"])
+
+    def _shortlist(self, champions: Iterable[Vectors], depth: int) -> pa.Table | None:
+        """For each row, the `depth` other documents that score best on their champion entries."""
+        listed, best = np.argsort(self.codes), Leaders(len(self.ids), depth)
+        # The spare last place serves the code -1 of an unknown term.
+        sizes = np.bincount(self.codes, minlength=len(self.vocabulary) + 1)
+        firsts, waiting = sizes.cumsum() - sizes, []
+
+        def settle() -> None:
+            own, ids, sums = zip(*waiting, strict=True)
+            best.offer(np.concatenate(own), pa.concat_arrays(ids), np.concatenate(sums))
+            waiting.clear()
+
+        for others in champions:
+            codes = positions(pa.array(others.terms), self.vocabulary)
+            as_own = positions(others.ids, self.ids)
+            for own, theirs, sums in self._overlaps(listed, others, firsts[codes], sizes[codes]):
+                if (good := (sums >= best.floors[own]) & (own != as_own[theirs])).any():
+                    waiting.append((own[good], others.ids.take(theirs[good]), sums[good]))
+                    if sum(len(some[0]) for some in waiting) > len(self.ids) * depth:
+                        settle()
+        if waiting:
+            settle()
+        return best.rows
+
+    def neighbours(
+        self, champions: Iterable[Vectors], shards: Iterable[Vectors], depth: int, k: int
+    ) -> Iterator[pa.Table]:
+        """`(query_id, doc_id, score)`: the `k` best true cosines within each row's shortlist."""
+        if not (shortlist := self._shortlist(champions, depth)):
+            return
+        own, scores = shortlist["query"].to_numpy(), np.zeros(len(shortlist))
+        for others in shards:
+            theirs = positions(shortlist["doc_id"], others.ids)
+            scores[theirs >= 0] = self._cosines(own[theirs >= 0], others, theirs[theirs >= 0])
+        best = Leaders(len(self.ids), k)
+        best.offer(own, shortlist["doc_id"], scores)
+        yield best.rows.set_column(0, "query_id", self.ids.take(best.rows["query"]))

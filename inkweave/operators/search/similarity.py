@@ -13,17 +13,17 @@ from pyspark.sql import functions as F
 
 from inkweave.functions.literals import double_literal
 from inkweave.operators.search.index import SIZE_TOTALS, WEIGHT, SearchIndex
+from inkweave.operators.search.max_score import best_in_shards
 from inkweave.operators.search.overlaps import Block, Vectors
 from inkweave.operators.search.ranking import QueryBatch, cosine_hits
 from inkweave.plans.joins import lookup, sharded_join, vocabulary_lookup
-from inkweave.plans.parallelism import spread, tasks_for
+from inkweave.plans.parallelism import spread
 from inkweave.plans.ranking import by_score, top_k
 from inkweave.plans.staging import stage, stage_with_totals
 from inkweave.plans.tiles import Parts, dealt, map_parts, numbered_parts, parts_for
 
 # The part of the threshold that a pair's rare shared terms must supply before it is scored.
 RARE_TERM_SHARE = 0.2
-POSTINGS_PER_TASK = 200_000
 TILE_ENTRIES = 2_000_000
 VECTOR_TOTALS = {"docs": "count(*)", "entries": "coalesce(sum(size(entries)), 0)"}
 
@@ -156,37 +156,48 @@ def _best_neighbours(pairs: DataFrame, k: int) -> DataFrame:
     return top_k(pairs.where("doc_a != doc_b"), ["doc_a"], [by_score("score"), "doc_b"], k)
 
 
-def _exact_cosines(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
-    """`(doc_a, doc_b, score)` from the whole vectors of the given pairs."""
-    units = "map_from_arrays(entries.term, transform(entries, entry -> entry.weight / norm))"
-    pairs = pairs.select("doc_a", "doc_b")
-    for side in "ab":
-        vector = vectors.selectExpr(f"doc_id AS doc_{side}", f"{units} AS units_{side}")
-        pairs = lookup(pairs, vector, f"doc_{side}")
-    return pairs.selectExpr(
-        "doc_a",
-        "doc_b",
-        """aggregate(
-            map_values(map_zip_with(units_a, units_b, (term, a, b) -> coalesce(a * b, 0))),
-            0D,
-            (total, product) -> total + product) AS score""",
+def _champions(vectors: DataFrame, depth: int) -> Parts:
+    """Stage the `depth` strongest postings of each term, as `(doc_id, terms, units)`."""
+    units = (
+        spread(vectors, "doc_id")
+        .selectExpr("doc_id", "norm", "inline(entries)")
+        .selectExpr("doc_id", "term", "weight / norm AS unit")
     )
+    champions, size = stage_with_totals(
+        top_k(units, ["term"], [F.desc("unit"), "doc_id"], depth)
+        .groupBy("doc_id")
+        .agg(F.expr("collect_list(struct(term, unit)) AS entries")),
+        **VECTOR_TOTALS,
+    )
+    lists = champions.selectExpr("doc_id", "entries.term AS terms", "entries.unit AS units")
+    return _in_parts(lists, size["entries"])
 
 
-def _shortlist(units: DataFrame, champions: DataFrame, depth: int, n_tasks: int) -> DataFrame:
-    """For each document, the `depth` others that score best on the `champions` of its terms."""
-    lists = champions.groupBy("term").agg(
-        F.expr("collect_list(struct(doc_id AS doc_b, unit AS unit_b)) AS champions")
-    )
-    estimates = (
-        lookup(units, lists, "term")
-        .selectExpr("doc_id AS doc_a", "unit", "champions")
-        .repartition(n_tasks, "doc_a")
-        .selectExpr("doc_a", "unit", "inline(champions)")
-        .groupBy("doc_a", "doc_b")
-        .agg(F.expr("sum(unit * unit_b) AS score"))
-    )
-    return _best_neighbours(estimates, depth)
+def _neighbours(
+    vectors: DataFrame,
+    asking: Parts,
+    everyone: Parts,
+    k: int,
+    champions: Parts | None = None,
+    depth: int = 0,
+) -> DataFrame:
+    """`(doc_a, doc_b, score, rank)`: the best `k` of `everyone` for each of those `asking`.
+
+    Both are parts of `vectors`. With `champions`, only the `depth` documents that score best on
+    those postings are compared in full; without, the search is exact.
+    """
+
+    def search(number: int) -> Iterable[pa.Table]:
+        if not (rows := asking.read(number)):
+            return []
+        if champions:
+            return Block(rows).neighbours(_read(champions), _read(everyone), depth, k)
+        shards = (shard.postings("doc_id", "term", "unit") for shard in _read(everyone))
+        return best_in_shards(shards, Vectors(rows).postings("query_id", "term", "share"), k + 1)
+
+    schema = "query_id {0}, doc_id {0}, score double".format(dict(vectors.dtypes)["doc_id"])
+    pairs = map_parts(vectors.sparkSession, asking.n, search, schema)
+    return _best_neighbours(pairs.toDF("doc_a", "doc_b", "score"), k)
 
 
 def exact_neighbours(index: SearchIndex, chosen: str, k: int = 10) -> DataFrame:
@@ -221,27 +232,25 @@ def nearest_neighbours(
     `n_exact` random documents are also searched exactly. Until those prove the quality, both the
     postings and the exact searches double, if need be until every document is searched exactly.
     """
-    spark = index.postings.sparkSession
-    vectors, size = stage_with_totals(
-        _weight_vectors(index).drop("digest"), docs="count(*)", postings="sum(size(entries))"
-    )
+    vectors, size = stage_with_totals(_weight_vectors(index).drop("digest"), **VECTOR_TOTALS)
     index = replace(index, stored_norms=vectors.select("doc_id", "norm"))
-    units = (
-        spread(vectors, "doc_id")
-        .selectExpr("doc_id", "norm", "inline(entries)")
-        .selectExpr("doc_id", "term", "weight / norm AS unit")
-    )
+    everyone = None
     for attempt in itertools.count():
         depth, n_audited = (k + 2) << attempt, n_exact << attempt
         if n_audited >= size["docs"]:
             return exact_neighbours(index, "true", k)
-        champions = top_k(units, ["term"], [F.desc("unit"), "doc_id"], depth)
-        n_tasks = tasks_for(spark, size["postings"] * depth // k, POSTINGS_PER_TASK)
-        cosines = _exact_cosines(_shortlist(units, champions, depth, n_tasks), vectors)
-        found = stage(_best_neighbours(cosines, k))
-        is_audited = f"pmod(xxhash64({{}}), {size['docs']}) < {n_audited}".format
-        exact = stage(exact_neighbours(index, is_audited("doc_id"), k))
+        everyone = everyone or _unit_parts(vectors, size["entries"])
+        champions = _champions(vectors, depth)
+        # A task holds the shortlists of its documents beside their entries.
+        load = max(size["entries"], size["docs"] * depth)
+        is_audited = f"pmod(xxhash64(doc_id), {size['docs']}) < {n_audited}"
+        for_cores = min(load, TILE_ENTRIES * vectors.sparkSession.sparkContext.defaultParallelism)
+        audit_load = max(for_cores, load * n_audited // size["docs"])
+        audited = _unit_parts(vectors.where(is_audited), audit_load)
+        exact = stage(_neighbours(vectors, audited, everyone, k))
+        found = _neighbours(vectors, audited, everyone, k, champions, depth)
         # Each attempt may spend half of the risk that is left.
         needed = math.log(2 ** (attempt + 1) / risk)
-        if _evidence(found.where(is_audited("doc_a")), exact, quality, k) >= needed:
-            return exact.union(found.where(f"NOT {is_audited('doc_a')}"))
+        if _evidence(found, exact, quality, k) >= needed:
+            others = _unit_parts(vectors.where(f"NOT {is_audited}"), load)
+            return exact.union(stage(_neighbours(vectors, others, everyone, k, champions, depth)))
