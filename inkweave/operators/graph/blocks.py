@@ -110,3 +110,30 @@ class Blocks:
         members = state.selectExpr(home, "vertex", f"int({value}) AS value")
         parcels = by_part(members, "home", n, post, _parcels_of("int"))
         return by_part(parcels, "block", n, receive, schema)
+
+    def scatter(
+        self, state: DataFrame, value: str, flows: Callable[[Block, np.ndarray], np.ndarray]
+    ) -> DataFrame:
+        """`(vertex, total)`: the sum of what flows to each member, along its link to itself too.
+
+        `flows` gives a number for each link of a block, from the `value` of each page's member.
+        """
+        pages, routes, n = self.pages, self.routes, self.pages.n
+
+        def send(number: int, members: pa.Table) -> pa.Table:
+            block = Block(pages, number)
+            sent = flows(block, _values_of(block.vertices, members))
+            return block.packed(np.bincount(block.slots, sent, len(block.contacts)))
+
+        def receive(home: int, parcels: pa.Table) -> pa.Table:
+            receivers = flattened(routes.read(home).sort_by("block")["values"])
+            slots, vertices = coded(pa.array(receivers))
+            totals = np.bincount(slots, flattened(parcels.sort_by("block")["values"]))
+            return pa.table({"vertex": vertices, "total": totals})
+
+        page = f"explode(sequence(0, least(shiftleft(1, int(vertex & 31)), {n}) - 1)) AS page"
+        members = state.selectExpr("vertex", f"{value} AS value", page).selectExpr(
+            f"int((shiftright(vertex, 5) + page) % {n}) AS block", "vertex", "value"
+        )
+        parcels = by_part(members, "block", n, send, _parcels_of("double"))
+        return by_part(parcels, "home", n, receive, "vertex bigint, total double")

@@ -6,9 +6,11 @@ from collections.abc import Sequence
 from functools import reduce
 from itertools import batched
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from inkweave.operators.graph.blocks import Block, Blocks
 from inkweave.operators.graph.network import Network
 from inkweave.plans.ranking import by_score, top_k
 from inkweave.plans.staging import Relay, stage
@@ -28,19 +30,25 @@ def pagerank(network: Network, damping: float = 0.85, tolerance: float = 0.004)
     end. The loop stops when no score's last relative change, continued as a geometric series,
     amounts to `tolerance`. The division can at worst double that error.
     """
-    flow = f"if(target = vertex, {INERTIA}D * score, {damping * (1 - INERTIA)}D * score / degree)"
     restart = (1 - damping) * (1 - INERTIA)
-    relay = Relay()
+    blocks, relay = Blocks.of(network), Relay()
+
+    def flows(block: Block, scores: np.ndarray) -> np.ndarray:
+        passed_on = damping * (1 - INERTIA) * scores / np.maximum(block.degrees, 1)
+        is_own = block.targets == block.vertices[block.rows]
+        return np.where(is_own, INERTIA * scores[block.rows], passed_on[block.rows])
+
+    def step(scores: DataFrame) -> DataFrame:
+        arrived = blocks.scatter(scores, "score", flows)
+        return arrived.selectExpr("vertex", f"{restart}D + total AS score")
+
     scores = network.members.selectExpr("vertex", "1D AS score")
     while True:
-        for _ in range(STEPS_PER_STAGE):
-            scores = (
-                network.send(scores, f"{flow} AS flow", "if(target = vertex, score, 0) AS own")
-                .groupBy("vertex")
-                .agg(F.expr(f"{restart}D + sum(flow) AS score"), F.expr("sum(own) AS before"))
-            )
+        for _ in range(STEPS_PER_STAGE - 1):
+            scores = step(scores)
+        scores, _ = relay.advance(scores)
         scores, totals = relay.advance(
-            scores,
+            step(scores).join(scores.selectExpr("vertex", "score AS before"), "vertex"),
             mass="coalesce(sum(score), 1)",
             change="coalesce(max(abs(score / before - 1)), 0)",
         )
