@@ -7,22 +7,34 @@ from pyspark.sql import functions as F
 
 from inkweave.plans.joins import lookup
 from inkweave.plans.ranking import top_k
+from inkweave.plans.staging import stage
 
 PAIR = ["user_id", "candidate_id"]
+# Up to this length, sending a whole list costs less than asking about each candidate.
+MAX_SENT_LIST = 40
 
 
 def go_betweens(recommendations: DataFrame, links: DataFrame, n_shown: int) -> DataFrame:
     """`(user_id, candidate_id, via_ids)`: the `n_shown` mutual friends with the shortest lists.
 
-    Each of a user's friends is asked only about that user's few candidates. So the work is the
-    number of links times the places per user, and no hub's list is ever expanded for its followers.
+    A friend's short list is sent to the user as one row. A friend with a long list is asked only
+    about the user's few candidates, so no hub's list is ever expanded for its followers.
     """
     onward = links.selectExpr("user_id AS friend_id", "friend_id AS candidate_id")
     lengths = onward.groupBy("friend_id").agg(F.expr("count(*) AS n_friends"))
-    asked = lookup(links, recommendations.select(*PAIR), "user_id")
-    mutual = lookup(asked, onward, ["friend_id", "candidate_id"], "semi")
+    onward, is_long = stage(lookup(onward, lengths, "friend_id")), f"n_friends > {MAX_SENT_LIST}"
+    lists = onward.groupBy("friend_id", "n_friends").agg(
+        F.expr(f"collect_list(if({is_long}, NULL, candidate_id)) AS listed")
+    )
+    wanted = recommendations.groupBy("user_id").agg(F.expr("collect_set(candidate_id) AS wanted"))
+    possible = f"explode(if({is_long}, wanted, array_intersect(listed, wanted))) AS candidate_id"
+    hops = lookup(lookup(links, lists, "friend_id"), wanted, "user_id")
+    paths = stage(hops.selectExpr("user_id", "friend_id", "n_friends", possible))
+    asked, long_lists = paths.where(is_long), onward.where(is_long)
+    confirmed = lookup(asked, long_lists, ["friend_id", "candidate_id"], "semi")
+    mutual = paths.where(f"NOT {is_long}").unionByName(confirmed)
     return (
-        top_k(lookup(mutual, lengths, "friend_id"), PAIR, ["n_friends", "friend_id"], n_shown)
+        top_k(mutual, PAIR, ["n_friends", "friend_id"], n_shown)
         .groupBy(*PAIR)
         .agg(F.expr("sort_array(collect_list(struct(rank, friend_id))).friend_id AS via_ids"))
     )
