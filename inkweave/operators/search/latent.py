@@ -185,7 +185,7 @@ def semantic_hits(
     vectors = stage(query_vectors(index, queries))
     (documents, n_documents), (targets, n_queries) = together(
         queries.sparkSession,
-        lambda: space.project(space.units, "doc_id"),
+        space.documents,
         lambda: space.project(vectors, "query_id"),
     )
     scores = map_tiles(
