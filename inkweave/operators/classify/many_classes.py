@@ -86,21 +86,28 @@ class ManyClassBayes:
         """Replace the array `terms` by `predicted` and its `score`; both are null without classes.
 
         The other columns must identify a row. Unknown terms are ignored, and of classes that tie at
-        six decimals the first in text order wins.
+        six decimals the first in text order wins. A term's gains travel as one row to the task of
+        its text, and are only there taken apart by class.
         """
         keys = [column for column in texts.columns if column != "terms"]
         occurrences = texts.selectExpr(*keys, "explode_outer(terms) AS term")
+        by_term = (
+            lookup(self.gains, self.classes, "category", "left")
+            .groupBy("term")
+            .agg(F.expr("collect_list(struct(category, log_prior, log_unseen, gain)) AS _gains"))
+        )
         gains = (
-            lookup(occurrences, self.gains, "term", "left")
-            .groupBy(*keys, "category")
+            lookup(occurrences, by_term, "term", "left")
+            .repartition(*keys)
+            .selectExpr(*keys, "inline_outer(_gains)")
+            .groupBy(*keys, "category", "log_prior", "log_unseen")
             .agg(F.expr("sum(gain) AS gain"), F.expr("count(gain) AS n"))
         )
         own = _choice("category", "log_prior + n_known * log_unseen + gain")
         stranger = _choice("other.category", "other.log_prior - n_known * other.cost")
         best_stranger = f"array_min(transform(strangers, other -> {stranger}))"
         return (
-            lookup(gains, self.classes, "category", "left")
-            .withColumn("n_known", F.expr(f"max(n) OVER (PARTITION BY {', '.join(keys)})"))
+            gains.withColumn("n_known", F.expr(f"max(n) OVER (PARTITION BY {', '.join(keys)})"))
             .withColumn("strangers", self._strangers())
             .groupBy(*keys)
             .agg(F.expr(f"min(if(category IS NULL, {best_stranger}, {own})) AS best"))
