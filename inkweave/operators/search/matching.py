@@ -9,8 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from inkweave.functions.text import StopWords, search_terms_of, words_of
-from inkweave.plans.joins import lookup
-from inkweave.plans.staging import stage
+from inkweave.plans.joins import lookup, sized
+from inkweave.plans.parallelism import tasks_for
+from inkweave.plans.staging import stage_with_totals
+
+POSTINGS_PER_TASK = 500_000
 
 
 def _patterns(queries: DataFrame, words: str, min_words: int) -> tuple[DataFrame, DataFrame]:
@@ -27,20 +30,35 @@ def match_all_terms(documents: DataFrame, queries: DataFrame, stop_words: StopWo
     """`query_id` and all columns of a document but `text`, where it holds every query term.
 
     A query meets only the documents that hold its rarest term, and is then checked against each.
+    The queries travel to the document, so its terms are gathered once and never copied.
     """
     carried = [column for column in documents.columns if column != "text"]
     terms = f"array_distinct({search_terms_of('text', stop_words)})"
     patterns, askers = _patterns(queries, f"sort_array({terms})", min_words=1)
-    wanted = patterns.selectExpr("*", "explode(words) AS term")
+    wanted, asked = stage_with_totals(
+        patterns.selectExpr("pattern", "explode(words) AS term"), n="count(*)"
+    )
     postings = documents.selectExpr(*carried, f"explode({terms}) AS term")
-    postings = stage(lookup(postings, wanted.select("term").distinct(), "term", "semi"))
-    rarest = (
+    postings, size = stage_with_totals(
+        lookup(postings, sized(wanted.select("term").distinct(), asked["n"]), "term", "semi"),
+        n="count(*)",
+    )
+    rarest, met = stage_with_totals(
         lookup(wanted, postings.groupBy("term").count(), "term")
-        .groupBy("pattern", "words")
-        .agg(F.expr("min(struct(count, term)).term AS term"))
+        .groupBy("pattern")
+        .agg(F.expr("min(struct(count, term)) AS rarest"))
+        .join(patterns, "pattern")
+        .selectExpr("rarest.*", "struct(pattern, words) AS query"),
+        n="coalesce(sum(count), 0)",
+    )
+    n_tasks = tasks_for(documents.sparkSession, size["n"] + met["n"], POSTINGS_PER_TASK)
+    candidates = (
+        lookup(postings, sized(rarest.drop("count"), asked["n"]), "term", "left")
+        .repartition(n_tasks, *carried)
+        .groupBy(*carried)
+        .agg(F.expr("collect_set(term) AS held"), F.expr("collect_list(query) AS queries"))
+        .selectExpr(*carried, "held", "inline(queries)")
     )
-    held = postings.groupBy(*carried).agg(F.expr("collect_list(term) AS held"))
-    candidates = lookup(held.selectExpr("*", "explode(held) AS term"), rarest, "term")
     matches = candidates.where("size(array_except(words, held)) = 0")
     return lookup(matches, askers, "pattern").select("query_id", *carried)
 
