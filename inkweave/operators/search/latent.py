@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from inkweave.operators.search.index import SearchIndex
 from inkweave.operators.search.ranking import query_vectors
-from inkweave.operators.search.shards import Shard, Shards, as_points, summed_points
+from inkweave.operators.search.shards import Shard, Shards, as_points, shards_for, summed_points
 from inkweave.plans.arrays import positions
 from inkweave.plans.joins import lookup
 from inkweave.plans.parallelism import together
@@ -125,12 +125,15 @@ def _orthonormal(points: DataFrame, dimensions: int) -> DataFrame:
 
 @dataclass(frozen=True)
 class LatentSpace:
-    """`basis (term, point)` for all terms of positive weight, and `units (doc_id, term, unit)`."""
+    """`basis (term, point)` for all terms of positive weight, and `units (doc_id, term, unit)`.
+
+    A corpus too small to fill several `shards` has none, and its products are plain joins.
+    """
 
     basis: DataFrame
     units: DataFrame
     dimensions: int
-    shards: Shards
+    shards: Shards | None = None
 
     @classmethod
     def fit(
@@ -140,14 +143,21 @@ class LatentSpace:
         units, size = stage_with_totals(
             index.units().where("unit > 0").select("doc_id", "term", "unit"), n="count(*)"
         )
-        shards = Shards.of(units, size["n"])
+        is_large = shards_for(units.sparkSession, size["n"]) > 1
+        shards = Shards.of(units, size["n"]) if is_large else None
         random = f"transform(sequence(1, {dimensions}), i -> hash({seed}, i, doc_id) / {2**31})"
         documents = units.select("doc_id").distinct().selectExpr("doc_id", f"{random} AS point")
-        relay, sums = Relay(), _from_documents(shards, documents)
+        relay, basis = Relay(), None
         for _ in range(passes + 1):
-            terms, _ = relay.advance(summed_points(sums, "term", dimensions))
-            basis = _orthonormal(terms, dimensions)
-            sums = _from_terms(shards, basis, "term", "string")
+            if shards is None:
+                sums = _weighted_sums(units, documents, "term", dimensions)
+            elif basis is None:
+                sums = summed_points(_from_documents(shards, documents), "term", dimensions)
+            else:
+                by_shard = _from_terms(shards, basis, "term", "string")
+                sums = summed_points(by_shard, "term", dimensions)
+            basis = _orthonormal(relay.advance(sums)[0], dimensions)
+            documents = _weighted_sums(units, basis, "doc_id", dimensions)
         return cls(basis, units, dimensions, shards)
 
     def project(self, units: DataFrame, key: str) -> tuple[DataFrame, int]:
@@ -156,6 +166,8 @@ class LatentSpace:
 
     def documents(self) -> tuple[DataFrame, int]:
         """Like `project` for the documents that the space was learned from."""
+        if self.shards is None:
+            return self.project(self.units, "doc_id")
         points = _from_terms(self.shards, self.basis, *self.units.dtypes[0])
         return _unit_points(summed_points(points, "doc_id", self.dimensions), "doc_id")
 

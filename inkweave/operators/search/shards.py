@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inkweave.plans.arrays import as_lists, coded, flattened, positions
@@ -21,6 +21,11 @@ from inkweave.plans.tiles import Parts, dealt, map_parts, numbered_parts, parts_
 SHARD_POSTINGS = 3_000_000
 
 
+def shards_for(spark: SparkSession, n_postings: int) -> int:
+    """How many shards this many postings are cut into."""
+    return parts_for(spark, n_postings, SHARD_POSTINGS)
+
+
 @dataclass(frozen=True)
 class Shards:
     """`parts` of rows `(doc_id, term, ...)` with whole documents, and `holdings (shard, term)`."""
@@ -32,7 +37,7 @@ class Shards:
     def of(cls, postings: DataFrame, n_postings: int) -> Shards:
         """Stage about `n_postings` rows."""
         spark = postings.sparkSession
-        n = parts_for(spark, n_postings, SHARD_POSTINGS)
+        n = shards_for(spark, n_postings)
         parts = numbered_parts(dealt(postings, "doc_id", n, "shard"), "shard", n)
 
         def held(number: int) -> list[pa.Table]:
