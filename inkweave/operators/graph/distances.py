@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from inkweave.operators.graph.chains import chain_ends
 from inkweave.operators.graph.network import Network
+from inkweave.operators.graph.registers import pairs_within
 from inkweave.plans.joins import lookup
 from inkweave.plans.parallelism import spread, spread_groups
 from inkweave.plans.staging import Relay, stage, stage_with_totals
@@ -16,6 +19,7 @@ from inkweave.sources.tables import small_table
 
 # 2^10 registers estimate the size of a neighbourhood with a standard error of 3.3%.
 SKETCH_BITS = 10
+MAX_SENT_SKETCHES = 250_000
 
 
 def _shortcuts(network: Network, source: int | None) -> DataFrame:
@@ -119,19 +123,31 @@ def two_hop_reach(network: Network) -> DataFrame:
     )
 
 
-def separation_profile(network: Network, max_hops: int = 6) -> DataFrame:
-    """`(hops, n_pairs, n_members)`: about how many ordered pairs lie within `hops` steps."""
-    n_members = network.n_members
-    relay, sketches, n_pairs = Relay(), _neighbourhoods(network), [network.n_links]
-    while len(n_pairs) < max_hops:
+def _pairs_by_messages(network: Network, max_hops: int) -> Iterator[int]:
+    """Like `pairs_within`, with sketches that are sent along the links."""
+    others = f"least(hll_sketch_estimate(sketch), {network.n_members}) - 1"
+    relay, sketches = Relay(), _neighbourhoods(network)
+    for _ in range(1, max_hops):
         sketches, totals = relay.advance(
-            _widen(network, sketches),
-            n_pairs=f"coalesce(sum(least(hll_sketch_estimate(sketch), {n_members}) - 1), 0)",
+            _widen(network, sketches), n_pairs=f"coalesce(sum({others}), 0)"
         )
         sketches = spread(sketches, "vertex")
-        n_pairs.append(max(n_pairs[-1], totals["n_pairs"]))
+        yield totals["n_pairs"]
+
+
+def separation_profile(network: Network, max_hops: int = 6) -> DataFrame:
+    """`(hops, n_pairs, n_members)`: about how many ordered pairs lie within `hops` steps.
+
+    A small network sends whole sketches, which count small sets almost exactly. A large one merges
+    the same registers where they are stored.
+    """
+    if network.n_links <= MAX_SENT_SKETCHES:
+        estimates = _pairs_by_messages(network, max_hops)
+    else:
+        estimates = pairs_within(network, max_hops, SKETCH_BITS)
+    n_pairs = accumulate(estimates, max, initial=network.n_links)
     return small_table(
         network.members.sparkSession,
-        [(hops, count, n_members) for hops, count in enumerate(n_pairs, start=1)],
+        [(hops, count, network.n_members) for hops, count in enumerate(n_pairs, start=1)],
         "hops int, n_pairs bigint, n_members bigint",
     )

@@ -36,26 +36,30 @@ class Parts:
     folder: str
     n: int
 
-    def read(self, number: int) -> pa.Table | None:
+    def read(self, number: int, columns: list[str] | None = None) -> pa.Table | None:
         """The rows of one part, or None if it has none."""
         file_system, path = arrow_location(f"{self.folder}/part={number}")
         files = file_system.get_file_info(FileSelector(path, allow_not_found=True))
         tables = []
         for name in sorted(file.path for file in files if file.extension == "parquet"):
             with file_system.open_input_file(name) as source:
-                tables.append(pq.ParquetFile(source).read(use_threads=False))
+                tables.append(pq.ParquetFile(source).read(columns, use_threads=False))
         return pa.concat_tables(tables) if tables else None
 
 
-def numbered_parts(rows: DataFrame, number: str, n: int) -> Parts:
-    """Stage `rows` by their column `number`, which is below `n`."""
+def parts_in_place(rows: DataFrame, number: str, n: int) -> Parts:
+    """`numbered_parts` without a shuffle, for rows of which each task holds only a few parts."""
     spark = rows.sparkSession
     folder = staging_folder(spark)
-    gathered = rows.repartition(tasks_for(spark, n, 1), number)
-    gathered.withColumnRenamed(number, "part").write.partitionBy("part").parquet(folder)
+    rows.withColumnRenamed(number, "part").write.partitionBy("part").parquet(folder)
     return Parts(Location(spark, folder).uri(), n)
 
 
+def numbered_parts(rows: DataFrame, number: str, n: int) -> Parts:
+    """Stage `rows` by their column `number`, which is below `n`."""
+    return parts_in_place(rows.repartition(tasks_for(rows.sparkSession, n, 1), number), number, n)
+
+
 def hashed_parts(rows: DataFrame, key: str, n_rows: int, part_rows: int) -> Parts:
     """Stage `n_rows` rows in parts of about `part_rows`, by a hash of `key`."""
     n = max(1, math.ceil(n_rows / part_rows))
