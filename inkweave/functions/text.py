@@ -24,6 +24,7 @@ PLAIN_WORD = (
     rf"|{WORD_CHARACTER}++(?:[-./']{WORD_CHARACTER}++)*+"
 )
 MESSAGE_TOKEN = r"[a-z_]+"
+REPEATED_WORD = r"([^ ]++ )\1*+"
 
 
 def matches_of(text: str, pattern: str, group: int = 0) -> str:
@@ -79,6 +80,11 @@ def plain_words(text: str) -> str:
     return matches_of(rf"if(contains({text}, '\''), {stripped}, lower({text}))", PLAIN_WORD, 1)
 
 
+def word_runs(words: str) -> str:
+    """One string for each non-empty word of the array `words`: all its occurrences, each spaced."""
+    return matches_of(f"concat(array_join(sort_array({words}), ' '), ' ')", REPEATED_WORD)
+
+
 def is_term(word: str, stop_words: StopWords) -> str:
     """Whether `word` is neither empty nor a stop word."""
     return f"NOT {is_one_of(word, {'', *stop_words})}"

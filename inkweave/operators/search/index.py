@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from inkweave.functions.text import StopWords, is_term, plain_words
+from inkweave.functions.text import StopWords, is_term, plain_words, word_runs
 from inkweave.plans.joins import lookup, vocabulary_lookup
 from inkweave.plans.ranking import by_score, top_k
 from inkweave.plans.staging import stage_with_totals
@@ -39,6 +39,37 @@ def term_statistics(postings: DataFrame) -> DataFrame:
     return postings.groupBy("term").agg(F.expr("count(*) AS df"), F.expr("sum(tf) AS n"))
 
 
+def _each_and_null(words: str) -> str:
+    return f"explode(array_append(coalesce({words}, array()), NULL))"
+
+
+def _counted(documents: DataFrame, stop_words: StopWords) -> DataFrame:
+    """`(doc_id, term, tf)`. A null term stands for the document, so that it is counted as well."""
+    return (
+        documents.selectExpr("doc_id", f"{_each_and_null(plain_words('text'))} AS term")
+        .where(f"term IS NULL OR {is_term('term', stop_words)}")
+        .groupBy("doc_id", "term")
+        .agg(F.expr("count(*) AS tf"))
+    )
+
+
+def _counted_in_place(documents: DataFrame, stop_words: StopWords) -> DataFrame:
+    """`_counted` within each row. Only rows that share an id are grouped, to pool their terms."""
+    ids = documents.groupBy(F.expr("doc_id AS id")).count()
+    repeated, total = stage_with_totals(ids.where("count > 1"), n="count(*)")
+    same_id = F.expr("doc_id <=> id")
+    single = documents.join(repeated, same_id, "anti") if total["n"] else documents
+    counts = (
+        single.selectExpr("doc_id", f"{_each_and_null(word_runs(plain_words('text')))} AS run")
+        .selectExpr("*", "substring_index(run, ' ', 1) AS term")
+        .where(f"term IS NULL OR {is_term('term', stop_words)}")
+        .selectExpr("doc_id", "term", "octet_length(run) DIV (octet_length(term) + 1) AS tf")
+    )
+    if not total["n"]:
+        return counts
+    return counts.union(_counted(documents.join(repeated, same_id, "semi"), stop_words))
+
+
 @dataclass(frozen=True)
 class SearchIndex:
     """`postings (doc_id, term, tf)`, `terms (term, df, n)` and the number of documents.
@@ -56,17 +87,16 @@ class SearchIndex:
     size: tuple[int, int] | None = None
 
     @classmethod
-    def build(cls, documents: DataFrame, stop_words: StopWords) -> SearchIndex:
-        """Index `(doc_id, text)` rows with unique ids. The texts are analysed exactly once."""
-        # A null term stands for the document itself, so the same pass counts the documents.
-        words = f"array_append(coalesce({plain_words('text')}, array()), NULL)"
-        counted, total = stage_with_totals(
-            documents.selectExpr("doc_id", f"explode({words}) AS term")
-            .where(f"term IS NULL OR {is_term('term', stop_words)}")
-            .groupBy("doc_id", "term")
-            .agg(F.expr("count(*) AS tf")),
-            n_docs="count_if(term IS NULL)",
-        )
+    def build(
+        cls, documents: DataFrame, stop_words: StopWords, in_place: bool = False
+    ) -> SearchIndex:
+        """Index `(doc_id, text)` rows with unique ids. The texts are analysed exactly once.
+
+        Grouping the terms shuffles them, unless the documents are partitioned by id. With
+        `in_place`, each text's terms are counted within its row, however the documents lie.
+        """
+        counts = (_counted_in_place if in_place else _counted)(documents, stop_words)
+        counted, total = stage_with_totals(counts, n_docs="count_if(term IS NULL)")
         postings, n_docs = counted.where("term IS NOT NULL"), total["n_docs"]
         terms, size = stage_with_totals(term_statistics(postings), **SIZE_TOTALS)
         return cls(postings, terms, n_docs, stop_words, size=(size["n_terms"], size["n_postings"]))

@@ -12,7 +12,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 
-from inkweave.plans.arrays import coded, positions, ranges, sums_onward
+from inkweave.plans.arrays import coded, flattened, lengths, positions, ranges, sums_onward
 
 # Scores this close may tie once rounded for ranking, so pruning must keep both.
 TIE_MARGIN = 2e-6
@@ -119,3 +119,18 @@ def best_in_shards(shards: Iterable[pa.Table], block: pa.Table, k: int) -> Itera
             leaders.offer(finders, doc_ids.take(found), scores)
     if best := leaders.rows:
         yield best.set_column(0, "query_id", query_ids.take(best["query"]))
+
+
+def best_in_counts(shards: Iterable[pa.Table], block: pa.Table, k: int) -> Iterator[pa.Table]:
+    """`best_in_shards` for documents `(doc_id, norm, terms, tfs)`; the block has each `idf` too."""
+
+    def postings(shard: pa.Table) -> pa.Table:
+        terms = flattened(shard["terms"])
+        askers = positions(pa.array(terms), block["term"])
+        used = np.flatnonzero(askers >= 0)
+        docs = np.repeat(np.arange(len(shard)), lengths(shard["terms"]))[used]
+        weights = flattened(shard["tfs"])[used] * block["idf"].to_numpy()[askers[used]]
+        units = weights / shard["norm"].to_numpy()[docs]
+        return pa.table({"doc_id": shard["doc_id"].take(docs), "term": terms[used], "unit": units})
+
+    return best_in_shards(filter(None, map(postings, shards)), block, k)

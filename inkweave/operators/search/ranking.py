@@ -8,6 +8,7 @@ with every document.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -15,9 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from inkweave.functions.literals import is_one_of
-from inkweave.operators.search.index import SearchIndex, term_frequencies
-from inkweave.operators.search.max_score import best_in_shards
-from inkweave.plans.joins import lookup, sharded_join
+from inkweave.operators.search.index import SIZE_TOTALS, SearchIndex, term_frequencies
+from inkweave.operators.search.max_score import best_in_counts, best_in_shards
+from inkweave.plans.joins import lookup, sharded_join, vocabulary_lookup
 from inkweave.plans.parallelism import tasks_for
 from inkweave.plans.ranking import by_score, top_k
 from inkweave.plans.staging import stage_with_totals
@@ -141,36 +142,75 @@ def cosine_scores(index: SearchIndex, batch: QueryBatch) -> DataFrame:
     return _dot_products(batch.meet(*_cosine_sides(index, batch)))
 
 
-def _contending_scores(batch: QueryBatch, terms: DataFrame, units: DataFrame, k: int) -> DataFrame:
-    """Exact dot products for at least all documents that can reach a query's first `k` places.
+def _search_shards(
+    batch: QueryBatch, queries: DataFrame, postings: DataFrame, n_postings: int, search: Callable
+) -> DataFrame:
+    """`(query_id, doc_id, score)` from calls of `search` with some shards and a block of queries.
 
     Queries and postings are each written once. Every block of queries then searches the shards of
     postings where they lie, and only its best documents leave the task.
     """
-    spark = terms.sparkSession
-    n_postings = terms.select("term", "df").distinct().selectExpr("nvl(sum(df), 0)").first()[0]
-    postings = units.select("doc_id", "term", "unit")
+    spark = queries.sparkSession
     shards = hashed_parts(postings, "doc_id", n_postings, TILE_POSTINGS)
     per_core = math.ceil(max(1, batch.n_terms) * shards.n / spark.sparkContext.defaultParallelism)
-    queries = terms.select("query_id", "term", "share")
     blocks = hashed_parts(queries, "query_id", batch.n_terms, min(TILE_TERMS, per_core))
     schema = f"query_id {queries.dtypes[0][1]}, doc_id {postings.dtypes[0][1]}, score double"
-    return map_tiles(spark, shards, blocks, partial(best_in_shards, k=k), schema)
+    return map_tiles(spark, shards, blocks, search, schema)
 
 
-def _best_documents(batch: QueryBatch, terms: DataFrame, units: DataFrame, k: int) -> DataFrame:
-    """`(query_id, rank, doc_id, score)`: the exact best `k` dot products, ties to lower ids."""
-    if batch.n_products > MAX_UNPRUNED_PRODUCTS:
-        scores = _contending_scores(batch, terms, units, k)
+def _contending_scores(batch: QueryBatch, terms: DataFrame, units: DataFrame, k: int) -> DataFrame:
+    """Exact dot products for at least all documents that can reach a query's first `k` places."""
+    n_postings = terms.select("term", "df").distinct().selectExpr("nvl(sum(df), 0)").first()[0]
+    queries = terms.select("query_id", "term", "share")
+    postings = units.select("doc_id", "term", "unit")
+    return _search_shards(batch, queries, postings, n_postings, partial(best_in_shards, k=k))
+
+
+def _contending_cosines(index: SearchIndex, batch: QueryBatch, k: int) -> DataFrame:
+    """`_contending_scores` straight from the counts, which are weighed only inside the search.
+
+    A document travels as one row: its norm, and the numbers and counts of the terms asked for.
+    """
+    vectors = batch.vectors.where("mode = 'cosine' AND unit > 0")
+    numbered = vectors.select("term", "df").distinct()
+    asked, size = stage_with_totals(
+        numbered.withColumn("id", F.monotonically_increasing_id()), **SIZE_TOTALS
+    )
+    if size["n_terms"] <= MAX_BROADCAST_TERMS:
+        held = index.postings.join(F.broadcast(asked), "term")
     else:
-        scores = _dot_products(batch.meet(terms, units))
+        share = f"df / {size['n_postings']}"
+        held = vocabulary_lookup(index.postings, asked, share, size["n_terms"])
+    documents = (
+        held.groupBy("doc_id")
+        .agg(F.expr("collect_list(struct(id, tf)) AS entries"))
+        .join(index.norms(), "doc_id")
+        .selectExpr("doc_id", "norm", "entries.id AS terms", "entries.tf AS tfs")
+    )
+    queries = lookup(vectors, asked.drop("df"), "term").selectExpr(
+        "query_id", "id AS term", "unit AS share", "idf"
+    )
+    search = partial(best_in_counts, k=k)
+    return _search_shards(batch, queries, documents, size["n_postings"], search)
+
+
+def _ranked(scores: DataFrame, k: int) -> DataFrame:
     return top_k(scores, ["query_id"], [by_score("score"), "doc_id"], k).select(
         "query_id", "rank", "doc_id", "score"
     )
 
 
+def _best_documents(batch: QueryBatch, terms: DataFrame, units: DataFrame, k: int) -> DataFrame:
+    """`(query_id, rank, doc_id, score)`: the exact best `k` dot products, ties to lower ids."""
+    if batch.n_products > MAX_UNPRUNED_PRODUCTS:
+        return _ranked(_contending_scores(batch, terms, units, k), k)
+    return _ranked(_dot_products(batch.meet(terms, units)), k)
+
+
 def cosine_hits(index: SearchIndex, batch: QueryBatch, k: int = 10) -> DataFrame:
     """`(query_id, rank, doc_id, score)`: the exact best `k` positive cosines, ties to lower ids."""
+    if batch.n_products > MAX_UNPRUNED_PRODUCTS and index.stored_norms is None:
+        return _ranked(_contending_cosines(index, batch, k), k)
     return _best_documents(batch, *_cosine_sides(index, batch), k)
 
 

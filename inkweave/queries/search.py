@@ -254,7 +254,7 @@ def bm25_search(spark: SparkSession, data_dir: str) -> DataFrame:
 def search_long_queries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten long documents closest to each benchmark passage."""
     documents = spread(load_table(spark, data_dir, "documents"), "doc_id")
-    index = SearchIndex.build(documents, load_stop_words(spark, data_dir))
+    index = SearchIndex.build(documents, load_stop_words(spark, data_dir), in_place=True)
     passages = load_table(spark, data_dir, "benchmark").toDF("query_id", "text")
     return ranking.passage_hits(index, passages).withColumnRenamed("query_id", "item_id")
 
