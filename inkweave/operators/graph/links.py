@@ -105,6 +105,13 @@ def degrees(friend_lists: DataFrame) -> DataFrame:
     return sum_degrees(degree_changes(directed_links(friend_lists)).union(users))
 
 
+def degrees_of_pairs(pairs: DataFrame) -> DataFrame:
+    """`degrees` of the people within `neighbour_pairs`."""
+    forth, back = "bigint(a_lists_b)", "bigint(b_lists_a)"
+    ends = f"stack(2, user_a, {forth}, {back}, user_b, {back}, {forth})"
+    return sum_degrees(pairs.selectExpr(f"{ends} AS (user_id, n_friends, n_listed_by)"))
+
+
 def degree_distribution(friend_lists: DataFrame) -> DataFrame:
     """`(direction, degree, n_members, share_at_least)` for the directions `out` and `in`.
 

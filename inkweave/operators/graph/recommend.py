@@ -6,11 +6,13 @@ A candidate for a user is someone a friend lists, other than the user and the us
 
 from __future__ import annotations
 
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from inkweave.operators.graph.contenders import KNOWN, LISTED, NOMINATED, count_contenders
 from inkweave.operators.graph.links import degree_changes, sum_degrees
 from inkweave.operators.graph.paths import exclude_friends, mutual_counts, two_hop_paths
 from inkweave.plans.joins import lookup
@@ -21,13 +23,15 @@ from inkweave.plans.staging import stage, stage_with_totals
 # Lists are handled in pages of about this many friends. A hub is a user with several pages.
 PAGE_SIZE = 512
 PATHS_PER_TASK = 1_000_000
+# A task that only counts holds a few users' paths at a time, and so can take more of them.
+COUNTED_PATHS_PER_TASK = 4_000_000
 MAX_DIRECT_HUB_PATHS = 20_000_000
 MAX_HUBS_PER_CIRCLE = 16
 # A tallied path is sorted, stored and joined, which costs about as much as this many direct ones.
 TALLY_COST = 8
 COLUMNS = ("user_id", "rank", "candidate_id", "mutual")
 # What every row on its way to a user carries: who asks, and how the answer is put together.
-ASKER = ("user_id", "n_pages", "circle")
+ASKER = ("user_id", "n_pages", "circle", "n_hubs")
 
 
 class Measure(NamedTuple):
@@ -194,18 +198,34 @@ def _parcels(askers: DataFrame, offers: DataFrame, expanded: str) -> DataFrame:
     )
 
 
-def _open_parcels(parcels: DataFrame, measures: dict[str, Measure], n_paths: int) -> DataFrame:
-    """`(user_id, circle, candidate_id, *measures)` for everyone in the parcels who is eligible.
+def _open_parcels(
+    parcels: DataFrame, measures: dict[str, Measure], n_paths: int, k: int
+) -> DataFrame:
+    """`(user_id, circle, candidate_id, *measures)` for at least all who can be among the best `k`.
 
     Whole pages travel to the task that counts for the user, so single paths are not shuffled. Only
-    a hub's candidates are too many for one task; they travel singly, to one slice per page.
+    a hub's candidates are too many for one task; they travel singly, to one slice per page. Plain
+    counts are taken from the pages as they are, without a row for each path or candidate.
     """
     split = "if(n_pages = 1, array(candidates), transform(candidates, id -> array(id)))"
-    return (
+    is_plain = measures == PLAIN_MEASURES
+    per_task = COUNTED_PATHS_PER_TASK if is_plain else PATHS_PER_TASK
+    delivered = (
         parcels.selectExpr(*ASKER, "weight", "via_no", "known", f"explode({split}) AS parcel")
         .withColumn("slice", F.expr("pmod(xxhash64(parcel[0]), n_pages)"))
-        .repartition(tasks_for(parcels.sparkSession, n_paths, PATHS_PER_TASK), "user_id", "slice")
-        .selectExpr("*", "explode_outer(parcel) AS candidate_id")
+        .withColumn("kind", F.expr(f"if(known, {KNOWN}, nvl2(weight, {LISTED}, {NOMINATED}))"))
+        .repartition(tasks_for(parcels.sparkSession, n_paths, per_task), "user_id", "slice")
+    )
+    if is_plain:
+        circle = dict(parcels.dtypes)["circle"]
+        schema = f"user_id bigint, circle {circle}, candidate_id bigint, mutual bigint"
+        return (
+            delivered.select("user_id", "slice", "circle", "n_hubs", "kind", "parcel")
+            .sortWithinPartitions("user_id", "slice")
+            .mapInArrow(partial(count_contenders, k=k), schema)
+        )
+    return (
+        delivered.selectExpr("*", "explode_outer(parcel) AS candidate_id")
         .groupBy("user_id", "slice", "circle", "candidate_id")
         .agg(F.expr("bool_or(known) AS known"), *_aggregates(measures))
         .where("NOT known AND candidate_id != user_id")
@@ -260,8 +280,9 @@ def recommend_all(
         askers = lookup(pages, asking, "user_id", "semi")
 
     def counted_directly(askers: DataFrame, n_paths: int) -> DataFrame:
-        parcels = _parcels(askers.withColumn("circle", F.lit(0)), offers, "friends")
-        return _best_candidates(_open_parcels(parcels, measures, n_paths), measures, k)
+        alone = askers.withColumns({"circle": F.lit(0), "n_hubs": F.lit(0)})
+        parcels = _parcels(alone, offers, "friends")
+        return _best_candidates(_open_parcels(parcels, measures, n_paths, k), measures, k)
 
     if through["hubs"] <= MAX_DIRECT_HUB_PATHS:
         best = counted_directly(askers, through["others"] + through["hubs"])
@@ -272,11 +293,11 @@ def recommend_all(
         askers = lookup(askers, circles, "user_id", "left")
         # Outside a circle there is no tally to look up, so only the best candidates leave a task.
         best = counted_directly(askers.where("circle IS NULL"), through["others"])
-        askers = askers.where("circle IS NOT NULL")
+        askers = askers.where("circle IS NOT NULL").withColumn("n_hubs", F.size("hubs"))
         parcels = _parcels(askers, offers, "coalesce(array_except(friends, hubs), friends)")
         parcels = parcels.union(_heads(askers, tallies, k, page_size))
         scored = lookup(
-            _open_parcels(parcels, measures, through["others"]),
+            _open_parcels(parcels, measures, through["others"], k),
             tallies.selectExpr("circle", "candidate_id", f"struct({', '.join(measures)}) AS tally"),
             ["circle", "candidate_id"],
             "left",

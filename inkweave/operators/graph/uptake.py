@@ -8,9 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from inkweave.operators.classify import logistic
-from inkweave.operators.graph.links import degrees, directed_links
+from inkweave.operators.graph.links import (
+    degrees_of_pairs,
+    directed_links,
+    links_of_pairs,
+    neighbour_pairs,
+)
 from inkweave.operators.graph.stored import LINK_KEY, additions
 from inkweave.plans.joins import lookup
+from inkweave.plans.staging import stage
 from inkweave.sources.tables import small_table
 
 PAIR = ["user_id", "candidate_id"]
@@ -59,9 +65,13 @@ def hit_rate(
 def link_examples(
     recommendations: DataFrame, friend_lists: DataFrame, events: DataFrame
 ) -> DataFrame:
-    """Each recommendation with `LINK_FEATURES` from the lists, and `label` 1 if it was added."""
-    counts = degrees(friend_lists)
-    reverse = directed_links(friend_lists).selectExpr(
+    """Each recommendation with `LINK_FEATURES` from the lists, and `label` 1 if it was added.
+
+    No user lists their candidates, so only a one-sided link can lead from a candidate to the user.
+    """
+    pairs = stage(neighbour_pairs(friend_lists))
+    counts = stage(degrees_of_pairs(pairs))
+    reverse = links_of_pairs(pairs.where("a_lists_b != b_lists_a")).selectExpr(
         "friend_id AS user_id", "user_id AS candidate_id", "true AS lists_user"
     )
     added = (
